@@ -1,0 +1,57 @@
+"""Numeric column expressions: quantiles of sorted arrays and statistics that never raise."""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Differences this small are floating-point noise.
+NOISE = 1e-9
+
+# Values whose range is at most this share of their maximum are taken to be constant.
+CONSTANT_RANGE = 1e-12
+
+
+def is_finite(value: Column | str) -> Column:
+    """False for NaN too, which Spark orders above infinity."""
+    return F.abs(value) < math.inf
+
+
+def without_noise(value: Column) -> Column:
+    return F.when(F.abs(value) <= NOISE, 0.0).otherwise(value)
+
+
+def neighbour_ranks(count: Column, fraction: float) -> tuple[Column, Column]:
+    """Zero-based ranks of the two sorted values that a quantile lies between."""
+    position = (count - 1) * fraction
+    return F.floor(position), F.ceil(position)
+
+
+def quantile_of(by_rank: Column, count: Column, fraction: float) -> Column:
+    """The linearly interpolated quantile (type 7 of Hyndman and Fan, 1996); null without values.
+
+    `by_rank` is a sorted array, or a map that holds at least the quantile's `neighbour_ranks`.
+    """
+    below, above = neighbour_ranks(count, fraction)
+    low, high, share = by_rank[below], by_rank[above], (count - 1) * fraction - below
+    return F.when(count > 0, F.when(low == high, low).otherwise(low * (1 - share) + high * share))
+
+
+def sorted_quantile(values: str, fraction: float = 0.5) -> Column:
+    """A quantile, by default the median, of a column of sorted arrays."""
+    return quantile_of(F.col(values), F.size(values), fraction)
+
+
+def array_sum(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def varies(value: str) -> Column:
+    """Aggregate: whether a group's non-negative values differ by more than rounding."""
+    return F.max(value) - F.min(value) > CONSTANT_RANGE * F.max(value)
+
+
+def pearson(left: str, right: str, min_pairs: int = 2) -> Column:
+    """Aggregate: the correlation of two columns that are null together; null if either is constant."""
+    correlation = F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
+    return F.when((F.count(left) >= min_pairs) & varies(left) & varies(right), without_noise(correlation))

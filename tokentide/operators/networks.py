@@ -1,0 +1,201 @@
+"""Training one LSTM per series, and forecasting with it.
+
+Spark reduces the trades to one scaled series per contract and cutoff and spreads these over the
+cluster. A task then trains or runs the networks of many series together.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from datetime import date
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tokentide.functions import lstm
+from tokentide.functions.windows import SeriesBatch, flat_values, stacks
+from tokentide.operators.series import LEVEL, PRICE, PRICE_ONLY, days_since_first, scale, to_price_units, value_on
+
+# A series' examples are padded to a multiple of this, so that series of similar length stack.
+PADDING = 16
+
+
+@dataclass(frozen=True)
+class Training:
+    """What a network sees and how it learns: full-batch Adam on Huber's loss.
+
+    Scaled errors beyond `error_limit` weigh no more than that, so a day whose only trade was
+    mispriced does not drag the forecast along. With an infinite limit the loss is the squared error.
+    """
+
+    features: tuple[str, ...] = PRICE_ONLY
+    scaling: str = LEVEL
+    lookback: int = 7
+    hidden_units: int = 8
+    epochs: int = 30
+    learning_rate: float = 0.03
+    error_limit: float = 0.1
+    anneal: bool = True
+    seed: int = 42
+
+    def __post_init__(self):
+        if min(self.lookback, self.hidden_units, self.epochs) < 1:
+            raise ValueError("lookback, hidden_units and epochs must be at least 1.")
+
+    def initial_weights(self) -> np.ndarray:
+        return lstm.initial_weights(len(self.features), self.hidden_units, self.seed)
+
+    def rate(self, epoch: int) -> float:
+        """With `anneal`, the learning rate falls towards zero over the second half of the epochs."""
+        return self.learning_rate * (min(1.0, 2 - 2 * epoch / self.epochs) if self.anneal else 1.0)
+
+
+@dataclass(frozen=True)
+class Network:
+    """A single network that serves every contract."""
+
+    model_id: int
+    cutoff: date
+    lookback: int
+    hidden_units: int
+    features: tuple[str, ...]
+    weights: np.ndarray
+
+
+def fit_networks(series: DataFrame, training: Training) -> DataFrame:
+    """Scale each series at its `cutoff` and train its network on the days before it."""
+    return train_networks(scale(series, training.features, training.scaling), training)
+
+
+def train_networks(scaled: DataFrame, training: Training) -> DataFrame:
+    """Add to each scaled series a network trained on all its examples before the cutoff.
+
+    `n_train` counts the examples and `train_loss` is their mean squared error. Without examples,
+    `weights` is null. If the series have a column `start_weights`, training resumes from those.
+    """
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({**dict(zip(batch.schema.names, batch.columns)), **_train_batch(batch, training)})
+
+    schema = f"{scaled.schema.toNullable().toDDL()}, n_train bigint, train_loss double, weights array<double>"
+    return scaled.mapInArrow(train, schema).withColumns({
+        "lookback": F.lit(training.lookback),
+        "hidden_units": F.lit(training.hidden_units),
+        "features": F.lit(list(training.features)),
+    })
+
+
+def _train_batch(batch: pa.RecordBatch, training: Training) -> dict[str, pa.Array]:
+    series, hidden = SeriesBatch(batch), training.hidden_units
+    row, day, label = series.examples(training.lookback)
+    counts = np.bincount(row, minlength=batch.num_rows)
+    firsts = np.cumsum(counts) - counts
+    weights, losses = np.tile(training.initial_weights(), (batch.num_rows, 1)), np.zeros(batch.num_rows)
+    if "start_weights" in batch.schema.names:
+        resumed = batch["start_weights"].is_valid().to_numpy(zero_copy_only=False)
+        weights[resumed] = flat_values(batch["start_weights"])[0].reshape(resumed.sum(), weights.shape[1])
+
+    for (width,), rows in stacks(zip(-(-counts // PADDING) * PADDING)):
+        # Padding repeats a series' last example with a share of zero.
+        place, count = np.arange(width), counts[rows, None]
+        chosen, shares = firsts[rows, None] + np.minimum(place, count - 1), (place < count) / count
+        windows = series.windows(rows[:, None], day[chosen], training.lookback)
+        # Single precision is enough to learn in and about twice as fast.
+        examples = [part.astype(np.float32) for part in (windows, label[chosen], shares)]
+        adam = lstm.Adam.start(weights[rows].astype(np.float32))
+        for epoch in range(training.epochs):
+            _, gradient = lstm.backpropagate(adam.weights, *examples, hidden, training.error_limit)
+            adam = adam.step(gradient, training.rate(epoch))
+        weights[rows] = adam.weights
+        losses[rows] = (shares * (lstm.predict(weights[rows], windows, hidden) - label[chosen]) ** 2).sum(axis=1)
+
+    starts = np.arange(batch.num_rows + 1) * weights.shape[1]
+    return {
+        "n_train": pa.array(counts),
+        "train_loss": pa.array(losses, mask=counts == 0),
+        "weights": pa.ListArray.from_arrays(starts, weights.ravel(), mask=pa.array(counts == 0)),
+    }
+
+
+def predict_medians(
+    scaled: DataFrame, first: Column, last: Column | None = None, network: Network | None = None, horizon: int = 1
+) -> DataFrame:
+    """Each scaled series once for every `day` from `first` through `last`, with its `predicted` median.
+
+    The network is the series' own (`weights`, `lookback`, `hidden_units`) unless a shared one is
+    given. Days without a full window before them are left out, as are series without a network.
+    `last` is at most, and by default, the day after the series ends. With a `horizon` above 1, each
+    forecast is continued for further days by feeding the network its own outputs.
+    """
+    return (
+        _with_outputs(scaled, first, last, network, horizon)
+        .selectExpr("*", "posexplode(_outputs) AS (_place, scaled_output)")
+        .withColumn("horizon", F.col("_place") % horizon + 1)
+        .withColumns({
+            "day": F.expr(f"first_day + _from + int(_place div {horizon}) + horizon - 1"),
+            "predicted": to_price_units(F.col("scaled_output")),
+        })
+        .drop("_from", "_outputs", "_place")
+    )
+
+
+def _with_outputs(scaled: DataFrame, first: Column, last: Column | None, network: Network | None, horizon: int) -> DataFrame:
+    """Swap each series' inputs and weights for `_outputs`, those of the days from index `_from` on."""
+    lookback = F.col("lookback") if network is None else F.lit(network.lookback)
+    end = F.size("labels") if last is None else F.least(F.size("labels"), days_since_first(last))
+    if network is None:
+        end = F.when(F.isnotnull("weights"), end).otherwise(-1)
+    spans = scaled.withColumns({"_from": F.greatest(days_since_first(first), lookback), "_to": end})
+    carried = spans.drop("inputs", "labels", "weights", "_to").schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(carried.names).append_column("_outputs", _predict_batch(batch, network, horizon))
+
+    return spans.mapInArrow(run, f"{carried.toNullable().toDDL()}, _outputs array<double>")
+
+
+def _predict_batch(batch: pa.RecordBatch, network: Network | None, horizon: int) -> pa.ListArray:
+    series, first = SeriesBatch(batch), batch["_from"].to_numpy().astype(np.int64)
+    counts = np.maximum(batch["_to"].to_numpy() - first + 1, 0)
+    if network is None:
+        all_weights, weight_starts = flat_values(batch["weights"])
+        sizes = [batch["lookback"], batch["hidden_units"], batch["weights"].value_lengths()]
+        shapes = zip(counts.tolist(), *[size.to_pylist() for size in sizes])
+    else:
+        all_weights, weight_starts = network.weights, np.zeros(batch.num_rows, np.int64)
+        shapes = [(count, network.lookback, network.hidden_units, len(all_weights)) for count in counts.tolist()]
+
+    starts = np.concatenate([[0], np.cumsum(counts)])
+    outputs = np.empty((starts[-1], horizon))
+    for (count, lookback, hidden, n_weights), rows in stacks(shapes):
+        weights = all_weights[weight_starts[rows, None] + np.arange(n_weights)]
+        windows = series.windows(rows[:, None], first[rows, None] + np.arange(count), lookback)
+        for ahead in range(horizon):
+            output = outputs[starts[rows, None] + np.arange(count), ahead] = lstm.predict(weights, windows, hidden)
+            # The next window ends with this forecast; any other features keep their last values.
+            windows = np.concatenate([windows[1:], windows[-1:]])
+            windows[-1, :, 0] = output
+    return pa.ListArray.from_arrays(starts * horizon, outputs.ravel())
+
+
+def beside_actuals(forecasts: DataFrame) -> DataFrame:
+    """The forecasts of trading days, with the `actual` median and the `last_median` known before it."""
+    return forecasts.withColumns({
+        "last_median": value_on(PRICE, "day", days_before=1),
+        "actual": value_on("median_price", "day"),
+    }).where("actual IS NOT NULL")
+
+
+def forecast_cutoff_day(fitted: DataFrame) -> DataFrame:
+    """One forecast per fitted series for its cutoff day: by its LSTM, or else the last known median."""
+    outputs = _with_outputs(fitted, F.col("cutoff"), F.col("cutoff"), network=None, horizon=1)
+    learned, last_median = to_price_units(F.get("_outputs", 0)), value_on(PRICE, "cutoff", days_before=1)
+    return outputs.withColumns({
+        "day": F.col("cutoff"),
+        "model": F.when(learned.isNull(), "naive").otherwise("lstm"),
+        "last_median": last_median,
+        "predicted": F.coalesce(learned, last_median),
+    }).drop("_from", "_outputs")

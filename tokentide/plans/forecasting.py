@@ -1,0 +1,160 @@
+"""The forecasting jobs: learn from all trades up to yesterday and predict today's median."""
+
+from collections.abc import Iterator
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tokentide.functions.days import ONE_DAY, day_start
+from tokentide.functions.numbers import array_sum
+from tokentide.operators.networks import Training, fit_networks, forecast_cutoff_day
+from tokentide.operators.prices import daily_activity, daily_median
+from tokentide.operators.series import PRICE, at_cutoffs, before_cutoff, pack_series
+from tokentide.operators.trades import distinct_days, history_before, is_one_of, on_days, select_contracts
+from tokentide.plans.model_store import ModelStore
+from tokentide.session import cached
+from tokentide.sources.files import Folder
+from tokentide.sources.tables import Table
+
+FORECAST_COLUMNS = ["contract_id", "day", "model", "n_tx", "n_train", "last_median", "predicted"]
+
+
+def daily_inputs(trades: DataFrame, training: Training) -> DataFrame:
+    """The daily figures that a network needs. Tokens and buyers are read only if it uses them."""
+    if set(training.features) <= {PRICE, "n_tx"}:
+        return daily_median(trades)
+    return daily_activity(trades, with_median=True)
+
+
+def series_before(daily: DataFrame, cutoff: date, training: Training) -> DataFrame:
+    """Each contract's series through the day before `cutoff`, with its daily trade counts."""
+    features = list(dict.fromkeys([*training.features, "n_tx"]))
+    return at_cutoffs(pack_series(daily, features, cutoff - ONE_DAY), [cutoff])
+
+
+def forecast_rows(fitted: DataFrame) -> DataFrame:
+    """The published forecast of each fitted `series_before`, with the number of trades it rests on."""
+    return forecast_cutoff_day(fitted).withColumn("n_tx", array_sum("n_tx").cast("long")).select(*FORECAST_COLUMNS)
+
+
+class DailyForecast:
+    """The daily job and its output folder.
+
+    A run for one day writes `daily_series`, `scalers` and `models` under that cutoff and `forecasts`
+    under that day, then records the day in `finished`. Outputs of other days are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, training: Training = Training()):
+        self.training = training
+        self.daily = Table(spark, output, "daily_series", "cutoff")
+        self.store = ModelStore(spark, output, training)
+        self.forecasts = Table(spark, output, "forecasts", "day")
+        self._finished = Folder(spark, f"{output}/finished")
+
+    def run(self, trades: DataFrame, day: date) -> DataFrame:
+        """Forecast `day` from all earlier trades, replacing an earlier run for it. Returns the forecasts."""
+        self.daily.put(daily_inputs(history_before(trades, day), self.training), day)
+        self._train_and_publish(day, only_published=False)
+        return self.forecasts.get(day)
+
+    def catch_up(self, trades: DataFrame, first: date, last: date) -> DataFrame:
+        """Run each unfinished day of a range as it would have run then. Returns the range's forecasts.
+
+        A day that was interrupted is done again from its start.
+        """
+        days = list(_days_between(first, last))
+        for day in sorted(set(days) - set(self.finished_days())):
+            self.store_series_as_published(trades, day)
+            self._train_and_publish(day, only_published=True)
+        return self.published().where(is_one_of("day", days))
+
+    def store_series_as_published(self, trades: DataFrame, day: date) -> None:
+        """The first step of a day in `catch_up`: store the series of the trades published before it.
+
+        The last finished run's series is reused for every day that has gained no trades since.
+        """
+        seen = history_before(trades, day).where(F.col("indexed_at") < day_start(day))
+        earlier = [run for run, record in self._records().items() if run < day and record == self._record(True)]
+        if not earlier:
+            self.daily.put(daily_inputs(seen, self.training), day)
+            return
+        since = day_start(max(earlier))
+        changed = distinct_days(seen.where((F.col("indexed_at") >= since) | (F.col("ts") >= since)))
+        unchanged = self.daily.get(max(earlier)).drop("cutoff").where(~is_one_of("day", changed))
+        self.daily.put(unchanged.unionByName(daily_inputs(on_days(seen, changed), self.training)), day)
+
+    def finished_days(self) -> list[date]:
+        return list(self._records())
+
+    def published(self) -> DataFrame:
+        """The forecasts of all finished days."""
+        return self.forecasts.read().where(is_one_of("day", self.finished_days()))
+
+    def _train_and_publish(self, day: date, only_published: bool) -> None:
+        series = series_before(self.daily.get(day).drop("cutoff"), day, self.training)
+        with cached(fit_networks(series, self.training)) as fitted:
+            self.store.save(fitted, day, lambda: self.forecasts.put(forecast_rows(fitted), day))
+        self._finished.write_json(f"{day}.json", self._record(only_published))
+
+    def _record(self, only_published: bool) -> dict:
+        return {"features": list(self.training.features), "only_published_trades": only_published}
+
+    def _records(self) -> dict[date, dict]:
+        records = {name: self._finished.read_json(name) for name in self._finished.names()}
+        return {date.fromisoformat(name.removesuffix(".json")): record for name, record in records.items() if record}
+
+
+def _days_between(first: date, last: date) -> Iterator[date]:
+    if first > last:
+        raise ValueError(f"The range from {first} to {last} holds no days.")
+    return (first + offset * ONE_DAY for offset in range((last - first).days + 1))
+
+
+def forecast_contract(
+    trades: DataFrame, contract: str, day: date, output: str, training: Training = Training()
+) -> DataFrame:
+    """Forecast `day` for a single contract, and write its model, scaler and forecast.
+
+    A buyer acts on this one number, so it is guarded: with fewer trading days than a window and its
+    label it is the last median, and it stays within half the least and twice the greatest median.
+    """
+    spark = trades.sparkSession
+    history = history_before(select_contracts(trades, [contract]), day)
+    if history.isEmpty():
+        raise ValueError(f"Contract {contract!r} has no trades before {day}.")
+    forecasts = Table(spark, output, "contract_forecast", "day")
+    with cached(fit_networks(series_before(daily_inputs(history, training), day, training), training)) as fitted:
+        guarded = F.least(F.greatest("predicted", F.array_min(PRICE) / 2), F.array_max(PRICE) * 2)
+        n_days = F.size(F.array_compact("median_price"))
+        forecast = forecast_cutoff_day(fitted).select(
+            "contract_id",
+            "day",
+            array_sum("n_tx").cast("long").alias("n_tx"),
+            n_days.cast("long").alias("n_days"),
+            "last_median",
+            F.when(n_days > training.lookback, guarded).otherwise(F.col("last_median")).alias("predicted"),
+        )
+        ModelStore(spark, output, training).save(fitted, day, lambda: forecasts.put(forecast, day))
+    return forecasts.get(day)
+
+
+def train_models(trades: DataFrame, cutoff: date, output: str, training: Training) -> DataFrame:
+    """Train and store one network per contract for later scoring.
+
+    Returns the stored models beside their price scalers and the variance of their scaled labels,
+    which is the loss that always predicting the mean would have.
+    """
+    spark = trades.sparkSession
+    report = Table(spark, output, "training_report", "cutoff")
+    series = series_before(daily_inputs(history_before(trades, cutoff), training), cutoff, training)
+    store = ModelStore(spark, output, training)
+    with cached(fit_networks(series, training)) as fitted:
+        labels = fitted.select("contract_id", F.col("scalers")[0].alias("scaler"), F.posexplode(before_cutoff("labels")))
+        variances = (
+            labels.where((F.col("pos") >= training.lookback) & F.isnotnull("col"))
+            .groupBy("contract_id", "scaler.center", "scaler.spread")
+            .agg(F.var_pop("col").alias("label_variance"))
+        )
+        store.save(fitted, cutoff, lambda: report.put(variances, cutoff))
+    return store.models.get(cutoff).join(report.get(cutoff), ["contract_id", "cutoff"])
