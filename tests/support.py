@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tokentide.session import MAX_GROUP_ROWS, SMALL_INPUT_BYTES
@@ -61,8 +62,9 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 def tiny_groups(spark: SparkSession, rows: int = 3):
-    """Treat every group of more than a few rows as too large for one task."""
-    return settings(spark, {MAX_GROUP_ROWS: str(rows), SMALL_INPUT_BYTES: "0"})
+    """Treat every group of more than a few rows as too large for one task, and every table as too large to broadcast."""
+    limits = {MAX_GROUP_ROWS: str(rows), SMALL_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    return settings(spark, limits)
 
 
 def rows_of(result: DataFrame | pa.Table | list) -> list[tuple]:
@@ -88,3 +90,23 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     for found, wanted in zip(actual, expected):
         assert is_close(found, wanted, tolerance), f"{found} differs from {wanted}"
     assert len(actual) == len(expected)
+
+
+@contextmanager
+def stop_at(owner: type, method: str, condition: Callable[..., bool]) -> Iterator[None]:
+    """Make a job crash just before a call of `method` that meets `condition`, and expect that crash."""
+    original = getattr(owner, method)
+
+    def crash_or_call(*arguments, **keywords):
+        if condition(*arguments, **keywords):
+            raise RuntimeError("stopped by the test")
+        return original(*arguments, **keywords)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, method, crash_or_call)
+        yield
+
+
+def data_files(folder: str) -> set[str]:
+    """The Parquet files below a folder. Their names are unique to the write that made them."""
+    return {str(file.relative_to(folder)) for file in Path(folder).rglob("*.parquet") if "_staged" not in file.parts}

@@ -1,5 +1,6 @@
 """UTC calendar days. All of this is arithmetic on epoch seconds, so the session's zone is irrelevant."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -14,23 +15,29 @@ GRACE_SECONDS = SECONDS_PER_HOUR
 ONE_DAY = timedelta(days=1)
 
 # Stands for "before any trade".
-LONG_AGO = date(1000, 1, 1)
+LONG_AGO = date(1600, 1, 1)
 
 
-def utc_day(instant: Column | str) -> Column:
-    """The day of an instant. Midnight belongs to the day that it starts."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+def utc_day(instant: str, minus_seconds: int = 0) -> Column:
+    """The day of an instant, or of some seconds before it. Midnight belongs to the day that it starts."""
+    return F.expr(f"date_from_unix_date(int(floor((unix_seconds({instant}) - {minus_seconds}) / {SECONDS_PER_DAY})))")
 
 
-def utc_hour(instant: Column | str) -> Column:
-    return (F.pmod(F.unix_seconds(instant), SECONDS_PER_DAY) / SECONDS_PER_HOUR).cast("int")
+def utc_hour(instant: str) -> Column:
+    return F.expr(f"int(pmod(unix_seconds({instant}), {SECONDS_PER_DAY}) div {SECONDS_PER_HOUR})")
 
 
-def day_start(day: Column | date, plus_seconds: int = 0) -> Column:
-    """A day's first instant. For a fixed day it folds to a constant that reaches the file scan."""
-    return F.timestamp_seconds(F.unix_date(F.lit(day)).cast("long") * SECONDS_PER_DAY + plus_seconds)
+def day_start(day: date) -> Column:
+    """A day's first instant, as a constant that reaches the file scan."""
+    return F.expr(f"TIMESTAMP '{day.isoformat()} 00:00:00Z'")
 
 
-def is_late() -> Column:
+def is_late(grace_seconds: int = GRACE_SECONDS) -> Column:
     """Whether a trade was published only after its day had closed."""
-    return F.col("indexed_at") >= day_start(F.col("day"), SECONDS_PER_DAY + GRACE_SECONDS)
+    return utc_day("indexed_at", grace_seconds) > F.col("day")
+
+
+def is_one_of(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of `days`; on a partition column it prunes the others."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)

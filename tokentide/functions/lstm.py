@@ -17,7 +17,7 @@ import numpy as np
 def _unpack(weights: np.ndarray, hidden: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """W, U and b as one matrix per network, then v and b_out."""
     gates = weights[:, : -hidden - 1].reshape(len(weights), -1, 4 * hidden)
-    return gates, weights[:, -hidden - 1 : -1, None], weights[:, -1:]
+    return gates, weights[:, -hidden - 1 : -1], weights[:, -1:]
 
 
 def initial_weights(n_features: int, hidden: int, seed: int) -> np.ndarray:
@@ -34,32 +34,43 @@ def initial_weights(n_features: int, hidden: int, seed: int) -> np.ndarray:
     return np.concatenate([gates.ravel(), 8 * sign * (1 - kept) / hidden, [0.0]])
 
 
-def _run(weights: np.ndarray, windows: np.ndarray, hidden: int, trace: list | None = None):
-    """Outputs and final hidden state. Each day's activations are appended to `trace`, if given."""
+def _per_network(values: np.ndarray) -> np.ndarray:
+    """View values of shape (..., networks, examples) as one matrix per network."""
+    return values.reshape(-1, *values.shape[-2:]).swapaxes(0, 1)
+
+
+def _forward(weights: np.ndarray, windows: np.ndarray, hidden: int):
+    """The outputs, and each day's inputs (x, h, 1), gate activations, cell states and squashed cell states.
+
+    Units come first in these arrays, so that every gate is one contiguous block of memory.
+    """
     gates, readout, bias = _unpack(weights, hidden)
+    days, networks, n_features, examples = windows.shape
+    inputs, active, cell, squashed = (
+        np.empty((*leading, networks, examples), weights.dtype)
+        for leading in [(days + 1, n_features + hidden + 1), (days, 4, hidden), (days + 1, hidden), (days, hidden)]
+    )
+    state = inputs[:, n_features:-1]
+    inputs[:-1, :n_features], inputs[:, -1], state[0], cell[0] = windows.swapaxes(1, 2), 1, 0, 0
     # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2: one tanh serves all four gates and cannot overflow.
-    half = np.repeat(np.array([0.5, 0.5, 1, 0.5], weights.dtype), hidden)[:, None]
-    matrix = gates.transpose(0, 2, 1) * half
-    state = cell = np.zeros((len(weights), hidden, windows.shape[-1]), weights.dtype)
-    ones = np.ones_like(state[:, :1])
-    for day in windows:
-        inputs = np.concatenate([day, state, ones], axis=1)
-        active = matrix @ inputs
-        np.tanh(active, out=active)
-        active *= half
-        active += 1 - half
-        admit, keep, candidate, emit = np.split(active, 4, axis=1)
-        previous, cell = cell, keep * cell + admit * candidate
-        squashed = np.tanh(cell)
-        state = emit * squashed
-        if trace is not None:
-            trace.append((inputs, active, previous, squashed))
-    return (readout * state).sum(axis=1) + bias, state
+    halved = gates * np.repeat(np.array([0.5, 0.5, 1, 0.5], weights.dtype), hidden)
+    matrix = np.ascontiguousarray(halved.swapaxes(1, 2))
+    for day in range(days):
+        np.matmul(matrix, _per_network(inputs[day]), out=_per_network(active[day]))
+        admit, keep, candidate, emit = np.tanh(active[day], out=active[day])
+        for sigmoid in (active[day, :2], emit):
+            sigmoid *= 0.5
+            sigmoid += 0.5
+        np.multiply(keep, cell[day], out=cell[day + 1])
+        cell[day + 1] += admit * candidate
+        np.multiply(emit, np.tanh(cell[day + 1], out=squashed[day]), out=state[day + 1])
+    # Adding the units one by one rounds the same way however many networks there are.
+    return sum(readout.T[..., None] * state[-1], bias), inputs, active, cell, squashed
 
 
 def predict(weights: np.ndarray, windows: np.ndarray, hidden: int) -> np.ndarray:
     """Each network's output after the last day of each of its windows, from a zero state."""
-    return _run(weights, windows, hidden)[0]
+    return _forward(weights, windows, hidden)[0]
 
 
 def backpropagate(weights, windows, labels, shares, hidden: int, error_limit: float = np.inf):
@@ -68,24 +79,32 @@ def backpropagate(weights, windows, labels, shares, hidden: int, error_limit: fl
     A finite `error_limit` gives Huber's loss instead: larger errors pull no harder than that.
     """
     gates, readout, _ = _unpack(weights, hidden)
-    trace = []
-    outputs, state = _run(weights, windows, hidden, trace)
+    outputs, inputs, active, cell, squashed = _forward(weights, windows, hidden)
     errors = outputs - labels
-    d_output = (2 * shares * np.clip(errors, -error_limit, error_limit))[:, None]
-    d_gates, d_state, d_cell = np.zeros_like(gates), readout * d_output, 0
-    for inputs, active, previous, squashed in reversed(trace):
-        admit, keep, candidate, emit = np.split(active, 4, axis=1)
-        d_cell = d_cell + d_state * emit * (1 - squashed * squashed)
-        d_active = active * (1 - active)
-        d_admit, d_keep, d_candidate, d_emit = np.split(d_active, 4, axis=1)
-        d_admit *= d_cell * candidate
-        d_keep *= d_cell * previous
-        np.multiply(d_cell * admit, 1 - candidate * candidate, out=d_candidate)
-        d_emit *= d_state * squashed
-        d_gates += inputs @ d_active.transpose(0, 2, 1)
-        d_state, d_cell = gates[:, -hidden - 1 : -1] @ d_active, d_cell * keep
-    parts = [d_gates.reshape(len(weights), -1), (state * d_output).sum(axis=2), d_output.sum(axis=2)]
-    return errors, np.concatenate(parts, axis=1)
+    d_output = 2 * shares * np.clip(errors, -error_limit, error_limit)
+    d_gates, d_cell, d_active = np.zeros_like(gates), np.zeros_like(cell[0]), np.empty_like(active[0])
+    d_state = np.multiply(readout.T[..., None], d_output, out=np.empty_like(d_cell))
+    d_admit, d_keep, d_candidate, d_emit = d_active
+    for day in reversed(range(len(windows))):
+        admit, keep, candidate, emit = active[day]
+        # Back through state = emit * tanh(cell).
+        d_state *= emit
+        np.multiply(d_state, squashed[day], out=d_emit)
+        d_cell += d_state - d_emit * squashed[day]
+        d_emit *= 1 - emit
+        # Back through cell = keep * previous cell + admit * candidate.
+        np.multiply(d_cell, admit, out=d_candidate)
+        np.multiply(d_candidate, candidate, out=d_admit)
+        d_candidate -= d_admit * candidate
+        d_admit *= 1 - admit
+        d_cell *= keep
+        np.multiply(d_cell, cell[day], out=d_keep)
+        d_keep *= 1 - keep
+        # Back through the gates' inputs, to the weights and to the previous state.
+        d_gates += _per_network(inputs[day]) @ _per_network(d_active).swapaxes(1, 2)
+        np.matmul(gates[:, -hidden - 1 : -1], _per_network(d_active), out=_per_network(d_state))
+    d_readout = (_per_network(inputs[-1, -hidden - 1 : -1]) @ d_output[..., None])[..., 0]
+    return errors, np.hstack([d_gates.reshape(len(weights), -1), d_readout, d_output.sum(axis=1, keepdims=True)])
 
 
 @dataclass(frozen=True)

@@ -21,25 +21,25 @@ def without_noise(value: Column) -> Column:
     return F.when(F.abs(value) <= NOISE, 0.0).otherwise(value)
 
 
-def neighbour_ranks(count: Column, fraction: float) -> tuple[Column, Column]:
-    """Zero-based ranks of the two sorted values that a quantile lies between."""
-    position = (count - 1) * fraction
-    return F.floor(position), F.ceil(position)
+def neighbour_ranks(count: str, fraction: float) -> tuple[str, str]:
+    """SQL for the zero-based ranks of the two sorted values that a quantile lies between."""
+    return f"floor(({count} - 1) * {fraction}D)", f"ceil(({count} - 1) * {fraction}D)"
 
 
-def quantile_of(by_rank: Column, count: Column, fraction: float) -> Column:
+def quantile_of(by_rank: str, count: str, fraction: float) -> Column:
     """The linearly interpolated quantile (type 7 of Hyndman and Fan, 1996); null without values.
 
     `by_rank` is a sorted array, or a map that holds at least the quantile's `neighbour_ranks`.
     """
-    below, above = neighbour_ranks(count, fraction)
-    low, high, share = by_rank[below], by_rank[above], (count - 1) * fraction - below
-    return F.when(count > 0, F.when(low == high, low).otherwise(low * (1 - share) + high * share))
+    low, high = (f"{by_rank}[{rank}]" for rank in neighbour_ranks(count, fraction))
+    share = f"(({count} - 1) * {fraction}D % 1)"
+    return F.expr(f"""CASE WHEN {count} = 0 THEN NULL WHEN {low} = {high} THEN {low}
+        ELSE {low} * (1 - {share}) + {high} * {share} END""")
 
 
 def sorted_quantile(values: str, fraction: float = 0.5) -> Column:
     """A quantile, by default the median, of a column of sorted arrays."""
-    return quantile_of(F.col(values), F.size(values), fraction)
+    return quantile_of(values, f"size({values})", fraction)
 
 
 def array_sum(values: Column | str) -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tokentide.functions.numbers import is_finite
+from tokentide.functions.numeric import is_finite
 
 # Accepted notations: ISO 8601 times with seconds, decimal numbers and RFC 4180 fields.
 CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"

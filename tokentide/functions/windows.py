@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 # Examples that go through the networks at once: enough to amortise Python, few enough for the cache.
-EXAMPLES_AT_ONCE = 1024
+EXAMPLES_AT_ONCE = 1500
 
 # Scaled values are limited to this size. Gates saturate long before it, and nothing can overflow.
 VALUE_LIMIT = 1e30

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokentide.functions.numbers import array_sum
+from tokentide.functions.numeric import array_sum
 from tokentide.operators.evaluation import with_error
 from tokentide.operators.series import PRICE, before_cutoff, fill_calendar, to_price_units, value_on
 from tokentide.operators.trades import CONTRACT_DAY

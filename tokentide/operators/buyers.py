@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokentide.functions.days import SECONDS_PER_DAY, day_start, utc_day
+from tokentide.functions.days import ONE_DAY, day_start, utc_day
 from tokentide.operators.evaluation import FORECAST_DAY, ISSUE_ORDER, is_usable
 from tokentide.operators.ordered import as_of_join, keep_last
 from tokentide.operators.prices import daily_median
@@ -42,7 +42,7 @@ def price_guide(
     """Per watcher and watched contract, today's expected median and the price range of the last days."""
     history = history_before(trades, today)
     last_medians = daily_median(history).groupBy("contract_id").agg(F.max_by("median_price", "day").alias("last_median"))
-    recent = history.where(F.col("ts") >= day_start(today, -recent_days * SECONDS_PER_DAY))
+    recent = history.where(F.col("ts") >= day_start(today - recent_days * ONE_DAY))
     ranges = exact_quantiles(
         recent.select("contract_id", "price", "tx_id"), CONTRACT, "price", {"q1": 0.25, "q3": 0.75}, "n_recent"
     )

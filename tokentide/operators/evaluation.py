@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tokentide.functions.days import utc_day
-from tokentide.functions.numbers import NOISE, is_finite, sorted_quantile, varies, without_noise
+from tokentide.functions.numeric import NOISE, is_finite, sorted_quantile, varies, without_noise
 from tokentide.operators.ordered import keep_first, keep_last, running
 from tokentide.operators.trends import day_by_day
 

@@ -4,6 +4,7 @@ Spark reduces the trades to one scaled series per contract and cutoff and spread
 cluster. A task then trains or runs the networks of many series together.
 """
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -27,6 +28,8 @@ class Training:
 
     Scaled errors beyond `error_limit` weigh no more than that, so a day whose only trade was
     mispriced does not drag the forecast along. With an infinite limit the loss is the squared error.
+    `prior` pulls a contract's network back towards the initial one, the harder the fewer its examples,
+    which keeps thin contracts from learning their noise by heart.
     """
 
     features: tuple[str, ...] = PRICE_ONLY
@@ -36,6 +39,7 @@ class Training:
     epochs: int = 30
     learning_rate: float = 0.03
     error_limit: float = 0.1
+    prior: float = 0.2
     anneal: bool = True
     seed: int = 42
 
@@ -46,9 +50,9 @@ class Training:
     def initial_weights(self) -> np.ndarray:
         return lstm.initial_weights(len(self.features), self.hidden_units, self.seed)
 
-    def rate(self, epoch: int) -> float:
-        """With `anneal`, the learning rate falls towards zero over the second half of the epochs."""
-        return self.learning_rate * (min(1.0, 2 - 2 * epoch / self.epochs) if self.anneal else 1.0)
+    def rate(self, progress: float) -> float:
+        """The learning rate after a share of the epochs. With `anneal` it fades over the second half."""
+        return self.learning_rate * (min(1.0, 2 - 2 * progress) if self.anneal else 1.0)
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,8 @@ def train_networks(scaled: DataFrame, training: Training) -> DataFrame:
     """Add to each scaled series a network trained on all its examples before the cutoff.
 
     `n_train` counts the examples and `train_loss` is their mean squared error. Without examples,
-    `weights` is null. If the series have a column `start_weights`, training resumes from those.
+    `weights` is null. To train stored networks on, give the series the columns `start_weights`
+    (null for a fresh start) and `epochs`.
     """
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,22 +97,26 @@ def _train_batch(batch: pa.RecordBatch, training: Training) -> dict[str, pa.Arra
     row, day, label = series.examples(training.lookback)
     counts = np.bincount(row, minlength=batch.num_rows)
     firsts = np.cumsum(counts) - counts
-    weights, losses = np.tile(training.initial_weights(), (batch.num_rows, 1)), np.zeros(batch.num_rows)
+    initial = training.initial_weights()
+    weights, losses = np.tile(initial, (batch.num_rows, 1)), np.zeros(batch.num_rows)
+    epochs = [training.epochs] * batch.num_rows
     if "start_weights" in batch.schema.names:
+        epochs = batch["epochs"].to_pylist()
         resumed = batch["start_weights"].is_valid().to_numpy(zero_copy_only=False)
         weights[resumed] = flat_values(batch["start_weights"])[0].reshape(resumed.sum(), weights.shape[1])
 
-    for (width,), rows in stacks(zip(-(-counts // PADDING) * PADDING)):
+    for (width, n_epochs), rows in stacks(zip(counts + -counts % PADDING, epochs)):
         # Padding repeats a series' last example with a share of zero.
         place, count = np.arange(width), counts[rows, None]
         chosen, shares = firsts[rows, None] + np.minimum(place, count - 1), (place < count) / count
         windows = series.windows(rows[:, None], day[chosen], training.lookback)
         # Single precision is enough to learn in and about twice as fast.
-        examples = [part.astype(np.float32) for part in (windows, label[chosen], shares)]
-        adam = lstm.Adam.start(weights[rows].astype(np.float32))
-        for epoch in range(training.epochs):
+        parts = (weights[rows], initial, training.prior / count, windows, label[chosen], shares)
+        start, origin, pull, *examples = (part.astype(np.float32) for part in parts)
+        adam = lstm.Adam.start(start)
+        for epoch in range(n_epochs):
             _, gradient = lstm.backpropagate(adam.weights, *examples, hidden, training.error_limit)
-            adam = adam.step(gradient, training.rate(epoch))
+            adam = adam.step(gradient + pull * (adam.weights - origin), training.rate(epoch / n_epochs))
         weights[rows] = adam.weights
         losses[rows] = (shares * (lstm.predict(weights[rows], windows, hidden) - label[chosen]) ** 2).sum(axis=1)
 
@@ -181,11 +190,17 @@ def _predict_batch(batch: pa.RecordBatch, network: Network | None, horizon: int)
     return pa.ListArray.from_arrays(starts * horizon, outputs.ravel())
 
 
+def _possible_price(forecast: Column) -> Column:
+    """A linear output can leave the range that prices lie in; this brings it back."""
+    return F.when(forecast < 0, 0.0).when(forecast > sys.float_info.max, sys.float_info.max).otherwise(forecast)
+
+
 def beside_actuals(forecasts: DataFrame) -> DataFrame:
     """The forecasts of trading days, with the `actual` median and the `last_median` known before it."""
     return forecasts.withColumns({
         "last_median": value_on(PRICE, "day", days_before=1),
         "actual": value_on("median_price", "day"),
+        "predicted": _possible_price(F.col("predicted")),
     }).where("actual IS NOT NULL")
 
 
@@ -197,5 +212,5 @@ def forecast_cutoff_day(fitted: DataFrame) -> DataFrame:
         "day": F.col("cutoff"),
         "model": F.when(learned.isNull(), "naive").otherwise("lstm"),
         "last_median": last_median,
-        "predicted": F.coalesce(learned, last_median),
+        "predicted": F.coalesce(_possible_price(learned), last_median),
     }).drop("_from", "_outputs")

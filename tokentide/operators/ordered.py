@@ -16,9 +16,10 @@ Aggregate = Callable[[Column | str], Column]
 
 def _keep_one(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Aggregate, *extra: Column) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_row"), *extra)
+    # Spark sorts by the keys for this aggregate; a hash in front spares it most comparisons of long ids.
+    picked = rows.groupBy(F.hash(*keys), *keys).agg(pick(F.struct(*order, *others)).alias("_row"), *extra)
     columns = [name if name in keys else f"_row.{name}" for name in rows.columns]
-    return picked.select(*columns, *picked.columns[len(keys) + 1 :])
+    return picked.select(*columns, *picked.columns[len(keys) + 2 :])
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:

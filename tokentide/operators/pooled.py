@@ -40,7 +40,7 @@ def train_pooled(scaled: DataFrame, training: Training, adam: lstm.Adam) -> Iter
             if not np.any(totals):
                 return
             yield Epoch(adam, int(totals[0]), float(totals[1] / totals[0]))
-            adam = adam.step(totals[2:] / totals[0], training.rate(adam.steps))
+            adam = adam.step(totals[2:] / totals[0], training.rate(adam.steps / training.epochs))
 
 
 def _partial_sums(examples: DataFrame, training: Training, weights: np.ndarray) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokentide.functions.days import utc_hour
-from tokentide.functions.numbers import array_sum, sorted_quantile
+from tokentide.functions.numeric import array_sum, sorted_quantile
 from tokentide.operators.quantiles import (
     MEDIAN,
     QUARTILES,
@@ -15,6 +15,7 @@ from tokentide.operators.quantiles import (
     gathered_quantiles,
     slice_by_value,
     sliced_quantiles,
+    subgroup_quantiles,
 )
 from tokentide.operators.skew import POSITION, by_group_size, lookup_join, materialize
 from tokentide.operators.sliding import sliding_quantiles
@@ -55,7 +56,7 @@ def daily_activity(trades: DataFrame, with_median: bool = False) -> DataFrame:
         )
         if not with_median:
             return activity
-        sliced = slice_by_value(part.drop("token_id", "buyer"), CONTRACT_DAY, "price")
+        sliced = slice_by_value(part.drop("token_id", "buyer").distinct(), CONTRACT_DAY, "price")
         return activity.join(sliced_quantiles(sliced, CONTRACT_DAY, "price", MEDIAN).drop("n_tx"), CONTRACT_DAY)
 
     rows = trades.select(*CONTRACT_DAY, "price", "tx_id", "token_id", "buyer")
@@ -85,7 +86,7 @@ def _gathered_spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _sliced_spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same measures for large groups: one ranking for the quartiles, another for the deviation."""
-    sliced = slice_by_value(rows, keys, "price")
+    sliced = slice_by_value(rows.distinct(), keys, "price")
     moments = sliced.groupBy(*keys).agg(
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
@@ -124,7 +125,8 @@ def with_daily_median(rows: DataFrame, with_deviation: bool = False) -> DataFram
         if with_deviation:
             days = _sliced_spread(part, CONTRACT_DAY)
         else:
-            days = sliced_quantiles(slice_by_value(part, CONTRACT_DAY, "price"), CONTRACT_DAY, "price", MEDIAN)
+            sliced = slice_by_value(part.distinct(), CONTRACT_DAY, "price")
+            days = sliced_quantiles(sliced, CONTRACT_DAY, "price", MEDIAN)
         return lookup_join(part.distinct(), materialize(days.select(*figures), "days"), CONTRACT_DAY, sized_by=part)
 
     return by_group_size(rows, CONTRACT_DAY, small, large)
@@ -161,18 +163,18 @@ def price_histogram(trades: DataFrame, low: float, high: float, bins: int) -> Da
 def period_medians(trades: DataFrame, grains: Sequence[str] = ("week", "month", "quarter")) -> DataFrame:
     """Median price per contract and calendar period, and its `ratio` to the period just before."""
     keys = ["contract_id", "grain", "period_start"]
+    periods = [F.struct(F.lit(grain).alias("grain"), F.trunc("day", grain).alias("period_start")) for grain in grains]
+    each_period = F.inline(F.array(*periods))
 
-    def by_period(part: DataFrame) -> DataFrame:
-        periods = [F.struct(F.lit(grain).alias("grain"), F.trunc("day", grain).alias("period_start")) for grain in grains]
-        return part.select("contract_id", F.inline(F.array(*periods)), "price", "tx_id")
-
+    # On both routes the trades are shuffled first and only then repeated for each grain.
     def small(part: DataFrame) -> DataFrame:
-        # Trades are shuffled once and only then repeated for each grain.
-        periods = by_period(part.repartition("contract_id").distinct()).groupBy(*keys)
-        return periods.agg(F.sort_array(F.collect_list("price")).alias("values")).select(*keys, *gathered_quantiles(MEDIAN))
+        days = gather(part, CONTRACT_DAY, "price").drop("members").repartition("contract_id")
+        values = F.sort_array(F.flatten(F.collect_list("values"))).alias("values")
+        return days.select("*", each_period).groupBy(*keys).agg(values).select(*keys, *gathered_quantiles(MEDIAN))
 
     def large(part: DataFrame) -> DataFrame:
-        return exact_quantiles(by_period(part), keys, "price", MEDIAN)
+        sliced = slice_by_value(part.distinct(), CONTRACT, "price", "day")
+        return subgroup_quantiles(sliced.select("*", each_period), keys, "price", MEDIAN)
 
     medians = by_group_size(trades.select(*CONTRACT_DAY, "price", "tx_id"), CONTRACT, small, large)
     in_time = Window.partitionBy("contract_id", "grain").orderBy("period_start")

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokentide.functions.numbers import neighbour_ranks, quantile_of, sorted_quantile
+from tokentide.functions.numeric import neighbour_ranks, quantile_of, sorted_quantile
 from tokentide.operators.skew import POSITION, SLICE, by_group_size, sorted_slices
 
 Quantiles = Mapping[str, float]
@@ -28,13 +28,14 @@ def exact_quantiles(
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group with its `count` of distinct rows and the named quantiles of non-null `value`."""
-    return by_group_size(
-        rows,
-        keys,
-        small=lambda part: gather(part, keys, value).select(*keys, *gathered_quantiles(quantiles, count)),
-        large=lambda part: sliced_quantiles(slice_by_value(part, keys, value), keys, value, quantiles, count),
-        sized_by=sized_by,
-    )
+
+    def small(part: DataFrame) -> DataFrame:
+        return gather(part, keys, value).select(*keys, *gathered_quantiles(quantiles, count))
+
+    def large(part: DataFrame) -> DataFrame:
+        return sliced_quantiles(slice_by_value(part.distinct(), keys, value), keys, value, quantiles, count)
+
+    return by_group_size(rows, keys, small, large, sized_by)
 
 
 def gather(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -53,9 +54,9 @@ def gathered_quantiles(quantiles: Quantiles, count: str = "n_tx") -> list[Column
 
 
 def slice_by_value(rows: DataFrame, keys: Sequence[str], value: str, *keep: str) -> DataFrame:
-    """Sorted slices of each group's distinct rows. Equal values may span slices, so ties do not pile up."""
-    distinct = rows.distinct().select(*keys, value, *keep, F.hash(*rows.columns).alias("_tie"))
-    return sorted_slices(distinct, [*keys, value, "_tie"]).drop("_tie")
+    """Sorted slices of each group's values. Equal values may span slices, so ties do not pile up."""
+    values = rows.select(*keys, value, *keep, F.hash(*rows.columns).alias("_tie"))
+    return sorted_slices(values, [*keys, value, "_tie"]).drop("_tie")
 
 
 def sliced_quantiles(
@@ -68,6 +69,17 @@ def sliced_quantiles(
     return interpolate_ranks(sliced.join(wanted, POSITION), keys, value, quantiles, count)
 
 
+def subgroup_quantiles(
+    sliced: DataFrame, keys: Sequence[str], value: str, quantiles: Quantiles, count: str = "n_tx"
+) -> DataFrame:
+    """Like `sliced_quantiles`, for finer groups than the slices were cut for. One sort serves them all."""
+    in_slice = [*keys, SLICE]
+    wanted = locate_ranks(sliced.groupBy(*in_slice).agg(F.count("*").alias("size")), keys, quantiles)
+    rank_in_slice = F.row_number().over(Window.partitionBy(*in_slice).orderBy(POSITION)) - 1
+    candidates = sliced.join(wanted, in_slice, "left_semi").withColumn("rank_in_slice", rank_in_slice)
+    return interpolate_ranks(candidates.join(wanted, [*in_slice, "rank_in_slice"]), keys, value, quantiles, count)
+
+
 def locate_ranks(slices: DataFrame, keys: Sequence[str], quantiles: Quantiles) -> DataFrame:
     """From each slice's `size`, one row per `rank` that the quantiles need, on the slice that holds it."""
     in_order = Window.partitionBy(*keys).orderBy(SLICE)
@@ -75,7 +87,7 @@ def locate_ranks(slices: DataFrame, keys: Sequence[str], quantiles: Quantiles) -
         "before": F.sum("size").over(in_order) - F.col("size"),
         "total": F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     })
-    ranks = [rank for fraction in quantiles.values() for rank in neighbour_ranks(F.col("total"), fraction)]
+    ranks = [F.expr(rank) for fraction in quantiles.values() for rank in neighbour_ranks("total", fraction)]
     return (
         placed.withColumn("rank", F.explode(F.array_distinct(F.array(*ranks))))
         .withColumn("rank_in_slice", F.col("rank") - F.col("before"))
@@ -89,5 +101,5 @@ def interpolate_ranks(
     """Quantiles from the values found for the ranks of `locate_ranks`."""
     by_rank = F.map_from_entries(F.collect_list(F.struct("rank", value)))
     groups = picked.groupBy(*keys).agg(F.max("total").alias(count), by_rank.alias("by_rank"))
-    named = [quantile_of(F.col("by_rank"), F.col(count), p).alias(name) for name, p in quantiles.items()]
+    named = [quantile_of("by_rank", count, fraction).alias(name) for name, fraction in quantiles.items()]
     return groups.select(*keys, count, *named)

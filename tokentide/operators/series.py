@@ -11,10 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokentide.functions.numbers import sorted_quantile
+from tokentide.functions.numeric import sorted_quantile
 from tokentide.operators.trades import CONTRACT_DAY
 from tokentide.operators.trends import day_by_day
-from tokentide.session import has_small_input
+from tokentide.session import busy_tasks
 
 PRICE = "filled_price"
 PRICE_ONLY = (PRICE,)
@@ -46,9 +46,8 @@ def fill_calendar(daily: DataFrame, end: date | None = None) -> DataFrame:
 
 def pack_series(daily: DataFrame, features: Sequence[str] = PRICE_ONLY, end: date | None = None) -> DataFrame:
     """One row per contract: `first_day`, and its filled calendar as arrays of `median_price` and `features`."""
-    if has_small_input(daily):
-        # Spark would merge so few rows into one task, but each of them can mean much work later.
-        daily = daily.repartition(daily.sparkSession.sparkContext.defaultParallelism, "contract_id")
+    # Left to itself, Spark would size the tasks by these few bytes and not by the training that follows.
+    daily = daily.repartition(busy_tasks(daily), "contract_id")
     values = [F.col(name).cast("double").alias(name) for name in ("median_price", *features)]
     days = F.sort_array(F.collect_list(F.struct("day", *values)))
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokentide.operators.quantiles import QUARTILES, Quantiles
+from tokentide.operators.skew import within_groups
 from tokentide.operators.trades import CONTRACT_DAY
 from tokentide.operators.trends import days_around
 
@@ -19,8 +20,11 @@ def approx_daily_quartiles(trades: DataFrame, accuracy: int = 1000) -> DataFrame
     """Quartiles per contract and day, each off by at most one `accuracy`-th of the trades in rank."""
     estimates = F.percentile_approx("price", list(QUARTILES.values()), accuracy)
     named = [estimates[place].alias(name) for place, name in enumerate(QUARTILES)]
-    distinct = trades.select(*CONTRACT_DAY, "price", "tx_id").distinct()
-    return distinct.groupBy(*CONTRACT_DAY).agg(F.count("*").alias("n_tx"), *named)
+
+    def sketch(rows: DataFrame) -> DataFrame:
+        return rows.distinct().groupBy(*CONTRACT_DAY).agg(F.count("*").alias("n_tx"), *named)
+
+    return within_groups(trades.select(*CONTRACT_DAY, "price", "tx_id"), CONTRACT_DAY, sketch)
 
 
 def _band() -> Column:
@@ -34,10 +38,13 @@ def price_summaries(trades: DataFrame) -> DataFrame:
     Logarithmic bands (as in Masson, Rim and Lee, 2019) merge by addition, so the result depends on
     neither row order nor chance. A summary has at most 232 bands for each power of ten it spans.
     """
-    bands = trades.groupBy(*CONTRACT_DAY, _band()).agg(
-        F.min("price").alias("price"), F.count_distinct("tx_id").alias("n_tx")
-    )
-    return bands.groupBy(*CONTRACT_DAY).agg(F.sort_array(F.collect_list(F.struct("price", "n_tx"))).alias("bands"))
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        in_bands = rows.distinct().groupBy(*CONTRACT_DAY, _band())
+        bands = in_bands.agg(F.struct(F.min("price").alias("price"), F.count("*").alias("n_tx")).alias("entry"))
+        return bands.groupBy(*CONTRACT_DAY).agg(F.sort_array(F.collect_list("entry")).alias("bands"))
+
+    return within_groups(trades.select(*CONTRACT_DAY, "price", "tx_id"), CONTRACT_DAY, summarise)
 
 
 def quantiles_from_summaries(summaries: DataFrame, cutoffs: Sequence[date], quantiles: Quantiles) -> DataFrame:
@@ -65,12 +72,16 @@ def quantiles_from_summaries(summaries: DataFrame, cutoffs: Sequence[date], quan
 
 def approx_participants(trades: DataFrame, days: int = 30, precision: int = 14) -> DataFrame:
     """Trades, and HyperLogLog estimates of distinct buyers and tokens, in the `days` up to each trading day."""
-    daily = trades.select(*CONTRACT_DAY, "tx_id", "buyer", "token_id").distinct().groupBy(*CONTRACT_DAY).agg(
-        F.count("*").alias("n_tx"),
-        # Sketches ignore empty text, which is a value like any other here; hence the prefix.
-        F.hll_sketch_agg(F.concat(F.lit(":"), "buyer"), precision).alias("buyers"),
-        F.hll_sketch_agg(F.concat(F.lit(":"), "token_id"), precision).alias("tokens"),
-    )
+
+    def sketch(rows: DataFrame) -> DataFrame:
+        return rows.distinct().groupBy(*CONTRACT_DAY).agg(
+            F.count("*").alias("n_tx"),
+            # Sketches ignore empty text, which is a value like any other here; hence the prefix.
+            F.hll_sketch_agg(F.concat(F.lit(":"), "buyer"), precision).alias("buyers"),
+            F.hll_sketch_agg(F.concat(F.lit(":"), "token_id"), precision).alias("tokens"),
+        )
+
+    daily = within_groups(trades.select(*CONTRACT_DAY, "tx_id", "buyer", "token_id"), CONTRACT_DAY, sketch)
     trailing = days_around(1 - days, 0)
     return daily.select(
         *CONTRACT_DAY,

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokentide.session import has_small_input, max_group_rows, scratch_folder
+from tokentide.session import fits_broadcast, has_small_input, max_group_rows, scratch_folder
 
 Route = Callable[[DataFrame], DataFrame]
 
@@ -29,6 +29,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def reusable(rows: DataFrame, label: str) -> DataFrame:
+    """`rows` in a form that is cheap to count and to read several times."""
+    return rows if has_small_input(rows) else materialize(rows, label)
+
+
 def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The groups too large for one task, with the number of pieces each needs; None if there are none.
 
@@ -66,6 +71,14 @@ def by_group_size(
     return small(marked.where(fits).drop("_pieces")).unionByName(large(marked.where(~fits).drop("_pieces")))
 
 
+def within_groups(rows: DataFrame, keys: Sequence[str], aggregate: Route) -> DataFrame:
+    """Apply a chain of aggregations that is safe for any group but costs one shuffle per step.
+
+    Small groups are brought together first, after which none of the steps has to shuffle them again.
+    """
+    return by_group_size(rows, keys, small=lambda part: aggregate(part.repartition(*keys)), large=aggregate)
+
+
 def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort rows across the cluster and cut them into slices of at most `max_group_rows`.
 
@@ -80,11 +93,14 @@ def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sized_by: DataFrame | None = None
 ) -> DataFrame:
-    """Join many facts per key to at most one lookup row per key, salting the crowded keys.
+    """Join many facts per key to at most one lookup row per key, without piling a key's facts on one task.
 
-    Only the lookup rows of those keys are repeated. The salt is the facts' input partition, which
-    is stable across task retries and also spreads facts that are exact copies of each other.
+    A lookup within the broadcast limit is broadcast. Otherwise crowded keys are salted and only their
+    lookup rows repeated. The salt is the facts' input partition, which is stable across task retries
+    and also spreads facts that are exact copies of each other.
     """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
     large_groups = find_large_groups(facts if sized_by is None else sized_by, keys)
     if large_groups is None:
         return facts.join(lookup, list(keys), how)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tokentide.functions.order_statistics import ChangingGroups
 from tokentide.operators.quantiles import Quantiles, interpolate_ranks, locate_ranks, slice_by_value
-from tokentide.operators.skew import SLICE, by_group_size
+from tokentide.operators.skew import SLICE, Route, by_group_size
 
 
 def sliding_quantiles(
@@ -23,20 +23,19 @@ def sliding_quantiles(
     value: str,
     quantiles: Quantiles,
     count: str = "n_tx",
-    sized_by: DataFrame | None = None,
+    prepare: Route = lambda rows: rows.distinct(),
 ) -> DataFrame:
     """Quantiles of the values present after each `step` at which a group changes and is not empty.
 
-    A row's value is present from the integer step `start` until just before `stop`, or for good if
-    `stop` is null. A result holds until `next_step`, the group's next change, null after its last.
-    Rows that are equal in every column count once.
+    `prepare` turns the rows of whole groups into one row per value; by default it drops copies. That
+    value is present from the integer step `start` until just before `stop`, or for good if `stop` is
+    null. A result holds until `next_step`, the group's next change, which is null after its last.
     """
     return by_group_size(
         rows,
         keys,
-        small=lambda part: _of_whole_groups(part, keys, value, quantiles, count),
-        large=lambda part: _of_slices(part, keys, value, quantiles, count),
-        sized_by=sized_by,
+        small=lambda part: _of_whole_groups(prepare(part.repartition(*keys)), keys, value, quantiles, count),
+        large=lambda part: _of_slices(prepare(part), keys, value, quantiles, count),
     )
 
 
@@ -64,7 +63,7 @@ def _of_whole_groups(rows: DataFrame, keys: Sequence[str], value: str, quantiles
 
     figures = ", ".join(f"{name} double" for name in quantiles)
     schema = f"{rows.select(*keys).schema.toDDL()}, step int, next_step int, {count} bigint, {figures}"
-    return _members(rows.repartition(*keys).distinct(), keys, value).mapInArrow(at_every_change, schema)
+    return _members(rows, keys, value).mapInArrow(at_every_change, schema)
 
 
 def _of_slices(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Quantiles, count: str) -> DataFrame:

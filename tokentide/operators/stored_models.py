@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokentide.functions.numbers import is_finite
+from tokentide.functions.numeric import is_finite
 from tokentide.operators.networks import Network, predict_medians
 from tokentide.operators.series import PRICE, PRICE_ONLY, at_cutoffs, pack_series, scale
 from tokentide.operators.trades import CONTRACT
@@ -40,9 +40,19 @@ def sound_models(models: DataFrame, features: Sequence[str]) -> DataFrame:
     return models.where(_has_features(features) & (model_status() == "sound"))
 
 
-def validate_models(models: DataFrame, today: date) -> DataFrame:
-    """Each model's `status`, and whether it is the newest sound one for its contract and features."""
-    judged = models.select("model_id", "contract_id", "features", "cutoff", model_status().alias("status"))
+def unsound_models(models: DataFrame) -> DataFrame:
+    """The models that must not be used, each with its `reason`."""
+    return models.withColumn("reason", model_status()).where("reason <> 'sound'")
+
+
+def models_in_force(models: DataFrame, unsound: DataFrame, today: date) -> DataFrame:
+    """Each model's `status`, and whether it is the newest sound one for its contract and features.
+
+    Taking the result of `unsound_models` spares it from reading any weights again.
+    """
+    judged = models.join(unsound.select("model_id", "reason"), "model_id", "left").selectExpr(
+        "model_id", "contract_id", "features", "cutoff", "coalesce(reason, 'sound') AS status"
+    )
     newest = (
         judged.where((F.col("status") == "sound") & (F.col("cutoff") <= F.lit(today)))
         .groupBy("contract_id", "features")
@@ -68,9 +78,9 @@ def score_with_pooled(
 ) -> DataFrame:
     """Forecasts for the days `first` through `last`, for every contract that traded before the cutoff."""
     schema = "contract_id string, horizon int, day date, model_id bigint, predicted double"
-    if network is None:
+    if network is None or first > last:
         return daily.sparkSession.createDataFrame([], schema)
-    series = at_cutoffs(pack_series(daily, network.features, max(last, network.cutoff)), [network.cutoff])
+    series = at_cutoffs(pack_series(daily, network.features, last), [network.cutoff])
     forecasts = predict_medians(scale(series, network.features), F.lit(first), F.lit(last), network, horizon)
     model_id = F.lit(network.model_id).cast("long").alias("model_id")
     return forecasts.select("contract_id", "horizon", "day", model_id, "predicted")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tokentide.operators.ordered import keep_last, number_with_next
 from tokentide.operators.prices import with_daily_median
 from tokentide.operators.quantiles import exact_quantiles
-from tokentide.operators.skew import lookup_join
+from tokentide.operators.skew import lookup_join, reusable, within_groups
 from tokentide.operators.sliding import sliding_quantiles
 from tokentide.operators.trades import CONTRACT, TOKEN
 
@@ -26,8 +26,11 @@ def last_sales(trades: DataFrame, *columns: str) -> DataFrame:
 
 def token_snapshot(trades: DataFrame) -> DataFrame:
     """Each sold token's last sale, its single owner and how often it was sold."""
-    sales = token_sales(trades, "buyer").distinct()
-    return keep_last(sales, TOKEN, SALE_ORDER, F.count("*").alias("n_sales")).selectExpr(
+
+    def last_and_count(sales: DataFrame) -> DataFrame:
+        return keep_last(sales.distinct(), TOKEN, SALE_ORDER, F.count("*").alias("n_sales"))
+
+    return within_groups(token_sales(trades, "buyer"), TOKEN, last_and_count).selectExpr(
         *TOKEN, "tx_id", "ts AS last_ts", "price AS last_price", "buyer AS owner", "n_sales"
     )
 
@@ -40,18 +43,22 @@ def token_median(tokens: DataFrame, sized_by: DataFrame | None = None) -> DataFr
 def contract_token_median(trades: DataFrame, minted: DataFrame) -> DataFrame:
     """The median over each contract's sold tokens at their last prices, and how many were never sold."""
     # A minted token enters as a sale without a time, which any real sale supersedes.
-    tokens = last_sales(token_sales(trades).unionByName(minted.select(*TOKEN), allowMissingColumns=True))
+    sold_or_minted = token_sales(trades).unionByName(minted.select(*TOKEN), allowMissingColumns=True)
+    tokens = reusable(last_sales(sold_or_minted).drop(*SALE_ORDER), "tokens")
     unsold = tokens.groupBy("contract_id").agg(F.count_if(F.isnull("price")).alias("n_unsold"))
-    return token_median(tokens.where("price IS NOT NULL"), sized_by=trades).join(unsold, CONTRACT)
+    return token_median(tokens.where("price IS NOT NULL")).join(unsold, CONTRACT)
 
 
 def daily_token_median(trades: DataFrame) -> DataFrame:
     """For each day with a sale, the median over all tokens sold so far, each at its latest price."""
-    closing_sales = keep_last(token_sales(trades, "day"), [*TOKEN, "day"], SALE_ORDER)
-    start = F.unix_date("day")
-    stop = F.lead(start).over(Window.partitionBy(*TOKEN).orderBy("day"))
-    valuations = closing_sales.select(*TOKEN, "price", start.alias("start"), stop.alias("stop"))
-    medians = sliding_quantiles(valuations, CONTRACT, "price", TOKEN_MEDIAN, "n_tokens", sized_by=trades)
+
+    def valuations(sales: DataFrame) -> DataFrame:
+        start = F.unix_date("day")
+        stop = F.lead(start).over(Window.partitionBy(*TOKEN).orderBy("day"))
+        closing_sales = keep_last(sales, [*TOKEN, "day"], SALE_ORDER)
+        return closing_sales.select(*TOKEN, "price", start.alias("start"), stop.alias("stop"))
+
+    medians = sliding_quantiles(token_sales(trades, "day"), CONTRACT, "price", TOKEN_MEDIAN, "n_tokens", valuations)
     return medians.select("contract_id", F.date_from_unix_date("step").alias("day"), "n_tokens", "token_median")
 
 
@@ -72,15 +79,15 @@ def ownership_history(trades: DataFrame) -> DataFrame:
 
 def holdings_value(trades: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per owner and currency, what their tokens cost and what they are worth at the token medians."""
-    tokens = last_sales(trades, "buyer")
+    tokens = reusable(last_sales(trades, "buyer").drop(*SALE_ORDER), "tokens")
     currencies = contracts.select("contract_id", "currency").dropna()
-    valued = token_median(tokens, sized_by=trades).drop("n_tokens").join(currencies, CONTRACT)
+    valued = token_median(tokens).drop("n_tokens").join(currencies, CONTRACT)
     holdings = (
         tokens.where("buyer IS NOT NULL")
         .groupBy("contract_id", F.col("buyer").alias("owner"))
         .agg(F.count("*").alias("held"), F.sum("price").alias("paid"))
     )
-    return lookup_join(holdings, valued, CONTRACT, sized_by=trades).groupBy("owner", "currency").agg(
+    return lookup_join(holdings, valued, CONTRACT, sized_by=tokens).groupBy("owner", "currency").agg(
         F.sum("held").alias("n_tokens"),
         F.count("*").alias("n_contracts"),
         F.sum("paid").alias("paid"),

@@ -5,14 +5,13 @@ may still contain exact copies. Each operator drops the copies itself, after nar
 the columns it needs and, where possible, inside a shuffle that it needs anyway.
 """
 
-import math
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tokentide.functions.days import SECONDS_PER_DAY, day_start, is_late, utc_day
+from tokentide.functions.days import day_start, is_late, is_one_of, utc_day
 from tokentide.operators.skew import lookup_join
 
 CONTRACT = ["contract_id"]
@@ -23,7 +22,7 @@ HISTORY_COLUMNS = ["tx_id", "contract_id", "token_id", "ts", "day", "price", "bu
 
 def is_price(value: str = "price") -> Column:
     """Whether an amount is finite and not negative, in a form that reaches the file scan."""
-    return (F.col(value) >= 0) & (F.col(value) < math.inf)
+    return F.expr(f"{value} >= 0 AND {value} < double('inf')")
 
 
 def first_fault() -> Column:
@@ -56,16 +55,10 @@ def on_days(trades: DataFrame, days: Sequence[date]) -> DataFrame:
     """The trades of the given days. Their span is also stated on `ts`, so the scan can skip the rest."""
     if not days:
         return trades.where(F.lit(False))
-    within_span = (F.col("ts") >= day_start(min(days))) & (F.col("ts") < day_start(max(days), SECONDS_PER_DAY))
+    within_span = F.col("ts").between(day_start(min(days)), day_start(max(days)) + F.expr("INTERVAL 24 HOURS"))
     return trades.where(within_span & is_one_of("day", days))
 
 
-def is_one_of(column: str, days: Iterable[date]) -> Column:
-    """Whether a date column holds one of `days`; on a partition column it prunes the others."""
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
-
-
 def distinct_days(rows: DataFrame, column: str = "day") -> list[date]:
     """The days that occur in `rows`. The calendar bounds their number, however many rows there are."""
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
@@ -79,10 +72,24 @@ def select_contracts(trades: DataFrame, contracts: Iterable[str] | DataFrame) ->
 
 
 def busiest_contract(trades: DataFrame) -> str | None:
-    """The contract with the most trades, the smallest id among equals; None without trades."""
-    counts = trades.groupBy("contract_id").agg(F.count_distinct("tx_id").alias("n_tx"))
-    busiest = counts.orderBy(F.desc("n_tx"), "contract_id").first()
-    return busiest.contract_id if busiest else None
+    """The contract with the most trades, the smallest id among equals; None without trades.
+
+    Counting rows with their copies is cheap and gives an upper bound. Copies are then dropped only
+    for the leader and for the contracts whose bound reaches the leader's true count.
+    """
+
+    def leader_among(contracts: list[str] | DataFrame) -> Row:
+        counts = select_contracts(trades, contracts).select("contract_id", "tx_id").distinct()
+        return counts.groupBy("contract_id").count().orderBy(F.desc("count"), "contract_id").first()
+
+    bounds = trades.groupBy("contract_id").count()
+    top_two = bounds.orderBy(F.desc("count")).take(2)
+    if not top_two:
+        return None
+    leader = leader_among([top_two[0].contract_id])
+    if top_two[-1]["count"] >= leader["count"]:
+        leader = leader_among(bounds.where(F.col("count") >= leader["count"]))
+    return leader.contract_id
 
 
 def quality_report(delivered: DataFrame, minted: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tokentide.functions.numbers import pearson, sorted_quantile, without_noise
+from tokentide.functions.numeric import pearson, sorted_quantile, without_noise
 from tokentide.operators.trades import CONTRACT, CONTRACT_DAY
 
 DAILY_FEATURES = ("median_price", "n_tx", "volume", "n_tokens", "n_buyers", "next_median")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tokentide.operators.evaluation import forecast_fault, is_usable, latest_forecasts
-from tokentide.operators.trades import distinct_days, is_one_of
+from tokentide.operators.trades import distinct_days
 from tokentide.plans.ingestion import checked_load_name
 from tokentide.session import side_by_side
 from tokentide.sources.tables import Table
@@ -19,12 +19,11 @@ def upsert_forecasts(delivery: DataFrame, output: str, load: str) -> Table:
     current = Table(spark, output, "current_forecasts", "target_day")
 
     def merge() -> None:
-        stored = current.read_for_rewrite()
-        if stored is None:
+        if not current.recover():
             current.replace(latest_forecasts(delivery))
         elif days := distinct_days(delivery.where(is_usable()), "target_day"):
-            contenders = stored.where(is_one_of("target_day", days)).unionByName(delivery.select(*stored.columns))
-            current.rewrite(latest_forecasts(contenders))
+            stored = current.get(*days)
+            current.rewrite(latest_forecasts(stored.unionByName(delivery.select(*stored.columns))))
 
     rejected = delivery.withColumn("reason", forecast_fault()).where("reason IS NOT NULL")
     side_by_side(spark, merge, lambda: Table(spark, output, "rejected_forecasts", "load").put(rejected, load))

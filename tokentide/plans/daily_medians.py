@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tokentide.functions.days import day_start
 from tokentide.operators.prices import daily_median
-from tokentide.operators.trades import CONTRACT_DAY, distinct_days, is_one_of, on_days
+from tokentide.operators.trades import CONTRACT_DAY, distinct_days, on_days
 from tokentide.sources.tables import Table
 
 DAILY_COLUMNS = [*CONTRACT_DAY, "n_tx", "median_price"]
@@ -32,11 +32,10 @@ def refresh_daily_table(trades: DataFrame, since: date, output: str) -> DataFram
     Returns the whole table, with each row's earlier median and the `change` made by this refresh.
     """
     table = daily_table(trades.sparkSession, output)
-    stored = table.read_for_rewrite()
-    if stored is None:
+    if not table.recover():
         raise FileNotFoundError(f"There is no daily table to refresh below {output}.")
     if days := distinct_days(trades.where(F.col("indexed_at") >= day_start(since))):
-        before = stored.where(is_one_of("day", days)).select(*CONTRACT_DAY, F.struct("*").alias("before"))
+        before = table.get(*days).select(*CONTRACT_DAY, F.struct("*").alias("before"))
         is_same = F.col("before.n_tx") == F.col("n_tx")
         table.rewrite(
             daily_median(on_days(trades, days)).join(before, CONTRACT_DAY, "left").select(

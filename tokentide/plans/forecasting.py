@@ -2,16 +2,17 @@
 
 from collections.abc import Iterator
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokentide.functions.days import ONE_DAY, day_start
-from tokentide.functions.numbers import array_sum
+from tokentide.functions.days import ONE_DAY, day_start, is_one_of
+from tokentide.functions.numeric import array_sum
 from tokentide.operators.networks import Training, fit_networks, forecast_cutoff_day
 from tokentide.operators.prices import daily_activity, daily_median
 from tokentide.operators.series import PRICE, at_cutoffs, before_cutoff, pack_series
-from tokentide.operators.trades import distinct_days, history_before, is_one_of, on_days, select_contracts
+from tokentide.operators.trades import distinct_days, history_before, on_days, select_contracts
 from tokentide.plans.model_store import ModelStore
 from tokentide.session import cached
 from tokentide.sources.files import Folder
@@ -54,6 +55,7 @@ class DailyForecast:
 
     def run(self, trades: DataFrame, day: date) -> DataFrame:
         """Forecast `day` from all earlier trades, replacing an earlier run for it. Returns the forecasts."""
+        self._finished.write_json(f"{day}.json", None)
         self.daily.put(daily_inputs(history_before(trades, day), self.training), day)
         self._train_and_publish(day, only_published=False)
         return self.forecasts.get(day)
@@ -94,7 +96,8 @@ class DailyForecast:
     def _train_and_publish(self, day: date, only_published: bool) -> None:
         series = series_before(self.daily.get(day).drop("cutoff"), day, self.training)
         with cached(fit_networks(series, self.training)) as fitted:
-            self.store.save(fitted, day, lambda: self.forecasts.put(forecast_rows(fitted), day))
+            self.store.save(fitted, day)
+            self.forecasts.put(forecast_rows(fitted), day)
         self._finished.write_json(f"{day}.json", self._record(only_published))
 
     def _record(self, only_published: bool) -> dict:
@@ -114,12 +117,12 @@ def _days_between(first: date, last: date) -> Iterator[date]:
 def forecast_contract(
     trades: DataFrame, contract: str, day: date, output: str, training: Training = Training()
 ) -> DataFrame:
-    """Forecast `day` for a single contract, and write its model, scaler and forecast.
+    """Forecast `day` for a single contract, and write its model, scaler and forecast to a subfolder of its own.
 
     A buyer acts on this one number, so it is guarded: with fewer trading days than a window and its
     label it is the last median, and it stays within half the least and twice the greatest median.
     """
-    spark = trades.sparkSession
+    spark, output = trades.sparkSession, f"{output}/contract-{quote(contract, safe='')}"
     history = history_before(select_contracts(trades, [contract]), day)
     if history.isEmpty():
         raise ValueError(f"Contract {contract!r} has no trades before {day}.")

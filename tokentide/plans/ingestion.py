@@ -8,9 +8,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokentide.functions.days import is_one_of
 from tokentide.operators.normalize import normalize_trades, parse_csv_lines, parse_json_messages
 from tokentide.operators.ordered import keep_last
-from tokentide.operators.trades import HISTORY_COLUMNS, clean_trades, distinct_days, is_one_of
+from tokentide.operators.trades import HISTORY_COLUMNS, clean_trades, distinct_days
 from tokentide.session import cached, side_by_side
 from tokentide.sources.schemas import TRADE_FIELDS
 from tokentide.sources.tables import Table
@@ -113,9 +114,9 @@ def merge_export(raw: DataFrame, columns: Mapping[str, str], output: str, load:
     """
     spark, load = raw.sparkSession, checked_load_name(load)
     history = history_table(spark, output)
-    stored = history.read_for_rewrite()
-    if stored is None:
+    if not history.recover():
         raise FileNotFoundError(f"There is no trade history to merge into below {output}.")
+    stored = history.read()
     typed = normalize_trades(raw, columns, ["row_id", F.struct("*").alias("original")])
     winners = keep_last(typed.where("fault IS NULL").select("row_id", *HISTORY_COLUMNS), ["tx_id"], ["row_id"])
     compared = winners.alias("new").join(stored.alias("old"), F.col("new.tx_id") == F.col("old.tx_id"), "left")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokentide.operators.networks import Training
-from tokentide.operators.series import apply_scalers, scaler_rows
+from tokentide.operators.series import scaler_rows
 from tokentide.operators.trades import CONTRACT
 from tokentide.session import side_by_side
 from tokentide.sources.tables import Table
@@ -40,11 +40,9 @@ class ModelStore:
             *meanwhile,
         )
 
-    def attach(self, series: DataFrame, cutoff: date) -> DataFrame:
-        """Each series with its model of `cutoff` and scaled by that model's scalers; nulls where there is none."""
+    def load(self, cutoff: date) -> DataFrame:
+        """The models stored under `cutoff`, each with its `scalers` in the order of its features."""
         by_feature = F.map_from_entries(F.collect_list(F.struct("feature", F.struct("feature", "center", "spread"))))
         in_input_order = F.array(*[by_feature[feature] for feature in self.training.features])
         scalers = self.scalers.get(cutoff).groupBy("contract_id").agg(in_input_order.alias("scalers"))
-        models = self.models.get(cutoff).drop("model_id", "cutoff", "scaling")
-        scaled = apply_scalers(series.join(scalers, CONTRACT, "left"), self.training.features)
-        return scaled.join(models, CONTRACT, "left")
+        return self.models.get(cutoff).join(scalers, CONTRACT)

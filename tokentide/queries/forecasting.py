@@ -10,11 +10,11 @@ from tokentide.operators.networks import Training
 from tokentide.operators.series import MIN_MAX, PRICE, PRICE_ONLY
 from tokentide.operators.stored_models import (
     PRICE_AND_COUNT,
-    model_status,
+    models_in_force,
     pooled_network,
     score_with_own,
     score_with_pooled,
-    validate_models,
+    unsound_models,
 )
 from tokentide.operators.trades import busiest_contract
 from tokentide.plans import backtesting, pooled_models
@@ -24,7 +24,7 @@ from tokentide.sources.readers import read_cutoffs, read_table
 from tokentide.sources.tables import Table
 
 # Networks in the exchange layout of stored_models: min-max scaled and fitted on the plain squared error.
-EXCHANGE_TRAINING = Training(scaling=MIN_MAX, error_limit=math.inf, epochs=40)
+EXCHANGE_TRAINING = Training(scaling=MIN_MAX, error_limit=math.inf, prior=0.0, epochs=40)
 ACTIVITY_TRAINING = Training(features=(PRICE, "n_tx", "volume", "n_tokens", "n_buyers"))
 POOLED_TRAINING = Training(epochs=20)
 
@@ -157,12 +157,14 @@ def continue_pooled_training(
     data_dir: str,
     *,
     cutoff: date = TODAY,
+    lookback: int = 7,
     epochs: int = 20,
     learning_rate: float = 0.01,
     output: str | None = None,
 ) -> DataFrame:
     """Train the newest stored pooled LSTM further on all history, in epochs that a stopped run resumes."""
-    network = pooled_network(read_table(spark, data_dir, "stored_models"), PRICE_ONLY)
+    models = read_table(spark, data_dir, "stored_models")
+    network = pooled_network(models.where(models["lookback"] == lookback), PRICE_ONLY)
     trades = load_trades(spark, data_dir)
     return pooled_models.continue_training(trades, network, cutoff, output_folder(spark, output), epochs, learning_rate)
 
@@ -172,9 +174,9 @@ def validate_stored_models(
 ) -> DataFrame:
     """Check every stored network, quarantine the unsound ones and mark those in force today."""
     models = read_table(spark, data_dir, "stored_models")
-    unsound = models.withColumn("reason", model_status()).where("reason <> 'sound'")
-    Table(spark, output_folder(spark, output), "rejected_models", "checked_on").put(unsound, today)
-    return validate_models(models, today)
+    rejected = Table(spark, output_folder(spark, output), "rejected_models", "checked_on")
+    rejected.put(unsound_models(models), today)
+    return models_in_force(models, rejected.get(today), today)
 
 
 def score_stored_models(

@@ -53,7 +53,7 @@ def stream_intraday_median(
 def stream_token_median(spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None) -> DataFrame:
     """Keep every token's owner and last price current, and with them each contract's median over tokens."""
     trades = _trade_rows(spark, data_dir, "token_id", "buyer")
-    return _replayed(medians.token_medians, [trades], "token_medians", loads, output).drop("bucket")
+    return medians.current_token_medians(_replayed(medians.token_medians, [trades], "token_medians", loads, output))
 
 
 def stream_ingest_messages(

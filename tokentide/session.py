@@ -14,6 +14,8 @@ from tokentide.sources.files import Folder
 MAX_GROUP_ROWS = "spark.tokentide.maxGroupRows"
 SMALL_INPUT_BYTES = "spark.tokentide.smallInputBytes"
 
+MEBIBYTE = 2**20
+
 # Results do not depend on these; they make the jobs faster and their output easier to read.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,14 +34,31 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a task may hold. Larger groups are split over tasks."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files behind `rows`. Sources that do not know their size count as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
 def has_small_input(rows: DataFrame) -> bool:
     """Whether all the files behind `rows` are a fraction of what a single scan task reads anyway."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(16 * 2**20)))
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size())) < limit
+    return input_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(16 * MEBIBYTE)))
+
+
+def busy_tasks(rows: DataFrame) -> int:
+    """How many tasks suit work that is heavy for its size: one for each core at least, more for large inputs."""
+    spark = rows.sparkSession
+    by_size = min(input_bytes(rows) // (64 * MEBIBYTE), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, by_size)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size of `rows`, judged by its files, is within the session's limit for broadcast joins."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return has_small_input(rows) and int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -56,9 +75,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for several actions. Lineage stays, so blocks of a lost executor are recomputed."""
+    """Compute `rows` once for several actions. Lineage stays, so a lost executor's blocks are recomputed."""
     rows.persist()
     try:
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokentide.sources.files import Folder
 from tokentide.sources.schemas import TABLES, TRADES
 
 FORMAT_OPTIONS = {
@@ -15,8 +16,12 @@ FORMAT_OPTIONS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table `name`, from the Parquet file or folder `<data_dir>/<name>.parquet`."""
-    return read_transactions(spark, f"{data_dir}/{name}.parquet", schema=TABLES[name])
+    """The input table `name`, from the file or folder `<name>.parquet`, `.csv` or `.json` in `data_dir`."""
+    folder = Folder(spark, data_dir)
+    for fmt in FORMAT_OPTIONS:
+        if folder.has(f"{name}.{fmt}"):
+            return read_transactions(spark, f"{folder.path}/{name}.{fmt}", fmt, TABLES[name])
+    raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
 
 
 def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet", schema: str = TRADES) -> DataFrame:

@@ -33,18 +33,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows, in the column order they were written in. A table without rows reads fine."""
-        schema = self.folder.read_json(SCHEMA_FILE)
-        if schema is None:
-            raise FileNotFoundError(f"No table has been written to {self.folder.path}.")
-        schema = StructType.fromJson(schema)
-        rows = self.spark.read.schema(schema).parquet(self.folder.path).select(*schema.names)
-        if self.folder.has(BLANKS_FILE):
-            return rows.dropna(how="all", subset=[name for name in schema.names if name not in self.partition_by])
-        return rows
+        return self._read([self.folder.path])
 
-    def get(self, value: object) -> DataFrame:
-        """The rows of one partition."""
-        return self.read().where(F.col(self.partition_by[0]) == F.lit(value))
+    def get(self, *values: object) -> DataFrame:
+        """The rows of some partitions, without listing the others."""
+        names = [f"{self.partition_by[0]}={value}" for value in values]
+        return self._read([f"{self.folder.path}/{name}" for name in names if self.folder.has(name)])
 
     def put(self, rows: DataFrame, value: object) -> None:
         """Make `rows`, even if there are none, the content of one partition. Needs no shuffle."""
@@ -63,19 +57,19 @@ class Table:
             self._write(rows.hint("rebalance", *self.partition_by))
 
     def rewrite(self, rows: DataFrame, may_become_empty: Iterable[object] = ()) -> None:
-        """Like `replace`, for rows that are computed from this table's `read_for_rewrite`.
+        """Like `replace`, for rows that are computed from this same table.
 
         Those rows cannot be computed again once some partitions have been swapped, so they are
-        staged first. A rewrite that stops halfway is finished by the next `read_for_rewrite`.
+        staged first. A rewrite that stops halfway is finished by `recover`.
         """
         self._staged().put(rows, 0)
         self.folder.write_json(REWRITE_FILE, {"may_become_empty": [str(value) for value in may_become_empty]})
         self._finish_rewrite()
 
-    def read_for_rewrite(self) -> DataFrame | None:
-        """All rows, after finishing any stopped rewrite; None before the first write."""
+    def recover(self) -> bool:
+        """Finish any stopped rewrite, as must happen before reading for a new one. Tells if the table exists."""
         self._finish_rewrite()
-        return self.read() if self.exists() else None
+        return self.exists()
 
     def _staged(self) -> "Table":
         return Table(self.spark, f"{self.folder.path}/_staged", "rows", "stage")
@@ -102,6 +96,16 @@ class Table:
         self.folder.write_json(BLANKS_FILE, True)
         self._write(partitions.select(*columns))
 
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        schema = self.folder.read_json(SCHEMA_FILE)
+        if schema is None:
+            raise FileNotFoundError(f"No table has been written to {self.folder.path}.")
+        schema = StructType.fromJson(schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        if self.folder.has(BLANKS_FILE):
+            rows = rows.dropna(how="all", subset=[name for name in schema.names if name not in self.partition_by])
+        return rows.selectExpr(*[f"`{name}`" for name in schema.names])
+
     def _write(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.folder.path)

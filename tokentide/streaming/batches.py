@@ -42,8 +42,8 @@ class OpenDays:
         before = self._progress.read_json(f"{(number - 1) % 2}.json") if number else {"parts": [], "open": str(LONG_AGO)}
         self._parts = before["parts"]
         self.open_before = date.fromisoformat(before["open"])
-        clock = F.timestamp_seconds(F.unix_seconds(F.max("indexed_at")) - grace_seconds)
-        self.open_from = max(self.open_before, trades.agg(utc_day(clock)).first()[0] or LONG_AGO)
+        (open_day,) = trades.agg(utc_day("max(indexed_at)", grace_seconds)).first()
+        self.open_from = max(self.open_before, open_day or LONG_AGO)
 
     @property
     def closes_days(self) -> bool:
@@ -54,7 +54,7 @@ class OpenDays:
         """The batch's trades together with those held from earlier batches."""
         if not self._parts:
             return arrived
-        return arrived.unionByName(self._table.read().where(F.col("part").isin(self._parts)).drop("part"))
+        return arrived.unionByName(self._table.get(*self._parts).drop("part"))
 
     def hold(self, arrived: DataFrame) -> None:
         """Keep the trades of open days for the next batch and forget all others."""
@@ -76,14 +76,16 @@ class Closing:
         return self.open_from > self.first
 
 
-def close_days(batch: DataFrame, number: int, output: str, *meanwhile: Callable[[], object]) -> Closing:
+def close_days(
+    batch: DataFrame, number: int, output: str, *meanwhile: Callable[[], object], grace_seconds: int = GRACE_SECONDS
+) -> Closing:
     """Append the medians of the days that this batch of trade rows closes to `closed_medians`.
 
     Trades published after their day closed are set aside in `late_trades`, for a batch correction.
     """
     spark, trades = batch.sparkSession, valid_trades(batch)
-    days = OpenDays(trades, number, output, GRACE_SECONDS)
-    too_late = is_late() | (F.col("day") < F.lit(days.open_before))
+    days = OpenDays(trades, number, output, grace_seconds)
+    too_late = is_late(grace_seconds) | (F.col("day") < F.lit(days.open_before))
     counted = trades.where(~too_late).select(*CONTRACT_DAY, "ts", "price", "tx_id")
     closed = days.with_held(counted).where(F.lit(days.closes_days) & (F.col("day") < F.lit(days.open_from)))
     medians = Table(spark, output, "closed_medians", "batch")

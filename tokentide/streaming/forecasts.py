@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tokentide.functions.days import LONG_AGO, ONE_DAY, SECONDS_PER_DAY, day_start, utc_day
+from tokentide.functions.days import LONG_AGO, ONE_DAY, is_one_of, utc_day
 from tokentide.operators.buyers import price_alerts
 from tokentide.operators.evaluation import FORECAST_KEY, attach_actuals, is_usable, latest_forecasts
-from tokentide.operators.networks import Network, Training, fit_networks
-from tokentide.operators.series import days_since_first
+from tokentide.operators.networks import Network, Training, fit_networks, train_networks
+from tokentide.operators.series import apply_scalers, days_since_first, fit_scalers
 from tokentide.operators.stored_models import score_with_pooled
-from tokentide.operators.trades import CONTRACT, CONTRACT_DAY, distinct_days, is_one_of, valid_trades
+from tokentide.operators.trades import CONTRACT, CONTRACT_DAY, distinct_days, valid_trades
 from tokentide.plans.forecasting import forecast_rows, series_before
 from tokentide.plans.model_store import ModelStore
 from tokentide.session import cached
@@ -35,12 +35,14 @@ def next_day_forecasts(rows: DataFrame, network: Network | None, output: str) ->
     return each_batch(rows, output, process)
 
 
-def retrained_forecasts(rows: DataFrame, output: str, training: Training = Training()) -> DataStreamWriter:
+def retrained_forecasts(
+    rows: DataFrame, output: str, training: Training = Training(), update_epochs: int = 10
+) -> DataStreamWriter:
     """Let each contract's network learn on as days close, and keep a forecast for the open day.
 
-    Models and scalers are stored under the open day as their cutoff, and `forecasts` under that day.
-    Contracts with newly closed trading days resume training from their stored weights; the others
-    keep their model as it is.
+    Models and scalers are stored under the open day as their cutoff, and `current_forecasts` holds one
+    row per contract. Contracts with newly closed trading days train on from their stored weights for
+    `update_epochs`; the others keep their model as it is.
     """
 
     def process(batch: DataFrame, number: int) -> None:
@@ -48,22 +50,26 @@ def retrained_forecasts(rows: DataFrame, output: str, training: Training = Train
         store, current = ModelStore(spark, output, training), Table(spark, output, "current_forecasts", "version")
         if not closing and current.exists():
             return
-        with cached(_updated_networks(closing, store)) as fitted:
+        with cached(_updated_networks(closing, store, update_epochs)) as fitted:
             store.save(fitted, closing.open_from, lambda: current.put(forecast_rows(fitted), "latest"))
 
     return each_batch(rows, output, process)
 
 
-def _updated_networks(closing: Closing, store: ModelStore) -> DataFrame:
-    series = series_before(closing.medians.read().drop("batch"), closing.open_from, store.training)
+def _updated_networks(closing: Closing, store: ModelStore, update_epochs: int) -> DataFrame:
+    training = store.training
+    series = series_before(closing.medians.read().drop("batch"), closing.open_from, training)
     if closing.first == LONG_AGO:
-        return fit_networks(series, store.training)
-    newly_closed = F.slice("median_price", F.greatest(days_since_first(F.lit(closing.first)), F.lit(0)) + 1, F.size("median_price"))
-    has_traded = F.isnotnull(F.array_max(newly_closed))
-    known = store.attach(series, closing.first)
-    resumed = known.where(has_traded | F.isnull("weights")).select(*series.columns, F.col("weights").alias("start_weights"))
-    resting = known.where(~has_traded & F.isnotnull("weights"))
-    return fit_networks(resumed, store.training).drop("start_weights").unionByName(resting)
+        return fit_networks(series, training)
+    stored = store.load(closing.first).selectExpr("contract_id", "weights AS start_weights", "scalers AS old_scalers")
+    is_new = F.isnull("start_weights")
+    new_medians = F.filter("median_price", lambda median, place: place >= days_since_first(F.lit(closing.first)))
+    learns = is_new | F.isnotnull(F.array_max(new_medians))
+    resumed = fit_scalers(series, training.features, training.scaling).join(stored, CONTRACT, "left").withColumns({
+        "scalers": F.when(learns, F.col("scalers")).otherwise(F.col("old_scalers")),
+        "epochs": F.when(is_new, training.epochs).when(learns, update_epochs).otherwise(0),
+    })
+    return train_networks(apply_scalers(resumed, training.features), training).drop("start_weights", "old_scalers")
 
 
 def forecast_errors(rows: DataFrame, log: DataFrame, output: str) -> DataStreamWriter:
@@ -72,7 +78,7 @@ def forecast_errors(rows: DataFrame, log: DataFrame, output: str) -> DataStreamW
     Forecasts count if they were issued before their target day ended. One that the stream delivers
     only after that day has closed is still scored, so neither stream has to wait for the other.
     """
-    in_time = log.where(is_usable() & (F.col("issued_at") < day_start(F.col("target_day"), SECONDS_PER_DAY)))
+    in_time = log.where(is_usable() & (utc_day("issued_at") <= F.col("target_day")))
     both = rows.unionByName(in_time, allowMissingColumns=True)
 
     def process(batch: DataFrame, number: int) -> None:

@@ -1,21 +1,24 @@
 """Streaming jobs that keep medians current."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tokentide.functions.days import utc_day
+from tokentide.functions.days import GRACE_SECONDS, utc_day
+from tokentide.operators.ordered import keep_last
 from tokentide.operators.prices import intraday_median
 from tokentide.operators.tokens import last_sales, token_median, token_sales
 from tokentide.operators.trades import CONTRACT, select_contracts, valid_trades
-from tokentide.session import cached, side_by_side
+from tokentide.session import side_by_side
 from tokentide.sources.tables import Table
 from tokentide.streaming.batches import OpenDays, close_days, each_batch
 
 
-def daily_medians(rows: DataFrame, output: str) -> DataStreamWriter:
+def daily_medians(rows: DataFrame, output: str, grace_seconds: int = GRACE_SECONDS) -> DataStreamWriter:
     """Append each contract's exact median to `closed_medians` once, when its day has closed."""
-    return each_batch(rows, output, lambda batch, number: close_days(batch, number, output))
+    return each_batch(rows, output, partial(close_days, output=output, grace_seconds=grace_seconds))
 
 
 def intraday_medians(rows: DataFrame, output: str) -> DataStreamWriter:
@@ -28,7 +31,7 @@ def intraday_medians(rows: DataFrame, output: str) -> DataStreamWriter:
         spark, trades = batch.sparkSession, valid_trades(batch)
         days = OpenDays(trades, number, output, grace_seconds=0)
         is_current = (utc_day("indexed_at") == F.col("day")) & (F.col("day") >= F.lit(days.open_before))
-        counted = trades.where(is_current).drop("token_id", "buyer")
+        counted = trades.where(is_current)
         so_far = days.with_held(counted)
         hourly = Table(spark, output, "intraday_medians", "day")
         side_by_side(spark, lambda: hourly.replace(intraday_median(so_far)), lambda: days.hold(counted))
@@ -37,31 +40,33 @@ def intraday_medians(rows: DataFrame, output: str) -> DataStreamWriter:
 
 
 def token_medians(rows: DataFrame, output: str, buckets: int = 8) -> DataStreamWriter:
-    """Keep each token's last sale in `tokens`, and each contract's median over them in `token_medians`.
+    """Keep each token's last sale in `tokens`, and each contract's median over them up to date.
 
-    Both tables are divided into `buckets` by contract, and a batch rewrites only those it touches.
-    Choose the number to suit the size of the tables, and keep it for the life of the output folder.
+    `tokens` is divided into `buckets` by contract, and a batch rewrites only those it touches. Choose
+    the number to suit the size of the table, and keep it for the life of the output folder. The
+    contracts in a batch get a new row in `token_medians`; see `current_token_medians`.
     """
 
-    def bucket() -> Column:
-        return F.pmod(F.xxhash64("contract_id"), F.lit(buckets))
-
     def process(batch: DataFrame, number: int) -> None:
-        spark, sales = batch.sparkSession, token_sales(valid_trades(batch), "buyer")
-        tokens, medians = (Table(spark, output, name, "bucket") for name in ("tokens", "token_medians"))
-        with cached(sales.select("contract_id").distinct()) as touched:
-            in_touched_bucket = F.col("bucket").isin([value for (value,) in touched.select(bucket()).distinct().collect()])
-            if (stored := tokens.read_for_rewrite()) is not None:
-                sales = sales.unionByName(stored.where(in_touched_bucket).drop("bucket"))
-            tokens.rewrite(last_sales(sales, "buyer").withColumn("bucket", bucket()))
-
-            current = select_contracts(tokens.read().where(in_touched_bucket), touched)
-            owners = current.groupBy("contract_id").agg(
-                F.count_distinct("buyer").alias("n_owners"), F.max("ts").alias("last_ts")
-            )
-            updated = token_median(current).join(owners, CONTRACT).withColumn("bucket", bucket())
-            if (stored := medians.read_for_rewrite()) is not None:
-                updated = updated.unionByName(stored.where(in_touched_bucket).join(touched, CONTRACT, "left_anti"))
-            medians.rewrite(updated)
+        spark, bucket = batch.sparkSession, F.pmod(F.xxhash64("contract_id"), F.lit(buckets))
+        tokens, sales = Table(spark, output, "tokens", "bucket"), token_sales(valid_trades(batch), "buyer")
+        contracts = sales.select("contract_id")
+        touched = [value for (value,) in contracts.select(bucket).distinct().collect()]
+        if tokens.recover():
+            sales = sales.unionByName(tokens.get(*touched).drop("bucket"))
+        tokens.rewrite(last_sales(sales, "buyer").withColumn("bucket", bucket))
+
+        stored = tokens.get(*touched)
+        current = select_contracts(stored, contracts)
+        owners = current.groupBy("contract_id").agg(
+            F.count_distinct("buyer").alias("n_owners"), F.max("ts").alias("last_ts")
+        )
+        medians = token_median(current, sized_by=stored).join(owners, CONTRACT)
+        Table(spark, output, "token_medians", "batch").put(medians, number)
 
     return each_batch(rows, output, process)
+
+
+def current_token_medians(updates: DataFrame) -> DataFrame:
+    """Each contract's newest row of the table `token_medians`."""
+    return keep_last(updates, CONTRACT, ["batch"]).drop("batch")

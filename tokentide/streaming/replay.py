@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tokentide.session import scratch_folder, side_by_side
 from tokentide.sources.files import Folder
 
+# Files of this size let every core take part in reading a load.
+ROWS_PER_FILE = 200_000
+
 
 class Replay:
     """File streams into which the rows of some tables are delivered, unchanged, in several loads.
@@ -28,7 +31,8 @@ class Replay:
 
         def prepare(number: int, rows: DataFrame, time: str) -> None:
             load = F.floor((F.unix_seconds(time) - first) * loads / (last - first + 1))
-            rows.withColumn("load", load).write.partitionBy("load").parquet(f"{self._folder.path}/waiting-{number}")
+            writer = rows.withColumn("load", load).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+            writer.partitionBy("load").parquet(f"{self._folder.path}/waiting-{number}")
 
         side_by_side(spark, *[partial(prepare, number, *source) for number, source in enumerate(sources)])
         self.streams = [
