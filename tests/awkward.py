@@ -10,6 +10,7 @@ from tests.support import at
 FIELDS = ("tx_id", "contract_id", "token_id", "ts", "price", "buyer")
 PRICE, BOTH = ["filled_price"], ["filled_price", "n_tx"]
 HOUR, DAY, TICK = timedelta(hours=1), timedelta(days=1), timedelta(microseconds=1)
+CROWDED_DAY = at("2024-06-25")
 
 TIMES = [
     "2024-06-05 10:00:00",
@@ -21,6 +22,7 @@ TIMES = [
 BAD_TIMES = [None, "", "2024-06-05", "2024-02-30 10:00:00", "2024-06-05 24:00:00", "1711111111", "2024-6-5 1:00:00"]
 PRICES = ["0.25", "2.5E-01", " 3 ", "+.5", "7.", "0", "0.250000000000000000"]
 BAD_PRICES = [None, " ", "abc", "NaN", "Infinity", "1e999", "-1", "1,25", "1f", "0x10", "\t1"]
+ODD_PREDICTIONS = [None, math.nan, math.inf, 0.0, -1.0]
 
 
 def _trades(rng: random.Random) -> list[tuple]:
@@ -35,13 +37,14 @@ def _trades(rng: random.Random) -> list[tuple]:
         level = 2 + 0.5 * math.sin(2 * math.pi * offset / 7)
         for _ in range(rng.randint(1, 3)):
             delay = rng.choice([TICK, HOUR, HOUR, 3 * HOUR, 9 * DAY if offset < 72 else TICK])
-            sell("steady", at("2024-04-10") + offset * DAY + rng.randrange(24) * HOUR, level * rng.uniform(0.9, 1.1), delay)
+            ts = at("2024-04-10") + offset * DAY + rng.randrange(24) * HOUR
+            sell("steady", ts, level * rng.uniform(0.9, 1.1), delay)
     for contract in ("gappy", "Gappy", "", "\uff5e", "\U0001f600"):
         for offset in rng.sample(range(80), 14):
             sell(contract, at("2024-04-10 12:00") + offset * DAY, rng.choice([0.0, 0.125, 8.125, rng.uniform(1, 9)]))
     for number in range(130):
         price = rng.choice([1.0, 1.0, 1.5, rng.uniform(1, 2), rng.uniform(1, 2)]) * (300 if number < 3 else 1)
-        sell("crowded", at("2024-06-25") + rng.randrange(5) * HOUR, price, token="1" if number % 4 else "any")
+        sell("crowded", CROWDED_DAY + rng.randrange(5) * HOUR, price, token="1" if number % 4 else "any")
     for offset in range(0, 45, 3):
         sell("flat", at("2024-05-10") + offset * DAY, 0.1)
         sell("flat", at("2024-05-11") + offset * DAY - TICK, 0.1, HOUR + TICK * (offset % 2))
@@ -75,7 +78,8 @@ def _text_records(rng: random.Random, trades: list[tuple]) -> list[tuple]:
     for time, price in pairs:
         buyer = rng.choice(["ann", ' a "quoted", name ', "back\\slash", "Жук", None])
         records.append((f"new{rng.randrange(20)}", " steady", rng.choice(["007", "", None]), time, price, buyer))
-    records += [(None, "c", "1", TIMES[0], "1", "bo"), (" ", None, "1", None, None, "bo"), ("x", "", "1", TIMES[0], "1", "bo")]
+    records += [(None, "c", "1", TIMES[0], "1", "bo"), (" ", None, "1", None, None, "bo")]
+    records.append(("x", "", "1", TIMES[0], "1", "bo"))
     return records + rng.choices(records, k=15)
 
 
@@ -98,19 +102,22 @@ def _messages(rng: random.Random, records: list[tuple]) -> list[tuple]:
         message = dict(rng.sample(members, len(members)), meta={"price": 99, "memo": "ñ}" * 50})
         payloads.append(json.dumps(message, ensure_ascii=rng.random() < 0.5))
     whole = '{"tx_id":"num","contract_id":"c","ts":"2024-06-05 10:00:00","price":2.5E-1}'
-    payloads += [f" {whole} ", whole[:-1], whole + " junk", whole + whole, f"[{whole}]", whole.replace("2.5E-1", "1e999")]
+    payloads += [f" {whole} ", whole[:-1], whole + " junk", whole + whole, f"[{whole}]"]
+    payloads.append(whole.replace("2.5E-1", "1e999"))
     numbers = rng.sample(range(len(payloads)), len(payloads))
     return [(number, at("2024-06-07") + rng.randrange(9) * HOUR, text) for number, text in zip(numbers, payloads)]
 
 
 def _forecasts(rng: random.Random) -> list[tuple]:
-    targets = [(c, date(2024, 5, 20) + n * DAY) for c in ("steady", "gappy", "flat", "free", "unknown") for n in range(43)]
+    contracts = ("steady", "gappy", "flat", "free", "unknown")
+    targets = [(contract, date(2024, 5, 20) + offset * DAY) for contract in contracts for offset in range(43)]
     rows = []
     for contract, day in targets + [("crowded", date(2024, 6, 25))] * 20:
         for model in rng.choices(["a", "B", "c"], k=3):
             cutoff = rng.choice([day] * 8 + [day - DAY, day + DAY, None])
-            predicted = rng.uniform(0.3, 5) if rng.random() < 0.85 else rng.choice([None, math.nan, math.inf, 0.0, -1.0])
-            issued_at = at(str(day)) + rng.choice([-30, -2, 0, 0, 1, 2, 12, 24]) * HOUR + rng.choice([0, 30]) * 1000000 * TICK
+            predicted = rng.uniform(0.3, 5) if rng.random() < 0.85 else rng.choice(ODD_PREDICTIONS)
+            issued_at = at(str(day)) + rng.choice([-30, -2, 0, 0, 1, 2, 12, 24]) * HOUR
+            issued_at += timedelta(seconds=rng.choice([0, 30]))
             rows.append((len(rows), contract, day, model, cutoff, predicted, issued_at))
     return rows + rng.sample(rows, 20)
 
@@ -153,7 +160,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     names = sorted({row[1] for row in trades} - {None, "young"}) + ["never_traded"]
     asks = [1.5, 2.0, 0.0, 1e12, -1.0, math.nan, None]
     listings = [
-        (n, rng.choice(["crowded", "crowded", "steady", "young"]), None, at("2024-06-25") + rng.randrange(-3, 4) * HOUR, ask)
+        (n, rng.choice(["crowded", "crowded", "steady", "young"]), None, CROWDED_DAY + rng.randrange(-3, 4) * HOUR, ask)
         for n, ask in enumerate(asks * 8)
     ]
     return {

@@ -103,7 +103,8 @@ def loss(weights: np.ndarray, hidden: int, windows, labels):
 
 def gradient(weights: np.ndarray, hidden: int, windows, labels) -> np.ndarray:
     """The gradient of `loss` by complex steps, which is exact to rounding and needs no calculus."""
-    return np.array([loss(weights + 1e-30j * unit, hidden, windows, labels).imag / 1e-30 for unit in np.eye(len(weights))])
+    steps = 1e-30j * np.eye(len(weights))
+    return np.array([loss(weights + step, hidden, windows, labels).imag / 1e-30 for step in steps])
 
 
 def model_status(model: dict) -> str:

@@ -12,6 +12,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # Days are UTC days whatever the session's zone, so the tests run in one far from UTC.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

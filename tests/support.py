@@ -62,7 +62,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 def tiny_groups(spark: SparkSession, rows: int = 3):
-    """Treat every group of more than a few rows as too large for one task, and every table as too large to broadcast."""
+    """Treat groups of more than a few rows as too large for one task, and all tables as too large to broadcast."""
     limits = {MAX_GROUP_ROWS: str(rows), SMALL_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     return settings(spark, limits)
 

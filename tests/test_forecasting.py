@@ -2,11 +2,13 @@
 
 import math
 import statistics
+from collections import defaultdict
 from datetime import date
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.by_hand import DAY, JUNE, TODAY
@@ -14,7 +16,7 @@ from tests.support import assert_same_rows, at, changed_copy, data_files, rows_o
 from tokentide.operators.networks import Training
 from tokentide.operators.stored_models import score_with_own
 from tokentide.plans.forecasting import DailyForecast
-from tokentide.queries import forecasting, streams
+from tokentide.queries import evaluation, forecasting, streams
 from tokentide.queries.common import load_daily, load_trades
 from tokentide.sources.tables import Table
 
@@ -24,11 +26,10 @@ def expected_bookkeeping(history: by_hand.History, day: date) -> tuple[str, int,
     return "lstm" if n_train else "naive", n_train, history.last_median(day)
 
 
-def assert_plausible(rows: list) -> None:
-    assert all(0 <= row.predicted < math.inf for row in rows)
+def assert_plausible(rows: list, data_dir: str) -> None:
+    histories = by_hand.histories(by_hand.trades(data_dir))
+    assert all(0 <= row.predicted <= 2 * max(histories[row.contract_id].medians.values()) for row in rows)
     assert all(row.predicted == row.last_median for row in rows if row.model == "naive")
-    ratios = [row.predicted / row.last_median for row in rows if row.model == "lstm" and row.last_median > 0]
-    assert 0.67 < statistics.median(ratios) < 1.5
 
 
 def relative_error(rows: list, forecast: str) -> float:
@@ -54,7 +55,8 @@ def weekly_cycle(tmp_path_factory):
     trades = []
     for contract in range(1, 5):
         for offset in range(200):
-            level, ts = contract * (100 + 20 * math.sin(2 * math.pi * offset / 7)), at("2023-12-24 10:00") + offset * DAY
+            level = contract * (100 + 20 * math.sin(2 * math.pi * offset / 7))
+            ts = at("2023-12-24 10:00") + offset * DAY
             trades += [(f"{contract}-{offset}-{f}", str(contract), "1", ts, level * f, "ann", ts) for f in (0.9, 1, 5)]
     cutoffs = [(day,) for day in JUNE[:7]]
     return write_tables(tmp_path_factory.mktemp("cycle"), token_trades=trades, backtest_cutoffs=cutoffs)
@@ -65,7 +67,7 @@ def test_every_contract_with_history_gets_one_forecast(spark, awkward, first_run
     histories = by_hand.histories(by_hand.trades(awkward), TODAY)
     expected = [(contract, TODAY, *expected_bookkeeping(history, TODAY)) for contract, history in histories.items()]
     assert_same_rows([row[:-1] for row in rows], expected)
-    assert_plausible(rows)
+    assert_plausible(rows, awkward)
     counts = {name: spark.read.parquet(f"{folder}/{name}").count() for name in ("daily_series", "scalers", "models")}
     assert counts == {
         "daily_series": sum(len(history.medians) for history in histories.values()),
@@ -74,6 +76,15 @@ def test_every_contract_with_history_gets_one_forecast(spark, awkward, first_run
     }
 
 
+@pytest.mark.parametrize(
+    "query", [forecasting.forecast_today_median, forecasting.daily_forecast_catch_up, streams.stream_retrain_forecast]
+)
+def test_forecasts_of_the_sample_stay_near_the_last_median(spark, small_sample, query):
+    rows = query(spark, small_sample).where("model = 'lstm' AND last_median > 0").collect()
+    assert len(rows) >= 10
+    assert 0.67 < statistics.median(row.predicted / row.last_median for row in rows) < 1.5
+
+
 def test_later_trades_other_contracts_and_row_order_change_nothing(spark, awkward, first_run, tmp_path):
     altered = with_other_future(awkward, tmp_path, TODAY, "contract_id IN ('steady', 'gappy', 'young')")
     with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
@@ -100,11 +111,23 @@ def test_a_backtest_equals_the_daily_job_on_each_cutoff(spark, awkward, output):
         if history.first < cutoff
     ]
     assert_same_rows([(*row[:5], row.actual) for row in rows], expected)
-    assert all(row.error == pytest.approx(row.predicted - row.actual, abs=1e-9) for row in rows if row.actual is not None)
+    scored = [row for row in rows if row.actual is not None]
+    assert all(row.error == pytest.approx(row.predicted - row.actual, abs=1e-9) for row in scored)
     daily_job = forecasting.forecast_today_median(spark, awkward, day=date(2024, 6, 25))
     assert_same_rows([row[:6] for row in rows if row.cutoff == date(2024, 6, 25)], daily_job, tolerance=0)
     metrics = spark.read.parquet(f"{output}/backtest_metrics").where("forecast = 'predicted'").collect()
-    assert sum(row.n_days for row in metrics) == sum(row.actual is not None for row in rows)
+    assert sum(row.n_days for row in metrics) == len(scored)
+
+
+def test_the_scoreboard_sums_up_both_backtests(spark, awkward):
+    learned = forecasting.backtest_lstm(spark, awkward).selectExpr("cutoff", "'lstm'", "predicted", "actual")
+    simple = evaluation.backtest_baselines(spark, awkward).select("cutoff", "baseline", "predicted", "actual")
+    misses = defaultdict(list)
+    for cutoff, method, predicted, actual in learned.union(simple).where("actual > 0").collect():
+        misses[cutoff, method].append(abs(predicted - actual) / actual)
+    expected = [(*key, len(values), *np.quantile(values, [0.5, 0.9])) for key, values in misses.items()]
+    assert expected
+    assert_same_rows(forecasting.backtest_scoreboard(spark, awkward), expected)
 
 
 def test_catching_up_sees_only_what_had_arrived_and_survives_a_stop(spark, awkward, tmp_path, output):
@@ -123,9 +146,9 @@ def test_catching_up_sees_only_what_had_arrived_and_survives_a_stop(spark, awkwa
             model, *others = expected_bookkeeping(history, day)
             expected.append((contract, day, model, sum(map(len, history.prices.values())), *others))
     assert_same_rows([row[:-1] for row in rows], expected)
-    assert_plausible(rows)
+    assert_plausible(rows, awkward)
 
-    arrived = changed_copy(awkward, tmp_path / "arrived", token_trades=f"FROM token_trades WHERE indexed_at < '{TODAY}'")
+    arrived = changed_copy(awkward, tmp_path, token_trades=f"FROM token_trades WHERE indexed_at < '{TODAY}'")
     at_once = forecasting.daily_forecast_catch_up(spark, arrived, first=TODAY)
     assert_same_rows([row for row in rows if row.day == TODAY], at_once, tolerance=0)
 
@@ -174,7 +197,11 @@ def test_stored_models_report_their_true_loss_and_score_the_same_when_reloaded(s
     assert_same_rows(reloaded.select("contract_id", "scaled_output", "predicted"), expected)
 
 
-HOLDOUT_TESTS = [forecasting.lstm_holdout_forecast, forecasting.activity_lstm_forecast, forecasting.pooled_lstm_forecast]
+HOLDOUT_TESTS = [
+    forecasting.lstm_holdout_forecast,
+    forecasting.activity_lstm_forecast,
+    forecasting.pooled_lstm_forecast,
+]
 
 
 @pytest.mark.parametrize("query", HOLDOUT_TESTS)
@@ -211,6 +238,19 @@ def test_networks_learn_a_weekly_cycle(spark, weekly_cycle, query):
     assert learned < 0.7 * statistics.mean(abs(100 * int(row.contract_id) - row.actual) for row in rows)
 
 
+def test_networks_learn_weekly_patterns_of_any_shape_and_strength(spark, tmp_path):
+    shapes = {"ramp": [-3, -2, -1, 0, 1, 2, 3], "weekend": [0, 0, 0, 0, 0, 3, 3], "spike": [0, 0, 0, 0, 0, 0, 3]}
+    trades = [
+        (f"{name}{size}-{n}", f"{name}{size}", "1", ts, 100.0 + size * shape[n % 7], "ann", ts)
+        for name, shape in shapes.items()
+        for size in (0.5, 25)
+        for n, ts in enumerate(at("2023-12-24") + offset * DAY for offset in range(174))
+    ]
+    tested = forecasting.lstm_holdout_forecast(spark, write_tables(tmp_path, token_trades=trades))
+    ratios = tested.groupBy("contract_id").agg(F.expr("sum(abs(predicted - actual)) / sum(abs(last_median - actual))"))
+    assert [ratio < 0.8 for _, ratio in ratios.collect()] == [True] * 6
+
+
 def test_the_search_chooses_and_stores_each_contracts_best_candidate(spark, awkward, tmp_path, output):
     rows = forecasting.lstm_parameter_search(spark, awkward, output=output).collect()
     histories, may_first, expected = by_hand.histories(by_hand.trades(awkward)), date(2024, 5, 1), []
@@ -226,7 +266,8 @@ def test_the_search_chooses_and_stores_each_contracts_best_candidate(spark, awkw
     chosen = spark.read.parquet(f"{output}/chosen_models").collect()
     assert len(chosen) == len(rows) / 4
     for model in chosen:
-        own = sorted((row for row in rows if row.contract_id == model.contract_id), key=lambda row: (row.valid_mae, *row))
+        own = [row for row in rows if row.contract_id == model.contract_id]
+        own.sort(key=lambda row: (row.valid_mae, row.lookback, row.hidden_units))
         assert [row.chosen for row in own] == [True, False, False, False]
         history, (_, center, spread) = histories[model.contract_id], model.scalers[0]
         may = [day for day in history.medians if day.month == 5]
@@ -240,9 +281,10 @@ def test_the_search_chooses_and_stores_each_contracts_best_candidate(spark, awkw
 def test_networks_on_a_stream_learn_on_or_rest(spark, awkward, output):
     rows = streams.stream_retrain_forecast(spark, awkward, loads=5, output=output).collect()
     counted, open_day = by_hand.closed_trades(awkward)
-    expected = [(c, open_day, *expected_bookkeeping(history, open_day)) for c, history in by_hand.histories(counted).items()]
+    histories = by_hand.histories(counted)
+    expected = [(contract, open_day, *expected_bookkeeping(histories[contract], open_day)) for contract in histories]
     assert_same_rows([row[:-1] for row in rows], expected)
-    assert_plausible(rows)
+    assert_plausible(rows, awkward)
 
     weights = {(row.contract_id, row.cutoff): row.weights for row in spark.read.parquet(f"{output}/models").collect()}
     previous = max(cutoff for _, cutoff in weights if cutoff < open_day)

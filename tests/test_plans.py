@@ -68,7 +68,8 @@ def test_slices_stay_small_even_if_all_values_are_equal(spark):
 
 
 def test_a_crowded_key_is_joined_on_several_tasks(spark):
-    facts, lookup = spark.range(0, 6400, 1, 32).selectExpr("7L AS id"), spark.range(10).selectExpr("id", "id * 2 AS twice")
+    facts = spark.range(0, 6400, 1, 32).selectExpr("7L AS id")
+    lookup = spark.range(10).selectExpr("id", "id * 2 AS twice")
     with tiny_groups(spark, rows=100), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         tasks = lookup_join(facts, lookup, ["id"]).groupBy(F.spark_partition_id()).agg(F.sum("twice")).collect()
     assert sum(total for _, total in tasks) == 6400 * 14

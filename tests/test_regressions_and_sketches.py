@@ -54,7 +54,8 @@ def test_the_autoregression_is_the_least_squares_fit(spark, data_dir, output):
 
 
 def test_an_underdetermined_autoregression_has_the_least_norm(spark, awkward, tmp_path):
-    few = changed_copy(awkward, tmp_path, token_trades="FROM token_trades WHERE contract_id = 'steady' AND ts > '2024-05-22'")
+    ten_days = "FROM token_trades WHERE contract_id = 'steady' AND ts > '2024-05-22'"
+    few = changed_copy(awkward, tmp_path, token_trades=ten_days)
     expected = linear_forecasts(few)
     assert expected[0][2] == 3
     assert_same_rows(evaluation.linear_forecast(spark, few), expected)
@@ -64,7 +65,8 @@ def repeat_sales_levels(data_dir: str) -> list[tuple]:
     sales, pairs, expected = defaultdict(list), defaultdict(list), []
     for trade in sorted(by_hand.trades(data_dir), key=lambda trade: (trade["ts"], trade["tx_id"])):
         if trade["token_id"] is not None and trade["price"] > 0:
-            sales[trade["contract_id"], trade["token_id"]].append((trade["day"] - trade["day"].weekday() * DAY, trade["price"]))
+            week = trade["day"] - trade["day"].weekday() * DAY
+            sales[trade["contract_id"], trade["token_id"]].append((week, trade["price"]))
     for (contract, _), history in sales.items():
         pairs[contract] += [(a, b, math.log(sold / paid)) for (a, paid), (b, sold) in pairwise(history) if a != b]
     for contract, resales in pairs.items():
@@ -98,7 +100,8 @@ def test_approximate_quartiles_are_close_in_rank(spark, busy, busy_trades):
         ordered = sorted(histories[contract].prices[day])
         assert n_tx == len(ordered)
         for fraction, estimate in zip((0.25, 0.5, 0.75), estimates):
-            assert ordered[max(0, int((fraction - 0.001) * n_tx) - 1)] <= estimate <= ordered[int((fraction + 0.001) * n_tx)]
+            lowest, highest = max(0, int((fraction - 0.001) * n_tx) - 1), int((fraction + 0.001) * n_tx)
+            assert ordered[lowest] <= estimate <= ordered[highest]
 
 
 def test_quantiles_from_summaries_are_within_a_percent(spark, busy, busy_trades, output):

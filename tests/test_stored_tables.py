@@ -114,8 +114,9 @@ def test_merging_an_export_again_changes_no_trade(spark, awkward, output):
     files = data_files(f"{output}/trade_history")
     assert_same_rows(ingestion.merge_export_into_history(spark, awkward, output=output), first)
     assert data_files(f"{output}/trade_history") == files
-    faults = f"SELECT row_id, outcome FROM ({ingestion_sql.INGEST_RAW_TRADES}) WHERE outcome NOT IN ('stored', 'duplicate')"
-    assert_same_rows(spark.read.parquet(f"{output}/rejected_export_rows").select("row_id", "reason"), run_sql(awkward, faults))
+    faults = run_sql(awkward, f"FROM ({ingestion_sql.INGEST_RAW_TRADES}) WHERE outcome NOT IN ('stored', 'duplicate')")
+    rejected = spark.read.parquet(f"{output}/rejected_export_rows")
+    assert_same_rows(rejected.select("row_id", "reason"), faults.select(["row_id", "outcome"]))
 
 
 def test_forecast_loads_may_come_in_any_order_or_twice(spark, awkward, output):
@@ -124,7 +125,8 @@ def test_forecast_loads_may_come_in_any_order_or_twice(spark, awkward, output):
         current = upsert_forecasts(log.where(f"pmod(hash(forecast_id), 3) = {part}"), output, f"part-{part}")
     assert_same_rows(current.read(), run_sql(awkward, ingestion_sql.UPSERT_CURRENT_FORECASTS))
     unusable = "SELECT forecast_id FROM forecast_log WHERE (isfinite(predicted) AND cutoff <= target_day) IS NOT TRUE"
-    assert_same_rows(spark.read.parquet(f"{output}/rejected_forecasts").select("forecast_id"), run_sql(awkward, unusable))
+    rejected = spark.read.parquet(f"{output}/rejected_forecasts")
+    assert_same_rows(rejected.select("forecast_id"), run_sql(awkward, unusable))
 
 
 def test_a_new_guide_replaces_that_days_guide_only(spark, awkward, empty, output):

@@ -112,8 +112,14 @@ def test_a_trade_replayed_in_a_later_batch_alerts_once(spark, tmp_path, output):
     dear = trade("dear", "01 10:00", 4.5, "01 10:01")
     for others in ([trade("double", "01 11:00", 4.0, "01 11:01")], [trade("free", "01 12:00", 0.0, "20 12:00")]):
         feed.send(dear, trade("unforecast", "01 09:59", 9.0, "01 10:01"), *others)
-        run_available(forecasts.alerts(feed.stream, log, output))
-    assert rows_of(spark.read.parquet(f"{output}/price_alerts").select("tx_id", "side")) == [("dear", "high"), ("free", "low")]
+        run_available(forecasts.alerts(feed.stream, lambda: log, output))
+    raised = spark.read.parquet(f"{output}/price_alerts")
+    assert rows_of(raised.select("tx_id", "side")) == [("dear", "high"), ("free", "low")]
+
+
+def test_price_ranges_do_not_depend_on_where_batches_end(spark, awkward):
+    expected = run_sql(awkward, streams_sql.STREAM_DAILY_PRICE_RANGE)
+    assert_same_rows(streams.stream_daily_price_range(spark, awkward, loads=1), expected)
 
 
 def test_running_medians_of_a_day_too_large_for_a_task(spark, awkward):

@@ -59,7 +59,7 @@ def test_an_unknown_format_is_refused(spark, output):
 
 
 def test_cleaning_dirty_text_leaves_the_original_trades(spark):
-    faults = [(f"bad{n}", "A", "a1", ROWS[0][3], price, "u1") for n, price in enumerate([None, "NaN", "Infinity", "-1", "abc"])]
+    faults = [(f"bad{price}", *ROWS[0][1:4], price, "u1") for price in (None, "NaN", "Infinity", "-1", "abc")]
     faults += [("x", "A", "a1", "not-a-date", "1", "u1"), ("y", None, *ROWS[0][2:]), (None, *ROWS[0][1:])]
     typed = normalize_trades(spark.createDataFrame([*ROWS, ROWS[4], *faults], TRADE_FIELDS), SAME_NAMES)
     assert_same_rows(clean_trades(typed).drop("day"), TYPED)
@@ -116,7 +116,7 @@ def test_a_gap_is_filled_forwards_but_has_no_median(daily):
 
 def test_scaled_windows_and_their_way_back_to_prices(daily):
     scaled = series.scale(series.at_cutoffs(series.pack_series(daily), [january(5)]))
-    assert_same_rows(series.scaler_rows(scaled).select("contract_id", "center", "spread"), [("A", 2.5, 3.5), ("B", 7, 1)])
+    assert_same_rows(series.scaler_rows(scaled).drop("cutoff", "feature"), [("A", 2.5, 3.5), ("B", 7, 1)])
     windows = series.time_split(series.build_sequences(scaled, lookback=2))
     assert_same_rows(
         windows.select("contract_id", "day", "split", "x", "y", series.to_price_units(windows["y"])),

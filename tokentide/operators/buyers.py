@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokentide.functions.days import ONE_DAY, day_start, utc_day
 from tokentide.operators.evaluation import FORECAST_DAY, ISSUE_ORDER, is_usable
 from tokentide.operators.ordered import as_of_join, keep_last
-from tokentide.operators.prices import daily_median
+from tokentide.operators.prices import last_daily_median
 from tokentide.operators.quantiles import exact_quantiles
 from tokentide.operators.skew import lookup_join
 from tokentide.operators.trades import CONTRACT, history_before, is_price
@@ -41,7 +41,6 @@ def price_guide(
 ) -> DataFrame:
     """Per watcher and watched contract, today's expected median and the price range of the last days."""
     history = history_before(trades, today)
-    last_medians = daily_median(history).groupBy("contract_id").agg(F.max_by("median_price", "day").alias("last_median"))
     recent = history.where(F.col("ts") >= day_start(today - recent_days * ONE_DAY))
     ranges = exact_quantiles(
         recent.select("contract_id", "price", "tx_id"), CONTRACT, "price", {"q1": 0.25, "q3": 0.75}, "n_recent"
@@ -49,7 +48,8 @@ def price_guide(
     for_today = log.where(is_usable() & (F.col("target_day") == F.lit(today)))
     forecasts = keep_last(for_today.select("contract_id", *ISSUE_ORDER, "predicted"), CONTRACT, ISSUE_ORDER)
     per_contract = (
-        last_medians.join(ranges, CONTRACT, "left")
+        last_daily_median(history)
+        .join(ranges, CONTRACT, "left")
         .join(forecasts, CONTRACT, "left")
         .join(contracts, CONTRACT, "left")
         .selectExpr(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tokentide.functions import lstm
 from tokentide.functions.windows import SeriesBatch, flat_values, stacks
-from tokentide.operators.series import LEVEL, PRICE, PRICE_ONLY, days_since_first, scale, to_price_units, value_on
+from tokentide.operators.series import PRICE, PRICE_ONLY, ROBUST, days_since_first, scale, to_price_units, value_on
 
 # A series' examples are padded to a multiple of this, so that series of similar length stack.
 PADDING = 16
@@ -33,7 +33,7 @@ class Training:
     """
 
     features: tuple[str, ...] = PRICE_ONLY
-    scaling: str = LEVEL
+    scaling: str = ROBUST
     lookback: int = 7
     hidden_units: int = 8
     epochs: int = 30
@@ -150,7 +150,9 @@ def predict_medians(
     )
 
 
-def _with_outputs(scaled: DataFrame, first: Column, last: Column | None, network: Network | None, horizon: int) -> DataFrame:
+def _with_outputs(
+    scaled: DataFrame, first: Column, last: Column | None, network: Network | None, horizon: int
+) -> DataFrame:
     """Swap each series' inputs and weights for `_outputs`, those of the days from index `_from` on."""
     lookback = F.col("lookback") if network is None else F.lit(network.lookback)
     end = F.size("labels") if last is None else F.least(F.size("labels"), days_since_first(last))

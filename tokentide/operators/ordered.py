@@ -54,7 +54,9 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: s
     return by_group_size(rows, keys, small, large)
 
 
-def as_of_join(events: DataFrame, time: str, updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def as_of_join(
+    events: DataFrame, time: str, updates: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """Give each distinct event the columns of the last update with equal keys that is not after it.
 
     `order` ranks the updates and starts with their time. Events without an update get nulls. Both
@@ -75,7 +77,10 @@ def number_with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     def number(part: DataFrame, within: Sequence[str], along: Sequence[str]) -> DataFrame:
         in_order = Window.partitionBy(*within).orderBy(*along)
-        return part.withColumns({"number": F.row_number().over(in_order).cast("long"), "next": F.lead(shown).over(in_order)})
+        return part.withColumns({
+            "number": F.row_number().over(in_order).cast("long"),
+            "next": F.lead(shown).over(in_order),
+        })
 
     def small(part: DataFrame) -> DataFrame:
         return number(part.repartition(*keys).distinct(), keys, order)

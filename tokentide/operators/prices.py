@@ -17,7 +17,7 @@ from tokentide.operators.quantiles import (
     sliced_quantiles,
     subgroup_quantiles,
 )
-from tokentide.operators.skew import POSITION, by_group_size, lookup_join, materialize
+from tokentide.operators.skew import POSITION, by_group_size, lookup_join, materialize, reusable
 from tokentide.operators.sliding import sliding_quantiles
 from tokentide.operators.trades import CONTRACT, CONTRACT_DAY
 
@@ -31,6 +31,13 @@ def daily_median(trades: DataFrame) -> DataFrame:
     return exact_quantiles(trades.select(*CONTRACT_DAY, "price", "tx_id"), CONTRACT_DAY, "price", MEDIAN)
 
 
+def last_daily_median(trades: DataFrame) -> DataFrame:
+    """Each contract's `last_median`. Only the trades of its last trading day are ranked."""
+    last_days = reusable(trades.groupBy("contract_id").agg(F.max("day").alias("day")), "last-days")
+    latest = lookup_join(trades.select(*CONTRACT_DAY, "price", "tx_id"), last_days, CONTRACT_DAY, "left_semi")
+    return daily_median(reusable(latest, "latest-trades")).selectExpr("contract_id", "median_price AS last_median")
+
+
 def daily_activity(trades: DataFrame, with_median: bool = False) -> DataFrame:
     """Trade count, volume, mean price and distinct tokens and buyers per contract and trading day."""
     quantiles = MEDIAN if with_median else {}
@@ -110,8 +117,9 @@ def price_variability(trades: DataFrame, by: Sequence[str]) -> DataFrame:
         small=lambda part: _gathered_spread(part, by).select(*measures),
         large=lambda part: _sliced_spread(part, by).select(*measures),
     )
-    stddev = "if(n_tx > 1 AND min_price = max_price, 0D, stddev)"
-    return spread.selectExpr(*figures, "q3 - q1 AS iqr", f"{stddev} AS stddev", f"try_divide({stddev}, mean) AS cv", "mad")
+    # Equal prices have no spread, even where their mean was rounded.
+    spread = spread.withColumn("stddev", F.expr("if(n_tx > 1 AND min_price = max_price, 0D, stddev)"))
+    return spread.selectExpr(*figures, "q3 - q1 AS iqr", "stddev", "try_divide(stddev, mean) AS cv", "mad")
 
 
 def with_daily_median(rows: DataFrame, with_deviation: bool = False) -> DataFrame:

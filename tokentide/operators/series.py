@@ -20,7 +20,7 @@ PRICE = "filled_price"
 PRICE_ONLY = (PRICE,)
 
 MIN_MAX = "min_max"
-LEVEL = "level"
+ROBUST = "robust"
 
 
 def fill_calendar(daily: DataFrame, end: date | None = None) -> DataFrame:
@@ -82,24 +82,32 @@ def value_on(values: str, day: Column | str, days_before: int = 0) -> Column:
 def fit_scalers(series: DataFrame, features: Sequence[str] = PRICE_ONLY, method: str = MIN_MAX) -> DataFrame:
     """Add `scalers`: each feature's `center` and `spread`, from the days before the cutoff alone.
 
-    With `MIN_MAX` they are the minimum and the range. One absurd daily median then squeezes all
-    other days together, so `LEVEL` centres on the median instead and measures prices as shares of
-    it. A spread of zero counts as 1.
+    With `MIN_MAX` they are the minimum and the range. One absurd daily median then squeezes all other
+    days together, so `ROBUST` centres on the median, and takes as the price's spread twice the distance
+    between its outer deciles, but no more than the median itself. A spread of zero counts as 1.
     """
-    if method not in (MIN_MAX, LEVEL):
-        raise ValueError(f"Unknown scaling {method!r}; choose {MIN_MAX!r} or {LEVEL!r}.")
-    known, scalers = {}, []
-    for feature in features:
-        name = f"_known_{feature}"
-        known[name] = F.sort_array(F.array_compact(before_cutoff("median_price" if feature == PRICE else feature)))
-        lowest = F.element_at(name, 1)
-        center = lowest if method == MIN_MAX else sorted_quantile(name)
-        level = [F.nullifzero(center)] if method == LEVEL and feature == PRICE else []
-        spread = F.coalesce(*level, F.nullifzero(F.element_at(name, -1) - lowest), F.lit(1.0))
-        scalers.append(F.struct(F.lit(feature).alias("feature"), center.alias("center"), spread.alias("spread")))
+    if method not in (MIN_MAX, ROBUST):
+        raise ValueError(f"Unknown scaling {method!r}; choose {MIN_MAX!r} or {ROBUST!r}.")
+    # The price is judged by its trading days, so that a median carried over a long gap counts once.
+    sources = ["median_price" if feature == PRICE else feature for feature in features]
+    known = {f"_known_{source}": F.sort_array(F.array_compact(before_cutoff(source))) for source in sources}
+    scalers = [_scaler(feature, values, method) for feature, values in zip(features, known, strict=True)]
     return series.withColumns(known).withColumn("scalers", F.array(*scalers)).drop(*known)
 
 
+def _scaler(feature: str, sorted_values: str, method: str) -> Column:
+    center = F.element_at(sorted_values, 1)
+    spread = F.nullifzero(F.element_at(sorted_values, -1) - center)
+    if method == ROBUST:
+        center = sorted_quantile(sorted_values)
+    if method == ROBUST and feature == PRICE:
+        between_deciles = sorted_quantile(sorted_values, 0.9) - sorted_quantile(sorted_values, 0.1)
+        spread = F.coalesce(F.least(F.nullifzero(2 * between_deciles), F.nullifzero(center)), spread)
+    return F.struct(
+        F.lit(feature).alias("feature"), center.alias("center"), F.coalesce(spread, F.lit(1.0)).alias("spread")
+    )
+
+
 def scaler_rows(series: DataFrame) -> DataFrame:
     """The fitted scalers as a table of `contract_id`, `cutoff`, `feature`, `center` and `spread`."""
     return series.select("contract_id", "cutoff", F.inline_outer("scalers"))

@@ -21,6 +21,9 @@ POSITION = "_position"
 # A large group is listed by two integers, so a list of this length is a few megabytes.
 MAX_BROADCAST_GROUPS = 100_000
 
+# Salts are hashed to tasks, so it takes several for each task to fill the tasks evenly.
+SALTS_PER_PIECE = 8
+
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut the lineage with a table in the shared scratch space, which outlives any executor."""
@@ -104,8 +107,8 @@ def lookup_join(
     large_groups = find_large_groups(facts if sized_by is None else sized_by, keys)
     if large_groups is None:
         return facts.join(lookup, list(keys), how)
-    one_salt = F.pmod(F.spark_partition_id(), "_pieces")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    salts = F.when(F.col("_pieces") > 1, F.col("_pieces") * SALTS_PER_PIECE).otherwise(1)
+    one_salt, every_salt = F.pmod(F.spark_partition_id(), salts), F.explode(F.sequence(F.lit(0), salts - 1))
     facts = _with_pieces(facts, keys, large_groups).withColumn("_salt", one_salt).drop("_pieces")
     lookup = _with_pieces(lookup, keys, large_groups).withColumn("_salt", every_salt).drop("_pieces")
     return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")

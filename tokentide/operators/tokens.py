@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokentide.operators.ordered import keep_last, number_with_next
-from tokentide.operators.prices import with_daily_median
+from tokentide.operators.prices import last_daily_median, with_daily_median
 from tokentide.operators.quantiles import exact_quantiles
 from tokentide.operators.skew import lookup_join, reusable, within_groups
 from tokentide.operators.sliding import sliding_quantiles
@@ -101,8 +101,7 @@ def price_estimates(trades: DataFrame, minted: DataFrame) -> DataFrame:
     ratios = sales.where("token_id IS NOT NULL AND median_price > 0")
     ratios = ratios.selectExpr(*TOKEN, "price / median_price AS ratio", "tx_id")
     premiums = exact_quantiles(ratios, TOKEN, "ratio", {"premium": 0.5}, "n_ratios", sized_by=token_sales(trades))
-    levels = sales.groupBy("contract_id").agg(F.max_by("median_price", "day").alias("last_median"))
     tokens = minted.select(*TOKEN).distinct().join(premiums, TOKEN, "left").fillna({"n_ratios": 0, "premium": 1.0})
-    return lookup_join(tokens, levels, CONTRACT, "left", sized_by=minted).selectExpr(
+    return lookup_join(tokens, last_daily_median(trades), CONTRACT, "left", sized_by=minted).selectExpr(
         *TOKEN, "n_ratios", "premium", "last_median", "premium * last_median AS estimate"
     )

@@ -61,13 +61,13 @@ def feature_correlation(daily: DataFrame, features: Sequence[str] = DAILY_FEATUR
     """Correlation per contract between every two daily features; `next_median` is tomorrow's median."""
     is_tomorrow = F.datediff(F.lead("day").over(day_by_day()), "day") == 1
     days = daily.withColumn("next_median", F.when(is_tomorrow, F.lead("median_price").over(day_by_day())))
-    pairs = list(combinations(sorted(features), 2))
-    values = ", ".join(
-        f"struct('{a}' AS feature_a, '{b}' AS feature_b, nvl2({b}, double({a}), NULL) AS a, nvl2({a}, double({b}), NULL) AS b)"
-        for a, b in pairs
-    )
+    # One row per pair of features, in which each value is null unless the other is present.
+    pairs = [
+        f"'{a}', '{b}', nvl2({b}, double({a}), NULL), nvl2({a}, double({b}), NULL)"
+        for a, b in combinations(sorted(features), 2)
+    ]
     return (
-        days.selectExpr("contract_id", f"inline(array({values}))")
+        days.selectExpr("contract_id", f"stack({len(pairs)}, {', '.join(pairs)}) AS (feature_a, feature_b, a, b)")
         .groupBy("contract_id", "feature_a", "feature_b")
         .agg(F.count("a").alias("n_days"), pearson("a", "b").alias("correlation"))
     )
@@ -106,9 +106,10 @@ def history_coverage(trades: DataFrame, contracts: DataFrame, today: date, lookb
         (F.datediff(F.lit(today), F.max("day")) - 1).alias("idle_days"),
         F.count_if(F.col("age") >= lookback).alias("n_examples"),
     )
+    method = F.when(F.col("n_examples") > 0, "lstm").when(F.col("n_days") > 0, "naive").otherwise("none")
     return (
         contracts.select("contract_id", F.lit(True).alias("listed"))
         .join(traded, CONTRACT, "full")
         .fillna({"listed": False, "n_days": 0, "n_examples": 0})
-        .withColumn("method", F.expr("CASE WHEN n_examples > 0 THEN 'lstm' WHEN n_days > 0 THEN 'naive' ELSE 'none' END"))
+        .withColumn("method", method)
     )

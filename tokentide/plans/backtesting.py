@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokentide.functions.days import LONG_AGO, ONE_DAY
+from tokentide.operators.baselines import simple_forecasts
 from tokentide.operators.evaluation import metrics_beside_naive, miss, with_error
 from tokentide.operators.networks import Training, beside_actuals, fit_networks, forecast_cutoff_day, predict_medians
+from tokentide.operators.quantiles import exact_quantiles
 from tokentide.operators.series import at_cutoffs, days_since_first, pack_series, value_on
+from tokentide.operators.skew import reusable
 from tokentide.operators.trades import history_before
 from tokentide.plans.forecasting import daily_inputs
 from tokentide.plans.model_store import ModelStore, model_rows
@@ -36,14 +39,33 @@ def backtest(trades: DataFrame, cutoffs: Sequence[date], output: str, training:
     spark = trades.sparkSession
     forecasts = forecast_cutoff_day(fit_networks(series_at_cutoffs(trades, cutoffs, training), training))
     actual = value_on("median_price", "cutoff").alias("actual")
-    scored = with_error(forecasts.select("contract_id", "cutoff", "model", "n_train", "last_median", "predicted", actual))
+    scored = forecasts.select("contract_id", "cutoff", "model", "n_train", "last_median", "predicted", actual)
     table = Table(spark, output, "backtest_forecasts", "cutoff")
-    table.replace(scored)
-    stored = table.read().where(F.col("cutoff").isin(list(cutoffs)))
+    table.replace(with_error(scored))
+    stored = table.get(*cutoffs)
     Table(spark, output, "backtest_metrics", "cutoff").replace(metrics_beside_naive(stored, ["cutoff", "model"]))
     return stored
 
 
+def scoreboard(trades: DataFrame, cutoffs: Sequence[date], output: str, training: Training = Training()) -> DataFrame:
+    """Set the LSTM against the rule-of-thumb forecasts, on the same contracts, for each past day.
+
+    Contracts trade at very different price levels, so misses are taken relative to the actual median,
+    and quantiles of them are reported because single mispriced days would swamp a mean. Only contracts
+    with a positive median on the day can be scored, and only those are trained. Writes `scoreboard`.
+    """
+    table, keys = Table(trades.sparkSession, output, "scoreboard", "cutoff"), ["cutoff", "method"]
+    actual = value_on("median_price", "cutoff")
+    with cached(series_at_cutoffs(trades, cutoffs, training).where(actual > 0)) as series:
+        learned = forecast_cutoff_day(fit_networks(series, training))
+        learned = learned.withColumns({"method": F.lit("lstm"), "actual": actual})
+        simple = simple_forecasts(series).withColumnRenamed("baseline", "method")
+        columns = [*keys, "contract_id", (miss() / F.col("actual")).alias("miss")]
+        misses = reusable(learned.select(*columns).union(simple.select(*columns)), "misses")
+        table.replace(exact_quantiles(misses, keys, "miss", {"median_miss": 0.5, "p90_miss": 0.9}, "n_contracts"))
+    return table.get(*cutoffs)
+
+
 def holdout_test(trades: DataFrame, cutoff: date, output: str, training: Training = Training()) -> DataFrame:
     """Train each contract's network once, before `cutoff`, and forecast every later trading day with it.
 

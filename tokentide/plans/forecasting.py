@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokentide.functions.days import ONE_DAY, day_start, is_one_of
-from tokentide.functions.numeric import array_sum
+from tokentide.functions.numeric import NOISE, array_sum
 from tokentide.operators.networks import Training, fit_networks, forecast_cutoff_day
 from tokentide.operators.prices import daily_activity, daily_median
-from tokentide.operators.series import PRICE, at_cutoffs, before_cutoff, pack_series
+from tokentide.operators.series import PRICE, at_cutoffs, pack_series
 from tokentide.operators.trades import distinct_days, history_before, on_days, select_contracts
 from tokentide.plans.model_store import ModelStore
 from tokentide.session import cached
@@ -153,11 +153,15 @@ def train_models(trades: DataFrame, cutoff: date, output: str, training: Trainin
     series = series_before(daily_inputs(history_before(trades, cutoff), training), cutoff, training)
     store = ModelStore(spark, output, training)
     with cached(fit_networks(series, training)) as fitted:
-        labels = fitted.select("contract_id", F.col("scalers")[0].alias("scaler"), F.posexplode(before_cutoff("labels")))
-        variances = (
-            labels.where((F.col("pos") >= training.lookback) & F.isnotnull("col"))
-            .groupBy("contract_id", "scaler.center", "scaler.spread")
-            .agg(F.var_pop("col").alias("label_variance"))
-        )
-        store.save(fitted, cutoff, lambda: report.put(variances, cutoff))
+        store.save(fitted, cutoff, lambda: report.put(_label_variances(fitted), cutoff))
     return store.models.get(cutoff).join(report.get(cutoff), ["contract_id", "cutoff"])
+
+
+def _label_variances(fitted: DataFrame) -> DataFrame:
+    days = fitted.selectExpr("contract_id", "lookback", "scalers[0] AS scaler", "posexplode(labels) AS (place, label)")
+    variance = F.var_pop("label")
+    return (
+        days.where("place >= lookback AND label IS NOT NULL")
+        .groupBy("contract_id", "scaler.center", "scaler.spread")
+        .agg(F.when(variance < NOISE**2, 0.0).otherwise(variance).alias("label_variance"))
+    )

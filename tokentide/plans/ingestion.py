@@ -71,9 +71,10 @@ def ingest_csv(lines: DataFrame, output: str, load: str) -> DataFrame:
 
 def judged_messages(messages: DataFrame) -> DataFrame:
     """Parsed messages with their `status`. Only rejected ones keep the payload, which can be long."""
+    reason = F.col("reason")
     return parse_json_messages(messages).withColumnRenamed("fault", "reason").withColumns({
-        "status": F.expr("CASE WHEN reason IS NULL THEN 'valid' WHEN reason = 'corrupt' THEN reason ELSE 'invalid' END"),
-        "payload": F.when(F.isnotnull("reason"), F.col("payload")),
+        "status": F.when(reason.isNull(), "valid").when(reason == "corrupt", "corrupt").otherwise("invalid"),
+        "payload": F.when(reason.isNotNull(), F.col("payload")),
     })
 
 

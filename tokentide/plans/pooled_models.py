@@ -1,6 +1,7 @@
 """Jobs that fit one model across all contracts, so that thin contracts learn from the others."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -14,7 +15,8 @@ from tokentide.operators.baselines import fit_linear
 from tokentide.operators.networks import Network, Training, beside_actuals, predict_medians
 from tokentide.operators.pooled import Epoch, train_pooled
 from tokentide.operators.prices import daily_median
-from tokentide.operators.series import MIN_MAX, at_cutoffs, build_sequences, pack_series, scale, scaler_rows, value_on
+from tokentide.operators.series import at_cutoffs, build_sequences, pack_series, scale, scaler_rows, value_on
+from tokentide.operators.stored_models import EXCHANGE_TRAINING
 from tokentide.operators.trades import history_before
 from tokentide.plans.backtesting import HOLDOUT_COLUMNS
 from tokentide.plans.forecasting import daily_inputs, series_before
@@ -99,22 +101,28 @@ def continue_training(
     Progress is saved after every epoch, and a stopped run picks up from there. The new model and
     its scalers are written under `cutoff`; the old model stays where it is. Returns the loss curve.
     """
-    spark, done = trades.sparkSession, []
-    if network is not None:
-        training = Training(
-            network.features, MIN_MAX, network.lookback, network.hidden_units, epochs, learning_rate, np.inf, anneal=False
-        )
-        log = TrainingLog(spark, output, f"{cutoff}-from-{network.model_id}-rate-{learning_rate}")
-        series = series_before(daily_inputs(history_before(trades, cutoff), training), cutoff, training)
-        with cached(scale(series, training.features)) as scaled:
-            done = log.epochs()[: epochs + 1]
-            for epoch in train_pooled(scaled, training, done.pop().adam if done else Adam.start(network.weights)):
-                log.append(epoch)
-                done.append(epoch)
-            if done:
-                _save(scaled, done[-1], cutoff, ModelStore(spark, output, training))
+    done = [] if network is None else _train_further(trades, network, cutoff, output, epochs, learning_rate)
     curve = [(epoch.adam.steps, epoch.n_train, epoch.loss) for epoch in done]
-    return _few_rows(spark, curve, "epoch int, n_train bigint, loss double")
+    return _few_rows(trades.sparkSession, curve, "epoch int, n_train bigint, loss double")
+
+
+def _train_further(
+    trades: DataFrame, network: Network, cutoff: date, output: str, epochs: int, learning_rate: float
+) -> list[Epoch]:
+    spark = trades.sparkSession
+    shape = {"features": network.features, "lookback": network.lookback, "hidden_units": network.hidden_units}
+    training = replace(EXCHANGE_TRAINING, **shape, epochs=epochs, learning_rate=learning_rate, anneal=False)
+    log = TrainingLog(spark, output, f"{cutoff}-from-{network.model_id}-rate-{learning_rate}")
+    series = series_before(daily_inputs(history_before(trades, cutoff), training), cutoff, training)
+    done = log.epochs()[: epochs + 1]
+    with cached(scale(series, training.features, training.scaling)) as scaled:
+        # The last saved epoch is evaluated again, because the next step needs its gradient.
+        for epoch in train_pooled(scaled, training, done.pop().adam if done else Adam.start(network.weights)):
+            log.append(epoch)
+            done.append(epoch)
+        if done:
+            _save(scaled, done[-1], cutoff, ModelStore(spark, output, training))
+    return done
 
 
 def linear_holdout_test(trades: DataFrame, cutoff: date, output: str, lookback: int = 7) -> DataFrame:

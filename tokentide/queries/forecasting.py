@@ -1,14 +1,14 @@
 """Queries that train LSTM networks and forecast daily medians with them."""
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tokentide.functions.days import ONE_DAY
 from tokentide.operators.networks import Training
-from tokentide.operators.series import MIN_MAX, PRICE, PRICE_ONLY
+from tokentide.operators.series import PRICE, PRICE_ONLY
 from tokentide.operators.stored_models import (
+    EXCHANGE_TRAINING,
     PRICE_AND_COUNT,
     models_in_force,
     pooled_network,
@@ -23,8 +23,6 @@ from tokentide.queries.common import TEST_CUTOFF, TODAY, VALIDATION_CUTOFF, load
 from tokentide.sources.readers import read_cutoffs, read_table
 from tokentide.sources.tables import Table
 
-# Networks in the exchange layout of stored_models: min-max scaled and fitted on the plain squared error.
-EXCHANGE_TRAINING = Training(scaling=MIN_MAX, error_limit=math.inf, prior=0.0, epochs=40)
 ACTIVITY_TRAINING = Training(features=(PRICE, "n_tx", "volume", "n_tokens", "n_buyers"))
 POOLED_TRAINING = Training(epochs=20)
 
@@ -88,9 +86,8 @@ def train_contract_models(
 ) -> DataFrame:
     """Train one LSTM per contract on everything before the cutoff, and store it with its scaler."""
     models = train_models(load_trades(spark, data_dir), cutoff, output_folder(spark, output), training)
-    return models.select(
-        "contract_id", "cutoff", "n_train", "center", "spread", "label_variance", "hidden_units", "weights", "train_loss"
-    )
+    examples = ["n_train", "center", "spread", "label_variance"]
+    return models.select("contract_id", "cutoff", *examples, "hidden_units", "weights", "train_loss")
 
 
 def backtest_lstm(
@@ -101,6 +98,14 @@ def backtest_lstm(
     return backtesting.backtest(load_trades(spark, data_dir), cutoffs, output_folder(spark, output), training)
 
 
+def backtest_scoreboard(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, training: Training = Training()
+) -> DataFrame:
+    """Whether the LSTM is worth running: its typical relative miss per cutoff beside the baselines'."""
+    cutoffs = read_cutoffs(spark, data_dir)
+    return backtesting.scoreboard(load_trades(spark, data_dir), cutoffs, output_folder(spark, output), training)
+
+
 def lstm_holdout_forecast(
     spark: SparkSession,
     data_dir: str,

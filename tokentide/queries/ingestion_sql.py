@@ -3,7 +3,7 @@
 from tokentide.queries.common_sql import FORECASTS, TRADES, utc_day
 
 CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
-CSV_FIELD = '("(?:[^"]|"")*"|[^,"]*)'
+CSV_RECORD = ",".join(['("(?:[^"]|"")*"|[^,"]*)'] * 6)
 FIELDS = ("tx_id", "contract_id", "token_id", "ts", "price", "buyer")
 IS_VALID = "tx_id IS NOT NULL AND contract_id IS NOT NULL AND ts IS NOT NULL AND price >= 0"
 
@@ -38,7 +38,7 @@ TYPED_MESSAGES = _typed(
 )
 
 TYPED_LINES = _typed(
-    f"(SELECT *, regexp_extract(line_text, '^{','.join([CSV_FIELD] * 6)}$', {list(FIELDS)}) AS cells FROM export_lines)",
+    f"(SELECT *, regexp_extract(line_text, '^{CSV_RECORD}$', {list(FIELDS)}) AS cells FROM export_lines)",
     "line_id",
     [_unquoted(f"cells.{name}") for name in FIELDS],
 )

@@ -5,6 +5,7 @@ a live source instead, use `tokentide.streaming` directly.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,47 +14,60 @@ from tokentide.operators.networks import Training
 from tokentide.operators.series import PRICE_ONLY
 from tokentide.operators.stored_models import pooled_network
 from tokentide.queries.common import output_folder
+from tokentide.session import busy_tasks
 from tokentide.sources.files import Folder
 from tokentide.sources.readers import read_table
 from tokentide.sources.tables import Table
-from tokentide.streaming import forecasts, ingestion, medians
-from tokentide.streaming.replay import Replay
+from tokentide.streaming import activity, forecasts, ingestion, medians
+from tokentide.streaming.replay import Replay, Source
 
 
-def _trade_rows(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, str]:
+def _trade_rows(spark: SparkSession, data_dir: str, *columns: str) -> Source:
     rows = read_table(spark, data_dir, "token_trades")
     return rows.select("tx_id", "contract_id", "ts", "price", "indexed_at", *columns), "indexed_at"
 
 
-def _replayed(
-    job: Callable[..., DataStreamWriter], sources: list, table: str, loads: int, output: str | None, **settings
-) -> DataFrame:
-    """Replay `sources` through a job and read the table of the given name that it wrote."""
+def _replay(job: Callable[..., DataStreamWriter], *sources: Source, loads: int, output: str | None) -> str:
+    """Replay `sources` through a job and return the folder that it wrote to."""
     spark = sources[0][0].sparkSession
     folder = output_folder(spark, output)
     if Folder(spark, folder).has("checkpoint"):
         raise FileExistsError(f"{folder} already belongs to a stream; a replay needs a new output folder.")
-    Replay(*sources, loads=loads).run(lambda *streams: job(*streams, output=folder, **settings))
-    return Table(spark, folder, table).read()
+    Replay(*sources, loads=loads).run(partial(job, output=folder))
+    return folder
 
 
 def stream_daily_median(spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None) -> DataFrame:
     """Emit each contract's exact daily median from the trade stream once the day has closed."""
-    closed = _replayed(medians.daily_medians, [_trade_rows(spark, data_dir)], "closed_medians", loads, output)
-    return closed.drop("batch")
+    folder = _replay(medians.daily_medians, _trade_rows(spark, data_dir), loads=loads, output=output)
+    return Table(spark, folder, "closed_medians").read().drop("batch")
+
+
+def stream_daily_price_range(
+    spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None
+) -> DataFrame:
+    """Emit each contract's daily trade count, volume and price range once the watermark has passed the day."""
+    # A stream keeps the number of state partitions it starts with; choose it without touching the caller's session.
+    session = spark.newSession()
+    trades = _trade_rows(session, data_dir)
+    session.conf.set("spark.sql.shuffle.partitions", busy_tasks(trades[0]))
+    folder = _replay(activity.daily_price_ranges, trades, loads=loads, output=output)
+    return spark.read.parquet(f"{folder}/price_ranges")
 
 
 def stream_intraday_median(
     spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None
 ) -> DataFrame:
     """Show the day's median so far, updated hour by hour as trades arrive."""
-    return _replayed(medians.intraday_medians, [_trade_rows(spark, data_dir)], "intraday_medians", loads, output)
+    folder = _replay(medians.intraday_medians, _trade_rows(spark, data_dir), loads=loads, output=output)
+    return Table(spark, folder, "intraday_medians").read()
 
 
 def stream_token_median(spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None) -> DataFrame:
     """Keep every token's owner and last price current, and with them each contract's median over tokens."""
     trades = _trade_rows(spark, data_dir, "token_id", "buyer")
-    return medians.current_token_medians(_replayed(medians.token_medians, [trades], "token_medians", loads, output))
+    folder = _replay(medians.token_medians, trades, loads=loads, output=output)
+    return medians.current_token_medians(Table(spark, folder, "token_medians").read())
 
 
 def stream_ingest_messages(
@@ -61,7 +75,8 @@ def stream_ingest_messages(
 ) -> DataFrame:
     """Parse and validate the JSON feed and store each trade exactly once."""
     messages = read_table(spark, data_dir, "trade_messages"), "received_at"
-    trades = _replayed(ingestion.ingest_messages, [messages], "feed_trades", loads, output)
+    folder = _replay(ingestion.ingest_messages, messages, loads=loads, output=output)
+    trades = Table(spark, folder, "feed_trades").read()
     return trades.select("tx_id", "message_id", "contract_id", "token_id", "ts", "day", "price", "buyer")
 
 
@@ -70,30 +85,31 @@ def stream_next_day_forecast(
 ) -> DataFrame:
     """Issue the next day's forecast from the stored pooled LSTM as soon as a trading day closes."""
     network = pooled_network(read_table(spark, data_dir, "stored_models"), PRICE_ONLY)
-    trades = _trade_rows(spark, data_dir)
-    issued = _replayed(forecasts.next_day_forecasts, [trades], "next_day_forecasts", loads, output, network=network)
-    return issued.drop("batch")
+    job = partial(forecasts.next_day_forecasts, network=network)
+    folder = _replay(job, _trade_rows(spark, data_dir), loads=loads, output=output)
+    return Table(spark, folder, "next_day_forecasts").read().drop("batch")
 
 
 def stream_retrain_forecast(
     spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None, training: Training = Training()
 ) -> DataFrame:
     """Let each contract's LSTM keep learning as days close, so that it always has a forecast for the open day."""
-    trades = _trade_rows(spark, data_dir)
-    current = _replayed(forecasts.retrained_forecasts, [trades], "current_forecasts", loads, output, training=training)
-    return current.drop("n_tx", "version")
+    job = partial(forecasts.retrained_forecasts, training=training)
+    folder = _replay(job, _trade_rows(spark, data_dir), loads=loads, output=output)
+    return Table(spark, folder, "current_forecasts").read().drop("n_tx", "version")
 
 
 def stream_forecast_errors(
     spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None
 ) -> DataFrame:
     """Score the stream of issued forecasts against each day's median when the day closes."""
-    sources = [_trade_rows(spark, data_dir), (read_table(spark, data_dir, "forecast_log"), "issued_at")]
-    return _replayed(forecasts.forecast_errors, sources, "forecast_errors", loads, output)
+    log = read_table(spark, data_dir, "forecast_log"), "issued_at"
+    folder = _replay(forecasts.forecast_errors, _trade_rows(spark, data_dir), log, loads=loads, output=output)
+    return Table(spark, folder, "forecast_errors").read()
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None) -> DataFrame:
     """Alert on trades priced below half or above twice the forecast median of their day."""
-    log = read_table(spark, data_dir, "forecast_log")
-    raised = _replayed(forecasts.alerts, [_trade_rows(spark, data_dir)], "price_alerts", loads, output, log=log)
-    return raised.drop("day", "batch")
+    job = partial(forecasts.alerts, read_log=partial(read_table, spark, data_dir, "forecast_log"))
+    folder = _replay(job, _trade_rows(spark, data_dir), loads=loads, output=output)
+    return Table(spark, folder, "price_alerts").read().drop("day", "batch")

@@ -10,6 +10,11 @@ closed AS (
 
 STREAM_DAILY_MEDIAN = f"WITH {CLOSED} SELECT * FROM closed"
 
+STREAM_DAILY_PRICE_RANGE = f"""WITH {TRADES},
+counted AS (SELECT * FROM trades WHERE ts <= indexed_at AND {utc_day("indexed_at - INTERVAL 1 HOUR")} <= day)
+SELECT contract_id, day, count(*) AS n_tx, sum(price) AS volume, min(price) AS min_price, max(price) AS max_price
+FROM counted WHERE day < (SELECT {utc_day("max(ts) - INTERVAL 1 HOUR")} FROM counted) GROUP BY ALL"""
+
 STREAM_INTRADAY_MEDIAN = f"""WITH {TRADES}
 SELECT DISTINCT contract_id, day, hour_of_day, count(*) OVER so_far AS n_tx, median(price) OVER so_far AS running_median
 FROM (SELECT *, CAST(hour(make_timestamp(epoch_us(indexed_at))) AS INTEGER) AS hour_of_day FROM trades

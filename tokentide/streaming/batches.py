@@ -16,6 +16,9 @@ from tokentide.session import side_by_side
 from tokentide.sources.files import Folder
 from tokentide.sources.tables import Table
 
+# The progress record before a stream's first batch.
+NOTHING_HELD = {"parts": [], "open": str(LONG_AGO)}
+
 
 def each_batch(stream: DataFrame, output: str, process: Callable[[DataFrame, int], object]) -> DataStreamWriter:
     """A writer that hands each micro-batch and its number to `process`, with its checkpoint below `output`.
@@ -39,7 +42,7 @@ class OpenDays:
         spark = trades.sparkSession
         self._table, self._progress = Table(spark, output, "open_trades", "part"), Folder(spark, f"{output}/progress")
         self._number = number
-        before = self._progress.read_json(f"{(number - 1) % 2}.json") if number else {"parts": [], "open": str(LONG_AGO)}
+        before = self._progress.read_json(f"{(number - 1) % 2}.json") if number else NOTHING_HELD
         self._parts = before["parts"]
         self.open_before = date.fromisoformat(before["open"])
         (open_day,) = trades.agg(utc_day("max(indexed_at)", grace_seconds)).first()

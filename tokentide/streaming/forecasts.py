@@ -1,5 +1,7 @@
 """Streaming jobs that issue forecasts, score them and hold trades against them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -83,10 +85,9 @@ def forecast_errors(rows: DataFrame, log: DataFrame, output: str) -> DataStreamW
 
     def process(batch: DataFrame, number: int) -> None:
         spark, is_forecast = batch.sparkSession, F.isnotnull("forecast_id")
-        issued, arrived = Table(spark, output, "issued_forecasts", "batch"), batch.where(is_forecast).select(*log.columns)
-        closing = close_days(
-            batch.where(~is_forecast).select(*rows.columns), number, output, lambda: issued.put(arrived, number)
-        )
+        trades, arrived = batch.where(~is_forecast).select(*rows.columns), batch.where(is_forecast).select(*log.columns)
+        issued = Table(spark, output, "issued_forecasts", "batch")
+        closing = close_days(trades, number, output, lambda: issued.put(arrived, number))
         overdue = issued.get(number).where(F.col("target_day") < F.lit(closing.first)).select("target_day")
         days = distinct_days(closing.medians.get(number).select("day").union(overdue))
         scored = attach_actuals(
@@ -99,13 +100,17 @@ def forecast_errors(rows: DataFrame, log: DataFrame, output: str) -> DataStreamW
     return each_batch(both, output, process)
 
 
-def alerts(rows: DataFrame, log: DataFrame, output: str, factor: float = 2.0) -> DataStreamWriter:
-    """Append to `price_alerts`, once each, the trades priced far from the stored forecast of their day."""
+def alerts(rows: DataFrame, read_log: Callable[[], DataFrame], output: str, factor: float = 2.0) -> DataStreamWriter:
+    """Append to `price_alerts`, once each, the trades priced far from the stored forecast of their day.
+
+    The forecast log is read anew for every batch, so that forecasts issued since the start are seen.
+    """
 
     def process(batch: DataFrame, number: int) -> None:
         trades, table = valid_trades(batch), Table(batch.sparkSession, output, "price_alerts", "batch")
         days = distinct_days(trades)
-        new = price_alerts(trades, log.where(is_one_of("target_day", days)), factor).withColumn("day", utc_day("ts"))
+        log = read_log().where(is_one_of("target_day", days))
+        new = price_alerts(trades, log, factor).withColumn("day", utc_day("ts"))
         if table.exists():
             raised = table.read().where((F.col("batch") < number) & is_one_of("day", days))
             new = new.join(raised.select("tx_id"), "tx_id", "left_anti")

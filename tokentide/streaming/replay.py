@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tokentide.session import scratch_folder, side_by_side
 from tokentide.sources.files import Folder
 
+# A table and the name of its column of arrival times.
+Source = tuple[DataFrame, str]
+
 # Files of this size let every core take part in reading a load.
 ROWS_PER_FILE = 200_000
 
@@ -17,11 +20,10 @@ ROWS_PER_FILE = 200_000
 class Replay:
     """File streams into which the rows of some tables are delivered, unchanged, in several loads.
 
-    Each source is a table and its column of arrival times. All are cut at the same instants, into
-    loads that cover equal spans of time, so several streams stay in step.
+    All sources are cut at the same instants, into equal spans of time, so their streams stay in step.
     """
 
-    def __init__(self, *sources: tuple[DataFrame, str], loads: int = 3):
+    def __init__(self, *sources: Source, loads: int = 3):
         if loads < 1:
             raise ValueError("A replay needs at least one load.")
         spark = sources[0][0].sparkSession
