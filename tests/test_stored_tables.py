@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests import by_hand
-from tests.support import assert_same_rows, data_files, rows_of, run_sql, stop_at
+from tests.support import assert_same_rows, changed_copy, data_files, rows_of, run_sql, stop_at
 from tokentide.plans.current_forecasts import upsert_forecasts
 from tokentide.plans.daily_medians import build_daily_table
 from tokentide.queries import buyers, ingestion, ingestion_sql, prices
@@ -36,6 +36,14 @@ def test_a_write_replaces_its_partition_and_nothing_else(spark, output):
     assert bystander.read_text() == "kept"
 
 
+def test_a_folder_with_other_data_is_never_written_to(spark, output):
+    spark.range(3).selectExpr("id", "1 AS part").write.partitionBy("part").parquet(f"{output}/numbers")
+    files = data_files(output)
+    with pytest.raises(FileExistsError):
+        Table(spark, output, "numbers", "part").put(spark.range(1), 1)
+    assert data_files(output) == files
+
+
 def test_a_rewrite_that_lost_a_partition_halfway_is_recovered(spark, output):
     table = Table(spark, output, "numbers", "part")
     table.replace(spark.range(4).selectExpr("id", "id % 2 AS part"))
@@ -80,6 +88,13 @@ def test_a_text_export_is_stored_or_quarantined_once(spark, awkward, output):
     assert spark.read.parquet(f"{output}/trades").count() == len(stored)
 
 
+def test_a_corrected_export_replaces_its_earlier_delivery(spark, awkward, tmp_path, output):
+    ingestion.ingest_raw_trades(spark, awkward, output=output)
+    corrected = changed_copy(awkward, tmp_path / "corrected", raw_trades="FROM raw_trades WHERE row_id < 5")
+    outcomes = ingestion.ingest_raw_trades(spark, corrected, output=output)
+    assert_same_rows(outcomes, run_sql(corrected, ingestion_sql.INGEST_RAW_TRADES))
+
+
 def test_a_load_name_cannot_leave_its_table(spark, awkward):
     with pytest.raises(ValueError, match="load name"):
         ingestion.ingest_raw_trades(spark, awkward, load="../other")

@@ -32,6 +32,12 @@ def day_start(day: date) -> Column:
     return F.expr(f"TIMESTAMP '{day.isoformat()} 00:00:00Z'")
 
 
+def days_between(first: date, last: date) -> list[date]:
+    if first > last:
+        raise ValueError(f"The range from {first} to {last} holds no days.")
+    return [first + offset * ONE_DAY for offset in range((last - first).days + 1)]
+
+
 def is_late(grace_seconds: int = GRACE_SECONDS) -> Column:
     """Whether a trade was published only after its day had closed."""
     return utc_day("indexed_at", grace_seconds) > F.col("day")

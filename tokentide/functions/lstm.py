@@ -64,7 +64,7 @@ def _forward(weights: np.ndarray, windows: np.ndarray, hidden: int):
         np.multiply(keep, cell[day], out=cell[day + 1])
         cell[day + 1] += admit * candidate
         np.multiply(emit, np.tanh(cell[day + 1], out=squashed[day]), out=state[day + 1])
-    # Adding the units one by one rounds the same way however many networks there are.
+    # Adding the units one by one gives the same bits however many networks there are.
     return sum(readout.T[..., None] * state[-1], bias), inputs, active, cell, squashed
 
 

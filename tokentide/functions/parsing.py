@@ -55,5 +55,10 @@ def parse_json_object(payload: Column, fields: Sequence[str]) -> Column:
     wrapped = F.concat(F.lit('{"items":['), payload, F.lit(",null]}"))
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"}
     parsed = F.from_json(wrapped, f"items array<struct<{members}>>, corrupt string", options)
-    sound = F.filter(F.array(parsed), lambda one: one["corrupt"].isNull() & (F.size(one["items"]) == 2))
-    return F.get(F.get(sound, 0)["items"], 0)
+
+    def first_item(document: Column) -> Column:
+        items = document["items"]
+        return F.when(document["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+
+    # Binding the document to a lambda's variable parses it once, however often it is looked at.
+    return F.transform(F.array(parsed), first_item)[0]

@@ -6,9 +6,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-# Examples that go through the networks at once: enough to amortise Python, few enough for the cache.
-EXAMPLES_AT_ONCE = 1500
-
 # Scaled values are limited to this size. Gates saturate long before it, and nothing can overflow.
 VALUE_LIMIT = 1e30
 
@@ -43,8 +40,13 @@ class SeriesBatch:
         return row[usable], day[usable], labels[usable].clip(-VALUE_LIMIT, VALUE_LIMIT)
 
 
+def examples_at_once(lookback: int, hidden: int) -> int:
+    """Enough examples to amortise Python's overhead, but fewer for networks whose activations are large."""
+    return max(1, min(1500, 1_000_000 // (lookback * hidden)))
+
+
 def stacks(shapes: Iterable[tuple[int, ...]]) -> Iterator[tuple[tuple[int, ...], np.ndarray]]:
-    """Rows of equal shape, a few at a time. A shape starts with its number of examples, which may be 0.
+    """Rows of equal shape, a few at a time. A shape starts with examples (maybe 0), lookback and hidden units.
 
     Only equal shapes are stacked, so a contract's arithmetic never depends on its neighbours.
     """
@@ -53,6 +55,7 @@ def stacks(shapes: Iterable[tuple[int, ...]]) -> Iterator[tuple[tuple[int, ...],
         if shape[0] > 0:
             rows_by_shape[shape].append(row)
     for shape, rows in rows_by_shape.items():
-        height = max(1, EXAMPLES_AT_ONCE // shape[0])
+        examples, lookback, hidden, *_ = shape
+        height = max(1, examples_at_once(lookback, hidden) // examples)
         for start in range(0, len(rows), height):
             yield shape, np.array(rows[start : start + height])

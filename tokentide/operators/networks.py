@@ -8,6 +8,7 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -105,7 +106,8 @@ def _train_batch(batch: pa.RecordBatch, training: Training) -> dict[str, pa.Arra
         resumed = batch["start_weights"].is_valid().to_numpy(zero_copy_only=False)
         weights[resumed] = flat_values(batch["start_weights"])[0].reshape(resumed.sum(), weights.shape[1])
 
-    for (width, n_epochs), rows in stacks(zip(counts + -counts % PADDING, epochs)):
+    widths = counts + -counts % PADDING
+    for (width, *_, n_epochs), rows in stacks(zip(widths, repeat(training.lookback), repeat(hidden), epochs)):
         # Padding repeats a series' last example with a share of zero.
         place, count = np.arange(width), counts[rows, None]
         chosen, shares = firsts[rows, None] + np.minimum(place, count - 1), (place < count) / count

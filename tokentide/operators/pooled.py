@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokentide.functions import lstm
-from tokentide.functions.windows import EXAMPLES_AT_ONCE, SeriesBatch
+from tokentide.functions.windows import SeriesBatch, examples_at_once
 from tokentide.operators.networks import Training
-from tokentide.session import cached
+from tokentide.session import busy_tasks
 
 # With more partitions than this, their gradients are added up on the cluster before they are collected.
 MAX_COLLECTED_GRADIENTS = 256
@@ -31,28 +31,35 @@ class Epoch:
 
 
 def train_pooled(scaled: DataFrame, training: Training, adam: lstm.Adam) -> Iterator[Epoch]:
-    """Train on from `adam`, reporting every epoch from its own through the last; none without examples."""
-    with cached(scaled.select("first_day", "cutoff", "inputs", "labels")) as examples:
-        is_wide = examples.rdd.getNumPartitions() > MAX_COLLECTED_GRADIENTS
-        while adam.steps <= training.epochs:
-            sums = _partial_sums(examples, training, adam.weights)
-            totals = _add_on_cluster(sums) if is_wide else np.sum([row.sums for row in sums.collect()], axis=0)
-            if not np.any(totals):
-                return
-            yield Epoch(adam, int(totals[0]), float(totals[1] / totals[0]))
-            adam = adam.step(totals[2:] / totals[0], training.rate(adam.steps / training.epochs))
+    """Train on from `adam`, reporting every epoch from its own through the last; none without examples.
+
+    The scaled series are read once per epoch, so they should be cached.
+    """
+    examples = scaled.select("first_day", "cutoff", "inputs", "labels")
+    is_wide = busy_tasks(scaled) > MAX_COLLECTED_GRADIENTS
+    if not is_wide:
+        examples = examples.coalesce(MAX_COLLECTED_GRADIENTS)
+    while adam.steps <= training.epochs:
+        sums = _partial_sums(examples, training, adam.weights)
+        totals = _add_on_cluster(sums) if is_wide else np.sum([row.sums for row in sums.collect()], axis=0)
+        if not np.any(totals):
+            return
+        n_train, squared_error, gradient = totals[0], totals[1], totals[2:]
+        yield Epoch(adam, int(n_train), float(squared_error / n_train))
+        adam = adam.step(gradient / n_train, training.rate(adam.steps / training.epochs))
 
 
 def _partial_sums(examples: DataFrame, training: Training, weights: np.ndarray) -> DataFrame:
     """One vector per partition: its number of examples, their squared error, then their summed gradient."""
+    at_once = examples_at_once(training.lookback, training.hidden_units)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(2 + len(weights))
         for batch in batches:
             series = SeriesBatch(batch)
             row, day, label = series.examples(training.lookback)
-            for start in range(0, len(row), EXAMPLES_AT_ONCE):
-                some = np.s_[None, start : start + EXAMPLES_AT_ONCE]
+            for start in range(0, len(row), at_once):
+                some = np.s_[None, start : start + at_once]
                 windows = series.windows(row[some], day[some], training.lookback)
                 errors, gradient = lstm.backpropagate(
                     weights[None], windows, label[some], 1.0, training.hidden_units, training.error_limit

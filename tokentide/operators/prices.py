@@ -21,6 +21,9 @@ from tokentide.operators.skew import POSITION, by_group_size, lookup_join, mater
 from tokentide.operators.sliding import sliding_quantiles
 from tokentide.operators.trades import CONTRACT, CONTRACT_DAY
 
+DISTINCT_COUNTS = {"n_tokens": "token_id", "n_buyers": "buyer"}
+DAILY_FIGURES = ("median_price", "volume", *DISTINCT_COUNTS)
+
 # The upper quartile of the standard normal distribution. It puts distances measured in median
 # absolute deviations on the scale of z-scores (Iglewicz and Hoaglin, 1993).
 NORMAL_QUARTILE = 0.6745
@@ -38,38 +41,41 @@ def last_daily_median(trades: DataFrame) -> DataFrame:
     return daily_median(reusable(latest, "latest-trades")).selectExpr("contract_id", "median_price AS last_median")
 
 
-def daily_activity(trades: DataFrame, with_median: bool = False) -> DataFrame:
-    """Trade count, volume, mean price and distinct tokens and buyers per contract and trading day."""
-    quantiles = MEDIAN if with_median else {}
+def daily_figures(trades: DataFrame, figures: Sequence[str] = DAILY_FIGURES) -> DataFrame:
+    """`n_tx` and the chosen `figures` per contract and trading day. Only the columns they need are read."""
+    if unknown := set(figures) - set(DAILY_FIGURES):
+        raise ValueError(f"Unknown daily figures {sorted(unknown)}; choose among {DAILY_FIGURES}.")
+    if set(figures) == {"median_price"}:
+        return daily_median(trades)
+    counted = {name: column for name, column in DISTINCT_COUNTS.items() if name in figures}
+    shown = [*CONTRACT_DAY, "n_tx", *figures]
 
     def small(part: DataFrame) -> DataFrame:
-        def count_distinct(name: str) -> Column:
-            return F.size(F.array_compact(F.array_distinct(f"members.{name}"))).cast("long")
-
-        return gather(part, CONTRACT_DAY, "price").select(
-            *CONTRACT_DAY,
-            *gathered_quantiles(quantiles),
-            array_sum("values").alias("volume"),
-            count_distinct("token_id").alias("n_tokens"),
-            count_distinct("buyer").alias("n_buyers"),
-        )
+        distinct = {name: F.array_compact(F.array_distinct(f"members.{column}")) for name, column in counted.items()}
+        counts = [F.size(values).cast("long").alias(name) for name, values in distinct.items()]
+        days = gather(part, CONTRACT_DAY, "price").withColumn("volume", array_sum("values"))
+        return days.select("*", *gathered_quantiles(MEDIAN), *counts).select(*shown)
 
     def large(part: DataFrame) -> DataFrame:
-        activity = part.distinct().groupBy(*CONTRACT_DAY).agg(
-            F.count("*").alias("n_tx"),
-            F.sum("price").alias("volume"),
-            F.count_distinct("token_id").alias("n_tokens"),
-            F.count_distinct("buyer").alias("n_buyers"),
-        )
-        if not with_median:
-            return activity
-        sliced = slice_by_value(part.drop("token_id", "buyer").distinct(), CONTRACT_DAY, "price")
-        return activity.join(sliced_quantiles(sliced, CONTRACT_DAY, "price", MEDIAN).drop("n_tx"), CONTRACT_DAY)
-
-    rows = trades.select(*CONTRACT_DAY, "price", "tx_id", "token_id", "buyer")
-    return by_group_size(rows, CONTRACT_DAY, small, large).selectExpr(
-        *CONTRACT_DAY, "n_tx", "volume", "volume / n_tx AS mean_price", "n_tokens", "n_buyers", *quantiles
-    )
+        counts = [F.count_distinct(column).alias(name) for name, column in counted.items()]
+        totals = [F.count("*").alias("n_tx"), F.sum("price").alias("volume")]
+        days = part.distinct().groupBy(*CONTRACT_DAY).agg(*totals, *counts)
+        if "median_price" in figures:
+            days = days.join(_sliced_daily_median(part).drop("n_tx"), CONTRACT_DAY)
+        return days.select(*shown)
+
+    return by_group_size(trades.select(*CONTRACT_DAY, "price", "tx_id", *counted.values()), CONTRACT_DAY, small, large)
+
+
+def _sliced_daily_median(rows: DataFrame) -> DataFrame:
+    sliced = slice_by_value(rows.select(*CONTRACT_DAY, "price", "tx_id").distinct(), CONTRACT_DAY, "price")
+    return sliced_quantiles(sliced, CONTRACT_DAY, "price", MEDIAN)
+
+
+def daily_activity(trades: DataFrame) -> DataFrame:
+    """Trade count, volume, mean price and distinct tokens and buyers per contract and trading day."""
+    days = daily_figures(trades, ["volume", *DISTINCT_COUNTS])
+    return days.selectExpr(*CONTRACT_DAY, "n_tx", "volume", "volume / n_tx AS mean_price", *DISTINCT_COUNTS)
 
 
 def _gathered_spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -130,11 +136,7 @@ def with_daily_median(rows: DataFrame, with_deviation: bool = False) -> DataFram
         return _gathered_spread(part, CONTRACT_DAY).select(*figures, F.inline("members"))
 
     def large(part: DataFrame) -> DataFrame:
-        if with_deviation:
-            days = _sliced_spread(part, CONTRACT_DAY)
-        else:
-            sliced = slice_by_value(part.distinct(), CONTRACT_DAY, "price")
-            days = sliced_quantiles(sliced, CONTRACT_DAY, "price", MEDIAN)
+        days = _sliced_spread(part, CONTRACT_DAY) if with_deviation else _sliced_daily_median(part)
         return lookup_join(part.distinct(), materialize(days.select(*figures), "days"), CONTRACT_DAY, sized_by=part)
 
     return by_group_size(rows, CONTRACT_DAY, small, large)

@@ -11,18 +11,26 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tokentide.functions.days import LONG_AGO, ONE_DAY
 from tokentide.functions.numeric import sorted_quantile
-from tokentide.operators.trades import CONTRACT_DAY
+from tokentide.operators.prices import daily_figures
+from tokentide.operators.trades import CONTRACT_DAY, history_before
 from tokentide.operators.trends import day_by_day
 from tokentide.session import busy_tasks
 
 PRICE = "filled_price"
 PRICE_ONLY = (PRICE,)
+PRICE_AND_COUNT = (PRICE, "n_tx")
 
 MIN_MAX = "min_max"
 ROBUST = "robust"
 
 
+def daily_inputs(trades: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The daily median and count, and whatever other daily figures the `features` name."""
+    return daily_figures(trades, [name for name in features if name not in PRICE_AND_COUNT] + ["median_price"])
+
+
 def fill_calendar(daily: DataFrame, end: date | None = None) -> DataFrame:
     """One row per calendar day from a contract's first trading day through `end`, or through its last.
 
@@ -64,6 +72,23 @@ def at_cutoffs(series: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     return series.withColumn("cutoff", cutoff).where("first_day < cutoff")
 
 
+def series_before(daily: DataFrame, cutoff: date, features: Sequence[str] = PRICE_ONLY) -> DataFrame:
+    """For forecasting a day: each contract's series through the day before it, with its trade counts."""
+    return at_cutoffs(pack_series(daily, list(dict.fromkeys([*features, "n_tx"])), cutoff - ONE_DAY), [cutoff])
+
+
+def series_around(trades: DataFrame, cutoff: date, features: Sequence[str] = PRICE_ONLY) -> DataFrame:
+    """For testing on the days from a cutoff on: each contract's series through its last trading day."""
+    return at_cutoffs(pack_series(daily_inputs(trades, features), features), [cutoff])
+
+
+def series_at_cutoffs(trades: DataFrame, cutoffs: Sequence[date], features: Sequence[str] = PRICE_ONLY) -> DataFrame:
+    """For replaying past days: each contract's series for each cutoff, from one pass over the trades."""
+    end = max(cutoffs, default=LONG_AGO)
+    daily = daily_inputs(history_before(trades, end + ONE_DAY), features)
+    return at_cutoffs(pack_series(daily, features, end), cutoffs)
+
+
 def days_since_first(day: Column | str) -> Column:
     """The index of a day in a series' arrays."""
     return F.datediff(day, "first_day")

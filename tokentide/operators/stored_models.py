@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from tokentide.functions.numeric import is_finite
 from tokentide.operators.networks import Network, Training, predict_medians
-from tokentide.operators.series import MIN_MAX, PRICE, PRICE_ONLY, at_cutoffs, pack_series, scale
+from tokentide.operators.series import MIN_MAX, PRICE_AND_COUNT, PRICE_ONLY, at_cutoffs, pack_series, scale
 from tokentide.operators.trades import CONTRACT
 
-PRICE_AND_COUNT = (PRICE, "n_tx")
-
 # How networks that are exchanged as stored models are trained: min-max scaled, on the plain squared error.
 EXCHANGE_TRAINING = Training(scaling=MIN_MAX, error_limit=np.inf, prior=0.0, epochs=40)
 

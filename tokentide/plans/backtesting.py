@@ -7,28 +7,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokentide.functions.days import LONG_AGO, ONE_DAY
+from tokentide.functions.days import ONE_DAY
 from tokentide.operators.baselines import simple_forecasts
 from tokentide.operators.evaluation import metrics_beside_naive, miss, with_error
 from tokentide.operators.networks import Training, beside_actuals, fit_networks, forecast_cutoff_day, predict_medians
 from tokentide.operators.quantiles import exact_quantiles
-from tokentide.operators.series import at_cutoffs, days_since_first, pack_series, value_on
+from tokentide.operators.series import days_since_first, series_around, series_at_cutoffs, value_on
 from tokentide.operators.skew import reusable
 from tokentide.operators.trades import history_before
-from tokentide.plans.forecasting import daily_inputs
 from tokentide.plans.model_store import ModelStore, model_rows
 from tokentide.session import cached
 from tokentide.sources.tables import Table
 
 HOLDOUT_COLUMNS = ["contract_id", "day", "n_train", "last_median", "actual", "predicted"]
 CANDIDATE = ["contract_id", "lookback", "hidden_units"]
-
-
-def series_at_cutoffs(trades: DataFrame, cutoffs: Sequence[date], training: Training = Training()) -> DataFrame:
-    """Each contract's series for each cutoff. Trades are aggregated once, however many cutoffs there are."""
-    end = max(cutoffs, default=LONG_AGO)
-    daily = daily_inputs(history_before(trades, end + ONE_DAY), training)
-    return at_cutoffs(pack_series(daily, training.features, end), cutoffs)
+MISS_QUANTILES = {"median_miss": 0.5, "p90_miss": 0.9}
 
 
 def backtest(trades: DataFrame, cutoffs: Sequence[date], output: str, training: Training = Training()) -> DataFrame:
@@ -37,13 +30,14 @@ def backtest(trades: DataFrame, cutoffs: Sequence[date], output: str, training:
     Writes and returns `backtest_forecasts`; `backtest_metrics` sums them up per cutoff and model.
     """
     spark = trades.sparkSession
-    forecasts = forecast_cutoff_day(fit_networks(series_at_cutoffs(trades, cutoffs, training), training))
+    forecasts = forecast_cutoff_day(fit_networks(series_at_cutoffs(trades, cutoffs, training.features), training))
     actual = value_on("median_price", "cutoff").alias("actual")
     scored = forecasts.select("contract_id", "cutoff", "model", "n_train", "last_median", "predicted", actual)
     table = Table(spark, output, "backtest_forecasts", "cutoff")
-    table.replace(with_error(scored))
+    table.replace(with_error(scored), cutoffs)
     stored = table.get(*cutoffs)
-    Table(spark, output, "backtest_metrics", "cutoff").replace(metrics_beside_naive(stored, ["cutoff", "model"]))
+    metrics = metrics_beside_naive(stored, ["cutoff", "model"])
+    Table(spark, output, "backtest_metrics", "cutoff").replace(metrics, cutoffs)
     return stored
 
 
@@ -56,13 +50,13 @@ def scoreboard(trades: DataFrame, cutoffs: Sequence[date], output: str, training
     """
     table, keys = Table(trades.sparkSession, output, "scoreboard", "cutoff"), ["cutoff", "method"]
     actual = value_on("median_price", "cutoff")
-    with cached(series_at_cutoffs(trades, cutoffs, training).where(actual > 0)) as series:
+    with cached(series_at_cutoffs(trades, cutoffs, training.features).where(actual > 0)) as series:
         learned = forecast_cutoff_day(fit_networks(series, training))
         learned = learned.withColumns({"method": F.lit("lstm"), "actual": actual})
         simple = simple_forecasts(series).withColumnRenamed("baseline", "method")
         columns = [*keys, "contract_id", (miss() / F.col("actual")).alias("miss")]
         misses = reusable(learned.select(*columns).union(simple.select(*columns)), "misses")
-        table.replace(exact_quantiles(misses, keys, "miss", {"median_miss": 0.5, "p90_miss": 0.9}, "n_contracts"))
+        table.replace(exact_quantiles(misses, keys, "miss", MISS_QUANTILES, "n_contracts"), cutoffs)
     return table.get(*cutoffs)
 
 
@@ -72,7 +66,7 @@ def holdout_test(trades: DataFrame, cutoff: date, output: str, training: Trainin
     Writes the models and scalers, `holdout_forecasts` (returned) and `holdout_metrics` per contract.
     """
     spark = trades.sparkSession
-    series = at_cutoffs(pack_series(daily_inputs(trades, training), training.features), [cutoff])
+    series = series_around(trades, cutoff, training.features)
     forecasts, metrics = (Table(spark, output, name, "cutoff") for name in ("holdout_forecasts", "holdout_metrics"))
     with cached(fit_networks(series, training)) as fitted:
 
@@ -96,8 +90,7 @@ def search_parameters(
         raise ValueError("Give at least one candidate, and no two with the same lookback and hidden_units.")
     spark = trades.sparkSession
     longest = max(candidates, key=lambda training: training.lookback)
-    daily = daily_inputs(history_before(trades, last_day + ONE_DAY), longest)
-    series = at_cutoffs(pack_series(daily, longest.features), [cutoff])
+    series = series_around(history_before(trades, last_day + ONE_DAY), cutoff, longest.features)
     known_days = days_since_first("cutoff")
     examples = F.slice("median_price", longest.lookback + 1, F.greatest(known_days - longest.lookback, F.lit(0)))
     eligible = series.where(F.isnotnull(F.array_max(examples)) & (F.size("median_price") > known_days))

@@ -1,17 +1,15 @@
 """The forecasting jobs: learn from all trades up to yesterday and predict today's median."""
 
-from collections.abc import Iterator
 from datetime import date
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokentide.functions.days import ONE_DAY, day_start, is_one_of
+from tokentide.functions.days import day_start, days_between, is_one_of
 from tokentide.functions.numeric import NOISE, array_sum
 from tokentide.operators.networks import Training, fit_networks, forecast_cutoff_day
-from tokentide.operators.prices import daily_activity, daily_median
-from tokentide.operators.series import PRICE, at_cutoffs, pack_series
+from tokentide.operators.series import PRICE, daily_inputs, series_before
 from tokentide.operators.trades import distinct_days, history_before, on_days, select_contracts
 from tokentide.plans.model_store import ModelStore
 from tokentide.session import cached
@@ -21,19 +19,6 @@ from tokentide.sources.tables import Table
 FORECAST_COLUMNS = ["contract_id", "day", "model", "n_tx", "n_train", "last_median", "predicted"]
 
 
-def daily_inputs(trades: DataFrame, training: Training) -> DataFrame:
-    """The daily figures that a network needs. Tokens and buyers are read only if it uses them."""
-    if set(training.features) <= {PRICE, "n_tx"}:
-        return daily_median(trades)
-    return daily_activity(trades, with_median=True)
-
-
-def series_before(daily: DataFrame, cutoff: date, training: Training) -> DataFrame:
-    """Each contract's series through the day before `cutoff`, with its daily trade counts."""
-    features = list(dict.fromkeys([*training.features, "n_tx"]))
-    return at_cutoffs(pack_series(daily, features, cutoff - ONE_DAY), [cutoff])
-
-
 def forecast_rows(fitted: DataFrame) -> DataFrame:
     """The published forecast of each fitted `series_before`, with the number of trades it rests on."""
     return forecast_cutoff_day(fitted).withColumn("n_tx", array_sum("n_tx").cast("long")).select(*FORECAST_COLUMNS)
@@ -56,7 +41,7 @@ class DailyForecast:
     def run(self, trades: DataFrame, day: date) -> DataFrame:
         """Forecast `day` from all earlier trades, replacing an earlier run for it. Returns the forecasts."""
         self._finished.write_json(f"{day}.json", None)
-        self.daily.put(daily_inputs(history_before(trades, day), self.training), day)
+        self.daily.put(daily_inputs(history_before(trades, day), self.training.features), day)
         self._train_and_publish(day, only_published=False)
         return self.forecasts.get(day)
 
@@ -65,7 +50,7 @@ class DailyForecast:
 
         A day that was interrupted is done again from its start.
         """
-        days = list(_days_between(first, last))
+        days = days_between(first, last)
         for day in sorted(set(days) - set(self.finished_days())):
             self.store_series_as_published(trades, day)
             self._train_and_publish(day, only_published=True)
@@ -79,12 +64,12 @@ class DailyForecast:
         seen = history_before(trades, day).where(F.col("indexed_at") < day_start(day))
         earlier = [run for run, record in self._records().items() if run < day and record == self._record(True)]
         if not earlier:
-            self.daily.put(daily_inputs(seen, self.training), day)
+            self.daily.put(daily_inputs(seen, self.training.features), day)
             return
         since = day_start(max(earlier))
         changed = distinct_days(seen.where((F.col("indexed_at") >= since) | (F.col("ts") >= since)))
         unchanged = self.daily.get(max(earlier)).drop("cutoff").where(~is_one_of("day", changed))
-        self.daily.put(unchanged.unionByName(daily_inputs(on_days(seen, changed), self.training)), day)
+        self.daily.put(unchanged.unionByName(daily_inputs(on_days(seen, changed), self.training.features)), day)
 
     def finished_days(self) -> list[date]:
         return list(self._records())
@@ -94,7 +79,7 @@ class DailyForecast:
         return self.forecasts.read().where(is_one_of("day", self.finished_days()))
 
     def _train_and_publish(self, day: date, only_published: bool) -> None:
-        series = series_before(self.daily.get(day).drop("cutoff"), day, self.training)
+        series = series_before(self.daily.get(day).drop("cutoff"), day, self.training.features)
         with cached(fit_networks(series, self.training)) as fitted:
             self.store.save(fitted, day)
             self.forecasts.put(forecast_rows(fitted), day)
@@ -108,12 +93,6 @@ class DailyForecast:
         return {date.fromisoformat(name.removesuffix(".json")): record for name, record in records.items() if record}
 
 
-def _days_between(first: date, last: date) -> Iterator[date]:
-    if first > last:
-        raise ValueError(f"The range from {first} to {last} holds no days.")
-    return (first + offset * ONE_DAY for offset in range((last - first).days + 1))
-
-
 def forecast_contract(
     trades: DataFrame, contract: str, day: date, output: str, training: Training = Training()
 ) -> DataFrame:
@@ -127,7 +106,8 @@ def forecast_contract(
     if history.isEmpty():
         raise ValueError(f"Contract {contract!r} has no trades before {day}.")
     forecasts = Table(spark, output, "contract_forecast", "day")
-    with cached(fit_networks(series_before(daily_inputs(history, training), day, training), training)) as fitted:
+    series = series_before(daily_inputs(history, training.features), day, training.features)
+    with cached(fit_networks(series, training)) as fitted:
         guarded = F.least(F.greatest("predicted", F.array_min(PRICE) / 2), F.array_max(PRICE) * 2)
         n_days = F.size(F.array_compact("median_price"))
         forecast = forecast_cutoff_day(fitted).select(
@@ -150,7 +130,7 @@ def train_models(trades: DataFrame, cutoff: date, output: str, training: Trainin
     """
     spark = trades.sparkSession
     report = Table(spark, output, "training_report", "cutoff")
-    series = series_before(daily_inputs(history_before(trades, cutoff), training), cutoff, training)
+    series = series_before(daily_inputs(history_before(trades, cutoff), training.features), cutoff, training.features)
     store = ModelStore(spark, output, training)
     with cached(fit_networks(series, training)) as fitted:
         store.save(fitted, cutoff, lambda: report.put(_label_variances(fitted), cutoff))

@@ -13,7 +13,8 @@ from tokentide.operators.normalize import normalize_trades, parse_csv_lines, par
 from tokentide.operators.ordered import keep_last
 from tokentide.operators.trades import HISTORY_COLUMNS, clean_trades, distinct_days
 from tokentide.session import cached, side_by_side
-from tokentide.sources.schemas import TRADE_FIELDS
+from tokentide.sources.files import Folder
+from tokentide.sources.schemas import TRADE_FIELDS, TRADES
 from tokentide.sources.tables import Table
 
 
@@ -35,19 +36,21 @@ def ingest_text_export(raw: DataFrame, columns: Mapping[str, str], output: str,
     another load already holds is a 'duplicate'. Returns each `row_id`'s outcome, as read back.
     """
     spark, load = raw.sparkSession, checked_load_name(load)
-    trades, rejected = Table(spark, output, "trades", "load", "day"), Table(spark, output, "rejected_rows", "load")
+    loads = Folder(spark, f"{output}/trades")
+    trades, rejected = Table(spark, loads.path, f"load={load}", "day"), Table(spark, output, "rejected_rows", "load")
     valid = normalize_trades(raw, columns, ["row_id"]).where("fault IS NULL")
     new = valid.groupBy(*HISTORY_COLUMNS).agg(F.min("row_id").alias("row_id"))
-    if trades.exists():
-        other_loads = trades.read().where(F.col("load") != load)
-        new = new.alias("new").join(other_loads.alias("old"), _same_trade("new", "old"), "left_anti")
+    if other_loads := [f"{loads.path}/{name}" for name in loads.names() if name != f"load={load}"]:
+        old = spark.read.schema(TRADES).parquet(*other_loads, recursiveFileLookup=True)
+        new = new.alias("new").join(old.alias("old"), _same_trade("new", "old"), "left_anti")
     with cached(new):
-        trades.replace(new.withColumn("load", F.lit(load)))
         others = raw.join(new.select("row_id"), "row_id", "left_anti")
         typed = normalize_trades(others, columns, ["row_id", F.struct("*").alias("original")])
-        rejected.put(typed.fillna({"fault": "duplicate"}).withColumnRenamed("fault", "reason"), load)
+        reasoned = typed.fillna({"fault": "duplicate"}).withColumnRenamed("fault", "reason")
+        earlier_days = distinct_days(trades.read()) if trades.exists() else []
+        side_by_side(spark, lambda: trades.replace(new, earlier_days), lambda: rejected.put(reasoned, load))
     shown = ["tx_id", "contract_id", "ts", "price"]
-    stored = trades.get(load).selectExpr("row_id", "'stored' AS outcome", *shown)
+    stored = trades.read().selectExpr("row_id", "'stored' AS outcome", *shown)
     return stored.unionByName(rejected.get(load).selectExpr("row_id", "reason AS outcome", *shown))
 
 
@@ -132,7 +135,7 @@ def merge_export(raw: DataFrame, columns: Mapping[str, str], output: str, load:
         with cached(differing) as changes:
             if days := distinct_days(changes.select(F.explode(F.array("day", "old_day")).alias("day"))):
                 kept = stored.where(is_one_of("day", days)).join(changes.select("tx_id"), "tx_id", "left_anti")
-                history.rewrite(kept.unionByName(changes.drop("old_day")), may_become_empty=days)
+                history.rewrite(kept.unionByName(changes.drop("old_day")), covering=days)
 
     faulty = typed.where("fault IS NOT NULL").selectExpr("original.*", "fault AS reason")
     side_by_side(spark, apply_changes, lambda: Table(spark, output, "rejected_export_rows", "load").put(faulty, load))

@@ -14,12 +14,18 @@ from tokentide.functions.lstm import Adam
 from tokentide.operators.baselines import fit_linear
 from tokentide.operators.networks import Network, Training, beside_actuals, predict_medians
 from tokentide.operators.pooled import Epoch, train_pooled
-from tokentide.operators.prices import daily_median
-from tokentide.operators.series import at_cutoffs, build_sequences, pack_series, scale, scaler_rows, value_on
+from tokentide.operators.series import (
+    build_sequences,
+    daily_inputs,
+    scale,
+    scaler_rows,
+    series_around,
+    series_before,
+    value_on,
+)
 from tokentide.operators.stored_models import EXCHANGE_TRAINING
 from tokentide.operators.trades import history_before
 from tokentide.plans.backtesting import HOLDOUT_COLUMNS
-from tokentide.plans.forecasting import daily_inputs, series_before
 from tokentide.plans.model_store import ModelStore, model_rows
 from tokentide.session import cached, side_by_side
 from tokentide.sources.files import Folder
@@ -77,7 +83,7 @@ def pooled_holdout_test(trades: DataFrame, cutoff: date, output: str, training:
     Writes the model, each contract's scalers, the loss of every epoch and `holdout_forecasts` (returned).
     """
     spark = trades.sparkSession
-    series = at_cutoffs(pack_series(daily_inputs(trades, training), training.features), [cutoff])
+    series = series_around(trades, cutoff, training.features)
     log, forecasts = TrainingLog(spark, output, f"{cutoff}-fresh"), Table(spark, output, "holdout_forecasts", "cutoff")
     with cached(scale(series, training.features, training.scaling)) as scaled:
         last = None
@@ -113,7 +119,7 @@ def _train_further(
     shape = {"features": network.features, "lookback": network.lookback, "hidden_units": network.hidden_units}
     training = replace(EXCHANGE_TRAINING, **shape, epochs=epochs, learning_rate=learning_rate, anneal=False)
     log = TrainingLog(spark, output, f"{cutoff}-from-{network.model_id}-rate-{learning_rate}")
-    series = series_before(daily_inputs(history_before(trades, cutoff), training), cutoff, training)
+    series = series_before(daily_inputs(history_before(trades, cutoff), training.features), cutoff, training.features)
     done = log.epochs()[: epochs + 1]
     with cached(scale(series, training.features, training.scaling)) as scaled:
         # The last saved epoch is evaluated again, because the next step needs its gradient.
@@ -132,7 +138,7 @@ def linear_holdout_test(trades: DataFrame, cutoff: date, output: str, lookback:
     """
     spark = trades.sparkSession
     models, forecasts = (Table(spark, output, name, "cutoff") for name in ("linear_model", "linear_forecasts"))
-    with cached(scale(at_cutoffs(pack_series(daily_median(trades)), [cutoff]))) as scaled:
+    with cached(scale(series_around(trades, cutoff))) as scaled:
         examples = build_sequences(scaled, lookback).where("y IS NOT NULL")
         model = fit_linear(examples.where("day < cutoff"), lookback)
         fitted = _few_rows(

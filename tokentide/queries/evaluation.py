@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokentide.functions.days import ONE_DAY, day_start
 from tokentide.operators import baselines, evaluation
 from tokentide.operators.prices import daily_median
-from tokentide.plans.backtesting import series_at_cutoffs
+from tokentide.operators.series import series_at_cutoffs
 from tokentide.plans.pooled_models import linear_holdout_test
 from tokentide.queries.common import TEST_CUTOFF, TODAY, load_daily, load_trades, output_folder
 from tokentide.sources.readers import read_cutoffs, read_table

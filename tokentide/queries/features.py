@@ -5,10 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tokentide.operators import series, trends
-from tokentide.operators.networks import Training
-from tokentide.operators.prices import daily_activity
-from tokentide.operators.stored_models import PRICE_AND_COUNT
-from tokentide.plans.backtesting import series_at_cutoffs
+from tokentide.operators.prices import daily_figures
+from tokentide.operators.series import PRICE_AND_COUNT
 from tokentide.queries.common import TEST_CUTOFF, TODAY, load_daily, load_trades, output_folder
 from tokentide.sources.readers import read_cutoffs, read_table
 from tokentide.sources.tables import Table
@@ -21,11 +19,11 @@ def calendar_filled_medians(spark: SparkSession, data_dir: str, *, end: date = T
 
 def fit_feature_scalers(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store min-max scalers per contract, backtest cutoff and feature, fitted on earlier days only."""
-    features = (*PRICE_AND_COUNT, "volume")
-    at_cutoffs = series_at_cutoffs(load_trades(spark, data_dir), read_cutoffs(spark, data_dir), Training(features))
+    features, cutoffs = (*PRICE_AND_COUNT, "volume"), read_cutoffs(spark, data_dir)
+    at_cutoffs = series.series_at_cutoffs(load_trades(spark, data_dir), cutoffs, features)
     table = Table(spark, output_folder(spark, output), "feature_scalers", "cutoff")
-    table.replace(series.scaler_rows(series.fit_scalers(at_cutoffs, features)))
-    return table.read()
+    table.replace(series.scaler_rows(series.fit_scalers(at_cutoffs, features)), cutoffs)
+    return table.get(*cutoffs)
 
 
 def scaled_sequences(
@@ -39,7 +37,7 @@ def scaled_sequences(
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the daily features with each other and with the next day's median, to choose inputs."""
-    return trends.feature_correlation(daily_activity(load_trades(spark, data_dir), with_median=True))
+    return trends.feature_correlation(daily_figures(load_trades(spark, data_dir)))
 
 
 def median_autocorrelation(spark: SparkSession, data_dir: str, *, max_lag: int = 14) -> DataFrame:

@@ -4,12 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokentide.functions.days import ONE_DAY
+from tokentide.functions.days import ONE_DAY, days_between
 from tokentide.operators.networks import Training
-from tokentide.operators.series import PRICE, PRICE_ONLY
+from tokentide.operators.series import PRICE, PRICE_AND_COUNT, PRICE_ONLY
 from tokentide.operators.stored_models import (
     EXCHANGE_TRAINING,
-    PRICE_AND_COUNT,
     models_in_force,
     pooled_network,
     score_with_own,
@@ -190,7 +189,7 @@ def score_stored_models(
     """Forecast each day with the contract's newest stored LSTM that is old enough, and store the result."""
     models = read_table(spark, data_dir, "stored_models")
     table = Table(spark, output_folder(spark, output), "stored_model_forecasts", "day")
-    table.replace(score_with_own(load_daily(spark, data_dir, last), models, first, last))
+    table.replace(score_with_own(load_daily(spark, data_dir, last), models, first, last), days_between(first, last))
     forecasts = table.read()
     return forecasts.where(forecasts["day"].between(first, last))
 

@@ -19,8 +19,8 @@ def daily_median_table(spark: SparkSession, data_dir: str, *, output: str | None
 
 def contract_price_variability(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store a report of how widely each contract's prices vary over its whole history."""
-    report = Table(spark, output_folder(spark, output), "price_variability", "version")
-    report.put(prices.price_variability(load_trades(spark, data_dir), CONTRACT), "latest")
+    report = Table(spark, output_folder(spark, output), "price_variability")
+    report.put(prices.price_variability(load_trades(spark, data_dir), CONTRACT))
     return report.read().drop("version")
 
 

@@ -25,6 +25,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(name)))
 
+    def any_file(self, name: str) -> str | None:
+        """The name of one entry of a subfolder, however many it has."""
+        entries = self._files.listStatusIterator(self._child(name))
+        return f"{name}/{entries.next().getPath().getName()}" if entries.hasNext() else None
+
     def write_json(self, name: str, content: object) -> None:
         stream = self._files.create(self._child(name), True)
         try:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tokentide.session import has_small_input
+from tokentide.session import busy_tasks, has_small_input
 from tokentide.sources.files import Folder
 
 # Spark's readers skip names that start with an underscore.
@@ -16,19 +16,20 @@ REWRITE_FILE = "_rewrite.json"
 
 
 class Table:
-    """The table `<output>/<name>`, divided by the columns `partition_by`.
+    """The table `<output>/<name>`, divided by one column.
 
     A write replaces whole partitions and leaves all others alone, which is what makes jobs safe to
-    rerun. Spark cannot write an empty partition, so one that loses all its rows is given a single
-    all-null row instead, which `read` skips.
+    rerun. A folder that holds anything but such a table is never written to. Spark cannot write an
+    empty partition, so one that loses all its rows is given one all-null row, which reading skips.
     """
 
-    def __init__(self, spark: SparkSession, output: str, name: str, *partition_by: str):
+    def __init__(self, spark: SparkSession, output: str, name: str, divided_by: str = "version"):
         self.spark = spark
         self.folder = Folder(spark, f"{output}/{name}")
-        self.partition_by = partition_by
+        self.divided_by = divided_by
 
     def exists(self) -> bool:
+        """Whether a write has ever finished."""
         return self.folder.read_json(SCHEMA_FILE) is not None
 
     def read(self) -> DataFrame:
@@ -37,78 +38,79 @@ class Table:
 
     def get(self, *values: object) -> DataFrame:
         """The rows of some partitions, without listing the others."""
-        names = [f"{self.partition_by[0]}={value}" for value in values]
-        return self._read([f"{self.folder.path}/{name}" for name in names if self.folder.has(name)])
+        return self._read([f"{self.folder.path}/{name}" for name in self._existing(values).values()])
 
-    def put(self, rows: DataFrame, value: object) -> None:
+    def put(self, rows: DataFrame, value: object = "latest") -> None:
         """Make `rows`, even if there are none, the content of one partition. Needs no shuffle."""
-        (column,) = self.partition_by
-        earlier_files = self.folder.names(f"{column}={value}")
-        self._write(rows.withColumn(column, F.lit(value)))
-        if earlier_files and earlier_files == self.folder.names(f"{column}={value}"):
-            self._blank([str(value)])
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`, with few files for each."""
+        self._write(rows.withColumn(self.divided_by, F.lit(value)), [value])
+
+    def replace(self, rows: DataFrame, covering: Iterable[object] = ()) -> None:
+        """Replace the partitions that occur in `rows`, and empty any others among `covering`."""
         if has_small_input(rows):
-            self._write(rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by))
+            self._write(rows.repartition(busy_tasks(rows), self.divided_by), covering)
         else:
             # Unlike repartitioning, rebalancing splits a crowded partition over several tasks.
-            self._write(rows.hint("rebalance", *self.partition_by))
+            self._write(rows.hint("rebalance", self.divided_by), covering)
 
-    def rewrite(self, rows: DataFrame, may_become_empty: Iterable[object] = ()) -> None:
+    def rewrite(self, rows: DataFrame, covering: Iterable[object] = ()) -> None:
         """Like `replace`, for rows that are computed from this same table.
 
         Those rows cannot be computed again once some partitions have been swapped, so they are
         staged first. A rewrite that stops halfway is finished by `recover`.
         """
-        self._staged().put(rows, 0)
-        self.folder.write_json(REWRITE_FILE, {"may_become_empty": [str(value) for value in may_become_empty]})
-        self._finish_rewrite()
+        self._staged().put(rows)
+        self.folder.write_json(REWRITE_FILE, {"covering": [str(value) for value in covering]})
+        self.recover()
 
     def recover(self) -> bool:
-        """Finish any stopped rewrite, as must happen before reading for a new one. Tells if the table exists."""
-        self._finish_rewrite()
+        """Finish any staged rewrite, as must happen before reading for a new one. Tells if the table exists."""
+        if unfinished := self.folder.read_json(REWRITE_FILE):
+            self.replace(self._staged().read().drop("stage"), unfinished["covering"])
+            self.folder.write_json(REWRITE_FILE, None)
         return self.exists()
 
     def _staged(self) -> "Table":
         return Table(self.spark, f"{self.folder.path}/_staged", "rows", "stage")
 
-    def _finish_rewrite(self) -> None:
-        unfinished = self.folder.read_json(REWRITE_FILE)
-        if not unfinished:
-            return
-        rows = self._staged().read().drop("stage")
-        self.replace(rows)
-        if emptied := set(unfinished["may_become_empty"]):
-            emptied -= {str(value) for (value,) in rows.select(self.partition_by[0]).distinct().collect()}
-        if emptied:
-            self._blank(sorted(emptied))
-        self.folder.write_json(REWRITE_FILE, None)
-
-    def _blank(self, values: Sequence[str]) -> None:
-        (column,) = self.partition_by
-        partitions = self.spark.range(1).select(F.explode(F.lit(list(values))).alias(column))
-        columns = [
-            (F.col(column) if field.name == column else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in self.read().schema
-        ]
-        self.folder.write_json(BLANKS_FILE, True)
-        self._write(partitions.select(*columns))
+    def _existing(self, values: Iterable[object]) -> dict[str, str]:
+        """The folder name of each of the partitions that exists."""
+        names = {str(value): f"{self.divided_by}={value}" for value in values}
+        return {value: name for value, name in names.items() if self.folder.has(name)}
 
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        schema = self.folder.read_json(SCHEMA_FILE)
-        if schema is None:
+    def _schema(self) -> StructType:
+        if (schema := self.folder.read_json(SCHEMA_FILE)) is None:
             raise FileNotFoundError(f"No table has been written to {self.folder.path}.")
-        schema = StructType.fromJson(schema)
+        return StructType.fromJson(schema)
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        schema = self._schema()
         rows = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
         if self.folder.has(BLANKS_FILE):
-            rows = rows.dropna(how="all", subset=[name for name in schema.names if name not in self.partition_by])
+            rows = rows.dropna(how="all", subset=[name for name in schema.names if name != self.divided_by])
         return rows.selectExpr(*[f"`{name}`" for name in schema.names])
 
-    def _write(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, covering: Iterable[object]) -> None:
+        self._claim_folder()
+        # File names are unique to a write, so a partition that still has an old file got no new rows.
+        old_files = {value: self.folder.any_file(name) for value, name in self._existing(covering).items()}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.folder.path)
+        writer.partitionBy(self.divided_by).parquet(self.folder.path)
         schema = rows.schema.toNullable().jsonValue()
         if schema != self.folder.read_json(SCHEMA_FILE):
             self.folder.write_json(SCHEMA_FILE, schema)
+        if emptied := [value for value, file in old_files.items() if file and self.folder.has(file)]:
+            self._blank(emptied)
+
+    def _claim_folder(self) -> None:
+        if not self.folder.has(SCHEMA_FILE):
+            if any(not name.startswith("_") for name in self.folder.names()):
+                raise FileExistsError(f"{self.folder.path} holds other data; choose another output folder.")
+            self.folder.write_json(SCHEMA_FILE, None)
+
+    def _blank(self, values: list[str]) -> None:
+        columns = [
+            (F.col("value") if field.name == self.divided_by else F.lit(None)).cast(field.dataType).alias(field.name)
+            for field in self._schema()
+        ]
+        self.folder.write_json(BLANKS_FILE, True)
+        self._write(self.spark.range(1).select(F.explode(F.lit(values)).alias("value")).select(*columns), ())

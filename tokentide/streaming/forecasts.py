@@ -10,10 +10,10 @@ from tokentide.functions.days import LONG_AGO, ONE_DAY, is_one_of, utc_day
 from tokentide.operators.buyers import price_alerts
 from tokentide.operators.evaluation import FORECAST_KEY, attach_actuals, is_usable, latest_forecasts
 from tokentide.operators.networks import Network, Training, fit_networks, train_networks
-from tokentide.operators.series import apply_scalers, days_since_first, fit_scalers
+from tokentide.operators.series import apply_scalers, days_since_first, fit_scalers, series_before
 from tokentide.operators.stored_models import score_with_pooled
 from tokentide.operators.trades import CONTRACT, CONTRACT_DAY, distinct_days, valid_trades
-from tokentide.plans.forecasting import forecast_rows, series_before
+from tokentide.plans.forecasting import forecast_rows
 from tokentide.plans.model_store import ModelStore
 from tokentide.session import cached
 from tokentide.sources.tables import Table
@@ -49,18 +49,18 @@ def retrained_forecasts(
 
     def process(batch: DataFrame, number: int) -> None:
         spark, closing = batch.sparkSession, close_days(batch, number, output)
-        store, current = ModelStore(spark, output, training), Table(spark, output, "current_forecasts", "version")
+        store, current = ModelStore(spark, output, training), Table(spark, output, "current_forecasts")
         if not closing and current.exists():
             return
         with cached(_updated_networks(closing, store, update_epochs)) as fitted:
-            store.save(fitted, closing.open_from, lambda: current.put(forecast_rows(fitted), "latest"))
+            store.save(fitted, closing.open_from, lambda: current.put(forecast_rows(fitted)))
 
     return each_batch(rows, output, process)
 
 
 def _updated_networks(closing: Closing, store: ModelStore, update_epochs: int) -> DataFrame:
     training = store.training
-    series = series_before(closing.medians.read().drop("batch"), closing.open_from, training)
+    series = series_before(closing.medians.read().drop("batch"), closing.open_from, training.features)
     if closing.first == LONG_AGO:
         return fit_networks(series, training)
     stored = store.load(closing.first).selectExpr("contract_id", "weights AS start_weights", "scalers AS old_scalers")
