@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.by_hand import DAY, JUNE, TODAY
 from tests.support import assert_same_rows, at, changed_copy, data_files, rows_of, settings, stop_at, write_tables
-from tokentide.operators.networks import Training
 from tokentide.operators.stored_models import score_with_own
-from tokentide.plans.forecasting import DailyForecast
+from tokentide.operators.training import Training
+from tokentide.plans.daily_forecast import DailyForecast
 from tokentide.queries import evaluation, forecasting, streams
 from tokentide.queries.common import load_daily, load_trades
 from tokentide.sources.tables import Table
@@ -292,6 +292,14 @@ def test_networks_on_a_stream_learn_on_or_rest(spark, awkward, output):
     assert weights["unlinked", open_day] == weights["unlinked", previous]
 
 
+def test_placeholder_dates_far_from_the_others_do_not_break_a_series(spark, tmp_path):
+    times = [at("1970-01-01"), *(at("2024-05-20") + n * DAY for n in range(14)), at("2099-12-31")]
+    trades = [(str(ts), "odd", "1", ts, 2.0 + ts.day % 3, "ann", at("2024-06-05")) for ts in times]
+    rows = forecasting.lstm_holdout_forecast(spark, write_tables(tmp_path, token_trades=trades)).collect()
+    assert sorted((row.day, row.n_train) for row in rows) == [(day, 12) for day in (*JUNE[:2], date(2099, 12, 31))]
+    assert all(0 < row.predicted < 8 for row in rows)
+
+
 @pytest.mark.parametrize("query", [forecasting.forecast_today_median, forecasting.activity_lstm_forecast])
 def test_forecasts_stay_finite_for_absurd_prices(spark, tmp_path, query):
     prices = {"tiny": [5e-324, 1e-300, 1e-300, 1e300], "huge": [1e307, 1.7e308, 1.7e308, 0.0]}

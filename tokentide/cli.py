@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tokentide.operators.networks import Training
+from tokentide.operators.training import Training
 from tokentide.queries import buyers, evaluation, features, forecasting, ingestion, prices, streams, tokens
 from tokentide.session import build_session
 

@@ -9,6 +9,7 @@ of networks of one shape at once, so that a task is not slowed by a Python loop
 - outputs and labels: (networks, examples)
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +28,8 @@ def initial_weights(n_features: int, hidden: int, seed: int) -> np.ndarray:
     needs fewer epochs and keeps contracts with only a handful of examples well behaved.
     """
     gates = np.random.default_rng(seed).uniform(-1.5, 1.5, (n_features + hidden + 1, 4 * hidden)) / np.sqrt(hidden)
-    kept, sign = np.linspace(0.15, 0.85, hidden), (-1.0) ** np.arange(hidden)
+    kept = np.linspace(0.15, 0.85, hidden)
+    sign = (-1.0) ** np.arange(hidden)
     gates[1:n_features] = gates[-1] = 0
     gates[-1, hidden : 2 * hidden] = np.log(kept / (1 - kept))
     gates[0, 2 * hidden : 3 * hidden] = sign / 2
@@ -39,19 +41,26 @@ def _per_network(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, *values.shape[-2:]).swapaxes(0, 1)
 
 
-def _forward(weights: np.ndarray, windows: np.ndarray, hidden: int):
+def _allocate(shapes: list[tuple[int, ...]], dtype: np.dtype) -> list[np.ndarray]:
+    """Arrays cut from one block. The allocator reuses that, while it would map separate ones afresh each epoch."""
+    sizes = [math.prod(shape) for shape in shapes]
+    parts = np.split(np.empty(sum(sizes), dtype), np.cumsum(sizes)[:-1])
+    return [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
+
+
+def _forward(weights: np.ndarray, windows: np.ndarray, hidden: int) -> tuple[np.ndarray, ...]:
     """The outputs, and each day's inputs (x, h, 1), gate activations, cell states and squashed cell states.
 
     Units come first in these arrays, so that every gate is one contiguous block of memory.
     """
     gates, readout, bias = _unpack(weights, hidden)
     days, networks, n_features, examples = windows.shape
-    inputs, active, cell, squashed = (
-        np.empty((*leading, networks, examples), weights.dtype)
-        for leading in [(days + 1, n_features + hidden + 1), (days, 4, hidden), (days + 1, hidden), (days, hidden)]
-    )
+    leading = [(days + 1, n_features + hidden + 1), (days, 4, hidden), (days + 1, hidden), (days, hidden)]
+    inputs, active, cell, squashed = _allocate([(*shape, networks, examples) for shape in leading], weights.dtype)
+    inputs[:-1, :n_features] = windows.swapaxes(1, 2)
+    inputs[:, -1] = 1
     state = inputs[:, n_features:-1]
-    inputs[:-1, :n_features], inputs[:, -1], state[0], cell[0] = windows.swapaxes(1, 2), 1, 0, 0
+    state[0] = cell[0] = 0
     # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2: one tanh serves all four gates and cannot overflow.
     halved = gates * np.repeat(np.array([0.5, 0.5, 1, 0.5], weights.dtype), hidden)
     matrix = np.ascontiguousarray(halved.swapaxes(1, 2))
@@ -73,7 +82,24 @@ def predict(weights: np.ndarray, windows: np.ndarray, hidden: int) -> np.ndarray
     return _forward(weights, windows, hidden)[0]
 
 
-def backpropagate(weights, windows, labels, shares, hidden: int, error_limit: float = np.inf):
+def predict_ahead(weights: np.ndarray, windows: np.ndarray, hidden: int, horizon: int) -> np.ndarray:
+    """Outputs for `horizon` days, on a last axis. Each becomes the next day's first feature; the others stay."""
+    outputs = [predict(weights, windows, hidden)]
+    while len(outputs) < horizon:
+        windows = np.concatenate([windows[1:], windows[-1:]])
+        windows[-1, :, 0] = outputs[-1]
+        outputs.append(predict(weights, windows, hidden))
+    return np.stack(outputs, axis=-1)
+
+
+def backpropagate(
+    weights: np.ndarray,
+    windows: np.ndarray,
+    labels: np.ndarray,
+    shares: np.ndarray | float,
+    hidden: int,
+    error_limit: float = np.inf,
+) -> tuple[np.ndarray, np.ndarray]:
     """Errors, and the gradient of the squared errors summed with the weights `shares`.
 
     A finite `error_limit` gives Huber's loss instead: larger errors pull no harder than that.
@@ -82,7 +108,9 @@ def backpropagate(weights, windows, labels, shares, hidden: int, error_limit: fl
     outputs, inputs, active, cell, squashed = _forward(weights, windows, hidden)
     errors = outputs - labels
     d_output = 2 * shares * np.clip(errors, -error_limit, error_limit)
-    d_gates, d_cell, d_active = np.zeros_like(gates), np.zeros_like(cell[0]), np.empty_like(active[0])
+    d_gates = np.zeros_like(gates)
+    d_cell = np.zeros_like(cell[0])
+    d_active = np.empty_like(active[0])
     d_state = np.multiply(readout.T[..., None], d_output, out=np.empty_like(d_cell))
     d_admit, d_keep, d_candidate, d_emit = d_active
     for day in reversed(range(len(windows))):

@@ -28,7 +28,8 @@ class ChangingGroups:
 
     def __init__(self, members: pa.ListArray):
         value, start, stop = members.flatten().flatten()
-        group, value = pc.list_parent_indices(members).to_numpy(), value.to_numpy()
+        group = pc.list_parent_indices(members).to_numpy()
+        value = value.to_numpy()
         ascending = np.lexsort((value, group))
         self._values = value[ascending]
         self._first = _totals(members.value_lengths().to_numpy())
@@ -50,7 +51,8 @@ class ChangingGroups:
     def changes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Group, step and number of values present, for every step at which a group changes."""
         moments = self._moments[np.diff(self._moments, prepend=-1) > 0]
-        group, step = moments >> STEP_BITS, moments % 2**STEP_BITS - STEP_OFFSET
+        group = moments >> STEP_BITS
+        step = moments % 2**STEP_BITS - STEP_OFFSET
         first, end = self._changes_through(group, step)
         present = _totals(self._signs)
         return group, step, present[end] - present[first]
@@ -63,15 +65,20 @@ class ChangingGroups:
         the values stay for.
         """
         first, end = self._changes_through(group, step)
-        places, signs, found = self._places, self._signs, np.zeros_like(rank)
+        places = self._places
+        signs = self._signs
+        found = np.zeros_like(rank)
         for bit in reversed(range(int(places.max(initial=0)).bit_length())):
             is_low = places & (1 << bit) == 0
-            lows, present = _totals(is_low), _totals(signs * is_low)
+            lows = _totals(is_low)
+            present = _totals(signs * is_low)
             below = present[end] - present[first]
             high = rank >= below
-            rank, found = rank - below * high, found + (high << bit)
+            rank = rank - below * high
+            found = found + (high << bit)
             first = np.where(high, lows[-1] + first - lows[first], lows[first])
             end = np.where(high, lows[-1] + end - lows[end], lows[end])
             regrouped = np.concatenate([np.flatnonzero(is_low), np.flatnonzero(~is_low)])
-            places, signs = places[regrouped], signs[regrouped]
+            places = places[regrouped]
+            signs = signs[regrouped]
         return self._values[self._first[group] + found]

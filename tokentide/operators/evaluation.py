@@ -76,7 +76,8 @@ def metrics_beside_naive(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
 def skill_against_naive(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     """How much of the error of repeating the last known median each model removes, on the same days."""
     with_naive = daily.withColumn("naive", F.lag("median_price").over(day_by_day()))
-    model_mae, naive_mae = F.avg(miss()), F.avg(miss("naive"))
+    model_mae = F.avg(miss())
+    naive_mae = F.avg(miss("naive"))
     return attach_actuals(forecasts, with_naive).where("naive IS NOT NULL").groupBy(*FORECASTER).agg(
         F.count("*").alias("n_days"),
         model_mae.alias("model_mae"),
@@ -129,7 +130,8 @@ def error_drift(
 ) -> DataFrame:
     """Flag models whose mean miss in the days before `today` is over `factor` times that of the period before."""
     age = F.datediff(F.lit(today), "target_day")
-    recent, base = F.when(age <= recent_days, miss()), F.when(age > recent_days, miss())
+    recent = F.when(age <= recent_days, miss())
+    base = F.when(age > recent_days, miss())
     has_drifted = (F.least(F.count(recent), F.count(base)) >= min_days) & (F.avg(recent) > factor * F.avg(base))
     return scored.where(F.isnotnull("actual") & age.between(1, recent_days + base_days)).groupBy(*FORECASTER).agg(
         F.count(recent).alias("n_recent"),

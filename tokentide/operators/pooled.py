@@ -4,7 +4,7 @@ Each epoch is one Spark job. Tasks compute the gradient of their own examples, t
 and one Adam step follows. Only weights and gradients ever leave the executors.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tokentide.functions import lstm
 from tokentide.functions.windows import SeriesBatch, examples_at_once
-from tokentide.operators.networks import Training
+from tokentide.operators.training import Training
 from tokentide.session import busy_tasks
 
-# With more partitions than this, their gradients are added up on the cluster before they are collected.
+# Series lie in `busy_tasks` partitions. Beyond this many, their gradients are added up on the cluster.
 MAX_COLLECTED_GRADIENTS = 256
 
 
@@ -30,23 +30,26 @@ class Epoch:
     loss: float
 
 
-def train_pooled(scaled: DataFrame, training: Training, adam: lstm.Adam) -> Iterator[Epoch]:
-    """Train on from `adam`, reporting every epoch from its own through the last; none without examples.
+def train_pooled(
+    scaled: DataFrame, training: Training, adam: lstm.Adam, on_epoch: Callable[[Epoch], None]
+) -> Epoch | None:
+    """Train on from `adam` and return the last epoch, or None if there are no examples.
 
-    The scaled series are read once per epoch, so they should be cached.
+    Every epoch, starting with that of `adam` itself, is also handed to `on_epoch`. The scaled series
+    are read once per epoch, so they should be cached.
     """
     examples = scaled.select("first_day", "cutoff", "inputs", "labels")
-    is_wide = busy_tasks(scaled) > MAX_COLLECTED_GRADIENTS
-    if not is_wide:
-        examples = examples.coalesce(MAX_COLLECTED_GRADIENTS)
+    add_up = _add_on_cluster if busy_tasks(scaled) > MAX_COLLECTED_GRADIENTS else _add_collected
+    epoch = None
     while adam.steps <= training.epochs:
-        sums = _partial_sums(examples, training, adam.weights)
-        totals = _add_on_cluster(sums) if is_wide else np.sum([row.sums for row in sums.collect()], axis=0)
+        totals = add_up(_partial_sums(examples, training, adam.weights))
         if not np.any(totals):
-            return
+            break
         n_train, squared_error, gradient = totals[0], totals[1], totals[2:]
-        yield Epoch(adam, int(n_train), float(squared_error / n_train))
+        epoch = Epoch(adam, int(n_train), float(squared_error / n_train))
+        on_epoch(epoch)
         adam = adam.step(gradient / n_train, training.rate(adam.steps / training.epochs))
+    return epoch
 
 
 def _partial_sums(examples: DataFrame, training: Training, weights: np.ndarray) -> DataFrame:
@@ -70,6 +73,10 @@ def _partial_sums(examples: DataFrame, training: Training, weights: np.ndarray)
     return examples.mapInArrow(add_up, "sums array<double>")
 
 
+def _add_collected(sums: DataFrame) -> np.ndarray:
+    return np.sum([row.sums for row in sums.collect()], axis=0)
+
+
 def _add_on_cluster(sums: DataFrame) -> np.ndarray:
     totals = sums.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col"))
     return np.array([total for _, total in sorted(totals.collect())])

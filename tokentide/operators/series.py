@@ -104,6 +104,12 @@ def value_on(values: str, day: Column | str, days_before: int = 0) -> Column:
     return F.get(values, days_since_first(day) - days_before)
 
 
+def traded_between(first: Column, end: Column | None = None) -> Column:
+    """Whether a series has a trading day from index `first` on and, if given, before index `end`."""
+    length = F.greatest((F.size("median_price") if end is None else end) - first, F.lit(0))
+    return F.isnotnull(F.array_max(F.slice("median_price", first + 1, length)))
+
+
 def fit_scalers(series: DataFrame, features: Sequence[str] = PRICE_ONLY, method: str = MIN_MAX) -> DataFrame:
     """Add `scalers`: each feature's `center` and `spread`, from the days before the cutoff alone.
 

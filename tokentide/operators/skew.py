@@ -70,7 +70,8 @@ def by_group_size(
     large_groups = find_large_groups(rows if sized_by is None else sized_by, keys)
     if large_groups is None:
         return small(rows)
-    marked, fits = _with_pieces(rows, keys, large_groups), F.col("_pieces") == 1
+    marked = _with_pieces(rows, keys, large_groups)
+    fits = F.col("_pieces") == 1
     return small(marked.where(fits).drop("_pieces")).unionByName(large(marked.where(~fits).drop("_pieces")))
 
 
@@ -108,7 +109,8 @@ def lookup_join(
     if large_groups is None:
         return facts.join(lookup, list(keys), how)
     salts = F.when(F.col("_pieces") > 1, F.col("_pieces") * SALTS_PER_PIECE).otherwise(1)
-    one_salt, every_salt = F.pmod(F.spark_partition_id(), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    one_salt = F.pmod(F.spark_partition_id(), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     facts = _with_pieces(facts, keys, large_groups).withColumn("_salt", one_salt).drop("_pieces")
     lookup = _with_pieces(lookup, keys, large_groups).withColumn("_salt", every_salt).drop("_pieces")
     return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")

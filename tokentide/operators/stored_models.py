@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokentide.functions.numeric import is_finite
-from tokentide.operators.networks import Network, Training, predict_medians
+from tokentide.operators.scoring import Network, predict_medians
 from tokentide.operators.series import MIN_MAX, PRICE_AND_COUNT, PRICE_ONLY, at_cutoffs, pack_series, scale
 from tokentide.operators.trades import CONTRACT
+from tokentide.operators.training import Training
+from tokentide.session import few_rows
 
 # How networks that are exchanged as stored models are trained: min-max scaled, on the plain squared error.
 EXCHANGE_TRAINING = Training(scaling=MIN_MAX, error_limit=np.inf, prior=0.0, epochs=40)
@@ -71,7 +73,7 @@ def pooled_network(models: DataFrame, features: Sequence[str], day: date | None
     row = candidates.orderBy(F.desc("cutoff"), F.desc("model_id")).first()
     if row is None:
         return None
-    return Network(row.model_id, row.cutoff, row.lookback, row.hidden_units, tuple(features), np.array(row.weights))
+    return Network(row.cutoff, row.lookback, row.hidden_units, tuple(features), np.array(row.weights), row.model_id)
 
 
 def score_with_pooled(
@@ -80,7 +82,7 @@ def score_with_pooled(
     """Forecasts for the days `first` through `last`, for every contract that traded before the cutoff."""
     schema = "contract_id string, horizon int, day date, model_id bigint, predicted double"
     if network is None or first > last:
-        return daily.sparkSession.createDataFrame([], schema)
+        return few_rows(daily.sparkSession, [], schema)
     series = at_cutoffs(pack_series(daily, network.features, last), [network.cutoff])
     forecasts = predict_medians(scale(series, network.features), F.lit(first), F.lit(last), network, horizon)
     model_id = F.lit(network.model_id).cast("long").alias("model_id")

@@ -1,4 +1,4 @@
-"""Jobs that test the networks on days they have not seen."""
+"""Jobs that test the contracts' own networks on days they have not seen."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tokentide.functions.days import ONE_DAY
 from tokentide.operators.baselines import simple_forecasts
 from tokentide.operators.evaluation import metrics_beside_naive, miss, with_error
-from tokentide.operators.networks import Training, beside_actuals, fit_networks, forecast_cutoff_day, predict_medians
 from tokentide.operators.quantiles import exact_quantiles
-from tokentide.operators.series import days_since_first, series_around, series_at_cutoffs, value_on
+from tokentide.operators.scoring import forecast_cutoff_day, forecast_held_out_days
+from tokentide.operators.series import days_since_first, series_around, series_at_cutoffs, traded_between, value_on
 from tokentide.operators.skew import reusable
 from tokentide.operators.trades import history_before
+from tokentide.operators.training import Training, fit_networks
 from tokentide.plans.model_store import ModelStore, model_rows
 from tokentide.session import cached
 from tokentide.sources.tables import Table
@@ -29,16 +30,13 @@ def backtest(trades: DataFrame, cutoffs: Sequence[date], output: str, training:
 
     Writes and returns `backtest_forecasts`; `backtest_metrics` sums them up per cutoff and model.
     """
-    spark = trades.sparkSession
-    forecasts = forecast_cutoff_day(fit_networks(series_at_cutoffs(trades, cutoffs, training.features), training))
-    actual = value_on("median_price", "cutoff").alias("actual")
-    scored = forecasts.select("contract_id", "cutoff", "model", "n_train", "last_median", "predicted", actual)
-    table = Table(spark, output, "backtest_forecasts", "cutoff")
-    table.replace(with_error(scored), cutoffs)
-    stored = table.get(*cutoffs)
-    metrics = metrics_beside_naive(stored, ["cutoff", "model"])
-    Table(spark, output, "backtest_metrics", "cutoff").replace(metrics, cutoffs)
-    return stored
+    forecasts = Table(trades.sparkSession, output, "backtest_forecasts", "cutoff")
+    metrics = Table(trades.sparkSession, output, "backtest_metrics", "cutoff")
+    replayed = _replay(series_at_cutoffs(trades, cutoffs, training.features), training)
+    scored = replayed.select("contract_id", "cutoff", "model", "n_train", "last_median", "predicted", "actual")
+    forecasts.replace(with_error(scored), cutoffs)
+    metrics.replace(metrics_beside_naive(forecasts.get(*cutoffs), ["cutoff", "model"]), cutoffs)
+    return forecasts.get(*cutoffs)
 
 
 def scoreboard(trades: DataFrame, cutoffs: Sequence[date], output: str, training: Training = Training()) -> DataFrame:
@@ -46,35 +44,38 @@ def scoreboard(trades: DataFrame, cutoffs: Sequence[date], output: str, training
 
     Contracts trade at very different price levels, so misses are taken relative to the actual median,
     and quantiles of them are reported because single mispriced days would swamp a mean. Only contracts
-    with a positive median on the day can be scored, and only those are trained. Writes `scoreboard`.
+    with a positive median on the day can be scored. Writes and returns `scoreboard`.
     """
-    table, keys = Table(trades.sparkSession, output, "scoreboard", "cutoff"), ["cutoff", "method"]
-    actual = value_on("median_price", "cutoff")
-    with cached(series_at_cutoffs(trades, cutoffs, training.features).where(actual > 0)) as series:
-        learned = forecast_cutoff_day(fit_networks(series, training))
-        learned = learned.withColumns({"method": F.lit("lstm"), "actual": actual})
+    table = Table(trades.sparkSession, output, "scoreboard", "cutoff")
+    scorable = series_at_cutoffs(trades, cutoffs, training.features).where(value_on("median_price", "cutoff") > 0)
+    with cached(scorable) as series:
+        learned = _replay(series, training).withColumn("method", F.lit("lstm"))
         simple = simple_forecasts(series).withColumnRenamed("baseline", "method")
-        columns = [*keys, "contract_id", (miss() / F.col("actual")).alias("miss")]
+        columns = ["cutoff", "method", "contract_id", (miss() / F.col("actual")).alias("miss")]
         misses = reusable(learned.select(*columns).union(simple.select(*columns)), "misses")
-        table.replace(exact_quantiles(misses, keys, "miss", MISS_QUANTILES, "n_contracts"), cutoffs)
+        table.replace(exact_quantiles(misses, ["cutoff", "method"], "miss", MISS_QUANTILES, "n_contracts"), cutoffs)
     return table.get(*cutoffs)
 
 
+def _replay(series: DataFrame, training: Training) -> DataFrame:
+    return forecast_cutoff_day(fit_networks(series, training)).withColumn("actual", value_on("median_price", "cutoff"))
+
+
 def holdout_test(trades: DataFrame, cutoff: date, output: str, training: Training = Training()) -> DataFrame:
     """Train each contract's network once, before `cutoff`, and forecast every later trading day with it.
 
     Writes the models and scalers, `holdout_forecasts` (returned) and `holdout_metrics` per contract.
     """
     spark = trades.sparkSession
-    series = series_around(trades, cutoff, training.features)
-    forecasts, metrics = (Table(spark, output, name, "cutoff") for name in ("holdout_forecasts", "holdout_metrics"))
-    with cached(fit_networks(series, training)) as fitted:
+    forecasts = Table(spark, output, "holdout_forecasts", "cutoff")
+    metrics = Table(spark, output, "holdout_metrics", "cutoff")
+    with cached(fit_networks(series_around(trades, cutoff, training.features), training)) as fitted:
 
         def test() -> None:
-            forecasts.put(beside_actuals(predict_medians(fitted, F.col("cutoff"))).select(*HOLDOUT_COLUMNS), cutoff)
+            forecasts.put(forecast_held_out_days(fitted).select(*HOLDOUT_COLUMNS), cutoff)
             metrics.put(metrics_beside_naive(forecasts.get(cutoff), ["contract_id"]), cutoff)
 
-        ModelStore(spark, output, training).save(fitted, cutoff, test)
+        ModelStore(spark, output).save(fitted, cutoff, test)
     return forecasts.get(cutoff).drop("cutoff")
 
 
@@ -86,24 +87,31 @@ def search_parameters(
     Candidates differ in lookback and size; ties go to the smaller. Only contracts on which all of
     them can be trained and validated take part. Writes `search_results` (returned) and `chosen_models`.
     """
-    if len({(training.lookback, training.hidden_units) for training in candidates}) < max(len(candidates), 1):
+    shapes = {(training.lookback, training.hidden_units) for training in candidates}
+    if not candidates or len(shapes) < len(candidates):
         raise ValueError("Give at least one candidate, and no two with the same lookback and hidden_units.")
-    spark = trades.sparkSession
-    longest = max(candidates, key=lambda training: training.lookback)
-    series = series_around(history_before(trades, last_day + ONE_DAY), cutoff, longest.features)
-    known_days = days_since_first("cutoff")
-    examples = F.slice("median_price", longest.lookback + 1, F.greatest(known_days - longest.lookback, F.lit(0)))
-    eligible = series.where(F.isnotnull(F.array_max(examples)) & (F.size("median_price") > known_days))
-    results = Table(spark, output, "search_results", "cutoff")
-
-    with cached(reduce(DataFrame.unionByName, [fit_networks(eligible, training) for training in candidates])) as fitted:
-        errors = beside_actuals(predict_medians(fitted, F.col("cutoff"))).groupBy(*CANDIDATE, "n_train").agg(
-            F.count("*").alias("n_valid"),
-            F.avg(miss("last_median")).alias("naive_mae"),
-            F.avg(miss()).alias("valid_mae"),
-        )
-        best_first = Window.partitionBy("contract_id").orderBy("valid_mae", "lookback", "hidden_units")
-        results.put(errors.withColumn("chosen", F.row_number().over(best_first) == 1), cutoff)
-        chosen = fitted.join(results.get(cutoff).where("chosen").select(*CANDIDATE, "valid_mae"), CANDIDATE)
-        Table(spark, output, "chosen_models", "cutoff").put(model_rows(chosen, longest, "scalers", "valid_mae"), cutoff)
+    results = Table(trades.sparkSession, output, "search_results", "cutoff")
+    chosen_models = Table(trades.sparkSession, output, "chosen_models", "cutoff")
+
+    features = sorted({feature for training in candidates for feature in training.features})
+    longest = F.lit(max(training.lookback for training in candidates))
+    series = series_around(history_before(trades, last_day + ONE_DAY), cutoff, features)
+    split = days_since_first("cutoff")
+    eligible = series.where(traded_between(longest, split) & traded_between(split))
+
+    trained = [fit_networks(eligible, training) for training in candidates]
+    with cached(reduce(DataFrame.unionByName, trained)) as fitted:
+        results.put(_validation_errors(fitted), cutoff)
+        winners = results.get(cutoff).where("chosen").select(*CANDIDATE, "valid_mae")
+        chosen_models.put(model_rows(fitted.join(winners, CANDIDATE), "scalers", "valid_mae"), cutoff)
     return results.get(cutoff).drop("cutoff")
+
+
+def _validation_errors(fitted: DataFrame) -> DataFrame:
+    errors = forecast_held_out_days(fitted).groupBy(*CANDIDATE, "n_train").agg(
+        F.count("*").alias("n_valid"),
+        F.avg(miss("last_median")).alias("naive_mae"),
+        F.avg(miss()).alias("valid_mae"),
+    )
+    best_first = Window.partitionBy("contract_id").orderBy("valid_mae", "lookback", "hidden_units")
+    return errors.withColumn("chosen", F.row_number().over(best_first) == 1)

@@ -15,7 +15,8 @@ def upsert_forecasts(delivery: DataFrame, output: str, load: str) -> Table:
     The last issued forecast wins whenever it is delivered, so loads may come in any order or twice.
     Only the target days that the load mentions are rewritten.
     """
-    spark, load = delivery.sparkSession, checked_load_name(load)
+    spark = delivery.sparkSession
+    load = checked_load_name(load)
     current = Table(spark, output, "current_forecasts", "target_day")
 
     def merge() -> None:

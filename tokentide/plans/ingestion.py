@@ -35,9 +35,11 @@ def ingest_text_export(raw: DataFrame, columns: Mapping[str, str], output: str,
     Writes `trades`, divided by load and day, and `rejected_rows`. A trade that an earlier row or
     another load already holds is a 'duplicate'. Returns each `row_id`'s outcome, as read back.
     """
-    spark, load = raw.sparkSession, checked_load_name(load)
+    spark = raw.sparkSession
+    load = checked_load_name(load)
     loads = Folder(spark, f"{output}/trades")
-    trades, rejected = Table(spark, loads.path, f"load={load}", "day"), Table(spark, output, "rejected_rows", "load")
+    trades = Table(spark, loads.path, f"load={load}", "day")
+    rejected = Table(spark, output, "rejected_rows", "load")
     valid = normalize_trades(raw, columns, ["row_id"]).where("fault IS NULL")
     new = valid.groupBy(*HISTORY_COLUMNS).agg(F.min("row_id").alias("row_id"))
     if other_loads := [f"{loads.path}/{name}" for name in loads.names() if name != f"load={load}"]:
@@ -59,8 +61,10 @@ def ingest_csv(lines: DataFrame, output: str, load: str) -> DataFrame:
 
     Broken records go to `rejected_lines` with their file name; headers and blank lines are skipped.
     """
-    spark, load = lines.sparkSession, checked_load_name(load)
-    trades, rejected = Table(spark, output, "csv_trades", "load"), Table(spark, output, "rejected_lines", "load")
+    spark = lines.sparkSession
+    load = checked_load_name(load)
+    trades = Table(spark, output, "csv_trades", "load")
+    rejected = Table(spark, output, "rejected_lines", "load")
     parsed = parse_csv_lines(lines.select("file_name", "line_text"))
     with cached(parsed.withColumn("line_text", F.when(F.isnotnull("fault"), F.col("line_text")))) as records:
         faulty = records.where("fault IS NOT NULL").selectExpr("file_name", "line_text", "fault AS reason")
@@ -86,8 +90,10 @@ def ingest_json(messages: DataFrame, output: str, load: str) -> DataFrame:
 
     Returns every message's status and values, as read back.
     """
-    spark, load = messages.sparkSession, checked_load_name(load)
-    trades, rejected = Table(spark, output, "json_trades", "load"), Table(spark, output, "rejected_payloads", "load")
+    spark = messages.sparkSession
+    load = checked_load_name(load)
+    trades = Table(spark, output, "json_trades", "load")
+    rejected = Table(spark, output, "rejected_payloads", "load")
     with cached(judged_messages(messages.select("message_id", "payload"))) as judged:
         side_by_side(
             spark,
@@ -116,7 +122,8 @@ def merge_export(raw: DataFrame, columns: Mapping[str, str], output: str, load:
     Only days that gain, change or lose a trade are rewritten; invalid rows go to `rejected_export_rows`.
     Returns the whole history, with the `change` that this load made to each trade.
     """
-    spark, load = raw.sparkSession, checked_load_name(load)
+    spark = raw.sparkSession
+    load = checked_load_name(load)
     history = history_table(spark, output)
     if not history.recover():
         raise FileNotFoundError(f"There is no trade history to merge into below {output}.")

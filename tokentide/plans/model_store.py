@@ -1,48 +1,50 @@
 """Where trained networks and their scalers are kept, each under the cutoff it was trained at."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokentide.operators.networks import Training
 from tokentide.operators.series import scaler_rows
 from tokentide.operators.trades import CONTRACT
 from tokentide.session import side_by_side
 from tokentide.sources.tables import Table
 
-MODEL_SHAPE = ["contract_id", "cutoff", "lookback", "hidden_units", "features"]
+MODEL_IDENTITY = ["contract_id", "cutoff", "lookback", "hidden_units", "features", "scaling"]
 
 
-def model_rows(fitted: DataFrame, training: Training, *extra: str) -> DataFrame:
+def model_rows(networks: DataFrame, *extra: str) -> DataFrame:
     """Trained networks in the layout of the stored models, with an id that is the same on every run."""
-    model_id = F.shiftrightunsigned(F.xxhash64(*MODEL_SHAPE), 1).alias("model_id")
-    scaling = F.lit(training.scaling).alias("scaling")
-    trained = fitted.where("weights IS NOT NULL")
-    return trained.select(model_id, *MODEL_SHAPE, "weights", scaling, "n_train", "train_loss", *extra)
+    model_id = F.shiftrightunsigned(F.xxhash64(*MODEL_IDENTITY), 1).alias("model_id")
+    trained = networks.where("weights IS NOT NULL")
+    return trained.select(model_id, *MODEL_IDENTITY, "weights", "n_train", "train_loss", *extra)
 
 
 class ModelStore:
     """The tables `models` and `scalers` below an output folder."""
 
-    def __init__(self, spark: SparkSession, output: str, training: Training):
-        self.training = training
+    def __init__(self, spark: SparkSession, output: str):
         self.models = Table(spark, output, "models", "cutoff")
         self.scalers = Table(spark, output, "scalers", "cutoff")
 
-    def save(self, fitted: DataFrame, cutoff: date, *meanwhile: Callable[[], object]) -> None:
-        """Replace this cutoff's models and scalers, keeping the others, while other actions run alongside."""
+    def save(
+        self, fitted: DataFrame, cutoff: date, *meanwhile: Callable[[], object], pooled: DataFrame | None = None
+    ) -> None:
+        """Replace this cutoff's scalers and models, keeping the others, while the actions `meanwhile` run.
+
+        The models are the series' own, unless a `pooled` one that serves them all is given.
+        """
         side_by_side(
             fitted.sparkSession,
-            lambda: self.models.put(model_rows(fitted, self.training), cutoff),
+            lambda: self.models.put(model_rows(fitted if pooled is None else pooled), cutoff),
             lambda: self.scalers.put(scaler_rows(fitted), cutoff),
             *meanwhile,
         )
 
-    def load(self, cutoff: date) -> DataFrame:
-        """The models stored under `cutoff`, each with its `scalers` in the order of its features."""
+    def load(self, cutoff: date, features: Sequence[str]) -> DataFrame:
+        """The contracts' models stored under `cutoff`, each with its `scalers` in the order of `features`."""
         by_feature = F.map_from_entries(F.collect_list(F.struct("feature", F.struct("feature", "center", "spread"))))
-        in_input_order = F.array(*[by_feature[feature] for feature in self.training.features])
+        in_input_order = F.array(*[by_feature[feature] for feature in features])
         scalers = self.scalers.get(cutoff).groupBy("contract_id").agg(in_input_order.alias("scalers"))
         return self.models.get(cutoff).join(scalers, CONTRACT)

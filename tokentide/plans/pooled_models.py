@@ -1,42 +1,35 @@
 """Jobs that fit one model across all contracts, so that thin contracts learn from the others."""
 
-from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tokentide.functions.lstm import Adam
 from tokentide.operators.baselines import fit_linear
-from tokentide.operators.networks import Network, Training, beside_actuals, predict_medians
 from tokentide.operators.pooled import Epoch, train_pooled
-from tokentide.operators.series import (
-    build_sequences,
-    daily_inputs,
-    scale,
-    scaler_rows,
-    series_around,
-    series_before,
-    value_on,
-)
+from tokentide.operators.scoring import Network, forecast_held_out_days
+from tokentide.operators.series import build_sequences, scale, series_around, value_on
 from tokentide.operators.stored_models import EXCHANGE_TRAINING
 from tokentide.operators.trades import history_before
+from tokentide.operators.training import Training, with_shape
 from tokentide.plans.backtesting import HOLDOUT_COLUMNS
-from tokentide.plans.model_store import ModelStore, model_rows
-from tokentide.session import cached, side_by_side
+from tokentide.plans.model_store import ModelStore
+from tokentide.session import cached, few_rows, side_by_side
 from tokentide.sources.files import Folder
 from tokentide.sources.tables import Table
 
+LOSS_CURVE = "epoch int, n_train bigint, loss double"
+
 
 class TrainingLog:
     """One JSON file per epoch below `training_log`, with the loss and all that is needed to resume."""
 
     def __init__(self, spark: SparkSession, output: str, run: str):
-        self._folder = Folder(spark, f"{output}/training_log/{run}")
+        self._spark = spark
+        self._folder = Folder(spark, Folder(spark, output).make(f"training_log/{run}"))
 
     def append(self, epoch: Epoch) -> None:
         adam = epoch.adam
@@ -44,37 +37,21 @@ class TrainingLog:
         record = {"epoch": adam.steps, "n_train": epoch.n_train, "loss": epoch.loss, **state}
         self._folder.write_json(f"epoch-{adam.steps:05}.json", record)
 
-    def epochs(self) -> list[Epoch]:
-        """The epochs saved so far, from the first up to any that is missing or cut short."""
-        saved = []
-        while record := self._folder.read_json(f"epoch-{len(saved):05}.json"):
-            adam = Adam(*(np.array(record[name]) for name in ("weights", "mean", "square")), record["epoch"])
-            saved.append(Epoch(adam, record["n_train"], record["loss"]))
-        return saved
-
-
-def _few_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """Like `createDataFrame`, but through Arrow, which needs no Python workers to read the rows."""
-    names = StructType.fromDDL(schema).names
-    return spark.createDataFrame(pa.table({name: [row[i] for row in rows] for i, name in enumerate(names)}), schema)
-
-
-def _save(scaled: DataFrame, last: Epoch, cutoff: date, store: ModelStore, *meanwhile: Callable[[], object]) -> None:
-    """Store the pooled model, whose `contract_id` is null, and each contract's scalers."""
-    training = store.training
-    shape = (None, cutoff, training.lookback, training.hidden_units, list(training.features))
-    model = _few_rows(
-        scaled.sparkSession,
-        [(*shape, last.adam.weights, last.n_train, last.loss)],
-        """contract_id string, cutoff date, lookback int, hidden_units int, features array<string>,
-        weights array<double>, n_train bigint, train_loss double""",
-    )
-    side_by_side(
-        scaled.sparkSession,
-        lambda: store.models.put(model_rows(model, training), cutoff),
-        lambda: store.scalers.put(scaler_rows(scaled), cutoff),
-        *meanwhile,
-    )
+    def latest(self, epochs: int) -> Adam | None:
+        """The optimiser at the last complete epoch that was saved, up to epoch `epochs`."""
+        for epoch in range(epochs, -1, -1):
+            if record := self._folder.read_json(f"epoch-{epoch:05}.json"):
+                return Adam(np.array(record["weights"]), np.array(record["mean"]), np.array(record["square"]), epoch)
+        return None
+
+    def losses(self) -> DataFrame:
+        return self._spark.read.schema(LOSS_CURVE).json(self._folder.path)
+
+
+def _pooled_model(spark: SparkSession, last: Epoch, cutoff: date, training: Training) -> DataFrame:
+    """The network after its last epoch as one row. A null `contract_id` marks it as serving all contracts."""
+    schema = "contract_id string, cutoff date, weights array<double>, n_train bigint, train_loss double"
+    return with_shape(few_rows(spark, [(None, cutoff, last.adam.weights, last.n_train, last.loss)], schema), training)
 
 
 def pooled_holdout_test(trades: DataFrame, cutoff: date, output: str, training: Training) -> DataFrame:
@@ -83,19 +60,22 @@ def pooled_holdout_test(trades: DataFrame, cutoff: date, output: str, training:
     Writes the model, each contract's scalers, the loss of every epoch and `holdout_forecasts` (returned).
     """
     spark = trades.sparkSession
+    log = TrainingLog(spark, output, f"{cutoff}-fresh")
+    forecasts = Table(spark, output, "holdout_forecasts", "cutoff")
     series = series_around(trades, cutoff, training.features)
-    log, forecasts = TrainingLog(spark, output, f"{cutoff}-fresh"), Table(spark, output, "holdout_forecasts", "cutoff")
     with cached(scale(series, training.features, training.scaling)) as scaled:
-        last = None
-        for last in train_pooled(scaled, training, Adam.start(training.initial_weights())):
-            log.append(last)
+        last = train_pooled(scaled, training, Adam.start(training.initial_weights()), log.append)
         if last is None:
             schema = "contract_id string, day date, n_train bigint, last_median double, actual double, predicted double"
-            return spark.createDataFrame([], schema)
-        network = Network(0, cutoff, training.lookback, training.hidden_units, training.features, last.adam.weights)
-        tested = beside_actuals(predict_medians(scaled, F.col("cutoff"), network=network))
-        tested = tested.withColumn("n_train", F.lit(last.n_train).cast("long")).select(*HOLDOUT_COLUMNS)
-        _save(scaled, last, cutoff, ModelStore(spark, output, training), lambda: forecasts.put(tested, cutoff))
+            return few_rows(spark, [], schema)
+        network = Network(cutoff, training.lookback, training.hidden_units, training.features, last.adam.weights)
+        tested = forecast_held_out_days(scaled, network).withColumn("n_train", F.lit(last.n_train).cast("long"))
+        ModelStore(spark, output).save(
+            scaled,
+            cutoff,
+            lambda: forecasts.put(tested.select(*HOLDOUT_COLUMNS), cutoff),
+            pooled=_pooled_model(spark, last, cutoff, training),
+        )
     return forecasts.get(cutoff).drop("cutoff")
 
 
@@ -107,41 +87,31 @@ def continue_training(
     Progress is saved after every epoch, and a stopped run picks up from there. The new model and
     its scalers are written under `cutoff`; the old model stays where it is. Returns the loss curve.
     """
-    done = [] if network is None else _train_further(trades, network, cutoff, output, epochs, learning_rate)
-    curve = [(epoch.adam.steps, epoch.n_train, epoch.loss) for epoch in done]
-    return _few_rows(trades.sparkSession, curve, "epoch int, n_train bigint, loss double")
-
-
-def _train_further(
-    trades: DataFrame, network: Network, cutoff: date, output: str, epochs: int, learning_rate: float
-) -> list[Epoch]:
     spark = trades.sparkSession
+    if network is None:
+        return few_rows(spark, [], LOSS_CURVE)
     shape = {"features": network.features, "lookback": network.lookback, "hidden_units": network.hidden_units}
     training = replace(EXCHANGE_TRAINING, **shape, epochs=epochs, learning_rate=learning_rate, anneal=False)
     log = TrainingLog(spark, output, f"{cutoff}-from-{network.model_id}-rate-{learning_rate}")
-    series = series_before(daily_inputs(history_before(trades, cutoff), training.features), cutoff, training.features)
-    done = log.epochs()[: epochs + 1]
+    series = series_around(history_before(trades, cutoff), cutoff, training.features)
     with cached(scale(series, training.features, training.scaling)) as scaled:
-        # The last saved epoch is evaluated again, because the next step needs its gradient.
-        for epoch in train_pooled(scaled, training, done.pop().adam if done else Adam.start(network.weights)):
-            log.append(epoch)
-            done.append(epoch)
-        if done:
-            _save(scaled, done[-1], cutoff, ModelStore(spark, output, training))
-    return done
+        if last := train_pooled(scaled, training, log.latest(epochs) or Adam.start(network.weights), log.append):
+            ModelStore(spark, output).save(scaled, cutoff, pooled=_pooled_model(spark, last, cutoff, training))
+    return log.losses().where(F.col("epoch") <= epochs)
 
 
 def linear_holdout_test(trades: DataFrame, cutoff: date, output: str, lookback: int = 7) -> DataFrame:
     """Fit one autoregression on all contracts' examples before `cutoff` and forecast the later ones.
 
-    Writes `linear_model` and `linear_forecasts` (returned).
+    Writes `linear_model` and `linear_forecasts` (returned); both are empty without examples to fit.
     """
     spark = trades.sparkSession
-    models, forecasts = (Table(spark, output, name, "cutoff") for name in ("linear_model", "linear_forecasts"))
+    models = Table(spark, output, "linear_model", "cutoff")
+    forecasts = Table(spark, output, "linear_forecasts", "cutoff")
     with cached(scale(series_around(trades, cutoff))) as scaled:
         examples = build_sequences(scaled, lookback).where("y IS NOT NULL")
         model = fit_linear(examples.where("day < cutoff"), lookback)
-        fitted = _few_rows(
+        fitted = few_rows(
             spark,
             [(model.n_train, model.intercept, list(model.coefficients))],
             "n_train bigint, intercept double, coefficients array<double>",

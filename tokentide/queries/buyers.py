@@ -23,7 +23,8 @@ def buyer_price_guide(
 
 def listings_against_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each asking price compared with the median forecast known when the token was listed."""
-    listings, log = read_table(spark, data_dir, "token_listings"), read_table(spark, data_dir, "forecast_log")
+    listings = read_table(spark, data_dir, "token_listings")
+    log = read_table(spark, data_dir, "forecast_log")
     return asks_against_forecast(listings, log)
 
 

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tokentide.functions.days import ONE_DAY, days_between
-from tokentide.operators.networks import Training
 from tokentide.operators.series import PRICE, PRICE_AND_COUNT, PRICE_ONLY
 from tokentide.operators.stored_models import (
     EXCHANGE_TRAINING,
@@ -16,9 +15,12 @@ from tokentide.operators.stored_models import (
     unsound_models,
 )
 from tokentide.operators.trades import busiest_contract
+from tokentide.operators.training import Training
 from tokentide.plans import backtesting, pooled_models
-from tokentide.plans.forecasting import DailyForecast, forecast_contract, train_models
+from tokentide.plans.contract_models import forecast_contract, train_models
+from tokentide.plans.daily_forecast import DailyForecast
 from tokentide.queries.common import TEST_CUTOFF, TODAY, VALIDATION_CUTOFF, load_daily, load_trades, output_folder
+from tokentide.session import few_rows
 from tokentide.sources.readers import read_cutoffs, read_table
 from tokentide.sources.tables import Table
 
@@ -50,7 +52,7 @@ def forecast_one_contract(
     trades = load_trades(spark, data_dir, day)
     if contract is None and (contract := busiest_contract(trades)) is None:
         schema = "contract_id string, day date, n_tx bigint, n_days bigint, last_median double, predicted double"
-        return spark.createDataFrame([], schema)
+        return few_rows(spark, [], schema)
     return forecast_contract(trades, contract, day, output_folder(spark, output), training)
 
 
@@ -67,7 +69,8 @@ def daily_forecast_catch_up(
 
     Without an output folder it is a drill: the second day is broken off halfway, then restarted.
     """
-    trades, folder = load_trades(spark, data_dir), output_folder(spark, output)
+    trades = load_trades(spark, data_dir)
+    folder = output_folder(spark, output)
     if output is None and first < last:
         interrupted = DailyForecast(spark, folder, training)
         interrupted.catch_up(trades, first, first)

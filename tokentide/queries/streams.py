@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tokentide.operators.networks import Training
 from tokentide.operators.series import PRICE_ONLY
 from tokentide.operators.stored_models import pooled_network
+from tokentide.operators.training import Training
 from tokentide.queries.common import output_folder
 from tokentide.session import busy_tasks
 from tokentide.sources.files import Folder

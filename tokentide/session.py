@@ -6,8 +6,10 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tokentide.sources.files import Folder
 
@@ -73,6 +75,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared).make_temporary(f"{label}-{uuid.uuid4().hex}")
 
 
+def few_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Like `createDataFrame`, but through Arrow, which needs no Python workers to read the rows."""
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(StructType.fromDDL(schema).names)}
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for several actions. Lineage stays, so a lost executor's blocks are recomputed."""

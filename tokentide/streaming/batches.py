@@ -40,8 +40,10 @@ class OpenDays:
 
     def __init__(self, trades: DataFrame, number: int, output: str, grace_seconds: int):
         spark = trades.sparkSession
-        self._table, self._progress = Table(spark, output, "open_trades", "part"), Folder(spark, f"{output}/progress")
+        self._table = Table(spark, output, "open_trades", "part")
+        self._progress = Folder(spark, f"{output}/progress")
         self._number = number
+        # Even and odd batches keep their progress apart, so a repeated batch still finds its predecessor's.
         before = self._progress.read_json(f"{(number - 1) % 2}.json") if number else NOTHING_HELD
         self._parts = before["parts"]
         self.open_before = date.fromisoformat(before["open"])
@@ -62,14 +64,15 @@ class OpenDays:
     def hold(self, arrived: DataFrame) -> None:
         """Keep the trades of open days for the next batch and forget all others."""
         part = next(free for free in count() if free not in self._parts)
-        rows, parts = (self.with_held(arrived), [part]) if self.closes_days else (arrived, [*self._parts, part])
+        rows = self.with_held(arrived) if self.closes_days else arrived
+        parts = [part] if self.closes_days else [*self._parts, part]
         self._table.put(rows.where(F.col("ts") >= day_start(self.open_from)), part)
         self._progress.write_json(f"{self._number % 2}.json", {"parts": parts, "open": str(self.open_from)})
 
 
 @dataclass(frozen=True)
 class Closing:
-    """What a micro-batch did: it closed the days from `first` up to the day before `open_from`."""
+    """What a micro-batch did: it closed the days from `first` up to the day before `open_from`, if any."""
 
     first: date
     open_from: date
@@ -86,7 +89,8 @@ def close_days(
 
     Trades published after their day closed are set aside in `late_trades`, for a batch correction.
     """
-    spark, trades = batch.sparkSession, valid_trades(batch)
+    spark = batch.sparkSession
+    trades = valid_trades(batch)
     days = OpenDays(trades, number, output, grace_seconds)
     too_late = is_late(grace_seconds) | (F.col("day") < F.lit(days.open_before))
     counted = trades.where(~too_late).select(*CONTRACT_DAY, "ts", "price", "tx_id")

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from tokentide.functions.days import LONG_AGO, ONE_DAY, is_one_of, utc_day
 from tokentide.operators.buyers import price_alerts
 from tokentide.operators.evaluation import FORECAST_KEY, attach_actuals, is_usable, latest_forecasts
-from tokentide.operators.networks import Network, Training, fit_networks, train_networks
-from tokentide.operators.series import apply_scalers, days_since_first, fit_scalers, series_before
+from tokentide.operators.scoring import Network
+from tokentide.operators.series import apply_scalers, days_since_first, fit_scalers, series_before, traded_between
 from tokentide.operators.stored_models import score_with_pooled
 from tokentide.operators.trades import CONTRACT, CONTRACT_DAY, distinct_days, valid_trades
-from tokentide.plans.forecasting import forecast_rows
+from tokentide.operators.training import Training, fit_networks, train_networks
+from tokentide.plans.daily_forecast import forecast_rows
 from tokentide.plans.model_store import ModelStore
 from tokentide.session import cached
 from tokentide.sources.tables import Table
@@ -48,25 +49,25 @@ def retrained_forecasts(
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        spark, closing = batch.sparkSession, close_days(batch, number, output)
-        store, current = ModelStore(spark, output, training), Table(spark, output, "current_forecasts")
+        closing = close_days(batch, number, output)
+        store = ModelStore(batch.sparkSession, output)
+        current = Table(batch.sparkSession, output, "current_forecasts")
         if not closing and current.exists():
             return
-        with cached(_updated_networks(closing, store, update_epochs)) as fitted:
+        with cached(_updated_networks(closing, store, training, update_epochs)) as fitted:
             store.save(fitted, closing.open_from, lambda: current.put(forecast_rows(fitted)))
 
     return each_batch(rows, output, process)
 
 
-def _updated_networks(closing: Closing, store: ModelStore, update_epochs: int) -> DataFrame:
-    training = store.training
+def _updated_networks(closing: Closing, store: ModelStore, training: Training, update_epochs: int) -> DataFrame:
     series = series_before(closing.medians.read().drop("batch"), closing.open_from, training.features)
     if closing.first == LONG_AGO:
         return fit_networks(series, training)
-    stored = store.load(closing.first).selectExpr("contract_id", "weights AS start_weights", "scalers AS old_scalers")
+    models = store.load(closing.first, training.features)
+    stored = models.selectExpr("contract_id", "weights AS start_weights", "scalers AS old_scalers")
     is_new = F.isnull("start_weights")
-    new_medians = F.filter("median_price", lambda median, place: place >= days_since_first(F.lit(closing.first)))
-    learns = is_new | F.isnotnull(F.array_max(new_medians))
+    learns = is_new | traded_between(F.greatest(days_since_first(F.lit(closing.first)), F.lit(0)))
     resumed = fit_scalers(series, training.features, training.scaling).join(stored, CONTRACT, "left").withColumns({
         "scalers": F.when(learns, F.col("scalers")).otherwise(F.col("old_scalers")),
         "epochs": F.when(is_new, training.epochs).when(learns, update_epochs).otherwise(0),
@@ -84,8 +85,9 @@ def forecast_errors(rows: DataFrame, log: DataFrame, output: str) -> DataStreamW
     both = rows.unionByName(in_time, allowMissingColumns=True)
 
     def process(batch: DataFrame, number: int) -> None:
-        spark, is_forecast = batch.sparkSession, F.isnotnull("forecast_id")
-        trades, arrived = batch.where(~is_forecast).select(*rows.columns), batch.where(is_forecast).select(*log.columns)
+        spark = batch.sparkSession
+        trades = batch.where("forecast_id IS NULL").select(*rows.columns)
+        arrived = batch.where("forecast_id IS NOT NULL").select(*log.columns)
         issued = Table(spark, output, "issued_forecasts", "batch")
         closing = close_days(trades, number, output, lambda: issued.put(arrived, number))
         overdue = issued.get(number).where(F.col("target_day") < F.lit(closing.first)).select("target_day")
@@ -107,7 +109,8 @@ def alerts(rows: DataFrame, read_log: Callable[[], DataFrame], output: str, fact
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        trades, table = valid_trades(batch), Table(batch.sparkSession, output, "price_alerts", "batch")
+        trades = valid_trades(batch)
+        table = Table(batch.sparkSession, output, "price_alerts", "batch")
         days = distinct_days(trades)
         log = read_log().where(is_one_of("target_day", days))
         new = price_alerts(trades, log, factor).withColumn("day", utc_day("ts"))

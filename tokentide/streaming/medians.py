@@ -28,7 +28,8 @@ def intraday_medians(rows: DataFrame, output: str) -> DataStreamWriter:
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        spark, trades = batch.sparkSession, valid_trades(batch)
+        spark = batch.sparkSession
+        trades = valid_trades(batch)
         days = OpenDays(trades, number, output, grace_seconds=0)
         is_current = (utc_day("indexed_at") == F.col("day")) & (F.col("day") >= F.lit(days.open_before))
         counted = trades.where(is_current)
@@ -48,8 +49,10 @@ def token_medians(rows: DataFrame, output: str, buckets: int = 8) -> DataStreamW
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        spark, bucket = batch.sparkSession, F.pmod(F.xxhash64("contract_id"), F.lit(buckets))
-        tokens, sales = Table(spark, output, "tokens", "bucket"), token_sales(valid_trades(batch), "buyer")
+        spark = batch.sparkSession
+        bucket = F.pmod(F.xxhash64("contract_id"), F.lit(buckets))
+        tokens = Table(spark, output, "tokens", "bucket")
+        sales = token_sales(valid_trades(batch), "buyer")
         contracts = sales.select("contract_id")
         touched = [value for (value,) in contracts.select(bucket).distinct().collect()]
         if tokens.recover():

@@ -27,7 +27,8 @@ class Replay:
         if loads < 1:
             raise ValueError("A replay needs at least one load.")
         spark = sources[0][0].sparkSession
-        self._folder, self._loads = Folder(spark, scratch_folder(spark, "replay")), loads
+        self._folder = Folder(spark, scratch_folder(spark, "replay"))
+        self._loads = loads
         times = reduce(DataFrame.union, [rows.select(F.unix_seconds(time).alias("at")) for rows, time in sources])
         first, last = times.agg(F.min("at"), F.max("at")).fillna(0).first()
 
