@@ -12,10 +12,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            # The tests run thousands of tiny jobs, for which compiling costs more than it saves.
+            # The tests run thousands of tiny jobs, most with the same generated code.
             "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
-            "spark.driver.memory": "2g",
             # Days are UTC days whatever the session's zone, so the tests run in one far from UTC.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

@@ -29,3 +29,16 @@ def test_a_result_can_be_written_but_never_over_an_existing_folder(spark, awkwar
     assert rows_of(spark.read.parquet(output).select("contract_id", "price")) == [("free", 0.0), ("free", 0.0)]
     with pytest.raises(Exception, match="already exists"):
         main(["watched_trade_history", "--input", awkward, *options])
+
+
+def test_a_refusal_is_one_line_and_a_failing_exit_code(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["daily_activity", "--input", str(tmp_path)])
+    assert capsys.readouterr().err == f"tokentide: There is no table token_trades in {tmp_path}.\n"
+
+
+def test_input_tables_may_be_csv_files(spark, tmp_path, output):
+    lines = ["tx_id,contract_id,token_id,ts,price,buyer,indexed_at", "t1,A,1,2024-06-01 23:00:00,2.5,ann,2024-06-02"]
+    (tmp_path / "token_trades.csv").write_text("\n".join(lines))
+    main(["daily_median_table", "--input", str(tmp_path), "--result", output])
+    assert rows_of(spark.read.parquet(output)) == [("A", date(2024, 6, 1), 1, 2.5)]

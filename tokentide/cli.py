@@ -30,6 +30,20 @@ OPTION_KINDS = {
     dict[str, str] | None: {"type": json.loads, "metavar": "JSON"},
 }
 
+OPTION_HELP = {
+    "output": "where the job keeps its tables, instead of scratch space",
+    "day": "the day to forecast",
+    "today": "the current day, whose own trades are not used",
+    "cutoff": "the first day whose trades are not learned from or counted",
+    "first": "the first day of the range",
+    "last": "the last day of the range",
+    "since": "the day from which arrivals count as new",
+    "lookback": "the days in an input window",
+    "load": "the name of this delivery; using it again replaces that delivery",
+    "loads": "the number of batches in which the rows arrive",
+    "files": "a folder of files to read instead of the table",
+}
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     return {
@@ -45,8 +59,8 @@ def _keywords(query: Callable) -> list[inspect.Parameter]:
 
 
 def _add_option(command, name: str, kind: type, default: object) -> None:
-    flag = f"--{name.replace('_', '-')}"
-    command.add_argument(flag, default=default, help="default: %(default)s", **OPTION_KINDS[kind])
+    about = OPTION_HELP.get(name, "") + ("" if default is None else " (default: %(default)s)")
+    command.add_argument(f"--{name.replace('_', '-')}", default=default, help=about.strip(), **OPTION_KINDS[kind])
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -69,7 +83,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    given = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    try:
+        _run(vars(parser.parse_args(argv)))
+    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")
+
+
+def _run(given: dict) -> None:
     query = named_queries()[given["query"]]
     if "training" in inspect.signature(query).parameters:
         given["training"] = Training(**{field.name: given[field.name] for field in dataclasses.fields(Training)})

@@ -25,15 +25,25 @@ def exact_quantiles(
     value: str,
     quantiles: Quantiles,
     count: str = "n_tx",
+    *,
+    has_copies: bool = True,
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per group with its `count` of distinct rows and the named quantiles of non-null `value`."""
+    """One row per group with its `count` of distinct rows and the named quantiles of `value`, which is never null.
+
+    Rows that are known to be distinct (`has_copies=False`) are shuffled without their id columns.
+    """
 
     def small(part: DataFrame) -> DataFrame:
-        return gather(part, keys, value).select(*keys, *gathered_quantiles(quantiles, count))
+        if has_copies:
+            groups = gather(part, keys, value)
+        else:
+            groups = part.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("values"))
+        return groups.select(*keys, *gathered_quantiles(quantiles, count))
 
     def large(part: DataFrame) -> DataFrame:
-        return sliced_quantiles(slice_by_value(part.distinct(), keys, value), keys, value, quantiles, count)
+        sliced = slice_by_value(part.distinct() if has_copies else part, keys, value)
+        return sliced_quantiles(sliced, keys, value, quantiles, count)
 
     return by_group_size(rows, keys, small, large, sized_by)
 

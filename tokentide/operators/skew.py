@@ -65,11 +65,14 @@ def by_group_size(
 ) -> DataFrame:
     """Apply `small` to the groups that fit in a task and `large` to the others, and unite the results.
 
-    `sized_by` is a frame that is cheaper to count and has at least as many rows in every group.
+    Rows that are costly to compute come with `sized_by`, a frame that is cheap to count and has at
+    least as many rows in every group. They are then computed only once.
     """
     large_groups = find_large_groups(rows if sized_by is None else sized_by, keys)
     if large_groups is None:
         return small(rows)
+    if sized_by is not None:
+        rows = materialize(rows, "rows")
     marked = _with_pieces(rows, keys, large_groups)
     fits = F.col("_pieces") == 1
     return small(marked.where(fits).drop("_pieces")).unionByName(large(marked.where(~fits).drop("_pieces")))

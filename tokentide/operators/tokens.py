@@ -35,9 +35,10 @@ def token_snapshot(trades: DataFrame) -> DataFrame:
     )
 
 
-def token_median(tokens: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+def token_median(tokens: DataFrame) -> DataFrame:
     """`n_tokens` and the median `price` per contract, from one row per token."""
-    return exact_quantiles(tokens.select(*TOKEN, "price"), CONTRACT, "price", TOKEN_MEDIAN, "n_tokens", sized_by)
+    prices = tokens.select(*TOKEN, "price")
+    return exact_quantiles(prices, CONTRACT, "price", TOKEN_MEDIAN, "n_tokens", has_copies=False)
 
 
 def contract_token_median(trades: DataFrame, minted: DataFrame) -> DataFrame:
@@ -100,7 +101,9 @@ def price_estimates(trades: DataFrame, minted: DataFrame) -> DataFrame:
     sales = with_daily_median(trades.select(*TOKEN, "day", "price", "tx_id"))
     ratios = sales.where("token_id IS NOT NULL AND median_price > 0")
     ratios = ratios.selectExpr(*TOKEN, "price / median_price AS ratio", "tx_id")
-    premiums = exact_quantiles(ratios, TOKEN, "ratio", {"premium": 0.5}, "n_ratios", sized_by=token_sales(trades))
+    premiums = exact_quantiles(
+        ratios, TOKEN, "ratio", {"premium": 0.5}, "n_ratios", has_copies=False, sized_by=token_sales(trades)
+    )
     tokens = minted.select(*TOKEN).distinct().join(premiums, TOKEN, "left").fillna({"n_ratios": 0, "premium": 1.0})
     return lookup_join(tokens, last_daily_median(trades), CONTRACT, "left", sized_by=minted).selectExpr(
         *TOKEN, "n_ratios", "premium", "last_median", "premium * last_median AS estimate"

@@ -10,7 +10,7 @@ from tokentide.functions.days import GRACE_SECONDS, utc_day
 from tokentide.operators.ordered import keep_last
 from tokentide.operators.prices import intraday_median
 from tokentide.operators.tokens import last_sales, token_median, token_sales
-from tokentide.operators.trades import CONTRACT, select_contracts, valid_trades
+from tokentide.operators.trades import CONTRACT, valid_trades
 from tokentide.session import side_by_side
 from tokentide.sources.tables import Table
 from tokentide.streaming.batches import OpenDays, close_days, each_batch
@@ -53,18 +53,17 @@ def token_medians(rows: DataFrame, output: str, buckets: int = 8) -> DataStreamW
         bucket = F.pmod(F.xxhash64("contract_id"), F.lit(buckets))
         tokens = Table(spark, output, "tokens", "bucket")
         sales = token_sales(valid_trades(batch), "buyer")
-        contracts = sales.select("contract_id")
-        touched = [value for (value,) in contracts.select(bucket).distinct().collect()]
+        contracts = sales.select("contract_id").distinct()
+        touched = [value for (value,) in sales.select(bucket).distinct().collect()]
         if tokens.recover():
             sales = sales.unionByName(tokens.get(*touched).drop("bucket"))
         tokens.rewrite(last_sales(sales, "buyer").withColumn("bucket", bucket))
 
-        stored = tokens.get(*touched)
-        current = select_contracts(stored, contracts)
+        current = tokens.get(*touched)
         owners = current.groupBy("contract_id").agg(
             F.count_distinct("buyer").alias("n_owners"), F.max("ts").alias("last_ts")
         )
-        medians = token_median(current, sized_by=stored).join(owners, CONTRACT)
+        medians = token_median(current).join(owners, CONTRACT).join(contracts, CONTRACT)
         Table(spark, output, "token_medians", "batch").put(medians, number)
 
     return each_batch(rows, output, process)
