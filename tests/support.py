@@ -63,7 +63,12 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 def tiny_groups(spark: SparkSession, rows: int = 3):
     """Treat groups of more than a few rows as too large for one task, and all tables as too large to broadcast."""
-    limits = {MAX_GROUP_ROWS: str(rows), SMALL_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {
+        MAX_GROUP_ROWS: str(rows),
+        SMALL_INPUT_BYTES: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     return settings(spark, limits)
 
 

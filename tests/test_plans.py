@@ -4,14 +4,17 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import settings, tiny_groups
+from tests.support import assert_same_rows, settings, tiny_groups
 from tokentide.cli import named_queries
+from tokentide.operators.prices import daily_median
 from tokentide.operators.quantiles import slice_by_value
 from tokentide.operators.skew import SLICE, lookup_join
-from tokentide.queries.common import TODAY, load_daily
+from tokentide.queries.common import TODAY, load_daily, load_trades
 from tokentide.session import scratch_folder
+from tokentide.sources.tables import Table
 
 # The most shuffles that a query may need while no group is too large for a task.
 SHUFFLES = {
@@ -57,7 +60,7 @@ def test_plans_shuffle_little_and_never_pair_all_rows(spark, awkward, capsys, na
 
 def test_slices_stay_small_even_if_all_values_are_equal(spark):
     rows = spark.range(5000).selectExpr("'crowded' AS key", "if(id < 4000, 1D, id) AS value", "id")
-    with tiny_groups(spark, rows=100), settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with tiny_groups(spark, rows=100):
         sliced = slice_by_value(rows, ["key"], "value")
     slices = sliced.groupBy(SLICE).agg(F.count("*"), F.min("value"), F.max("value")).orderBy(SLICE).collect()
     assert sum(size for _, size, *_ in slices) == 5000
@@ -76,6 +79,19 @@ def test_a_crowded_key_is_joined_on_several_tasks(spark):
     assert max(total for _, total in tasks) < 6400 * 14 / 3
 
 
+def test_tasks_that_fail_halfway_and_are_retried_change_nothing(spark, awkward, output):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost, says the test")
+
+    trades = load_trades(spark, awkward)
+    table = Table(spark, output, "daily")
+    with tiny_groups(spark):
+        table.put(daily_median(trades.mapInArrow(fail_on_first_attempt, trades.schema)))
+    assert_same_rows(table.read().drop("version"), daily_median(trades))
+
+
 def test_scratch_space_lies_in_the_shared_folder_that_the_session_names(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

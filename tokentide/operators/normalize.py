@@ -35,8 +35,8 @@ def normalize_trades(raw: DataFrame, columns: Mapping[str, str], keep: Sequence[
     typed["ts"] = source["ts"] if is_instant else parse_time(typed["ts"])
     typed["price"] = parse_price(typed["price"])
     rows = raw.select(*keep, _computed_once(*[column.alias(field) for field, column in typed.items()]))
-    judged = rows.withColumns({"day": utc_day("ts"), "fault": first_fault()})
-    return judged.select(*rows.columns[: len(keep)], *HISTORY_COLUMNS, "fault")
+    checked = rows.withColumns({"day": utc_day("ts"), "fault": first_fault()})
+    return checked.select(*rows.columns[: len(keep)], *HISTORY_COLUMNS, "fault")
 
 
 def _normalize_records(rows: DataFrame, record: Column, unreadable: str) -> DataFrame:

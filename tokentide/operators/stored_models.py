@@ -53,16 +53,16 @@ def models_in_force(models: DataFrame, unsound: DataFrame, today: date) -> DataF
 
     Taking the result of `unsound_models` spares it from reading any weights again.
     """
-    judged = models.join(unsound.select("model_id", "reason"), "model_id", "left").selectExpr(
+    checked = models.join(unsound.select("model_id", "reason"), "model_id", "left").selectExpr(
         "model_id", "contract_id", "features", "cutoff", "coalesce(reason, 'sound') AS status"
     )
     newest = (
-        judged.where((F.col("status") == "sound") & (F.col("cutoff") <= F.lit(today)))
+        checked.where((F.col("status") == "sound") & (F.col("cutoff") <= F.lit(today)))
         .groupBy("contract_id", "features")
         .agg(F.max(F.struct("cutoff", "model_id")).alias("newest"))
         .select("newest.model_id", F.lit(True).alias("in_force"))
     )
-    return judged.drop("features", "cutoff").join(newest, "model_id", "left").fillna({"in_force": False})
+    return checked.drop("features", "cutoff").join(newest, "model_id", "left").fillna({"in_force": False})
 
 
 def pooled_network(models: DataFrame, features: Sequence[str], day: date | None = None) -> Network | None:

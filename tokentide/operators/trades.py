@@ -71,6 +71,15 @@ def select_contracts(trades: DataFrame, contracts: Iterable[str] | DataFrame) ->
     return trades.where(F.col("contract_id").isin(list(contracts)))
 
 
+def stored_versions(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored trades whose `tx_id` also occurs among the arrivals.
+
+    Narrowing a large table this way first lets Spark broadcast the ids of a small delivery. Joining
+    the delivery to the table directly, as an outer or anti join, would shuffle the whole table.
+    """
+    return stored.join(arrivals.select("tx_id").distinct(), "tx_id", "left_semi")
+
+
 def busiest_contract(trades: DataFrame) -> str | None:
     """The contract with the most trades, the smallest id among equals; None without trades.
 
@@ -95,7 +104,7 @@ def busiest_contract(trades: DataFrame) -> str | None:
 def quality_report(delivered: DataFrame, minted: DataFrame) -> DataFrame:
     """Account for every delivered row per day of arrival: as a copy, as a fault or as a valid trade."""
     known_tokens = minted.select(*TOKEN).distinct().withColumn("is_minted", F.lit(True))
-    judged = delivered.withColumn("day", utc_day("ts")).select(
+    checked = delivered.withColumn("day", utc_day("ts")).select(
         *TOKEN,
         "tx_id",
         utc_day("indexed_at").alias("indexed_day"),
@@ -104,7 +113,7 @@ def quality_report(delivered: DataFrame, minted: DataFrame) -> DataFrame:
         is_late().alias("late"),
     )
     distinct = (
-        lookup_join(judged, known_tokens, TOKEN, "left")
+        lookup_join(checked, known_tokens, TOKEN, "left")
         .withColumn("unminted", F.isnotnull("token_id") & F.isnull("is_minted"))
         .groupBy("tx_id", "indexed_day", "verdict", "zero_price", "late", "unminted")
         .count()

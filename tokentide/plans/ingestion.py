@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tokentide.functions.days import is_one_of
 from tokentide.operators.normalize import normalize_trades, parse_csv_lines, parse_json_messages
 from tokentide.operators.ordered import keep_last
-from tokentide.operators.trades import HISTORY_COLUMNS, clean_trades, distinct_days
+from tokentide.operators.skew import reusable
+from tokentide.operators.trades import HISTORY_COLUMNS, clean_trades, distinct_days, stored_versions
 from tokentide.session import cached, side_by_side
 from tokentide.sources.files import Folder
 from tokentide.sources.schemas import TRADE_FIELDS, TRADES
@@ -43,7 +44,7 @@ def ingest_text_export(raw: DataFrame, columns: Mapping[str, str], output: str,
     valid = normalize_trades(raw, columns, ["row_id"]).where("fault IS NULL")
     new = valid.groupBy(*HISTORY_COLUMNS).agg(F.min("row_id").alias("row_id"))
     if other_loads := [f"{loads.path}/{name}" for name in loads.names() if name != f"load={load}"]:
-        old = spark.read.schema(TRADES).parquet(*other_loads, recursiveFileLookup=True)
+        old = stored_versions(spark.read.schema(TRADES).parquet(*other_loads, recursiveFileLookup=True), new)
         new = new.alias("new").join(old.alias("old"), _same_trade("new", "old"), "left_anti")
     with cached(new):
         others = raw.join(new.select("row_id"), "row_id", "left_anti")
@@ -76,7 +77,7 @@ def ingest_csv(lines: DataFrame, output: str, load: str) -> DataFrame:
     return trades.get(load).drop("load")
 
 
-def judged_messages(messages: DataFrame) -> DataFrame:
+def checked_messages(messages: DataFrame) -> DataFrame:
     """Parsed messages with their `status`. Only rejected ones keep the payload, which can be long."""
     reason = F.col("reason")
     return parse_json_messages(messages).withColumnRenamed("fault", "reason").withColumns({
@@ -94,11 +95,11 @@ def ingest_json(messages: DataFrame, output: str, load: str) -> DataFrame:
     load = checked_load_name(load)
     trades = Table(spark, output, "json_trades", "load")
     rejected = Table(spark, output, "rejected_payloads", "load")
-    with cached(judged_messages(messages.select("message_id", "payload"))) as judged:
+    with cached(checked_messages(messages.select("message_id", "payload"))) as checked:
         side_by_side(
             spark,
-            lambda: trades.put(judged.where("reason IS NULL").select("message_id", *HISTORY_COLUMNS), load),
-            lambda: rejected.put(judged.where("reason IS NOT NULL"), load),
+            lambda: trades.put(checked.where("reason IS NULL").select("message_id", *HISTORY_COLUMNS), load),
+            lambda: rejected.put(checked.where("reason IS NOT NULL"), load),
         )
     shown = ["message_id", "status", *TRADE_FIELDS]
     valid = trades.get(load).withColumn("status", F.lit("valid"))
@@ -127,24 +128,30 @@ def merge_export(raw: DataFrame, columns: Mapping[str, str], output: str, load:
     history = history_table(spark, output)
     if not history.recover():
         raise FileNotFoundError(f"There is no trade history to merge into below {output}.")
-    stored = history.read()
     typed = normalize_trades(raw, columns, ["row_id", F.struct("*").alias("original")])
     winners = keep_last(typed.where("fault IS NULL").select("row_id", *HISTORY_COLUMNS), ["tx_id"], ["row_id"])
-    compared = winners.alias("new").join(stored.alias("old"), F.col("new.tx_id") == F.col("old.tx_id"), "left")
+    faulty = typed.where("fault IS NOT NULL").selectExpr("original.*", "fault AS reason")
+    side_by_side(
+        spark,
+        lambda: _upsert_trades(history, reusable(winners, "export"), load),
+        lambda: Table(spark, output, "rejected_export_rows", "load").put(faulty, load),
+    )
+    change = F.when(F.col("load") == load, F.col("change")).otherwise("kept")
+    return history.read().select(*HISTORY_COLUMNS, change.alias("change"))
+
+
+def _upsert_trades(history: Table, trades: DataFrame, load: str) -> None:
+    stored = history.read()
+    old = stored_versions(stored, trades).alias("old")
+    compared = trades.alias("new").join(old, F.col("new.tx_id") == F.col("old.tx_id"), "left")
     differing = compared.where(~_same_trade("new", "old")).select(
         *[f"new.{name}" for name in HISTORY_COLUMNS],
         F.lit(load).alias("load"),
         F.expr("nvl2(old.tx_id, 'updated', 'inserted')").alias("change"),
         F.col("old.day").alias("old_day"),
     )
-
-    def apply_changes() -> None:
-        with cached(differing) as changes:
-            if days := distinct_days(changes.select(F.explode(F.array("day", "old_day")).alias("day"))):
-                kept = stored.where(is_one_of("day", days)).join(changes.select("tx_id"), "tx_id", "left_anti")
-                history.rewrite(kept.unionByName(changes.drop("old_day")), covering=days)
-
-    faulty = typed.where("fault IS NOT NULL").selectExpr("original.*", "fault AS reason")
-    side_by_side(spark, apply_changes, lambda: Table(spark, output, "rejected_export_rows", "load").put(faulty, load))
-    change = F.when(F.col("load") == load, F.col("change")).otherwise("kept")
-    return history.read().select(*HISTORY_COLUMNS, change.alias("change"))
+    with cached(differing) as changes:
+        if days := distinct_days(changes.select(F.explode(F.array("day", "old_day")).alias("day"))):
+            replaced = changes.where("change = 'updated'").select("tx_id")
+            kept = stored.where(is_one_of("day", days)).join(replaced, "tx_id", "left_anti")
+            history.rewrite(kept.unionByName(changes.drop("old_day")), covering=days)

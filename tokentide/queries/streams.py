@@ -47,10 +47,11 @@ def stream_daily_price_range(
     spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None
 ) -> DataFrame:
     """Emit each contract's daily trade count, volume and price range once the watermark has passed the day."""
-    # A stream keeps the number of state partitions it starts with; choose it without touching the caller's session.
+    # A stream keeps the state settings that it starts with; choose them without touching the caller's session.
     session = spark.newSession()
     trades = _trade_rows(session, data_dir)
     session.conf.set("spark.sql.shuffle.partitions", busy_tasks(trades[0]))
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", activity.STATE_ON_DISK)
     folder = _replay(activity.daily_price_ranges, trades, loads=loads, output=output)
     return spark.read.parquet(f"{folder}/price_ranges")
 

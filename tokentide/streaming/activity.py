@@ -7,6 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tokentide.functions.days import GRACE_SECONDS, is_late, utc_day
 from tokentide.operators.trades import valid_trades
 
+# The state holds the id of every trade of the open days, so it belongs in RocksDB rather than on the heap.
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def daily_price_range(rows: DataFrame, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
     """A stream of each contract's trade count, volume and lowest and highest price per day.

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tokentide.operators.ordered import keep_first
-from tokentide.operators.trades import HISTORY_COLUMNS
-from tokentide.plans.ingestion import judged_messages
+from tokentide.operators.trades import HISTORY_COLUMNS, stored_versions
+from tokentide.plans.ingestion import checked_messages
 from tokentide.session import cached, side_by_side
 from tokentide.sources.tables import Table
 from tokentide.streaming.batches import each_batch
@@ -17,20 +17,20 @@ ARRIVAL_ORDER = ["received_at", "message_id"]
 def ingest_messages(messages: DataFrame, output: str) -> DataStreamWriter:
     """Append each trade's first valid message to `feed_trades` and rejected ones to `rejected_messages`.
 
-    A replay may come at any time, so new ids are checked against all stored ones. The stored ids
-    are first narrowed to the batch's, which for a small batch spares them a shuffle.
+    A trade may be sent again at any time, so new ids are checked against all stored ones.
     """
 
     def process(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        trades, rejected = (Table(spark, output, name, "batch") for name in ("feed_trades", "rejected_messages"))
-        with cached(judged_messages(batch)) as judged:
-            valid = judged.where("reason IS NULL").select(*HISTORY_COLUMNS, *ARRIVAL_ORDER)
+        trades = Table(spark, output, "feed_trades", "batch")
+        rejected = Table(spark, output, "rejected_messages", "batch")
+        with cached(checked_messages(batch)) as checked:
+            valid = checked.where("reason IS NULL").select(*HISTORY_COLUMNS, *ARRIVAL_ORDER)
             new = keep_first(valid, ["tx_id"], ARRIVAL_ORDER)
             if trades.exists():
                 stored = trades.read().where(F.col("batch") < number).select("tx_id")
-                new = new.join(stored.join(new.select("tx_id"), "tx_id", "left_semi"), "tx_id", "left_anti")
-            faulty = judged.where("reason IS NOT NULL").select(*ARRIVAL_ORDER, "payload", "reason")
+                new = new.join(stored_versions(stored, valid), "tx_id", "left_anti")
+            faulty = checked.where("reason IS NOT NULL").select(*ARRIVAL_ORDER, "payload", "reason")
             side_by_side(spark, lambda: trades.put(new, number), lambda: rejected.put(faulty, number))
 
     return each_batch(messages, output, process)
