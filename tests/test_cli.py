@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,8 @@ def test_every_query_is_a_documented_command(capsys):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
         assert query.__doc__.split()[0] in capsys.readouterr().out
-    assert all(name in parser.format_help() for name in named_queries())
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert all(name in parser.format_help() and f"`{name}`" in readme for name in named_queries())
 
 
 def test_the_daily_forecast_takes_input_day_output_and_training_options(spark, awkward, output, capsys):

@@ -14,7 +14,7 @@ from tokentide.operators.series import PRICE_ONLY
 from tokentide.operators.stored_models import pooled_network
 from tokentide.operators.training import Training
 from tokentide.queries.common import output_folder
-from tokentide.session import busy_tasks
+from tokentide.session import busy_tasks, has_small_input
 from tokentide.sources.files import Folder
 from tokentide.sources.readers import read_table
 from tokentide.sources.tables import Table
@@ -43,19 +43,6 @@ def stream_daily_median(spark: SparkSession, data_dir: str, *, loads: int = 3, o
     return Table(spark, folder, "closed_medians").read().drop("batch")
 
 
-def stream_daily_price_range(
-    spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None
-) -> DataFrame:
-    """Emit each contract's daily trade count, volume and price range once the watermark has passed the day."""
-    # A stream keeps the state settings that it starts with; choose them without touching the caller's session.
-    session = spark.newSession()
-    trades = _trade_rows(session, data_dir)
-    session.conf.set("spark.sql.shuffle.partitions", busy_tasks(trades[0]))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", activity.STATE_ON_DISK)
-    folder = _replay(activity.daily_price_ranges, trades, loads=loads, output=output)
-    return spark.read.parquet(f"{folder}/price_ranges")
-
-
 def stream_intraday_median(
     spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None
 ) -> DataFrame:
@@ -114,3 +101,17 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, *, loads: int = 3, o
     job = partial(forecasts.alerts, read_log=partial(read_table, spark, data_dir, "forecast_log"))
     folder = _replay(job, _trade_rows(spark, data_dir), loads=loads, output=output)
     return Table(spark, folder, "price_alerts").read().drop("day", "batch")
+
+
+def stream_daily_price_range(
+    spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None
+) -> DataFrame:
+    """Emit each contract's daily trade count, volume and price range once the watermark has passed the day."""
+    # A stream keeps the state settings that it starts with; choose them without touching the caller's session.
+    session = spark.newSession()
+    rows, arrival = _trade_rows(session, data_dir)
+    session.conf.set("spark.sql.shuffle.partitions", busy_tasks(rows))
+    if not has_small_input(rows):
+        session.conf.set("spark.sql.streaming.stateStore.providerClass", activity.STATE_ON_DISK)
+    folder = _replay(activity.daily_price_ranges, (rows, arrival), loads=loads, output=output)
+    return spark.read.parquet(f"{folder}/price_ranges")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tokentide.functions.days import GRACE_SECONDS, is_late, utc_day
 from tokentide.operators.trades import valid_trades
 
-# The state holds the id of every trade of the open days, so it belongs in RocksDB rather than on the heap.
+# The state holds the id of every trade of the open days, so for a large feed it belongs in RocksDB.
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
