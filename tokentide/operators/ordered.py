@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokentide.operators.skew import POSITION, SLICE, by_group_size, sorted_slices
+from tokentide.operators.skew import POSITION, SLICE, by_group_size, sorted_slices, spread_slices
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -48,7 +48,8 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: s
         totals = sliced.groupBy(*keys, SLICE).agg(aggregate(value).alias(value))
         carried = totals.withColumn(value, aggregate(value).over(earlier))
         # A carried row has no position, so it sorts first in its slice.
-        summed = accumulate(sliced.unionByName(carried, allowMissingColumns=True), [*keys, SLICE], [POSITION])
+        seeded = spread_slices(sliced.unionByName(carried, allowMissingColumns=True), keys)
+        summed = accumulate(seeded, [*keys, SLICE], [POSITION])
         return summed.where(F.col(POSITION).isNotNull()).drop(SLICE, POSITION)
 
     return by_group_size(rows, keys, small, large)
@@ -94,7 +95,7 @@ def number_with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
             "_next_head": F.lead("_head").over(in_order),
         })
         return (
-            number(sliced, [*keys, SLICE], [POSITION])
+            number(spread_slices(sliced, keys), [*keys, SLICE], [POSITION])
             .join(slices, [*keys, SLICE])
             .selectExpr(*part.columns, "_before + number AS number", "coalesce(next, _next_head) AS next")
         )

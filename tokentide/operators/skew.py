@@ -6,12 +6,13 @@ with one shuffle. Larger ones are cut into sorted slices of that size, or salted
 routes use every row and give the same result.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokentide.session import fits_broadcast, has_small_input, max_group_rows, scratch_folder
+from tokentide.session import busy_tasks, fits_broadcast, has_small_input, input_bytes, max_group_rows, scratch_folder
 
 Route = Callable[[DataFrame], DataFrame]
 
@@ -94,7 +95,14 @@ def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = materialize(ordered.withColumn(POSITION, F.monotonically_increasing_id()), "slices")
-    return numbered.withColumn(SLICE, F.expr(f"{POSITION} div {max_group_rows(rows.sparkSession)}"))
+    # Growing with the square root keeps both the slices and their number small.
+    slice_rows = min(max_group_rows(rows.sparkSession), math.isqrt(input_bytes(numbered)) + 1)
+    return numbered.withColumn(SLICE, F.expr(f"{POSITION} div {slice_rows}"))
+
+
+def spread_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition stored slices for work within each. Spark would merge them, since sorted rows take few bytes."""
+    return sliced.repartition(busy_tasks(sliced), *keys, SLICE)
 
 
 def lookup_join(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tokentide.functions.order_statistics import ChangingGroups
 from tokentide.operators.quantiles import Quantiles, interpolate_ranks, locate_ranks, slice_by_value
-from tokentide.operators.skew import SLICE, Route, by_group_size
+from tokentide.operators.skew import SLICE, Route, by_group_size, spread_slices
 
 
 def sliding_quantiles(
@@ -96,7 +96,8 @@ def _of_slices(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Quan
             yield pa.record_batch(columns, [*keys, "step", "total", "rank", value])
 
     schema = f"{rows.select(*keys).schema.toDDL()}, step int, total bigint, rank bigint, {value} double"
-    picked = _members(sliced, [*keys, SLICE], value).join(requests, [*keys, SLICE]).mapInArrow(answer, schema)
+    members = _members(spread_slices(sliced, keys), [*keys, SLICE], value)
+    picked = members.hint("merge").join(requests, [*keys, SLICE]).mapInArrow(answer, schema)
     timeline = changes.select(*keys, "step").distinct()
     timeline = timeline.withColumn("next_step", F.lead("step").over(Window.partitionBy(*keys).orderBy("step")))
     return timeline.join(interpolate_ranks(picked, [*keys, "step"], value, quantiles, count), [*keys, "step"])
