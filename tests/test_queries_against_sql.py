@@ -2,6 +2,8 @@
 
 import importlib
 import pkgutil
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -47,14 +49,26 @@ def assert_matches_sql(spark, name: str, data_dir: str) -> None:
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample(spark, sample, name):
-    assert_matches_sql(spark, name, sample)
+@pytest.fixture
+def check_each(subtests):
+    """Check many queries, each as a subtest. A few run at once, since so small a query leaves most cores idle."""
 
+    def run(names: Iterable[str], check: Callable[[str], None]) -> None:
+        with ThreadPoolExecutor(4) as pool:
+            outcomes = {name: pool.submit(check, name) for name in names}
+        for name, outcome in outcomes.items():
+            with subtests.test(name):
+                outcome.result()
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, awkward, name):
-    assert_matches_sql(spark, name, awkward)
+    return run
+
+
+def test_on_the_sample(spark, sample, check_each):
+    check_each(STATEMENTS, lambda name: assert_matches_sql(spark, name, sample))
+
+
+def test_on_odd_rows(spark, awkward, check_each):
+    check_each(STATEMENTS, lambda name: assert_matches_sql(spark, name, awkward))
 
 
 @pytest.mark.parametrize("name", WITH_LARGE_ROUTE)
@@ -69,6 +83,8 @@ def test_when_large_groups_are_too_many_to_broadcast(spark, awkward, monkeypatch
         assert_matches_sql(spark, "calendar_filled_medians", awkward)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty, name):
-    assert QUERIES[name](spark, empty).collect() == []
+def test_empty_tables_give_no_rows(spark, empty, check_each):
+    def assert_no_rows(name: str) -> None:
+        assert QUERIES[name](spark, empty).collect() == []
+
+    check_each(QUERIES, assert_no_rows)
