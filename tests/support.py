@@ -13,11 +13,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tokentide.session import MAX_GROUP_ROWS, SMALL_INPUT_BYTES
+from tokentide.session import MAX_GROUP_ROWS
 from tokentide.sources.schemas import TABLES
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1.", 2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -65,7 +67,6 @@ def tiny_groups(spark: SparkSession, rows: int = 3):
     """Treat groups of more than a few rows as too large for one task, and all tables as too large to broadcast."""
     limits = {
         MAX_GROUP_ROWS: str(rows),
-        SMALL_INPUT_BYTES: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

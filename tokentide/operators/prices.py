@@ -17,7 +17,7 @@ from tokentide.operators.quantiles import (
     sliced_quantiles,
     subgroup_quantiles,
 )
-from tokentide.operators.skew import POSITION, by_group_size, lookup_join, materialize, reusable
+from tokentide.operators.skew import POSITION, by_group_size, lookup_join, materialize
 from tokentide.operators.sliding import sliding_quantiles
 from tokentide.operators.trades import CONTRACT, CONTRACT_DAY
 
@@ -36,9 +36,9 @@ def daily_median(trades: DataFrame) -> DataFrame:
 
 def last_daily_median(trades: DataFrame) -> DataFrame:
     """Each contract's `last_median`. Only the trades of its last trading day are ranked."""
-    last_days = reusable(trades.groupBy("contract_id").agg(F.max("day").alias("day")), "last-days")
+    last_days = materialize(trades.groupBy("contract_id").agg(F.max("day").alias("day")), "last-days")
     latest = lookup_join(trades.select(*CONTRACT_DAY, "price", "tx_id"), last_days, CONTRACT_DAY, "left_semi")
-    return daily_median(reusable(latest, "latest-trades")).selectExpr("contract_id", "median_price AS last_median")
+    return daily_median(materialize(latest, "latest-trades")).selectExpr("contract_id", "median_price AS last_median")
 
 
 def daily_figures(trades: DataFrame, figures: Sequence[str] = DAILY_FIGURES) -> DataFrame:

@@ -8,11 +8,12 @@ routes use every row and give the same result.
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokentide.session import busy_tasks, fits_broadcast, has_small_input, input_bytes, max_group_rows, scratch_folder
+from tokentide.session import busy_tasks, few_rows, fits_broadcast, input_bytes, max_group_rows, scratch_folder
 
 Route = Callable[[DataFrame], DataFrame]
 
@@ -22,6 +23,9 @@ POSITION = "_position"
 # A large group is listed by two integers, so a list of this length is a few megabytes.
 MAX_BROADCAST_GROUPS = 100_000
 
+# A longer list of values would slow planning down more than it speeds the scan up.
+MAX_FILTER_VALUES = 200
+
 # Salts are hashed to tasks, so it takes several for each task to fill the tasks evenly.
 SALTS_PER_PIECE = 8
 
@@ -33,50 +37,85 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def reusable(rows: DataFrame, label: str) -> DataFrame:
-    """`rows` in a form that is cheap to count and to read several times."""
-    return rows if has_small_input(rows) else materialize(rows, label)
+@dataclass(frozen=True)
+class LargeGroups:
+    """The groups of a table that are too large for one task.
+
+    `listed` holds a hash of each one's keys and the number of pieces it needs. A collision can only
+    make a small group look large, and that does not change its result. `scan_filter` is true for
+    all their rows and simple enough for a file scan to skip other data by it.
+    """
+
+    keys: Sequence[str]
+    listed: DataFrame
+    scan_filter: Column
+
+    def _with_pieces(self, rows: DataFrame) -> DataFrame:
+        marked = rows.withColumn("_group", F.xxhash64(*self.keys)).join(self.listed, "_group", "left")
+        pieces = F.when(self.scan_filter, F.col("_pieces"))
+        return marked.select(*rows.columns, F.coalesce(pieces, F.lit(1)).alias("_pieces"))
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        return self._with_pieces(rows.where(self.scan_filter)).where("_pieces > 1").drop("_pieces")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        return self._with_pieces(rows).where("_pieces = 1").drop("_pieces")
+
+    def salted_join(self, facts: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """Spread the facts of these groups over salts, and repeat only their lookup rows for each salt.
 
+        The salt is the facts' input partition, which is stable across task retries and also spreads
+        facts that are exact copies of each other.
+        """
+        salts = F.when(F.col("_pieces") > 1, F.col("_pieces") * SALTS_PER_PIECE).otherwise(1)
+        facts = self._with_pieces(facts).withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+        lookup = self._with_pieces(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return facts.drop("_pieces").join(lookup.drop("_pieces"), [*self.keys, "_salt"], how).drop("_salt")
 
-def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The groups too large for one task, with the number of pieces each needs; None if there are none.
 
-    Groups are counted by a hash of their keys, which keeps this pass narrow. A collision can only
-    make a small group look large, and that does not change its result.
+def find_large_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> LargeGroups | None:
+    """The groups of over `limit` rows, by default `max_group_rows`; None if there are none.
+
+    Groups are counted by their first key and a hash of all keys, which keeps this pass narrow.
     """
-    if has_small_input(rows):
+    spark = rows.sparkSession
+    limit = limit or max_group_rows(spark)
+    sizes = rows.groupBy(keys[0], F.xxhash64(*keys).alias("_group")).count().where(F.col("count") > limit)
+    large = sizes.select(keys[0], "_group", F.ceil(F.col("count") / limit).alias("_pieces"))
+    found = large.limit(MAX_BROADCAST_GROUPS + 1).collect()
+    if not found:
         return None
-    limit = max_group_rows(rows.sparkSession)
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_group")).count()
-    large = sizes.where(F.col("count") > limit).select("_group", F.ceil(F.col("count") / limit).alias("_pieces"))
-    listed = large.limit(MAX_BROADCAST_GROUPS + 1).toArrow()
-    if listed.num_rows > MAX_BROADCAST_GROUPS:
+    if len(found) > MAX_BROADCAST_GROUPS:
         # Too many to broadcast: they are joined by shuffle, where adaptive execution splits the skew.
-        return materialize(large, "large-groups")
-    return F.broadcast(rows.sparkSession.createDataFrame(listed)) if listed.num_rows else None
-
-
-def _with_pieces(rows: DataFrame, keys: Sequence[str], large_groups: DataFrame) -> DataFrame:
-    marked = rows.withColumn("_group", F.xxhash64(*keys)).join(large_groups, "_group", "left")
-    return marked.select(*rows.columns, F.coalesce("_pieces", F.lit(1)).alias("_pieces"))
+        listed = large.groupBy("_group").agg(F.max("_pieces").alias("_pieces"))
+        return LargeGroups(keys, materialize(listed, "large-groups"), F.lit(True))
+    pieces = {group: count for _, group, count in found}
+    listed = F.broadcast(few_rows(spark, list(pieces.items()), "_group bigint, _pieces bigint"))
+    leading = {row[0] for row in found}
+    if len(leading) <= MAX_FILTER_VALUES and all(isinstance(value, str | int) for value in leading):
+        return LargeGroups(keys, listed, F.col(keys[0]).isin(sorted(leading)))
+    return LargeGroups(keys, listed, F.lit(True))
 
 
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], small: Route, large: Route, sized_by: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    small: Route,
+    large: Route,
+    sized_by: DataFrame | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
     """Apply `small` to the groups that fit in a task and `large` to the others, and unite the results.
 
     Rows that are costly to compute come with `sized_by`, a frame that is cheap to count and has at
     least as many rows in every group. They are then computed only once.
     """
-    large_groups = find_large_groups(rows if sized_by is None else sized_by, keys)
+    large_groups = find_large_groups(rows if sized_by is None else sized_by, keys, limit)
     if large_groups is None:
         return small(rows)
     if sized_by is not None:
         rows = materialize(rows, "rows")
-    marked = _with_pieces(rows, keys, large_groups)
-    fits = F.col("_pieces") == 1
-    return small(marked.where(fits).drop("_pieces")).unionByName(large(marked.where(~fits).drop("_pieces")))
+    return small(large_groups.outside(rows)).unionByName(large(large_groups.inside(rows)))
 
 
 def within_groups(rows: DataFrame, keys: Sequence[str], aggregate: Route) -> DataFrame:
@@ -108,20 +147,17 @@ def spread_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sized_by: DataFrame | None = None
 ) -> DataFrame:
-    """Join many facts per key to at most one lookup row per key, without piling a key's facts on one task.
+    """Join many facts per key to a few lookup rows per key, without piling a key's facts on one task.
 
-    A lookup within the broadcast limit is broadcast. Otherwise crowded keys are salted and only their
-    lookup rows repeated. The salt is the facts' input partition, which is stable across task retries
-    and also spreads facts that are exact copies of each other.
+    A lookup within the session's broadcast limit is broadcast. Otherwise crowded keys are salted.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    large_groups = find_large_groups(facts if sized_by is None else sized_by, keys)
-    if large_groups is None:
-        return facts.join(lookup, list(keys), how)
-    salts = F.when(F.col("_pieces") > 1, F.col("_pieces") * SALTS_PER_PIECE).otherwise(1)
-    one_salt = F.pmod(F.spark_partition_id(), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    facts = _with_pieces(facts, keys, large_groups).withColumn("_salt", one_salt).drop("_pieces")
-    lookup = _with_pieces(lookup, keys, large_groups).withColumn("_salt", every_salt).drop("_pieces")
-    return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
+    return spread_join(facts, lookup, keys, find_large_groups(facts if sized_by is None else sized_by, keys), how)
+
+
+def spread_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], crowded: LargeGroups | None, how: str = "inner"
+) -> DataFrame:
+    """Like `lookup_join`, for facts whose `crowded` keys are known already."""
+    return crowded.salted_join(facts, lookup, how) if crowded else facts.join(lookup, list(keys), how)

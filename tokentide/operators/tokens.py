@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tokentide.operators.ordered import keep_last, number_with_next
 from tokentide.operators.prices import with_daily_median
 from tokentide.operators.quantiles import exact_quantiles
-from tokentide.operators.skew import lookup_join, reusable, within_groups
+from tokentide.operators.skew import lookup_join, materialize, within_groups
 from tokentide.operators.sliding import sliding_quantiles
 from tokentide.operators.trades import CONTRACT, TOKEN
 
@@ -45,7 +45,7 @@ def contract_token_median(trades: DataFrame, minted: DataFrame) -> DataFrame:
     """The median over each contract's sold tokens at their last prices, and how many were never sold."""
     # A minted token enters as a sale without a time, which any real sale supersedes.
     sold_or_minted = token_sales(trades).unionByName(minted.select(*TOKEN), allowMissingColumns=True)
-    tokens = reusable(last_sales(sold_or_minted).drop(*SALE_ORDER), "tokens")
+    tokens = materialize(last_sales(sold_or_minted).drop(*SALE_ORDER), "tokens")
     unsold = tokens.groupBy("contract_id").agg(F.count_if(F.isnull("price")).alias("n_unsold"))
     return token_median(tokens.where("price IS NOT NULL")).join(unsold, CONTRACT)
 
@@ -80,7 +80,7 @@ def ownership_history(trades: DataFrame) -> DataFrame:
 
 def holdings_value(trades: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per owner and currency, what their tokens cost and what they are worth at the token medians."""
-    tokens = reusable(last_sales(trades, "buyer").drop(*SALE_ORDER), "tokens")
+    tokens = materialize(last_sales(trades, "buyer").drop(*SALE_ORDER), "tokens")
     currencies = contracts.select("contract_id", "currency").dropna()
     valued = token_median(tokens).drop("n_tokens").join(currencies, CONTRACT)
     holdings = (

@@ -13,7 +13,7 @@ from tokentide.operators.evaluation import metrics_beside_naive, miss, with_erro
 from tokentide.operators.quantiles import exact_quantiles
 from tokentide.operators.scoring import forecast_cutoff_day, forecast_held_out_days
 from tokentide.operators.series import days_since_first, series_around, series_at_cutoffs, traded_between, value_on
-from tokentide.operators.skew import reusable
+from tokentide.operators.skew import materialize
 from tokentide.operators.trades import history_before
 from tokentide.operators.training import Training, fit_networks
 from tokentide.plans.model_store import ModelStore, model_rows
@@ -52,7 +52,7 @@ def scoreboard(trades: DataFrame, cutoffs: Sequence[date], output: str, training
         learned = _replay(series, training).withColumn("method", F.lit("lstm"))
         simple = simple_forecasts(series).withColumnRenamed("baseline", "method")
         columns = ["cutoff", "method", "contract_id", (miss() / F.col("actual")).alias("miss")]
-        misses = reusable(learned.select(*columns).union(simple.select(*columns)), "misses")
+        misses = materialize(learned.select(*columns).union(simple.select(*columns)), "misses")
         table.replace(exact_quantiles(misses, ["cutoff", "method"], "miss", MISS_QUANTILES, "n_contracts"), cutoffs)
     return table.get(*cutoffs)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokentide.functions.days import is_one_of
 from tokentide.operators.normalize import normalize_trades, parse_csv_lines, parse_json_messages
 from tokentide.operators.ordered import keep_last
-from tokentide.operators.skew import reusable
+from tokentide.operators.skew import materialize
 from tokentide.operators.trades import HISTORY_COLUMNS, clean_trades, distinct_days, stored_versions
 from tokentide.session import cached, side_by_side
 from tokentide.sources.files import Folder
@@ -133,7 +133,7 @@ def merge_export(raw: DataFrame, columns: Mapping[str, str], output: str, load:
     faulty = typed.where("fault IS NOT NULL").selectExpr("original.*", "fault AS reason")
     side_by_side(
         spark,
-        lambda: _upsert_trades(history, reusable(winners, "export"), load),
+        lambda: _upsert_trades(history, materialize(winners, "export"), load),
         lambda: Table(spark, output, "rejected_export_rows", "load").put(faulty, load),
     )
     change = F.when(F.col("load") == load, F.col("change")).otherwise("kept")

@@ -1,20 +1,19 @@
 """The Spark session, the library's settings and its scratch space."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tokentide.sources.files import Folder
+from tokentide.sources.files import TemporaryFolder
 
 MAX_GROUP_ROWS = "spark.tokentide.maxGroupRows"
-SMALL_INPUT_BYTES = "spark.tokentide.smallInputBytes"
 
 MEBIBYTE = 2**20
 
@@ -27,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit's choice applies."""
@@ -39,32 +40,31 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of all the files behind `rows`. Sources that do not know their size count as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether all the files behind `rows` are a fraction of what a single scan task reads anyway."""
-    return input_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(16 * MEBIBYTE)))
-
-
 def busy_tasks(rows: DataFrame) -> int:
     """How many tasks suit work that is heavy for its size: one for each core at least, more for large inputs."""
     spark = rows.sparkSession
-    by_size = min(input_bytes(rows) // (64 * MEBIBYTE), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    by_size = min(input_bytes(rows) // (64 * MEBIBYTE), shuffle_partitions(spark))
     return max(spark.sparkContext.defaultParallelism, by_size)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of `rows`, judged by its files, is within the session's limit for broadcast joins."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return has_small_input(rows) and int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder below `spark.checkpoint.dir` that lasts until the application ends."""
+    """Make a new folder below `spark.checkpoint.dir` that lasts until the application or `scratch_scope` ends."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -72,7 +72,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tokentide-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared).make_temporary(f"{label}-{uuid.uuid4().hex}")
+    folder = TemporaryFolder(spark, shared, label)
+    if scope := _scratch_scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block as it ends, so that a long-lived job does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
 
 
 def few_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -95,5 +106,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions at once, so that the tail of one leaves no executors idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        for outcome in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        for outcome in started:
             outcome.result()

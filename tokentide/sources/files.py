@@ -1,6 +1,7 @@
 """Small bookkeeping files on whatever file system Spark writes its tables to."""
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -54,14 +55,22 @@ class Folder:
         self._files.mkdirs(self._child(name))
         return f"{self.path}/{name}"
 
-    def make_temporary(self, name: str) -> str:
-        """Make a subfolder that is removed when the application ends. It must be new."""
-        if self.has(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        path = self.make(name)
-        self._files.deleteOnExit(self._child(name))
-        return path
-
     def move(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not move {name} to {new_name} in {self.path}.")
+
+
+class TemporaryFolder(Folder):
+    """A newly made folder with a name of its own, which goes when the application ends if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        if self._files.exists(self._made):
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._made)
+        self._files.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._files.delete(self._made, True)
+        self._files.cancelDeleteOnExit(self._made)
