@@ -122,3 +122,12 @@ def newest_model(models: list[dict], contract: str | None, n_features: int = 1,
     own = [model for model in models if model["contract_id"] == contract and model["cutoff"] <= day]
     usable = [model for model in own if model_status(model) == "sound" and len(model["features"]) == n_features]
     return max(usable, key=lambda model: (model["cutoff"], model["model_id"]), default=None)
+
+
+def smallest_reachable(links: list[tuple]) -> dict:
+    """For each linked node, the smallest node that a chain of links leads to."""
+    groups = {}
+    for one, other in links:
+        merged = groups.get(one, {one}) | groups.get(other, {other})
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}

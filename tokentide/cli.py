@@ -9,6 +9,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -45,10 +46,10 @@ OPTION_HELP = {
 }
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+def named_queries(modules: Sequence[ModuleType] = QUERY_MODULES) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
-        for module in QUERY_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -63,10 +64,10 @@ def _add_option(command, name: str, kind: type, default: object) -> None:
     command.add_argument(f"--{name.replace('_', '-')}", default=default, help=about.strip(), **OPTION_KINDS[kind])
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tokentide", description="Daily median token prices and their forecasts.")
+def build_parser(modules: Sequence[ModuleType] = QUERY_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tokentide", description="Run one of Tokentide's jobs on Spark.")
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
-    for name, query in named_queries().items():
+    for name, query in named_queries(modules).items():
         about = inspect.getdoc(query)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--input", required=True, metavar="FOLDER", help="the folder with the input tables")
@@ -82,16 +83,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = QUERY_MODULES) -> None:
+    parser = build_parser(modules)
+    given = vars(parser.parse_args(argv))
     try:
-        _run(vars(parser.parse_args(argv)))
+        _run(named_queries(modules)[given["query"]], given)
     except (ValueError, FileExistsError, FileNotFoundError) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
 
 
-def _run(given: dict) -> None:
-    query = named_queries()[given["query"]]
+def _run(query: Callable[..., DataFrame], given: dict) -> None:
     if "training" in inspect.signature(query).parameters:
         given["training"] = Training(**{field.name: given[field.name] for field in dataclasses.fields(Training)})
     options = {keyword.name: given[keyword.name] for keyword in _keywords(query)}
