@@ -91,8 +91,8 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str], limit: int | None =
         return LargeGroups(keys, materialize(listed, "large-groups"), F.lit(True))
     pieces = {group: count for _, group, count in found}
     listed = F.broadcast(few_rows(spark, list(pieces.items()), "_group bigint, _pieces bigint"))
-    leading = {row[0] for row in found}
-    if len(leading) <= MAX_FILTER_VALUES and all(isinstance(value, str | int) for value in leading):
+    leading = {value if isinstance(value, str | int) else None for value, *_ in found}
+    if len(leading) <= MAX_FILTER_VALUES and None not in leading:
         return LargeGroups(keys, listed, F.col(keys[0]).isin(sorted(leading)))
     return LargeGroups(keys, listed, F.lit(True))
 
