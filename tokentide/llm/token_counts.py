@@ -47,8 +47,9 @@ class Unigrams:
         return cls(scores, partial(SentencePieceProcessor.Normalize, model), any(map(model.is_byte, range(len(model)))))
 
     def counter(self) -> Callable[[bytes], int]:
-        # If no piece reaches across words, every path passes their edges, and each word is counted only once.
-        words_of = (lambda text: [text]) if any(map(ACROSS_WORDS.search, self.scores)) else WORD.findall
+        # If no piece or unknown run reaches across words, every path passes their edges, so each is counted once.
+        is_separable = "▁" in self.scores and not any(map(ACROSS_WORDS.search, self.scores))
+        words_of = WORD.findall if is_separable else lambda text: [text]
         known = WordMemo(self._viterbi()).__getitem__
         return lambda text: sum(map(known, words_of(self.normalize(text.decode(errors="replace")))))
 
