@@ -57,7 +57,7 @@ def pair_marginals(scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return pairs / pairs.sum(axis=(1, 2), keepdims=True)
 
 
-def fit_crf(chains: pa.Table, penalty: float = 0.1, steps: int = 150, learning_rate: float = 0.3) -> Crf:
+def fit_crf(chains: pa.Table, penalty: float = 0.03, steps: int = 150, learning_rate: float = 0.5) -> Crf:
     """Maximise the likelihood of chains of `features`, `flags` and `labels`, with a ridge `penalty` on all weights."""
     labels, flags = (pc.list_flatten(chains[name]).to_numpy().astype(int) for name in ("labels", "flags"))
     if not len(labels):

@@ -74,7 +74,7 @@ def extract_pages(pages: DataFrame, extractor: Crf) -> DataFrame:
 def _plain_article(page: bytes) -> str | None:
     blocks = [block for block in leaf_blocks(page.decode(errors="replace")) if "in:article" in block.element.ancestry]
     boxes = {block.element.box for block in blocks}
-    names = {frozenset(mark for mark in block.element.ancestry if not mark.startswith("in:")) for block in blocks}
+    names = {block.element.names for block in blocks}
     is_plain = len(names) == 1 and [(box.tag, box.has_headline) for box in boxes] == [("article", True)]
     return BLOCK_GAP.join(block.text for block in blocks) if is_plain else None
 

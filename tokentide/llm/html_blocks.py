@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 # Comments, elements whose content is no text, tags and declarations. One left open runs to the page's end.
@@ -36,9 +37,10 @@ MAX_DEPTH = 512
 
 @dataclass(eq=False, slots=True)
 class Box:
-    """A layout element, with totals over the blocks that it holds directly."""
+    """A layout element, with totals over the blocks in it that no inner layout element holds."""
 
     tag: str
+    is_named: bool = False
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -52,6 +54,10 @@ class Element(NamedTuple):
     ancestry: frozenset[str]
     box: Box
 
+    @property
+    def names(self) -> frozenset[str]:
+        return frozenset(mark for mark in self.ancestry if not mark.startswith("in:"))
+
 
 class Block(NamedTuple):
     text: str
@@ -62,15 +68,18 @@ class Block(NamedTuple):
 def _child(parent: Element, tag: str, attributes: str) -> Element:
     if tag in ("html", "body", "head"):
         return Element(tag, parent.ancestry, parent.box)
-    marks = {f"in:{tag}"}
-    if tag == "article" and "in:article" in parent.ancestry:
-        marks.add("in:inner-article")
+    # Within an article, a header holds the headline and another article is a reader's comment.
+    is_inner = tag in ("article", "header") and "in:article" in parent.ancestry
+    marks = {f"in:article-{tag}" if is_inner else f"in:{tag}"}
     if attributes:
         words = NAME_WORD.findall(" ".join(NAMES.findall(attributes)))
         marks.update(f"name:{word.lower().removesuffix('s')[:6]}" for word in words)
         if HIDDEN.search(attributes):
             marks.add("hidden")
-    return Element(tag, parent.ancestry | marks, parent.box if tag in FLOW_TAGS else Box(tag))
+    # Inside a box that has a name, a nameless div or section only divides its text.
+    is_nameless = tag in ("div", "section") and len(marks) == 1
+    flows = tag in FLOW_TAGS or (is_nameless and parent.box.is_named)
+    return Element(tag, parent.ancestry | marks, parent.box if flows else Box(tag, is_named=not is_nameless))
 
 
 class _Reader:
@@ -145,18 +154,27 @@ def leaf_blocks(page: str) -> list[Block]:
     return reader.blocks
 
 
+def _wrappers(blocks: list[Block]) -> frozenset[str]:
+    """The ancestry that all of a page's boxes share. A form or a "with-sidebar" around everything tells nothing."""
+    if len({block.element.box for block in blocks}) < 2:
+        return frozenset()
+    return frozenset.intersection(*{block.element.ancestry for block in blocks}) - {"in:article", "in:main"}
+
+
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of the features that each block of a page has."""
     most_prose = max((block.element.box.chars - block.element.box.link_chars for block in blocks), default=0)
     has_article = any("in:article" in block.element.ancestry for block in blocks)
     headline = next((place for place, block in enumerate(blocks) if block.element.tag == "h1"), 0)
+    wrappers = _wrappers(blocks)
     return [
         [
-            *ancestry,
+            *(ancestry - wrappers),
             f"tag:{tag}",
             f"words:{min(text.count(' ').bit_length(), 6)}",
-            f"links:{3 * link_chars // len(text)}",
+            f"links:{2 * link_chars // len(text)}:{tag}:{2 * box.link_chars > box.chars}",
             f"sentence:{text[-1] in '.!?'}",
+            f"closing:{place == len(blocks) - 1 > 0 and box.blocks == 1}",
             f"before-headline:{place < headline}",
             f"beside-article:{has_article and 'in:article' not in ancestry}",
             f"box:{box.tag}",
@@ -170,5 +188,6 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
 
 
 def box_changes(blocks: list[Block]) -> list[bool]:
-    """Whether each block lies in another box than the one before it."""
-    return [place == 0 or block.element.box is not blocks[place - 1].element.box for place, block in enumerate(blocks)]
+    """Whether each block lies in another box, or under other names, than the one before it."""
+    places = [(block.element.box, block.element.names) for block in blocks]
+    return [place != previous for previous, place in pairwise([None, *places])]
