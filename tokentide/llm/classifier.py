@@ -7,6 +7,7 @@ sample and picks those terms; only that narrow description is fitted in the call
 
 import math
 import string
+from collections import Counter
 from dataclasses import dataclass
 from operator import eq
 
@@ -27,27 +28,29 @@ SIGNS_TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string
 STEM_LETTERS = 4
 
 # Shares are taken as if a text had this many more plain words, so that a very short one shows no extreme shape.
-PLAIN_WORDS = 8
+PLAIN_WORDS = 4
 PLAIN_BYTES = 6 * PLAIN_WORDS
 
 # The precision of the Gaussian prior on the weights of standardised shapes and of terms.
-SHAPE_PENALTY = 1.0
+SHAPE_PENALTY = 0.3
 TERM_PENALTY = 0.1
 STEPS = 600
 LEARNING_RATE = 0.1
 
 
-def describe(text: bytes) -> tuple[list[float], set[str]]:
-    """A text's shape, and its terms: the distinct words and their beginnings."""
+def describe(text: bytes) -> tuple[list[float], Counter[str]]:
+    """A text's shape, and its terms: each word, and each word beginning with the number of words that have it."""
     words = text.translate(SIGNS_TO_SPACES).decode(errors="replace").lower().split()
     distinct = set(words)
     shares = IS_OF_KIND @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / (len(text) + PLAIN_BYTES)
     doubled_words = sum(map(eq, words, words[1:])) / (len(words) + PLAIN_WORDS)
     lines = text.split(b"\n")
     repeated_lines = (sum(map(len, lines)) - sum(map(len, set(lines)))) / (len(text) + PLAIN_BYTES)
-    word_length = math.log((len(text) + PLAIN_BYTES) / (len(words) + PLAIN_WORDS))
-    shape = [*shares.tolist(), doubled_words, repeated_lines, word_length]
-    return shape, distinct | {word[:STEM_LETTERS] for word in distinct}
+    # A few long words are nothing unusual, so it takes ten times as much text to move the word length.
+    word_length = math.log((len(text) + 10 * PLAIN_BYTES) / (len(words) + 10 * PLAIN_WORDS))
+    # Square roots make small shares as telling as large ones.
+    shape = [*np.sqrt([*shares, doubled_words, repeated_lines]).tolist(), word_length, math.log(len(distinct) + 1)]
+    return shape, Counter([*distinct, *[word[:STEM_LETTERS] for word in distinct if len(word) > STEM_LETTERS]])
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -60,8 +63,9 @@ class Regression:
     shape_weights: np.ndarray
     term_weights: dict[str, float]
 
-    def probability(self, shape: list[float], terms: set[str]) -> float:
-        from_terms = math.fsum(map(self.term_weights.get, self.term_weights.keys() & terms))
+    def probability(self, shape: list[float], terms: Counter[str]) -> float:
+        weights = self.term_weights
+        from_terms = math.fsum(weights[term] * math.sqrt(terms[term]) for term in weights.keys() & terms.keys())
         return float(_sigmoid(self.bias + self.shape_weights @ shape + from_terms))
 
 
@@ -86,13 +90,14 @@ def train_classifier(docs: DataFrame, labels: DataFrame, max_labels: int = 20_00
     """Fit on a seeded sample of at most `max_labels` rows of `labels`: a `doc_id` and a boolean column per fault.
 
     Copies of a text count once, as faulty if any is labelled so. Null labels and texts teach nothing.
-    A fault is left out unless the sample holds documents both with and without it.
+    Each fault is learned from the documents free of those before it, so the probabilities of having none
+    multiply. A fault is left out unless these hold documents both with and without it.
     """
     names = [name for name in labels.columns if name != "doc_id"]
     sample = bounded_sample(labels, max_labels, "doc_id").select("doc_id", F.struct(*names).alias("faults"))
     labelled = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id")
     worst = F.struct(*[F.max(F.col("faults")[name]).alias(name) for name in names])
-    described = map_texts(lambda: describe, "text", "struct<shape: array<double>, terms: array<string>>")
+    described = map_texts(lambda: describe, "text", "struct<shape: array<double>, terms: map<string, int>>")
     examples = labelled.groupBy("text").agg(worst.alias("faults")).select("faults", described.alias("described"))
     examples = materialize(examples.select("faults", "described.*"), "examples")
     faults, sound_share = {}, 1.0
@@ -101,15 +106,16 @@ def train_classifier(docs: DataFrame, labels: DataFrame, max_labels: int = 20_00
         total, faulty = known.agg(F.count("*"), F.count_if("is_faulty")).first()
         if 0 < faulty < total:
             terms = _telling_terms(known, total, faulty, max_terms)
-            narrow = known.withColumn("terms", F.array_intersect("terms", F.split(F.lit(" ".join(terms)), " ")))
+            narrow = known.withColumn("terms", _among("terms", terms))
             faults[name] = _fit(narrow.toArrow(), terms)
             sound_share *= 1 - faulty / total
+            examples = examples.where(~F.col("faults")[name].eqNullSafe(True))
     return Classifier(faults, sound_share)
 
 
 def _telling_terms(examples: DataFrame, total: int, faulty: int, max_terms: int) -> list[str]:
     """The terms that go with the fault, by a likelihood ratio that none of so many terms would reach by luck."""
-    counts = examples.select("is_faulty", F.explode("terms").alias("term")).groupBy("term")
+    counts = examples.select("is_faulty", F.explode(F.map_keys("terms")).alias("term")).groupBy("term")
     counts = counts.agg(F.count_if("is_faulty").alias("faulty"), F.count("*").alias("seen"))
     with_fault, seen, rate = F.col("faulty"), F.col("seen"), faulty / total
 
@@ -122,6 +128,10 @@ def _telling_terms(examples: DataFrame, total: int, faulty: int, max_terms: int)
     return [row.term for row in telling.orderBy(log_ratio.desc(), "term").take(max_terms)]
 
 
+def _among(counts: str, terms: list[str]) -> Column:
+    return F.map_entries(F.map_filter(counts, lambda term, _: term.isin(terms)))
+
+
 def _fit(examples: pa.Table, terms: list[str]) -> Regression:
     """Maximise the penalised likelihood. A term may only count towards the fault."""
     labels = examples["is_faulty"].to_numpy().astype(float)
@@ -130,14 +140,17 @@ def _fit(examples: pa.Table, terms: list[str]) -> Regression:
     dense = np.column_stack([np.ones(len(labels)), (shapes - center) / spread])
     present = examples["terms"].combine_chunks()
     row = pc.list_parent_indices(present).to_numpy()
-    column = dense.shape[1] + pc.index_in(present.flatten(), pa.array(terms, pa.string())).to_numpy()
+    term, count = present.flatten().flatten()
+    column = dense.shape[1] + pc.index_in(term, pa.array(terms, pa.string())).to_numpy()
+    value = np.sqrt(count.to_numpy())
     penalty = np.array([0.0] + [SHAPE_PENALTY] * len(center) + [TERM_PENALTY] * len(terms))
     lowest = np.array([-np.inf] * dense.shape[1] + [0.0] * len(terms))
     state = Adam.start(np.zeros(len(penalty)))
     for step in range(STEPS):
         weights = state.weights
-        errors = _sigmoid(dense @ weights[: dense.shape[1]] + np.bincount(row, weights[column], len(labels))) - labels
-        gradient = np.bincount(column, errors[row], len(weights)) + penalty * weights
+        log_odds = dense @ weights[: dense.shape[1]] + np.bincount(row, value * weights[column], len(labels))
+        errors = _sigmoid(log_odds) - labels
+        gradient = np.bincount(column, value * errors[row], len(weights)) + penalty * weights
         gradient[: dense.shape[1]] += errors @ dense
         state = state.step(gradient / len(labels), LEARNING_RATE * (1 - step / STEPS))
         np.maximum(state.weights, lowest, out=state.weights)

@@ -52,9 +52,8 @@ def judge_quality(
     faultless = F.aggregate(F.map_values("faults"), F.lit(1.0), lambda product, fault: product * (1 - fault))
     judged = materialize(judged.withColumn("own", F.when(F.col("has_text"), faultless).otherwise(0.0)), "evidence")
     texts = judged.where("has_text").select(*SITE, "key.text_hash", "own").distinct()
-    sums = [F.count("*").alias("n"), F.sum("own").alias("total"), F.sum(F.col("own") ** 2).alias("squares")]
-    paths = materialize(texts.groupBy(*SITE).agg(*sums), "paths")
-    hosts = materialize(_host_sums(paths), "hosts")
+    paths = materialize(path_sums(texts), "paths")
+    hosts = materialize(host_sums(paths), "hosts")
     hierarchy = estimate_hierarchy(hosts)
 
     sites = lookup_join(paths, hosts.select("host", "host_n", "host_total"), ["host"])
@@ -85,7 +84,14 @@ def _shrunk(total: str, count: str, prior: Column, shrinkage: float) -> Column:
     return (their_total + shrinkage * prior) / (others + shrinkage)
 
 
-def _host_sums(paths: DataFrame) -> DataFrame:
+def path_sums(texts: DataFrame) -> DataFrame:
+    """Per host and path, the number of texts and the sums of their `own` qualities and of the squares of these."""
+    own = F.col("own")
+    return texts.groupBy(*SITE).agg(F.count("*").alias("n"), F.sum(own).alias("total"), F.sum(own**2).alias("squares"))
+
+
+def host_sums(paths: DataFrame) -> DataFrame:
+    """Per host, what `estimate_hierarchy` needs to know of its paths."""
     return paths.groupBy("host").agg(
         F.count("*").alias("n_paths"),
         F.sum("n").alias("host_n"),
