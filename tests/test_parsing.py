@@ -85,5 +85,6 @@ def test_json_objects(spark):
 
     payloads = ['{"id":"a\\u00f1\\"","n":1.5}', ' { "meta": {"id": [1, {}]}, "id": null } ', "{}", "[{}]", '{"n":NaN}']
     payloads += ['{"id":"a"},{"id":"b"}', '{"id":"a"},null', '{"id":"a"}]}', '{},{}]}', '{"ID":"a"}', "null"]
+    payloads += ['{"id":"a"},null]} junk', '{},{"_seal":"0"}]} junk', '{}],"items":[{"_seal":"0"},{"id":"a"}']
     texts = corrupted(payloads, "{}[]\",:'0 x\\")
     assert_parses_like(spark, texts, lambda payload: parse_json_object(payload, ["id"]), members)

@@ -49,16 +49,19 @@ def parse_csv_record(line: Column, fields: Sequence[str]) -> Column:
 def parse_json_object(payload: Column, fields: Sequence[str]) -> Column:
     """A struct of the text in the top-level members `fields`; null unless the payload is one object.
 
-    The payload is parsed as the first item of a two-item list, which makes text after it an error.
+    The payload is parsed as the middle item of a list of three, which makes text after it an error. It
+    could close that list or open another, so the outer items are a seal that it cannot hold: its own digest.
     """
     members = ", ".join(f"{name}: string" for name in fields)
-    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(",null]}"))
+    wrapped = F.format_string('{"items":[{"_seal":"%1$s"},%2$s,{"_seal":"%1$s"}]}', F.md5(payload), payload)
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"}
-    parsed = F.from_json(wrapped, f"items array<struct<{members}>>, corrupt string", options)
+    parsed = F.from_json(wrapped, f"items array<struct<{members}, _seal: string>>, corrupt string", options)
 
-    def first_item(document: Column) -> Column:
+    def middle_item(document: Column) -> Column:
         items = document["items"]
-        return F.when(document["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+        is_sealed = (F.get(items, 0)["_seal"] == F.md5(payload)) & (F.get(items, 0) == F.get(items, 2))
+        is_whole = document["corrupt"].isNull() & (F.size(items) == 3) & is_sealed
+        return F.when(is_whole, F.get(items, 1).dropFields("_seal"))
 
     # Binding the document to a lambda's variable parses it once, however often it is looked at.
-    return F.transform(F.array(parsed), first_item)[0]
+    return F.transform(F.array(parsed), middle_item)[0]
