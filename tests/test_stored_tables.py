@@ -32,6 +32,7 @@ def test_a_write_replaces_its_partition_and_nothing_else(spark, output):
     assert rows_of(table.read()) == [(5, 2), (7, 1)]
     table.put(spark.range(0), 2)
     assert rows_of(table.read()) == [(7, 1)]
+    assert rows_of(spark.read.parquet(f"{output}/numbers")) == [(7, 1)]
     assert table.get(2, 3).collect() == []
     assert bystander.read_text() == "kept"
 
@@ -61,6 +62,13 @@ def test_the_daily_table_is_divided_by_day_and_the_same_after_a_rerun(spark, awk
     assert_same_rows(prices.daily_median_table(spark, awkward, output=output), rows)
 
 
+@pytest.mark.parametrize("query", [prices.daily_median_table, prices.approx_history_median])
+def test_a_rebuild_forgets_a_day_that_has_lost_its_trades(spark, awkward, tmp_path, output, query):
+    before = rows_of(query(spark, awkward, output=output))
+    thinner = changed_copy(awkward, tmp_path, token_trades="FROM token_trades WHERE ts::DATE <> '2024-05-10'")
+    assert rows_of(query(spark, thinner, output=output)) == rows_of(query(spark, thinner)) != before
+
+
 def test_a_refresh_rewrites_only_days_that_gained_trades_and_can_be_repeated(spark, awkward, output):
     since = date(2024, 6, 24)
     build_daily_table(load_trades(spark, awkward).where(f"indexed_at < '{since}T00:00:00Z'"), output)
@@ -93,6 +101,7 @@ def test_a_corrected_export_replaces_its_earlier_delivery(spark, awkward, tmp_pa
     corrected = changed_copy(awkward, tmp_path / "corrected", raw_trades="FROM raw_trades WHERE row_id < 5")
     outcomes = ingestion.ingest_raw_trades(spark, corrected, output=output)
     assert_same_rows(outcomes, run_sql(corrected, ingestion_sql.INGEST_RAW_TRADES))
+    assert spark.read.parquet(f"{output}/trades").count() == outcomes.where("outcome = 'stored'").count()
 
 
 def test_a_load_name_cannot_leave_its_table(spark, awkward):

@@ -21,7 +21,7 @@ def daily_table(spark: SparkSession, output: str) -> Table:
 def build_daily_table(trades: DataFrame, output: str) -> Table:
     """Write the median of every contract and trading day, divided by day."""
     table = daily_table(trades.sparkSession, output)
-    table.replace(daily_median(trades).selectExpr("*", "double(NULL) AS old_median", "date(NULL) AS refreshed"))
+    table.rebuild(daily_median(trades).selectExpr("*", "double(NULL) AS old_median", "date(NULL) AS refreshed"))
     return table
 
 

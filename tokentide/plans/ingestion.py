@@ -50,8 +50,7 @@ def ingest_text_export(raw: DataFrame, columns: Mapping[str, str], output: str,
         others = raw.join(new.select("row_id"), "row_id", "left_anti")
         typed = normalize_trades(others, columns, ["row_id", F.struct("*").alias("original")])
         reasoned = typed.fillna({"fault": "duplicate"}).withColumnRenamed("fault", "reason")
-        earlier_days = distinct_days(trades.read()) if trades.exists() else []
-        side_by_side(spark, lambda: trades.replace(new, earlier_days), lambda: rejected.put(reasoned, load))
+        side_by_side(spark, lambda: trades.rebuild(new), lambda: rejected.put(reasoned, load))
     shown = ["tx_id", "contract_id", "ts", "price"]
     stored = trades.read().selectExpr("row_id", "'stored' AS outcome", *shown)
     return stored.unionByName(rejected.get(load).selectExpr("row_id", "reason AS outcome", *shown))
@@ -114,7 +113,7 @@ def history_table(spark: SparkSession, output: str) -> Table:
 def write_history(delivered: DataFrame, output: str) -> None:
     """Start the stored history from delivered trade rows."""
     untouched = {name: F.lit(None).cast("string") for name in ("load", "change")}
-    history_table(delivered.sparkSession, output).replace(clean_trades(delivered).withColumns(untouched))
+    history_table(delivered.sparkSession, output).rebuild(clean_trades(delivered).withColumns(untouched))
 
 
 def merge_export(raw: DataFrame, columns: Mapping[str, str], output: str, load: str) -> DataFrame:

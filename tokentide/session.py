@@ -16,6 +16,7 @@ from tokentide.sources.files import TemporaryFolder
 MAX_GROUP_ROWS = "spark.tokentide.maxGroupRows"
 
 MEBIBYTE = 2**20
+ACTIONS_AT_ONCE = 8
 
 # Results do not depend on these; they make the jobs faster and their output easier to read.
 RECOMMENDED_SETTINGS = {
@@ -105,7 +106,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions at once, so that the tail of one leaves no executors idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         for outcome in started:
             outcome.result()

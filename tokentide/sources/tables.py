@@ -1,16 +1,17 @@
-"""Output tables: plain partitioned Parquet, changed only by Spark's dynamic partition overwrite."""
+"""Output tables: plain partitioned Parquet, changed only by letting Spark overwrite whole partitions."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tokentide.session import side_by_side
 from tokentide.sources.files import Folder
 
 # Spark's readers skip names that start with an underscore.
 SCHEMA_FILE = "_schema.json"
-BLANKS_FILE = "_has_blank_rows.json"
 REWRITE_FILE = "_rewrite.json"
 
 
@@ -18,8 +19,8 @@ class Table:
     """The table `<output>/<name>`, divided by one column.
 
     A write replaces whole partitions and leaves all others alone, which is what makes jobs safe to
-    rerun. A folder that holds anything but such a table is never written to. Spark cannot write an
-    empty partition, so one that loses all its rows is given one all-null row, which reading skips.
+    rerun. A folder that holds anything but such a table is never written to. A partition that loses
+    all its rows is left with a file of no rows, so any Parquet reader sees the same table.
     """
 
     def __init__(self, spark: SparkSession, output: str, name: str, divided_by: str = "version"):
@@ -31,13 +32,18 @@ class Table:
         """Whether a write has ever finished."""
         return self.folder.read_json(SCHEMA_FILE) is not None
 
+    def values(self) -> list[str]:
+        """The values that have a partition."""
+        prefix = f"{self.divided_by}="
+        return [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
+
     def read(self) -> DataFrame:
         """All rows, in the column order they were written in. A table without rows reads fine."""
         return self._read([self.folder.path])
 
     def get(self, *values: object) -> DataFrame:
         """The rows of some partitions, without listing the others."""
-        return self._read([f"{self.folder.path}/{name}" for name in self._existing(values).values()])
+        return self._read([f"{self.folder.path}/{name}" for name in self._existing(values)])
 
     def put(self, rows: DataFrame, value: object = "latest") -> None:
         """Make `rows`, even if there are none, the content of one partition. Needs no shuffle."""
@@ -48,6 +54,18 @@ class Table:
         # Unlike repartitioning, rebalancing splits a crowded partition over several tasks.
         self._write(rows.hint("rebalance", self.divided_by), covering)
 
+    def rebuild(self, rows: DataFrame) -> None:
+        """Make `rows` all that the table holds."""
+        self.replace(rows, self.values())
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Add rows to their partitions, in subfolders by `batch`. Adding a batch again replaces it."""
+        self._write(rows.withColumn("batch", F.lit(batch)).hint("rebalance", self.divided_by), (), "batch")
+
+    def empty(self, *values: object) -> None:
+        """Leave some partitions without rows."""
+        self._empty(self._existing(values))
+
     def rewrite(self, rows: DataFrame, covering: Iterable[object] = ()) -> None:
         """Like `replace`, for rows that are computed from this same table.
 
@@ -68,10 +86,9 @@ class Table:
     def _staged(self) -> "Table":
         return Table(self.spark, f"{self.folder.path}/_staged", "rows", "stage")
 
-    def _existing(self, values: Iterable[object]) -> dict[str, str]:
-        """The folder name of each of the partitions that exists."""
-        names = {str(value): f"{self.divided_by}={value}" for value in values}
-        return {value: name for value, name in names.items() if self.folder.has(name)}
+    def _existing(self, values: Iterable[object]) -> list[str]:
+        """The folder names of those of the partitions that exist."""
+        return list(filter(self.folder.has, dict.fromkeys(f"{self.divided_by}={value}" for value in values)))
 
     def _schema(self) -> StructType:
         if (schema := self.folder.read_json(SCHEMA_FILE)) is None:
@@ -81,21 +98,18 @@ class Table:
     def _read(self, paths: Sequence[str]) -> DataFrame:
         schema = self._schema()
         rows = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
-        if self.folder.has(BLANKS_FILE):
-            rows = rows.dropna(how="all", subset=[name for name in schema.names if name != self.divided_by])
         return rows.selectExpr(*[f"`{name}`" for name in schema.names])
 
-    def _write(self, rows: DataFrame, covering: Iterable[object]) -> None:
+    def _write(self, rows: DataFrame, covering: Iterable[object], *subdivisions: str) -> None:
         self._claim_folder()
         # File names are unique to a write, so a partition that still has an old file got no new rows.
-        old_files = {value: self.folder.any_file(name) for value, name in self._existing(covering).items()}
+        old_files = {name: self.folder.any_file(name) for name in self._existing(covering)}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.divided_by).parquet(self.folder.path)
+        writer.partitionBy(self.divided_by, *subdivisions).parquet(self.folder.path)
         schema = rows.schema.toNullable().jsonValue()
         if schema != self.folder.read_json(SCHEMA_FILE):
             self.folder.write_json(SCHEMA_FILE, schema)
-        if emptied := [value for value, file in old_files.items() if file and self.folder.has(file)]:
-            self._blank(emptied)
+        self._empty([name for name, file in old_files.items() if file and self.folder.has(file)])
 
     def _claim_folder(self) -> None:
         if not self.folder.has(SCHEMA_FILE):
@@ -103,10 +117,8 @@ class Table:
                 raise FileExistsError(f"{self.folder.path} holds other data; choose another output folder.")
             self.folder.write_json(SCHEMA_FILE, None)
 
-    def _blank(self, values: list[str]) -> None:
-        columns = [
-            (F.col("value") if field.name == self.divided_by else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in self._schema()
-        ]
-        self.folder.write_json(BLANKS_FILE, True)
-        self._write(self.spark.range(1).select(F.explode(F.lit(values)).alias("value")).select(*columns), ())
+    def _empty(self, names: list[str]) -> None:
+        def write_no_rows(name: str) -> None:
+            self.get().drop(self.divided_by).write.mode("overwrite").parquet(f"{self.folder.path}/{name}")
+
+        side_by_side(self.spark, *[partial(write_no_rows, name) for name in names])
