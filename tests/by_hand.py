@@ -53,7 +53,7 @@ class History:
         return (np.array([self.features(day - back * DAY) for back in range(lookback, 0, -1)]) - scaler[0]) / scaler[1]
 
     def example_days(self, cutoff: date = date.max, lookback: int = 7) -> list[date]:
-        return [day for day in self.medians if self.first + lookback * DAY <= day < cutoff]
+        return [day for day in self.medians if (day - self.first).days >= lookback and day < cutoff]
 
     def examples(self, cutoff: date) -> tuple[list[np.ndarray], list[float]]:
         """The scaled price windows and labels before a cutoff."""
@@ -75,6 +75,21 @@ class History:
             values = np.vstack([values[1:], np.full(values.shape[1], outputs[-1])])
         return [(output, float(output * spread[0] + center[0])) for output in outputs]
 
+    def relative_scaler(self, cutoff: date) -> tuple[float, float]:
+        """The usual positive median and the swing."""
+        known = np.array([median for day, median in self.medians.items() if day < cutoff])
+        usual = np.median(known[known > 0]) if known.any() else 1.0
+        return usual, len(known) > 1 and np.quantile(np.abs(np.diff(np.log(known + usual))), 0.8) or 1.0
+
+    def relative_forecast(self, model: dict, day: date) -> float:
+        """The price that a network predicts if it sees each window against its own level."""
+        usual, swing = self.relative_scaler(model["cutoff"])
+        window = np.array([self.features(day - back * DAY)[0] for back in range(model["lookback"], 0, -1)])
+        level, unit = statistics.median(window[-3:]), statistics.median_high(window) or usual
+        inputs = np.log((window + unit) / (level + unit)) / swing
+        output = lstm(np.array(model["weights"]), model["hidden_units"], inputs[None, :, None])[0]
+        return float((level + unit) * math.exp(output * swing) - unit)
+
 
 def histories(rows: list[dict], before: date = date.max) -> dict[str, History]:
     prices = defaultdict(lambda: defaultdict(list))

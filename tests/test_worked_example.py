@@ -116,7 +116,7 @@ def test_a_gap_is_filled_forwards_but_has_no_median(daily):
 
 def test_scaled_windows_and_their_way_back_to_prices(daily):
     scaled = series.scale(series.at_cutoffs(series.pack_series(daily), [january(5)]))
-    assert_same_rows(series.scaler_rows(scaled).drop("cutoff", "feature"), [("A", 2.5, 3.5), ("B", 7, 1)])
+    assert_same_rows(series.scaler_rows(scaled).drop("cutoff", "feature"), [("A", 2.5, 3.5, None), ("B", 7, 1, None)])
     windows = series.time_split(series.build_sequences(scaled, lookback=2))
     assert_same_rows(
         windows.select("contract_id", "day", "split", "x", "y", series.to_price_units(windows["y"])),

@@ -82,16 +82,6 @@ def predict(weights: np.ndarray, windows: np.ndarray, hidden: int) -> np.ndarray
     return _forward(weights, windows, hidden)[0]
 
 
-def predict_ahead(weights: np.ndarray, windows: np.ndarray, hidden: int, horizon: int) -> np.ndarray:
-    """Outputs for `horizon` days, on a last axis. Each becomes the next day's first feature; the others stay."""
-    outputs = [predict(weights, windows, hidden)]
-    while len(outputs) < horizon:
-        windows = np.concatenate([windows[1:], windows[-1:]])
-        windows[-1, :, 0] = outputs[-1]
-        outputs.append(predict(weights, windows, hidden))
-    return np.stack(outputs, axis=-1)
-
-
 def backpropagate(
     weights: np.ndarray,
     windows: np.ndarray,

@@ -5,9 +5,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# Scaled values are limited to this size. Gates saturate long before it, and nothing can overflow.
-VALUE_LIMIT = 1e30
+# A window's level is the median of this many last days: recent, yet unmoved by one mispriced day.
+LEVEL_DAYS = 3
 
 
 def flat_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -16,19 +17,59 @@ def flat_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(lengths) - lengths
 
 
+def _middle(values: np.ndarray) -> np.ndarray:
+    return np.sort(values, axis=0)[len(values) // 2]
+
+
+class Windows:
+    """Input windows of shape (days, networks, features, examples), and how a network sees the prices in them.
+
+    Without a `swing` (NaN) it sees the scaled prices themselves. With one it sees, and predicts,
+    log((price + unit) / (level + unit)) / swing, where `unit` is the window's median, or 1 if that is zero.
+    That is the same at every price level, grows slowly for rises and stays finite for a fall to zero.
+    """
+
+    def __init__(self, values: np.ndarray, swing: np.ndarray):
+        self._values, self._swing = values, swing
+        median = _middle(values[:, :, 0])
+        self._unit = np.where(median > 0, median, 1.0)
+        self._level = self._logarithm(_middle(values[-LEVEL_DAYS:, :, 0]))
+        self.inputs = values.copy()
+        self.inputs[:, :, 0] = self.as_outputs(values[:, :, 0])
+
+    def _logarithm(self, prices: np.ndarray) -> np.ndarray:
+        with np.errstate(divide="ignore"):
+            return np.logaddexp(np.log(np.maximum(prices, 0)), np.log(self._unit))
+
+    def as_outputs(self, prices: np.ndarray) -> np.ndarray:
+        """What a network has to put out in order to predict these scaled prices."""
+        return np.where(np.isnan(self._swing), prices, (self._logarithm(prices) - self._level) / self._swing)
+
+    def as_prices(self, outputs: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return np.where(np.isnan(self._swing), outputs, np.exp(self._level + outputs * self._swing) - self._unit)
+
+    def followed_by(self, prices: np.ndarray) -> "Windows":
+        """The windows one day on, if that day has these prices and otherwise repeats the day before it."""
+        values = np.concatenate([self._values[1:], self._values[-1:]])
+        values[-1, :, 0] = prices
+        return Windows(values, self._swing)
+
+
 class SeriesBatch:
-    """The `inputs` and `labels` of a batch of series. Days are counted from each series' first day."""
+    """The `inputs`, `labels` and `scalers` of a batch of series. Days are counted from each series' first day."""
 
     def __init__(self, batch: pa.RecordBatch):
         inputs, starts = flat_values(batch["inputs"].flatten())
-        self._inputs = np.nan_to_num(inputs).clip(-VALUE_LIMIT, VALUE_LIMIT)
+        self._inputs = np.nan_to_num(inputs)
         self._starts = starts.reshape(batch.num_rows, -1)
+        self._swings = pc.list_element(batch["scalers"], 0).field("swing").to_numpy(zero_copy_only=False)
         self._batch = batch
 
-    def windows(self, rows: np.ndarray, days: np.ndarray, lookback: int) -> np.ndarray:
+    def windows(self, rows: np.ndarray, days: np.ndarray, lookback: int) -> Windows:
         """The inputs before `days` of the series `rows`, both of shape (networks, examples)."""
         places = np.moveaxis(self._starts[rows], -1, 1) + days[:, None]
-        return self._inputs[places + np.arange(-lookback, 0)[:, None, None, None]]
+        return Windows(self._inputs[places + np.arange(-lookback, 0)[:, None, None, None]], self._swings[rows])
 
     def examples(self, lookback: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, day and label of every trading day before the cutoff that has a full window."""
@@ -37,7 +78,7 @@ class SeriesBatch:
         row = self._batch["labels"].value_parent_indices().to_numpy()
         day = np.arange(len(labels)) - starts[row]
         usable = ~np.isnan(labels) & (day >= lookback) & (day < (cutoff - first_day)[row])
-        return row[usable], day[usable], labels[usable].clip(-VALUE_LIMIT, VALUE_LIMIT)
+        return row[usable], day[usable], np.nan_to_num(labels[usable])
 
 
 def examples_at_once(lookback: int, hidden: int) -> int:

@@ -38,7 +38,7 @@ def train_pooled(
     Every epoch, starting with that of `adam` itself, is also handed to `on_epoch`. The scaled series
     are read once per epoch, so they should be cached.
     """
-    examples = scaled.select("first_day", "cutoff", "inputs", "labels")
+    examples = scaled.select("first_day", "cutoff", "scalers", "inputs", "labels")
     add_up = _add_on_cluster if busy_tasks(scaled) > MAX_COLLECTED_GRADIENTS else _add_collected
     epoch = None
     while adam.steps <= training.epochs:
@@ -64,8 +64,9 @@ def _partial_sums(examples: DataFrame, training: Training, weights: np.ndarray)
             for start in range(0, len(row), at_once):
                 some = np.s_[None, start : start + at_once]
                 windows = series.windows(row[some], day[some], training.lookback)
+                wanted = windows.as_outputs(label[some])
                 errors, gradient = lstm.backpropagate(
-                    weights[None], windows, label[some], 1.0, training.hidden_units, training.error_limit
+                    weights[None], windows.inputs, wanted, 1.0, training.hidden_units, training.error_limit
                 )
                 sums += np.concatenate([[errors.size, np.sum(errors**2)], gradient[0]])
         yield pa.record_batch({"sums": [sums]})

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokentide.functions import lstm
-from tokentide.functions.windows import SeriesBatch, examples_at_once, flat_values, stacks
+from tokentide.functions.windows import SeriesBatch, Windows, examples_at_once, flat_values, stacks
 from tokentide.operators.series import PRICE, days_since_first, to_price_units, value_on
 
 
@@ -23,6 +23,7 @@ class Network:
     lookback: int
     hidden_units: int
     features: tuple[str, ...]
+    scaling: str
     weights: np.ndarray
     model_id: int | None = None
 
@@ -58,7 +59,7 @@ def forecast_cutoff_day(fitted: DataFrame) -> DataFrame:
         "day": F.col("cutoff"),
         "model": F.when(learned.isNull(), "naive").otherwise("lstm"),
         "last_median": last_median,
-        "predicted": F.coalesce(_possible_price(learned), last_median),
+        **_as_price(F.coalesce(learned, last_median)),
     }).drop("_from", "_outputs")
 
 
@@ -67,13 +68,19 @@ def forecast_held_out_days(scaled: DataFrame, network: Network | None = None) ->
     return predict_medians(scaled, F.col("cutoff"), network=network).withColumns({
         "last_median": value_on(PRICE, "day", days_before=1),
         "actual": value_on("median_price", "day"),
-        "predicted": _possible_price(F.col("predicted")),
+        **_as_price(F.col("predicted")),
     }).where("actual IS NOT NULL")
 
 
-def _possible_price(forecast: Column) -> Column:
-    """A linear output can leave the range that prices lie in; this brings it back."""
-    return F.when(forecast < 0, 0.0).when(forecast > sys.float_info.max, sys.float_info.max).otherwise(forecast)
+def limited(forecast: Column, low: Column, high: Column) -> dict[str, Column]:
+    """A forecast within limits as `predicted`. Where it lay outside them, `unadjusted` keeps what it was."""
+    within = F.least(F.greatest(forecast, low), high)
+    return {"predicted": within, "unadjusted": F.when(within != forecast, forecast)}
+
+
+def _as_price(forecast: Column) -> dict[str, Column]:
+    """A network's output can leave the range that prices lie in."""
+    return limited(forecast, F.lit(0.0), F.lit(sys.float_info.max))
 
 
 def _with_outputs(
@@ -114,5 +121,14 @@ def _outputs_of(batch: pa.RecordBatch, network: Network | None, horizon: int) ->
         at_once = examples_at_once(lookback, hidden)
         for days in np.split(np.arange(count), range(at_once, count, at_once)):
             windows = series.windows(rows, first[rows] + days, lookback)
-            outputs[starts[rows] + days] = lstm.predict_ahead(weights, windows, hidden, horizon)
+            outputs[starts[rows] + days] = _predict_ahead(weights, windows, hidden, horizon)
     return pa.ListArray.from_arrays(starts * horizon, outputs.ravel())
+
+
+def _predict_ahead(weights: np.ndarray, windows: Windows, hidden: int, horizon: int) -> np.ndarray:
+    """Scaled prices for `horizon` days, on a last axis. Each becomes an input for the next day."""
+    prices = []
+    for _ in range(horizon):
+        windows = windows.followed_by(prices[-1]) if prices else windows
+        prices.append(windows.as_prices(lstm.predict(weights, windows.inputs, hidden)))
+    return np.stack(prices, axis=-1)

@@ -23,7 +23,11 @@ PRICE_ONLY = (PRICE,)
 PRICE_AND_COUNT = (PRICE, "n_tx")
 
 MIN_MAX = "min_max"
-ROBUST = "robust"
+RELATIVE = "relative"
+SCALINGS = (MIN_MAX, RELATIVE)
+
+# A weekly pattern moves the price on at least two days in seven, so this quantile of the moves sees it.
+SWING_QUANTILE = 0.8
 
 
 def daily_inputs(trades: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -110,37 +114,57 @@ def traded_between(first: Column, end: Column | None = None) -> Column:
     return F.isnotnull(F.array_max(F.slice("median_price", first + 1, length)))
 
 
-def fit_scalers(series: DataFrame, features: Sequence[str] = PRICE_ONLY, method: str = MIN_MAX) -> DataFrame:
+def fit_scalers(series: DataFrame, features: Sequence[str] = PRICE_ONLY, method: Column | str = MIN_MAX) -> DataFrame:
     """Add `scalers`: each feature's `center` and `spread`, from the days before the cutoff alone.
 
-    With `MIN_MAX` they are the minimum and the range. One absurd daily median then squeezes all other
-    days together, so `ROBUST` centres on the median, and takes as the price's spread twice the distance
-    between its outer deciles, but no more than the median itself. A spread of zero counts as 1.
+    With `MIN_MAX` they are the minimum and the range, which counts as 1 if it is zero. One absurd daily
+    median then squeezes all other days together, and a new price level lies outside what a network knows.
+    With `RELATIVE` a network sees prices only against each window's own level (see `Windows`). The price's
+    spread is then its usual positive median, and its `swing` the size of a larger move between trading
+    days, on a log scale. Other features are centred on their medians. `method` may differ by row.
     """
-    if method not in (MIN_MAX, ROBUST):
-        raise ValueError(f"Unknown scaling {method!r}; choose {MIN_MAX!r} or {ROBUST!r}.")
+    is_relative = F.lit(method) == RELATIVE
     # The price is judged by its trading days, so that a median carried over a long gap counts once.
     sources = ["median_price" if feature == PRICE else feature for feature in features]
     known = {f"_known_{source}": F.sort_array(F.array_compact(before_cutoff(source))) for source in sources}
-    scalers = [_scaler(feature, values, method) for feature, values in zip(features, known, strict=True)]
-    return series.withColumns(known).withColumn("scalers", F.array(*scalers)).drop(*known)
-
-
-def _scaler(feature: str, sorted_values: str, method: str) -> Column:
-    center = F.element_at(sorted_values, 1)
-    spread = F.nullifzero(F.element_at(sorted_values, -1) - center)
-    if method == ROBUST:
-        center = sorted_quantile(sorted_values)
-    if method == ROBUST and feature == PRICE:
-        between_deciles = sorted_quantile(sorted_values, 0.9) - sorted_quantile(sorted_values, 0.1)
-        spread = F.coalesce(F.least(F.nullifzero(2 * between_deciles), F.nullifzero(center)), spread)
-    return F.struct(
-        F.lit(feature).alias("feature"), center.alias("center"), F.coalesce(spread, F.lit(1.0)).alias("spread")
+    scalers = [_scaler(feature, values, is_relative) for feature, values in zip(features, known, strict=True)]
+    fitted = _with_price_moves(series).withColumns(known).withColumn("scalers", F.array(*scalers))
+    return fitted.select(*series.drop("scalers").columns, "scalers")
+
+
+def _with_price_moves(series: DataFrame) -> DataFrame:
+    """Add the `_usual` positive median before the cutoff and the sorted `_moves` of log(median + usual)."""
+    # Halving first keeps the sum of the two largest prices finite.
+    logs = "transform(_medians, median -> ln(greatest(median / 2 + _usual / 2, 4.9E-324D)))"
+    moves = "transform(slice(_logs, 2, size(_logs)), (later, place) -> abs(later - _logs[place]))"
+    return (
+        series.withColumn("_medians", F.array_compact(before_cutoff("median_price")))
+        .withColumn("_positive", F.expr("sort_array(filter(_medians, median -> median > 0))"))
+        .withColumn("_usual", F.coalesce(sorted_quantile("_positive"), F.lit(1.0)))
+        .withColumn("_logs", F.expr(logs))
+        .withColumn("_moves", F.sort_array(F.expr(moves)))
     )
 
 
+def _scaler(feature: str, sorted_values: str, is_relative: Column) -> Column:
+    def scaler(center: Column, spread: Column, swing: Column) -> Column:
+        named = {"feature": F.lit(feature), "center": center, "spread": spread, "swing": swing.cast("double")}
+        return F.struct(*[value.alias(name) for name, value in named.items()])
+
+    def or_one(size: Column) -> Column:
+        return F.coalesce(F.nullifzero(size), F.lit(1.0))
+
+    least = F.element_at(sorted_values, 1)
+    extent = or_one(F.element_at(sorted_values, -1) - least)
+    if feature == PRICE:
+        relative = scaler(F.lit(0.0), F.col("_usual"), or_one(sorted_quantile("_moves", SWING_QUANTILE)))
+    else:
+        relative = scaler(sorted_quantile(sorted_values), extent, F.lit(None))
+    return F.when(is_relative, relative).otherwise(scaler(least, extent, F.lit(None)))
+
+
 def scaler_rows(series: DataFrame) -> DataFrame:
-    """The fitted scalers as a table of `contract_id`, `cutoff`, `feature`, `center` and `spread`."""
+    """The fitted scalers as a table of `contract_id`, `cutoff`, `feature`, `center`, `spread` and `swing`."""
     return series.select("contract_id", "cutoff", F.inline_outer("scalers"))
 
 
@@ -156,7 +180,7 @@ def apply_scalers(series: DataFrame, features: Sequence[str] = PRICE_ONLY) -> Da
     return series.selectExpr("*", f"array({inputs}) AS inputs", f"{scaled('median_price', 0)} AS labels")
 
 
-def scale(series: DataFrame, features: Sequence[str] = PRICE_ONLY, method: str = MIN_MAX) -> DataFrame:
+def scale(series: DataFrame, features: Sequence[str] = PRICE_ONLY, method: Column | str = MIN_MAX) -> DataFrame:
     """Fit the scalers at each series' cutoff and apply them to all its days, unclipped."""
     return apply_scalers(fit_scalers(series, features, method), features)
 

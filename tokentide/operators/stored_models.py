@@ -1,6 +1,7 @@
 """Checking, choosing and running networks that were trained earlier or elsewhere.
 
-Their inputs are min-max scaled by the days before their own cutoff, however much later they are used.
+Their inputs are scaled by the days before their own cutoff, however much later they are used, and in
+the way that their `scaling` names: by min-max if it is null or there is no such column.
 """
 
 from collections.abc import Sequence
@@ -12,19 +13,24 @@ from pyspark.sql import functions as F
 
 from tokentide.functions.numeric import is_finite
 from tokentide.operators.scoring import Network, predict_medians
-from tokentide.operators.series import MIN_MAX, PRICE_AND_COUNT, PRICE_ONLY, at_cutoffs, pack_series, scale
+from tokentide.operators.series import MIN_MAX, PRICE_AND_COUNT, PRICE_ONLY, SCALINGS, at_cutoffs, pack_series, scale
 from tokentide.operators.trades import CONTRACT
 from tokentide.operators.training import Training
 from tokentide.session import few_rows
 
 # How networks that are exchanged as stored models are trained: min-max scaled, on the plain squared error.
-EXCHANGE_TRAINING = Training(scaling=MIN_MAX, error_limit=np.inf, prior=0.0, epochs=40)
+EXCHANGE_TRAINING = Training(scaling=MIN_MAX, error_limit=np.inf, prior=0.0, epochs=40, learning_rate=0.03)
 
 
 def _has_features(features: Sequence[str]) -> Column:
     return F.col("features").eqNullSafe(F.lit(list(features)))
 
 
+def with_scaling(models: DataFrame) -> DataFrame:
+    stated = F.col("scaling") if "scaling" in models.columns else F.lit(None)
+    return models.withColumn("scaling", F.coalesce(stated, F.lit(MIN_MAX)))
+
+
 def model_status() -> Column:
     """'sound', or the first thing that is wrong with a stored network."""
     # Doubles, because the formula overflows even 64-bit integers for an absurd hidden_units.
@@ -35,17 +41,18 @@ def model_status() -> Column:
         "bad_features": _has_features(PRICE_ONLY) | _has_features(PRICE_AND_COUNT),
         "bad_length": F.size("weights") == n_weights,
         "bad_values": F.forall("weights", is_finite),
+        "bad_scaling": F.col("scaling").isin(*SCALINGS),
     }
     return F.coalesce(*[F.when(~passed.eqNullSafe(True), fault) for fault, passed in checks.items()], F.lit("sound"))
 
 
 def sound_models(models: DataFrame, features: Sequence[str]) -> DataFrame:
-    return models.where(_has_features(features) & (model_status() == "sound"))
+    return with_scaling(models).where(_has_features(features) & (model_status() == "sound"))
 
 
 def unsound_models(models: DataFrame) -> DataFrame:
     """The models that must not be used, each with its `reason`."""
-    return models.withColumn("reason", model_status()).where("reason <> 'sound'")
+    return with_scaling(models).withColumn("reason", model_status()).where("reason <> 'sound'")
 
 
 def models_in_force(models: DataFrame, unsound: DataFrame, today: date) -> DataFrame:
@@ -73,7 +80,8 @@ def pooled_network(models: DataFrame, features: Sequence[str], day: date | None
     row = candidates.orderBy(F.desc("cutoff"), F.desc("model_id")).first()
     if row is None:
         return None
-    return Network(row.cutoff, row.lookback, row.hidden_units, tuple(features), np.array(row.weights), row.model_id)
+    weights = np.array(row.weights)
+    return Network(row.cutoff, row.lookback, row.hidden_units, tuple(features), row.scaling, weights, row.model_id)
 
 
 def score_with_pooled(
@@ -84,22 +92,29 @@ def score_with_pooled(
     if network is None or first > last:
         return few_rows(daily.sparkSession, [], schema)
     series = at_cutoffs(pack_series(daily, network.features, last), [network.cutoff])
-    forecasts = predict_medians(scale(series, network.features), F.lit(first), F.lit(last), network, horizon)
+    scaled = scale(series, network.features, network.scaling)
+    forecasts = predict_medians(scaled, F.lit(first), F.lit(last), network, horizon)
     model_id = F.lit(network.model_id).cast("long").alias("model_id")
     return forecasts.select("contract_id", "horizon", "day", model_id, "predicted")
 
 
+def own_models(models: DataFrame, day: date) -> DataFrame:
+    """The sound networks that each serve one contract, read only its price and may forecast `day`."""
+    return sound_models(models.where(F.isnotnull("contract_id") & (F.col("cutoff") <= F.lit(day))), PRICE_ONLY)
+
+
 def score_with_own(daily: DataFrame, models: DataFrame, first: date, last: date) -> DataFrame:
     """Forecast each day from `first` through `last` with the contract's newest model that is old enough."""
-    usable = sound_models(models.where(F.isnotnull("contract_id") & (F.col("cutoff") <= F.lit(last))), PRICE_ONLY)
-    network = F.max_by(F.struct("model_id", "lookback", "hidden_units", "weights"), "model_id")
+    network = F.max_by(F.struct("model_id", "lookback", "hidden_units", "scaling", "weights"), "model_id")
     successor = F.lead("cutoff").over(Window.partitionBy("contract_id").orderBy("cutoff"))
     terms = (
-        usable.groupBy("contract_id", "cutoff")
+        own_models(models, last)
+        .groupBy("contract_id", "cutoff")
         .agg(network.alias("network"))
         .select("contract_id", "cutoff", "network.*", F.least(successor - 1, F.lit(last)).alias("last_day"))
         .where(F.col("last_day") >= F.lit(first))
     )
     series = pack_series(daily, end=last).join(terms, CONTRACT).where("first_day < cutoff")
-    forecasts = predict_medians(scale(series), F.greatest("cutoff", F.lit(first)), F.col("last_day"))
+    scaled = scale(series, method=F.col("scaling"))
+    forecasts = predict_medians(scaled, F.greatest("cutoff", F.lit(first)), F.col("last_day"))
     return forecasts.select("contract_id", "day", "model_id", "scaled_output", "predicted")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tokentide.functions.days import day_start, is_late, is_one_of, utc_day
-from tokentide.operators.skew import lookup_join
+from tokentide.operators.skew import MAX_FILTER_VALUES, lookup_join, materialize
 
 CONTRACT = ["contract_id"]
 CONTRACT_DAY = ["contract_id", "day"]
@@ -64,6 +64,18 @@ def distinct_days(rows: DataFrame, column: str = "day") -> list[date]:
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
+def on_contract_days(trades: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The trades that share their contract and day with one of the `arrivals`."""
+    touched = materialize(arrivals.select(*CONTRACT_DAY).distinct(), "touched")
+    return lookup_join(on_days(trades, distinct_days(touched)), touched, CONTRACT_DAY, "left_semi")
+
+
+def of_same_contracts(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored rows of the contracts among the `arrivals`. A few are named to the scan, which skips the others."""
+    named = [contract for (contract,) in arrivals.select("contract_id").distinct().take(MAX_FILTER_VALUES + 1)]
+    return select_contracts(stored, named if len(named) <= MAX_FILTER_VALUES else arrivals)
+
+
 def select_contracts(trades: DataFrame, contracts: Iterable[str] | DataFrame) -> DataFrame:
     """The trades of the contracts named in a list, or in the `contract_id` column of a table."""
     if isinstance(contracts, DataFrame):

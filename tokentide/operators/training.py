@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from tokentide.functions import lstm
 from tokentide.functions.windows import SeriesBatch, flat_values, stacks
-from tokentide.operators.series import PRICE_ONLY, ROBUST, scale
+from tokentide.operators.series import PRICE_ONLY, RELATIVE, SCALINGS, scale
 
 # A series' examples are padded to a multiple of this, so that series of similar length stack.
 PADDING = 16
 
+# Training is in single precision, so it limits values to this size. Gates saturate long before it.
+VALUE_LIMIT = 1e15
+
 
 @dataclass(frozen=True)
 class Training:
@@ -41,19 +44,21 @@ class Training:
     """
 
     features: tuple[str, ...] = PRICE_ONLY
-    scaling: str = ROBUST
+    scaling: str = RELATIVE
     lookback: int = 7
     hidden_units: int = 8
-    epochs: int = 30
-    learning_rate: float = 0.03
-    error_limit: float = 0.1
-    prior: float = 0.2
+    epochs: int = 50
+    learning_rate: float = 0.05
+    error_limit: float = 0.25
+    prior: float = 0.5
     anneal: bool = True
     seed: int = 42
 
     def __post_init__(self):
         if min(self.lookback, self.hidden_units, self.epochs) < 1:
             raise ValueError("lookback, hidden_units and epochs must be at least 1.")
+        if self.scaling not in SCALINGS:
+            raise ValueError(f"Unknown scaling {self.scaling!r}; choose one of {SCALINGS}.")
 
     def initial_weights(self) -> np.ndarray:
         return lstm.initial_weights(len(self.features), self.hidden_units, self.seed)
@@ -68,17 +73,18 @@ def fit_networks(series: DataFrame, training: Training) -> DataFrame:
     return train_networks(scale(series, training.features, training.scaling), training)
 
 
-def train_networks(scaled: DataFrame, training: Training) -> DataFrame:
+def train_networks(scaled: DataFrame, training: Training, origin: np.ndarray | None = None) -> DataFrame:
     """Add to each scaled series a network trained on all its examples before the cutoff.
 
     `n_train` counts the examples and `train_loss` is their mean squared error. Without examples,
     `weights` is null. To train stored networks on, give the series the columns `start_weights`
-    (null for a fresh start) and `epochs`.
+    (null for a fresh start) and `epochs`. An `origin` takes the place of the initial network.
     """
+    origin = training.initial_weights() if origin is None else origin
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _with_networks(batch, training)
+            yield _with_networks(batch, training, origin)
 
     schema = f"{scaled.schema.toNullable().toDDL()}, n_train bigint, train_loss double, weights array<double>"
     return with_shape(scaled.mapInArrow(train, schema), training)
@@ -94,12 +100,12 @@ def with_shape(networks: DataFrame, training: Training) -> DataFrame:
     })
 
 
-def _with_networks(batch: pa.RecordBatch, training: Training) -> pa.RecordBatch:
+def _with_networks(batch: pa.RecordBatch, training: Training, origin: np.ndarray) -> pa.RecordBatch:
     series = SeriesBatch(batch)
     row, day, label = series.examples(training.lookback)
     counts = np.bincount(row, minlength=batch.num_rows)
     firsts = np.cumsum(counts) - counts
-    weights, epochs = _starting_points(batch, training)
+    weights, epochs = _starting_points(batch, training, origin)
     losses = np.zeros(batch.num_rows)
 
     shapes = zip(counts + -counts % PADDING, repeat(training.lookback), repeat(training.hidden_units), epochs)
@@ -110,8 +116,9 @@ def _with_networks(batch: pa.RecordBatch, training: Training) -> pa.RecordBatch:
         chosen = firsts[rows, None] + np.minimum(place, count - 1)
         shares = (place < count) / count
         windows = series.windows(rows[:, None], day[chosen], training.lookback)
-        weights[rows] = _descend(weights[rows], (windows, label[chosen], shares), count, n_epochs, training)
-        errors = lstm.predict(weights[rows], windows, training.hidden_units) - label[chosen]
+        wanted = windows.as_outputs(label[chosen])
+        weights[rows] = _descend(weights[rows], origin, (windows.inputs, wanted, shares), count, n_epochs, training)
+        errors = lstm.predict(weights[rows], windows.inputs, training.hidden_units) - wanted
         losses[rows] = (shares * errors**2).sum(axis=1)
 
     untrained = counts == 0
@@ -123,9 +130,9 @@ def _with_networks(batch: pa.RecordBatch, training: Training) -> pa.RecordBatch:
     )
 
 
-def _starting_points(batch: pa.RecordBatch, training: Training) -> tuple[np.ndarray, list[int]]:
+def _starting_points(batch: pa.RecordBatch, training: Training, origin: np.ndarray) -> tuple[np.ndarray, list[int]]:
     """Each series' first weights and its number of epochs."""
-    weights = np.tile(training.initial_weights(), (batch.num_rows, 1))
+    weights = np.tile(origin, (batch.num_rows, 1))
     if "start_weights" not in batch.schema.names:
         return weights, [training.epochs] * batch.num_rows
     resumed = batch["start_weights"].is_valid().to_numpy(zero_copy_only=False)
@@ -134,10 +141,12 @@ def _starting_points(batch: pa.RecordBatch, training: Training) -> tuple[np.ndar
     return weights, batch["epochs"].to_pylist()
 
 
-def _descend(weights: np.ndarray, examples: tuple, count: np.ndarray, epochs: int, training: Training) -> np.ndarray:
+def _descend(
+    weights: np.ndarray, origin: np.ndarray, examples: tuple, count: np.ndarray, epochs: int, training: Training
+) -> np.ndarray:
     """Train a stack of networks, in single precision, which is enough to learn in and twice as fast."""
-    windows, labels, shares = (part.astype(np.float32) for part in examples)
-    origin = training.initial_weights().astype(np.float32)
+    windows, labels, shares = (part.clip(-VALUE_LIMIT, VALUE_LIMIT).astype(np.float32) for part in examples)
+    origin = origin.astype(np.float32)
     pull = (training.prior / count).astype(np.float32)
     adam = lstm.Adam.start(weights.astype(np.float32))
     hidden = training.hidden_units

@@ -20,7 +20,7 @@ from tokentide.plans.model_store import ModelStore, model_rows
 from tokentide.session import cached
 from tokentide.sources.tables import Table
 
-HOLDOUT_COLUMNS = ["contract_id", "day", "n_train", "last_median", "actual", "predicted"]
+HOLDOUT_COLUMNS = ["contract_id", "day", "n_train", "last_median", "actual", "predicted", "unadjusted"]
 CANDIDATE = ["contract_id", "lookback", "hidden_units"]
 MISS_QUANTILES = {"median_miss": 0.5, "p90_miss": 0.9}
 
@@ -33,10 +33,10 @@ def backtest(trades: DataFrame, cutoffs: Sequence[date], output: str, training:
     forecasts = Table(trades.sparkSession, output, "backtest_forecasts", "cutoff")
     metrics = Table(trades.sparkSession, output, "backtest_metrics", "cutoff")
     replayed = _replay(series_at_cutoffs(trades, cutoffs, training.features), training)
-    scored = replayed.select("contract_id", "cutoff", "model", "n_train", "last_median", "predicted", "actual")
-    forecasts.replace(with_error(scored), cutoffs)
+    shown = ["contract_id", "cutoff", "model", "n_train", "last_median", "predicted", "actual", "error"]
+    forecasts.replace(with_error(replayed).select(*shown, "unadjusted"), cutoffs)
     metrics.replace(metrics_beside_naive(forecasts.get(*cutoffs), ["cutoff", "model"]), cutoffs)
-    return forecasts.get(*cutoffs)
+    return forecasts.get(*cutoffs).select(*shown)
 
 
 def scoreboard(trades: DataFrame, cutoffs: Sequence[date], output: str, training: Training = Training()) -> DataFrame:
@@ -76,7 +76,7 @@ def holdout_test(trades: DataFrame, cutoff: date, output: str, training: Trainin
             metrics.put(metrics_beside_naive(forecasts.get(cutoff), ["contract_id"]), cutoff)
 
         ModelStore(spark, output).save(fitted, cutoff, test)
-    return forecasts.get(cutoff).drop("cutoff")
+    return forecasts.get(cutoff).drop("cutoff", "unadjusted")
 
 
 def search_parameters(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokentide.functions.numeric import NOISE, array_sum
-from tokentide.operators.scoring import forecast_cutoff_day
+from tokentide.operators.scoring import forecast_cutoff_day, limited
 from tokentide.operators.series import PRICE, daily_inputs, series_before
 from tokentide.operators.trades import history_before, select_contracts
 from tokentide.operators.training import Training, fit_networks
@@ -26,31 +26,26 @@ def forecast_contract(
 ) -> DataFrame:
     """Forecast `day` for a single contract, and write its model, scaler and forecast to a subfolder of its own."""
     spark = trades.sparkSession
-    own_trades = select_contracts(trades, [contract])
-    if history_before(own_trades, day).isEmpty():
-        raise ValueError(f"Contract {contract!r} has no trades before {day}.")
     folder = f"{output}/contract-{quote(contract, safe='')}"
     forecasts = Table(spark, folder, "forecasts", "day")
-    with cached(_fit_before(own_trades, day, training)) as fitted:
+    with cached(_fit_before(select_contracts(trades, [contract]), day, training)) as fitted:
+        if not fitted.count():
+            raise ValueError(f"Contract {contract!r} has no trades before {day}.")
         ModelStore(spark, folder).save(fitted, day, lambda: forecasts.put(_guarded_forecast(fitted), day))
-    return forecasts.get(day)
+    return forecasts.get(day).drop("unadjusted")
 
 
 def _guarded_forecast(fitted: DataFrame) -> DataFrame:
     """A buyer acts on this one number, so it stays within half the least and twice the greatest median.
 
-    With fewer trading days than a window and its label, it is simply the last median.
+    `unadjusted` shows a fit that failed to. With fewer trading days than a window and its label, the
+    forecast is simply the last median.
     """
     n_days = F.size(F.array_compact("median_price"))
-    bounded = F.least(F.greatest("predicted", F.array_min(PRICE) / 2), F.array_max(PRICE) * 2)
-    return forecast_cutoff_day(fitted).select(
-        "contract_id",
-        "day",
-        array_sum("n_tx").cast("long").alias("n_tx"),
-        n_days.cast("long").alias("n_days"),
-        "last_median",
-        F.when(n_days > F.col("lookback"), bounded).otherwise(F.col("last_median")).alias("predicted"),
-    )
+    forecast = F.when(n_days > F.col("lookback"), F.coalesce("unadjusted", "predicted")).otherwise(F.col("last_median"))
+    guarded = forecast_cutoff_day(fitted).withColumns(limited(forecast, F.array_min(PRICE) / 2, F.array_max(PRICE) * 2))
+    counts = [array_sum("n_tx").cast("long").alias("n_tx"), n_days.cast("long").alias("n_days")]
+    return guarded.select("contract_id", "day", *counts, "last_median", "predicted", "unadjusted")
 
 
 def train_models(trades: DataFrame, cutoff: date, output: str, training: Training) -> DataFrame:

@@ -1,5 +1,6 @@
 """The daily job: learn from all trades up to yesterday and predict each contract's median for today."""
 
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tokentide.functions.days import day_start, days_between, is_one_of
 from tokentide.functions.numeric import array_sum
+from tokentide.operators.ordered import keep_last
 from tokentide.operators.scoring import forecast_cutoff_day
 from tokentide.operators.series import daily_inputs, series_before
-from tokentide.operators.trades import distinct_days, history_before, on_days
+from tokentide.operators.trades import CONTRACT_DAY, history_before, on_contract_days
 from tokentide.operators.training import Training, fit_networks
 from tokentide.plans.model_store import ModelStore
 from tokentide.session import cached
@@ -20,14 +22,28 @@ from tokentide.sources.tables import Table
 def forecast_rows(fitted: DataFrame) -> DataFrame:
     """The published forecast of each fitted `series_before`, with the number of trades it rests on."""
     forecasts = forecast_cutoff_day(fitted).withColumn("n_tx", array_sum("n_tx").cast("long"))
-    return forecasts.select("contract_id", "day", "model", "n_tx", "n_train", "last_median", "predicted")
+    return forecasts.select("contract_id", "day", "model", "n_tx", "n_train", "last_median", "predicted", "unadjusted")
+
+
+def as_forecast_log(forecasts: DataFrame, day: date) -> DataFrame:
+    """A day's forecasts in the layout of `forecast_log`, issued as it begins, with ids that a rerun repeats."""
+    return forecasts.select(
+        F.shiftrightunsigned(F.xxhash64("contract_id", "day", "model"), 1).alias("forecast_id"),
+        "contract_id",
+        F.col("day").alias("target_day"),
+        F.col("model").alias("model_name"),
+        F.col("day").alias("cutoff"),
+        "predicted",
+        day_start(day).alias("issued_at"),
+    )
 
 
 class DailyForecast:
     """The daily job and its output folder.
 
     A run for one day writes `daily_series`, `scalers` and `models` under that cutoff and `forecasts`
-    under that day, then records the day in `finished`. Outputs of other days are never touched.
+    under that day, then records the day and its settings in `finished`. Outputs of other days are never
+    touched. In catching up, a day stores only the rows of its series that the run before it lacked.
     """
 
     def __init__(self, spark: SparkSession, output: str, training: Training = Training()):
@@ -39,59 +55,69 @@ class DailyForecast:
 
     def run(self, trades: DataFrame, day: date) -> DataFrame:
         """Forecast `day` from all earlier trades, replacing an earlier run for it. Returns the forecasts."""
-        self._finished.write_json(f"{day}.json", None)
-        self._daily.put(self._daily_figures(history_before(trades, day)), day)
-        self._train_and_publish(day)
-        self._finished.write_json(f"{day}.json", self._record(only_published=False))
-        return self._forecasts.get(day)
+        self._store_series(history_before(trades, day), day)
+        self._finish([day], only_published=False)
+        return self._forecasts.get(day).drop("unadjusted")
 
     def catch_up(self, trades: DataFrame, first: date, last: date) -> DataFrame:
-        """Run each unfinished day of a range as it would have run then. Returns the range's forecasts.
+        """Run each day of a range as it would have run then. Returns the range's forecasts.
 
-        Finished days are skipped, and a day that was interrupted is done again from its start.
+        Days that were finished in this way and with these settings are skipped. Any other day,
+        such as one that was interrupted, is done again from its start.
         """
         days = days_between(first, last)
-        for day in sorted(set(days) - set(self.finished_days())):
-            self.store_series_as_published(trades, day)
-            self._train_and_publish(day)
-            self._finished.write_json(f"{day}.json", self._record(only_published=True))
+        for day in sorted(set(days) - set(self._caught_up())):
+            self._finish(self.store_series_as_published(trades, day), only_published=True)
         return self.published().where(is_one_of("day", days))
 
-    def store_series_as_published(self, trades: DataFrame, day: date) -> None:
+    def store_series_as_published(self, trades: DataFrame, day: date) -> list[date]:
         """The first step of a day in `catch_up`: store the series of the trades published before it.
 
-        The last finished run's series is reused for every day that has gained no trades since.
+        Only the days of contracts that have gained trades since the last run are computed and stored.
+        Returns the cutoffs whose rows together make the series, the later overriding the earlier.
         """
         seen = history_before(trades, day).where(F.col("indexed_at") < day_start(day))
-        alike = self._record(only_published=True)
-        previous = max((run for run, record in self._records().items() if run < day and record == alike), default=None)
-        if previous is None:
-            self._daily.put(self._daily_figures(seen), day)
-            return
-        since = day_start(previous)
-        changed = distinct_days(seen.where((F.col("indexed_at") >= since) | (F.col("ts") >= since)))
-        unchanged = self._daily.get(previous).drop("cutoff").where(~is_one_of("day", changed))
-        self._daily.put(unchanged.unionByName(self._daily_figures(on_days(seen, changed))), day)
-
-    def finished_days(self) -> list[date]:
-        return list(self._records())
+        runs = self._caught_up()
+        earlier = runs.get(max((run for run in runs if run < day), default=None), [])
+        if any(runs.get(cutoff) != earlier[: place + 1] for place, cutoff in enumerate(earlier)):
+            # One of the runs that it builds on has been replaced since.
+            earlier = []
+        if earlier:
+            since = day_start(earlier[-1])
+            seen = on_contract_days(seen, seen.where((F.col("indexed_at") >= since) | (F.col("ts") >= since)))
+        self._store_series(seen, day)
+        return [*earlier, day]
 
     def published(self) -> DataFrame:
         """The forecasts of all finished days."""
-        return self._forecasts.read().where(is_one_of("day", self.finished_days()))
+        return self._forecasts.get(*self._records()).drop("unadjusted")
 
-    def _daily_figures(self, trades: DataFrame) -> DataFrame:
-        return daily_inputs(trades, self._training.features)
-
-    def _train_and_publish(self, day: date) -> None:
-        series = series_before(self._daily.get(day).drop("cutoff"), day, self._training.features)
+    def _store_series(self, trades: DataFrame, day: date) -> None:
+        self._finished.write_json(f"{day}.json", None)
+        self._daily.put(daily_inputs(trades, self._training.features), day)
+
+    def _finish(self, cutoffs: list[date], only_published: bool) -> None:
+        """Train on the series stored under `cutoffs`, and publish the forecasts for the last of them."""
+        day, daily = cutoffs[-1], self._daily.get(*cutoffs)
+        if len(cutoffs) > 1:
+            daily = keep_last(daily, CONTRACT_DAY, ["cutoff"])
+        series = series_before(daily.drop("cutoff"), day, self._training.features)
         with cached(fit_networks(series, self._training)) as fitted:
             self._store.save(fitted, day)
             self._forecasts.put(forecast_rows(fitted), day)
-
-    def _record(self, only_published: bool) -> dict:
-        """What a finished day's stored series holds, which tells a later run whether it can reuse it."""
-        return {"features": list(self._training.features), "only_published_trades": only_published}
+        record = {"settings": self._settings(only_published), "series": list(map(str, cutoffs))}
+        self._finished.write_json(f"{day}.json", record)
+
+    def _settings(self, only_published: bool) -> dict:
+        return asdict(self._training) | {"features": list(self._training.features), "only_published": only_published}
+
+    def _caught_up(self) -> dict[date, list[date]]:
+        """The days that `catch_up` has finished with these settings, each with the cutoffs of its series."""
+        return {
+            day: list(map(date.fromisoformat, record["series"]))
+            for day, record in self._records().items()
+            if record.get("settings") == self._settings(only_published=True)
+        }
 
     def _records(self) -> dict[date, dict]:
         records = {name: self._finished.read_json(name) for name in self._finished.names()}

@@ -44,7 +44,8 @@ class ModelStore:
 
     def load(self, cutoff: date, features: Sequence[str]) -> DataFrame:
         """The contracts' models stored under `cutoff`, each with its `scalers` in the order of `features`."""
-        by_feature = F.map_from_entries(F.collect_list(F.struct("feature", F.struct("feature", "center", "spread"))))
+        scaler = F.struct("feature", "center", "spread", "swing")
+        by_feature = F.map_from_entries(F.collect_list(F.struct("feature", scaler)))
         in_input_order = F.array(*[by_feature[feature] for feature in features])
         scalers = self.scalers.get(cutoff).groupBy("contract_id").agg(in_input_order.alias("scalers"))
         return self.models.get(cutoff).join(scalers, CONTRACT)

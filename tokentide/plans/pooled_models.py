@@ -9,19 +9,25 @@ from pyspark.sql import functions as F
 
 from tokentide.functions.lstm import Adam
 from tokentide.operators.baselines import fit_linear
+from tokentide.operators.evaluation import miss
 from tokentide.operators.pooled import Epoch, train_pooled
+from tokentide.operators.quantiles import exact_quantiles
 from tokentide.operators.scoring import Network, forecast_held_out_days
 from tokentide.operators.series import build_sequences, scale, series_around, value_on
 from tokentide.operators.stored_models import EXCHANGE_TRAINING
-from tokentide.operators.trades import history_before
-from tokentide.operators.training import Training, with_shape
-from tokentide.plans.backtesting import HOLDOUT_COLUMNS
+from tokentide.operators.trades import CONTRACT_DAY, history_before
+from tokentide.operators.training import Training, train_networks, with_shape
+from tokentide.plans.backtesting import HOLDOUT_COLUMNS, MISS_QUANTILES
 from tokentide.plans.model_store import ModelStore
 from tokentide.session import cached, few_rows, side_by_side
 from tokentide.sources.files import Folder
 from tokentide.sources.tables import Table
 
 LOSS_CURVE = "epoch int, n_train bigint, loss double"
+COMPARED = ("pooled_predicted", "tuned_predicted", "scratch_predicted")
+
+# Fine-tuning takes smaller steps than training from scratch, so that it does not undo what was pooled.
+TUNING_RATE_SHARE = 0.2
 
 
 class TrainingLog:
@@ -48,6 +54,11 @@ class TrainingLog:
         return self._spark.read.schema(LOSS_CURVE).json(self._folder.path)
 
 
+def _network(last: Epoch, cutoff: date, training: Training) -> Network:
+    shape = training.lookback, training.hidden_units, training.features, training.scaling
+    return Network(cutoff, *shape, last.adam.weights)
+
+
 def _pooled_model(spark: SparkSession, last: Epoch, cutoff: date, training: Training) -> DataFrame:
     """The network after its last epoch as one row. A null `contract_id` marks it as serving all contracts."""
     schema = "contract_id string, cutoff date, weights array<double>, n_train bigint, train_loss double"
@@ -68,17 +79,65 @@ def pooled_holdout_test(trades: DataFrame, cutoff: date, output: str, training:
         if last is None:
             schema = "contract_id string, day date, n_train bigint, last_median double, actual double, predicted double"
             return few_rows(spark, [], schema)
-        network = Network(cutoff, training.lookback, training.hidden_units, training.features, last.adam.weights)
-        tested = forecast_held_out_days(scaled, network).withColumn("n_train", F.lit(last.n_train).cast("long"))
+        tested = forecast_held_out_days(scaled, _network(last, cutoff, training))
+        tested = tested.withColumn("n_train", F.lit(last.n_train).cast("long"))
         ModelStore(spark, output).save(
             scaled,
             cutoff,
             lambda: forecasts.put(tested.select(*HOLDOUT_COLUMNS), cutoff),
             pooled=_pooled_model(spark, last, cutoff, training),
         )
+    return forecasts.get(cutoff).drop("cutoff", "unadjusted")
+
+
+def fine_tuning_test(
+    trades: DataFrame, cutoff: date, output: str, training: Training, pooled_epochs: int, tuning_epochs: int
+) -> DataFrame:
+    """Test from `cutoff` on the pooled network, each contract's continuation of it and each one's own from scratch.
+
+    Writes models and scalers to the folders `pooled` and `tuned`, `fine_tuned_forecasts` (returned) and
+    `fine_tuning_errors`, the relative misses of each forecast by the contracts' number of examples.
+    """
+    spark = trades.sparkSession
+    pooling = replace(training, epochs=pooled_epochs)
+    tuning = replace(training, epochs=tuning_epochs, learning_rate=training.learning_rate * TUNING_RATE_SHARE)
+    log = TrainingLog(spark, output, f"{cutoff}-fresh")
+    forecasts = Table(spark, output, "fine_tuned_forecasts", "cutoff")
+    with cached(scale(series_around(trades, cutoff, training.features), training.features, training.scaling)) as scaled:
+        last = train_pooled(scaled, pooling, Adam.start(training.initial_weights()), log.append)
+        if last is None:
+            prices = ", ".join(f"{name} double" for name in ("last_median", "actual", *COMPARED))
+            return few_rows(spark, [], f"contract_id string, day date, n_train bigint, {prices}")
+        with cached(train_networks(scaled, tuning, origin=last.adam.weights)) as tuned:
+            compared = _side_by_side_forecasts(
+                forecast_held_out_days(scaled, _network(last, cutoff, training)),
+                forecast_held_out_days(tuned),
+                forecast_held_out_days(train_networks(scaled, training)),
+            )
+            ModelStore(spark, f"{output}/tuned").save(tuned, cutoff, lambda: forecasts.put(compared, cutoff))
+        ModelStore(spark, f"{output}/pooled").save(scaled, cutoff, pooled=_pooled_model(spark, last, cutoff, training))
+    Table(spark, output, "fine_tuning_errors", "cutoff").put(_misses_by_history(forecasts.get(cutoff)), cutoff)
     return forecasts.get(cutoff).drop("cutoff")
 
 
+def _side_by_side_forecasts(pooled: DataFrame, tuned: DataFrame, scratch: DataFrame) -> DataFrame:
+    return (
+        tuned.withColumnRenamed("predicted", "tuned_predicted")
+        .join(pooled.selectExpr(*CONTRACT_DAY, "predicted AS pooled_predicted"), CONTRACT_DAY)
+        .join(scratch.selectExpr(*CONTRACT_DAY, "predicted AS scratch_predicted"), CONTRACT_DAY)
+        .select(*CONTRACT_DAY, "n_train", "last_median", "actual", *COMPARED)
+    )
+
+
+def _misses_by_history(forecasts: DataFrame) -> DataFrame:
+    """Quantiles of each forecast's relative miss for contracts with `min_examples` of 1, 4, 16, 64 and so on."""
+    min_examples = F.expr("shiftleft(1L, int((length(bin(n_train)) - 1) div 2 * 2))")
+    scorable = forecasts.where("actual > 0").withColumn("min_examples", min_examples)
+    each = scorable.unpivot(["min_examples", "actual"], ["last_median", *COMPARED], "forecast", "predicted")
+    misses = each.withColumn("miss", miss() / F.col("actual"))
+    return exact_quantiles(misses, ["forecast", "min_examples"], "miss", MISS_QUANTILES, "n_days", has_copies=False)
+
+
 def continue_training(
     trades: DataFrame, network: Network | None, cutoff: date, output: str, epochs: int, learning_rate: float
 ) -> DataFrame:
@@ -90,7 +149,7 @@ def continue_training(
     spark = trades.sparkSession
     if network is None:
         return few_rows(spark, [], LOSS_CURVE)
-    shape = {"features": network.features, "lookback": network.lookback, "hidden_units": network.hidden_units}
+    shape = {name: getattr(network, name) for name in ("features", "scaling", "lookback", "hidden_units")}
     training = replace(EXCHANGE_TRAINING, **shape, epochs=epochs, learning_rate=learning_rate, anneal=False)
     log = TrainingLog(spark, output, f"{cutoff}-from-{network.model_id}-rate-{learning_rate}")
     series = series_around(history_before(trades, cutoff), cutoff, training.features)

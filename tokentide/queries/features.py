@@ -23,7 +23,7 @@ def fit_feature_scalers(spark: SparkSession, data_dir: str, *, output: str | Non
     cutoffs = read_cutoffs(spark, data_dir)
     at_cutoffs = series.series_at_cutoffs(load_trades(spark, data_dir), cutoffs, features)
     table = Table(spark, output_folder(spark, output), "feature_scalers", "cutoff")
-    table.replace(series.scaler_rows(series.fit_scalers(at_cutoffs, features)), cutoffs)
+    table.replace(series.scaler_rows(series.fit_scalers(at_cutoffs, features)).drop("swing"), cutoffs)
     return table.get(*cutoffs)
 
 

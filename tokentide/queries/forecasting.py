@@ -19,6 +19,7 @@ from tokentide.operators.training import Training
 from tokentide.plans import backtesting, pooled_models
 from tokentide.plans.contract_models import forecast_contract, train_models
 from tokentide.plans.daily_forecast import DailyForecast
+from tokentide.plans.promotion import promote_models
 from tokentide.queries.common import TEST_CUTOFF, TODAY, VALIDATION_CUTOFF, load_daily, load_trades, output_folder
 from tokentide.session import few_rows
 from tokentide.sources.readers import read_cutoffs, read_table
@@ -159,6 +160,35 @@ def pooled_lstm_forecast(
     return pooled_models.pooled_holdout_test(trades, cutoff, output_folder(spark, output), training)
 
 
+def fine_tuned_lstm_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = TEST_CUTOFF,
+    pooled_epochs: int = POOLED_TRAINING.epochs,
+    tuning_epochs: int = 15,
+    output: str | None = None,
+    training: Training = Training(),
+) -> DataFrame:
+    """Start each contract's LSTM from the pooled one, and test from the cutoff on whether thin contracts gain."""
+    trades, folder = load_trades(spark, data_dir), output_folder(spark, output)
+    return pooled_models.fine_tuning_test(trades, cutoff, folder, training, pooled_epochs, tuning_epochs)
+
+
+def promote_retrained_models(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = TODAY,
+    test_days: int = 14,
+    output: str | None = None,
+    training: Training = Training(),
+) -> DataFrame:
+    """Retrain each contract's LSTM and put it in force only if it beats the stored one on the last two weeks."""
+    models = read_table(spark, data_dir, "stored_models")
+    return promote_models(load_trades(spark, data_dir), models, day, output_folder(spark, output), test_days, training)
+
+
 def continue_pooled_training(
     spark: SparkSession,
     data_dir: str,
