@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tokentide.session import MAX_GROUP_ROWS
 from tokentide.sources.schemas import TABLES
@@ -113,6 +113,26 @@ def stop_at(owner: type, method: str, condition: Callable[..., bool]) -> Iterato
         yield
 
 
+@contextmanager
+def noted_actions(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of all that is collected, counted or written within the block."""
+    plans, frame = [], type(spark.range(0))
+
+    def noting(action: Callable) -> Callable:
+        def note_and_run(subject, *arguments, **keywords):
+            rows = subject if isinstance(subject, DataFrame) else subject._df
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(subject, *arguments, **keywords)
+
+        return note_and_run
+
+    actions = {"collect": frame, "count": frame, "toArrow": frame, "parquet": DataFrameWriter, "save": DataFrameWriter}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        for name, owner in actions.items():
+            patch.setattr(owner, name, noting(getattr(owner, name)))
+        yield plans
+
+
 def data_files(folder: str) -> set[str]:
     """The Parquet files below a folder. Their names are unique to the write that made them."""
     return {str(file.relative_to(folder)) for file in Path(folder).rglob("*.parquet") if "_staged" not in file.parts}

@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, at, changed_copy, data_files, rows_o
 from tokentide.operators.stored_models import score_with_own
 from tokentide.operators.training import Training
 from tokentide.plans.daily_forecast import DailyForecast
-from tokentide.queries import evaluation, forecasting, streams
+from tokentide.queries import buyers, evaluation, forecasting, streams
 from tokentide.queries.common import load_daily, load_trades
 from tokentide.sources.tables import Table
 
@@ -251,6 +251,79 @@ def test_networks_learn_weekly_patterns_of_any_shape_and_strength(spark, tmp_pat
     assert [ratio < 0.8 for _, ratio in ratios.collect()] == [True] * 6
 
 
+def test_todays_forecast_follows_strong_cycles_steps_and_trends(spark, tmp_path):
+    cycles = [[1] * 4 + [high] * 3 for high in (10, 20, 100)] + [[1000] * 6 + [1], [0, 0, 0, 5, 5, 5, 5]]
+    series = {f"{n}-{phase}": (cycle * 26)[phase:] for n, cycle in enumerate(cycles) for phase in range(7)}
+    series |= {"rise": [1] * 110 + [30] * 61, "fall": [1000] * 110 + [1] * 61, "decline": 0.97 ** np.arange(171)}
+    trades = [
+        (f"{name}-{n}", name, "1", at(str(TODAY)) + (n - 170) * DAY, float(medians[n]), "ann", at("2024-01-01"))
+        for name, medians in series.items()
+        for n in range(170)
+    ]
+    rows = forecasting.forecast_today_median(spark, write_tables(tmp_path, token_trades=trades)).collect()
+    for n in range(len(cycles)):
+        phases = [(row, series[row.contract_id][170]) for row in rows if row.contract_id.startswith(f"{n}-")]
+        naive = sum(abs(row.last_median - actual) for row, actual in phases)
+        assert sum(abs(row.predicted - actual) for row, actual in phases) < 0.5 * naive
+    moved = {row.contract_id: row.predicted / row.last_median for row in rows if row.contract_id.isalpha()}
+    assert moved == pytest.approx({"rise": 1, "fall": 1, "decline": 0.97}, abs=0.05)
+
+
+def test_a_forecast_that_had_to_be_limited_says_so(spark, awkward, output):
+    wild = Training(epochs=1, learning_rate=100.0)
+    (row,) = forecasting.forecast_one_contract(spark, awkward, output=output, training=wild).collect()
+    assert spark.read.parquet(f"{output}/contract-steady/forecasts").first().unadjusted not in (None, row.predicted)
+    forecasting.forecast_today_median(spark, awkward, output=output, training=wild)
+    adjusted = spark.read.parquet(f"{output}/forecasts").where("unadjusted < 0")
+    assert rows_of(adjusted.select("predicted").distinct()) == [(0.0,)]
+
+
+def test_catching_up_redoes_days_that_were_finished_in_another_way(spark, awkward, output):
+    expected = forecasting.daily_forecast_catch_up(spark, awkward, output=output).collect()
+    stored = dict(spark.read.parquet(f"{output}/daily_series").groupBy("cutoff").count().collect())
+    assert stored[TODAY] < stored[JUNE[-3]] / 10
+    forecasting.forecast_today_median(spark, awkward, day=JUNE[-3], output=output)
+    forecasting.daily_forecast_catch_up(spark, awkward, first=TODAY, output=output, training=Training(epochs=1))
+    today = forecasting.daily_forecast_catch_up(spark, awkward, first=TODAY, output=output)
+    assert_same_rows(today, [row for row in expected if row.day == TODAY], tolerance=0)
+    assert_same_rows(forecasting.daily_forecast_catch_up(spark, awkward, output=output), expected, tolerance=0)
+
+
+def test_the_own_forecast_reaches_buyers_alerts_and_accuracy_reports(spark, awkward, output):
+    day, log = date(2024, 6, 25), f"{output}/forecast_log"
+    guide = buyers.forecast_to_buyer_guide(spark, awkward, day=day, output=output)
+    own = forecasting.forecast_today_median(spark, awkward, day=day).drop("day", "n_train")
+    told = guide.select("contract_id", "basis", "last_median", "expected_median")
+    assert set() < set(rows_of(told)) < set(rows_of(own))
+    outside = buyers.buyer_price_guide(spark, awkward, today=day)
+    assert_same_rows(*[rows.drop("basis", "last_median", "expected_median") for rows in (guide, outside)])
+
+    intervals = evaluation.forecast_intervals(spark, awkward, log=log)
+    assert_same_rows(intervals.select("contract_id", "model_name", "predicted"), own.drop("last_median"))
+    assert evaluation.forecast_error_drift(spark, awkward, log=log).count() == intervals.where("actual >= 0").count()
+    levels = {row.contract_id: row.predicted for row in own.where("predicted > 0").collect()}
+    that_day = [trade for trade in by_hand.trades(awkward) if trade["day"] == day and trade["contract_id"] in levels]
+    far_off = [(trade["tx_id"],) for trade in that_day if not 0.5 <= trade["price"] / levels[trade["contract_id"]] <= 2]
+    assert_same_rows(streams.stream_price_alerts(spark, awkward, loads=1, log=log).select("tx_id"), far_off)
+
+
+def test_fine_tuning_is_set_beside_the_pooled_and_the_own_network(spark, sample, output):
+    result = forecasting.fine_tuned_lstm_forecast(spark, sample, output=output)
+    from_scratch = forecasting.lstm_holdout_forecast(spark, sample)
+    assert_same_rows(result.drop("pooled_predicted", "tuned_predicted"), from_scratch)
+    rows = result.collect()
+    for name in ("pooled_predicted", "tuned_predicted"):
+        assert relative_error(rows, name) < 0.95 * relative_error(rows, "last_median")
+    pooled = np.array(spark.read.parquet(f"{output}/pooled/models").first().weights)
+    tuned = np.array([row.weights for row in spark.read.parquet(f"{output}/tuned/models").collect()])
+    assert 0 < np.abs(tuned - pooled).mean() < np.abs(tuned - Training().initial_weights()).mean() / 2
+    errors = spark.read.parquet(f"{output}/fine_tuning_errors").where("forecast = 'tuned_predicted'").collect()
+    assert sum(error.n_days for error in errors) == sum(row.actual > 0 for row in rows)
+    for error in errors:
+        alike = [row for row in rows if error.min_examples <= row.n_train < 4 * error.min_examples]
+        assert error.median_miss == pytest.approx(relative_error(alike, "tuned_predicted"))
+
+
 def test_the_search_chooses_and_stores_each_contracts_best_candidate(spark, awkward, tmp_path, output):
     rows = forecasting.lstm_parameter_search(spark, awkward, output=output).collect()
     histories, may_first, expected = by_hand.histories(by_hand.trades(awkward)), date(2024, 5, 1), []
@@ -269,10 +342,10 @@ def test_the_search_chooses_and_stores_each_contracts_best_candidate(spark, awkw
         own = [row for row in rows if row.contract_id == model.contract_id]
         own.sort(key=lambda row: (row.valid_mae, row.lookback, row.hidden_units))
         assert [row.chosen for row in own] == [True, False, False, False]
-        history, (_, center, spread) = histories[model.contract_id], model.scalers[0]
+        history = histories[model.contract_id]
         may = [day for day in history.medians if day.month == 5]
-        windows = np.array([history.window(day, model.lookback, (center, spread))[:, :1] for day in may])
-        predicted = np.maximum(0, by_hand.lstm(np.array(model.weights), model.hidden_units, windows) * spread + center)
+        assert model.scalers[0][2:] == pytest.approx(history.relative_scaler(may_first))
+        predicted = np.maximum(0, [history.relative_forecast(model.asDict(), day) for day in may])
         assert own[0].valid_mae == pytest.approx(np.mean(np.abs(predicted - [history.medians[day] for day in may])))
     altered = forecasting.lstm_parameter_search(spark, with_other_future(awkward, tmp_path / "altered", JUNE[0]))
     assert_same_rows(altered, rows)

@@ -1,5 +1,6 @@
 """Properties of the query plans and of the scratch space that matter on a large cluster."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,13 +8,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, settings, tiny_groups
+from tests.support import assert_same_rows, noted_actions, rows_of, settings, tiny_groups
 from tokentide.cli import named_queries
 from tokentide.operators.prices import daily_median
 from tokentide.operators.quantiles import slice_by_value
-from tokentide.operators.skew import SLICE, lookup_join
+from tokentide.operators.skew import SLICE, find_large_groups, lookup_join
 from tokentide.queries.common import TODAY, load_daily, load_trades
-from tokentide.session import scratch_folder
+from tokentide.session import scratch_folder, scratch_scope, side_by_side
+from tokentide.sources.files import Folder
 from tokentide.sources.tables import Table
 
 # The most shuffles that a query may need while no group is too large for a task.
@@ -58,6 +60,29 @@ def test_plans_shuffle_little_and_never_pair_all_rows(spark, awkward, capsys, na
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoop", "SinglePartition", "BatchEvalPython"))
 
 
+def test_a_huge_group_in_a_tiny_file_is_sliced_by_default(spark, tmp_path, capsys):
+    size, path = 260_001, tmp_path / "token_trades.parquet"
+    columns = ["string(id) AS tx_id", "'A' AS contract_id", "timestamp_seconds(0) AS ts", "double(id % 3) AS price"]
+    spark.range(size).selectExpr(*columns).write.parquet(str(path), compression="zstd")
+    assert sum(file.stat().st_size for file in path.iterdir()) < 2**20
+    daily = load_daily(spark, str(tmp_path))
+    assert "/slices-" in plan_of(daily, capsys)
+    assert rows_of(daily) == [("A", date(1970, 1, 1), size, 1.0)]
+
+
+@pytest.mark.parametrize("name", ["token_price_estimates", "buyer_price_guide", "outlier_trades"])
+def test_large_groups_cost_at_most_three_scans_of_the_trades(spark, awkward, name):
+    with tiny_groups(spark), noted_actions(spark) as plans:
+        named_queries()[name](spark, awkward).collect()
+    assert 0 < "".join(plans).count("token_trades.parquet") <= 3
+
+
+def test_the_scan_for_large_groups_skips_other_contracts(spark, awkward, capsys):
+    trades = load_trades(spark, awkward)
+    crowded = find_large_groups(trades, ["contract_id", "day"], limit=100).inside(trades)
+    assert "EqualTo(contract_id,crowded)" in plan_of(crowded, capsys)
+
+
 def test_slices_stay_small_even_if_all_values_are_equal(spark):
     rows = spark.range(5000).selectExpr("'crowded' AS key", "if(id < 4000, 1D, id) AS value", "id")
     with tiny_groups(spark, rows=100):
@@ -99,6 +124,15 @@ def test_scratch_space_lies_in_the_shared_folder_that_the_session_names(spark):
     assert Path(first).parent == Path(shared)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    made = [scratch_folder(spark, "before")]
+    with scratch_scope():
+        made.append(scratch_folder(spark, "within"))
+        side_by_side(spark, lambda: made.append(scratch_folder(spark, "beside")))
+    made.append(scratch_folder(spark, "after"))
+    assert [Folder(spark, path).has("") for path in made] == [True, False, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

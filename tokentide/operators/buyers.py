@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tokentide.functions.days import ONE_DAY, day_start, utc_day
 from tokentide.operators.evaluation import FORECAST_DAY, ISSUE_ORDER, is_usable
 from tokentide.operators.ordered import as_of_join, keep_last
-from tokentide.operators.prices import last_daily_median
+from tokentide.operators.prices import daily_median, last_medians
 from tokentide.operators.quantiles import exact_quantiles
-from tokentide.operators.skew import lookup_join
-from tokentide.operators.trades import CONTRACT, history_before, is_price
+from tokentide.operators.skew import lookup_join, materialize
+from tokentide.operators.trades import CONTRACT, CONTRACT_DAY, history_before, is_price
 
 
 def _with_known_forecast(events: DataFrame, time: str, log: DataFrame) -> DataFrame:
@@ -36,19 +36,28 @@ def price_alerts(trades: DataFrame, log: DataFrame, factor: float = 2.0) -> Data
     return _with_known_forecast(sales, "ts", log.where(predicted > 0)).withColumn("side", side).dropna(subset="side")
 
 
+def _latest_trades(history: DataFrame, since: date) -> DataFrame:
+    """Each contract's trades from `since` on or, if it has none, those of its last trading day."""
+    starts = history.groupBy("contract_id").agg(F.least(F.max("day"), F.lit(since)).alias("start"))
+    beside = lookup_join(history.select(*CONTRACT_DAY, "price", "tx_id"), materialize(starts, "starts"), CONTRACT)
+    return materialize(beside.where("day >= start").drop("start"), "latest-trades")
+
+
 def price_guide(
     trades: DataFrame, watchlist: DataFrame, contracts: DataFrame, log: DataFrame, today: date, recent_days: int = 7
 ) -> DataFrame:
-    """Per watcher and watched contract, today's expected median and the price range of the last days."""
-    history = history_before(trades, today)
-    recent = history.where(F.col("ts") >= day_start(today - recent_days * ONE_DAY))
-    ranges = exact_quantiles(
-        recent.select("contract_id", "price", "tx_id"), CONTRACT, "price", {"q1": 0.25, "q3": 0.75}, "n_recent"
-    )
+    """Per watcher and watched contract, today's expected median and the price range of the last days.
+
+    The expected median is the last issued forecast, by `model_name`; where that is null, the `last_median`.
+    """
+    since = today - recent_days * ONE_DAY
+    latest = _latest_trades(history_before(trades, today), since)
+    recent = latest.where(F.col("day") >= F.lit(since)).drop("day")
+    ranges = exact_quantiles(recent, CONTRACT, "price", {"q1": 0.25, "q3": 0.75}, "n_recent")
     for_today = log.where(is_usable() & (F.col("target_day") == F.lit(today)))
-    forecasts = keep_last(for_today.select("contract_id", *ISSUE_ORDER, "predicted"), CONTRACT, ISSUE_ORDER)
+    forecasts = keep_last(for_today.select(*CONTRACT, *ISSUE_ORDER, "model_name", "predicted"), CONTRACT, ISSUE_ORDER)
     per_contract = (
-        last_daily_median(history)
+        last_medians(daily_median(latest))
         .join(ranges, CONTRACT, "left")
         .join(forecasts, CONTRACT, "left")
         .join(contracts, CONTRACT, "left")
@@ -56,7 +65,8 @@ def price_guide(
             "contract_id",
             "title",
             "currency",
-            "nvl2(predicted, 'forecast', 'last_median') AS basis",
+            "model_name",
+            "last_median",
             "coalesce(predicted, last_median) AS expected_median",
             "coalesce(n_recent, 0) AS n_recent",
             "q1",

@@ -34,11 +34,9 @@ def daily_median(trades: DataFrame) -> DataFrame:
     return exact_quantiles(trades.select(*CONTRACT_DAY, "price", "tx_id"), CONTRACT_DAY, "price", MEDIAN)
 
 
-def last_daily_median(trades: DataFrame) -> DataFrame:
-    """Each contract's `last_median`. Only the trades of its last trading day are ranked."""
-    last_days = materialize(trades.groupBy("contract_id").agg(F.max("day").alias("day")), "last-days")
-    latest = lookup_join(trades.select(*CONTRACT_DAY, "price", "tx_id"), last_days, CONTRACT_DAY, "left_semi")
-    return daily_median(materialize(latest, "latest-trades")).selectExpr("contract_id", "median_price AS last_median")
+def last_medians(daily: DataFrame) -> DataFrame:
+    """Each contract's `last_median`, that of its latest trading day."""
+    return daily.groupBy("contract_id").agg(F.max_by("median_price", "day").alias("last_median"))
 
 
 def daily_figures(trades: DataFrame, figures: Sequence[str] = DAILY_FIGURES) -> DataFrame:
@@ -59,7 +57,8 @@ def daily_figures(trades: DataFrame, figures: Sequence[str] = DAILY_FIGURES) ->
     def large(part: DataFrame) -> DataFrame:
         counts = [F.count_distinct(column).alias(name) for name, column in counted.items()]
         totals = [F.count("*").alias("n_tx"), F.sum("price").alias("volume")]
-        days = part.distinct().groupBy(*CONTRACT_DAY).agg(*totals, *counts)
+        part = materialize(part.distinct(), "large-days")
+        days = part.groupBy(*CONTRACT_DAY).agg(*totals, *counts)
         if "median_price" in figures:
             days = days.join(_sliced_daily_median(part).drop("n_tx"), CONTRACT_DAY)
         return days.select(*shown)
@@ -67,8 +66,8 @@ def daily_figures(trades: DataFrame, figures: Sequence[str] = DAILY_FIGURES) ->
     return by_group_size(trades.select(*CONTRACT_DAY, "price", "tx_id", *counted.values()), CONTRACT_DAY, small, large)
 
 
-def _sliced_daily_median(rows: DataFrame) -> DataFrame:
-    sliced = slice_by_value(rows.select(*CONTRACT_DAY, "price", "tx_id").distinct(), CONTRACT_DAY, "price")
+def _sliced_daily_median(distinct: DataFrame) -> DataFrame:
+    sliced = slice_by_value(distinct.select(*CONTRACT_DAY, "price", "tx_id"), CONTRACT_DAY, "price")
     return sliced_quantiles(sliced, CONTRACT_DAY, "price", MEDIAN)
 
 
@@ -97,9 +96,9 @@ def _gathered_spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     })
 
 
-def _sliced_spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _sliced_spread(distinct: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same measures for large groups: one ranking for the quartiles, another for the deviation."""
-    sliced = slice_by_value(rows.distinct(), keys, "price")
+    sliced = slice_by_value(distinct, keys, "price")
     moments = sliced.groupBy(*keys).agg(
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
@@ -121,7 +120,7 @@ def price_variability(trades: DataFrame, by: Sequence[str]) -> DataFrame:
         trades.select(*by, "price", "tx_id"),
         by,
         small=lambda part: _gathered_spread(part, by).select(*measures),
-        large=lambda part: _sliced_spread(part, by).select(*measures),
+        large=lambda part: _sliced_spread(part.distinct(), by).select(*measures),
     )
     # Equal prices have no spread, even where their mean was rounded.
     spread = spread.withColumn("stddev", F.expr("if(n_tx > 1 AND min_price = max_price, 0D, stddev)"))
@@ -136,8 +135,9 @@ def with_daily_median(rows: DataFrame, with_deviation: bool = False) -> DataFram
         return _gathered_spread(part, CONTRACT_DAY).select(*figures, F.inline("members"))
 
     def large(part: DataFrame) -> DataFrame:
+        part = materialize(part.distinct(), "large-days")
         days = _sliced_spread(part, CONTRACT_DAY) if with_deviation else _sliced_daily_median(part)
-        return lookup_join(part.distinct(), materialize(days.select(*figures), "days"), CONTRACT_DAY, sized_by=part)
+        return lookup_join(part, materialize(days.select(*figures), "days"), CONTRACT_DAY)
 
     return by_group_size(rows, CONTRACT_DAY, small, large)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokentide.operators.ordered import keep_last, number_with_next
-from tokentide.operators.prices import with_daily_median
+from tokentide.operators.prices import last_medians, with_daily_median
 from tokentide.operators.quantiles import exact_quantiles
 from tokentide.operators.skew import lookup_join, materialize, within_groups
 from tokentide.operators.sliding import sliding_quantiles
@@ -99,12 +99,12 @@ def holdings_value(trades: DataFrame, contracts: DataFrame) -> DataFrame:
 def price_estimates(trades: DataFrame, minted: DataFrame) -> DataFrame:
     """Price each minted token at its contract's last median times the token's usual `premium` over it."""
     sales = with_daily_median(trades.select(*TOKEN, "day", "price", "tx_id"))
+    # With the copies gone, an id only has to spread equal ratios over slices, and a hash does that.
+    sales = materialize(sales.withColumn("tx_id", F.hash("tx_id")), "sales")
     ratios = sales.where("token_id IS NOT NULL AND median_price > 0")
     ratios = ratios.selectExpr(*TOKEN, "price / median_price AS ratio", "tx_id")
-    premiums = exact_quantiles(
-        ratios, TOKEN, "ratio", {"premium": 0.5}, "n_ratios", has_copies=False, sized_by=token_sales(trades)
-    )
-    levels = sales.groupBy("contract_id").agg(F.max_by("median_price", "day").alias("last_median"))
+    premiums = exact_quantiles(ratios, TOKEN, "ratio", {"premium": 0.5}, "n_ratios", has_copies=False)
+    levels = last_medians(sales)
     tokens = minted.select(*TOKEN).distinct().join(premiums, TOKEN, "left").fillna({"n_ratios": 0, "premium": 1.0})
     return lookup_join(tokens, levels, CONTRACT, "left", sized_by=minted).selectExpr(
         *TOKEN, "n_ratios", "premium", "last_median", "premium * last_median AS estimate"

@@ -3,29 +3,56 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tokentide.operators.buyers import asks_against_forecast, price_guide
 from tokentide.operators.trades import clean_trades, history_before, select_contracts, valid_trades
-from tokentide.queries.common import TODAY, load_trades, output_folder
+from tokentide.operators.training import Training
+from tokentide.plans.daily_forecast import DailyForecast, as_forecast_log
+from tokentide.queries.common import TODAY, load_forecast_log, load_trades, output_folder
 from tokentide.sources.readers import read_table
 from tokentide.sources.tables import Table
 
 
+def _guide(spark: SparkSession, data_dir: str, log: DataFrame, today: date) -> DataFrame:
+    watchlist, contracts = (read_table(spark, data_dir, name) for name in ("watchlist_entries", "token_contracts"))
+    guide = price_guide(load_trades(spark, data_dir), watchlist, contracts, log, today)
+    return guide.withColumnRenamed("model_name", "basis")
+
+
+def _stored(guide: DataFrame, today: date, folder: str) -> DataFrame:
+    table = Table(guide.sparkSession, folder, "price_guide", "day")
+    table.put(guide, today)
+    return table.get(today).drop("day")
+
+
+def forecast_to_buyer_guide(
+    spark: SparkSession, data_dir: str, *, day: date = TODAY, output: str | None = None, training: Training = Training()
+) -> DataFrame:
+    """The whole job: train each contract's LSTM, publish the day's forecasts and build every watcher's guide from them.
+
+    The forecasts go to `forecast_log` below the output folder, which other commands take as their `log`.
+    """
+    folder = output_folder(spark, output)
+    published = Table(spark, folder, "forecast_log", "target_day")
+    forecasts = DailyForecast(spark, folder, training).run(load_trades(spark, data_dir), day)
+    published.put(as_forecast_log(forecasts, day), day)
+    return _stored(_guide(spark, data_dir, published.get(day), day), day, folder)
+
+
 def buyer_price_guide(
-    spark: SparkSession, data_dir: str, *, today: date = TODAY, output: str | None = None
+    spark: SparkSession, data_dir: str, *, today: date = TODAY, log: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Store for each watcher today's expected price level and last week's range of the contracts they watch."""
-    sources = [read_table(spark, data_dir, name) for name in ("watchlist_entries", "token_contracts", "forecast_log")]
-    guide = Table(spark, output_folder(spark, output), "price_guide", "day")
-    guide.put(price_guide(load_trades(spark, data_dir), *sources, today), today)
-    return guide.get(today).drop("day")
+    guide = _guide(spark, data_dir, load_forecast_log(spark, data_dir, log), today).drop("last_median")
+    guide = guide.withColumn("basis", F.expr("nvl2(basis, 'forecast', 'last_median')"))
+    return _stored(guide, today, output_folder(spark, output))
 
 
-def listings_against_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def listings_against_forecast(spark: SparkSession, data_dir: str, *, log: str | None = None) -> DataFrame:
     """How each asking price compared with the median forecast known when the token was listed."""
     listings = read_table(spark, data_dir, "token_listings")
-    log = read_table(spark, data_dir, "forecast_log")
-    return asks_against_forecast(listings, log)
+    return asks_against_forecast(listings, load_forecast_log(spark, data_dir, log))
 
 
 def watched_trade_history(

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tokentide.operators.prices import daily_median
 from tokentide.operators.trades import history_before, valid_trades
 from tokentide.session import scratch_folder
-from tokentide.sources.readers import read_table
+from tokentide.sources.readers import read_table, read_transactions
+from tokentide.sources.schemas import TABLES
 
 # The day to forecast, and the first days of the test month and of the validation month before it.
 TODAY = date(2024, 6, 30)
@@ -25,5 +26,12 @@ def load_daily(spark: SparkSession, data_dir: str, before: date | None = None) -
     return daily_median(load_trades(spark, data_dir, before))
 
 
+def load_forecast_log(spark: SparkSession, data_dir: str, log: str | None) -> DataFrame:
+    """The Parquet table at `log`, such as the library's own published forecasts, or else the input's forecast_log."""
+    if log is None:
+        return read_table(spark, data_dir, "forecast_log")
+    return read_transactions(spark, log, schema=TABLES["forecast_log"])
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     return scratch_folder(spark, "output") if output is None else str(output)

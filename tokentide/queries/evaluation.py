@@ -10,13 +10,13 @@ from tokentide.operators import baselines, evaluation
 from tokentide.operators.prices import daily_median
 from tokentide.operators.series import series_at_cutoffs
 from tokentide.plans.pooled_models import linear_holdout_test
-from tokentide.queries.common import TEST_CUTOFF, TODAY, load_daily, load_trades, output_folder
-from tokentide.sources.readers import read_cutoffs, read_table
+from tokentide.queries.common import TEST_CUTOFF, TODAY, load_daily, load_forecast_log, load_trades, output_folder
+from tokentide.sources.readers import read_cutoffs
 
 
-def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = read_table(spark, data_dir, "forecast_log")
-    return evaluation.latest_forecasts(log).select(*evaluation.FORECAST_KEY, "predicted")
+def _forecasts(spark: SparkSession, data_dir: str, log: str | None) -> DataFrame:
+    latest = evaluation.latest_forecasts(load_forecast_log(spark, data_dir, log))
+    return latest.select(*evaluation.FORECAST_KEY, "predicted")
 
 
 def naive_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,41 +41,47 @@ def linear_forecast(
     return linear_holdout_test(load_trades(spark, data_dir), cutoff, output_folder(spark, output), lookback)
 
 
-def forecasts_with_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecasts_with_actuals(spark: SparkSession, data_dir: str, *, log: str | None = None) -> DataFrame:
     """Each model's last forecast for a day beside the median that really came about."""
-    return evaluation.attach_actuals(_forecasts(spark, data_dir), load_daily(spark, data_dir))
+    return evaluation.attach_actuals(_forecasts(spark, data_dir, log), load_daily(spark, data_dir))
 
 
-def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_metrics(spark: SparkSession, data_dir: str, *, log: str | None = None) -> DataFrame:
     """MAE, RMSE, MAPE and R squared of each model on each contract."""
-    return evaluation.error_metrics(forecasts_with_actuals(spark, data_dir), evaluation.FORECASTER)
+    return evaluation.error_metrics(forecasts_with_actuals(spark, data_dir, log=log), evaluation.FORECASTER)
 
 
-def model_skill_against_naive(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_skill_against_naive(spark: SparkSession, data_dir: str, *, log: str | None = None) -> DataFrame:
     """Where each model beats repeating the last known median, compared on the same days."""
-    return evaluation.skill_against_naive(_forecasts(spark, data_dir), load_daily(spark, data_dir))
+    return evaluation.skill_against_naive(_forecasts(spark, data_dir, log), load_daily(spark, data_dir))
 
 
-def best_model_forecast(spark: SparkSession, data_dir: str, *, days: int = 28) -> DataFrame:
+def best_model_forecast(spark: SparkSession, data_dir: str, *, days: int = 28, log: str | None = None) -> DataFrame:
     """One forecast per contract and day, from the model that has lately been most accurate there."""
-    return evaluation.best_forecasts(forecasts_with_actuals(spark, data_dir), days)
+    return evaluation.best_forecasts(forecasts_with_actuals(spark, data_dir, log=log), days)
 
 
-def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_intervals(spark: SparkSession, data_dir: str, *, log: str | None = None) -> DataFrame:
     """An 80% range around each forecast from the model's earlier misses, and whether the median fell inside."""
-    return evaluation.prediction_intervals(forecasts_with_actuals(spark, data_dir))
+    return evaluation.prediction_intervals(forecasts_with_actuals(spark, data_dir, log=log))
 
 
 def forecast_error_drift(
-    spark: SparkSession, data_dir: str, *, today: date = TODAY, recent_days: int = 7, base_days: int = 28
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date = TODAY,
+    recent_days: int = 7,
+    base_days: int = 28,
+    log: str | None = None,
 ) -> DataFrame:
     """The models that have got much worse on a contract in the past week and should be retrained."""
     first = today - (recent_days + base_days) * ONE_DAY
     daily = daily_median(load_trades(spark, data_dir, today).where(F.col("ts") >= day_start(first)))
-    forecasts = _forecasts(spark, data_dir).where(F.col("target_day").between(first, today))
+    forecasts = _forecasts(spark, data_dir, log).where(F.col("target_day").between(first, today))
     return evaluation.error_drift(evaluation.attach_actuals(forecasts, daily), today, recent_days, base_days)
 
 
-def forecast_lookahead_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_lookahead_audit(spark: SparkSession, data_dir: str, *, log: str | None = None) -> DataFrame:
     """Check each logged forecast against the rule that it may use earlier days' trades only."""
-    return evaluation.lookahead_audit(read_table(spark, data_dir, "forecast_log"), load_trades(spark, data_dir))
+    return evaluation.lookahead_audit(load_forecast_log(spark, data_dir, log), load_trades(spark, data_dir))

@@ -6,6 +6,7 @@ from tokentide.operators import prices, sketches, trends
 from tokentide.operators.quantiles import QUARTILES
 from tokentide.operators.trades import CONTRACT, CONTRACT_DAY
 from tokentide.plans.daily_medians import DAILY_COLUMNS, build_daily_table
+from tokentide.plans.self_dealing import market_medians
 from tokentide.queries.common import load_daily, load_trades, output_folder
 from tokentide.sources.readers import read_cutoffs, read_table
 from tokentide.sources.tables import Table
@@ -61,6 +62,11 @@ def outlier_trades(spark: SparkSession, data_dir: str, *, threshold: float = 3.5
     return prices.outliers(load_trades(spark, data_dir), threshold)
 
 
+def self_dealing_medians(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Each day's median with and without the sales among addresses that pass tokens back and forth."""
+    return market_medians(load_trades(spark, data_dir), output_folder(spark, output))
+
+
 def rolling_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level and scatter of the daily medians over the week and the month before each trading day."""
     return trends.rolling_variability(load_daily(spark, data_dir))
@@ -79,7 +85,7 @@ def approx_daily_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_history_median(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store small daily price summaries and get whole-history quantiles at each cutoff from them alone."""
     summaries = Table(spark, output_folder(spark, output), "price_summaries", "day")
-    summaries.replace(sketches.price_summaries(load_trades(spark, data_dir)))
+    summaries.rebuild(sketches.price_summaries(load_trades(spark, data_dir)))
     quantiles = {"p10": 0.1, "median_price": 0.5, "p90": 0.9}
     return sketches.quantiles_from_summaries(summaries.read(), read_cutoffs(spark, data_dir), quantiles)
 

@@ -71,3 +71,21 @@ SELECT day, category,
         AS place,
     contract_id, previous_median, median_price, {without_noise("move")} AS change
 FROM moves QUALIFY place <= 5"""
+
+SELF_DEALING_MEDIANS = f"""WITH RECURSIVE {TRADES}, sales AS (
+    SELECT *,
+        if(token_id IS NULL, NULL, lag(buyer) OVER (PARTITION BY contract_id, token_id ORDER BY ts, tx_id))
+            AS seller
+    FROM trades),
+links AS (
+    SELECT contract_id, token_id, seller AS one, buyer AS other FROM sales WHERE seller <> buyer
+    INTERSECT SELECT contract_id, token_id, buyer, seller FROM sales),
+reached(address, origin) AS (
+    SELECT one, one FROM links UNION SELECT other, origin FROM reached JOIN links ON one = address AND origin < other),
+circles AS (SELECT address, min(origin) AS circle FROM reached GROUP BY ALL),
+marked AS (
+    SELECT sales.*, (seller = buyer OR s.circle = b.circle) IS TRUE AS is_internal
+    FROM sales LEFT JOIN circles s ON s.address = seller LEFT JOIN circles b ON b.address = buyer)
+SELECT contract_id, day, count(*) AS n_tx, count(*) FILTER (is_internal) AS n_internal, median(price) AS median_price,
+    median(price) FILTER (NOT is_internal) AS market_median
+FROM marked GROUP BY ALL"""
