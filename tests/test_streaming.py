@@ -1,17 +1,24 @@
 """The streaming jobs under other batch boundaries, crashes and disorder."""
 
+import json
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import by_hand
-from tests.support import assert_same_rows, at, rows_of, run_sql, stop_at, tiny_groups
+from tests.support import assert_same_rows, at, data_files, noted_actions, rows_of, run_sql, stop_at, tiny_groups
+from tokentide.operators.trades import valid_trades
+from tokentide.operators.training import Training
 from tokentide.queries import streams, streams_sql
+from tokentide.session import scratch_folder
 from tokentide.sources.files import Folder
 from tokentide.sources.readers import read_table
 from tokentide.sources.schemas import TABLES
 from tokentide.sources.tables import Table
-from tokentide.streaming import batches, forecasts, ingestion, medians
+from tokentide.streaming import activity, batches, forecasts, ingestion, medians
+from tokentide.streaming.correction import fold_in_late_trades
 from tokentide.streaming.replay import Replay, run_available
 
 
@@ -74,12 +81,12 @@ def test_a_batch_that_crashes_after_its_writes_is_repeated_without_harm(spark, a
 
 
 def test_a_day_closes_at_one_in_the_morning_and_is_then_forgotten(spark, tmp_path, output):
-    feed, closed = Feed(spark, tmp_path / "feed"), Table(spark, output, "closed_medians", "batch")
+    feed, closed = Feed(spark, tmp_path / "feed"), batches.closed_medians(spark, output)
 
     def send(*rows: tuple) -> list[tuple]:
         feed.send(*rows)
         run_available(medians.daily_medians(feed.stream, output))
-        return rows_of(closed.read().drop("batch"))
+        return rows_of(closed.read().drop("n_late", "emitted_median"))
 
     first, first_day = trade("a", "01 10:00", 1.0, "01 10:01"), ("A", date(2024, 1, 1), 3, 2.0)
     assert send(first, trade("b", "01 11:00", 2.0, "01 11:01")) == []
@@ -92,8 +99,107 @@ def test_a_day_closes_at_one_in_the_morning_and_is_then_forgotten(spark, tmp_pat
     send(trade("g", "06 03:00", 7.0, "06 03:01"))
 
     assert rows_of(spark.read.parquet(f"{output}/late_trades").select("tx_id")) == [("late",), ("out of order",)]
-    held = {tx_id for (tx_id,) in rows_of(spark.read.parquet(f"{output}/open_trades").select("tx_id"))}
-    assert not held & set("abc")
+    assert rows_of(spark.read.parquet(f"{output}/open_trades").select("tx_id")) == [("f",), ("g",)]
+
+
+def test_late_trades_are_folded_in_once_and_only_their_days_rewritten(spark, tmp_path, output):
+    feed, closed = Feed(spark, tmp_path / "feed"), batches.closed_medians(spark, output)
+
+    def send(*rows: tuple) -> None:
+        feed.send(*rows)
+        run_available(medians.daily_medians(feed.stream, output))
+
+    def correct() -> list[tuple]:
+        fold_in_late_trades(valid_trades(spark.read.parquet(f"{tmp_path}/feed")), output)
+        return rows_of(closed.read().selectExpr("day(day)", "n_tx", "n_late", "emitted_median", "median_price"))
+
+    on_time, late = trade("b", "02 10:00", 4.0, "02 10:01"), trade("late", "01 11:00", 3.0, "04 00:00")
+    send(trade("a", "01 10:00", 1.0, "01 10:01"), on_time, late)
+    with stop_at(Table, "replace", lambda *_: True):
+        correct()
+    assert correct() == correct() == [(1, 2, 1, 1.0, 2.0), (2, 1, 0, 4.0, 4.0)]
+    before = data_files(f"{output}/closed_medians")
+    send(on_time, late, trade("later", "01 12:00", 9.0, "09 00:00"), trade("alone", "03 12:00", 7.0, "09 00:00"))
+    assert correct() == [(1, 3, 2, 1.0, 3.0), (2, 1, 0, 4.0, 4.0), (3, 1, 1, None, 7.0)]
+    rewritten = {Path(file).parent.name for file in data_files(f"{output}/closed_medians") - before}
+    assert rewritten == {"day=2024-01-01", "day=2024-01-03"}
+
+
+def test_a_small_batch_neither_rewrites_nor_ranks_the_stored_tokens(spark, tmp_path, output):
+    feed = Feed(spark, tmp_path / "feed")
+
+    def send(count: int, contracts: int, price: float) -> None:
+        ts = at("2024-01-01").replace(second=int(price))
+        tokens = [(f"c{number % contracts}", str(number // contracts)) for number in range(count)]
+        feed.send(*[(f"{price}{token}", *token, ts, price, "ann", ts) for token in tokens])
+        run_available(medians.token_medians(feed.stream, output))
+
+    send(6000, 100, 1.0)
+    loaded = data_files(output)
+    with noted_actions(spark) as plans:
+        send(50, 1, 2.0)
+    assert loaded < data_files(output)
+    assert sum(pq.read_metadata(f"{output}/{file}").num_rows for file in data_files(output) - loaded) == 50 + 1
+    scans = [line for line in "".join(plans).splitlines() if "/tokens/part=" in line]
+    assert scans
+    assert all("EqualTo(contract_id,c0)" in scan for scan in scans)
+
+    send(40, 1, 3.0)
+    stored = spark.read.parquet(f"{output}/tokens")
+    assert stored.count() == 6000 + 50
+    assert rows_of(medians.current_tokens(stored).groupBy("price").count()) == [(2.0, 10), (3.0, 40), (1.0, 5950)]
+
+
+def test_replayed_messages_are_known_without_reading_the_stored_trades(spark, tmp_path, output):
+    feed = Feed(spark.newSession(), tmp_path / "feed", "trade_messages")
+
+    def send(*messages: tuple[int, str]) -> None:
+        fields = {"contract_id": "A", "ts": "2024-01-01 00:00:00", "price": 1}
+        feed.send(*[(number, at("2024-01-01"), json.dumps({"tx_id": tx_id, **fields})) for number, tx_id in messages])
+        run_available(ingestion.ingest_messages(feed.stream, output))
+
+    send((2, "a"), (1, "a"))
+    with noted_actions(spark) as plans:
+        send((3, "a"), (4, "b"))
+    assert "feed_trades" not in "".join(plans)
+    assert rows_of(spark.read.parquet(f"{output}/feed_trades").select("tx_id", "message_id")) == [("a", 1), ("b", 4)]
+
+
+def test_a_batch_redoes_only_its_own_contracts_and_hours(spark, tmp_path, output):
+    feed = Feed(spark, tmp_path / "feed")
+    morning = [trade(str(hour), f"01 0{hour}:00", float(hour), f"01 0{hour}:01") for hour in (1, 2, 3)]
+    for rows in ([*morning, ("other", "B", *morning[0][2:])], [trade("new", "01 03:30", 9.0, "01 03:31")]):
+        feed.send(*rows)
+        run_available(medians.intraday_medians(feed.stream, output))
+    added = spark.read.parquet(f"{output}/intraday_medians").where("batch = 1").drop("day", "batch")
+    assert rows_of(added) == [("A", 3, 4, 2.5)]
+
+
+def test_batches_with_a_crowded_contract_leave_no_scratch_folders(spark, tmp_path, output):
+    feed, shared = Feed(spark, tmp_path / "feed"), Folder(spark, scratch_folder(spark, "test").rpartition("/")[0])
+    before = shared.names()
+    for day in ("01", "03"):
+        feed.send(*[trade(f"{day}-{n}", f"{day} 10:00", 1.0, f"{day} 10:01") for n in range(9)])
+    with tiny_groups(spark), noted_actions(spark) as plans:
+        run_available(medians.daily_medians(feed.stream, output))
+    assert "/slices-" in "".join(plans)
+    assert shared.names() == before
+
+
+def test_a_live_price_range_keeps_its_state_on_disk_and_sets_untimely_trades_aside(spark, tmp_path, output):
+    feed = Feed(spark.newSession(), tmp_path / "feed")
+    published = {"counted": "02 10:01", "early": "02 09:59", "late": "03 01:00"}
+    feed.send(*[trade(tx_id, "02 10:00", 1.0, indexed_at) for tx_id, indexed_at in published.items()])
+    run_available(activity.daily_price_ranges(feed.stream, output))
+    uncounted = spark.read.parquet(f"{output}/uncounted_trades").select("tx_id", "reason")
+    assert rows_of(uncounted) == [("early", "early"), ("late", "late")]
+    assert "RocksDB" in Path(output, "checkpoint/offsets/0").read_text()
+
+
+def test_features_that_a_stream_does_not_keep_are_refused_at_the_start(spark, tmp_path, output):
+    training = Training(features=("filled_price", "volume"))
+    with pytest.raises(ValueError, match="volume"):
+        forecasts.retrained_forecasts(Feed(spark, tmp_path / "feed").stream, output, training)
 
 
 def test_a_forecast_delivered_after_its_day_closed_is_still_scored(spark, tmp_path, output):

@@ -12,14 +12,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tokentide.operators.series import PRICE_ONLY
 from tokentide.operators.stored_models import pooled_network
+from tokentide.operators.trades import CONTRACT_DAY
 from tokentide.operators.training import Training
-from tokentide.queries.common import output_folder
+from tokentide.queries.common import load_forecast_log, load_trades, output_folder
 from tokentide.session import busy_tasks
 from tokentide.sources.files import Folder
 from tokentide.sources.readers import read_table
 from tokentide.sources.tables import Table
 from tokentide.streaming import activity, forecasts, ingestion, medians
-from tokentide.streaming.replay import Replay, Source
+from tokentide.streaming.batches import closed_medians
+from tokentide.streaming.correction import fold_in_late_trades
+from tokentide.streaming.replay import Replay, Source, run_available
 
 
 def _trade_rows(spark: SparkSession, data_dir: str, *columns: str) -> Source:
@@ -37,10 +40,38 @@ def _replay(job: Callable[..., DataStreamWriter], *sources: Source, loads: int,
     return folder
 
 
+def _stateful_session(spark: SparkSession, data_dir: str, table: str) -> SparkSession:
+    """A session like the caller's, whose state settings a stream may choose, with state partitions to suit a table."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", busy_tasks(read_table(spark, data_dir, table)))
+    return session
+
+
 def stream_daily_median(spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None) -> DataFrame:
     """Emit each contract's exact daily median from the trade stream once the day has closed."""
     folder = _replay(medians.daily_medians, _trade_rows(spark, data_dir), loads=loads, output=output)
-    return Table(spark, folder, "closed_medians").read().drop("batch")
+    return closed_medians(spark, folder).read().select(*CONTRACT_DAY, "n_tx", "median_price")
+
+
+def late_trade_correction(
+    spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None
+) -> DataFrame:
+    """Fold the trades that the stream set aside as late into its closed medians, which then equal the batch medians.
+
+    If `output` belongs to a stream, that is corrected. Otherwise one is run, corrected after each load.
+    """
+    folder, history = output_folder(spark, output), load_trades(spark, data_dir)
+    if Folder(spark, folder).has("checkpoint"):
+        fold_in_late_trades(history, folder)
+    else:
+        replay = Replay(_trade_rows(spark, data_dir), loads=loads)
+        for _ in replay.deliveries():
+            run_available(medians.daily_medians(*replay.streams, folder))
+            fold_in_late_trades(history, folder)
+    corrected = closed_medians(spark, folder).read()
+    return corrected.select(*CONTRACT_DAY, "n_tx", "n_late", "emitted_median", "median_price")
 
 
 def stream_intraday_median(
@@ -48,7 +79,7 @@ def stream_intraday_median(
 ) -> DataFrame:
     """Show the day's median so far, updated hour by hour as trades arrive."""
     folder = _replay(medians.intraday_medians, _trade_rows(spark, data_dir), loads=loads, output=output)
-    return Table(spark, folder, "intraday_medians").read()
+    return medians.current_intraday_medians(Table(spark, folder, "intraday_medians").read())
 
 
 def stream_token_median(spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None) -> DataFrame:
@@ -62,8 +93,8 @@ def stream_ingest_messages(
     spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None
 ) -> DataFrame:
     """Parse and validate the JSON feed and store each trade exactly once."""
-    messages = read_table(spark, data_dir, "trade_messages"), "received_at"
-    folder = _replay(ingestion.ingest_messages, messages, loads=loads, output=output)
+    messages = read_table(_stateful_session(spark, data_dir, "trade_messages"), data_dir, "trade_messages")
+    folder = _replay(ingestion.ingest_messages, (messages, "received_at"), loads=loads, output=output)
     trades = Table(spark, folder, "feed_trades").read()
     return trades.select("tx_id", "message_id", "contract_id", "token_id", "ts", "day", "price", "buyer")
 
@@ -84,7 +115,7 @@ def stream_retrain_forecast(
     """Let each contract's LSTM keep learning as days close, so that it always has a forecast for the open day."""
     job = partial(forecasts.retrained_forecasts, training=training)
     folder = _replay(job, _trade_rows(spark, data_dir), loads=loads, output=output)
-    return Table(spark, folder, "current_forecasts").read().drop("n_tx", "version")
+    return Table(spark, folder, "current_forecasts").read().drop("n_tx", "unadjusted", "version")
 
 
 def stream_forecast_errors(
@@ -96,9 +127,11 @@ def stream_forecast_errors(
     return Table(spark, folder, "forecast_errors").read()
 
 
-def stream_price_alerts(spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None) -> DataFrame:
+def stream_price_alerts(
+    spark: SparkSession, data_dir: str, *, loads: int = 3, log: str | None = None, output: str | None = None
+) -> DataFrame:
     """Alert on trades priced below half or above twice the forecast median of their day."""
-    job = partial(forecasts.alerts, read_log=partial(read_table, spark, data_dir, "forecast_log"))
+    job = partial(forecasts.alerts, read_log=partial(load_forecast_log, spark, data_dir, log))
     folder = _replay(job, _trade_rows(spark, data_dir), loads=loads, output=output)
     return Table(spark, folder, "price_alerts").read().drop("day", "batch")
 
@@ -107,10 +140,6 @@ def stream_daily_price_range(
     spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None
 ) -> DataFrame:
     """Emit each contract's daily trade count, volume and price range once the watermark has passed the day."""
-    # A stream keeps the state settings that it starts with; choose them without touching the caller's session.
-    session = spark.newSession()
-    rows, arrival = _trade_rows(session, data_dir)
-    session.conf.set("spark.sql.shuffle.partitions", busy_tasks(rows))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", activity.STATE_ON_DISK)
-    folder = _replay(activity.daily_price_ranges, (rows, arrival), loads=loads, output=output)
-    return spark.read.parquet(f"{folder}/price_ranges")
+    rows = _trade_rows(_stateful_session(spark, data_dir, "token_trades"), data_dir)
+    folder = _replay(activity.daily_price_ranges, rows, loads=loads, output=output)
+    return Table(spark, folder, "price_ranges").read().drop("batch")

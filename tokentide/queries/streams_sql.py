@@ -10,6 +10,11 @@ closed AS (
 
 STREAM_DAILY_MEDIAN = f"WITH {CLOSED} SELECT * FROM closed"
 
+LATE_TRADE_CORRECTION = f"""WITH {CLOSED}
+SELECT contract_id, day, count(*) AS n_tx, count(*) FILTER (day < open_day) AS n_late,
+    median(price) FILTER (day >= open_day) AS emitted_median, median(price) AS median_price
+FROM clocked WHERE day < (SELECT max(open_day) FROM clocked) GROUP BY ALL"""
+
 STREAM_DAILY_PRICE_RANGE = f"""WITH {TRADES},
 counted AS (SELECT * FROM trades WHERE ts <= indexed_at AND {utc_day("indexed_at - INTERVAL 1 HOUR")} <= day)
 SELECT contract_id, day, count(*) AS n_tx, sum(price) AS volume, min(price) AS min_price, max(price) AS max_price

@@ -1,14 +1,19 @@
 """The streaming job for daily figures that, unlike a median, fit in Spark's own state store."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tokentide.functions.days import GRACE_SECONDS, is_late, utc_day
 from tokentide.operators.trades import valid_trades
+from tokentide.session import side_by_side
+from tokentide.sources.tables import Table
+from tokentide.streaming.batches import each_batch, keep_state_on_disk
 
-# The state holds the id of every trade of the open days, so for a large feed it belongs in RocksDB.
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+def _timing_fault(grace_seconds: int) -> Column:
+    """Whether a trade was published 'late', after its day closed, or 'early', before it took place; else null."""
+    return F.when(is_late(grace_seconds), "late").when(F.col("ts") > F.col("indexed_at"), "early")
 
 
 def daily_price_range(rows: DataFrame, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
@@ -18,7 +23,7 @@ def daily_price_range(rows: DataFrame, grace_seconds: int = GRACE_SECONDS) -> Da
     end. Trades count if they were published after they took place and before their day closed. That
     is a rule on each row, so the result does not depend on where the batches happen to end.
     """
-    counted = valid_trades(rows).where(~is_late(grace_seconds) & (F.col("ts") <= F.col("indexed_at")))
+    counted = valid_trades(rows).where(_timing_fault(grace_seconds).isNull())
     return (
         counted.withWatermark("ts", f"{grace_seconds} seconds")
         .select("contract_id", F.window("ts", "1 day"), "tx_id", "price")
@@ -35,6 +40,22 @@ def daily_price_range(rows: DataFrame, grace_seconds: int = GRACE_SECONDS) -> Da
 
 
 def daily_price_ranges(rows: DataFrame, output: str, grace_seconds: int = GRACE_SECONDS) -> DataStreamWriter:
-    """Append the rows of `daily_price_range` to the Parquet folder `price_ranges`, exactly once."""
-    options = {"path": f"{output}/price_ranges", "checkpointLocation": f"{output}/checkpoint"}
-    return daily_price_range(rows, grace_seconds).writeStream.format("parquet").options(**options)
+    """Append the rows of `daily_price_range` to `price_ranges`, and the trades it leaves out to `uncounted_trades`.
+
+    The state holds the id of every trade of the open days, so the session is set to keep it in RocksDB.
+    """
+    keep_state_on_disk(rows.sparkSession)
+    ranges = daily_price_range(rows, grace_seconds)
+    uncounted = valid_trades(rows).withColumn("reason", _timing_fault(grace_seconds)).where("reason IS NOT NULL")
+
+    def process(batch: DataFrame, number: int) -> None:
+        def write(name: str, condition: str, like: DataFrame) -> None:
+            Table(batch.sparkSession, output, name, "batch").put(batch.where(condition).select(*like.columns), number)
+
+        side_by_side(
+            batch.sparkSession,
+            lambda: write("price_ranges", "reason IS NULL", ranges),
+            lambda: write("uncounted_trades", "reason IS NOT NULL", uncounted),
+        )
+
+    return each_batch(ranges.unionByName(uncounted, allowMissingColumns=True), output, process)

@@ -1,52 +1,101 @@
-"""What the streaming jobs share: their micro-batch writer and the trades of days that are still open."""
+"""What the streaming jobs share: their micro-batch writer and the rows that one batch leaves for the next."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tokentide.functions.days import GRACE_SECONDS, LONG_AGO, day_start, is_late, utc_day
 from tokentide.operators.prices import daily_median
 from tokentide.operators.trades import CONTRACT_DAY, valid_trades
-from tokentide.session import side_by_side
+from tokentide.session import cached, scratch_scope, side_by_side
 from tokentide.sources.files import Folder
 from tokentide.sources.tables import Table
 
-# The progress record before a stream's first batch.
-NOTHING_HELD = {"parts": [], "open": str(LONG_AGO)}
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+FINISHED_FILE = "finished.json"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have the streams that this session starts keep their keyed state in RocksDB rather than on the heap."""
+    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+
+
+def progress_folder(spark: SparkSession, output: str) -> Folder:
+    return Folder(spark, f"{output}/progress")
+
+
+def last_finished_batch(spark: SparkSession, output: str) -> int | None:
+    return progress_folder(spark, output).read_json(FINISHED_FILE)
 
 
 def each_batch(stream: DataFrame, output: str, process: Callable[[DataFrame, int], object]) -> DataStreamWriter:
     """A writer that hands each micro-batch and its number to `process`, with its checkpoint below `output`.
 
     After a stop Spark repeats the unfinished batch under the same number. A job that appends
-    therefore writes to the partition of that number, which the repetition replaces.
+    therefore writes to the partition of that number, which the repetition replaces. A batch is read
+    once, and when it has finished, its scratch space and the parts that it no longer holds are freed.
     """
-    return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{output}/checkpoint")
 
+    def run(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        with scratch_scope(), cached(batch):
+            if last_finished_batch(spark, output) != number:
+                process(batch, number)
+                progress_folder(spark, output).write_json(FINISHED_FILE, number)
+        HeldRows.empty_freed_parts(spark, output, number)
 
-class OpenDays:
-    """The trades of the days that have not closed yet, as of one micro-batch.
+    return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{output}/checkpoint")
 
-    A day closes when a trade is published `grace_seconds` or more after its end. An ordinary batch
-    only adds a part to the table `open_trades`. A batch that closes days writes what stays open as
-    a single new part and frees all others for reuse, so the table never grows beyond the open days.
-    No batch overwrites a part that its predecessor left in use, which makes it safe to repeat.
+
+class HeldRows:
+    """The parts of a table that earlier batches left for this one, oldest first, and their `note` on them.
+
+    A batch adds one part, in which it may merge some of the newest. It never overwrites a part that its
+    predecessor left in use, and even and odd batches keep their records apart, so it is safe to repeat.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, name: str, number: int):
+        self._name, self._number = name, number
+        self._table = Table(spark, output, name, "part")
+        self._progress = progress_folder(spark, output)
+        before = self._progress.read_json(f"{(number - 1) % 2}.json") if number else {"parts": [], "note": None}
+        self.parts, self.note = before["parts"], before["note"]
+
+    def together_with(self, arrived: DataFrame, skipping: int = 0) -> DataFrame:
+        """The batch's rows and the held ones, but for those of the oldest parts."""
+        parts = self.parts[skipping:]
+        return arrived.unionByName(self._table.get(*parts).drop("part")) if parts else arrived
+
+    def hand_on(self, rows: DataFrame, keeping: int, note: object) -> None:
+        """Leave `rows` and so many of the oldest parts to the next batch."""
+        part = next(free for free in count() if free not in self.parts)
+        self._table.put(rows, part)
+        record = {"table": self._name, "parts": [*self.parts[:keeping], part], "freed": self.parts[keeping:]}
+        self._progress.write_json(f"{self._number % 2}.json", {**record, "note": note})
+
+    @staticmethod
+    def empty_freed_parts(spark: SparkSession, output: str, finished: int) -> None:
+        if record := progress_folder(spark, output).read_json(f"{finished % 2}.json"):
+            Table(spark, output, record["table"], "part").empty(*record["freed"])
+
+
+class OpenDays(HeldRows):
+    """The trades of the days that have not closed yet, in the table `open_trades`.
+
+    A day closes when a trade is published `grace_seconds` or more after its end. An ordinary batch only
+    adds its trades. One that closes days writes what stays open as a single part and frees all others.
     """
 
     def __init__(self, trades: DataFrame, number: int, output: str, grace_seconds: int):
-        spark = trades.sparkSession
-        self._table = Table(spark, output, "open_trades", "part")
-        self._progress = Folder(spark, f"{output}/progress")
-        self._number = number
-        # Even and odd batches keep their progress apart, so a repeated batch still finds its predecessor's.
-        before = self._progress.read_json(f"{(number - 1) % 2}.json") if number else NOTHING_HELD
-        self._parts = before["parts"]
-        self.open_before = date.fromisoformat(before["open"])
+        super().__init__(trades.sparkSession, output, "open_trades", number)
+        self.open_before = date.fromisoformat(self.note) if self.note else LONG_AGO
         (open_day,) = trades.agg(utc_day("max(indexed_at)", grace_seconds)).first()
         self.open_from = max(self.open_before, open_day or LONG_AGO)
 
@@ -55,19 +104,20 @@ class OpenDays:
         """Whether the batch closes the days from `open_before` up to the day before `open_from`."""
         return self.open_from > self.open_before
 
-    def with_held(self, arrived: DataFrame) -> DataFrame:
-        """The batch's trades together with those held from earlier batches."""
-        if not self._parts:
-            return arrived
-        return arrived.unionByName(self._table.get(*self._parts).drop("part"))
-
     def hold(self, arrived: DataFrame) -> None:
         """Keep the trades of open days for the next batch and forget all others."""
-        part = next(free for free in count() if free not in self._parts)
-        rows = self.with_held(arrived) if self.closes_days else arrived
-        parts = [part] if self.closes_days else [*self._parts, part]
-        self._table.put(rows.where(F.col("ts") >= day_start(self.open_from)), part)
-        self._progress.write_json(f"{self._number % 2}.json", {"parts": parts, "open": str(self.open_from)})
+        keeping = 0 if self.closes_days else len(self.parts)
+        still_open = self.together_with(arrived, keeping).where(F.col("ts") >= day_start(self.open_from))
+        self.hand_on(still_open, keeping, str(self.open_from))
+
+
+def closed_medians(spark: SparkSession, output: str) -> Table:
+    """The medians of closed days. `emitted_median` stays as it was when `n_late` trades are folded in later."""
+    return Table(spark, output, "closed_medians", "day")
+
+
+def late_trades(spark: SparkSession, output: str) -> Table:
+    return Table(spark, output, "late_trades", "batch")
 
 
 @dataclass(frozen=True)
@@ -76,31 +126,42 @@ class Closing:
 
     first: date
     open_from: date
-    medians: Table
+    table: Table
 
     def __bool__(self) -> bool:
         return self.open_from > self.first
 
+    def days(self) -> list[date]:
+        """Those of its days that had trades."""
+        return [day for day in map(date.fromisoformat, self.table.values()) if self.first <= day < self.open_from]
+
+    def medians(self, days: list[date] | None = None) -> DataFrame:
+        """The counts and medians of some closed days, or of all."""
+        rows = self.table.read() if days is None else self.table.get(*days)
+        return rows.select(*CONTRACT_DAY, "n_tx", "median_price")
+
 
 def close_days(
     batch: DataFrame, number: int, output: str, *meanwhile: Callable[[], object], grace_seconds: int = GRACE_SECONDS
 ) -> Closing:
     """Append the medians of the days that this batch of trade rows closes to `closed_medians`.
 
-    Trades published after their day closed are set aside in `late_trades`, for a batch correction.
+    Trades published after their day closed are set aside in `late_trades`, for `fold_in_late_trades`.
     """
     spark = batch.sparkSession
     trades = valid_trades(batch)
     days = OpenDays(trades, number, output, grace_seconds)
     too_late = is_late(grace_seconds) | (F.col("day") < F.lit(days.open_before))
     counted = trades.where(~too_late).select(*CONTRACT_DAY, "ts", "price", "tx_id")
-    closed = days.with_held(counted).where(F.lit(days.closes_days) & (F.col("day") < F.lit(days.open_from)))
-    medians = Table(spark, output, "closed_medians", "batch")
-    side_by_side(
-        spark,
-        lambda: medians.put(daily_median(closed), number),
-        lambda: Table(spark, output, "late_trades", "batch").put(trades.where(too_late), number),
-        lambda: days.hold(counted),
-        *meanwhile,
-    )
+    medians = closed_medians(spark, output)
+
+    def emit() -> None:
+        if days.closes_days or not medians.exists():
+            closed = daily_median(days.together_with(counted).where(F.col("day") < F.lit(days.open_from)))
+            medians.replace(closed.selectExpr("*", "0L AS n_late", "median_price AS emitted_median"))
+
+    def set_aside() -> None:
+        late_trades(spark, output).put(trades.where(too_late), number)
+
+    side_by_side(spark, emit, set_aside, lambda: days.hold(counted), *meanwhile)
     return Closing(days.open_before, days.open_from, medians)

@@ -10,7 +10,14 @@ from tokentide.functions.days import LONG_AGO, ONE_DAY, is_one_of, utc_day
 from tokentide.operators.buyers import price_alerts
 from tokentide.operators.evaluation import FORECAST_KEY, attach_actuals, is_usable, latest_forecasts
 from tokentide.operators.scoring import Network
-from tokentide.operators.series import apply_scalers, days_since_first, fit_scalers, series_before, traded_between
+from tokentide.operators.series import (
+    PRICE_AND_COUNT,
+    apply_scalers,
+    days_since_first,
+    fit_scalers,
+    series_before,
+    traded_between,
+)
 from tokentide.operators.stored_models import score_with_pooled
 from tokentide.operators.trades import CONTRACT, CONTRACT_DAY, distinct_days, valid_trades
 from tokentide.operators.training import Training, fit_networks, train_networks
@@ -29,8 +36,8 @@ def next_day_forecasts(rows: DataFrame, network: Network | None, output: str) ->
         forecasts = Table(batch.sparkSession, output, "next_day_forecasts", "batch")
         if not closing and forecasts.exists():
             return
-        due = closing.medians.get(number).select("contract_id", (F.col("day") + 1).alias("day"))
-        history = closing.medians.read().drop("batch").join(due.select("contract_id"), CONTRACT, "left_semi")
+        due = closing.medians(closing.days()).select("contract_id", (F.col("day") + 1).alias("day"))
+        history = closing.medians().join(due.select("contract_id"), CONTRACT, "left_semi")
         first = max(closing.first, network.cutoff if network else LONG_AGO) + ONE_DAY
         issued = score_with_pooled(history, network, first, closing.open_from).join(due, CONTRACT_DAY, "left_semi")
         forecasts.put(issued.drop("horizon"), number)
@@ -47,6 +54,8 @@ def retrained_forecasts(
     row per contract. Contracts with newly closed trading days train on from their stored weights for
     `update_epochs`; the others keep their model as it is.
     """
+    if missing := sorted(set(training.features) - set(PRICE_AND_COUNT)):
+        raise ValueError(f"A stream keeps only {' and '.join(PRICE_AND_COUNT)} of a closed day, not {missing}.")
 
     def process(batch: DataFrame, number: int) -> None:
         closing = close_days(batch, number, output)
@@ -61,7 +70,7 @@ def retrained_forecasts(
 
 
 def _updated_networks(closing: Closing, store: ModelStore, training: Training, update_epochs: int) -> DataFrame:
-    series = series_before(closing.medians.read().drop("batch"), closing.open_from, training.features)
+    series = series_before(closing.medians(), closing.open_from, training.features)
     if closing.first == LONG_AGO:
         return fit_networks(series, training)
     models = store.load(closing.first, training.features)
@@ -88,14 +97,11 @@ def forecast_errors(rows: DataFrame, log: DataFrame, output: str) -> DataStreamW
         spark = batch.sparkSession
         trades = batch.where("forecast_id IS NULL").select(*rows.columns)
         arrived = batch.where("forecast_id IS NOT NULL").select(*log.columns)
-        issued = Table(spark, output, "issued_forecasts", "batch")
-        closing = close_days(trades, number, output, lambda: issued.put(arrived, number))
-        overdue = issued.get(number).where(F.col("target_day") < F.lit(closing.first)).select("target_day")
-        days = distinct_days(closing.medians.get(number).select("day").union(overdue))
-        scored = attach_actuals(
-            latest_forecasts(issued.read().where(is_one_of("target_day", days))),
-            closing.medians.read().where(is_one_of("day", days)),
-        )
+        issued = Table(spark, output, "issued_forecasts", "target_day")
+        closing = close_days(trades, number, output, lambda: issued.add(arrived, number))
+        overdue = arrived.where(F.col("target_day") < F.lit(closing.first))
+        days = closing.days() + distinct_days(overdue, "target_day")
+        scored = attach_actuals(latest_forecasts(issued.get(*days)), closing.medians(days))
         errors = scored.where("actual IS NOT NULL").select(*FORECAST_KEY, "forecast_id", "predicted", "actual", "error")
         Table(spark, output, "forecast_errors", "target_day").replace(errors)
 
@@ -110,13 +116,13 @@ def alerts(rows: DataFrame, read_log: Callable[[], DataFrame], output: str, fact
 
     def process(batch: DataFrame, number: int) -> None:
         trades = valid_trades(batch)
-        table = Table(batch.sparkSession, output, "price_alerts", "batch")
+        table = Table(batch.sparkSession, output, "price_alerts", "day")
         days = distinct_days(trades)
         log = read_log().where(is_one_of("target_day", days))
         new = price_alerts(trades, log, factor).withColumn("day", utc_day("ts"))
         if table.exists():
-            raised = table.read().where((F.col("batch") < number) & is_one_of("day", days))
+            raised = table.get(*days).where(F.col("batch") < number)
             new = new.join(raised.select("tx_id"), "tx_id", "left_anti")
-        table.put(new, number)
+        table.add(new, number)
 
     return each_batch(rows.select("tx_id", "contract_id", "ts", "price"), output, process)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tokentide.operators.ordered import keep_first
-from tokentide.operators.trades import HISTORY_COLUMNS, stored_versions
+from tokentide.operators.trades import HISTORY_COLUMNS
 from tokentide.plans.ingestion import checked_messages
-from tokentide.session import cached, side_by_side
+from tokentide.session import side_by_side
 from tokentide.sources.tables import Table
-from tokentide.streaming.batches import each_batch
+from tokentide.streaming.batches import each_batch, keep_state_on_disk
 
 ARRIVAL_ORDER = ["received_at", "message_id"]
 
@@ -17,20 +17,23 @@ ARRIVAL_ORDER = ["received_at", "message_id"]
 def ingest_messages(messages: DataFrame, output: str) -> DataStreamWriter:
     """Append each trade's first valid message to `feed_trades` and rejected ones to `rejected_messages`.
 
-    A trade may be sent again at any time, so new ids are checked against all stored ones.
+    A trade may be sent again at any time, so its id stays in Spark's keyed state for good; the session is
+    set to keep that in RocksDB. The state only tells which ids are new, since Spark would pick any of a
+    batch's messages for one. The stored trades are never read.
     """
+    keep_state_on_disk(messages.sparkSession)
+    checked = checked_messages(messages)
+    new_ids = checked.where("status = 'valid'").select("tx_id").distinct().withColumn("status", F.lit("new_id"))
 
     def process(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        trades = Table(spark, output, "feed_trades", "batch")
-        rejected = Table(spark, output, "rejected_messages", "batch")
-        with cached(checked_messages(batch)) as checked:
-            valid = checked.where("reason IS NULL").select(*HISTORY_COLUMNS, *ARRIVAL_ORDER)
-            new = keep_first(valid, ["tx_id"], ARRIVAL_ORDER)
-            if trades.exists():
-                stored = trades.read().where(F.col("batch") < number).select("tx_id")
-                new = new.join(stored_versions(stored, valid), "tx_id", "left_anti")
-            faulty = checked.where("reason IS NOT NULL").select(*ARRIVAL_ORDER, "payload", "reason")
-            side_by_side(spark, lambda: trades.put(new, number), lambda: rejected.put(faulty, number))
-
-    return each_batch(messages, output, process)
+        valid = batch.where("status = 'valid'").select(*HISTORY_COLUMNS, *ARRIVAL_ORDER)
+        new = keep_first(valid, ["tx_id"], ARRIVAL_ORDER).join(batch.where("status = 'new_id'"), "tx_id", "left_semi")
+        faulty = batch.where("reason IS NOT NULL").select(*ARRIVAL_ORDER, "payload", "reason")
+        side_by_side(
+            spark,
+            lambda: Table(spark, output, "feed_trades", "batch").put(new, number),
+            lambda: Table(spark, output, "rejected_messages", "batch").put(faulty, number),
+        )
+
+    return each_batch(checked.unionByName(new_ids, allowMissingColumns=True), output, process)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tokentide.functions.days import GRACE_SECONDS, utc_day
+from tokentide.functions.days import GRACE_SECONDS, utc_day, utc_hour
 from tokentide.operators.ordered import keep_last
 from tokentide.operators.prices import intraday_median
-from tokentide.operators.tokens import last_sales, token_median, token_sales
-from tokentide.operators.trades import CONTRACT, valid_trades
-from tokentide.session import side_by_side
+from tokentide.operators.tokens import last_sales, token_median
+from tokentide.operators.trades import CONTRACT, CONTRACT_DAY, TOKEN, of_same_contracts, valid_trades
+from tokentide.session import cached, side_by_side
 from tokentide.sources.tables import Table
-from tokentide.streaming.batches import OpenDays, close_days, each_batch
+from tokentide.streaming.batches import HeldRows, OpenDays, close_days, each_batch
 
 
 def daily_medians(rows: DataFrame, output: str, grace_seconds: int = GRACE_SECONDS) -> DataStreamWriter:
@@ -22,53 +22,72 @@ def daily_medians(rows: DataFrame, output: str, grace_seconds: int = GRACE_SECON
 
 
 def intraday_medians(rows: DataFrame, output: str) -> DataStreamWriter:
-    """Keep in `intraday_medians` the median so far of each contract's day, hour by hour.
+    """Keep the median so far of each contract's day, hour by hour; see `current_intraday_medians`.
 
-    Only trades published on their own day count, so a day is finished and forgotten at midnight.
+    A batch adds to `intraday_medians` a row for just the contracts and hours that it changes. Only
+    trades published on their own day count, so a day is finished and forgotten at midnight.
     """
 
     def process(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         trades = valid_trades(batch)
         days = OpenDays(trades, number, output, grace_seconds=0)
-        is_current = (utc_day("indexed_at") == F.col("day")) & (F.col("day") >= F.lit(days.open_before))
-        counted = trades.where(is_current)
-        so_far = days.with_held(counted)
-        hourly = Table(spark, output, "intraday_medians", "day")
-        side_by_side(spark, lambda: hourly.replace(intraday_median(so_far)), lambda: days.hold(counted))
+        counted = trades.where((utc_day("indexed_at") == F.col("day")) & (F.col("day") >= F.lit(days.open_before)))
+
+        def update() -> None:
+            touched = counted.groupBy(*CONTRACT_DAY).agg(F.min(utc_hour("indexed_at")).alias("first_hour"))
+            hours = intraday_median(of_same_contracts(days.together_with(counted), counted))
+            changed = hours.join(touched, CONTRACT_DAY).where("hour_of_day >= first_hour").drop("first_hour")
+            Table(spark, output, "intraday_medians", "day").add(changed, number)
+
+        side_by_side(spark, update, lambda: days.hold(counted.sortWithinPartitions("contract_id")))
 
     return each_batch(rows.drop("token_id", "buyer"), output, process)
 
 
-def token_medians(rows: DataFrame, output: str, buckets: int = 8) -> DataStreamWriter:
-    """Keep each token's last sale in `tokens`, and each contract's median over them up to date.
+def current_intraday_medians(updates: DataFrame) -> DataFrame:
+    """Each hour's newest row of the table `intraday_medians`."""
+    return keep_last(updates, [*CONTRACT_DAY, "hour_of_day"], ["batch"]).drop("batch")
+
 
-    `tokens` is divided into `buckets` by contract, and a batch rewrites only those it touches. Choose
-    the number to suit the size of the table, and keep it for the life of the output folder. The
-    contracts in a batch get a new row in `token_medians`; see `current_token_medians`.
+def token_medians(rows: DataFrame, output: str) -> DataStreamWriter:
+    """Keep each token's last sale and each contract's median over them; see `current_tokens`, `current_token_medians`.
+
+    A batch adds its own last sales to `tokens` and reads only the contracts that it touches, which the
+    sorted files let a scan find. It also merges earlier parts, but only those not much larger than what
+    it writes anyway. Their number, and how often a sale is rewritten, thus grow only logarithmically.
     """
 
     def process(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        bucket = F.pmod(F.xxhash64("contract_id"), F.lit(buckets))
-        tokens = Table(spark, output, "tokens", "bucket")
-        sales = token_sales(valid_trades(batch), "buyer")
-        contracts = sales.select("contract_id").distinct()
-        touched = [value for (value,) in sales.select(bucket).distinct().collect()]
-        if tokens.recover():
-            sales = sales.unionByName(tokens.get(*touched).drop("bucket"))
-        tokens.rewrite(last_sales(sales, "buyer").withColumn("bucket", bucket))
-
-        current = tokens.get(*touched)
-        owners = current.groupBy("contract_id").agg(
-            F.count_distinct("buyer").alias("n_owners"), F.max("ts").alias("last_ts")
-        )
-        medians = token_median(current).join(owners, CONTRACT).join(contracts, CONTRACT)
-        Table(spark, output, "token_medians", "batch").put(medians, number)
+        tokens = HeldRows(spark, output, "tokens", number)
+        medians = Table(spark, output, "token_medians", "batch")
+        with cached(last_sales(valid_trades(batch), "buyer")) as new:
+            side_by_side(spark, lambda: _update_medians(tokens, new, medians, number), lambda: _add_sales(tokens, new))
 
     return each_batch(rows, output, process)
 
 
+def _update_medians(tokens: HeldRows, sales: DataFrame, medians: Table, number: int) -> None:
+    with cached(current_tokens(of_same_contracts(tokens.together_with(sales), sales))) as current:
+        figures = [F.count_distinct("buyer").alias("n_owners"), F.max("ts").alias("last_ts")]
+        medians.put(token_median(current).join(current.groupBy("contract_id").agg(*figures), CONTRACT), number)
+
+
+def _add_sales(tokens: HeldRows, sales: DataFrame) -> None:
+    """The note on the parts is how many sales have gone into each."""
+    sizes, size = list(tokens.note or []), sales.count()
+    while sizes and sizes[-1] <= 2 * size:
+        size += sizes.pop()
+    merged = current_tokens(tokens.together_with(sales, skipping=len(sizes)))
+    tokens.hand_on(merged.repartitionByRange(*TOKEN).sortWithinPartitions(*TOKEN), len(sizes), [*sizes, size])
+
+
+def current_tokens(updates: DataFrame) -> DataFrame:
+    """Each token's last sale, and so its owner and price, from the table `tokens`."""
+    return last_sales(updates, "buyer")
+
+
 def current_token_medians(updates: DataFrame) -> DataFrame:
     """Each contract's newest row of the table `token_medians`."""
     return keep_last(updates, CONTRACT, ["batch"]).drop("batch")
