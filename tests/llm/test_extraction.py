@@ -66,13 +66,14 @@ def test_held_out_and_odd_pages(spark, extractor):
         ("<p title='a>b' x=\"c>d\">1 < 2 <3", ["1 < 2 <3"]),
         ("a<br>b<br> <br/>c<hr>d", ["a b", "c", "d"]),
         ("</div></p><ul><li>a<li>b</ul><td>c<td>d", ["a", "b", "c", "d"]),
+        ("<p>a<svg/> b <svg><text>c</text></svg>d", ["a b d"]),
         ("kept<script>never closed", ["kept"]),
         ("kept<!-- never closed", ["kept"]),
         ("&#" + "0" * 5000 + "65; &#" + "9" * 5000 + ";", ["A �"]),
         ("<div>" * 100_000 + "deep", ["deep"]),
         ("kept" + '<a href="' * 100_000, ["kept"]),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_blocks_of_untidy_markup(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts

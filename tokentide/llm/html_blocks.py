@@ -10,7 +10,8 @@ from typing import NamedTuple
 # Comments, elements whose content is no text, tags and declarations. One left open runs to the page's end.
 MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-    | (script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
+    | (script|style|title|textarea|noscript|template|iframe|svg(?![^<>]*/>))(?=[\s/>])
+      .*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
     | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
     | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -40,12 +41,20 @@ class Box:
     """A layout element, with totals over the blocks in it that no inner layout element holds."""
 
     tag: str
+    outer: "Box | None" = None
     is_named: bool = False
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
     has_headline: bool = False
 
+    def steps_to_headline(self, at_most: int = 2) -> int | None:
+        """How many boxes outwards the nearest one with a headline lies; None if there is none so near."""
+        if self.has_headline:
+            return 0
+        steps = self.outer.steps_to_headline(at_most - 1) if self.outer and at_most else None
+        return None if steps is None else steps + 1
+
 
 class Element(NamedTuple):
     """An open element, with the tags and names of itself and all its ancestors as `ancestry`."""
@@ -79,7 +88,7 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
     # Inside a box that has a name, a nameless div or section only divides its text.
     is_nameless = tag in ("div", "section") and len(marks) == 1
     flows = tag in FLOW_TAGS or (is_nameless and parent.box.is_named)
-    return Element(tag, parent.ancestry | marks, parent.box if flows else Box(tag, is_named=not is_nameless))
+    return Element(tag, parent.ancestry | marks, parent.box if flows else Box(tag, parent.box, not is_nameless))
 
 
 class _Reader:
@@ -165,7 +174,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of the features that each block of a page has."""
     most_prose = max((block.element.box.chars - block.element.box.link_chars for block in blocks), default=0)
     has_article = any("in:article" in block.element.ancestry for block in blocks)
-    headline = next((place for place, block in enumerate(blocks) if block.element.tag == "h1"), 0)
+    headline = next((place for place, block in enumerate(blocks) if block.element.tag == "h1"), None)
     wrappers = _wrappers(blocks)
     return [
         [
@@ -174,14 +183,15 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             f"words:{min(text.count(' ').bit_length(), 6)}",
             f"links:{2 * link_chars // len(text)}:{tag}:{2 * box.link_chars > box.chars}",
             f"sentence:{text[-1] in '.!?'}",
+            f"copyright:{'©' in text}",
             f"closing:{place == len(blocks) - 1 > 0 and box.blocks == 1}",
-            f"before-headline:{place < headline}",
+            f"before-headline:{place < (headline or 0)}",
             f"beside-article:{has_article and 'in:article' not in ancestry}",
             f"box:{box.tag}",
             f"box-blocks:{min(box.blocks.bit_length(), 4)}",
             f"box-links:{3 * box.link_chars // box.chars}",
             f"box-prose:{4 * (box.chars - box.link_chars) // max(most_prose, 1)}",
-            f"box-headline:{box.has_headline}",
+            f"box-headline:{box.steps_to_headline()}:{headline is not None}",
         ]
         for place, (text, link_chars, (tag, ancestry, box)) in enumerate(blocks)
     ]
