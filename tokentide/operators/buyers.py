@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokentide.functions.days import ONE_DAY, day_start, utc_day
+from tokentide.functions.days import ONE_DAY, utc_day
 from tokentide.operators.evaluation import FORECAST_DAY, ISSUE_ORDER, is_usable
 from tokentide.operators.ordered import as_of_join, keep_last
 from tokentide.operators.prices import daily_median, last_medians

@@ -98,23 +98,16 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str], limit: int | None =
 
 
 def by_group_size(
-    rows: DataFrame,
-    keys: Sequence[str],
-    small: Route,
-    large: Route,
-    sized_by: DataFrame | None = None,
-    limit: int | None = None,
+    rows: DataFrame, keys: Sequence[str], small: Route, large: Route, limit: int | None = None
 ) -> DataFrame:
     """Apply `small` to the groups that fit in a task and `large` to the others, and unite the results.
 
-    Rows that are costly to compute come with `sized_by`, a frame that is cheap to count and has at
-    least as many rows in every group. They are then computed only once.
+    `rows` are read once to count, once for the small groups and, where the scan cannot skip the rest,
+    once for the large ones. Rows that are costly to compute should be stored first.
     """
-    large_groups = find_large_groups(rows if sized_by is None else sized_by, keys, limit)
+    large_groups = find_large_groups(rows, keys, limit)
     if large_groups is None:
         return small(rows)
-    if sized_by is not None:
-        rows = materialize(rows, "rows")
     return small(large_groups.outside(rows)).unionByName(large(large_groups.inside(rows)))
 
 
