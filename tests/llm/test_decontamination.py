@@ -1,8 +1,6 @@
 import math
 import re
 
-import pytest
-
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, prose, with_clashes
 from tests.support import assert_same_rows, rows_of, tiny_groups
 from tokentide.llm import decontamination
