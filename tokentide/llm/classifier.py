@@ -46,10 +46,8 @@ def describe(text: bytes) -> tuple[list[float], Counter[str]]:
     doubled_words = sum(map(eq, words, words[1:])) / (len(words) + PLAIN_WORDS)
     lines = text.split(b"\n")
     repeated_lines = (sum(map(len, lines)) - sum(map(len, set(lines)))) / (len(text) + PLAIN_BYTES)
-    # A few long words are nothing unusual, so it takes ten times as much text to move the word length.
-    word_length = math.log((len(text) + 10 * PLAIN_BYTES) / (len(words) + 10 * PLAIN_WORDS))
     # Square roots make small shares as telling as large ones.
-    shape = [*np.sqrt([*shares, doubled_words, repeated_lines]).tolist(), word_length, math.log(len(distinct) + 1)]
+    shape = [*np.sqrt([*shares, doubled_words, repeated_lines]).tolist(), math.log(len(distinct) + 1)]
     return shape, Counter([*distinct, *[word[:STEM_LETTERS] for word in distinct if len(word) > STEM_LETTERS]])
 
 
