@@ -57,14 +57,17 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Regression:
+    """A shape outside the `shape_range` of the training texts weighs like its edge, since nothing is known beyond."""
+
     bias: float
     shape_weights: np.ndarray
     term_weights: dict[str, float]
+    shape_range: tuple = (-math.inf, math.inf)
 
     def probability(self, shape: list[float], terms: Counter[str]) -> float:
         weights = self.term_weights
         from_terms = math.fsum(weights[term] * math.sqrt(terms[term]) for term in weights.keys() & terms.keys())
-        return float(_sigmoid(self.bias + self.shape_weights @ shape + from_terms))
+        return float(_sigmoid(self.bias + self.shape_weights @ np.clip(shape, *self.shape_range) + from_terms))
 
 
 @dataclass(frozen=True)
@@ -154,4 +157,5 @@ def _fit(examples: pa.Table, terms: list[str]) -> Regression:
         np.maximum(state.weights, lowest, out=state.weights)
     bias, shape_weights, term_weights = np.split(state.weights, [1, dense.shape[1]])
     shape_weights = shape_weights / spread
-    return Regression(bias.item() - shape_weights @ center, shape_weights, dict(zip(terms, term_weights.tolist())))
+    by_term, seen = dict(zip(terms, term_weights.tolist(), strict=True)), (shapes.min(axis=0), shapes.max(axis=0))
+    return Regression(bias.item() - shape_weights @ center, shape_weights, by_term, seen)
