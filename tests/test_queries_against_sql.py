@@ -33,6 +33,7 @@ WITH_LARGE_ROUTE = [
     "outlier_trades",
     "owner_holdings_value",
     "period_medians",
+    "self_dealing_medians",
     "token_ownership_history",
     "token_price_estimates",
     "token_snapshot",
@@ -71,10 +72,9 @@ def test_on_odd_rows(spark, awkward, check_each):
     check_each(STATEMENTS, lambda name: assert_matches_sql(spark, name, awkward))
 
 
-@pytest.mark.parametrize("name", WITH_LARGE_ROUTE)
-def test_when_groups_are_too_large_for_a_task(spark, awkward, name):
+def test_when_groups_are_too_large_for_a_task(spark, awkward, check_each):
     with tiny_groups(spark):
-        assert_matches_sql(spark, name, awkward)
+        check_each(WITH_LARGE_ROUTE, lambda name: assert_matches_sql(spark, name, awkward))
 
 
 def test_when_large_groups_are_too_many_to_broadcast(spark, awkward, monkeypatch):

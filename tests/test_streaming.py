@@ -1,6 +1,7 @@
 """The streaming jobs under other batch boundaries, crashes and disorder."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from tests.support import assert_same_rows, at, data_files, noted_actions, rows_
 from tokentide.operators.trades import valid_trades
 from tokentide.operators.training import Training
 from tokentide.queries import streams, streams_sql
-from tokentide.session import scratch_folder
+from tokentide.session import few_rows, scratch_folder
 from tokentide.sources.files import Folder
 from tokentide.sources.readers import read_table
 from tokentide.sources.schemas import TABLES
@@ -31,7 +32,7 @@ class Feed:
         self.stream = spark.readStream.schema(self._schema).parquet(self._folder)
 
     def send(self, *rows: tuple) -> None:
-        self._spark.createDataFrame(list(rows), self._schema).write.mode("append").parquet(self._folder)
+        few_rows(self._spark, list(rows), self._schema).coalesce(1).write.mode("append").parquet(self._folder)
 
 
 def trade(tx_id: str, ts: str, price: float, indexed_at: str) -> tuple:
@@ -177,13 +178,13 @@ def test_a_batch_redoes_only_its_own_contracts_and_hours(spark, tmp_path, output
 
 def test_batches_with_a_crowded_contract_leave_no_scratch_folders(spark, tmp_path, output):
     feed, shared = Feed(spark, tmp_path / "feed"), Folder(spark, scratch_folder(spark, "test").rpartition("/")[0])
-    before = shared.names()
-    for day in ("01", "03"):
-        feed.send(*[trade(f"{day}-{n}", f"{day} 10:00", 1.0, f"{day} 10:01") for n in range(9)])
-    with tiny_groups(spark), noted_actions(spark) as plans:
-        run_available(medians.daily_medians(feed.stream, output))
-    assert "/slices-" in "".join(plans)
-    assert shared.names() == before
+    for ts in (at("2024-01-01"), at("2024-01-02")):
+        feed.send(*[(f"{ts}-{token}", "A", str(token), ts, 1.0, "ann", ts) for token in range(9)])
+        with tiny_groups(spark), noted_actions(spark) as plans:
+            run_available(medians.token_medians(feed.stream, output))
+        used = set(re.findall("[a-z-]+-[0-9a-f]{32}", "".join(plans)))
+        assert any(name.startswith("slices-") for name in used)
+        assert not used & set(shared.names())
 
 
 def test_a_live_price_range_keeps_its_state_on_disk_and_sets_untimely_trades_aside(spark, tmp_path, output):

@@ -18,8 +18,8 @@ def fold_in_late_trades(history: DataFrame, output: str, grace_seconds: int = GR
     """Make the `closed_medians` below `output` count the trades that its stream has set aside so far.
 
     The stream has forgotten the other trades of those days, so they come from the `history` of valid
-    trades. Only days that gain a trade are rewritten. Only finished batches are read, so the stream may
-    run or resume meanwhile. Repeating a finished or a stopped correction gives the same table.
+    trades. Only days that gain a trade are rewritten. Only finished batches are read, so a stopped stream
+    can resume afterwards. Repeating a finished or a stopped correction gives the same table.
     """
     spark = history.sparkSession
     medians, late, progress = closed_medians(spark, output), late_trades(spark, output), progress_folder(spark, output)
