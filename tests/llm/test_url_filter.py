@@ -1,3 +1,5 @@
+"""All hosts and links here are made up for the tests."""
+
 import random
 
 import numpy as np

@@ -109,8 +109,10 @@ class _Reader:
         self._after_break = self._after_break and text.isspace()
 
     def tag(self, name: str, closes: bool, attributes: str) -> None:
-        if name in INLINE_TAGS:
-            self._in_link = not closes and "href" in attributes.lower() if name == "a" else self._in_link
+        if name == "a":
+            self._in_link = not closes and "href" in attributes.lower()
+        elif name in INLINE_TAGS:
+            return
         elif name == "br" and not self._after_break:
             self._pieces.append(" ")
             self._after_break = True
@@ -124,7 +126,8 @@ class _Reader:
         elif not closes and not attributes.endswith("/"):
             self.end_block()
             innermost = self._open[-1].tag
-            if innermost in PARAGRAPH_TAGS or innermost == name in ITEM_TAGS or len(self._open) > MAX_DEPTH:
+            is_next_item = name in ITEM_TAGS and innermost == name
+            if innermost in PARAGRAPH_TAGS or is_next_item or len(self._open) > MAX_DEPTH:
                 self._close()
             self._open.append(_child(self._open[-1], name, attributes))
             self._open_tags[name] += 1
