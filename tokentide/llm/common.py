@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tokentide.operators.skew import materialize
+
 # Texts become Python objects this many at a time, so a task holds little more than its Arrow batch.
 TEXTS_AT_ONCE = 256
 
@@ -54,7 +56,9 @@ def document_key() -> Column:
 
 def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """`docs`, with all its columns, without the documents that the verdicts in `rejected` name."""
-    return _keyed(docs).join(_keys(rejected).distinct(), "key", "left_anti").select("row.*")
+    # Once the keys are stored Spark knows their size, and moves no text if it can broadcast them.
+    keys = materialize(_keys(rejected).distinct(), "rejected")
+    return _keyed(docs).join(keys, "key", "left_anti").select("row.*")
 
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -63,7 +67,9 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(document_key(), F.struct("*").alias("row"))
+    # Left to the join, this cast would hide the partitioning by key, and the rows would be shuffled again.
+    (key,) = docs.select(document_key()).schema.toNullable()
+    return docs.select(document_key().cast(key.dataType), F.struct("*").alias("row"))
 
 
 def _keys(verdicts: DataFrame) -> DataFrame:
