@@ -41,7 +41,7 @@ def test_each_reply_is_an_example_with_all_earlier_turns(spark):
     second = first + "<s>user<|sep|>a\\\\b</s><s>assistant<|sep|>bye</s>"
     found = [(*row[:5], row[4][row[5] : row[6]]) for row in rows_of(examples)]
     assert found == [(1, 0, 2, 0, first, "é[\\INST]"), (1, 1, 2, 0, second, "bye")]
-    assert plan_of(examples.select("*")).count("Exchange") == 1
+    assert plan_of(audit_examples(examples)).count("Exchange") == 1
 
 
 @pytest.mark.parametrize(

@@ -82,7 +82,7 @@ def expand_examples(
     no rows; other columns are ignored.
     """
     rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         F.isnull("turn").alias("no_turn"),
         "turn",
         or_empty("role").alias("role"),
@@ -93,20 +93,21 @@ def expand_examples(
     replies = F.count_if(is_reply).alias("replies")
 
     def whole(short: DataFrame) -> DataFrame:
-        parts = short.repartition("conversation").groupBy("conversation").agg(gathered, replies)
+        parts = short.repartition("conv_id").groupBy("conv_id").agg(gathered, replies)
         answered = F.element_at("turns", -1)["role"] == template.trained_role
         tally = {"part": F.lit(0), "before": F.lit(0).cast("long"), "total": F.col("replies"), "answered": answered}
         return parts.withColumns(tally)
 
     def in_parts(long: DataFrame) -> DataFrame:
         keys = ["conversation", "piece"]
-        pieces = sorted_slices(long, ["conversation", *TURN_ORDER])
-        pieces = pieces.withColumn("piece", F.expr(f"{POSITION} div {turns_per_part}"))
+        # Within a struct, a null id joins with itself.
+        piece = {"conversation": F.struct("conv_id"), "piece": F.expr(f"{POSITION} div {turns_per_part}")}
+        pieces = sorted_slices(long, ["conv_id", *TURN_ORDER]).withColumns(piece)
         tallies = _tally(pieces.groupBy(*keys).agg(replies, F.max_by(is_reply, POSITION).alias("answered")))
         parts = pieces.repartition(busy_tasks(pieces), *keys).groupBy(*keys).agg(gathered)
-        return parts.join(tallies, keys).drop("piece")
+        return parts.join(tallies, keys).select("*", "conversation.conv_id").drop(*keys)
 
-    parts = by_group_size(rows, ["conversation"], whole, in_parts, limit=turns_per_part)
+    parts = by_group_size(rows, ["conv_id"], whole, in_parts, limit=turns_per_part)
     return _examples(parts, template, keep_unanswered)
 
 
@@ -138,7 +139,7 @@ def _examples(parts: DataFrame, template: Template, keep_unanswered: bool) -> Da
         "tail": F.length(reply),
     })
     return examples.select(
-        "conversation.conv_id",
+        "conv_id",
         "example",
         "n_examples",
         "part",
