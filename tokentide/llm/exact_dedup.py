@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 from tokentide.llm.common import document_key, or_empty, utf8
 
 # A task merges copies among this many bytes of distinct texts at a time, counting so much for each member.
-LOCAL_BYTES = 32 * 2**20
+LOCAL_BYTES = 8 * 2**20
 MEMBER_BYTES = 512
 
 
