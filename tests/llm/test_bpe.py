@@ -1,7 +1,10 @@
+import sys
 from base64 import b64decode
 from pathlib import Path
 
+import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,6 +57,15 @@ def test_ties_and_tokens_that_no_merge_reaches_follow_tiktoken(tokens, text):
     assert Vocabulary.of(ranks).encoder()(text.encode()).tolist() == encoding_of(ranks).encode_ordinary(text)
 
 
+@pytest.mark.parametrize("before", ["a", "1"])
+def test_every_character_is_split_from_its_neighbour_as_by_tiktoken(before):
+    # These merges happen only where the two characters are in one pre-token.
+    ranks = BYTES | {before.encode() + bytes([byte]): 256 + byte for byte in range(256)}
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    text = "".join(f"{before}{character}\n" for character in regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", everything))
+    assert np.array_equal(Vocabulary.of(ranks).encoder()(text.encode()), encoding_of(ranks).encode_ordinary(text))
+
+
 def test_bytes_that_are_no_utf8_survive(vocabulary):
     assert vocabulary.decoder()(vocabulary.encoder()(b"ok \xff\xc3 then")) == b"ok \xff\xc3 then"
 

@@ -5,6 +5,7 @@ merged pair by pair, with a heap over a linked list of their bytes, which takes
 long one is. The vocabulary is read once, by the caller, and travels with the tasks.
 """
 
+import re
 from array import array
 from base64 import b64decode
 from collections.abc import Callable, Iterator, Mapping
@@ -25,9 +26,34 @@ from tokentide.llm.perfect_hash import PerfectHash
 # Contractions, then runs of letters, digits or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode has gained since version 16. To tiktoken they are signs like any other.
+RECENT_CHARACTERS = (
+    r"՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝꟢꟱"
+    r"꭬-꭭\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE"
+    r"\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F"
+    r"\U00012550-\U00012686\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF"
+    r"\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2"
+    r"\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96"
+    r"\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED"
+    r"\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
+
+# One wide range rules most characters out before the long list is tried.
+RECENT_CHARACTER = re.compile(rf"[՘-\U0010FFFF](?<=[{RECENT_CHARACTERS}])")
+
 NO_TOKEN = -1
 
 
+def pre_tokens(text: bytes, pattern: regex.Pattern) -> list[str]:
+    """The matches of `pattern` under Unicode 16. Bytes that are no UTF-8 are carried along as signs."""
+    characters = text.decode(errors="surrogateescape")
+    masked, n_recent = RECENT_CHARACTER.subn("\N{REPLACEMENT CHARACTER}", characters)
+    if not n_recent:
+        return pattern.findall(characters)
+    return [characters[match.start() : match.end()] for match in pattern.finditer(masked)]
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """`tokens` by id, which is also the rank of the merge that makes them, and the tables to find them by.
@@ -82,7 +108,7 @@ class Vocabulary:
         return [token for token in ids if token != NO_TOKEN]
 
     def encoder(self) -> Callable[[bytes], np.ndarray]:
-        split = regex.compile(self.pattern).findall
+        pattern = regex.compile(self.pattern)
         byte_ids = [self.whole.get(bytes([byte])) for byte in range(256)]
 
         def packed_ids(pre_token: str) -> bytes:
@@ -91,7 +117,7 @@ class Vocabulary:
             return array("i", self.merge([byte_ids[byte] for byte in piece]) if token is None else [token]).tobytes()
 
         known = WordMemo(packed_ids).__getitem__
-        return lambda text: np.frombuffer(b"".join(map(known, split(text.decode(errors="surrogateescape")))), np.int32)
+        return lambda text: np.frombuffer(b"".join(map(known, pre_tokens(text, pattern))), np.int32)
 
     def decoder(self) -> Callable[[np.ndarray], bytes]:
         tokens = pa.array(self.tokens, pa.binary())
