@@ -45,13 +45,13 @@ RECENT_CHARACTER = re.compile(rf"[՘-\U0010FFFF](?<=[{RECENT_CHARACTERS}])")
 NO_TOKEN = -1
 
 
-def pre_tokens(text: bytes, pattern: regex.Pattern) -> list[str]:
+def pre_tokens(text: bytes, pattern: str) -> list[str]:
     """The matches of `pattern` under Unicode 16. Bytes that are no UTF-8 are carried along as signs."""
     characters = text.decode(errors="surrogateescape")
     masked, n_recent = RECENT_CHARACTER.subn("\N{REPLACEMENT CHARACTER}", characters)
     if not n_recent:
-        return pattern.findall(characters)
-    return [characters[match.start() : match.end()] for match in pattern.finditer(masked)]
+        return regex.findall(pattern, characters)
+    return [characters[match.start() : match.end()] for match in regex.finditer(pattern, masked)]
 
 
 @dataclass(frozen=True)
@@ -108,7 +108,6 @@ class Vocabulary:
         return [token for token in ids if token != NO_TOKEN]
 
     def encoder(self) -> Callable[[bytes], np.ndarray]:
-        pattern = regex.compile(self.pattern)
         byte_ids = [self.whole.get(bytes([byte])) for byte in range(256)]
 
         def packed_ids(pre_token: str) -> bytes:
@@ -117,7 +116,7 @@ class Vocabulary:
             return array("i", self.merge([byte_ids[byte] for byte in piece]) if token is None else [token]).tobytes()
 
         known = WordMemo(packed_ids).__getitem__
-        return lambda text: np.frombuffer(b"".join(map(known, pre_tokens(text, pattern))), np.int32)
+        return lambda text: np.frombuffer(b"".join(map(known, pre_tokens(text, self.pattern))), np.int32)
 
     def decoder(self) -> Callable[[np.ndarray], bytes]:
         tokens = pa.array(self.tokens, pa.binary())
