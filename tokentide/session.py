@@ -104,9 +104,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent Spark actions at once, so that the tail of one leaves no executors idle."""
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of independent Spark actions, run at once so that the tail of one leaves no executors idle."""
     with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
-        for outcome in started:
-            outcome.result()
+        return [outcome.result() for outcome in started]
