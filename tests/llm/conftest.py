@@ -7,17 +7,24 @@ from tests.llm.corpus import plan_of
 
 
 @pytest.fixture
-def assert_plain_sql(monkeypatch):
-    """Check that a result, and every table stored on the way to it, needs no Python, cross join or lone task."""
+def stored_plans(monkeypatch):
+    """The plans of the tables that are stored during the test, in order."""
     plans, write = [], DataFrameWriter.parquet
 
     def note_and_write(writer, *arguments):
         plans.append(plan_of(writer._df))
         write(writer, *arguments)
 
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+@pytest.fixture
+def assert_plain_sql(stored_plans):
+    """Check that a result, and every table stored on the way to it, needs no Python, cross join or lone task."""
+
     def check(result):
-        steps = "\n".join([*plans, plan_of(result)])
+        steps = "\n".join([*stored_plans, plan_of(result)])
         assert re.findall("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop|SinglePartition", steps) == []
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     return check

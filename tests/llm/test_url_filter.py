@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import with_clashes
-from tests.support import assert_same_rows, rows_of, tiny_groups
+from tests.support import assert_same_rows, rows_of, settings, tiny_groups
 from tokentide.llm.queries import URL_RULES
 from tokentide.llm.url_filter import Rule, host_links, judge_urls, personalized_pagerank
 from tokentide.session import few_rows
@@ -74,6 +74,16 @@ def test_scores_solve_the_pagerank_equations(spark):
     assert [score for _, score in rows_of(scores)] == pytest.approx(expected, abs=2e-4)
 
 
+def test_a_wave_neither_shuffles_nor_sorts_the_edges(spark, stored_plans):
+    edges = few_rows(spark, [(0, target) for target in range(1, 41)], "source bigint, target bigint")
+    with tiny_groups(spark), settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scores = personalized_pagerank(edges, few_rows(spark, [(0, 3.0)], "host bigint, weight double"), 0.5, 1e-3)
+    assert [score for _, score in rows_of(scores)] == pytest.approx([2] + [1 / 40] * 40)
+    before_edges, scan, _ = stored_plans[-1].partition("InMemoryTableScan")
+    steps_on_edges = before_edges.rpartition("FileScan")[2]
+    assert scan and "Exchange" not in steps_on_edges and "Sort" not in steps_on_edges
+
+
 def test_distrust_flows_against_links_and_trust_along_them(spark, assert_plain_sql):
     rows = [
         (1, "http://bad.net/", linking_to("victim.net")),

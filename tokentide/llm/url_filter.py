@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokentide.llm.common import ascii_lower, or_empty
-from tokentide.operators.skew import find_large_groups, lookup_join, materialize, spread_join
+from tokentide.operators.skew import lookup_join, materialize
+from tokentide.session import busy_tasks, cached, max_group_rows, side_by_side
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -22,6 +23,9 @@ LINKED_HOST = (
     r"""|a(?=\s)[^<>]*?\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s>]+))"""
 )
 
+# A host with more edges than a task may hold has them cut into pieces.
+PIECE = ["source", "piece"]
+
 
 class Rule(NamedTuple):
     """A `verdict`, "allow" or "block", on the URLs of a host and its subdomains whose path starts with `path`."""
@@ -61,21 +65,31 @@ def personalized_pagerank(edges: DataFrame, seeds: DataFrame, damping: float, to
 
     Weight spreads in waves, each a stored table, until less than the share `tolerance` of it still
     moves. Rescaling at the end is the same as sending what reaches a dead end back to the seeds.
+    The edges are partitioned and sorted once and stay in place; only weights travel in a wave.
     """
-    crowded = find_large_groups(edges, ["source"])
-    degrees = edges.groupBy("source").agg(F.count("*").alias("degree"))
-    shares = materialize(spread_join(edges, degrees, ["source"], crowded), "shares")
     received = wave = materialize(seeds.where("weight > 0").selectExpr("host AS source", "weight"), "wave")
     seeded = moving = total = _weight_of(wave)
-    while moving > tolerance * seeded:
-        sent = spread_join(shares, wave, ["source"], crowded).groupBy(F.col("target").alias("source"))
-        wave = materialize(sent.agg((damping * F.sum(F.expr("weight / degree"))).alias("weight")), "wave")
-        received, moving = received.union(wave), _weight_of(wave)
-        total += moving
+    placed, hubs = _place_edges(edges)
+    with cached(placed):
+        while moving > tolerance * seeded:
+            sent = wave.join(hubs, "source", "left").fillna(0, "piece").join(placed, PIECE)
+            arrived = sent.groupBy("target").agg((damping * F.sum(F.expr("weight / degree"))).alias("weight"))
+            wave = materialize(arrived.withColumnRenamed("target", "source"), "wave")
+            received, moving = received.union(wave), _weight_of(wave)
+            total += moving
     scale = seeded / total if total else 1.0
     return received.groupBy(F.col("source").alias("host")).agg((scale * F.sum("weight")).alias("score"))
 
 
+def _place_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges with their source's `degree`, partitioned by `PIECE`, and the pieces of the hubs that have several."""
+    degrees = edges.groupBy("source").agg(F.count("*").alias("degree"))
+    pieces = F.ceil(F.col("degree") / max_group_rows(edges.sparkSession))
+    hubs = degrees.where(pieces > 1).select("source", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
+    cut = lookup_join(edges, degrees, ["source"]).withColumn("piece", F.pmod(F.xxhash64("target"), pieces))
+    return cut.repartition(busy_tasks(edges), *PIECE).sortWithinPartitions(*PIECE), materialize(hubs, "hubs")
+
+
 def _weight_of(wave: DataFrame) -> float:
     return wave.agg(F.sum("weight")).first()[0] or 0.0
 
@@ -86,8 +100,11 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, t
         raise ValueError("Damping must lie between 0 and 1, and the tolerance above 0.")
     edges, seeds = materialize(edges, "links"), materialize(seeds, "seeds")
     backwards = edges.selectExpr("target AS source", "source AS target")
-    trust = personalized_pagerank(edges, seeds.selectExpr("host", "trust AS weight"), damping, tolerance)
-    distrust = personalized_pagerank(backwards, seeds.selectExpr("host", "distrust AS weight"), damping, tolerance)
+    trust, distrust = side_by_side(
+        edges.sparkSession,
+        lambda: personalized_pagerank(edges, seeds.selectExpr("host", "trust AS weight"), damping, tolerance),
+        lambda: personalized_pagerank(backwards, seeds.selectExpr("host", "distrust AS weight"), damping, tolerance),
+    )
     both = trust.toDF("host", "trust").join(distrust.toDF("host", "distrust"), "host", "full")
     return materialize(both.fillna(0.0), "reputation")
 
