@@ -146,11 +146,5 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return spread_join(facts, lookup, keys, find_large_groups(facts if sized_by is None else sized_by, keys), how)
-
-
-def spread_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], crowded: LargeGroups | None, how: str = "inner"
-) -> DataFrame:
-    """Like `lookup_join`, for facts whose `crowded` keys are known already."""
+    crowded = find_large_groups(facts if sized_by is None else sized_by, keys)
     return crowded.salted_join(facts, lookup, how) if crowded else facts.join(lookup, list(keys), how)
