@@ -1,8 +1,18 @@
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import plan_of
 from tests.support import rows_of, settings
-from tokentide.llm.common import bounded_sample, drop_documents, keep_documents, read_corpus_table, seeded_draw
+from tokentide.llm.common import (
+    BATCH_BYTES,
+    BATCH_BYTES_SETTING,
+    bounded_sample,
+    drop_documents,
+    keep_documents,
+    prefer_small_batches,
+    read_corpus_table,
+    seeded_draw,
+)
 from tokentide.session import few_rows
 
 
@@ -22,3 +32,18 @@ def test_a_bounded_sample_is_the_lowest_draws_however_the_rows_lie(spark):
     expected = rows_of(spark.range(5000).orderBy(seeded_draw(42, "id")).limit(20))
     assert rows_of(bounded_sample(spark.range(5000).repartition(7), 20, "id")) == expected
     assert bounded_sample(spark.range(5), 20, "id").count() == 5
+
+
+def test_texts_reach_python_whole_and_in_small_batches_unless_the_session_has_a_size(spark):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [sum(map(len, batch["text"].to_pylist()))]}) for batch in batches)
+
+    def batch_sizes(n_texts: int, length: int) -> list[tuple]:
+        prefer_small_batches(spark)
+        texts = spark.range(n_texts, numPartitions=1).selectExpr(f"repeat(string(id), {length}) AS text")
+        return rows_of(texts.mapInArrow(sizes, "bytes bigint"))
+
+    assert batch_sizes(6, BATCH_BYTES // 2) == [(BATCH_BYTES,)] * 3
+    assert batch_sizes(2, 3 * BATCH_BYTES) == [(3 * BATCH_BYTES,)] * 2
+    with settings(spark, {BATCH_BYTES_SETTING: "64m"}):
+        assert batch_sizes(6, BATCH_BYTES // 2) == [(3 * BATCH_BYTES,)]

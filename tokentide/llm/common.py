@@ -21,6 +21,9 @@ from tokentide.operators.skew import materialize
 # Texts become Python objects this many at a time, so a task holds little more than its Arrow batch.
 TEXTS_AT_ONCE = 256
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -88,8 +91,18 @@ def bounded_sample(rows: DataFrame, size: int, *columns: str, seed: int = 42) ->
     return rows.where(draw < generous_share).orderBy(draw).limit(size)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Make the session send rows to Python in batches of `BATCH_BYTES`, unless it has been given a size.
+
+    A task holds several copies of its batch outside the heap, and Spark's own limit lets one grow to 64 MiB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def map_texts(prepare: Callable[[], Callable[[bytes], object]], text: Column | str, returns: str) -> Column:
     """Apply a function to each whole text's UTF-8 bytes; null is empty. `prepare` makes it, once for each task."""
+    prefer_small_batches(SparkSession.active())
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 

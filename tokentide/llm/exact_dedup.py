@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from tokentide.llm.common import document_key, or_empty, utf8
+from tokentide.llm.common import document_key, or_empty, prefer_small_batches, utf8
 
 # A task merges copies among this many bytes of distinct texts at a time, counting so much for each member.
 LOCAL_BYTES = 8 * 2**20
@@ -84,6 +84,7 @@ def _combine_locally(docs: DataFrame, normalize: Callable[[bytes], bytes], diges
         if groups:
             yield as_batch(groups)
 
+    prefer_small_batches(docs.sparkSession)
     return rows.mapInArrow(combine, schema)
 
 
