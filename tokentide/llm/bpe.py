@@ -50,7 +50,8 @@ def pre_tokens(text: bytes, pattern: str) -> list[str]:
     characters = text.decode(errors="surrogateescape")
     masked, n_recent = RECENT_CHARACTER.subn("\N{REPLACEMENT CHARACTER}", characters)
     if not n_recent:
-        return regex.findall(pattern, characters)
+        # Releasing the interpreter's lock for every match would cost a third of the time.
+        return regex.findall(pattern, characters, concurrent=False)
     return [characters[match.start() : match.end()] for match in regex.finditer(pattern, masked)]
 
 
