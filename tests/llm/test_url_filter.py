@@ -100,5 +100,17 @@ def test_distrust_flows_against_links_and_trust_along_them(spark, assert_plain_s
     assert verdicts.where("page_id = 6").first().distrust == pytest.approx(0.85 / (1 + 0.85 + 0.85**2))
 
 
+@pytest.mark.parametrize("threshold", [0.2, 0.0])
+def test_unrelated_blocked_hosts_leave_a_chain_blocked(spark, threshold):
+    rows = [(1, "http://fan.net/", linking_to("bad.net")), (2, "http://fan-of-fan.net/", linking_to("fan.net"))]
+    # The block list is made up for the test.
+    hosts = ["bad.net", *[f"unrelated-{number}.net" for number in range(5000)]]
+    listed = few_rows(spark, [(host, 0.0, 1.0) for host in hosts], "host string, trust double, distrust double")
+    verdicts = judge_urls(pages(spark, rows), [], listed, threshold).orderBy("page_id").collect()
+    assert [row.verdict for row in verdicts] == ["block", "block"]
+    scale = len(hosts) / (len(hosts) + 0.85 + 0.85**2)
+    assert [row.distrust for row in verdicts] == pytest.approx([0.85 * scale, 0.85**2 * scale])
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(pages(spark, []), []).collect() == []

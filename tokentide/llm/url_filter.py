@@ -63,15 +63,16 @@ def host_links(pages: DataFrame) -> DataFrame:
 def personalized_pagerank(edges: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """The `score` of each `host` that `edges` reach from `seeds` (`host`, `weight`), summing to the seeds' weight.
 
-    Weight spreads in waves, each a stored table, until less than the share `tolerance` of it still
-    moves. Rescaling at the end is the same as sending what reaches a dead end back to the seeds.
+    Weight spreads in waves, each a stored table, until all further waves together could carry no more
+    than `tolerance`. No score is then off by more than that, however many seeds there are.
+    Rescaling at the end is the same as sending what reaches a dead end back to the seeds.
     The edges are partitioned and sorted once and stay in place; only weights travel in a wave.
     """
     received = wave = materialize(seeds.where("weight > 0").selectExpr("host AS source", "weight"), "wave")
     seeded = moving = total = _weight_of(wave)
     placed, hubs = _place_edges(edges)
     with cached(placed):
-        while moving > tolerance * seeded:
+        while moving * damping / (1 - damping) > tolerance:
             sent = wave.join(hubs, "source", "left").fillna(0, "piece").join(placed, PIECE)
             arrived = sent.groupBy("target").agg((damping * F.sum(F.expr("weight / degree"))).alias("weight"))
             wave = materialize(arrived.withColumnRenamed("target", "source"), "wave")
@@ -132,6 +133,7 @@ def judge_urls(
 
     The longest rule that fits decides, and among equally long ones a block. Any other URL is blocked
     if its host's distrust exceeds its trust by over `threshold`; a lone seed of weight 1 scores 1.
+    Scores are right to within the share `tolerance` of the threshold, or of 1 if the threshold is 0.
     Hosts are seeded with the shares of their pages that the rules allow and block. `rules` become one
     expression, so long lists of hosts belong in `seeds` (`host`, `trust`, `distrust`), which add to those.
 
@@ -146,7 +148,7 @@ def judge_urls(
     )
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select(ascii_lower("host"), "trust", "distrust"))
-    reputation = host_reputation(host_links(pages), all_seeds, damping, tolerance)
+    reputation = host_reputation(host_links(pages), all_seeds, damping, tolerance * (abs(threshold) or 1.0))
     by_links = F.when(F.col("distrust") - F.col("trust") > threshold, "block").otherwise("allow")
     return lookup_join(ruled, reputation, ["host"], "left").fillna(0.0, ["trust", "distrust"]).select(
         *urls.columns,
