@@ -1,14 +1,14 @@
 """What a document's own text says about its faults: one logistic regression for each labelled fault.
 
 A text is described by its shape, which shows junk in any language, and by the words and word
-beginnings that go with a fault far more often than chance explains. Spark describes the labelled
-sample and picks those terms; only that narrow description is fitted in the caller's process.
+beginnings that go with a fault far more often than chance explains, or never occur without it. Spark
+describes the labelled sample and picks those terms; only that narrow description is fitted in the caller's process.
 """
 
 import math
 import string
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from operator import eq
 
 import numpy as np
@@ -57,16 +57,22 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Regression:
-    """A shape outside the `shape_range` of the training texts weighs like its edge, since nothing is known beyond."""
+    """A shape outside the `shape_range` of the training texts weighs like its edge, since nothing is known beyond.
+
+    Of its rare terms only a text's weightiest counts, since a long text holds many by chance.
+    """
 
     bias: float
     shape_weights: np.ndarray
     term_weights: dict[str, float]
     shape_range: tuple = (-math.inf, math.inf)
+    rare_weights: dict[str, float] = field(default_factory=dict)
 
     def probability(self, shape: list[float], terms: Counter[str]) -> float:
-        weights = self.term_weights
-        from_terms = math.fsum(weights[term] * math.sqrt(terms[term]) for term in weights.keys() & terms.keys())
+        def weighed(weights: dict[str, float]) -> list[float]:
+            return [weights[term] * math.sqrt(terms[term]) for term in weights.keys() & terms.keys()]
+
+        from_terms = math.fsum(weighed(self.term_weights)) + max(weighed(self.rare_weights), default=0.0)
         return float(_sigmoid(self.bias + self.shape_weights @ np.clip(shape, *self.shape_range) + from_terms))
 
 
@@ -87,12 +93,15 @@ class Classifier:
         return map_texts(lambda: judge, text, "map<string, double>")
 
 
-def train_classifier(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, max_terms: int = 1000) -> Classifier:
+def train_classifier(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> Classifier:
     """Fit on a seeded sample of at most `max_labels` rows of `labels`: a `doc_id` and a boolean column per fault.
 
     Copies of a text count once, as faulty if any is labelled so. Null labels and texts teach nothing.
     Each fault is learned from the documents free of those before it, so the probabilities of having none
     multiply. A fault is left out unless these hold documents both with and without it.
+
+    Every term seen only in faulty texts is weighed, however rare, and the number of terms has no limit. One that
+    other texts hold too must go with the fault beyond luck, so few labels may miss a word with harmless uses.
     """
     names = [name for name in labels.columns if name != "doc_id"]
     sample = bounded_sample(labels, max_labels, "doc_id").select("doc_id", F.struct(*names).alias("faults"))
@@ -100,22 +109,26 @@ def train_classifier(docs: DataFrame, labels: DataFrame, max_labels: int = 20_00
     worst = F.struct(*[F.max(F.col("faults")[name]).alias(name) for name in names])
     described = map_texts(lambda: describe, "text", "struct<shape: array<double>, terms: map<string, int>>")
     examples = labelled.groupBy("text").agg(worst.alias("faults")).select("faults", described.alias("described"))
-    examples = materialize(examples.select("faults", "described.*"), "examples")
+    examples = examples.select(F.monotonically_increasing_id().alias("id"), "faults", "described.*")
+    examples = materialize(examples, "examples")
     faults, sound_share = {}, 1.0
     for name in names:
-        known = examples.select(F.col("faults")[name].alias("is_faulty"), "shape", "terms").dropna(subset="is_faulty")
+        known = examples.withColumn("is_faulty", F.col("faults")[name]).dropna(subset="is_faulty")
         total, faulty = known.agg(F.count("*"), F.count_if("is_faulty")).first()
         if 0 < faulty < total:
-            terms = _telling_terms(known, total, faulty, max_terms)
-            narrow = known.withColumn("terms", _among("terms", terms))
-            faults[name] = _fit(narrow.toArrow(), terms)
+            present = known.select("id", F.explode("terms").alias("term", "count"))
+            present = present.join(F.broadcast(_suspect_terms(known, total, faulty)), "term")
+            faults[name] = _fit(known.select("id", "is_faulty", "shape").toArrow(), present.toArrow())
             sound_share *= 1 - faulty / total
             examples = examples.where(~F.col("faults")[name].eqNullSafe(True))
     return Classifier(faults, sound_share)
 
 
-def _telling_terms(examples: DataFrame, total: int, faulty: int, max_terms: int) -> list[str]:
-    """The terms that go with the fault, by a likelihood ratio that none of so many terms would reach by luck."""
+def _suspect_terms(examples: DataFrame, total: int, faulty: int) -> DataFrame:
+    """Each `term` that `is_telling` or occurs only with the fault.
+
+    A telling term's likelihood ratio exceeds 1 + the number of terms in all faulty texts, which luck would not reach.
+    """
     counts = examples.select("is_faulty", F.explode(F.map_keys("terms")).alias("term")).groupBy("term")
     counts = counts.agg(F.count_if("is_faulty").alias("faulty"), F.count("*").alias("seen"))
     with_fault, seen, rate = F.col("faulty"), F.col("seen"), faulty / total
@@ -125,37 +138,53 @@ def _telling_terms(examples: DataFrame, total: int, faulty: int, max_terms: int)
 
     log_ratio = surprise(with_fault, seen * rate) + surprise(seen - with_fault, seen * (1 - rate))
     chances = examples.where("is_faulty").agg(F.sum(F.size("terms"))).first()[0]
-    telling = counts.where((with_fault > seen * rate) & (log_ratio > math.log(1 + chances)))
-    return [row.term for row in telling.orderBy(log_ratio.desc(), "term").take(max_terms)]
-
+    is_telling = (with_fault > seen * rate) & (log_ratio > math.log(1 + chances))
+    return counts.where(is_telling | (with_fault == seen)).select("term", is_telling.alias("is_telling"))
 
-def _among(counts: str, terms: list[str]) -> Column:
-    return F.map_entries(F.map_filter(counts, lambda term, _: term.isin(terms)))
 
+def _fit(examples: pa.Table, present: pa.Table) -> Regression:
+    """Maximise the penalised likelihood, given the terms `present` in each example. They only count towards the fault.
 
-def _fit(examples: pa.Table, terms: list[str]) -> Regression:
-    """Maximise the penalised likelihood. A term may only count towards the fault."""
+    Shapes and telling terms are fitted first, and the rare terms then to what those leave unexplained.
+    Fitted together, the many rare terms would learn single texts by heart and take weight from the telling ones.
+    Of a text's rare terms, those answer for it that would explain the most over all texts.
+    """
     labels = examples["is_faulty"].to_numpy().astype(float)
     shapes = pc.list_flatten(examples["shape"]).to_numpy().reshape(len(labels), -1)
     center, spread = shapes.mean(axis=0), shapes.std(axis=0) + 0.01
     dense = np.column_stack([np.ones(len(labels)), (shapes - center) / spread])
-    present = examples["terms"].combine_chunks()
-    row = pc.list_parent_indices(present).to_numpy()
-    term, count = present.flatten().flatten()
-    column = dense.shape[1] + pc.index_in(term, pa.array(terms, pa.string())).to_numpy()
-    value = np.sqrt(count.to_numpy())
+    terms = sorted(pc.unique(present["term"]).to_pylist())
+    row = pc.index_in(present["id"], examples["id"]).to_numpy()
+    column = dense.shape[1] + pc.index_in(present["term"], pa.array(terms, pa.string())).to_numpy()
+    value = np.sqrt(present["count"].to_numpy())
     penalty = np.array([0.0] + [SHAPE_PENALTY] * len(center) + [TERM_PENALTY] * len(terms))
     lowest = np.array([-np.inf] * dense.shape[1] + [0.0] * len(terms))
-    state = Adam.start(np.zeros(len(penalty)))
-    for step in range(STEPS):
-        weights = state.weights
+    is_rare = np.zeros(len(penalty), bool)
+    is_rare[column] = ~present["is_telling"].to_numpy()
+
+    def errors_of(weights: np.ndarray, value: np.ndarray) -> np.ndarray:
         log_odds = dense @ weights[: dense.shape[1]] + np.bincount(row, value * weights[column], len(labels))
-        errors = _sigmoid(log_odds) - labels
-        gradient = np.bincount(column, value * errors[row], len(weights)) + penalty * weights
-        gradient[: dense.shape[1]] += errors @ dense
-        state = state.step(gradient / len(labels), LEARNING_RATE * (1 - step / STEPS))
-        np.maximum(state.weights, lowest, out=state.weights)
-    bias, shape_weights, term_weights = np.split(state.weights, [1, dense.shape[1]])
+        return _sigmoid(log_odds) - labels
+
+    def improved(weights: np.ndarray, is_free: np.ndarray, value: np.ndarray) -> np.ndarray:
+        state = Adam.start(weights)
+        for step in range(STEPS):
+            errors = errors_of(state.weights, value)
+            gradient = np.bincount(column, value * errors[row], len(weights)) + penalty * state.weights
+            gradient[: dense.shape[1]] += errors @ dense
+            state = state.step(is_free * gradient / len(labels), LEARNING_RATE * (1 - step / STEPS))
+            np.maximum(state.weights, lowest, out=state.weights)
+        return state.weights
+
+    weights = improved(np.zeros(len(penalty)), ~is_rare, value)
+    explains = is_rare * np.bincount(column, -value * errors_of(weights, value)[row], len(weights))
+    most = np.zeros(len(labels))
+    np.maximum.at(most, row, explains[column])
+    weights = improved(weights, is_rare, value * (~is_rare[column] | np.isclose(explains[column], most[row], atol=0)))
+    bias, shape_weights, term_weights = np.split(weights, [1, dense.shape[1]])
     shape_weights = shape_weights / spread
-    by_term, seen = dict(zip(terms, term_weights.tolist(), strict=True)), (shapes.min(axis=0), shapes.max(axis=0))
-    return Regression(bias.item() - shape_weights @ center, shape_weights, by_term, seen)
+    by_term = list(zip(terms, term_weights.tolist(), is_rare[dense.shape[1] :], strict=True))
+    of_telling = {term: weight for term, weight, rare in by_term if not rare}
+    of_rare = {term: weight for term, weight, rare in by_term if rare and weight}
+    seen = shapes.min(axis=0), shapes.max(axis=0)
+    return Regression(bias.item() - shape_weights @ center, shape_weights, of_telling, seen, of_rare)
