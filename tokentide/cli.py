@@ -28,6 +28,7 @@ OPTION_KINDS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     list[str] | None: {"nargs": "+"},
     tuple[str, ...]: {"type": lambda names: tuple(names.split(",")), "metavar": "NAME,NAME"},
+    tuple[float, ...]: {"type": lambda numbers: tuple(map(float, numbers.split(","))), "metavar": "N,N"},
     dict[str, str] | None: {"type": json.loads, "metavar": "JSON"},
 }
 

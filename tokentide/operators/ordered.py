@@ -6,7 +6,7 @@ slices instead, and one summary row per slice carries what came before or comes
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tokentide.operators.skew import POSITION, SLICE, by_group_size, sorted_slices, spread_slices
@@ -32,12 +32,15 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _keep_one(rows, keys, order, F.min)
 
 
-def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, aggregate: Aggregate) -> DataFrame:
-    """Replace `value` by its sum, maximum or minimum over the group's distinct rows so far."""
+def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Aggregate) -> DataFrame:
+    """Replace the named columns by their sum, maximum or the like over the group's distinct rows so far."""
+
+    def over(window: WindowSpec) -> dict[str, Column]:
+        return {name: aggregate(name).over(window) for name, aggregate in aggregates.items()}
 
     def accumulate(part: DataFrame, within: Sequence[str], along: Sequence[str]) -> DataFrame:
         so_far = Window.partitionBy(*within).orderBy(*along).rowsBetween(Window.unboundedPreceding, 0)
-        return part.withColumn(value, aggregate(value).over(so_far))
+        return part.withColumns(over(so_far))
 
     def small(part: DataFrame) -> DataFrame:
         return accumulate(part.repartition(*keys).distinct(), keys, order)
@@ -45,8 +48,8 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: s
     def large(part: DataFrame) -> DataFrame:
         sliced = sorted_slices(part.distinct(), [*keys, *order])
         earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        totals = sliced.groupBy(*keys, SLICE).agg(aggregate(value).alias(value))
-        carried = totals.withColumn(value, aggregate(value).over(earlier))
+        totals = sliced.groupBy(*keys, SLICE).agg(*[total(name).alias(name) for name, total in aggregates.items()])
+        carried = totals.withColumns(over(earlier))
         # A carried row has no position, so it sorts first in its slice.
         seeded = spread_slices(sliced.unionByName(carried, allowMissingColumns=True), keys)
         summed = accumulate(seeded, [*keys, SLICE], [POSITION])
@@ -68,7 +71,7 @@ def as_of_join(
     timeline = events.withColumn("_is_event", F.lit(True)).unionByName(changes, allowMissingColumns=True)
     # The hash only spreads rows of one instant over slices; the maximum decides between updates.
     timeline = timeline.withColumn("_tie", F.hash(*timeline.columns))
-    matched = running(timeline, keys, [time, "_is_event", "_tie"], "_known", F.max)
+    matched = running(timeline, keys, [time, "_is_event", "_tie"], _known=F.max)
     return matched.where("_is_event").select(*events.columns, "_known.*")
 
 
