@@ -8,6 +8,7 @@ and toxic as 0 or 1), `benchmark` (item_id, text), `pages` (page_id, url, html)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokentide.llm.alignment import align_tokens, count_pairs, score_links
 from tokentide.llm.bpe import Vocabulary, encode_and_decode
 from tokentide.llm.chat import expand_examples
 from tokentide.llm.classifier import train_classifier
@@ -15,14 +16,18 @@ from tokentide.llm.common import read_corpus_table, read_faults, tokenizer_file,
 from tokentide.llm.decontamination import find_contamination
 from tokentide.llm.exact_dedup import exact_duplicates
 from tokentide.llm.extraction import extract_pages, label_by_markup, train_extractor
+from tokentide.llm.mixing import cycled_weights, plan_mixture, repeat_documents
+from tokentide.llm.prefix_trie import build_trie, trie_report
 from tokentide.llm.quality import judge_quality
 from tokentide.llm.sharding import assign_shards, write_shards
 from tokentide.llm.simhash import near_duplicates
 from tokentide.llm.token_counts import Unigrams, count_tokens
+from tokentide.llm.token_spans import TokenizerPair
 from tokentide.llm.url_filter import Rule, judge_urls
 
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 UNIGRAM_PIECES = "piece_bpe_32k.model"
+ALIGNED_A, ALIGNED_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 # The rules that suit the sample pages.
 URL_RULES = ("allow org/", "block example.org/es/", "block example.org/en/1", "allow com/fr/", "block com/de/")
@@ -121,3 +126,45 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, *, ranks: str = BPE_RANKS
         _list_digest(F.col("coded.ids").cast("array<string>")).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each sequence of turns that conversations open with: how many share it, and what sharing saves."""
+    return trie_report(build_trie(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def source_mixture(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    weights: tuple[float, ...] = (5, 2, 1),
+    share: float = 1.5,
+    max_copies: int = 2,
+    seed: int = 42,
+    output: str | None = None,
+) -> DataFrame:
+    """Decide how often to take each document so that the sources meet their weights, and write that to any `output`.
+
+    The sources, in order, take the `weights` in turn, and together a `share` of the corpus's words.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    plan = plan_mixture(docs, cycled_weights(docs, weights), share, max_copies, seed=seed)
+    if output is not None:
+        repeat_documents(docs, plan).write.parquet(output)
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def token_alignment(spark: SparkSession, data_dir: str, *, a: str = ALIGNED_A, b: str = ALIGNED_B) -> DataFrame:
+    """Align each document's tokens under two tokenizers, and tell how usual its links are in the corpus."""
+    tokenizers = TokenizerPair.read(tokenizer_file(a), tokenizer_file(b))
+    aligned = align_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizers, ["sizes", "groups", "pairs"])
+    digested = aligned.withColumn("groups_sha256", F.expr("if(n_a > 0, sha2(groups, 256), '')")).drop("groups")
+    sizes = ["n_a", "n_b", "n_groups", "n_links"]
+    return score_links(digested).select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def token_translations(spark: SparkSession, data_dir: str, *, a: str = ALIGNED_A, b: str = ALIGNED_B) -> DataFrame:
+    """Count the documents in which each id of one tokenizer overlaps each of another, and mark its best matches."""
+    tokenizers = TokenizerPair.read(tokenizer_file(a), tokenizer_file(b))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return count_pairs(align_tokens(docs, tokenizers, ["pairs"])).drop("pair")
