@@ -13,6 +13,7 @@ from tokentide.cli import named_queries
 from tokentide.operators.prices import daily_median
 from tokentide.operators.quantiles import slice_by_value
 from tokentide.operators.skew import SLICE, find_large_groups, lookup_join
+from tokentide.operators.tokens import token_median
 from tokentide.queries.common import TODAY, load_daily, load_trades
 from tokentide.session import scratch_folder, scratch_scope, side_by_side
 from tokentide.sources.files import Folder
@@ -21,7 +22,6 @@ from tokentide.sources.tables import Table
 # The most shuffles that a query may need while no group is too large for a task.
 SHUFFLES = {
     "daily_price_variability": 1,
-    "daily_activity": 1,
     "outlier_trades": 1,
     "history_to_date_median": 1,
     "trailing_trade_quartiles": 1,
@@ -38,6 +38,15 @@ SHUFFLES = {
     "period_medians": 2,
 }
 
+RANKING_QUERIES = [
+    "daily_median_table",
+    "contract_price_variability",
+    "contract_token_median",
+    "outlier_trades",
+    "period_medians",
+    "history_to_date_median",
+]
+
 
 def plan_of(rows, capsys) -> str:
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
@@ -50,7 +59,7 @@ def test_the_daily_median_reads_four_columns_and_filters_in_the_scan(spark, awkw
     assert "ReadSchema: struct<tx_id:string,contract_id:string,ts:timestamp,price:double>" in plan
     assert "LessThan(ts," in plan
     assert "GreaterThanOrEqual(price,0.0)" in plan
-    assert plan.count("Exchange") == 1
+    assert plan.count("Exchange") == plan.count("Sort ") == 1
 
 
 @pytest.mark.parametrize(("name", "shuffles"), SHUFFLES.items())
@@ -60,6 +69,27 @@ def test_plans_shuffle_little_and_never_pair_all_rows(spark, awkward, capsys, na
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoop", "SinglePartition", "BatchEvalPython"))
 
 
+def test_daily_activity_is_one_scan_and_one_action_however_crowded_its_days(spark, awkward):
+    with tiny_groups(spark), noted_actions(spark) as plans:
+        named_queries()["daily_activity"](spark, awkward).collect()
+    (plan,) = plans
+    assert (plan.count("token_trades.parquet"), plan.count("Exchange"), plan.count("collect_")) == (1, 2, 0)
+
+
+@pytest.mark.parametrize("name", RANKING_QUERIES)
+def test_no_price_statistic_gathers_a_group(spark, awkward, name):
+    with noted_actions(spark) as plans:
+        named_queries()[name](spark, awkward).collect()
+    assert not any(step in "".join(plans) for step in ("collect_", "percentile", "ObjectHashAggregate"))
+
+
+def test_tokens_of_one_price_are_ranked_as_one_row(spark):
+    tokens = spark.range(300_000).selectExpr("'A' AS contract_id", "string(id) AS token_id", "double(id % 2) AS price")
+    with tiny_groups(spark), noted_actions(spark) as plans:
+        assert rows_of(token_median(tokens)) == [("A", 300_000, 0.5)]
+    assert "/slices-" not in "".join(plans)
+
+
 def test_a_huge_group_in_a_tiny_file_is_sliced_by_default(spark, tmp_path, capsys):
     size, path = 260_001, tmp_path / "token_trades.parquet"
     columns = ["string(id) AS tx_id", "'A' AS contract_id", "timestamp_seconds(0) AS ts", "double(id % 3) AS price"]

@@ -26,12 +26,8 @@ def neighbour_ranks(count: str, fraction: float) -> tuple[str, str]:
     return f"floor(({count} - 1) * {fraction}D)", f"ceil(({count} - 1) * {fraction}D)"
 
 
-def quantile_of(by_rank: str, count: str, fraction: float) -> Column:
-    """The linearly interpolated quantile (type 7 of Hyndman and Fan, 1996); null without values.
-
-    `by_rank` is a sorted array, or a map that holds at least the quantile's `neighbour_ranks`.
-    """
-    low, high = (f"{by_rank}[{rank}]" for rank in neighbour_ranks(count, fraction))
+def interpolated(low: str, high: str, count: str, fraction: float) -> Column:
+    """The quantile between the values of its `neighbour_ranks` (type 7 of Hyndman and Fan, 1996); null without any."""
     share = f"(({count} - 1) * {fraction}D % 1)"
     return F.expr(f"""CASE WHEN {count} = 0 THEN NULL WHEN {low} = {high} THEN {low}
         ELSE {low} * (1 - {share}) + {high} * {share} END""")
@@ -39,7 +35,17 @@ def quantile_of(by_rank: str, count: str, fraction: float) -> Column:
 
 def sorted_quantile(values: str, fraction: float = 0.5) -> Column:
     """A quantile, by default the median, of a column of sorted arrays."""
-    return quantile_of(values, f"size({values})", fraction)
+    count = f"size({values})"
+    return interpolated(*(f"{values}[{rank}]" for rank in neighbour_ranks(count, fraction)), count, fraction)
+
+
+def steady_sum(value: str) -> Column:
+    """Aggregate: the sum of non-negative doubles, with far less of the rounding that depends on row order.
+
+    The leading 24 bits of the values and their remainders are summed apart, each with bits to spare.
+    """
+    leading = F.expr(f"double(float(if({value} > 1E38D, 0, {value})))")
+    return F.sum(leading) + F.sum(F.col(value) - leading)
 
 
 def array_sum(values: Column | str) -> Column:

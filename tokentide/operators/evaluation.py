@@ -159,7 +159,7 @@ def lookahead_audit(log: DataFrame, trades: DataFrame) -> DataFrame:
     arrivals = trades.selectExpr("contract_id", "day AS target_day", "indexed_at AS at", "tx_id", "1L AS n_visible")
     timeline = issues.unionByName(arrivals, allowMissingColumns=True)
     # A forecast has no tx_id, so it sorts before the trades that were published at the same instant.
-    counted = running(timeline, FORECAST_DAY, ["at", "tx_id", "forecast_id"], "n_visible", F.sum)
+    counted = running(timeline, FORECAST_DAY, ["at", "tx_id", "forecast_id"], n_visible=F.sum)
     return counted.where("tx_id IS NULL").selectExpr(
         "forecast_id", "n_visible", "coalesce(fault, if(n_visible > 0, 'trades_visible', 'clean')) AS finding"
     )

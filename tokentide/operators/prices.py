@@ -6,23 +6,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokentide.functions.days import utc_hour
-from tokentide.functions.numeric import array_sum, sorted_quantile
+from tokentide.functions.numeric import steady_sum
 from tokentide.operators.quantiles import (
     MEDIAN,
     QUARTILES,
+    WEIGHT,
+    distinct_in_groups,
     exact_quantiles,
-    gather,
-    gathered_quantiles,
-    slice_by_value,
-    sliced_quantiles,
-    subgroup_quantiles,
+    pick_quantiles,
+    quantile_aggregates,
+    rank_in_groups,
+    rank_in_slices,
+    spread_quantiles,
+    tally,
+    with_quantiles,
 )
-from tokentide.operators.skew import POSITION, by_group_size, lookup_join, materialize
+from tokentide.operators.skew import by_group_size, lookup_join, materialize, sorted_slices
 from tokentide.operators.sliding import sliding_quantiles
 from tokentide.operators.trades import CONTRACT, CONTRACT_DAY
 
 DISTINCT_COUNTS = {"n_tokens": "token_id", "n_buyers": "buyer"}
 DAILY_FIGURES = ("median_price", "volume", *DISTINCT_COUNTS)
+DEVIATION = {"mad": 0.5}
 
 # The upper quartile of the standard normal distribution. It puts distances measured in median
 # absolute deviations on the scale of z-scores (Iglewicz and Hoaglin, 1993).
@@ -45,30 +50,23 @@ def daily_figures(trades: DataFrame, figures: Sequence[str] = DAILY_FIGURES) ->
         raise ValueError(f"Unknown daily figures {sorted(unknown)}; choose among {DAILY_FIGURES}.")
     if set(figures) == {"median_price"}:
         return daily_median(trades)
-    counted = {name: column for name, column in DISTINCT_COUNTS.items() if name in figures}
-    shown = [*CONTRACT_DAY, "n_tx", *figures]
+    days = _daily_counts(trades, [name for name in DISTINCT_COUNTS if name in figures])
+    if "median_price" in figures:
+        days = days.join(daily_median(trades).drop("n_tx"), CONTRACT_DAY)
+    return days.select(*CONTRACT_DAY, "n_tx", *figures)
 
-    def small(part: DataFrame) -> DataFrame:
-        distinct = {name: F.array_compact(F.array_distinct(f"members.{column}")) for name, column in counted.items()}
-        counts = [F.size(values).cast("long").alias(name) for name, values in distinct.items()]
-        days = gather(part, CONTRACT_DAY, "price").withColumn("volume", array_sum("values"))
-        return days.select("*", *gathered_quantiles(MEDIAN), *counts).select(*shown)
-
-    def large(part: DataFrame) -> DataFrame:
-        counts = [F.count_distinct(column).alias(name) for name, column in counted.items()]
-        totals = [F.count("*").alias("n_tx"), F.sum("price").alias("volume")]
-        part = materialize(part.distinct(), "large-days")
-        days = part.groupBy(*CONTRACT_DAY).agg(*totals, *counts)
-        if "median_price" in figures:
-            days = days.join(_sliced_daily_median(part).drop("n_tx"), CONTRACT_DAY)
-        return days.select(*shown)
-
-    return by_group_size(trades.select(*CONTRACT_DAY, "price", "tx_id", *counted.values()), CONTRACT_DAY, small, large)
 
+def _daily_counts(trades: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """`n_tx`, `volume` and some `DISTINCT_COUNTS`, exactly and by one route for days of any size.
 
-def _sliced_daily_median(distinct: DataFrame) -> DataFrame:
-    sliced = slice_by_value(distinct.select(*CONTRACT_DAY, "price", "tx_id"), CONTRACT_DAY, "price")
-    return sliced_quantiles(sliced, CONTRACT_DAY, "price", MEDIAN)
+    Each trade names its id, its token and its buyer in a row apiece. Those rows are shuffled by the name
+    too, which spreads a crowded day, and made distinct in a hash table that spills. Only sums travel on.
+    """
+    others = "".join(f", {kind}, {DISTINCT_COUNTS[name]}, 0D" for kind, name in enumerate(counts, 1))
+    named = trades.selectExpr(*CONTRACT_DAY, f"stack({len(counts) + 1}, 0, tx_id, price{others}) AS (kind, id, price)")
+    totals = [F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(["n_tx", *counts])]
+    distinct = named.where("id IS NOT NULL").distinct()
+    return distinct.groupBy(*CONTRACT_DAY).agg(steady_sum("price").alias("volume"), *totals)
 
 
 def daily_activity(trades: DataFrame) -> DataFrame:
@@ -77,67 +75,66 @@ def daily_activity(trades: DataFrame) -> DataFrame:
     return days.selectExpr(*CONTRACT_DAY, "n_tx", "volume", "volume / n_tx AS mean_price", *DISTINCT_COUNTS)
 
 
-def _gathered_spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of `gather` with every measure of spread. Catalyst drops those that go unused."""
-    located = gather(rows, keys, "price").select(
-        "*", *gathered_quantiles(QUARTILES), (array_sum("values") / F.size("values")).alias("mean")
-    )
+def _with_distance(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("distance", F.expr("abs(price - median_price)"))
 
-    def distances_from(centre: str) -> Column:
-        centres = F.array_repeat(centre, F.size("values"))
-        return F.zip_with("values", centres, lambda price, middle: F.abs(price - middle))
-
-    squares = F.aggregate(distances_from("mean"), F.lit(0.0), lambda total, gap: total + gap * gap)
-    return located.withColumn("distances", F.sort_array(distances_from("median_price"))).withColumns({
-        "min_price": F.element_at("values", 1),
-        "max_price": F.element_at("values", -1),
-        "stddev": F.sqrt(F.try_divide(squares, F.col("n_tx") - 1)),
-        "mad": sorted_quantile("distances"),
-    })
-
-
-def _sliced_spread(distinct: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same measures for large groups: one ranking for the quartiles, another for the deviation."""
-    sliced = slice_by_value(distinct, keys, "price")
-    moments = sliced.groupBy(*keys).agg(
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        F.avg("price").alias("mean"),
-        F.stddev_samp("price").alias("stddev"),
-    )
-    located = materialize(sliced_quantiles(sliced, keys, "price", QUARTILES).join(moments, list(keys)), "quartiles")
-    distances = lookup_join(sliced, located.select(*keys, "median_price"), keys)
-    distances = distances.selectExpr(*keys, "abs(price - median_price) AS distance", POSITION)
-    deviation = sliced_quantiles(slice_by_value(distances, keys, "distance"), keys, "distance", {"mad": 0.5})
-    return located.join(deviation.drop("n_tx"), list(keys))
+
+def _moments() -> list[Column]:
+    """Aggregates over distinct trades that take a few numbers of state for each group."""
+    measures = {"min_price": F.min, "max_price": F.max, "mean": F.avg, "stddev": F.stddev_samp}
+    return [measure("price").alias(name) for name, measure in measures.items()]
+
+
+def _spread_location(distinct: DataFrame, keys: Sequence[str], with_deviation: bool) -> DataFrame:
+    """The count and quartiles of large groups and, if wanted, their `mad` from a second ranking of the same tallies."""
+    tallies = materialize(tally(distinct, keys, "price"), "tallies")
+    located = materialize(spread_quantiles(tallies, keys, "price", QUARTILES), "quartiles")
+    if not with_deviation:
+        return located
+    distances = _with_distance(lookup_join(tallies, located.select(*keys, "median_price"), keys))
+    deviation = spread_quantiles(distances.select(*keys, "distance", WEIGHT), keys, "distance", DEVIATION)
+    return materialize(located.join(deviation.drop("n_tx"), list(keys)), "deviations")
 
 
 def price_variability(trades: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Range, quartiles, standard deviation, its ratio to the mean and median absolute deviation."""
-    figures = [*by, "n_tx", "min_price", *QUARTILES, "max_price"]
-    measures = [*figures, "mean", "stddev", "mad"]
-    spread = by_group_size(
-        trades.select(*by, "price", "tx_id"),
-        by,
-        small=lambda part: _gathered_spread(part, by).select(*measures),
-        large=lambda part: _sliced_spread(part.distinct(), by).select(*measures),
-    )
+    """Range, quartiles, standard deviation, its ratio to the mean and median absolute deviation.
+
+    Trades are shuffled once and sorted twice: by price, and then by their distance from the median.
+    """
+
+    def small(part: DataFrame) -> DataFrame:
+        located = with_quantiles(distinct_in_groups(part, by, "price"), by, "price", QUARTILES)
+        return rank_in_groups(_with_distance(located), by, "distance").groupBy(*by).agg(
+            F.count("*").alias("n_tx"),
+            *[F.max(name).alias(name) for name in QUARTILES],
+            *quantile_aggregates("distance", DEVIATION),
+            *_moments(),
+        )
+
+    def large(part: DataFrame) -> DataFrame:
+        prices = materialize(part.distinct().drop("tx_id"), "large-groups")
+        return _spread_location(prices, by, with_deviation=True).join(prices.groupBy(*by).agg(*_moments()), list(by))
+
+    spread = by_group_size(trades.select(*by, "price", "tx_id"), by, small, large)
     # Equal prices have no spread, even where their mean was rounded.
     spread = spread.withColumn("stddev", F.expr("if(n_tx > 1 AND min_price = max_price, 0D, stddev)"))
+    figures = [*by, "n_tx", "min_price", *QUARTILES, "max_price"]
     return spread.selectExpr(*figures, "q3 - q1 AS iqr", "stddev", "try_divide(stddev, mean) AS cv", "mad")
 
 
 def with_daily_median(rows: DataFrame, with_deviation: bool = False) -> DataFrame:
     """Each distinct trade beside its day's `n_tx`, `median_price` and, if wanted, `mad`."""
-    figures = [*CONTRACT_DAY, "n_tx", "median_price", *(["mad"] if with_deviation else [])]
+    shown = [*rows.columns, "n_tx", "median_price", *(DEVIATION if with_deviation else [])]
 
     def small(part: DataFrame) -> DataFrame:
-        return _gathered_spread(part, CONTRACT_DAY).select(*figures, F.inline("members"))
+        beside = with_quantiles(distinct_in_groups(part, CONTRACT_DAY, "price"), CONTRACT_DAY, "price", MEDIAN)
+        if with_deviation:
+            beside = with_quantiles(_with_distance(beside), CONTRACT_DAY, "distance", DEVIATION)
+        return beside.select(*shown)
 
     def large(part: DataFrame) -> DataFrame:
         part = materialize(part.distinct(), "large-days")
-        days = _sliced_spread(part, CONTRACT_DAY) if with_deviation else _sliced_daily_median(part)
-        return lookup_join(part, materialize(days.select(*figures), "days"), CONTRACT_DAY)
+        return lookup_join(part, _spread_location(part, CONTRACT_DAY, with_deviation), CONTRACT_DAY).select(*shown)
 
     return by_group_size(rows, CONTRACT_DAY, small, large)
 
@@ -178,13 +175,12 @@ def period_medians(trades: DataFrame, grains: Sequence[str] = ("week", "month",
 
     # On both routes the trades are shuffled first and only then repeated for each grain.
     def small(part: DataFrame) -> DataFrame:
-        days = gather(part, CONTRACT_DAY, "price").drop("members").repartition("contract_id")
-        values = F.sort_array(F.flatten(F.collect_list("values"))).alias("values")
-        return days.select("*", each_period).groupBy(*keys).agg(values).select(*keys, *gathered_quantiles(MEDIAN))
+        repeated = distinct_in_groups(part, CONTRACT, "price").select("*", each_period)
+        return pick_quantiles(rank_in_groups(repeated, keys, "price"), keys, "price", MEDIAN)
 
     def large(part: DataFrame) -> DataFrame:
-        sliced = slice_by_value(part.distinct(), CONTRACT, "price", "day")
-        return subgroup_quantiles(sliced.select("*", each_period), keys, "price", MEDIAN)
+        sliced = sorted_slices(tally(part.distinct(), CONTRACT_DAY, "price"), ["contract_id", "price", "day"])
+        return pick_quantiles(rank_in_slices(sliced.select("*", each_period), keys, MEDIAN), keys, "price", MEDIAN)
 
     medians = by_group_size(trades.select(*CONTRACT_DAY, "price", "tx_id"), CONTRACT, small, large)
     in_time = Window.partitionBy("contract_id", "grain").orderBy("period_start")

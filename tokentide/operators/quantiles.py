@@ -1,8 +1,11 @@
-"""Exact quantiles per group, in bounded memory however large a group is.
+"""Exact quantiles per group, in bounded memory however large and however many the groups are.
 
-Spark's `percentile` holds all of a group's distinct values in one task. Here that happens only for
-groups that are known to be small; for the others, the wanted ranks are picked from sorted slices.
-Rows that are equal in every column are copies and count once, so callers pass an id column along.
+No group is ever gathered, as it is by Spark's `percentile`. Values become tallies, each standing for
+`WEIGHT` rows, and go through Spark's external sort. A running total then tells which ranks a tally holds,
+and only those with a wanted rank reach the aggregate. Sort, windows and aggregate all spill to disk.
+
+A group that would keep one task busy for too long is sorted across the cluster instead, and only the
+few slices of it that hold a wanted rank are looked into.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,14 +13,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokentide.functions.numeric import neighbour_ranks, quantile_of, sorted_quantile
-from tokentide.operators.skew import POSITION, SLICE, by_group_size, sorted_slices
+from tokentide.functions.numeric import interpolated, neighbour_ranks
+from tokentide.operators.skew import POSITION, SLICE, by_group_size, materialize, sorted_slices
 
 Quantiles = Mapping[str, float]
 
 MEDIAN = {"median_price": 0.5}
 QUARTILES = {"q1": 0.25, "median_price": 0.5, "q3": 0.75}
 
+WEIGHT = "_weight"
+
+# The rows of a group up to and including those of a tally, and all its rows.
+THROUGH = "_through"
+TOTAL = "_total"
+
 
 def exact_quantiles(
     rows: DataFrame,
@@ -28,65 +37,124 @@ def exact_quantiles(
     *,
     has_copies: bool = True,
 ) -> DataFrame:
-    """One row per group with its `count` of distinct rows and the named quantiles of `value`, which is never null.
+    """One row per group with its `count` of rows and the named quantiles of `value`, which is never null.
 
-    Rows that are known to be distinct (`has_copies=False`) are shuffled without their id columns.
+    Rows that are equal in every column are copies and count once, so callers pass an id column along.
+    Rows that are known to be distinct (`has_copies=False`) all count, and are shuffled without their ids.
     """
 
     def small(part: DataFrame) -> DataFrame:
-        if has_copies:
-            groups = gather(part, keys, value)
-        else:
-            groups = part.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("values"))
-        return groups.select(*keys, *gathered_quantiles(quantiles, count))
+        tallies = distinct_in_groups(part, keys, value) if has_copies else part.withColumn(WEIGHT, F.lit(1))
+        return pick_quantiles(rank_in_groups(tallies, keys, value), keys, value, quantiles, count)
 
     def large(part: DataFrame) -> DataFrame:
-        sliced = slice_by_value(part.distinct() if has_copies else part, keys, value)
-        return sliced_quantiles(sliced, keys, value, quantiles, count)
+        tallies = tally(part.distinct() if has_copies else part, keys, value)
+        return spread_quantiles(materialize(tallies, "tallies"), keys, value, quantiles, count)
 
     return by_group_size(rows, keys, small, large)
 
 
-def gather(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group, with its distinct rows as `members` and their sorted `values`.
+def tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct values with their `WEIGHT`. Ties shrink to one row in each task, before the shuffle."""
+    return rows.groupBy(*keys, value).agg(F.count("*").alias(WEIGHT))
+
+
+def tallied_quantiles(
+    tallies: DataFrame, keys: Sequence[str], value: str, quantiles: Quantiles, count: str = "n_tx"
+) -> DataFrame:
+    """Like `exact_quantiles`, from stored tallies. A group's size is then its number of different values."""
+    return by_group_size(
+        tallies,
+        keys,
+        small=lambda part: pick_quantiles(rank_in_groups(part, keys, value), keys, value, quantiles, count),
+        large=lambda part: spread_quantiles(part, keys, value, quantiles, count),
+    )
+
+
+def spread_quantiles(
+    tallies: DataFrame, keys: Sequence[str], value: str, quantiles: Quantiles, count: str = "n_tx"
+) -> DataFrame:
+    """The quantiles of large groups, whose stored tallies are sorted across the cluster."""
+    ranked = rank_in_slices(sorted_slices(tallies, [*keys, value]), keys, quantiles)
+    return pick_quantiles(ranked, keys, value, quantiles, count)
+
+
+def _group(keys: Sequence[str]) -> str:
+    # A hash in front spares the sort most comparisons of long ids.
+    return f"PARTITION BY _group_hash, {', '.join(keys)}"
+
+
+def _brought_together(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle each group to one task, unless that has been done for these keys or for some of them."""
+    if "_group_hash" in rows.columns:
+        return rows
+    return rows.repartition(*keys).withColumn("_group_hash", F.xxhash64(*keys))
+
+
+def distinct_in_groups(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each distinct row as a tally of one. Copies meet in the sort that `rank_in_groups` needs anyway."""
+    order = [value, *[name for name in rows.columns if name not in (*keys, value)]]
+    in_order = f"OVER ({_group(keys)} ORDER BY {', '.join(order)})"
+    marked = _brought_together(rows, keys).selectExpr("*", f"rank() {in_order} = row_number() {in_order} AS _is_first")
+    return marked.where("_is_first").drop("_is_first").withColumn(WEIGHT, F.lit(1))
+
 
-    Only for groups known to be small. Copies fall away in the shuffle that the grouping needs anyway.
+def rank_in_groups(tallies: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add `THROUGH` and `TOTAL`, sorting each group by `value` within one task."""
+    from_start = f"{_group(keys)} ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return _brought_together(tallies, keys).withColumns({
+        THROUGH: F.expr(f"sum({WEIGHT}) OVER ({from_start} CURRENT ROW)"),
+        TOTAL: F.expr(f"sum({WEIGHT}) OVER ({from_start} UNBOUNDED FOLLOWING)"),
+    })
+
+
+def rank_in_slices(sliced: DataFrame, keys: Sequence[str], quantiles: Quantiles) -> DataFrame:
+    """Add `THROUGH` and `TOTAL` to the tallies of those sorted slices that hold a rank of the `quantiles`.
+
+    The groups may be finer than those that the slices were cut for; one sort serves them all.
     """
-    members = F.collect_set(F.struct(*[name for name in rows.columns if name not in keys]))
-    return rows.groupBy(*keys).agg(members.alias("members"), F.sort_array(members[value]).alias("values"))
+    in_slice = [*keys, SLICE]
+    wanted = locate_ranks(sliced.groupBy(*in_slice).agg(F.sum(WEIGHT).alias("size")), keys, quantiles)
+    wanted = wanted.select(F.struct(*in_slice).alias("_place"), "before", F.col("total").alias(TOTAL)).distinct()
+    candidates = sliced.withColumn("_place", F.struct(*in_slice)).join(materialize(wanted, "ranks"), "_place")
+    so_far = Window.partitionBy(*in_slice).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
+    return candidates.withColumn(THROUGH, F.col("before") + F.sum(WEIGHT).over(so_far))
 
 
-def gathered_quantiles(quantiles: Quantiles, count: str = "n_tx") -> list[Column]:
-    """The count and the named quantiles of a row of `gather`."""
-    named = [sorted_quantile("values", fraction).alias(name) for name, fraction in quantiles.items()]
-    return [F.size("values").cast("long").alias(count), *named]
+def _holds(fraction: float) -> list[str]:
+    """SQL for whether a ranked tally holds the rank just below a quantile, and the one just above it."""
+    return [f"({THROUGH} - {WEIGHT} <= {rank} AND {rank} < {THROUGH})" for rank in neighbour_ranks(TOTAL, fraction)]
 
 
-def slice_by_value(rows: DataFrame, keys: Sequence[str], value: str, *keep: str) -> DataFrame:
-    """Sorted slices of each group's values. Equal values may span slices, so ties do not pile up."""
-    values = rows.select(*keys, value, *keep, F.hash(*rows.columns).alias("_tie"))
-    return sorted_slices(values, [*keys, value, "_tie"]).drop("_tie")
+def _quantile(value: str, fraction: float, over: str = "") -> Column:
+    low, high = (f"(max(if({holds}, {value}, NULL)) {over})" for holds in _holds(fraction))
+    return interpolated(low, high, TOTAL if over else f"max({TOTAL})", fraction)
 
 
-def sliced_quantiles(
-    sliced: DataFrame, keys: Sequence[str], value: str, quantiles: Quantiles, count: str = "n_tx"
-) -> DataFrame:
-    """Quantiles from `slice_by_value`: the slices' sizes tell which positions hold the wanted ranks."""
-    slices = sliced.groupBy(*keys, SLICE).agg(F.count("*").alias("size"), F.min(POSITION).alias("first"))
-    wanted = locate_ranks(slices, keys, quantiles)
-    wanted = wanted.select("total", "rank", (F.col("first") + F.col("rank_in_slice")).alias(POSITION))
-    return interpolate_ranks(sliced.join(wanted, POSITION), keys, value, quantiles, count)
+def quantile_aggregates(value: str, quantiles: Quantiles) -> list[Column]:
+    """Aggregates over a group's ranked tallies."""
+    return [_quantile(value, fraction).alias(name) for name, fraction in quantiles.items()]
 
 
-def subgroup_quantiles(
-    sliced: DataFrame, keys: Sequence[str], value: str, quantiles: Quantiles, count: str = "n_tx"
+def pick_quantiles(
+    ranked: DataFrame, keys: Sequence[str], value: str, quantiles: Quantiles, count: str = "n_tx"
 ) -> DataFrame:
-    """Like `sliced_quantiles`, for finer groups than the slices were cut for. One sort serves them all."""
-    in_slice = [*keys, SLICE]
-    wanted = locate_ranks(sliced.groupBy(*in_slice).agg(F.count("*").alias("size")), keys, quantiles)
-    rank_in_slice = F.row_number().over(Window.partitionBy(*in_slice).orderBy(POSITION)) - 1
-    candidates = sliced.join(wanted, in_slice, "left_semi").withColumn("rank_in_slice", rank_in_slice)
-    return interpolate_ranks(candidates.join(wanted, [*in_slice, "rank_in_slice"]), keys, value, quantiles, count)
+    """One row per group of ranked tallies, with its `count` and quantiles."""
+    wanted = ranked.where(" OR ".join(holds for fraction in quantiles.values() for holds in _holds(fraction)))
+    return wanted.groupBy(*keys).agg(F.max(TOTAL).alias(count), *quantile_aggregates(value, quantiles))
+
+
+def with_quantiles(tallies: DataFrame, keys: Sequence[str], value: str, quantiles: Quantiles) -> DataFrame:
+    """Each tally beside the count `n_tx` and the quantiles of its group, which is sorted within one task."""
+    over = f"OVER ({_group(keys)})"
+    named = {name: _quantile(value, fraction, over) for name, fraction in quantiles.items()}
+    return rank_in_groups(tallies, keys, value).withColumns({"n_tx": F.col(TOTAL), **named})
+
+
+def slice_by_value(rows: DataFrame, keys: Sequence[str], value: str, *keep: str) -> DataFrame:
+    """Sorted slices of each group's rows. Equal values may span slices, so ties do not pile up."""
+    values = rows.select(*keys, value, *keep, F.hash(*rows.columns).alias("_tie"))
+    return sorted_slices(values, [*keys, value, "_tie"]).drop("_tie")
 
 
 def locate_ranks(slices: DataFrame, keys: Sequence[str], quantiles: Quantiles) -> DataFrame:
@@ -108,7 +176,5 @@ def interpolate_ranks(
     picked: DataFrame, keys: Sequence[str], value: str, quantiles: Quantiles, count: str
 ) -> DataFrame:
     """Quantiles from the values found for the ranks of `locate_ranks`."""
-    by_rank = F.map_from_entries(F.collect_list(F.struct("rank", value)))
-    groups = picked.groupBy(*keys).agg(F.max("total").alias(count), by_rank.alias("by_rank"))
-    named = [quantile_of("by_rank", count, fraction).alias(name) for name, fraction in quantiles.items()]
-    return groups.select(*keys, count, *named)
+    ranked = picked.withColumns({WEIGHT: F.lit(1), THROUGH: F.col("rank") + 1, TOTAL: F.col("total")})
+    return pick_quantiles(ranked, keys, value, quantiles, count)

@@ -2,8 +2,8 @@
 
 A single contract, day or token can hold a third of all trades. Operators that need a whole group
 together therefore count rows per group first. Groups within `max_group_rows` take a direct route
-with one shuffle. Larger ones are cut into sorted slices of that size, or salted for a join. Both
-routes use every row and give the same result.
+with one shuffle, whose sorts and aggregates spill. Larger ones are cut into sorted slices of that
+size, or salted for a join. Both routes use every row and give the same result.
 """
 
 import math

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tokentide.functions.order_statistics import ChangingGroups
 from tokentide.operators.quantiles import Quantiles, interpolate_ranks, locate_ranks, slice_by_value
-from tokentide.operators.skew import SLICE, Route, by_group_size, spread_slices
+from tokentide.operators.skew import SLICE, Route, by_group_size, materialize, spread_slices
 
 
 def sliding_quantiles(
@@ -39,8 +39,28 @@ def sliding_quantiles(
     )
 
 
-def _members(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.collect_list(F.struct(value, "start", "stop")).alias("members"))
+def _members(rows: pa.Table, starts: np.ndarray, value: str) -> ChangingGroups:
+    members = rows.select([value, "start", "stop"]).to_struct_array().combine_chunks()
+    return ChangingGroups(pa.ListArray.from_arrays(np.append(starts, len(rows)), members))
+
+
+def _group_starts(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    ends = [pc.run_end_encode(rows[key].combine_chunks()).run_ends for key in keys]
+    return np.unique(np.concatenate([[0], *ends]))[:-1]
+
+
+def _finished_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Sorted rows, cut anew between groups. No more than a batch and one group are held at a time."""
+    held = []
+    for batch in batches:
+        joint = pa.Table.from_batches([*[last[-1:] for last in held[-1:]], batch])
+        if last_start := _group_starts(joint, keys)[-1]:
+            finished = last_start - (len(joint) - len(batch))
+            yield pa.Table.from_batches([*held, batch[:finished]])
+            held, batch = [], batch[finished:]
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _of_whole_groups(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Quantiles, count: str) -> DataFrame:
@@ -48,8 +68,9 @@ def _of_whole_groups(rows: DataFrame, keys: Sequence[str], value: str, quantiles
     names = [*keys, "step", "next_step", count, *quantiles]
 
     def at_every_change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = ChangingGroups(batch["members"])
+        for finished in _finished_groups(batches, keys):
+            starts = _group_starts(finished, keys)
+            groups = _members(finished, starts, value)
             group, step, present = groups.changes()
             next_step = pa.array(np.roll(step, -1), pa.int32(), mask=np.diff(group, append=-1) != 0)
             filled = present > 0
@@ -59,11 +80,12 @@ def _of_whole_groups(rows: DataFrame, keys: Sequence[str], value: str, quantiles
             share = position % 1
             results = np.where(low == high, low, low * (1 - share) + high * share)
             columns = [pa.array(step, pa.int32()), next_step.filter(filled), pa.array(present, pa.int64())]
-            yield pa.record_batch([*batch.select(keys).take(group).columns, *columns, *results], names)
+            named = finished.select(keys).take(starts[group])
+            yield from pa.table([*named.columns, *columns, *results], names).to_batches()
 
     figures = ", ".join(f"{name} double" for name in quantiles)
     schema = f"{rows.select(*keys).schema.toDDL()}, step int, next_step int, {count} bigint, {figures}"
-    return _members(rows, keys, value).mapInArrow(at_every_change, schema)
+    return rows.select(*keys, value, "start", "stop").sortWithinPartitions(*keys).mapInArrow(at_every_change, schema)
 
 
 def _of_slices(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Quantiles, count: str) -> DataFrame:
@@ -81,23 +103,17 @@ def _of_slices(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Quan
         "size": F.sum("change").over(in_time),
         "through": F.coalesce(F.lead("step").over(in_time) - 1, F.lit(last_step)),
     }).withColumn("step", F.explode(F.sequence("step", "through")))
-    requests = (
-        locate_ranks(sizes, [*keys, "step"], quantiles)
-        .groupBy(*keys, SLICE)
-        .agg(F.collect_list(F.struct("step", "total", "rank", "rank_in_slice")).alias("requests"))
-    )
+    requests = locate_ranks(sizes, [*keys, "step"], quantiles)
+    requests = materialize(requests.select(*keys, SLICE, "step", "total", "rank", "rank_in_slice"), "ranks")
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            group = pc.list_parent_indices(batch["requests"]).to_numpy()
-            step, total, rank, rank_in_slice = batch["requests"].flatten().flatten()
-            found = ChangingGroups(batch["members"]).ranked(group, step.to_numpy(), rank_in_slice.to_numpy())
-            columns = [*batch.select(keys).take(group).columns, step, total, rank, found]
-            yield pa.record_batch(columns, [*keys, "step", "total", "rank", value])
+    def answer(members: pa.Table, asked: pa.Table) -> pa.Table:
+        step, rank = (asked[name].to_numpy() for name in ("step", "rank_in_slice"))
+        found = _members(members, np.zeros(1, int), value).ranked(np.zeros_like(rank), step, rank)
+        return asked.select([*keys, "step", "total", "rank"]).append_column(value, pa.array(found))
 
     schema = f"{rows.select(*keys).schema.toDDL()}, step int, total bigint, rank bigint, {value} double"
-    members = _members(spread_slices(sliced, keys), [*keys, SLICE], value)
-    picked = members.hint("merge").join(requests, [*keys, SLICE]).mapInArrow(answer, schema)
+    members = spread_slices(sliced.join(requests, [*keys, SLICE], "left_semi"), keys)
+    picked = members.groupBy(*keys, SLICE).cogroup(requests.groupBy(*keys, SLICE)).applyInArrow(answer, schema)
     timeline = changes.select(*keys, "step").distinct()
     timeline = timeline.withColumn("next_step", F.lead("step").over(Window.partitionBy(*keys).orderBy("step")))
     return timeline.join(interpolate_ranks(picked, [*keys, "step"], value, quantiles, count), [*keys, "step"])

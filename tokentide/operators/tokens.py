@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tokentide.operators.ordered import keep_last, number_with_next
 from tokentide.operators.prices import last_medians, with_daily_median
-from tokentide.operators.quantiles import exact_quantiles
+from tokentide.operators.quantiles import WEIGHT, exact_quantiles, tallied_quantiles, tally
 from tokentide.operators.skew import lookup_join, materialize, within_groups
 from tokentide.operators.sliding import sliding_quantiles
 from tokentide.operators.trades import CONTRACT, TOKEN
@@ -35,19 +35,27 @@ def token_snapshot(trades: DataFrame) -> DataFrame:
     )
 
 
+def _price_tallies(tokens: DataFrame) -> DataFrame:
+    """How many of a contract's tokens stand at each price. Most stand at a few, such as that of minting."""
+    return materialize(tally(tokens, CONTRACT, "price"), "token-prices")
+
+
+def _median_of_tallies(tallies: DataFrame) -> DataFrame:
+    return tallied_quantiles(tallies.where("price IS NOT NULL"), CONTRACT, "price", TOKEN_MEDIAN, "n_tokens")
+
+
 def token_median(tokens: DataFrame) -> DataFrame:
     """`n_tokens` and the median `price` per contract, from one row per token."""
-    prices = tokens.select(*TOKEN, "price")
-    return exact_quantiles(prices, CONTRACT, "price", TOKEN_MEDIAN, "n_tokens", has_copies=False)
+    return _median_of_tallies(_price_tallies(tokens))
 
 
 def contract_token_median(trades: DataFrame, minted: DataFrame) -> DataFrame:
     """The median over each contract's sold tokens at their last prices, and how many were never sold."""
     # A minted token enters as a sale without a time, which any real sale supersedes.
     sold_or_minted = token_sales(trades).unionByName(minted.select(*TOKEN), allowMissingColumns=True)
-    tokens = materialize(last_sales(sold_or_minted).drop(*SALE_ORDER), "tokens")
-    unsold = tokens.groupBy("contract_id").agg(F.count_if(F.isnull("price")).alias("n_unsold"))
-    return token_median(tokens.where("price IS NOT NULL")).join(unsold, CONTRACT)
+    tallies = _price_tallies(last_sales(sold_or_minted))
+    unsold = tallies.where("price IS NULL").select("contract_id", F.col(WEIGHT).alias("n_unsold"))
+    return _median_of_tallies(tallies).join(unsold, CONTRACT, "left").fillna(0, "n_unsold")
 
 
 def daily_token_median(trades: DataFrame) -> DataFrame:
