@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from tests import by_hand
-from tests.support import assert_same_rows, changed_copy, data_files, rows_of, run_sql, stop_at
+from tests.support import assert_same_rows, changed_copy, data_files, rows_of, run_sql, settings, stop_at
 from tokentide.plans.current_forecasts import upsert_forecasts
 from tokentide.plans.daily_medians import build_daily_table
 from tokentide.queries import buyers, ingestion, ingestion_sql, prices
 from tokentide.queries.common import load_trades
+from tokentide.session import MIN_TASK_BYTES
 from tokentide.sources.readers import read_table
 from tokentide.sources.tables import Table
 
@@ -37,6 +38,24 @@ def test_a_write_replaces_its_partition_and_nothing_else(spark, output):
     assert bystander.read_text() == "kept"
 
 
+def writers(files: set[str]) -> set[str]:
+    return {Path(file).name.split("-")[1] for file in files}
+
+
+def test_many_small_partitions_are_one_file_each_from_several_writers(spark, output):
+    Table(spark, output, "numbers", "part").replace(spark.range(4000).selectExpr("id", "id % 40 AS part"))
+    assert len(data_files(output)) == 40
+    assert len(writers(data_files(output))) > 1
+    assert spark.conf.get(MIN_TASK_BYTES, None) is None
+
+
+def test_a_crowded_partition_is_split_over_writers(spark, output):
+    rows = spark.range(0, 100_000, 1, 8).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 0, id % 40) AS part")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        Table(spark, output, "numbers", "part").replace(rows)
+    assert len(writers(data_files(f"{output}/numbers/part=0"))) > 1
+
+
 def test_a_folder_with_other_data_is_never_written_to(spark, output):
     spark.range(3).selectExpr("id", "1 AS part").write.partitionBy("part").parquet(f"{output}/numbers")
     files = data_files(output)

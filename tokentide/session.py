@@ -1,6 +1,7 @@
 """The Spark session, the library's settings and its scratch space."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from tokentide.sources.files import TemporaryFolder
 
 MAX_GROUP_ROWS = "spark.tokentide.maxGroupRows"
+MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 MEBIBYTE = 2**20
 ACTIONS_AT_ONCE = 8
@@ -33,6 +35,10 @@ RECOMMENDED_SETTINGS = {
 
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
+# For each session, the blocks of `small_tasks` that are open and the setting that they found.
+_small_tasks: dict[SparkSession, tuple[int, str | None]] = {}
+_small_tasks_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit's choice applies."""
@@ -91,6 +97,29 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark merges small partitions only down to one for each core. Blocks may overlap.
+
+    That suits work whose cost lies in opening files, not in bytes. It changes nothing for large shuffles.
+    """
+    with _small_tasks_lock:
+        blocks, found = _small_tasks.get(spark) or (0, spark.conf.get(MIN_TASK_BYTES, None))
+        _small_tasks[spark] = blocks + 1, found
+        spark.conf.set(MIN_TASK_BYTES, "1b")
+    try:
+        yield
+    finally:
+        with _small_tasks_lock:
+            blocks, found = _small_tasks.pop(spark)
+            if blocks > 1:
+                _small_tasks[spark] = blocks - 1, found
+            elif found is None:
+                spark.conf.unset(MIN_TASK_BYTES)
+            else:
+                spark.conf.set(MIN_TASK_BYTES, found)
+
+
 def few_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """Like `createDataFrame`, but through Arrow, which needs no Python workers to read the rows."""
     columns = {name: [row[place] for row in rows] for place, name in enumerate(StructType.fromDDL(schema).names)}
@@ -98,11 +127,15 @@ def few_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` once for several actions. Lineage stays, so a lost executor's blocks are recomputed."""
+def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """Compute `rows` once for several actions. Lineage stays, so a lost executor's blocks are recomputed.
+
+    If the first action runs alone and reads all rows, it can fill the cache in place of an `eager` pass.
+    """
     rows.persist()
     try:
-        rows.select().write.format("noop").mode("append").save()
+        if eager:
+            rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tokentide.session import side_by_side
+from tokentide.session import side_by_side, small_tasks
 from tokentide.sources.files import Folder
 
 # Spark's readers skip names that start with an underscore.
@@ -51,8 +51,7 @@ class Table:
 
     def replace(self, rows: DataFrame, covering: Iterable[object] = ()) -> None:
         """Replace the partitions that occur in `rows`, and empty any others among `covering`."""
-        # Unlike repartitioning, rebalancing splits a crowded partition over several tasks.
-        self._write(rows.hint("rebalance", self.divided_by), covering)
+        self._write_balanced(rows, covering)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Make `rows` all that the table holds."""
@@ -60,7 +59,7 @@ class Table:
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Add rows to their partitions, in subfolders by `batch`. Adding a batch again replaces it."""
-        self._write(rows.withColumn("batch", F.lit(batch)).hint("rebalance", self.divided_by), (), "batch")
+        self._write_balanced(rows.withColumn("batch", F.lit(batch)), (), "batch")
 
     def empty(self, *values: object) -> None:
         """Leave some partitions without rows."""
@@ -100,6 +99,11 @@ class Table:
         rows = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
         return rows.selectExpr(*[f"`{name}`" for name in schema.names])
 
+    def _write_balanced(self, rows: DataFrame, covering: Iterable[object], *subdivisions: str) -> None:
+        """Split a crowded partition over several writers, and deal many small ones, each whole, to all cores."""
+        with small_tasks(rows.sparkSession):
+            self._write(rows.hint("rebalance", self.divided_by), covering, *subdivisions)
+
     def _write(self, rows: DataFrame, covering: Iterable[object], *subdivisions: str) -> None:
         self._claim_folder()
         # File names are unique to a write, so a partition that still has an old file got no new rows.
