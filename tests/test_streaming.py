@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import by_hand
 from tests.support import assert_same_rows, at, data_files, noted_actions, rows_of, run_sql, stop_at, tiny_groups
@@ -18,23 +19,32 @@ from tokentide.sources.files import Folder
 from tokentide.sources.readers import read_table
 from tokentide.sources.schemas import TABLES
 from tokentide.sources.tables import Table
-from tokentide.streaming import activity, batches, forecasts, ingestion, medians
+from tokentide.streaming import activity, batches, closing, forecasts, ingestion, medians
 from tokentide.streaming.correction import fold_in_late_trades
 from tokentide.streaming.replay import Replay, run_available
 
+# The stateful steps of a stream that closes days, as Spark numbers them.
+TALLIES, IDS = 0, 1
+
 
 class Feed:
-    """A file stream that a test fills by hand."""
+    """A file stream that a test fills by hand, in a session of its own."""
 
     def __init__(self, spark, folder, table: str = "token_trades"):
         folder.mkdir()
         self._spark, self._folder, self._schema = spark, str(folder), TABLES[table]
-        self.stream = spark.readStream.schema(self._schema).parquet(self._folder)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", 2)
+        self.stream = session.readStream.schema(self._schema).parquet(self._folder)
 
     def send(self, *rows: tuple) -> None:
         few_rows(self._spark, list(rows), self._schema).coalesce(1).write.mode("append").parquet(self._folder)
 
 
+def state(spark, output: str, step: int):
+    return spark.read.format("statestore").option("operatorId", step).load(f"{output}/checkpoint")
+
+
 def trade(tx_id: str, ts: str, price: float, indexed_at: str) -> tuple:
     return tx_id, "A", "1", at(f"2024-01-{ts}"), price, tx_id, at(f"2024-01-{indexed_at}")
 
@@ -61,18 +71,21 @@ def test_a_batch_that_crashes_after_its_writes_is_repeated_without_harm(spark, a
     def crashing_once(stream, output, process):
         def process_and_crash(batch, number):
             process(batch, number)
-            if number == 1 and not crashed:
+            if number in (1, 2) and number not in crashed:
                 crashed.append(number)
                 raise RuntimeError("stopped by the test")
 
         return batches.each_batch(stream, output, process_and_crash)
 
     def run_with_restart(replay, job):
-        for load in replay.deliveries():
-            if load == 1:
-                with pytest.raises(Exception, match="stopped by the test"):
+        for _ in replay.deliveries():
+            stops = None
+            while stops != len(crashed):
+                stops = len(crashed)
+                try:
                     run_available(job(*replay.streams))
-            run_available(job(*replay.streams))
+                except StreamingQueryException as stop:
+                    assert "stopped by the test" in str(stop)
 
     for module in (forecasts, ingestion, medians):
         monkeypatch.setattr(module, "each_batch", crashing_once)
@@ -82,7 +95,7 @@ def test_a_batch_that_crashes_after_its_writes_is_repeated_without_harm(spark, a
 
 
 def test_a_day_closes_at_one_in_the_morning_and_is_then_forgotten(spark, tmp_path, output):
-    feed, closed = Feed(spark, tmp_path / "feed"), batches.closed_medians(spark, output)
+    feed, closed = Feed(spark, tmp_path / "feed"), closing.closed_medians(spark, output)
 
     def send(*rows: tuple) -> list[tuple]:
         feed.send(*rows)
@@ -100,11 +113,30 @@ def test_a_day_closes_at_one_in_the_morning_and_is_then_forgotten(spark, tmp_pat
     send(trade("g", "06 03:00", 7.0, "06 03:01"))
 
     assert rows_of(spark.read.parquet(f"{output}/late_trades").select("tx_id")) == [("late",), ("out of order",)]
-    assert rows_of(spark.read.parquet(f"{output}/open_trades").select("tx_id")) == [("f",), ("g",)]
+    assert rows_of(state(spark, output, IDS).select("key.tx_id")) == [("f",), ("g",)]
+    assert rows_of(state(spark, output, TALLIES).select("key.price")) == [(6.0,), (7.0,)]
+
+
+def test_a_crowded_day_is_held_as_one_count_for_each_price_all_over_the_store(spark, tmp_path, output):
+    feed = Feed(spark, tmp_path / "feed")
+    crowd = [trade(str(number), "01 10:00", float(number % 30), "01 10:01") for number in range(3000)]
+    # A trade that is published before it takes place must not close the days in between.
+    for rows in ([*crowd[:2000], trade("early", "09 10:00", 1.0, "01 10:01")], crowd[1000:]):
+        feed.send(*rows)
+        run_available(medians.daily_medians(feed.stream, output))
+    held = state(spark, output, TALLIES).where("day(key.day) = 1")
+    assert rows_of(held.select("key.price", "value.count")) == [(price, 100) for price in range(30)]
+    assert held.select("partition_id").distinct().count() > 1
+    assert "RocksDB" in Path(output, "checkpoint/offsets/0").read_text()
+
+    feed.send(trade("closing", "02 01:00", 1.0, "02 01:00"))
+    with tiny_groups(feed.stream.sparkSession):
+        run_available(medians.daily_medians(feed.stream, output))
+    assert rows_of(closing.closed_medians(spark, output).read().select("n_tx", "median_price")) == [(3000, 14.5)]
 
 
 def test_late_trades_are_folded_in_once_and_only_their_days_rewritten(spark, tmp_path, output):
-    feed, closed = Feed(spark, tmp_path / "feed"), batches.closed_medians(spark, output)
+    feed, closed = Feed(spark, tmp_path / "feed"), closing.closed_medians(spark, output)
 
     def send(*rows: tuple) -> None:
         feed.send(*rows)
@@ -137,7 +169,7 @@ def test_a_small_batch_neither_rewrites_nor_ranks_the_stored_tokens(spark, tmp_p
 
     send(6000, 100, 1.0)
     loaded = data_files(output)
-    with noted_actions(spark) as plans:
+    with noted_actions(feed.stream.sparkSession) as plans:
         send(50, 1, 2.0)
     assert loaded < data_files(output)
     assert sum(pq.read_metadata(f"{output}/{file}").num_rows for file in data_files(output) - loaded) == 50 + 1
@@ -152,7 +184,7 @@ def test_a_small_batch_neither_rewrites_nor_ranks_the_stored_tokens(spark, tmp_p
 
 
 def test_replayed_messages_are_known_without_reading_the_stored_trades(spark, tmp_path, output):
-    feed = Feed(spark.newSession(), tmp_path / "feed", "trade_messages")
+    feed = Feed(spark, tmp_path / "feed", "trade_messages")
 
     def send(*messages: tuple[int, str]) -> None:
         fields = {"contract_id": "A", "ts": "2024-01-01 00:00:00", "price": 1}
@@ -160,7 +192,7 @@ def test_replayed_messages_are_known_without_reading_the_stored_trades(spark, tm
         run_available(ingestion.ingest_messages(feed.stream, output))
 
     send((2, "a"), (1, "a"))
-    with noted_actions(spark) as plans:
+    with noted_actions(feed.stream.sparkSession) as plans:
         send((3, "a"), (4, "b"))
     assert "feed_trades" not in "".join(plans)
     assert rows_of(spark.read.parquet(f"{output}/feed_trades").select("tx_id", "message_id")) == [("a", 1), ("b", 4)]
@@ -179,8 +211,8 @@ def test_a_batch_redoes_only_its_own_contracts_and_hours(spark, tmp_path, output
 def test_batches_with_a_crowded_contract_leave_no_scratch_folders(spark, tmp_path, output):
     feed, shared = Feed(spark, tmp_path / "feed"), Folder(spark, scratch_folder(spark, "test").rpartition("/")[0])
     for ts in (at("2024-01-01"), at("2024-01-02")):
-        feed.send(*[(f"{ts}-{token}", "A", str(token), ts, 1.0, "ann", ts) for token in range(9)])
-        with tiny_groups(spark), noted_actions(spark) as plans:
+        feed.send(*[(f"{ts}-{token}", "A", str(token), ts, float(token), "ann", ts) for token in range(9)])
+        with tiny_groups(feed.stream.sparkSession), noted_actions(feed.stream.sparkSession) as plans:
             run_available(medians.token_medians(feed.stream, output))
         used = set(re.findall("[a-z-]+-[0-9a-f]{32}", "".join(plans)))
         assert any(name.startswith("slices-") for name in used)
@@ -188,7 +220,7 @@ def test_batches_with_a_crowded_contract_leave_no_scratch_folders(spark, tmp_pat
 
 
 def test_a_live_price_range_keeps_its_state_on_disk_and_sets_untimely_trades_aside(spark, tmp_path, output):
-    feed = Feed(spark.newSession(), tmp_path / "feed")
+    feed = Feed(spark, tmp_path / "feed")
     published = {"counted": "02 10:01", "early": "02 09:59", "late": "03 01:00"}
     feed.send(*[trade(tx_id, "02 10:00", 1.0, indexed_at) for tx_id, indexed_at in published.items()])
     run_available(activity.daily_price_ranges(feed.stream, output))

@@ -4,6 +4,7 @@ The rows arrive in several `loads`, and the job is stopped and resumed between t
 a live source instead, use `tokentide.streaming` directly.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -15,18 +16,21 @@ from tokentide.operators.stored_models import pooled_network
 from tokentide.operators.trades import CONTRACT_DAY
 from tokentide.operators.training import Training
 from tokentide.queries.common import load_forecast_log, load_trades, output_folder
-from tokentide.session import busy_tasks
+from tokentide.session import MEBIBYTE, input_bytes, shuffle_partitions
 from tokentide.sources.files import Folder
 from tokentide.sources.readers import read_table
 from tokentide.sources.tables import Table
 from tokentide.streaming import activity, forecasts, ingestion, medians
-from tokentide.streaming.batches import closed_medians
+from tokentide.streaming.closing import closed_medians
 from tokentide.streaming.correction import fold_in_late_trades
 from tokentide.streaming.replay import Replay, Source, run_available
 
+# Every partition of the state writes files in every batch, however little it holds.
+BYTES_PER_STATE_PARTITION = 16 * MEBIBYTE
+
 
 def _trade_rows(spark: SparkSession, data_dir: str, *columns: str) -> Source:
-    rows = read_table(spark, data_dir, "token_trades")
+    rows = read_table(_stateful_session(spark, data_dir, "token_trades"), data_dir, "token_trades")
     return rows.select("tx_id", "contract_id", "ts", "price", "indexed_at", *columns), "indexed_at"
 
 
@@ -45,7 +49,8 @@ def _stateful_session(spark: SparkSession, data_dir: str, table: str) -> SparkSe
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
         session.conf.set(key, value)
-    session.conf.set("spark.sql.shuffle.partitions", busy_tasks(read_table(spark, data_dir, table)))
+    by_size = math.ceil(input_bytes(read_table(spark, data_dir, table)) / BYTES_PER_STATE_PARTITION)
+    session.conf.set("spark.sql.shuffle.partitions", min(1 + by_size, shuffle_partitions(spark)))
     return session
 
 
@@ -140,6 +145,5 @@ def stream_daily_price_range(
     spark: SparkSession, data_dir: str, *, loads: int = 3, output: str | None = None
 ) -> DataFrame:
     """Emit each contract's daily trade count, volume and price range once the watermark has passed the day."""
-    rows = _trade_rows(_stateful_session(spark, data_dir, "token_trades"), data_dir)
-    folder = _replay(activity.daily_price_ranges, rows, loads=loads, output=output)
+    folder = _replay(activity.daily_price_ranges, _trade_rows(spark, data_dir), loads=loads, output=output)
     return Table(spark, folder, "price_ranges").read().drop("batch")

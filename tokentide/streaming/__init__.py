@@ -1,9 +1,8 @@
 """Structured Streaming jobs.
 
 Each takes streaming DataFrames and an output folder and returns a configured `DataStreamWriter`;
-the caller picks the trigger and starts it. Exact medians need every price of an open day, which
-for a busy contract is far too much for one state-store entry. The jobs therefore keep their state
-in Parquet tables and apply the batch operators to it, which split busy contracts over many tasks.
-Only state that is small for each key, such as the ids seen, is left to Spark's own state store.
+the caller picks the trigger and starts it. State that is small for each key, such as the ids seen and
+the count of each price, lives in Spark's state store. Jobs that must rank all of a contract's values
+again in every batch keep them in Parquet tables and apply the batch operators, which split busy contracts.
 Every micro-batch can be repeated after a stop without losing or doubling rows.
 """

@@ -1,4 +1,4 @@
-"""The streaming job for daily figures that, unlike a median, fit in Spark's own state store."""
+"""The streaming job for daily figures that, unlike a median, take one entry of state for each contract and day."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

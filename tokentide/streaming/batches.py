@@ -1,7 +1,6 @@
 """What the streaming jobs share: their micro-batch writer and the rows that one batch leaves for the next."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import date
 from itertools import count
 
@@ -9,22 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tokentide.functions.days import GRACE_SECONDS, LONG_AGO, day_start, is_late, utc_day
-from tokentide.operators.prices import daily_median
-from tokentide.operators.trades import CONTRACT_DAY, valid_trades
-from tokentide.session import cached, scratch_scope, side_by_side
+from tokentide.functions.days import LONG_AGO, day_start, utc_day
+from tokentide.session import cached, scratch_scope
 from tokentide.sources.files import Folder
 from tokentide.sources.tables import Table
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A batch then uploads only its own changes.
+    "rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 FINISHED_FILE = "finished.json"
 
 
 def keep_state_on_disk(spark: SparkSession) -> None:
     """Have the streams that this session starts keep their keyed state in RocksDB rather than on the heap."""
-    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    for name, value in STATE_ON_DISK.items():
+        spark.conf.set(f"spark.sql.streaming.stateStore.{name}", value)
 
 
 def progress_folder(spark: SparkSession, output: str) -> Folder:
@@ -89,14 +90,14 @@ class HeldRows:
 class OpenDays(HeldRows):
     """The trades of the days that have not closed yet, in the table `open_trades`.
 
-    A day closes when a trade is published `grace_seconds` or more after its end. An ordinary batch only
-    adds its trades. One that closes days writes what stays open as a single part and frees all others.
+    A day closes when a trade is published after its end. An ordinary batch only adds its trades.
+    One that closes days writes what stays open as a single part and frees all others.
     """
 
-    def __init__(self, trades: DataFrame, number: int, output: str, grace_seconds: int):
+    def __init__(self, trades: DataFrame, number: int, output: str):
         super().__init__(trades.sparkSession, output, "open_trades", number)
         self.open_before = date.fromisoformat(self.note) if self.note else LONG_AGO
-        (open_day,) = trades.agg(utc_day("max(indexed_at)", grace_seconds)).first()
+        (open_day,) = trades.agg(utc_day("max(indexed_at)")).first()
         self.open_from = max(self.open_before, open_day or LONG_AGO)
 
     @property
@@ -109,59 +110,3 @@ class OpenDays(HeldRows):
         keeping = 0 if self.closes_days else len(self.parts)
         still_open = self.together_with(arrived, keeping).where(F.col("ts") >= day_start(self.open_from))
         self.hand_on(still_open, keeping, str(self.open_from))
-
-
-def closed_medians(spark: SparkSession, output: str) -> Table:
-    """The medians of closed days. `emitted_median` stays as it was when `n_late` trades are folded in later."""
-    return Table(spark, output, "closed_medians", "day")
-
-
-def late_trades(spark: SparkSession, output: str) -> Table:
-    return Table(spark, output, "late_trades", "batch")
-
-
-@dataclass(frozen=True)
-class Closing:
-    """What a micro-batch did: it closed the days from `first` up to the day before `open_from`, if any."""
-
-    first: date
-    open_from: date
-    table: Table
-
-    def __bool__(self) -> bool:
-        return self.open_from > self.first
-
-    def days(self) -> list[date]:
-        """Those of its days that had trades."""
-        return [day for day in map(date.fromisoformat, self.table.values()) if self.first <= day < self.open_from]
-
-    def medians(self, days: list[date] | None = None) -> DataFrame:
-        """The counts and medians of some closed days, or of all."""
-        rows = self.table.read() if days is None else self.table.get(*days)
-        return rows.select(*CONTRACT_DAY, "n_tx", "median_price")
-
-
-def close_days(
-    batch: DataFrame, number: int, output: str, *meanwhile: Callable[[], object], grace_seconds: int = GRACE_SECONDS
-) -> Closing:
-    """Append the medians of the days that this batch of trade rows closes to `closed_medians`.
-
-    Trades published after their day closed are set aside in `late_trades`, for `fold_in_late_trades`.
-    """
-    spark = batch.sparkSession
-    trades = valid_trades(batch)
-    days = OpenDays(trades, number, output, grace_seconds)
-    too_late = is_late(grace_seconds) | (F.col("day") < F.lit(days.open_before))
-    counted = trades.where(~too_late).select(*CONTRACT_DAY, "ts", "price", "tx_id")
-    medians = closed_medians(spark, output)
-
-    def emit() -> None:
-        if days.closes_days or not medians.exists():
-            closed = daily_median(days.together_with(counted).where(F.col("day") < F.lit(days.open_from)))
-            medians.replace(closed.selectExpr("*", "0L AS n_late", "median_price AS emitted_median"))
-
-    def set_aside() -> None:
-        late_trades(spark, output).put(trades.where(too_late), number)
-
-    side_by_side(spark, emit, set_aside, lambda: days.hold(counted), *meanwhile)
-    return Closing(days.open_before, days.open_from, medians)

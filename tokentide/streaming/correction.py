@@ -9,7 +9,8 @@ from tokentide.operators.skew import materialize
 from tokentide.operators.trades import CONTRACT_DAY, distinct_days, on_contract_days
 from tokentide.session import scratch_scope
 from tokentide.sources.tables import Table
-from tokentide.streaming.batches import closed_medians, last_finished_batch, late_trades, progress_folder
+from tokentide.streaming.batches import last_finished_batch, progress_folder
+from tokentide.streaming.closing import closed_medians, late_trades
 
 CORRECTED_FILE = "corrected.json"
 

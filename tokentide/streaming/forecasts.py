@@ -25,7 +25,8 @@ from tokentide.plans.daily_forecast import forecast_rows
 from tokentide.plans.model_store import ModelStore
 from tokentide.session import cached
 from tokentide.sources.tables import Table
-from tokentide.streaming.batches import Closing, close_days, each_batch
+from tokentide.streaming.batches import each_batch
+from tokentide.streaming.closing import Closing, close_days, with_closed_days
 
 
 def next_day_forecasts(rows: DataFrame, network: Network | None, output: str) -> DataStreamWriter:
@@ -42,7 +43,7 @@ def next_day_forecasts(rows: DataFrame, network: Network | None, output: str) ->
         issued = score_with_pooled(history, network, first, closing.open_from).join(due, CONTRACT_DAY, "left_semi")
         forecasts.put(issued.drop("horizon"), number)
 
-    return each_batch(rows, output, process)
+    return each_batch(with_closed_days(rows), output, process)
 
 
 def retrained_forecasts(
@@ -66,12 +67,12 @@ def retrained_forecasts(
         with cached(_updated_networks(closing, store, training, update_epochs)) as fitted:
             store.save(fitted, closing.open_from, lambda: current.put(forecast_rows(fitted)))
 
-    return each_batch(rows, output, process)
+    return each_batch(with_closed_days(rows), output, process)
 
 
 def _updated_networks(closing: Closing, store: ModelStore, training: Training, update_epochs: int) -> DataFrame:
     series = series_before(closing.medians(), closing.open_from, training.features)
-    if closing.first == LONG_AGO:
+    if not closing:
         return fit_networks(series, training)
     models = store.load(closing.first, training.features)
     stored = models.selectExpr("contract_id", "weights AS start_weights", "scalers AS old_scalers")
@@ -91,11 +92,12 @@ def forecast_errors(rows: DataFrame, log: DataFrame, output: str) -> DataStreamW
     only after that day has closed is still scored, so neither stream has to wait for the other.
     """
     in_time = log.where(is_usable() & (utc_day("issued_at") <= F.col("target_day")))
-    both = rows.unionByName(in_time, allowMissingColumns=True)
+    closing_stream = with_closed_days(rows)
+    both = closing_stream.unionByName(in_time, allowMissingColumns=True)
 
     def process(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        trades = batch.where("forecast_id IS NULL").select(*rows.columns)
+        trades = batch.where("forecast_id IS NULL").select(*closing_stream.columns)
         arrived = batch.where("forecast_id IS NOT NULL").select(*log.columns)
         issued = Table(spark, output, "issued_forecasts", "target_day")
         closing = close_days(trades, number, output, lambda: issued.add(arrived, number))

@@ -13,12 +13,14 @@ from tokentide.operators.tokens import last_sales, token_median
 from tokentide.operators.trades import CONTRACT, CONTRACT_DAY, TOKEN, of_same_contracts, valid_trades
 from tokentide.session import cached, side_by_side
 from tokentide.sources.tables import Table
-from tokentide.streaming.batches import HeldRows, OpenDays, close_days, each_batch
+from tokentide.streaming.batches import HeldRows, OpenDays, each_batch
+from tokentide.streaming.closing import close_days, with_closed_days
 
 
 def daily_medians(rows: DataFrame, output: str, grace_seconds: int = GRACE_SECONDS) -> DataStreamWriter:
     """Append each contract's exact median to `closed_medians` once, when its day has closed."""
-    return each_batch(rows, output, partial(close_days, output=output, grace_seconds=grace_seconds))
+    process = partial(close_days, output=output, grace_seconds=grace_seconds)
+    return each_batch(with_closed_days(rows, grace_seconds), output, process)
 
 
 def intraday_medians(rows: DataFrame, output: str) -> DataStreamWriter:
@@ -31,7 +33,7 @@ def intraday_medians(rows: DataFrame, output: str) -> DataStreamWriter:
     def process(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         trades = valid_trades(batch)
-        days = OpenDays(trades, number, output, grace_seconds=0)
+        days = OpenDays(trades, number, output)
         counted = trades.where((utc_day("indexed_at") == F.col("day")) & (F.col("day") >= F.lit(days.open_before)))
 
         def update() -> None:
