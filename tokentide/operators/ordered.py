@@ -27,9 +27,9 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra
     return _keep_one(rows, keys, order, F.max, *extra)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each group's first row in `order`. Groups shrink before the shuffle."""
-    return _keep_one(rows, keys, order, F.min)
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
+    """Each group's first row in `order`, plus `extra` aggregates. Groups shrink before the shuffle."""
+    return _keep_one(rows, keys, order, F.min, *extra)
 
 
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Aggregate) -> DataFrame:

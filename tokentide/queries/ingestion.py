@@ -9,6 +9,7 @@ from tokentide.functions.days import day_start
 from tokentide.operators.normalize import normalize_trades
 from tokentide.operators.trades import quality_report
 from tokentide.plans import daily_medians, ingestion
+from tokentide.plans.consolidation import consolidate, trade_candidates
 from tokentide.plans.current_forecasts import upsert_forecasts
 from tokentide.queries.common import load_trades, output_folder
 from tokentide.sources.readers import read_csv_lines, read_json_lines, read_table
@@ -61,6 +62,16 @@ def merge_export_into_history(
     return ingestion.merge_export(read_table(spark, data_dir, "raw_trades"), RAW_TRADE_COLUMNS, folder, load)
 
 
+def consolidate_trade_sources(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Merge the history, both exports and the feed into one history with each trade once, and give its daily medians.
+
+    The output folder can then be the input of any command that needs only token_trades.
+    """
+    names = ("raw_trades", "export_lines", "token_trades", "trade_messages")
+    raw, *others = (read_table(spark, data_dir, name) for name in names)
+    return consolidate(trade_candidates(raw, RAW_TRADE_COLUMNS, *others), output_folder(spark, output))
+
+
 def refresh_daily_medians(
     spark: SparkSession, data_dir: str, *, since: date = LATEST_DELIVERY, output: str | None = None
 ) -> DataFrame:

@@ -69,6 +69,21 @@ SELECT *, if(tx_id IN (SELECT tx_id FROM history), 'updated', 'inserted') AS cha
 UNION ALL
 SELECT *, 'kept' FROM history ANTI JOIN changes USING (tx_id)"""
 
+CONSOLIDATE_TRADE_SOURCES = f"""WITH candidates AS (
+    (WITH {TYPED_RAW} SELECT tx_id, contract_id, day, price, 1 AS source, NULL::TIMESTAMPTZ AS arrival, -row_id AS place
+        FROM typed WHERE {IS_VALID})
+    UNION ALL (WITH {TYPED_LINES} SELECT tx_id, contract_id, day, price, 2, NULL, -line_id FROM typed WHERE {IS_VALID})
+    UNION ALL (WITH {TRADES} SELECT tx_id, contract_id, day, price, 3, NULL, 0 FROM trades)
+    UNION ALL (WITH {TYPED_MESSAGES} SELECT tx_id, contract_id, day, price, 4, received_at, message_id
+        FROM typed WHERE {IS_VALID})),
+winners AS (
+    SELECT *, count(DISTINCT price) OVER (PARTITION BY tx_id) > 1 AS disputed FROM candidates
+    QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY source, arrival, place) = 1)
+SELECT contract_id, day, count(*) AS n_tx, count(*) FILTER (source = 1) AS n_raw, count(*) FILTER (source = 2) AS n_csv,
+    count(*) FILTER (source = 3) AS n_history, count(*) FILTER (source = 4) AS n_feed,
+    count(*) FILTER (disputed) AS n_disputed, median(price) AS median_price
+FROM winners GROUP BY ALL"""
+
 REFRESH_DAILY_MEDIANS = f"""WITH {TRADES}
 SELECT contract_id, day, count(*) AS n_tx, median(price) AS median_price, median(price) FILTER (is_old) AS old_median,
     CASE WHEN bool_and(is_old) THEN 'kept' WHEN bool_or(is_old) THEN 'updated' ELSE 'inserted' END AS change
