@@ -10,6 +10,7 @@ of networks of one shape at once, so that a task is not slowed by a Python loop
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,16 +95,37 @@ def backpropagate(
 
     A finite `error_limit` gives Huber's loss instead: larger errors pull no harder than that.
     """
-    gates, readout, _ = _unpack(weights, hidden)
-    outputs, inputs, active, cell, squashed = _forward(weights, windows, hidden)
+    outputs, inputs, *states = _forward(weights, windows, hidden)
     errors = outputs - labels
     d_output = 2 * shares * np.clip(errors, -error_limit, error_limit)
-    d_gates = np.zeros_like(gates)
+    d_gates = np.zeros_like(_unpack(weights, hidden)[0])
+    for day, d_active in _backward(weights, hidden, d_output, *states):
+        d_gates += _per_network(inputs[day]) @ d_active.swapaxes(1, 2)
+    d_readout = (_per_network(inputs[-1, -hidden - 1 : -1]) @ d_output[..., None])[..., 0]
+    return errors, np.hstack([d_gates.reshape(len(weights), -1), d_readout, d_output.sum(axis=1, keepdims=True)])
+
+
+def sensitivities(weights: np.ndarray, windows: np.ndarray, hidden: int) -> tuple[np.ndarray, np.ndarray]:
+    """The outputs, and the gradient of each one, of shape (networks, examples, parameters)."""
+    outputs, inputs, *states = _forward(weights, windows, hidden)
+    by_day = np.empty((*outputs.shape, len(windows), 4 * hidden), weights.dtype)
+    for day, d_active in _backward(weights, hidden, np.ones_like(outputs), *states):
+        by_day[:, :, day] = d_active.swapaxes(1, 2)
+    seen = np.ascontiguousarray(inputs.transpose(2, 3, 1, 0))
+    d_gates = (seen[..., :-1] @ by_day).reshape(*outputs.shape, -1)
+    return outputs, np.concatenate([d_gates, seen[:, :, -hidden - 1 :, -1]], axis=-1)
+
+
+def _backward(
+    weights: np.ndarray, hidden: int, d_output: np.ndarray, active: np.ndarray, cell: np.ndarray, squashed: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each day from the last, with the gradient before its gates' activations, in an array that the next overwrites."""
+    gates, readout, _ = _unpack(weights, hidden)
     d_cell = np.zeros_like(cell[0])
     d_active = np.empty_like(active[0])
     d_state = np.multiply(readout.T[..., None], d_output, out=np.empty_like(d_cell))
     d_admit, d_keep, d_candidate, d_emit = d_active
-    for day in reversed(range(len(windows))):
+    for day in reversed(range(len(active))):
         admit, keep, candidate, emit = active[day]
         # Back through state = emit * tanh(cell).
         d_state *= emit
@@ -118,11 +140,9 @@ def backpropagate(
         d_cell *= keep
         np.multiply(d_cell, cell[day], out=d_keep)
         d_keep *= 1 - keep
-        # Back through the gates' inputs, to the weights and to the previous state.
-        d_gates += _per_network(inputs[day]) @ _per_network(d_active).swapaxes(1, 2)
+        yield day, _per_network(d_active)
+        # Back through the gates' inputs to the previous state.
         np.matmul(gates[:, -hidden - 1 : -1], _per_network(d_active), out=_per_network(d_state))
-    d_readout = (_per_network(inputs[-1, -hidden - 1 : -1]) @ d_output[..., None])[..., 0]
-    return errors, np.hstack([d_gates.reshape(len(weights), -1), d_readout, d_output.sum(axis=1, keepdims=True)])
 
 
 @dataclass(frozen=True)

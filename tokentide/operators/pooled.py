@@ -1,11 +1,12 @@
 """Training a single LSTM on the series of all contracts.
 
-Each epoch is one Spark job. Tasks compute the gradient of their own examples, the sums are added up,
-and one Adam step follows. Only weights and gradients ever leave the executors.
+Each epoch is one Spark job. Tasks sum the loss and its derivatives over their own examples, those sums
+are added up, and one step of the optimiser follows. Only weights and sums ever leave the executors.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,71 +14,129 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokentide.functions import lstm
+from tokentide.functions.damped_newton import DampedNewton
 from tokentide.functions.windows import SeriesBatch, examples_at_once
 from tokentide.operators.training import Training
 from tokentide.session import busy_tasks
 
 # Series lie in `busy_tasks` partitions. Beyond this many, their gradients are added up on the cluster.
-MAX_COLLECTED_GRADIENTS = 256
+MAX_COLLECTED_GRADIENTS = 32
+
+# The curvature grows with the square of the number of weights. For this many it takes 12 MB.
+MAX_CURVED_WEIGHTS = 1200
 
 
 @dataclass(frozen=True)
 class Epoch:
-    """The optimiser after `adam.steps` steps, and its weights' mean squared error over all examples."""
+    """The `weights` after a `number` of steps, their mean squared error, and what `adam` needs to go on from them."""
 
-    adam: lstm.Adam
+    number: int
+    weights: np.ndarray
     n_train: int
     loss: float
+    adam: lstm.Adam | None = None
+
+
+class _Pass(NamedTuple):
+    """What one pass over all examples finds, as means."""
+
+    n_train: int
+    squared_error: float
+    huber_loss: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+
+def fit_pooled(scaled: DataFrame, training: Training, on_epoch: Callable[[Epoch], None]) -> Epoch | None:
+    """Train a new network, and return its last epoch, or None if there are no examples.
+
+    A pass over all examples is costly and the network small, so each pass also measures the Gauss-Newton
+    curvature, which makes for far longer steps. A network of over `MAX_CURVED_WEIGHTS` takes Adam's instead.
+    Each epoch has the best weights so far and is also handed to `on_epoch`. The series should be cached.
+    """
+    origin = training.initial_weights()
+    if len(origin) > MAX_CURVED_WEIGHTS:
+        return train_pooled(scaled, training, lstm.Adam.start(origin), on_epoch)
+    search, best = DampedNewton(origin), None
+    for number in range(training.epochs + 1):
+        if (found := _one_pass(scaled, training, search.trial, curved=True)) is None:
+            return None
+        pull, offset = training.prior / found.n_train, search.trial - origin
+        derivatives = found.gradient + pull * offset, found.curvature + pull * np.eye(len(origin))
+        if search.tell(found.huber_loss + pull * (offset @ offset) / 2, *derivatives) or not best:
+            best = found
+        on_epoch(epoch := Epoch(number, search.best, best.n_train, best.squared_error))
+    return epoch
 
 
 def train_pooled(
     scaled: DataFrame, training: Training, adam: lstm.Adam, on_epoch: Callable[[Epoch], None]
 ) -> Epoch | None:
-    """Train on from `adam` and return the last epoch, or None if there are no examples.
-
-    Every epoch, starting with that of `adam` itself, is also handed to `on_epoch`. The scaled series
-    are read once per epoch, so they should be cached.
-    """
-    examples = scaled.select("first_day", "cutoff", "scalers", "inputs", "labels")
-    add_up = _add_on_cluster if busy_tasks(scaled) > MAX_COLLECTED_GRADIENTS else _add_collected
+    """Like `fit_pooled`, but by Adam, going on from `adam`, which is also the first epoch."""
     epoch = None
-    while adam.steps <= training.epochs:
-        totals = add_up(_partial_sums(examples, training, adam.weights))
-        if not np.any(totals):
-            break
-        n_train, squared_error, gradient = totals[0], totals[1], totals[2:]
-        epoch = Epoch(adam, int(n_train), float(squared_error / n_train))
-        on_epoch(epoch)
-        adam = adam.step(gradient / n_train, training.rate(adam.steps / training.epochs))
+    while adam.steps <= training.epochs and (found := _one_pass(scaled, training, adam.weights)):
+        on_epoch(epoch := Epoch(adam.steps, adam.weights, found.n_train, found.squared_error, adam))
+        adam = adam.step(found.gradient, training.rate(adam.steps / training.epochs))
     return epoch
 
 
-def _partial_sums(examples: DataFrame, training: Training, weights: np.ndarray) -> DataFrame:
-    """One vector per partition: its number of examples, their squared error, then their summed gradient."""
-    at_once = examples_at_once(training.lookback, training.hidden_units)
+def with_pooled_network(scaled: DataFrame, last: Epoch | None, training: Training) -> DataFrame:
+    """The series before a cutoff as if each had trained the pooled network. A short one reads all the days it has."""
+    examples = F.array_compact(F.slice("median_price", training.lookback + 1, F.size("median_price")))
+    return scaled.withColumns({
+        "n_train": F.size(examples).cast("long"),
+        "n_pooled": F.lit(last.n_train if last else 0).cast("long"),
+        "weights": F.lit(last.weights if last else None).cast("array<double>"),
+        "lookback": F.least(F.size("median_price"), F.lit(training.lookback)),
+        "hidden_units": F.lit(training.hidden_units),
+    })
+
+
+def _one_pass(scaled: DataFrame, training: Training, weights: np.ndarray, curved: bool = False) -> _Pass | None:
+    examples = scaled.select("first_day", "cutoff", "scalers", "inputs", "labels")
+    add_up = _add_on_cluster if busy_tasks(scaled) > MAX_COLLECTED_GRADIENTS else _add_collected
+    totals = add_up(_partial_sums(examples, training, weights, curved))
+    if not np.any(totals):
+        return None
+    losses, gradient, curvature = np.split(totals[1:] / totals[0], [2, 2 + len(weights)])
+    return _Pass(int(totals[0]), *losses.tolist(), gradient, curvature.reshape(-1, len(weights)))
+
+
+def _partial_sums(examples: DataFrame, training: Training, weights: np.ndarray, curved: bool) -> DataFrame:
+    """One vector per partition that has examples: the fields of `_Pass`, summed over those."""
+    at_once, limit = examples_at_once(training.lookback, training.hidden_units), training.error_limit
+
+    def sums_over(inputs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        if curved:
+            (outputs,), (slopes,) = lstm.sensitivities(weights[None], inputs, training.hidden_units)
+            errors = outputs - wanted[0]
+            # Beyond the limit, Huber's loss is stood in for by the flatter parabola that touches it there.
+            weighed = slopes * np.sqrt(2 / np.maximum(1, np.abs(errors) / limit))[:, None]
+            derivatives = [2 * errors.clip(-limit, limit) @ slopes, (weighed.T @ weighed).ravel()]
+        else:
+            errors, derivatives = lstm.backpropagate(weights[None], inputs, wanted, 1.0, training.hidden_units, limit)
+        pulls = errors.clip(-limit, limit)
+        return np.concatenate([[errors.size, np.sum(errors**2), np.sum(pulls * (2 * errors - pulls))], *derivatives])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(2 + len(weights))
+        sums = 0
         for batch in batches:
             series = SeriesBatch(batch)
             row, day, label = series.examples(training.lookback)
             for start in range(0, len(row), at_once):
                 some = np.s_[None, start : start + at_once]
                 windows = series.windows(row[some], day[some], training.lookback)
-                wanted = windows.as_outputs(label[some])
-                errors, gradient = lstm.backpropagate(
-                    weights[None], windows.inputs, wanted, 1.0, training.hidden_units, training.error_limit
-                )
-                sums += np.concatenate([[errors.size, np.sum(errors**2)], gradient[0]])
-        yield pa.record_batch({"sums": [sums]})
+                sums += sums_over(windows.inputs, windows.as_outputs(label[some]))
+        if np.any(sums):
+            yield pa.record_batch({"sums": [sums]})
 
     return examples.mapInArrow(add_up, "sums array<double>")
 
 
 def _add_collected(sums: DataFrame) -> np.ndarray:
-    return np.sum([row.sums for row in sums.collect()], axis=0)
+    return sum(vector.values.to_numpy() for vector in sums.toArrow()["sums"])
 
 
 def _add_on_cluster(sums: DataFrame) -> np.ndarray:
-    totals = sums.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col"))
-    return np.array([total for _, total in sorted(totals.collect())])
+    totals = sums.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("total"))
+    return totals.toArrow().sort_by("pos")["total"].to_numpy()

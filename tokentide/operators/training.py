@@ -26,7 +26,7 @@ VALUE_LIMIT = 1e15
 
 @dataclass(frozen=True)
 class Training:
-    """What a network sees and how it learns: full-batch Adam on Huber's loss.
+    """What a network sees and how it learns: on Huber's loss, by full-batch Adam unless it is pooled.
 
     Attributes:
         features: The daily inputs, starting with the carried median price.

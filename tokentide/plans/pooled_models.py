@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokentide.functions.lstm import Adam
 from tokentide.operators.baselines import fit_linear
 from tokentide.operators.evaluation import miss
-from tokentide.operators.pooled import Epoch, train_pooled
+from tokentide.operators.pooled import Epoch, fit_pooled, train_pooled
 from tokentide.operators.quantiles import exact_quantiles
 from tokentide.operators.scoring import Network, forecast_held_out_days
 from tokentide.operators.series import build_sequences, scale, series_around, value_on
@@ -38,10 +38,10 @@ class TrainingLog:
         self._folder = Folder(spark, Folder(spark, output).make(f"training_log/{run}"))
 
     def append(self, epoch: Epoch) -> None:
-        adam = epoch.adam
-        state = {"weights": adam.weights.tolist(), "mean": adam.mean.tolist(), "square": adam.square.tolist()}
-        record = {"epoch": adam.steps, "n_train": epoch.n_train, "loss": epoch.loss, **state}
-        self._folder.write_json(f"epoch-{adam.steps:05}.json", record)
+        record = {"epoch": epoch.number, "n_train": epoch.n_train, "loss": epoch.loss, "weights": list(epoch.weights)}
+        if epoch.adam:
+            record |= {"mean": epoch.adam.mean.tolist(), "square": epoch.adam.square.tolist()}
+        self._folder.write_json(f"epoch-{epoch.number:05}.json", record)
 
     def latest(self, epochs: int) -> Adam | None:
         """The optimiser at the last complete epoch that was saved, up to epoch `epochs`."""
@@ -56,13 +56,14 @@ class TrainingLog:
 
 def _network(last: Epoch, cutoff: date, training: Training) -> Network:
     shape = training.lookback, training.hidden_units, training.features, training.scaling
-    return Network(cutoff, *shape, last.adam.weights)
+    return Network(cutoff, *shape, last.weights)
 
 
-def _pooled_model(spark: SparkSession, last: Epoch, cutoff: date, training: Training) -> DataFrame:
-    """The network after its last epoch as one row. A null `contract_id` marks it as serving all contracts."""
+def pooled_model(spark: SparkSession, last: Epoch | None, cutoff: date, training: Training) -> DataFrame:
+    """The network after its last epoch, if any, as one row. A null `contract_id` marks it as serving all contracts."""
     schema = "contract_id string, cutoff date, weights array<double>, n_train bigint, train_loss double"
-    return with_shape(few_rows(spark, [(None, cutoff, last.adam.weights, last.n_train, last.loss)], schema), training)
+    rows = [(None, cutoff, last.weights, last.n_train, last.loss)] if last else []
+    return with_shape(few_rows(spark, rows, schema), training)
 
 
 def pooled_holdout_test(trades: DataFrame, cutoff: date, output: str, training: Training) -> DataFrame:
@@ -75,7 +76,7 @@ def pooled_holdout_test(trades: DataFrame, cutoff: date, output: str, training:
     forecasts = Table(spark, output, "holdout_forecasts", "cutoff")
     series = series_around(trades, cutoff, training.features)
     with cached(scale(series, training.features, training.scaling)) as scaled:
-        last = train_pooled(scaled, training, Adam.start(training.initial_weights()), log.append)
+        last = fit_pooled(scaled, training, log.append)
         if last is None:
             schema = "contract_id string, day date, n_train bigint, last_median double, actual double, predicted double"
             return few_rows(spark, [], schema)
@@ -85,7 +86,7 @@ def pooled_holdout_test(trades: DataFrame, cutoff: date, output: str, training:
             scaled,
             cutoff,
             lambda: forecasts.put(tested.select(*HOLDOUT_COLUMNS), cutoff),
-            pooled=_pooled_model(spark, last, cutoff, training),
+            pooled=pooled_model(spark, last, cutoff, training),
         )
     return forecasts.get(cutoff).drop("cutoff", "unadjusted")
 
@@ -104,18 +105,18 @@ def fine_tuning_test(
     log = TrainingLog(spark, output, f"{cutoff}-fresh")
     forecasts = Table(spark, output, "fine_tuned_forecasts", "cutoff")
     with cached(scale(series_around(trades, cutoff, training.features), training.features, training.scaling)) as scaled:
-        last = train_pooled(scaled, pooling, Adam.start(training.initial_weights()), log.append)
+        last = fit_pooled(scaled, pooling, log.append)
         if last is None:
             prices = ", ".join(f"{name} double" for name in ("last_median", "actual", *COMPARED))
             return few_rows(spark, [], f"contract_id string, day date, n_train bigint, {prices}")
-        with cached(train_networks(scaled, tuning, origin=last.adam.weights)) as tuned:
+        with cached(train_networks(scaled, tuning, origin=last.weights)) as tuned:
             compared = _side_by_side_forecasts(
                 forecast_held_out_days(scaled, _network(last, cutoff, training)),
                 forecast_held_out_days(tuned),
                 forecast_held_out_days(train_networks(scaled, training)),
             )
             ModelStore(spark, f"{output}/tuned").save(tuned, cutoff, lambda: forecasts.put(compared, cutoff))
-        ModelStore(spark, f"{output}/pooled").save(scaled, cutoff, pooled=_pooled_model(spark, last, cutoff, training))
+        ModelStore(spark, f"{output}/pooled").save(scaled, cutoff, pooled=pooled_model(spark, last, cutoff, training))
     Table(spark, output, "fine_tuning_errors", "cutoff").put(_misses_by_history(forecasts.get(cutoff)), cutoff)
     return forecasts.get(cutoff).drop("cutoff")
 
@@ -155,7 +156,7 @@ def continue_training(
     series = series_around(history_before(trades, cutoff), cutoff, training.features)
     with cached(scale(series, training.features, training.scaling)) as scaled:
         if last := train_pooled(scaled, training, log.latest(epochs) or Adam.start(network.weights), log.append):
-            ModelStore(spark, output).save(scaled, cutoff, pooled=_pooled_model(spark, last, cutoff, training))
+            ModelStore(spark, output).save(scaled, cutoff, pooled=pooled_model(spark, last, cutoff, training))
     return log.losses().where(F.col("epoch") <= epochs)
 
 
