@@ -49,6 +49,11 @@ class History:
         known = np.array([self.features(self.first + n * DAY) for n in range((cutoff - self.first).days)])
         return known.min(axis=0), np.where(np.ptp(known, axis=0) > 0, np.ptp(known, axis=0), 1)
 
+    def robust_scaler(self, cutoff: date) -> tuple[np.ndarray, np.ndarray]:
+        recent = [median for day, median in self.medians.items() if day < cutoff][-15:]
+        level = statistics.median(recent) or self.relative_scaler(cutoff)[0]
+        return np.array([level]), np.array([2 * level])
+
     def window(self, day: date, lookback: int, scaler: tuple) -> np.ndarray:
         return (np.array([self.features(day - back * DAY) for back in range(lookback, 0, -1)]) - scaler[0]) / scaler[1]
 
@@ -68,7 +73,8 @@ class History:
         """A stored model's outputs from a day on, scaled and in price units; none if it cannot be applied."""
         if self.first >= model["cutoff"] or (day - self.first).days < model["lookback"]:
             return []
-        center, spread = scaler = self.scaler(model["cutoff"])
+        fit = self.robust_scaler if model.get("scaling") == "robust" else self.scaler
+        center, spread = scaler = fit(model["cutoff"])
         values, outputs = self.window(day, model["lookback"], scaler)[:, : len(model["features"])], []
         for _ in range(horizon):
             outputs.append(float(lstm(np.array(model["weights"]), model["hidden_units"], values[None])[0]))
@@ -85,7 +91,7 @@ class History:
         """The price that a network predicts if it sees each window against its own level."""
         usual, swing = self.relative_scaler(model["cutoff"])
         window = np.array([self.features(day - back * DAY)[0] for back in range(model["lookback"], 0, -1)])
-        level, unit = statistics.median(window[-3:]), statistics.median_high(window) or usual
+        level, unit = statistics.median_high(window[-3:]), statistics.median_high(window) or usual
         inputs = np.log((window + unit) / (level + unit)) / swing
         output = lstm(np.array(model["weights"]), model["hidden_units"], inputs[None, :, None])[0]
         return float((level + unit) * math.exp(output * swing) - unit)

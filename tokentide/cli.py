@@ -41,6 +41,8 @@ OPTION_HELP = {
     "last": "the last day of the range",
     "since": "the day from which arrivals count as new",
     "log": "a Parquet table of forecasts to use instead of the input's forecast_log",
+    "store": "the output folder of earlier renewals of the model store",
+    "pooled": "train one network on all contracts instead of one for each",
     "lookback": "the days in an input window",
     "load": "the name of this delivery; using it again replaces that delivery",
     "loads": "the number of batches in which the rows arrive",

@@ -50,19 +50,23 @@ def predict_medians(
     )
 
 
-def forecast_cutoff_day(fitted: DataFrame) -> DataFrame:
-    """One forecast per fitted series for its cutoff day: by its LSTM, or else the last known median."""
-    outputs = _with_outputs(fitted, F.col("cutoff"), F.col("cutoff"), network=None, horizon=1)
-    learned = to_price_units(F.get("_outputs", 0))
-    last_median = value_on(PRICE, "cutoff", days_before=1)
-    return outputs.withColumns({
-        "day": F.col("cutoff"),
-        "model": F.when(learned.isNull(), "naive").otherwise("lstm"),
-        "last_median": last_median,
-        **_as_price(F.coalesce(learned, last_median)),
+def predict_day(scaled: DataFrame, day: Column) -> DataFrame:
+    """Each series with its network's `learned` median for a `day`, if it has one, and the `last_median` before it."""
+    return _with_outputs(scaled, day, day, network=None, horizon=1).withColumns({
+        "day": day,
+        "learned": to_price_units(F.get("_outputs", 0)),
+        "last_median": value_on(PRICE, day, days_before=1),
     }).drop("_from", "_outputs")
 
 
+def forecast_cutoff_day(fitted: DataFrame, model: str = "lstm") -> DataFrame:
+    """One forecast per fitted series for its cutoff day: by its network, named `model`, or else the last median."""
+    return predict_day(fitted, F.col("cutoff")).withColumns({
+        "model": F.when(F.isnull("learned"), "naive").otherwise(model),
+        **_as_price(F.coalesce("learned", "last_median")),
+    }).drop("learned")
+
+
 def forecast_held_out_days(scaled: DataFrame, network: Network | None = None) -> DataFrame:
     """A forecast for each trading day from the cutoff on, beside its `actual` and the `last_median` before it."""
     return predict_medians(scaled, F.col("cutoff"), network=network).withColumns({

@@ -5,6 +5,7 @@
 number of cutoffs, windows, training, scoring) needs no further shuffle or join.
 """
 
+import sys
 from collections.abc import Sequence
 from datetime import date
 
@@ -24,11 +25,15 @@ PRICE_AND_COUNT = (PRICE, "n_tx")
 
 MIN_MAX = "min_max"
 RELATIVE = "relative"
-SCALINGS = (MIN_MAX, RELATIVE)
+ROBUST = "robust"
+SCALINGS = (MIN_MAX, RELATIVE, ROBUST)
 
 # A weekly pattern moves the price on at least two days in seven, so this quantile of the moves sees it.
 SWING_QUANTILE = 0.8
 
+# The recent level of a price is the median of so many last trading days.
+RECENT_DAYS = 15
+
 
 def daily_inputs(trades: DataFrame, features: Sequence[str]) -> DataFrame:
     """The daily median and count, and whatever other daily figures the `features` name."""
@@ -121,19 +126,19 @@ def fit_scalers(series: DataFrame, features: Sequence[str] = PRICE_ONLY, method:
     median then squeezes all other days together, and a new price level lies outside what a network knows.
     With `RELATIVE` a network sees prices only against each window's own level (see `Windows`). The price's
     spread is then its usual positive median, and its `swing` the size of a larger move between trading
-    days, on a log scale. Other features are centred on their medians. `method` may differ by row.
+    days, on a log scale. Other features are centred on their medians. `ROBUST` needs nothing but center
+    and spread, like `MIN_MAX`, but takes both from the price's recent level. `method` may differ by row.
     """
-    is_relative = F.lit(method) == RELATIVE
     # The price is judged by its trading days, so that a median carried over a long gap counts once.
     sources = ["median_price" if feature == PRICE else feature for feature in features]
     known = {f"_known_{source}": F.sort_array(F.array_compact(before_cutoff(source))) for source in sources}
-    scalers = [_scaler(feature, values, is_relative) for feature, values in zip(features, known, strict=True)]
+    scalers = [_scaler(feature, values, F.lit(method)) for feature, values in zip(features, known, strict=True)]
     fitted = _with_price_moves(series).withColumns(known).withColumn("scalers", F.array(*scalers))
     return fitted.select(*series.drop("scalers").columns, "scalers")
 
 
 def _with_price_moves(series: DataFrame) -> DataFrame:
-    """Add the `_usual` positive median before the cutoff and the sorted `_moves` of log(median + usual)."""
+    """Add, from before the cutoff, the `_usual` positive median, the `_recent` ones and the `_moves` between them."""
     # Halving first keeps the sum of the two largest prices finite.
     logs = "transform(_medians, median -> ln(greatest(median / 2 + _usual / 2, 4.9E-324D)))"
     moves = "transform(slice(_logs, 2, size(_logs)), (later, place) -> abs(later - _logs[place]))"
@@ -141,12 +146,13 @@ def _with_price_moves(series: DataFrame) -> DataFrame:
         series.withColumn("_medians", F.array_compact(before_cutoff("median_price")))
         .withColumn("_positive", F.expr("sort_array(filter(_medians, median -> median > 0))"))
         .withColumn("_usual", F.coalesce(sorted_quantile("_positive"), F.lit(1.0)))
+        .withColumn("_recent", F.sort_array(F.slice(F.reverse("_medians"), 1, RECENT_DAYS)))
         .withColumn("_logs", F.expr(logs))
         .withColumn("_moves", F.sort_array(F.expr(moves)))
     )
 
 
-def _scaler(feature: str, sorted_values: str, is_relative: Column) -> Column:
+def _scaler(feature: str, sorted_values: str, method: Column) -> Column:
     def scaler(center: Column, spread: Column, swing: Column) -> Column:
         named = {"feature": F.lit(feature), "center": center, "spread": spread, "swing": swing.cast("double")}
         return F.struct(*[value.alias(name) for name, value in named.items()])
@@ -158,9 +164,12 @@ def _scaler(feature: str, sorted_values: str, is_relative: Column) -> Column:
     extent = or_one(F.element_at(sorted_values, -1) - least)
     if feature == PRICE:
         relative = scaler(F.lit(0.0), F.col("_usual"), or_one(sorted_quantile("_moves", SWING_QUANTILE)))
+        level = F.coalesce(F.nullifzero(sorted_quantile("_recent")), "_usual")
+        robust = scaler(level, F.least(2 * level, F.lit(sys.float_info.max)), F.lit(None))
     else:
-        relative = scaler(sorted_quantile(sorted_values), extent, F.lit(None))
-    return F.when(is_relative, relative).otherwise(scaler(least, extent, F.lit(None)))
+        relative = robust = scaler(sorted_quantile(sorted_values), extent, F.lit(None))
+    chosen = F.when(method == RELATIVE, relative).when(method == ROBUST, robust)
+    return chosen.otherwise(scaler(least, extent, F.lit(None)))
 
 
 def scaler_rows(series: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Their inputs are scaled by the days before their own cutoff, however much later they are used, and in
 the way that their `scaling` names: by min-max if it is null or there is no such column.
+
+A model comes into force on its cutoff, or, if it was promoted, on its `in_force_from`. Of those that have,
+the last promoted one serves; without any, that with the latest cutoff. The greater id settles a tie.
 """
 
 from collections.abc import Sequence
@@ -11,9 +14,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokentide.functions.days import ONE_DAY
 from tokentide.functions.numeric import is_finite
-from tokentide.operators.scoring import Network, predict_medians
-from tokentide.operators.series import MIN_MAX, PRICE_AND_COUNT, PRICE_ONLY, SCALINGS, at_cutoffs, pack_series, scale
+from tokentide.operators.ordered import keep_last
+from tokentide.operators.scoring import Network, predict_day, predict_medians
+from tokentide.operators.series import (
+    MIN_MAX,
+    PRICE,
+    PRICE_AND_COUNT,
+    PRICE_ONLY,
+    SCALINGS,
+    at_cutoffs,
+    pack_series,
+    scale,
+)
 from tokentide.operators.trades import CONTRACT
 from tokentide.operators.training import Training
 from tokentide.session import few_rows
@@ -21,14 +35,24 @@ from tokentide.session import few_rows
 # How networks that are exchanged as stored models are trained: min-max scaled, on the plain squared error.
 EXCHANGE_TRAINING = Training(scaling=MIN_MAX, error_limit=np.inf, prior=0.0, epochs=40, learning_rate=0.03)
 
+PRECEDENCE = ["in_force_from", "cutoff", "model_id"]
+NETWORK = ["lookback", "hidden_units", "scaling", "weights"]
+
 
 def _has_features(features: Sequence[str]) -> Column:
     return F.col("features").eqNullSafe(F.lit(list(features)))
 
 
-def with_scaling(models: DataFrame) -> DataFrame:
-    stated = F.col("scaling") if "scaling" in models.columns else F.lit(None)
-    return models.withColumn("scaling", F.coalesce(stated, F.lit(MIN_MAX)))
+def with_defaults(models: DataFrame) -> DataFrame:
+    """The models with the columns that a store may leave out: `scaling` and `in_force_from`."""
+    optional = {"scaling": F.lit(MIN_MAX), "in_force_from": F.lit(None).cast("date")}
+    return models.withColumns({
+        name: F.coalesce(name, default) if name in models.columns else default for name, default in optional.items()
+    })
+
+
+def first_day_in_force() -> Column:
+    return F.greatest("cutoff", "in_force_from")
 
 
 def model_status() -> Column:
@@ -47,37 +71,34 @@ def model_status() -> Column:
 
 
 def sound_models(models: DataFrame, features: Sequence[str]) -> DataFrame:
-    return with_scaling(models).where(_has_features(features) & (model_status() == "sound"))
+    return with_defaults(models).where(_has_features(features) & (model_status() == "sound"))
 
 
 def unsound_models(models: DataFrame) -> DataFrame:
     """The models that must not be used, each with its `reason`."""
-    return with_scaling(models).withColumn("reason", model_status()).where("reason <> 'sound'")
+    return with_defaults(models).withColumn("reason", model_status()).where("reason <> 'sound'")
 
 
 def models_in_force(models: DataFrame, unsound: DataFrame, today: date) -> DataFrame:
-    """Each model's `status`, and whether it is the newest sound one for its contract and features.
+    """Each model's `status`, and whether it is the sound one that serves its contract and features `today`.
 
     Taking the result of `unsound_models` spares it from reading any weights again.
     """
-    checked = models.join(unsound.select("model_id", "reason"), "model_id", "left").selectExpr(
-        "model_id", "contract_id", "features", "cutoff", "coalesce(reason, 'sound') AS status"
+    checked = with_defaults(models).join(unsound.select("model_id", "reason"), "model_id", "left").selectExpr(
+        "contract_id", "features", *PRECEDENCE, "coalesce(reason, 'sound') AS status"
     )
-    newest = (
-        checked.where((F.col("status") == "sound") & (F.col("cutoff") <= F.lit(today)))
-        .groupBy("contract_id", "features")
-        .agg(F.max(F.struct("cutoff", "model_id")).alias("newest"))
-        .select("newest.model_id", F.lit(True).alias("in_force"))
-    )
-    return checked.drop("features", "cutoff").join(newest, "model_id", "left").fillna({"in_force": False})
+    usable = checked.where((F.col("status") == "sound") & (first_day_in_force() <= F.lit(today)))
+    serving = keep_last(usable, ["contract_id", "features"], PRECEDENCE).selectExpr("model_id", "true AS in_force")
+    marked = checked.select("model_id", "contract_id", "status").join(serving, "model_id", "left")
+    return marked.fillna({"in_force": False})
 
 
 def pooled_network(models: DataFrame, features: Sequence[str], day: date | None = None) -> Network | None:
-    """The newest sound network that serves every contract and, if given, may forecast `day`."""
+    """The sound network that serves every contract on `day`, or else in the end."""
     candidates = sound_models(models.where("contract_id IS NULL"), features)
     if day is not None:
-        candidates = candidates.where(F.col("cutoff") <= F.lit(day))
-    row = candidates.orderBy(F.desc("cutoff"), F.desc("model_id")).first()
+        candidates = candidates.where(first_day_in_force() <= F.lit(day))
+    row = candidates.orderBy(*map(F.desc, PRECEDENCE)).first()
     if row is None:
         return None
     weights = np.array(row.weights)
@@ -100,21 +121,54 @@ def score_with_pooled(
 
 def own_models(models: DataFrame, day: date) -> DataFrame:
     """The sound networks that each serve one contract, read only its price and may forecast `day`."""
-    return sound_models(models.where(F.isnotnull("contract_id") & (F.col("cutoff") <= F.lit(day))), PRICE_ONLY)
+    own = sound_models(models.where("contract_id IS NOT NULL"), PRICE_ONLY)
+    return own.where(first_day_in_force() <= F.lit(day)).select("contract_id", *PRECEDENCE, *NETWORK)
+
+
+def terms_of_service(models: DataFrame, first: date, last: date) -> DataFrame:
+    """Each of the `own_models` that serves between two days, with its `term_start` and `term_end` within them.
+
+    A term ends when any model that takes precedence comes into force. Matching models to days in this
+    way pairs no day with more than one model, and carries each model's weights once.
+    """
+    ahead = Window.partitionBy("contract_id").orderBy(*map(F.desc, PRECEDENCE))
+    displaced = F.min(first_day_in_force()).over(ahead.rowsBetween(Window.unboundedPreceding, -1))
+    start, end = F.greatest(first_day_in_force(), F.lit(first)), F.least(displaced - 1, F.lit(last))
+    return own_models(models, last).withColumns({"term_start": start, "term_end": end}).where("term_start <= term_end")
 
 
 def score_with_own(daily: DataFrame, models: DataFrame, first: date, last: date) -> DataFrame:
-    """Forecast each day from `first` through `last` with the contract's newest model that is old enough."""
-    network = F.max_by(F.struct("model_id", "lookback", "hidden_units", "scaling", "weights"), "model_id")
-    successor = F.lead("cutoff").over(Window.partitionBy("contract_id").orderBy("cutoff"))
-    terms = (
-        own_models(models, last)
-        .groupBy("contract_id", "cutoff")
-        .agg(network.alias("network"))
-        .select("contract_id", "cutoff", "network.*", F.least(successor - 1, F.lit(last)).alias("last_day"))
-        .where(F.col("last_day") >= F.lit(first))
-    )
-    series = pack_series(daily, end=last).join(terms, CONTRACT).where("first_day < cutoff")
-    scaled = scale(series, method=F.col("scaling"))
-    forecasts = predict_medians(scaled, F.greatest("cutoff", F.lit(first)), F.col("last_day"))
+    """Forecast each day from `first` through `last` with the contract's model that is in force on it."""
+    series = pack_series(daily, end=last).join(terms_of_service(models, first, last), CONTRACT)
+    scaled = scale(series.where("first_day < cutoff"), method=F.col("scaling"))
+    forecasts = predict_medians(scaled, F.col("term_start"), F.col("term_end"))
     return forecasts.select("contract_id", "day", "model_id", "scaled_output", "predicted")
+
+
+def forecast_with_own(daily: DataFrame, models: DataFrame, day: date) -> DataFrame:
+    """One forecast for `day` per contract that traded before it, with the network in force and its scaler.
+
+    `basis` is 'promoted' or 'stored'. It is 'naive', and the last median is repeated, for a contract
+    that has no network, no trade before that one's cutoff or fewer days than it reads.
+    """
+    series = pack_series(daily, end=day - ONE_DAY).join(terms_of_service(models, day, day), CONTRACT, "left")
+    serves = (F.col("first_day") < F.col("cutoff")) & (F.size(PRICE) >= F.col("lookback"))
+    served = series.withColumns({name: F.when(serves, F.col(name)) for name in (*PRECEDENCE, *NETWORK)})
+    # Without a network a series is scaled only for form's sake, so that all contracts take one pass.
+    served = served.withColumns({"cutoff": F.coalesce("cutoff", F.lit(day)), "used_weights": F.col("weights")})
+    scored = predict_day(scale(served, method=F.col("scaling")), F.lit(day))
+    described = {"cutoff": "cutoff", "center": "scalers[0].center", "spread": "scalers[0].spread"}
+    cutoff, *scaler = (f"nvl2(model_id, {value}, NULL) AS {name}" for name, value in described.items())
+    return scored.selectExpr(
+        "contract_id",
+        "day",
+        "CASE WHEN model_id IS NULL THEN 'naive' WHEN in_force_from IS NULL THEN 'stored' ELSE 'promoted' END AS basis",
+        "model_id",
+        cutoff,
+        "lookback",
+        "hidden_units",
+        "used_weights AS weights",
+        *scaler,
+        "last_median",
+        "coalesce(learned, last_median) AS predicted",
+    )

@@ -6,23 +6,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokentide.functions.days import day_start, days_between, is_one_of
+from tokentide.functions.days import day_start, days_between
 from tokentide.functions.numeric import array_sum
 from tokentide.operators.ordered import keep_last
+from tokentide.operators.pooled import fit_pooled, with_pooled_network
 from tokentide.operators.scoring import forecast_cutoff_day
-from tokentide.operators.series import daily_inputs, series_before
+from tokentide.operators.series import daily_inputs, scale, series_before
 from tokentide.operators.trades import CONTRACT_DAY, history_before, on_contract_days
 from tokentide.operators.training import Training, fit_networks
 from tokentide.plans.model_store import ModelStore
-from tokentide.session import cached
+from tokentide.plans.pooled_models import TrainingLog, pooled_model
+from tokentide.session import cached, scratch_scope
 from tokentide.sources.files import Folder
 from tokentide.sources.tables import Table
 
+# A series is a snapshot and the changes of the runs since, in at most this many partitions together.
+MAX_CUTOFFS = 7
 
-def forecast_rows(fitted: DataFrame) -> DataFrame:
+
+def forecast_rows(fitted: DataFrame, model: str = "lstm", *extra: str) -> DataFrame:
     """The published forecast of each fitted `series_before`, with the number of trades it rests on."""
-    forecasts = forecast_cutoff_day(fitted).withColumn("n_tx", array_sum("n_tx").cast("long"))
-    return forecasts.select("contract_id", "day", "model", "n_tx", "n_train", "last_median", "predicted", "unadjusted")
+    forecasts = forecast_cutoff_day(fitted, model).withColumn("n_tx", array_sum("n_tx").cast("long"))
+    return forecasts.select(*CONTRACT_DAY, "model", "n_tx", "n_train", *extra, "last_median", "predicted", "unadjusted")
 
 
 def as_forecast_log(forecasts: DataFrame, day: date) -> DataFrame:
@@ -43,11 +48,16 @@ class DailyForecast:
 
     A run for one day writes `daily_series`, `scalers` and `models` under that cutoff and `forecasts`
     under that day, then records the day and its settings in `finished`. Outputs of other days are never
-    touched. In catching up, a day stores only the rows of its series that the run before it lacked.
+    touched. In catching up, a day stores only the rows of its series that the run before it lacked, and
+    once a week folds those into a new snapshot, so its work does not grow with the number of earlier runs.
+
+    With `pooled`, one network learns from all contracts and serves even those without an example. That
+    job keeps the same tables in the subfolder `pooled`, so that both kinds can share an output folder.
     """
 
-    def __init__(self, spark: SparkSession, output: str, training: Training = Training()):
-        self._training = training
+    def __init__(self, spark: SparkSession, output: str, training: Training = Training(), pooled: bool = False):
+        self._output = output = f"{output}/pooled" if pooled else output
+        self._training, self._pooled = training, pooled
         self._daily = Table(spark, output, "daily_series", "cutoff")
         self._store = ModelStore(spark, output)
         self._forecasts = Table(spark, output, "forecasts", "day")
@@ -66,9 +76,11 @@ class DailyForecast:
         such as one that was interrupted, is done again from its start.
         """
         days = days_between(first, last)
-        for day in sorted(set(days) - set(self._caught_up())):
-            self._finish(self.store_series_as_published(trades, day), only_published=True)
-        return self.published().where(is_one_of("day", days))
+        for day in days:
+            if not self._caught_up(day):
+                with scratch_scope():
+                    self._finish(self.store_series_as_published(trades, day), only_published=True)
+        return self._forecasts.get(*days).drop("unadjusted")
 
     def store_series_as_published(self, trades: DataFrame, day: date) -> list[date]:
         """The first step of a day in `catch_up`: store the series of the trades published before it.
@@ -77,48 +89,67 @@ class DailyForecast:
         Returns the cutoffs whose rows together make the series, the later overriding the earlier.
         """
         seen = history_before(trades, day).where(F.col("indexed_at") < day_start(day))
-        runs = self._caught_up()
-        earlier = runs.get(max((run for run in runs if run < day), default=None), [])
-        if any(runs.get(cutoff) != earlier[: place + 1] for place, cutoff in enumerate(earlier)):
-            # One of the runs that it builds on has been replaced since.
-            earlier = []
+        earlier = self._series_to_build_on(day)
         if earlier:
             since = day_start(earlier[-1])
             seen = on_contract_days(seen, seen.where((F.col("indexed_at") >= since) | (F.col("ts") >= since)))
-        self._store_series(seen, day)
-        return [*earlier, day]
+        folded = earlier if len(earlier) >= MAX_CUTOFFS else []
+        self._store_series(seen, day, *folded)
+        return [day] if folded else [*earlier, day]
 
     def published(self) -> DataFrame:
         """The forecasts of all finished days."""
-        return self._forecasts.get(*self._records()).drop("unadjusted")
+        return self._forecasts.get(*filter(self._record, self._begun_days())).drop("unadjusted")
 
-    def _store_series(self, trades: DataFrame, day: date) -> None:
+    def _store_series(self, trades: DataFrame, day: date, *folded: date) -> None:
         self._finished.write_json(f"{day}.json", None)
-        self._daily.put(daily_inputs(trades, self._training.features), day)
+        daily = daily_inputs(trades, self._training.features).withColumn("cutoff", F.lit(day))
+        self._daily.put(_newest_rows(daily.unionByName(self._daily.get(*folded))) if folded else daily, day)
 
     def _finish(self, cutoffs: list[date], only_published: bool) -> None:
         """Train on the series stored under `cutoffs`, and publish the forecasts for the last of them."""
         day, daily = cutoffs[-1], self._daily.get(*cutoffs)
         if len(cutoffs) > 1:
-            daily = keep_last(daily, CONTRACT_DAY, ["cutoff"])
-        series = series_before(daily.drop("cutoff"), day, self._training.features)
-        with cached(fit_networks(series, self._training)) as fitted:
-            self._store.save(fitted, day)
-            self._forecasts.put(forecast_rows(fitted), day)
+            daily = _newest_rows(daily)
+        publish = self._publish_pooled if self._pooled else self._publish_own
+        publish(series_before(daily.drop("cutoff"), day, self._training.features), day)
         record = {"settings": self._settings(only_published), "series": list(map(str, cutoffs))}
         self._finished.write_json(f"{day}.json", record)
 
+    def _publish_own(self, series: DataFrame, day: date) -> None:
+        with cached(fit_networks(series, self._training)) as fitted:
+            self._store.save(fitted, day, lambda: self._forecasts.put(forecast_rows(fitted), day))
+
+    def _publish_pooled(self, series: DataFrame, day: date) -> None:
+        spark, training = series.sparkSession, self._training
+        with cached(scale(series, training.features, training.scaling)) as scaled:
+            last = fit_pooled(scaled, training, TrainingLog(spark, self._output, f"{day}-fresh").append)
+            forecasts = forecast_rows(with_pooled_network(scaled, last, training), "pooled", "n_pooled")
+            model = pooled_model(spark, last, day, training)
+            self._store.save(scaled, day, lambda: self._forecasts.put(forecasts, day), pooled=model)
+
     def _settings(self, only_published: bool) -> dict:
         return asdict(self._training) | {"features": list(self._training.features), "only_published": only_published}
 
-    def _caught_up(self) -> dict[date, list[date]]:
-        """The days that `catch_up` has finished with these settings, each with the cutoffs of its series."""
-        return {
-            day: list(map(date.fromisoformat, record["series"]))
-            for day, record in self._records().items()
-            if record.get("settings") == self._settings(only_published=True)
-        }
-
-    def _records(self) -> dict[date, dict]:
-        records = {name: self._finished.read_json(name) for name in self._finished.names()}
-        return {date.fromisoformat(name.removesuffix(".json")): record for name, record in records.items() if record}
+    def _series_to_build_on(self, day: date) -> list[date]:
+        """The cutoffs of the last caught-up day before `day`; none if one of those runs has been replaced since."""
+        latest_first = (run for run in reversed(self._begun_days()) if run < day)
+        cutoffs = next(filter(None, map(self._caught_up, latest_first)), [])
+        is_intact = all(self._caught_up(cutoff) == cutoffs[: place + 1] for place, cutoff in enumerate(cutoffs))
+        return cutoffs if is_intact else []
+
+    def _caught_up(self, day: date) -> list[date]:
+        """The cutoffs of a day's series, if `catch_up` has finished it with these settings."""
+        record = self._record(day)
+        is_alike = record and record["settings"] == self._settings(only_published=True)
+        return list(map(date.fromisoformat, record["series"])) if is_alike else []
+
+    def _begun_days(self) -> list[date]:
+        return [date.fromisoformat(name.removesuffix(".json")) for name in self._finished.names()]
+
+    def _record(self, day: date) -> dict | None:
+        return self._finished.read_json(f"{day}.json")
+
+
+def _newest_rows(daily: DataFrame) -> DataFrame:
+    return keep_last(daily, CONTRACT_DAY, ["cutoff"])

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokentide.functions.days import ONE_DAY, day_start
@@ -11,7 +11,14 @@ from tokentide.operators.ordered import keep_last
 from tokentide.operators.prices import daily_median
 from tokentide.operators.scoring import predict_medians
 from tokentide.operators.series import PRICE, PRICE_ONLY, at_cutoffs, before_cutoff, pack_series, scale, value_on
-from tokentide.operators.stored_models import model_status, own_models, with_scaling
+from tokentide.operators.stored_models import (
+    PRECEDENCE,
+    first_day_in_force,
+    forecast_with_own,
+    model_status,
+    own_models,
+    with_defaults,
+)
 from tokentide.operators.trades import CONTRACT, CONTRACT_DAY, history_before
 from tokentide.operators.training import Training, fit_networks
 from tokentide.plans.model_store import model_rows
@@ -19,6 +26,18 @@ from tokentide.session import cached
 from tokentide.sources.tables import Table
 
 
+def renewed_stores(spark: SparkSession, folder: str) -> Table:
+    """The whole model store as it stood after each renewal."""
+    return Table(spark, folder, "model_store", "renewed_on")
+
+
+def store_as_of(spark: SparkSession, folder: str, day: date) -> DataFrame | None:
+    """The models that the last renewal up to `day` left in a folder; None if there was none."""
+    stores = renewed_stores(spark, folder)
+    renewals = [renewal for renewal in stores.values() if date.fromisoformat(renewal) <= day]
+    return stores.get(max(renewals)).drop("renewed_on") if renewals else None
+
+
 def promote_models(
     trades: DataFrame, models: DataFrame, day: date, output: str, test_days: int = 14, training: Training = Training()
 ) -> DataFrame:
@@ -26,15 +45,17 @@ def promote_models(
 
     A contract takes part if its stored network could have learned from a window and its label. Under
     `day`, writes `promotions` (returned), each decision with its errors, and `model_store`: all the old
-    models and the promoted ones with their scalers, those to use being marked `in_force`.
+    models, and the promoted ones with their scalers and `day` as their `in_force_from`. The old models are
+    `models` and those of the last earlier renewal in `output`, whose promotions stand unless beaten.
     """
     if test_days < 1 or training.features != PRICE_ONLY:
         raise ValueError(f"Promotion needs at least one test day, and networks that read only {PRICE}.")
     spark, first = trades.sparkSession, day - test_days * ONE_DAY
     decisions = Table(spark, output, "promotions", "renewed_on")
     series = pack_series(daily_median(history_before(trades, day)), end=day - ONE_DAY)
-    shape = ["contract_id", "cutoff", "model_id", "lookback", "hidden_units", "scaling", "weights"]
-    newest = keep_last(own_models(models, first).select(*shape), CONTRACT, ["cutoff", "model_id"])
+    models = _old_models(models, store_as_of(spark, output, day - ONE_DAY), day)
+    # A network that has learned from the test days cannot be tested on them.
+    newest = keep_last(own_models(models, day).where(F.col("cutoff") <= F.lit(first)), CONTRACT, PRECEDENCE)
     days_seen = F.when(F.col("first_day") < F.col("cutoff"), F.size(F.array_compact(before_cutoff("median_price"))))
     with (
         cached(series.join(newest, CONTRACT).where(days_seen > training.lookback)) as stored,
@@ -43,11 +64,29 @@ def promote_models(
         old = predict_medians(scale(stored, method=F.col("scaling")), F.lit(first))
         decisions.put(_decisions(old, predict_medians(retrained, F.lit(first))), day)
         winners = retrained.join(decisions.get(day).where("promoted"), CONTRACT, "left_semi")
-        promoted = model_rows(winners, "scalers").withColumn("saved_at", day_start(day))
-        Table(spark, output, "model_store", "renewed_on").put(_renewed_store(models, promoted, day), day)
+        promoted = model_rows(winners, "scalers").withColumns({"saved_at": day_start(day), "in_force_from": F.lit(day)})
+        renewed_stores(spark, output).put(_marked(models.unionByName(promoted, allowMissingColumns=True), day), day)
     return decisions.get(day).drop("renewed_on")
 
 
+def forecast_from_store(trades: DataFrame, store: str, day: date, output: str) -> DataFrame:
+    """Replace a day's `store_forecasts` (returned) by those of the models that a renewed `store` has in force."""
+    spark = trades.sparkSession
+    if (models := store_as_of(spark, store, day)) is None:
+        raise FileNotFoundError(f"No model store was renewed below {store} by {day}.")
+    forecasts = Table(spark, output, "store_forecasts", "day")
+    forecasts.put(forecast_with_own(daily_median(history_before(trades, day)), models, day), day)
+    return forecasts.get(day)
+
+
+def _old_models(given: DataFrame, renewed: DataFrame | None, day: date) -> DataFrame:
+    """Both sets of models, each once, without any promotions that a renewal on `day` is about to decide anew."""
+    models = with_defaults(given)
+    if renewed is not None:
+        models = renewed.unionByName(models.join(renewed, "model_id", "left_anti"), allowMissingColumns=True)
+    return models.where(~F.col("in_force_from").eqNullSafe(F.lit(day))).drop("in_force")
+
+
 def _decisions(old: DataFrame, new: DataFrame) -> DataFrame:
     known = {"actual": value_on("median_price", "day"), "last_median": value_on(PRICE, "day", days_before=1)}
     tested = old.withColumns(known).join(new.selectExpr(*CONTRACT_DAY, "predicted AS retrained"), CONTRACT_DAY)
@@ -60,12 +99,11 @@ def _decisions(old: DataFrame, new: DataFrame) -> DataFrame:
     return errors.withColumn("promoted", F.col("new_mae") < F.col("old_mae"))
 
 
-def _renewed_store(models: DataFrame, promoted: DataFrame, day: date) -> DataFrame:
-    """A promoted model is in force; without one, the newest sound model of a contract and features stays so."""
-    old = with_scaling(models).drop("in_force").withColumn("promoted", F.lit(False))
-    store = old.unionByName(promoted.withColumn("promoted", F.lit(True)), allowMissingColumns=True)
-    usable = store.where((model_status() == "sound") & (F.col("cutoff") <= F.lit(day)))
-    served, precedence = ["contract_id", "features"], ["promoted", "cutoff", "model_id"]
-    chosen = keep_last(usable.select(*served, *precedence), served, precedence)
+def _marked(store: DataFrame, day: date) -> DataFrame:
+    """Spell out for other readers which models were `promoted`, and which are `in_force` on `day`."""
+    store = store.withColumn("promoted", F.isnotnull("in_force_from"))
+    usable = store.where((model_status() == "sound") & (first_day_in_force() <= F.lit(day)))
+    served = ["contract_id", "features"]
+    chosen = keep_last(usable.select(*served, *PRECEDENCE), served, PRECEDENCE)
     marks = chosen.selectExpr("model_id", "true AS in_force")
     return store.join(marks, "model_id", "left").fillna({"in_force": False})

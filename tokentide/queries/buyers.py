@@ -27,7 +27,13 @@ def _stored(guide: DataFrame, today: date, folder: str) -> DataFrame:
 
 
 def forecast_to_buyer_guide(
-    spark: SparkSession, data_dir: str, *, day: date = TODAY, output: str | None = None, training: Training = Training()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = TODAY,
+    pooled: bool = False,
+    output: str | None = None,
+    training: Training = Training(),
 ) -> DataFrame:
     """The whole job: train each contract's LSTM, publish the day's forecasts and build every watcher's guide from them.
 
@@ -35,7 +41,7 @@ def forecast_to_buyer_guide(
     """
     folder = output_folder(spark, output)
     published = Table(spark, folder, "forecast_log", "target_day")
-    forecasts = DailyForecast(spark, folder, training).run(load_trades(spark, data_dir), day)
+    forecasts = DailyForecast(spark, folder, training, pooled).run(load_trades(spark, data_dir), day)
     published.put(as_forecast_log(forecasts, day), day)
     return _stored(_guide(spark, data_dir, published.get(day), day), day, folder)
 

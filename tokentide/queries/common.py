@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokentide.operators.prices import daily_median
 from tokentide.operators.trades import history_before, valid_trades
+from tokentide.plans.promotion import store_as_of
 from tokentide.session import scratch_folder
 from tokentide.sources.readers import read_table, read_transactions
 from tokentide.sources.schemas import TABLES
@@ -33,5 +34,13 @@ def load_forecast_log(spark: SparkSession, data_dir: str, log: str | None) -> Da
     return read_transactions(spark, log, schema=TABLES["forecast_log"])
 
 
+def load_models(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    """The models of the last renewal in the folder `store`, or else the input's stored_models."""
+    models = read_table(spark, data_dir, "stored_models") if store is None else store_as_of(spark, store, date.max)
+    if models is None:
+        raise FileNotFoundError(f"No model store has been renewed below {store}.")
+    return models
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     return scratch_folder(spark, "output") if output is None else str(output)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tokentide.functions.days import ONE_DAY, days_between
-from tokentide.operators.series import PRICE, PRICE_AND_COUNT, PRICE_ONLY
+from tokentide.operators.series import PRICE, PRICE_AND_COUNT, PRICE_ONLY, ROBUST
 from tokentide.operators.stored_models import (
     EXCHANGE_TRAINING,
     models_in_force,
@@ -18,28 +18,63 @@ from tokentide.operators.trades import busiest_contract
 from tokentide.operators.training import Training
 from tokentide.plans import backtesting, pooled_models
 from tokentide.plans.contract_models import forecast_contract, train_models
-from tokentide.plans.daily_forecast import DailyForecast
-from tokentide.plans.promotion import promote_models
-from tokentide.queries.common import TEST_CUTOFF, TODAY, VALIDATION_CUTOFF, load_daily, load_trades, output_folder
+from tokentide.plans.daily_forecast import DailyForecast, as_forecast_log
+from tokentide.plans.promotion import forecast_from_store, promote_models
+from tokentide.queries.common import (
+    TEST_CUTOFF,
+    TODAY,
+    VALIDATION_CUTOFF,
+    load_daily,
+    load_models,
+    load_trades,
+    output_folder,
+)
 from tokentide.session import few_rows
 from tokentide.sources.readers import read_cutoffs, read_table
 from tokentide.sources.tables import Table
 
 ACTIVITY_TRAINING = Training(features=(PRICE, "n_tx", "volume", "n_tokens", "n_buyers"))
-POOLED_TRAINING = Training(epochs=20)
+POOLED_TRAINING = Training(epochs=9)
+
+# Other systems run the store's networks too, and know of no scaler but a center and a spread.
+RENEWAL_TRAINING = Training(scaling=ROBUST, error_limit=0.05, prior=0.05)
 
 
 def forecast_today_median(
-    spark: SparkSession, data_dir: str, *, day: date = TODAY, output: str | None = None, training: Training = Training()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = TODAY,
+    pooled: bool = False,
+    output: str | None = None,
+    training: Training = Training(),
 ) -> DataFrame:
     """Train an LSTM on each contract's trades up to yesterday and predict the median of today's trades.
 
     A contract too young to learn from gets its last median instead, and `model` says so.
     """
-    job = DailyForecast(spark, output_folder(spark, output), training)
+    job = DailyForecast(spark, output_folder(spark, output), training, pooled)
     return job.run(load_trades(spark, data_dir), day).drop("n_tx")
 
 
+def pooled_forecast_today(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = TODAY,
+    output: str | None = None,
+    training: Training = POOLED_TRAINING,
+) -> DataFrame:
+    """Train one LSTM on all trades up to yesterday and publish today's median for every contract, however young.
+
+    The forecasts also go to `pooled/forecast_log` below the output folder, which other commands take as their `log`.
+    """
+    folder = output_folder(spark, output)
+    forecasts = DailyForecast(spark, folder, training, pooled=True).run(load_trades(spark, data_dir), day)
+    Table(spark, f"{folder}/pooled", "forecast_log", "target_day").put(as_forecast_log(forecasts, day), day)
+    return forecasts.drop("n_tx")
+
+
 def forecast_one_contract(
     spark: SparkSession,
     data_dir: str,
@@ -63,6 +98,7 @@ def daily_forecast_catch_up(
     *,
     first: date = TODAY - 2 * ONE_DAY,
     last: date = TODAY,
+    pooled: bool = False,
     output: str | None = None,
     training: Training = Training(),
 ) -> DataFrame:
@@ -73,10 +109,10 @@ def daily_forecast_catch_up(
     trades = load_trades(spark, data_dir)
     folder = output_folder(spark, output)
     if output is None and first < last:
-        interrupted = DailyForecast(spark, folder, training)
+        interrupted = DailyForecast(spark, folder, training, pooled)
         interrupted.catch_up(trades, first, first)
         interrupted.store_series_as_published(trades, first + ONE_DAY)
-    return DailyForecast(spark, folder, training).catch_up(trades, first, last)
+    return DailyForecast(spark, folder, training, pooled).catch_up(trades, first, last)
 
 
 def train_contract_models(
@@ -182,13 +218,33 @@ def promote_retrained_models(
     day: date = TODAY,
     test_days: int = 14,
     output: str | None = None,
-    training: Training = Training(),
+    training: Training = RENEWAL_TRAINING,
 ) -> DataFrame:
     """Retrain each contract's LSTM and put it in force only if it beats the stored one on the last two weeks."""
     models = read_table(spark, data_dir, "stored_models")
     return promote_models(load_trades(spark, data_dir), models, day, output_folder(spark, output), test_days, training)
 
 
+def promoted_model_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = TODAY,
+    store: str | None = None,
+    renew: bool = True,
+    output: str | None = None,
+    training: Training = RENEWAL_TRAINING,
+) -> DataFrame:
+    """Renew the model store, then predict today's median with each contract's network in force and show which it was.
+
+    The store lies in the output folder unless another is given. Without `renew`, its last renewal stands.
+    """
+    folder = output_folder(spark, output)
+    if renew:
+        promote_retrained_models(spark, data_dir, day=day, output=store or folder, training=training)
+    return forecast_from_store(load_trades(spark, data_dir), store or folder, day, folder).drop("model_id")
+
+
 def continue_pooled_training(
     spark: SparkSession,
     data_dir: str,
@@ -207,20 +263,26 @@ def continue_pooled_training(
 
 
 def validate_stored_models(
-    spark: SparkSession, data_dir: str, *, today: date = TODAY, output: str | None = None
+    spark: SparkSession, data_dir: str, *, today: date = TODAY, store: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Check every stored network, quarantine the unsound ones and mark those in force today."""
-    models = read_table(spark, data_dir, "stored_models")
+    models = load_models(spark, data_dir, store)
     rejected = Table(spark, output_folder(spark, output), "rejected_models", "checked_on")
     rejected.put(unsound_models(models), today)
     return models_in_force(models, rejected.get(today), today)
 
 
 def score_stored_models(
-    spark: SparkSession, data_dir: str, *, first: date = TEST_CUTOFF, last: date = TODAY, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first: date = TEST_CUTOFF,
+    last: date = TODAY,
+    store: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
-    """Forecast each day with the contract's newest stored LSTM that is old enough, and store the result."""
-    models = read_table(spark, data_dir, "stored_models")
+    """Forecast each day with the contract's stored LSTM that is in force on it, and store the result."""
+    models = load_models(spark, data_dir, store)
     table = Table(spark, output_folder(spark, output), "stored_model_forecasts", "day")
     table.replace(score_with_own(load_daily(spark, data_dir, last), models, first, last), days_between(first, last))
     forecasts = table.read()

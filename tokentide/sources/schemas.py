@@ -19,7 +19,7 @@ TABLES = {
     "forecast_log": """forecast_id bigint, contract_id string, target_day date, model_name string,
         cutoff date, predicted double, issued_at timestamp""",
     "stored_models": """model_id bigint, contract_id string, cutoff date, lookback int, hidden_units int,
-        features array<string>, weights array<double>, saved_at timestamp, scaling string""",
+        features array<string>, weights array<double>, saved_at timestamp, scaling string, in_force_from date""",
     "backtest_cutoffs": "cutoff date",
 }
 
