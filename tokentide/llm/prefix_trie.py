@@ -63,10 +63,11 @@ def build_trie(
         F.sum(F.col("length") - F.col("depth") + 1).alias("weight"),
     )
     children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    nodes = materialize(nodes.join(children, "node", "left").fillna(0, "n_children"), "nodes")
+    nodes = nodes.join(children, "node", "left").fillna(0, "n_children")
+    nodes = materialize(nodes.withColumn("top", F.lit(ROOT)), "nodes")
 
     own = {"n_leaves": F.expr("bigint(n_children = 0)"), "saved_tokens": F.expr("(n_convs - 1) * tokens")}
-    forest = nodes.withColumns({"top": F.lit(ROOT), "path": F.col("conv_id"), **own})
+    forest = nodes.withColumns({"path": F.col("conv_id"), **own})
     sums = subtree_sums(forest, steps.withColumnRenamed("conv_id", "path"), list(own), task_nodes)
     parents = nodes.where("n_children > 0").selectExpr("node AS parent", "conv_id AS parent_conv_id")
     described = lookup_join(nodes, parents, ["parent"], "left").join(sums, "node")
