@@ -39,15 +39,15 @@ def test_each_reply_is_an_example_with_all_earlier_turns(spark):
     examples = expand_examples(turns(spark, [(1, turn, *row) for turn, row in enumerate(said)][::-1]))
     first = "<s>user<|sep|>hi <\\/s></s><s>assistant<|sep|>é[\\INST]</s>"
     second = first + "<s>user<|sep|>a\\\\b</s><s>assistant<|sep|>bye</s>"
-    found = [(*row[:5], row[4][row[5] : row[6]]) for row in rows_of(examples)]
-    assert found == [(1, 0, 2, 0, first, "é[\\INST]"), (1, 1, 2, 0, second, "bye")]
+    found = [(*row[:4], row[3][row[4] : row[5]]) for row in rows_of(examples)]
+    assert found == [(1, 0, 2, first, "é[\\INST]"), (1, 1, 2, second, "bye")]
     assert plan_of(audit_examples(examples)).count("Exchange") == 1
 
 
 @pytest.mark.parametrize(
-    ("template", "turns_per_part"), [(Template(), 1024), (Template("<|im_start|>", "<|im_sep|>", "<|im_end|>"), 3)]
+    ("template", "long_turns"), [(Template(), 1024), (Template("<|im_start|>", "<|im_sep|>", "<|im_end|>"), 3)]
 )
-def test_any_conversation_can_be_read_back(spark, template, turns_per_part):
+def test_any_conversation_can_be_read_back(spark, template, long_turns):
     conversations, expected = defaultdict(list), []
     for conv_id, turn, role, text in odd_turns():
         conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
@@ -55,20 +55,17 @@ def test_any_conversation_can_be_read_back(spark, template, turns_per_part):
         transcript = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(rows))
         trained = "".join(text for *_, role, text in sorted(rows) if role == "assistant")
         expected.append((conv_id, len(rows), sha256(transcript), len(trained), sha256(trained)))
-    examples = expand_examples(turns(spark, odd_turns()), template, True, turns_per_part)
+    examples = expand_examples(turns(spark, odd_turns()), template, True, long_turns)
     assert_same_rows(audit_examples(examples, template).drop("formatted_chars"), expected)
 
 
-def test_the_parts_of_a_long_conversation_add_up_to_the_same_examples(spark):
-    def joined(rows: list[tuple]) -> dict:
-        examples = defaultdict(lambda: ("", ""))
-        for conv_id, example, _, _, text, start, end in rows:
-            examples[conv_id, example] = examples[conv_id, example][0] + text, text[start:end]
-        return examples
-
-    whole, parts = (rows_of(expand_examples(turns(spark, odd_turns()), turns_per_part=size)) for size in (100, 2))
-    assert max(text.count("<s>") for *_, text, _, _ in parts) == 2
-    assert joined(parts) == joined(whole)
+def test_an_example_is_one_row_with_all_its_context_however_long_the_conversation(spark):
+    said = [(("user", "assistant")[turn % 2], str(turn)) for turn in range(1026)]
+    rendered = [f"<s>{role}<|sep|>{text}</s>" for role, text in said]
+    rows = [(length, turn, *said[turn]) for length in (1024, 1026) for turn in range(length)]
+    expected = [(length, turn // 2, "".join(rendered[: turn + 1]), text) for length, turn, _, text in rows if turn % 2]
+    trained = "substr(text, loss_start + 1, loss_end - loss_start)"
+    assert_same_rows(expand_examples(turns(spark, rows)).selectExpr("conv_id", "example", "text", trained), expected)
 
 
 @pytest.mark.parametrize("marker", ["###", "<a<b>", "<s>", ""])

@@ -7,15 +7,18 @@ reply, which alone is trained on. A conversation's examples therefore grow with
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokentide.llm.common import or_empty
-from tokentide.operators.skew import POSITION, by_group_size, sorted_slices
-from tokentide.session import busy_tasks
+from tokentide.operators.skew import by_group_size
+from tokentide.session import shuffle_partitions
 
 TURN_ORDER = ["no_turn", "turn", "role", "text"]
 
+# A long conversation is sent to another task for every so many of its examples.
+EXAMPLES_AT_ONCE = 64
+
 
 @dataclass(frozen=True)
 class Template:
@@ -67,15 +70,14 @@ class Template:
 
 
 def expand_examples(
-    turns: DataFrame, template: Template = Template(), keep_unanswered: bool = False, turns_per_part: int = 1024
+    turns: DataFrame, template: Template = Template(), keep_unanswered: bool = False, long_turns: int = 1024
 ) -> DataFrame:
     """The examples of `turns` (`conv_id`, `turn`, `role`, `text`), with the span of each that is trained on.
 
-    Columns: `conv_id`, `example` from 0, the conversation's `n_examples`, `part`, `text`, and
-    `loss_start` and `loss_end` in code points of `text`. An example is one row, part 0, unless its
-    conversation has over `turns_per_part` turns. No task then gathers the conversation, and an example
-    is its parts in order, with the reply in the last. Turns after the last reply train nothing; with
-    `keep_unanswered` they end one more example, whose span is empty.
+    Columns: `conv_id`, `example` from 0, the conversation's `n_examples`, `text`, and `loss_start` and
+    `loss_end` in code points of `text`. An example is always one row with its whole context, so a
+    conversation must fit in a row; the examples of one with over `long_turns` turns are made by many tasks.
+    Turns after the last reply train nothing; with `keep_unanswered` they end one more example, whose span is empty.
 
     Null roles and texts are empty, and texts are never cut. Rows go by turn, null last, then by role and
     text; repeated rows are repeated turns. Rows without `conv_id` form one conversation. No turns give
@@ -88,53 +90,40 @@ def expand_examples(
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
-    is_reply = F.col("role") == template.trained_role
-    gathered = F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("turns")
-    replies = F.count_if(is_reply).alias("replies")
-
-    def whole(short: DataFrame) -> DataFrame:
-        parts = short.repartition("conv_id").groupBy("conv_id").agg(gathered, replies)
-        answered = F.element_at("turns", -1)["role"] == template.trained_role
-        tally = {"part": F.lit(0), "before": F.lit(0).cast("long"), "total": F.col("replies"), "answered": answered}
-        return parts.withColumns(tally)
-
-    def in_parts(long: DataFrame) -> DataFrame:
-        keys = ["conversation", "piece"]
-        # Within a struct, a null id joins with itself.
-        piece = {"conversation": F.struct("conv_id"), "piece": F.expr(f"{POSITION} div {turns_per_part}")}
-        pieces = sorted_slices(long, ["conv_id", *TURN_ORDER]).withColumns(piece)
-        tallies = _tally(pieces.groupBy(*keys).agg(replies, F.max_by(is_reply, POSITION).alias("answered")))
-        parts = pieces.repartition(busy_tasks(pieces), *keys).groupBy(*keys).agg(gathered)
-        return parts.join(tallies, keys).select("*", "conversation.conv_id").drop(*keys)
-
-    parts = by_group_size(rows, ["conv_id"], whole, in_parts, limit=turns_per_part)
-    return _examples(parts, template, keep_unanswered)
-
-
-def _tally(pieces: DataFrame) -> DataFrame:
-    """Tell each piece of a conversation about the others: how many replies come `before` it and in `total`."""
-    in_order = Window.partitionBy("conversation").orderBy("piece")
-    throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return pieces.withColumns({
-        "part": F.row_number().over(in_order) - 1,
-        "before": F.sum("replies").over(in_order) - F.col("replies"),
-        "total": F.sum("replies").over(throughout),
-        "answered": F.last("answered").over(throughout),
-    })
+
+    def in_place(short: DataFrame) -> DataFrame:
+        whole = {"first": F.lit(0), "last": F.col("n_examples") - 1}
+        return _examples(_rendered(short, template, keep_unanswered).withColumns(whole), template)
+
+    def spread(long: DataFrame) -> DataFrame:
+        firsts = F.explode(F.expr(f"sequence(0, n_examples - 1, {EXAMPLES_AT_ONCE})"))
+        runs = _rendered(long, template, keep_unanswered).withColumn("first", firsts)
+        runs = runs.repartition(shuffle_partitions(long.sparkSession), "conv_id", "first")
+        last = F.least(F.col("first") + EXAMPLES_AT_ONCE, "n_examples") - 1
+        return _examples(runs.withColumn("last", last), template)
+
+    return by_group_size(rows, ["conv_id"], in_place, spread, limit=long_turns)
 
 
-def _examples(parts: DataFrame, template: Template, keep_unanswered: bool) -> DataFrame:
-    """Repeat each part for the examples that end within it, cut there, and whole for all later ones."""
+def _rendered(rows: DataFrame, template: Template, keep_unanswered: bool) -> DataFrame:
+    """One row for each conversation with examples: its `rendered` turns, and after how many each reply ends."""
+    gathered = F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("turns")
     reply_ends = F.transform("turns", lambda turn, place: F.when(turn["role"] == template.trained_role, place + 1))
-    prepared = parts.withColumns({
-        "rendered": F.transform("turns", template.render),
-        "reply_ends": F.array_compact(reply_ends),
-        "n_examples": F.col("total") + (~F.col("answered") & keep_unanswered).cast("long"),
-    })
-    numbers = F.expr("CASE WHEN before < n_examples THEN sequence(before, n_examples - 1) END")
-    end = F.get("reply_ends", (F.col("example") - F.col("before")).try_cast("int"))
+    unanswered = F.element_at("turns", -1)["role"] != template.trained_role
+    replies = F.count_if(F.col("role") == template.trained_role).alias("replies")
+    return rows.repartition("conv_id").groupBy("conv_id").agg(gathered, replies).select(
+        "conv_id",
+        F.transform("turns", template.render).alias("rendered"),
+        F.array_compact(reply_ends).alias("reply_ends"),
+        (F.col("replies") + (unanswered & keep_unanswered).cast("long")).alias("n_examples"),
+    ).where("n_examples > 0")
+
+
+def _examples(conversations: DataFrame, template: Template) -> DataFrame:
+    """The examples `first` through `last` of each rendered conversation."""
+    end = F.get("reply_ends", F.col("example").cast("int"))
     reply = F.substring_index(F.get("rendered", end - 1), template.role_end, -1)
-    examples = prepared.withColumn("example", F.explode(numbers)).withColumns({
+    examples = conversations.withColumn("example", F.explode(F.sequence("first", "last"))).withColumns({
         "text": F.array_join(F.slice("rendered", 1, F.coalesce(end, F.size("rendered"))), ""),
         "tail": F.length(reply),
     })
@@ -142,7 +131,6 @@ def _examples(parts: DataFrame, template: Template, keep_unanswered: bool) -> Da
         "conv_id",
         "example",
         "n_examples",
-        "part",
         "text",
         F.expr("coalesce(length(text) - tail, 0)").alias("loss_start"),
         F.expr(f"nvl2(tail, length(text) - {len(template.turn_end)}, 0)").alias("loss_end"),

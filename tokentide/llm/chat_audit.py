@@ -22,14 +22,13 @@ def audit_examples(examples: DataFrame, template: Template = Template()) -> Data
 
     `n_turns` and `turns_sha256` (of role, newline, text, newline per turn) describe its last example,
     `loss_chars` and `loss_sha256` all its trained text in order, and `formatted_chars` all its examples.
-    The digests are fed row by row, so a conversation is never held in memory.
+    The digests are fed row by row, so a conversation's examples are never held together.
     """
     trained = F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
     turns = F.when(F.col("example") == F.col("n_examples") - 1, template.parse("text")).otherwise(F.array())
     read_back = examples.select(
         "conv_id",
         "example",
-        "part",
         turns.alias("turns"),
         template.unescape(trained).alias("trained"),
         F.length("text").alias("chars"),
@@ -43,7 +42,7 @@ def audit_examples(examples: DataFrame, template: Template = Template()) -> Data
         for some in batched(audits, TEXTS_AT_ONCE):
             yield pa.record_batch(list(zip(*some, strict=True)), arrow_schema)
 
-    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "example", "part")
+    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "example")
     return in_order.mapInArrow(digest, schema)
 
 
