@@ -8,8 +8,9 @@ import pytest
 
 from tests.llm.corpus import prose, with_clashes
 from tests.support import assert_same_rows, rows_of
+from tokentide.llm import page_layouts, queries
 from tokentide.llm.crf import Crf, pair_marginals
-from tokentide.llm.extraction import extract_pages, label_by_markup, train_extractor
+from tokentide.llm.extraction import extract_pages, label_blocks, label_by_markup, train_extractor
 from tokentide.llm.html_blocks import leaf_blocks
 from tokentide.session import few_rows
 
@@ -79,6 +80,64 @@ def test_blocks_of_untidy_markup(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
 
 
+# Markup that is put amid an article, and the blocks that it should add to the text.
+INSERTS = [
+    ('<section id="history"><h2>History</h2><p>It was built in 1802.</p></section>', "History|It was built in 1802."),
+    ('<section id="related-work"><h2 id="discussion">Talk</h2><p>Others tried.</p></section>', "Talk|Others tried."),
+    ('<div class="commentary">Our critic thinks otherwise.</div>', "Our critic thinks otherwise."),
+    ("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> hold.</p>", "Let x=2 hold."),
+    ("<details><summary>Sources</summary>The parish records.</details>", "Sources|The parish records."),
+    ("<p>It opened <relative-time>last week</relative-time> at noon.</p>", "It opened last week at noon."),
+    ('<p>See <a title="a hidden gem" href="/x">the weir</a> from the path.</p>', "See the weir from the path."),
+    ('<pre><code>x = 1 <span class="comment"># one</span></code></pre>', "x = 1 # one"),
+    ("<table><thead><tr><th>Year<tbody><tr><td>1802</table>", "Year|1802"),
+    ('<p>The wheel <span class="advert">Buy <span>cheap</span> flour!</span> turns.</p>', "The wheel turns."),
+    ('<ins class="adsbygoogle advert">Buy our flour today and save.</ins>', ""),
+    ('<img class="ad" src="x"><amp-ad>Holidays by the sea.</amp-ad>', ""),
+    ("<aside><p>Read also our long story on the bridges of the county.</p></aside>", ""),
+    ("<form><p>Get our letter every week.</p><button>Send</button></form>", ""),
+    ('<div class="comments"><p>I went there as a child and loved it.</p></div>', ""),
+    ("<div hidden>Nobody sees this sentence.</div>", ""),
+]
+
+
+def written_page(insert: str, added: str, depth: int = 0) -> tuple[str, str]:
+    opening, ending = "The old mill by the river has ground corn for two centuries.", "It is open on Sundays."
+    article = f"<article><h1>The mill</h1><p>{opening}</p>{insert}<p>{ending}</p></article>"
+    comments = '<div class="comments"><p>What a lovely piece, thank you so much for writing it.</p></div>'
+    html = f'{"<div>" * depth}<nav><a href="/">Home</a></nav>{article}{comments}<footer>© The Post</footer>'
+    return html, "\n\n".join(filter(None, ["The mill", opening, *added.split("|"), ending]))
+
+
+def test_the_job_is_exact_on_written_pages_and_close_on_held_out_layouts(spark, small_sample, tmp_path):
+    written = [*[written_page(*insert) for insert in INSERTS], written_page("", "", 600), written_page("", "", 50_000)]
+    held_out = list(map(page_layouts.labelled_page, range(10_000, 10_400)))
+    added = pages(spark, [(-1 - place, html) for place, (html, _) in enumerate(written + held_out)])
+    given = spark.read.parquet(f"{small_sample}/pages.parquet")
+    given.union(added.select(given.columns)).write.parquet(f"{tmp_path}/pages.parquet")
+    extracted = queries.page_texts(spark, str(tmp_path)).where("page_id < 0").selectExpr("-page_id", "text")
+    texts = [text for _, text in rows_of(extracted)]
+    assert texts[: len(written)] == [text for _, text in written]
+
+    found, wanted = (
+        {(place, block) for place, text in enumerate(side) for block in text.split("\n\n")}
+        for side in (texts[len(written) :], [text for _, text in held_out])
+    )
+    assert len(found & wanted) > 0.95 * max(len(found), len(wanted))
+
+
+def test_the_job_gives_no_rows_for_no_pages(spark, tmp_path):
+    pages(spark, []).write.parquet(f"{tmp_path}/pages.parquet")
+    assert queries.page_texts(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("n_paragraphs", [190, 210])
+def test_equal_paragraphs_are_all_labelled_and_a_menus_echo_is_not(n_paragraphs):
+    blocks = leaf_blocks("<nav>Title</nav><h1>Title</h1>" + "<p>same</p>" * n_paragraphs + "<footer>same</footer>")
+    labels = label_blocks(blocks, "\n\n".join(["Title", "absent", *["same"] * n_paragraphs]))
+    assert labels == [False, *[True] * (1 + n_paragraphs), False]
+
+
 def test_only_plain_articles_label_themselves(spark):
     plain = "<nav>menu</nav><article><h1>Title</h1><p>text</p></article>"
     rows = [(1, plain), labelled_page(3), (4, plain * 2), (5, "<p>text</p>"), (6, None)]

@@ -5,7 +5,8 @@ one amid adverts goes. Spark parses and labels a bounded sample of pages, the fi
 features alone, and extraction is then one pass over all pages without a shuffle.
 """
 
-from difflib import SequenceMatcher
+from bisect import bisect_left
+from collections import defaultdict
 from itertools import compress
 
 import pyarrow as pa
@@ -16,23 +17,44 @@ from pyspark.sql.types import DataType
 
 from tokentide.llm.common import bounded_sample, map_texts, or_empty
 from tokentide.llm.crf import Crf, fit_crf
-from tokentide.llm.html_blocks import block_features, box_changes, leaf_blocks
+from tokentide.llm.html_blocks import (
+    BLOCK_GAP,
+    Block,
+    block_features,
+    box_changes,
+    join_blocks,
+    leaf_blocks,
+    paragraphs,
+)
 from tokentide.operators.skew import materialize
 
-BLOCK_GAP = "\n\n"
-
 # Long pages are learned from in several chains, so that a number of chains bounds the training set.
 CHAIN_BLOCKS = 128
 CHAINS = "array<struct<features: array<array<string>>, flags: array<boolean>, labels: array<boolean>>>"
 
 
+def label_blocks(blocks: list[Block], main_text: str) -> list[bool]:
+    """Whether each block is part of the main text, whose paragraphs are matched in order and as tightly as they go."""
+    readings = defaultdict(dict)
+    for own in paragraphs(blocks):
+        for reading in ([block for block in own if not block.element.is_inline], own):
+            readings[join_blocks(reading)][own[0].paragraph] = reading
+    places, matched, end = {text: list(found) for text, found in readings.items() if text}, [], 0
+    for text in (" ".join(paragraph.split()) for paragraph in main_text.split(BLOCK_GAP)):
+        if text in places and places[text][-1] >= end:
+            matched.append(text)
+            end = places[text][bisect_left(places[text], end)] + 1
+    # Going back from the end prefers a headline to the same words in a menu above it.
+    main = set()
+    for text in reversed(matched):
+        end = places[text][bisect_left(places[text], end) - 1]
+        main.update(readings[text][end])
+    return [block in main for block in blocks]
+
+
 def _labelled_chains(page: str, main_text: str) -> list[tuple[list, list, list]]:
     blocks = leaf_blocks(page)
-    wanted = [" ".join(paragraph.split()) for paragraph in main_text.split(BLOCK_GAP)]
-    labels = [False] * len(blocks)
-    for start, _, size in SequenceMatcher(None, [block.text for block in blocks], wanted).get_matching_blocks():
-        labels[start : start + size] = [True] * size
-    columns = block_features(blocks), box_changes(blocks), labels
+    columns = block_features(blocks), box_changes(blocks), label_blocks(blocks, main_text)
     return [tuple(column[at : at + CHAIN_BLOCKS] for column in columns) for at in range(0, len(blocks), CHAIN_BLOCKS)]
 
 
@@ -65,7 +87,7 @@ def extract_pages(pages: DataFrame, extractor: Crf) -> DataFrame:
     def extract(page: bytes) -> str:
         blocks = leaf_blocks(page.decode(errors="replace"))
         labels = extractor.decode(block_features(blocks), box_changes(blocks))
-        return BLOCK_GAP.join(block.text for block in compress(blocks, labels))
+        return join_blocks(compress(blocks, labels))
 
     texts = pages.select("page_id", "url", map_texts(lambda: extract, "html", "string").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
@@ -76,7 +98,7 @@ def _plain_article(page: bytes) -> str | None:
     boxes = {block.element.box for block in blocks}
     names = {block.element.names for block in blocks}
     is_plain = len(names) == 1 and [(box.tag, box.has_headline) for box in boxes] == [("article", True)]
-    return BLOCK_GAP.join(block.text for block in blocks) if is_plain else None
+    return join_blocks(blocks) if is_plain else None
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = 500) -> DataFrame:

@@ -3,8 +3,10 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 # Comments, elements whose content is no text, tags and declarations. One left open runs to the page's end.
@@ -16,24 +18,48 @@ MARKUP = re.compile(
     | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*+=\s*+("[^"]*|'[^']*|\S*)""", re.IGNORECASE)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*+=\s*+("[^"]*|'[^']*|\S*)""", re.IGNORECASE)
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-HIDDEN = re.compile(r"""\shidden(?![\w-])|aria-hidden=["']?true|display:\s*none""", re.IGNORECASE)
+QUOTED = re.compile("\"[^\"]*\"|'[^']*'")
+HIDDEN = re.compile(r"\shidden(?![\w-])", re.IGNORECASE)
+HIDDEN_BY_VALUE = re.compile(r"""aria-hidden=["']?true|display:\s*none""", re.IGNORECASE)
 # Leading zeros and digits beyond any code point, which Python would refuse to read as a number.
 OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
-INLINE_TAGS = frozenset(
-    """a abbr acronym area b base bdi bdo big cite code col data del dfn em embed font i img input ins kbd link
-    mark meta nobr param picture q rp rt ruby s samp small source span strike strong sub sup time track tt u var
-    wbr""".split()
-)
+BLOCK_GAP = "\n\n"
+
 # Elements that a following block closes, and all that belong to the flow of text rather than the layout.
 PARAGRAPH_TAGS = frozenset("h1 h2 h3 h4 h5 h6 head p".split())
 ITEM_TAGS = frozenset("dd dt li option td th tr".split())
-FLOW_TAGS = PARAGRAPH_TAGS | frozenset("blockquote dd dl dt figcaption figure li ol pre ul".split())
+FLOW_TAGS = PARAGRAPH_TAGS | frozenset(
+    "address blockquote caption dd details dl dt figcaption figure hgroup li ol pre summary ul".split()
+)
+# Elements that only divide the text if they lie in an article.
+DIVIDING_TAGS = frozenset("center div section table tbody td tfoot th thead tr".split())
+# As in browsers, any other element is inline, unknown ones too.
+BLOCK_TAGS = FLOW_TAGS | DIVIDING_TAGS | frozenset(
+    """article aside audio body button dialog fieldset footer form header html label legend main menu nav option
+    search select video""".split()
+)
+VOID_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
 
-# As in browsers, elements nested deeper than this become siblings. Their text is kept.
-MAX_DEPTH = 512
+# Words in the class names and ids of a page's parts. The first kinds tell whatever words stand beside them.
+ADVERT_WORDS = frozenset("ad ads adsbygoogle adsense advert advertisement advertising adverts promo sponsored".split())
+TELLING_WORDS = ADVERT_WORDS | frozenset(
+    """breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar
+    newsletter pagination paywall popup sidebar signup subscribe topbar widget""".split()
+)
+ARTICLE_WORDS = frozenset("article entry post prose story".split())
+# These tell only among their like, so "related-posts" is a sidebar and "related-work" is not.
+LAYOUT_WORDS = TELLING_WORDS | ARTICLE_WORDS | frozenset(
+    """actions alert area articles banner bar block body bottom box brand buttons colophon complementary container
+    content contentinfo copyright disclaimer discussion foot form head header headline inner layout left legal links
+    list login logo main more navigation notice page popular posts primary rail reader recommended related replies
+    reply response responses right row search secondary section share side site slot social stories tags text thread
+    title tools top user wrap wrapper""".split()
+)
+# A name that starts with one of these says what an element has or is about, not what it is.
+ATTRIBUTIVE_WORDS = frozenset("category has no tag with without".split())
 
 
 @dataclass(eq=False, slots=True)
@@ -43,6 +69,8 @@ class Box:
     tag: str
     outer: "Box | None" = None
     is_named: bool = False
+    is_article: bool = False
+    other_names: tuple[str, ...] = ()
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -62,6 +90,7 @@ class Element(NamedTuple):
     tag: str
     ancestry: frozenset[str]
     box: Box
+    is_inline: bool = False
 
     @property
     def names(self) -> frozenset[str]:
@@ -69,37 +98,59 @@ class Element(NamedTuple):
 
 
 class Block(NamedTuple):
+    """An inline element with marks of its own cuts a `paragraph` into several blocks; `source` keeps their spaces."""
+
     text: str
     link_chars: int
     element: Element
+    paragraph: int
+    source: str
+
+
+def _marks(tag: str, attributes: str) -> tuple[set[str], list[str]]:
+    """What an element's attributes, or a custom element's tag, tell of its part in the page; and its other names."""
+    # The id of a heading is made from its words.
+    values = [value for key, value in NAMES.findall(attributes) if key != "id" or not tag[1:].isdigit()]
+    marks, other_names = set(), []
+    for name in " ".join([*[value.lstrip("\"'") for value in values], tag * ("-" in tag)]).split():
+        words = [word.lower() for word in NAME_WORD.findall(name)]
+        telling = words if LAYOUT_WORDS.issuperset(words) else TELLING_WORDS.intersection(words)
+        if telling and words[0] not in ATTRIBUTIVE_WORDS:
+            marks.update(f"name:{'advert' if word in ADVERT_WORDS else word.removesuffix('s')}" for word in telling)
+        else:
+            other_names.append(name)
+    if "hidden" in other_names or HIDDEN_BY_VALUE.search(attributes) or HIDDEN.search(QUOTED.sub("", attributes)):
+        marks.add("hidden")
+    return marks, other_names
 
 
 def _child(parent: Element, tag: str, attributes: str) -> Element:
     if tag in ("html", "body", "head"):
         return Element(tag, parent.ancestry, parent.box)
+    marks, other_names = _marks(tag, attributes) if attributes else (set(), [])
+    # Inside a box that has a name, a nameless div or section only divides its text.
+    is_nameless = tag in ("div", "section") and not marks and not other_names
+    divides = (is_nameless and parent.box.is_named) or (tag in DIVIDING_TAGS and not marks and parent.box.is_article)
+    if tag in FLOW_TAGS or divides:
+        box = parent.box
+    else:
+        is_article = tag == "article" or any(f"name:{word}" in marks for word in ARTICLE_WORDS)
+        box = Box(tag, parent.box, not is_nameless, is_article, tuple(f"box-name:{name}" for name in other_names))
     # Within an article, a header holds the headline and another article is a reader's comment.
     is_inner = tag in ("article", "header") and "in:article" in parent.ancestry
-    marks = {f"in:article-{tag}" if is_inner else f"in:{tag}"}
-    if attributes:
-        words = NAME_WORD.findall(" ".join(NAMES.findall(attributes)))
-        marks.update(f"name:{word.lower().removesuffix('s')[:6]}" for word in words)
-        if HIDDEN.search(attributes):
-            marks.add("hidden")
-    # Inside a box that has a name, a nameless div or section only divides its text.
-    is_nameless = tag in ("div", "section") and len(marks) == 1
-    flows = tag in FLOW_TAGS or (is_nameless and parent.box.is_named)
-    return Element(tag, parent.ancestry | marks, parent.box if flows else Box(tag, parent.box, not is_nameless))
+    marks.add(f"in:article-{tag}" if is_inner else f"in:{tag}")
+    return Element(tag, parent.ancestry if marks <= parent.ancestry else parent.ancestry | marks, box)
 
 
 class _Reader:
-    """Follows the open elements through a page, forgiving missing and stray end tags."""
+    """Follows the open elements through a page, to any depth, forgiving missing and stray end tags."""
 
     def __init__(self):
         self.blocks: list[Block] = []
         self._open = [Element("", frozenset(), Box("body"))]
         self._open_tags = Counter()
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._link_chars = self._paragraph = 0
         self._in_link = self._after_break = False
 
     def text(self, source: str) -> None:
@@ -111,41 +162,71 @@ class _Reader:
     def tag(self, name: str, closes: bool, attributes: str) -> None:
         if name == "a":
             self._in_link = not closes and "href" in attributes.lower()
-        elif name in INLINE_TAGS:
-            return
-        elif name == "br" and not self._after_break:
+        if name == "br" and not self._after_break:
             self._pieces.append(" ")
             self._after_break = True
         elif name in ("br", "hr"):
-            self.end_block()
-        elif closes and self._open_tags[name]:
-            self.end_block()
-            self._in_link = False
-            while self._close() != name:
-                pass
-        elif not closes and not attributes.endswith("/"):
-            self.end_block()
+            self.end_paragraph()
+        elif closes:
+            self._close_through(name)
+        elif name in VOID_TAGS or attributes.endswith("/"):
+            return
+        elif name in BLOCK_TAGS:
+            self.end_paragraph()
             innermost = self._open[-1].tag
-            is_next_item = name in ITEM_TAGS and innermost == name
-            if innermost in PARAGRAPH_TAGS or is_next_item or len(self._open) > MAX_DEPTH:
-                self._close()
-            self._open.append(_child(self._open[-1], name, attributes))
-            self._open_tags[name] += 1
-
-    def _close(self) -> str:
-        tag = self._open.pop().tag
-        self._open_tags[tag] -= 1
-        return tag
-
-    def end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
+            if innermost in PARAGRAPH_TAGS or (name in ITEM_TAGS and innermost == name):
+                self._pop()
+            self._push(_child(self._open[-1], name, attributes))
+        else:
+            self._open_inline(name, attributes)
+
+    def _open_inline(self, name: str, attributes: str) -> None:
+        """Follow an inline element only if it has marks, or to pair the end tags of one that has."""
+        marks, parent = _marks(name, attributes)[0], self._open[-1]
+        if "-" not in name:
+            # Amid running text most names mean something else, as "comment" does in coloured source code.
+            marks &= {"name:advert", "hidden"}
+        if not marks <= parent.ancestry:
+            self._end_block()
+            self._push(Element(name, parent.ancestry | marks, parent.box, is_inline=True))
+        elif self._open_tags[name]:
+            self._push(parent._replace(tag=name))
+
+    def _close_through(self, name: str) -> None:
+        if self._open_tags[name]:
+            self._in_link &= name not in BLOCK_TAGS
+            while self._pop() != name:
+                pass
+
+    def _push(self, element: Element) -> None:
+        self._open.append(element)
+        self._open_tags[element.tag] += 1
+
+    def _pop(self) -> str:
+        parent, element = self._open[-2:]
+        if element.tag in BLOCK_TAGS:
+            self.end_paragraph()
+        elif element.ancestry is not parent.ancestry:
+            self._end_block()
+        self._open_tags[self._open.pop().tag] -= 1
+        return element.tag
+
+    def _end_block(self) -> None:
+        source = "".join(self._pieces)
+        if text := " ".join(source.split()):
             element = self._open[-1]
-            self.blocks.append(block := Block(text, min(self._link_chars, len(text)), element))
+            self.blocks.append(block := Block(text, min(self._link_chars, len(text)), element, self._paragraph, source))
             element.box.blocks += 1
             element.box.chars += len(text)
             element.box.link_chars += block.link_chars
             element.box.has_headline |= element.tag == "h1"
-        self._pieces, self._link_chars, self._after_break = [], 0, False
+            element.box.is_article |= element.box.has_headline and element.tag == "p" and element.box.is_named
+        self._pieces, self._link_chars = [] if text else [source[:1]], 0
+
+    def end_paragraph(self) -> None:
+        self._end_block()
+        self._pieces, self._after_break = [], False
+        self._paragraph += 1
 
 
 def leaf_blocks(page: str) -> list[Block]:
@@ -162,10 +243,19 @@ def leaf_blocks(page: str) -> list[Block]:
         if name:
             reader.tag(name.lower(), bool(slash), attributes)
     reader.text(page[position:])
-    reader.end_block()
+    reader.end_paragraph()
     return reader.blocks
 
 
+def paragraphs(blocks: Iterable[Block]) -> list[list[Block]]:
+    return [list(own) for _, own in groupby(blocks, attrgetter("paragraph"))]
+
+
+def join_blocks(blocks: Iterable[Block]) -> str:
+    """The text of some of a page's blocks, with blank lines between paragraphs."""
+    return BLOCK_GAP.join(" ".join("".join(block.source for block in own).split()) for own in paragraphs(blocks))
+
+
 def _wrappers(blocks: list[Block]) -> frozenset[str]:
     """The ancestry that all of a page's boxes share. A form or a "with-sidebar" around everything tells nothing."""
     if len({block.element.box for block in blocks}) < 2:
@@ -182,7 +272,8 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     return [
         [
             *(ancestry - wrappers),
-            f"tag:{tag}",
+            *box.other_names,
+            f"tag:{'inline' if is_inline else tag}",
             f"words:{min(text.count(' ').bit_length(), 6)}",
             f"links:{2 * link_chars // len(text)}:{tag}:{2 * box.link_chars > box.chars}",
             f"sentence:{text[-1] in '.!?'}",
@@ -196,7 +287,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             f"box-prose:{4 * (box.chars - box.link_chars) // max(most_prose, 1)}",
             f"box-headline:{box.steps_to_headline()}:{headline is not None}",
         ]
-        for place, (text, link_chars, (tag, ancestry, box)) in enumerate(blocks)
+        for place, (text, link_chars, (tag, ancestry, box, is_inline), *_) in enumerate(blocks)
     ]
 
 

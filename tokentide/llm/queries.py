@@ -17,6 +17,7 @@ from tokentide.llm.decontamination import find_contamination
 from tokentide.llm.exact_dedup import exact_duplicates
 from tokentide.llm.extraction import extract_pages, label_by_markup, train_extractor
 from tokentide.llm.mixing import cycled_weights, plan_mixture, repeat_documents
+from tokentide.llm.page_layouts import labelled_pages
 from tokentide.llm.prefix_trie import build_trie, trie_report
 from tokentide.llm.quality import judge_quality
 from tokentide.llm.sharding import assign_shards, write_shards
@@ -99,9 +100,15 @@ def chat_examples(spark: SparkSession, data_dir: str, *, keep_unanswered: bool =
 
 
 def page_texts(spark: SparkSession, data_dir: str, *, labelled: str | None = None) -> DataFrame:
-    """Extract each page's main text, learning from a `labelled` Parquet table or else from plainly marked pages."""
+    """Extract each page's main text.
+
+    The extractor learns from synthetic common layouts, and from a `labelled` Parquet table (page_id, html,
+    main_text) or else from those of the pages that mark their article plainly. No pages give no rows.
+    """
     pages = read_corpus_table(spark, data_dir, "pages")
-    return extract_pages(pages, train_extractor(spark.read.parquet(labelled) if labelled else label_by_markup(pages)))
+    layouts = labelled_pages(spark)
+    own = spark.read.parquet(labelled) if labelled else label_by_markup(pages)
+    return extract_pages(pages, train_extractor(own.select(*layouts.columns).union(layouts)))
 
 
 def url_verdicts(
