@@ -1,13 +1,15 @@
 """All hosts and links here are made up for the tests."""
 
 import random
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 
+from tests import by_hand
 from tests.llm.corpus import with_clashes
 from tests.support import assert_same_rows, rows_of, settings, tiny_groups
-from tokentide.llm.queries import URL_RULES
+from tokentide.llm.queries import URL_RULES, url_verdicts
 from tokentide.llm.url_filter import Rule, host_links, judge_urls, personalized_pagerank
 from tokentide.session import few_rows
 
@@ -61,9 +63,8 @@ def test_scores_solve_the_pagerank_equations(spark):
     seeds = np.array([2.0, 0, 0, 1] + [0] * (size - 4))
     moves = np.zeros((size, size))
     moves[tuple(zip(*edges))] = 1
-    moves[moves.sum(axis=1) == 0] = seeds
-    moves /= moves.sum(axis=1, keepdims=True)
-    expected = np.linalg.solve(np.eye(size) - damping * moves.T, (1 - damping) * seeds)
+    moves /= np.maximum(moves.sum(axis=1, keepdims=True), 1)
+    expected = np.linalg.solve(np.eye(size) - damping * moves.T, seeds)
     with tiny_groups(spark):
         scores = personalized_pagerank(
             few_rows(spark, list(edges), "source int, target int"),
@@ -71,14 +72,14 @@ def test_scores_solve_the_pagerank_equations(spark):
             damping,
             tolerance=1e-4,
         )
-    assert [score for _, score in rows_of(scores)] == pytest.approx(expected, abs=2e-4)
+    assert [score for _, score in rows_of(scores)] == pytest.approx(expected, abs=1e-4)
 
 
 def test_a_wave_neither_shuffles_nor_sorts_the_edges(spark, stored_plans):
     edges = few_rows(spark, [(0, target) for target in range(1, 41)], "source bigint, target bigint")
     with tiny_groups(spark), settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         scores = personalized_pagerank(edges, few_rows(spark, [(0, 3.0)], "host bigint, weight double"), 0.5, 1e-3)
-    assert [score for _, score in rows_of(scores)] == pytest.approx([2] + [1 / 40] * 40)
+    assert [score for _, score in rows_of(scores)] == pytest.approx([3] + [1.5 / 40] * 40)
     before_edges, scan, _ = stored_plans[-1].partition("InMemoryTableScan")
     steps_on_edges = before_edges.rpartition("FileScan")[2]
     assert scan and "Exchange" not in steps_on_edges and "Sort" not in steps_on_edges
@@ -97,7 +98,7 @@ def test_distrust_flows_against_links_and_trust_along_them(spark, assert_plain_s
     verdicts = judge_urls(pages(spark, rows), [Rule("block", "bad.net", "/"), Rule("allow", "good.net", "/")], listed)
     assert_plain_sql(verdicts)
     assert rows_of(verdicts.where("verdict = 'block'").select("page_id")) == [(1,), (2,), (3,)]
-    assert verdicts.where("page_id = 6").first().distrust == pytest.approx(0.85 / (1 + 0.85 + 0.85**2))
+    assert verdicts.where("page_id = 6").first().distrust == pytest.approx(0.85)
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.0])
@@ -108,9 +109,29 @@ def test_unrelated_blocked_hosts_leave_a_chain_blocked(spark, threshold):
     listed = few_rows(spark, [(host, 0.0, 1.0) for host in hosts], "host string, trust double, distrust double")
     verdicts = judge_urls(pages(spark, rows), [], listed, threshold).orderBy("page_id").collect()
     assert [row.verdict for row in verdicts] == ["block", "block"]
-    scale = len(hosts) / (len(hosts) + 0.85 + 0.85**2)
-    assert [row.distrust for row in verdicts] == pytest.approx([0.85 * scale, 0.85**2 * scale])
+    assert [row.distrust for row in verdicts] == pytest.approx([0.85, 0.85**2])
+
+
+def test_two_hosts_that_link_to_each_other_settle_in_two_waves(spark, stored_plans):
+    edges = few_rows(spark, [(0, 1), (1, 0)], "source int, target int")
+    scores = personalized_pagerank(edges, few_rows(spark, [(0, 1.0)], "host int, weight double"), 0.85, 1e-9)
+    assert_same_rows(scores, [(0, 1 / (1 - 0.85**2)), (1, 0.85 / (1 - 0.85**2))])
+    assert sum("InMemoryTableScan" in plan for plan in stored_plans) == 2
 
 
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(pages(spark, []), []).collect() == []
+
+
+def test_the_job_on_the_sample_whose_hosts_do_not_link_to_each_other(spark, small_sample):
+    ruled, expected = [], []
+    for page in by_hand.table(small_sample, "pages"):
+        _, host, path, *_ = urlsplit(page["url"])
+        fitting = [rule for rule in RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+        ruled.append((page["page_id"], host, path, rule and rule.host + rule.path, rule and rule.verdict))
+    for *row, verdict in ruled:
+        of_host = [other[-1] for other in ruled if other[1] == row[1]]
+        trust, distrust = (of_host.count(kind) / len(of_host) for kind in ("allow", "block"))
+        expected.append((*row, verdict or ("block" if distrust - trust > 0.2 else "allow"), trust, distrust))
+    assert_same_rows(url_verdicts(spark, small_sample), expected)

@@ -8,7 +8,7 @@ links to it. Both are personalised PageRank over the edges between hosts.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tokentide.llm.common import ascii_lower, or_empty
@@ -26,6 +26,9 @@ LINKED_HOST = (
 # A host with more edges than a task may hold has them cut into pieces.
 PIECE = ["source", "piece"]
 
+# A host's score so far, and what it got in the three latest waves.
+WAVES = ["source", "score", "weight", "last", "last_but_one"]
+
 
 class Rule(NamedTuple):
     """A `verdict`, "allow" or "block", on the URLs of a host and its subdomains whose path starts with `path`."""
@@ -61,25 +64,38 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def personalized_pagerank(edges: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """The `score` of each `host` that `edges` reach from `seeds` (`host`, `weight`), summing to the seeds' weight.
+    """The `score` of each `host` that `edges` reach from `seeds` (`host`, `weight`).
+
+    A host scores its own weight and the share `damping` of what links to it, each source dividing its score
+    among its edges. Weight that reaches a dead end stops there, so only the seeds that reach a host bear on it.
 
-    Weight spreads in waves, each a stored table, until all further waves together could carry no more
-    than `tolerance`. No score is then off by more than that, however many seeds there are.
-    Rescaling at the end is the same as sending what reaches a dead end back to the seeds.
-    The edges are partitioned and sorted once and stay in place; only weights travel in a wave.
+    Weight spreads in waves. They end when all further ones could carry at most `tolerance`, or when each
+    so nearly repeats the last but one that they can be summed as a geometric series (Kamvar et al., 2003)
+    to within that. The edges are partitioned and sorted once and stay in place.
     """
-    received = wave = materialize(seeds.where("weight > 0").selectExpr("host AS source", "weight"), "wave")
-    seeded = moving = total = _weight_of(wave)
+    start = seeds.where("weight > 0").selectExpr("host AS source", "weight AS score", "weight", "0D AS last", "0D")
+    scores, moving, drift = _next_wave(start.toDF(*WAVES), 0.0)
+    carried, shrinking, onward = [moving], 0.0, damping / (1 - damping)
     placed, hubs = _place_edges(edges)
-    with cached(placed):
-        while moving * damping / (1 - damping) > tolerance:
-            sent = wave.join(hubs, "source", "left").fillna(0, "piece").join(placed, PIECE)
-            arrived = sent.groupBy("target").agg((damping * F.sum(F.expr("weight / degree"))).alias("weight"))
-            wave = materialize(arrived.withColumnRenamed("target", "source"), "wave")
-            received, moving = received.union(wave), _weight_of(wave)
-            total += moving
-    scale = seeded / total if total else 1.0
-    return received.groupBy(F.col("source").alias("host")).agg((scale * F.sum("weight")).alias("score"))
+    with cached(placed, eager=moving > 0):
+        while min(moving, drift / (1 - shrinking)) * onward > tolerance:
+            sent = scores.where("weight > 0").join(hubs, "source", "left").fillna(0, "piece").join(placed, PIECE)
+            arriving = damping * F.col("weight") / F.col("degree")
+            arrived = sent.select("target", arriving, arriving, F.lit(0.0), F.lit(0.0))
+            shrinking = carried[-1] / carried[-3] if len(carried) > 2 else damping**2
+            aged = scores.selectExpr("source", "score", "0D", "weight", "last").toDF(*WAVES)
+            scores, moving, drift = _next_wave(aged.union(arrived), shrinking)
+            carried.append(moving)
+    repeats = shrinking / (1 - shrinking) if moving * onward > tolerance else 0.0
+    return scores.select(F.col("source").alias("host"), F.expr(f"score + (weight + last) * {repeats}D AS score"))
+
+
+def _next_wave(shares: DataFrame, shrinking: float) -> tuple[DataFrame, float, float]:
+    """Store each host's sums. Also the new wave's total, and its distance from the last but one, shrunk."""
+    totals, drift = Observation(), F.abs(F.col("weight") - shrinking * F.col("last_but_one"))
+    summed = shares.groupBy("source").agg(*[F.sum(name).cast("double").alias(name) for name in WAVES[1:]])
+    stored = materialize(summed.observe(totals, F.sum("weight").alias("moving"), F.sum(drift).alias("drift")), "scores")
+    return stored, totals.get["moving"] or 0.0, totals.get["drift"] or 0.0
 
 
 def _place_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -91,10 +107,6 @@ def _place_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cut.repartition(busy_tasks(edges), *PIECE).sortWithinPartitions(*PIECE), materialize(hubs, "hubs")
 
 
-def _weight_of(wave: DataFrame) -> float:
-    return wave.agg(F.sum("weight")).first()[0] or 0.0
-
-
 def host_reputation(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The `trust` and `distrust` of each `host` that has any, from `seeds` with those same columns."""
     if not (0 < damping < 1 and tolerance > 0):
@@ -137,8 +149,9 @@ def judge_urls(
     Hosts are seeded with the shares of their pages that the rules allow and block. `rules` become one
     expression, so long lists of hosts belong in `seeds` (`host`, `trust`, `distrust`), which add to those.
 
-    A null or malformed URL has an empty host and path and is allowed; null html has no links.
-    Repeated rows get the same verdict. No pages give no rows; other columns are ignored.
+    A null or malformed URL has an empty host and path and is allowed; null html has no links, and URLs and pages
+    of any length are read whole. Repeated rows get the same verdict. No pages give no rows;
+    other columns are ignored.
     """
     urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     ruled = urls.withColumn("rule", _fitting_rule(rules))
