@@ -2,7 +2,8 @@
 
 A text is described by its shape, which shows junk in any language, and by the words and word
 beginnings that go with a fault far more often than chance explains, or never occur without it. Spark
-describes the labelled sample and picks those terms; only that narrow description is fitted in the caller's process.
+describes the labelled sample and picks those terms. Tasks then fit portions of bounded size, whose weights
+are averaged (Mann et al., 2009), so only the model itself reaches the caller, however long the texts are.
 """
 
 import math
@@ -14,8 +15,10 @@ from operator import eq
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tokentide.functions.lstm import Adam
 from tokentide.llm.common import bounded_sample, map_texts
@@ -37,6 +40,11 @@ TERM_PENALTY = 0.1
 STEPS = 600
 LEARNING_RATE = 0.1
 
+# The examples are dealt into portions with about this many occurrences of suspect terms each.
+PORTION_TERMS = 500_000
+FITTED = """bias double, shape_weights array<double>, lowest array<double>, highest array<double>,
+    terms array<struct<term: string, weight: double, is_rare: boolean>>"""
+
 
 def describe(text: bytes) -> tuple[list[float], Counter[str]]:
     """A text's shape, and its terms: each word, and each word beginning with the number of words that have it."""
@@ -93,15 +101,18 @@ class Classifier:
         return map_texts(lambda: judge, text, "map<string, double>")
 
 
-def train_classifier(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> Classifier:
+def train_classifier(
+    docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, max_weights: int = 2**17
+) -> Classifier:
     """Fit on a seeded sample of at most `max_labels` rows of `labels`: a `doc_id` and a boolean column per fault.
 
     Copies of a text count once, as faulty if any is labelled so. Null labels and texts teach nothing.
     Each fault is learned from the documents free of those before it, so the probabilities of having none
     multiply. A fault is left out unless these hold documents both with and without it.
 
-    Every term seen only in faulty texts is weighed, however rare, and the number of terms has no limit. One that
-    other texts hold too must go with the fault beyond luck, so few labels may miss a word with harmless uses.
+    Every term seen only in faulty texts takes part in the fit, however rare. One that other texts hold too
+    must go with the fault beyond luck, so few labels may miss a word with harmless uses. The model has a
+    fixed size: after the fit, a fault keeps its `max_weights` weightiest terms.
     """
     names = [name for name in labels.columns if name != "doc_id"]
     sample = bounded_sample(labels, max_labels, "doc_id").select("doc_id", F.struct(*names).alias("faults"))
@@ -116,9 +127,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, max_labels: int = 20_00
         known = examples.withColumn("is_faulty", F.col("faults")[name]).dropna(subset="is_faulty")
         total, faulty = known.agg(F.count("*"), F.count_if("is_faulty")).first()
         if 0 < faulty < total:
-            present = known.select("id", F.explode("terms").alias("term", "count"))
-            present = present.join(F.broadcast(_suspect_terms(known, total, faulty)), "term")
-            faults[name] = _fit(known.select("id", "is_faulty", "shape").toArrow(), present.toArrow())
+            suspects = materialize(_suspect_terms(known, total, faulty), "terms")
+            faults[name] = _averaged(_fit_portions(known, suspects, total), max_weights)
             sound_share *= 1 - faulty / total
             examples = examples.where(~F.col("faults")[name].eqNullSafe(True))
     return Classifier(faults, sound_share)
@@ -139,10 +149,41 @@ def _suspect_terms(examples: DataFrame, total: int, faulty: int) -> DataFrame:
     log_ratio = surprise(with_fault, seen * rate) + surprise(seen - with_fault, seen * (1 - rate))
     chances = examples.where("is_faulty").agg(F.sum(F.size("terms"))).first()[0]
     is_telling = (with_fault > seen * rate) & (log_ratio > math.log(1 + chances))
-    return counts.where(is_telling | (with_fault == seen)).select("term", is_telling.alias("is_telling"))
+    return counts.where(is_telling | (with_fault == seen)).select("term", "seen", is_telling.alias("is_telling"))
+
+
+def _fit_portions(examples: DataFrame, suspects: DataFrame, total: int) -> DataFrame:
+    """One row of `FITTED` per portion. Each has its share of both classes; a class with too few texts is repeated."""
+    portions = min(1 + (suspects.agg(F.sum("seen")).first()[0] or 0) // PORTION_TERMS, total)
+    of_class = Window.partitionBy("is_faulty")
+    numbered = examples.select("id", "is_faulty", "shape").withColumns({
+        "place": F.row_number().over(of_class.orderBy(F.xxhash64("shape"), "id")),
+        "size": F.count("*").over(of_class),
+    })
+    turns = numbered.withColumn("turn", F.explode(F.expr(f"sequence(place, greatest(size, {portions}), size)")))
+    dealt = turns.select((F.col("turn") % portions).alias("portion"), "id", "is_faulty", "shape")
+    present = examples.select("id", F.explode("terms").alias("term", "count")).join(suspects.drop("seen"), "term")
+    present = present.join(dealt.selectExpr("id", "portion AS its_portion"), "id")
+    arrow_schema = to_arrow_schema(StructType.fromDDL(FITTED))
+
+    def fit(texts: pa.Table, terms: pa.Table) -> pa.Table:
+        return pa.table([[field] for field in _fit(texts, terms)], schema=arrow_schema)
+
+    together = materialize(dealt, "portions").groupBy("portion").cogroup(present.groupBy("its_portion"))
+    return materialize(together.applyInArrow(fit, FITTED), "fitted")
+
+
+def _averaged(fitted: DataFrame, max_weights: int) -> Regression:
+    """A term's weight is averaged over the portions that hold it."""
+    bias, shape_weights, lowest, highest = map(np.array, zip(*fitted.drop("terms").collect(), strict=True))
+    terms = fitted.select(F.inline("terms")).groupBy("term", "is_rare").agg(F.avg("weight").alias("weight"))
+    kept = terms.where("weight > 0").orderBy(F.desc("weight"), "term").limit(max_weights).collect()
+    telling, rare = ({term: weight for term, is_rare, weight in kept if is_rare == kind} for kind in (False, True))
+    seen = lowest.min(axis=0), highest.max(axis=0)
+    return Regression(bias.mean(), shape_weights.mean(axis=0), telling, seen, rare)
 
 
-def _fit(examples: pa.Table, present: pa.Table) -> Regression:
+def _fit(examples: pa.Table, present: pa.Table) -> tuple:
     """Maximise the penalised likelihood, given the terms `present` in each example. They only count towards the fault.
 
     Shapes and telling terms are fitted first, and the rare terms then to what those leave unexplained.
@@ -183,8 +224,5 @@ def _fit(examples: pa.Table, present: pa.Table) -> Regression:
     weights = improved(weights, is_rare, value * (~is_rare[column] | np.isclose(explains[column], most[row], atol=0)))
     bias, shape_weights, term_weights = np.split(weights, [1, dense.shape[1]])
     shape_weights = shape_weights / spread
-    by_term = list(zip(terms, term_weights.tolist(), is_rare[dense.shape[1] :], strict=True))
-    of_telling = {term: weight for term, weight, rare in by_term if not rare}
-    of_rare = {term: weight for term, weight, rare in by_term if rare and weight}
-    seen = shapes.min(axis=0), shapes.max(axis=0)
-    return Regression(bias.item() - shape_weights @ center, shape_weights, of_telling, seen, of_rare)
+    by_term = list(zip(terms, term_weights.tolist(), is_rare[dense.shape[1] :].tolist(), strict=True))
+    return bias.item() - shape_weights @ center, shape_weights, shapes.min(axis=0), shapes.max(axis=0), by_term
