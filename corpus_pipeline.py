@@ -8,6 +8,7 @@ columns those have. A null or repeated id does not tie different texts together.
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from tokentide.llm.quality import judge_quality
 from tokentide.llm.queries import BPE_RANKS
 from tokentide.llm.simhash import near_duplicates
 from tokentide.session import build_session, scratch_folder, scratch_scope
+from tokentide.sources.files import Folder
+
+INPUT_FILE = "_input.json"
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,20 +68,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`. Each writes a new Parquet table below `output`, or else in scratch space."""
-    output = output or scratch_folder(spark, "corpus")
+    """Apply the stages to `documents`. Each writes a Parquet table below `output`, or else in scratch space.
+
+    A table gets its name only when it is complete, so a stopped run continues at its first unfinished stage.
+    """
+    folder = Folder(spark, output or scratch_folder(spark, "corpus"))
+    if not folder.names():
+        folder.write_json(INPUT_FILE, sf_dir)
+    elif folder.read_json(INPUT_FILE) != sf_dir:
+        raise FileExistsError(f"{folder.path} holds something other than a run on {sf_dir}.")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope():
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{output}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
+        if not folder.has(name):
+            unfinished = f"_{name}-{uuid.uuid4().hex}"
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{unfinished}")
+            folder.move(unfinished, name)
+        docs = spark.read.parquet(f"{folder.path}/{name}")
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="the folder with the tables documents, labels and benchmark")
-    parser.add_argument("output", help="a new folder for each stage's table")
+    parser.add_argument("output", help="the folder for each stage's table: a new one, or that of a stopped run")
     given = parser.parse_args()
     run(build_session(), given.input, given.output)
