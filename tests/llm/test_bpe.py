@@ -1,5 +1,6 @@
 import sys
 from base64 import b64decode
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -9,12 +10,13 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests import by_hand
 from tests.llm.corpus import ODD_DOCUMENTS, documents, plan_of
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 from tokentide.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode, encode_and_decode
 from tokentide.llm.common import WordMemo, tokenizer_file
 from tokentide.llm.perfect_hash import PerfectHash
-from tokentide.llm.queries import BPE_RANKS
+from tokentide.llm.queries import BPE_RANKS, bpe_round_trip
 from tokentide.session import few_rows
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -95,3 +97,12 @@ def test_the_memo_stays_bounded(monkeypatch):
     assert [memo["x" * length] for length in range(100)] == list(range(100))
     assert len(memo) <= 10
     assert max(map(len, memo)) <= WordMemo.MAX_LENGTH
+
+
+def test_the_job_on_the_sample_digests_the_ids_of_tiktoken(spark, small_sample, expected_ids):
+    expected = []
+    for doc in by_hand.table(small_sample, "documents"):
+        ids = expected_ids(doc["text"])
+        digests = [sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), doc["text"])]
+        expected.append((doc["doc_id"], len(ids), *digests))
+    assert_same_rows(bpe_round_trip(spark, small_sample), expected)

@@ -5,10 +5,11 @@ import pytest
 import corpus_pipeline
 from tests import by_hand
 from tests.llm.corpus import ODD_DOCUMENTS, documents
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, data_files, rows_of, stop_at
 from tokentide.llm.bpe import Vocabulary, decode
 from tokentide.llm.common import read_corpus_table, tokenizer_file
 from tokentide.llm.queries import BPE_RANKS
+from tokentide.sources.files import Folder
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, sample, tmp_path, output):
@@ -30,7 +31,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample, tmp_path, out
     for name in ("labels", "benchmark"):
         read_corpus_table(spark, sample, name).write.parquet(f"{tmp_path}/{name}.parquet")
 
+    with stop_at(Folder, "move", lambda folder, name, new_name: new_name == "bpe_encoding"):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+    finished = data_files(output)
     encoded = corpus_pipeline.run(spark, str(tmp_path), output)
+    assert {file.partition("/")[0] for file in data_files(output) ^ finished} == {"bpe_encoding"}
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, sample, output)
     stages = [spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES]
     left = [{-doc_id for (doc_id,) in rows_of(stage.where("doc_id < 0").select("doc_id"))} for stage in stages]
     assert left == [{3, 4, 5, 6, 7}, {3, 5, 6, 7}, {3, 6, 7}, {3, 6}, {3, 6}]

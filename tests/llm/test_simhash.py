@@ -5,9 +5,10 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64
 
-from tests.by_hand import smallest_reachable
+from tests.by_hand import smallest_reachable, table
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, prose
 from tests.support import assert_same_rows, rows_of, tiny_groups
+from tokentide.llm.queries import near_dedup
 from tokentide.llm.simhash import near_duplicates, near_links
 from tokentide.session import few_rows
 
@@ -56,3 +57,10 @@ def test_links_connect_exactly_the_fingerprints_within_the_radius(spark, radius)
 
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_the_job_on_the_sample_matches_comparing_all_pairs(spark, small_sample):
+    prints = {doc["doc_id"]: fingerprint(doc["text"]) for doc in table(small_sample, "documents")}
+    first = smallest_reachable([pair for pair in combinations(prints, 2) if distance(*map(prints.get, pair)) <= 2])
+    expected = [(doc_id, f"{bits % 2**64:016x}", first.get(doc_id, doc_id)) for doc_id, bits in prints.items()]
+    assert_same_rows(near_dedup(spark, small_sample), expected)

@@ -65,8 +65,18 @@ def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Exactly one row of `docs`, with all its columns, for each document that the verdicts in `chosen` name."""
-    return _keyed(docs).join(_keys(chosen), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    """Exactly one row of `docs`, with all its columns, for each document that the verdicts in `chosen` name.
+
+    Only the other keys and the repeated ones are joined to the texts, which stay in place if those are few.
+    """
+    named = _keys(chosen).selectExpr("key", "0 AS rows", "true AS is_chosen")
+    counted = named.union(_keyed(docs).selectExpr("key", "1", "false")).groupBy("key")
+    counted = counted.agg(F.sum("rows").alias("rows"), F.max("is_chosen").alias("is_chosen"))
+    exceptions = materialize(counted.where("rows > 1 OR NOT is_chosen"), "exceptions")
+    kept = _keyed(docs).join(exceptions, "key", "left_anti")
+    if not (repeated := exceptions.where("is_chosen")).isEmpty():
+        kept = kept.union(_keyed(docs).join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

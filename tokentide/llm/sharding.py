@@ -70,7 +70,8 @@ def _cell_offsets(drawn: DataFrame) -> DataFrame:
 
 def _band_starts(cells: DataFrame, band: Column) -> tuple[DataFrame, int]:
     """Where each band of fractions starts, and the number of rows. The counts tell that without the rows."""
-    ranks = cells.withColumn("rank", F.explode(F.expr("sequence(before, before + count - 1)")))
+    spread = cells.repartition(shuffle_partitions(cells.sparkSession), "stratum", "cell")
+    ranks = spread.withColumn("rank", F.explode(F.expr("sequence(before, before + count - 1)")))
     sizes = dict(sorted(ranks.groupBy(band).count().collect()))
     *starts, total = accumulate(sizes.values(), initial=0)
     return few_rows(cells.sparkSession, list(zip(sizes, starts, strict=True)), "band bigint, band_start bigint"), total

@@ -17,6 +17,7 @@ from xxhash import xxh64_intdigest
 from tokentide.llm.common import document_key, map_texts
 from tokentide.operators.components import connected_components
 from tokentide.operators.skew import lookup_join, materialize
+from tokentide.session import shuffle_partitions
 
 BITS = 64
 SHINGLES_AT_ONCE = 2**15
@@ -55,7 +56,9 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     Those that collide on a variant are each paired with the one nearest to it, not with each other.
     At a true midpoint that hub is no farther away than the nearer end, so it is in reach of both.
     """
-    flipped = fingerprints.select("fingerprint", F.explode(_flips((max_distance + 1) // 2)).alias("flips"))
+    # Spark would size the tasks by the fingerprints' few bytes, not by their many variants.
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+    flipped = spread.select("fingerprint", F.explode(_flips((max_distance + 1) // 2)).alias("flips"))
     variants = flipped.selectExpr("fingerprint", "fingerprint ^ flips AS variant").repartition("variant")
     nearest_first = Window.partitionBy("variant").orderBy(F.expr("bit_count(fingerprint ^ variant)"), "fingerprint")
     pairs = variants.select("fingerprint", F.first("fingerprint").over(nearest_first).alias("hub"))
