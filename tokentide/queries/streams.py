@@ -26,7 +26,7 @@ from tokentide.streaming.correction import fold_in_late_trades
 from tokentide.streaming.replay import Replay, Source, run_available
 
 # Every partition of the state writes files in every batch, however little it holds.
-BYTES_PER_STATE_PARTITION = 16 * MEBIBYTE
+BYTES_PER_STATE_PARTITION = 2 * MEBIBYTE
 
 
 def _trade_rows(spark: SparkSession, data_dir: str, *columns: str) -> Source:

@@ -17,6 +17,8 @@ STATE_ON_DISK = {
     "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # A batch then uploads only its own changes.
     "rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the entries for the progress report would take a read before every write.
+    "rocksdb.trackTotalNumberOfRows": "false",
 }
 
 FINISHED_FILE = "finished.json"

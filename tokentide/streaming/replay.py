@@ -16,6 +16,8 @@ Source = tuple[DataFrame, str]
 # Files of this size let every core take part in reading a load.
 ROWS_PER_FILE = 200_000
 
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 class Replay:
     """File streams into which the rows of some tables are delivered, unchanged, in several loads.
@@ -61,8 +63,13 @@ class Replay:
                 yield load
 
     def run(self, job: Callable[..., DataStreamWriter]) -> None:
-        """Run `job(*streams)` after each delivery. Every run resumes from the checkpoint of the last."""
-        for _ in self.deliveries():
+        """Run `job(*streams)` after each delivery. Every run resumes from the checkpoint of the last.
+
+        What one load's watermark closes is emitted with the next, so only the last needs an empty batch after it.
+        """
+        for load in self.deliveries():
+            is_last = not any(map(self._waiting, range(load + 1, self._loads)))
+            self.streams[0].sparkSession.conf.set(EMPTY_BATCHES, is_last)
             run_available(job(*self.streams))
 
 
