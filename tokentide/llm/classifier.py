@@ -162,14 +162,15 @@ def _fit_portions(examples: DataFrame, suspects: DataFrame, total: int) -> DataF
     })
     turns = numbered.withColumn("turn", F.explode(F.expr(f"sequence(place, greatest(size, {portions}), size)")))
     dealt = turns.select((F.col("turn") % portions).alias("portion"), "id", "is_faulty", "shape")
+    dealt = materialize(dealt, "portions")
     present = examples.select("id", F.explode("terms").alias("term", "count")).join(suspects.drop("seen"), "term")
-    present = present.join(dealt.selectExpr("id", "portion AS its_portion"), "id")
+    present = materialize(present.join(dealt.select("id", "portion"), "id"), "occurrences")
     arrow_schema = to_arrow_schema(StructType.fromDDL(FITTED))
 
     def fit(texts: pa.Table, terms: pa.Table) -> pa.Table:
         return pa.table([[field] for field in _fit(texts, terms)], schema=arrow_schema)
 
-    together = materialize(dealt, "portions").groupBy("portion").cogroup(present.groupBy("its_portion"))
+    together = dealt.groupBy("portion").cogroup(present.groupBy("portion"))
     return materialize(together.applyInArrow(fit, FITTED), "fitted")
 
 
