@@ -30,10 +30,11 @@ INPUT_FILE = "_input.json"
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk and toxic documents, as learned from the labelled ones in `sf_dir`, and null or blank texts.
 
-    Repeated rows stay or go together.
+    `source` and `lang` are the site's host and path; without them there is one site. Repeated rows stay or go together.
     """
     classifier = train_classifier(read_corpus_table(spark, sf_dir, "documents"), read_faults(spark, sf_dir))
-    return drop_documents(docs, judge_quality(docs, classifier, host="source", path="lang").where("NOT kept"))
+    host, path = (F.col(name) if name in docs.columns else F.lit("") for name in ("source", "lang"))
+    return drop_documents(docs, judge_quality(docs, classifier, host, path).where("NOT kept"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ def store_as_of(spark: SparkSession, folder: str, day: date) -> DataFrame | None
     """The models that the last renewal up to `day` left in a folder; None if there was none."""
     stores = renewed_stores(spark, folder)
     renewals = [renewal for renewal in stores.values() if date.fromisoformat(renewal) <= day]
-    return stores.get(max(renewals)).drop("renewed_on") if renewals else None
+    # A renewal of a store without models leaves the table, but no partition.
+    is_renewed = stores.exists() and (renewals or not stores.values())
+    return stores.get(*renewals[-1:]).drop("renewed_on") if is_renewed else None
 
 
 def promote_models(

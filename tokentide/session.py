@@ -47,7 +47,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a task may hold. Larger groups are split over tasks."""
+    """The most rows of one group that go to one task. Larger groups are split over tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
 
 
