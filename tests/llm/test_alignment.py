@@ -20,8 +20,9 @@ from tokentide.llm.common import tokenizer_file
 from tokentide.llm.token_spans import TokenizerPair
 
 FILES = tokenizer_file(queries.ALIGNED_A), tokenizer_file(queries.ALIGNED_B)
-SCRAPS = [*" \n\t\r\x00\x85\xa0 　.,'_-!7é中ß😀𓀀²", "  ", "'s", "'ll", "the", "word", "x", "привет", "한국어", "ก"]
-SPECIAL_TEXTS = ["<|endoftext|>", "<s>a</s><unk><0x0A>", " ", "a▁b", "fine ▁ after", "a" * 5000, "�﻿"]
+SCRAPS = [*" \n\t\r\x00\x85\xa0\u2003\u3000.,'_-!7é中ß😀𓀀²", "  "]
+SCRAPS += "'s 'll the word x привет 한국어 ก".split()
+SPECIAL_TEXTS = ["<|endoftext|>", "<s>a</s><unk><0x0A>", " ", "a▁b", "fine ▁ after", "a" * 5000, "\ufffd\ufeff"]
 
 
 def tangled_texts() -> list[tuple]:
