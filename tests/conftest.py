@@ -12,8 +12,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            # The tests run thousands of tiny jobs, which the optimising compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
             # Days are UTC days whatever the session's zone, so the tests run in one far from UTC.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
