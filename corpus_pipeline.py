@@ -75,8 +75,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """
     folder = Folder(spark, output or scratch_folder(spark, "corpus"))
     if not folder.names():
-        folder.write_json(INPUT_FILE, sf_dir)
-    elif folder.read_json(INPUT_FILE) != sf_dir:
+        folder.write_json(INPUT_FILE, str(sf_dir))
+    elif folder.read_json(INPUT_FILE) != str(sf_dir):
         raise FileExistsError(f"{folder.path} holds something other than a run on {sf_dir}.")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
