@@ -1,6 +1,8 @@
 import math
 import re
 
+import pytest
+
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, prose, with_clashes
 from tests.support import assert_same_rows, rows_of, tiny_groups
 from tokentide.llm import decontamination
@@ -94,14 +96,30 @@ def test_partial_containment_with_crowded_shingles_and_a_saturated_filter(spark,
         assert_same_rows(with_hit_words(contamination(spark, ROWS, containment=0.6)), by_hand(ROWS, 0.6))
 
 
-def test_a_frequent_shingle_makes_no_candidates(spark, monkeypatch):
-    probed, occurrences = [], decontamination._occurrences
+@pytest.fixture
+def probed(monkeypatch) -> list[int]:
+    """For each search, the number of corpus shingles whose context was stored."""
+    counts, occurrences = [], decontamination._occurrences
 
     def count_probes(probes, prefixes):
-        probed.append(probes.count())
+        counts.append(probes.count())
         return occurrences(probes, prefixes)
 
     monkeypatch.setattr(decontamination, "_occurrences", count_probes)
+    return counts
+
+
+def test_a_benchmark_that_fills_the_filter_is_screened_in_blocks(spark, monkeypatch, probed):
+    monkeypatch.setattr(decontamination, "FILTER_ROW", "shingle & 0")
+    rows = [*ROWS, (20, None), (21, ""), (22, " ".join(f"clean{number}" for number in range(2000)))]
+    contamination(spark, rows)
+    monkeypatch.setattr(decontamination, "FILTER_SHINGLES", 5)
+    assert_same_rows(with_hit_words(contamination(spark, rows)), by_hand(rows))
+    at_once, in_blocks = probed
+    assert in_blocks < 0.75 * at_once
+
+
+def test_a_frequent_shingle_makes_no_candidates(spark, probed):
     rows = [(number, "one of the many " * 5) for number in range(50)] + [(50, "one of the few")]
     verdicts = contamination(spark, rows, [(1, "one of the few")])
     assert rows_of(verdicts.where("n_hit > 0").select("doc_id", "n_hit")) == [(50, 4)]

@@ -6,10 +6,12 @@ its shingles that are rarest in the corpus. Phrases that occur everywhere theref
 Length and position then rule out stretches that cannot hold the window, and the words decide the rest.
 
 The corpus is read twice, to count and to probe. Its text is never shuffled, but for the words around
-a prefix shingle.
+a prefix shingle. A benchmark with more shingles than one broadcast filter tells apart is taken in
+blocks, and the corpus is then read for each.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 FILTER_ROW = f"shingle & {2**20 - 1}"
 FILTER_BITS = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in (32, 40, 48))
 
+# A filter with this many shingles lets under 1% of all others through.
+FILTER_SHINGLES = 2**22
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 3, containment: float = 1.0
@@ -47,7 +52,7 @@ def find_contamination(
     texts = docs.select(document_key(), _words("text").alias("words"))
     corpus = _shingles(texts.withColumn("width", F.explode(F.lit(widths))), widths)
     prefixes = materialize(_prefixes(_shingles(windows, widths).where("is_whole"), corpus, containment), "prefixes")
-    probes = materialize(_probes(corpus, prefixes, window_words, widths), "probes")
+    probes = _probes(corpus, prefixes, window_words, widths)
     found = materialize(_occurrences(probes.where("context IS NOT NULL"), prefixes), "occurrences")
 
     named = lookup_join(found.select("key", "words").distinct(), items, ["words"], sized_by=found)
@@ -75,16 +80,28 @@ def _shingles(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     return placed.withColumns({"shingle": F.xxhash64(*words), "is_whole": F.expr("position + width <= size(words)")})
 
 
-def _screen(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Mark as `may_match` all the corpus shingles that are among the `wanted` ones, and few others."""
-    rows = wanted.groupBy(F.expr(FILTER_ROW).alias("row")).agg(F.bit_or(F.expr(FILTER_BITS)).alias("bits"))
-    beside = corpus.withColumn("row", F.expr(FILTER_ROW)).join(F.broadcast(rows), "row", "left")
-    return beside.withColumn("may_match", F.expr(f"bits IS NOT NULL AND is_whole AND (({FILTER_BITS}) & ~bits) = 0"))
+def _screen(corpus: DataFrame, wanted: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Mark as `may_match` all the corpus shingles that are `wanted`, and few others, and store what `condense` leaves.
+
+    Shingles are dealt by their hash into as many blocks as keep a filter sparse. Blocks take turns,
+    so neither a broadcast nor the share of false matches grows with the benchmark.
+    """
+    blocks = 1 + wanted.agg(F.approx_count_distinct("shingle")).first()[0] // FILTER_SHINGLES
+    may_match = F.expr(f"bits IS NOT NULL AND is_whole AND (({FILTER_BITS}) & ~bits) = 0")
+
+    def screen_block(block: int) -> DataFrame:
+        in_block = F.pmod(F.shiftright("shingle", 20), F.lit(blocks)) == block if blocks > 1 else F.lit(True)
+        own, probing = (rows.where(in_block).withColumn("row", F.expr(FILTER_ROW)) for rows in (wanted, corpus))
+        bits = own.groupBy("row").agg(F.bit_or(F.expr(FILTER_BITS)).alias("bits"))
+        marked = probing.join(F.broadcast(bits), "row", "left").withColumn("may_match", may_match)
+        return materialize(condense(marked), "screened")
+
+    return reduce(DataFrame.union, map(screen_block, range(blocks)))
 
 
 def _prefixes(tokens: DataFrame, corpus: DataFrame, containment: float) -> DataFrame:
     """Each window's rarest shingles: one more than an occurrence may lack."""
-    counts = _screen(corpus, tokens).where("may_match").groupBy("shingle").count()
+    counts = _screen(corpus, tokens, lambda marked: marked.where("may_match").groupBy("shingle").count())
     rarest_first = Window.partitionBy("words").orderBy(F.asc_nulls_first("count"), "shingle", "position")
     n_shingles = F.size("words") - F.col("width") + 1
     required = F.ceil(F.round(n_shingles * containment, 9))
@@ -98,13 +115,17 @@ def _prefixes(tokens: DataFrame, corpus: DataFrame, containment: float) -> DataF
 
 def _probes(corpus: DataFrame, prefixes: DataFrame, window_words: int, widths: Sequence[int]) -> DataFrame:
     """The `context` of each shingle that may be a prefix, and the one row that `opens` each document."""
-    marked = _screen(corpus, prefixes).withColumns({
+    placed = corpus.withColumns({
         "opens": (F.col("position") == 0) & (F.col("width") == widths[0]),
         "context_start": F.greatest(F.col("position") - window_words + 1, F.lit(0)),
     })
     context = F.when(F.col("may_match"), F.slice("words", F.col("context_start") + 1, 2 * window_words - 1))
-    kept = marked.where("may_match OR opens").withColumns({"n_words": F.size("words"), "context": context})
-    return kept.select("key", "n_words", "opens", "shingle", "position", "context_start", "context")
+
+    def with_context(marked: DataFrame) -> DataFrame:
+        kept = marked.where("may_match OR opens").withColumns({"n_words": F.size("words"), "context": context})
+        return kept.select("key", "n_words", "opens", "shingle", "position", "context_start", "context")
+
+    return _screen(placed, prefixes, with_context)
 
 
 def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
