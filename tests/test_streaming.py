@@ -135,6 +135,16 @@ def test_a_crowded_day_is_held_as_one_count_for_each_price_all_over_the_store(sp
     assert rows_of(closing.closed_medians(spark, output).read().select("n_tx", "median_price")) == [(3000, 14.5)]
 
 
+def test_a_small_closed_day_is_one_file_however_many_tasks_hold_its_contracts(spark, tmp_path, output):
+    feed = Feed(spark, tmp_path / "feed")
+    times = [at(f"2024-01-0{day} 10:00") for day in (1, 2, 3)]
+    feed.send(*[(f"{ts}-{number}", f"c{number}", "1", ts, 1.0, "ann", ts) for ts in times for number in range(20)])
+    run_available(medians.daily_medians(feed.stream, output))
+    folders = sorted(Path(file).parent.name for file in data_files(f"{output}/closed_medians"))
+    assert folders == ["day=2024-01-01", "day=2024-01-02"]
+    assert closing.closed_medians(spark, output).read().count() == 40
+
+
 def test_late_trades_are_folded_in_once_and_only_their_days_rewritten(spark, tmp_path, output):
     feed, closed = Feed(spark, tmp_path / "feed"), closing.closed_medians(spark, output)
 

@@ -28,6 +28,9 @@ from tokentide.streaming.replay import Replay, Source, run_available
 # Every partition of the state writes files in every batch, however little it holds.
 BYTES_PER_STATE_PARTITION = 2 * MEBIBYTE
 
+# The work on each batch starts from this many partitions, however few the state has.
+BATCH_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def _trade_rows(spark: SparkSession, data_dir: str, *columns: str) -> Source:
     rows = read_table(_stateful_session(spark, data_dir, "token_trades"), data_dir, "token_trades")
@@ -51,6 +54,7 @@ def _stateful_session(spark: SparkSession, data_dir: str, table: str) -> SparkSe
         session.conf.set(key, value)
     by_size = math.ceil(input_bytes(read_table(spark, data_dir, table)) / BYTES_PER_STATE_PARTITION)
     session.conf.set("spark.sql.shuffle.partitions", min(1 + by_size, shuffle_partitions(spark)))
+    session.conf.set(BATCH_PARTITIONS, spark.conf.get(BATCH_PARTITIONS, None) or shuffle_partitions(spark))
     return session
 
 

@@ -1,6 +1,7 @@
 """What the streaming jobs share: their micro-batch writer and the rows that one batch leaves for the next."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from itertools import count
 
@@ -21,6 +22,8 @@ STATE_ON_DISK = {
     "rocksdb.trackTotalNumberOfRows": "false",
 }
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
 FINISHED_FILE = "finished.json"
 
 
@@ -38,6 +41,21 @@ def last_finished_batch(spark: SparkSession, output: str) -> int | None:
     return progress_folder(spark, output).read_json(FINISHED_FILE)
 
 
+@contextmanager
+def _adaptive_plans(spark: SparkSession) -> Iterator[None]:
+    """Use adaptive execution within the block, although Spark turns it off in the session of a stream with state.
+
+    Work on a finished batch has no state. Without this, skewed joins would not be split, and every
+    task would write a file of its own to each partition of a table.
+    """
+    found = spark.conf.get(ADAPTIVE)
+    spark.conf.set(ADAPTIVE, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(ADAPTIVE, found)
+
+
 def each_batch(stream: DataFrame, output: str, process: Callable[[DataFrame, int], object]) -> DataStreamWriter:
     """A writer that hands each micro-batch and its number to `process`, with its checkpoint below `output`.
 
@@ -48,7 +66,7 @@ def each_batch(stream: DataFrame, output: str, process: Callable[[DataFrame, int
 
     def run(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        with scratch_scope(), cached(batch):
+        with scratch_scope(), cached(batch), _adaptive_plans(spark):
             if last_finished_batch(spark, output) != number:
                 process(batch, number)
                 progress_folder(spark, output).write_json(FINISHED_FILE, number)
