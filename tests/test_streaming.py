@@ -21,7 +21,7 @@ from tokentide.sources.schemas import TABLES
 from tokentide.sources.tables import Table
 from tokentide.streaming import activity, batches, closing, forecasts, ingestion, medians
 from tokentide.streaming.correction import fold_in_late_trades
-from tokentide.streaming.replay import Replay, run_available
+from tokentide.streaming.replay import EMPTY_BATCHES, Replay, run_available
 
 # The stateful steps of a stream that closes days, as Spark numbers them.
 TALLIES, IDS = 0, 1
@@ -68,14 +68,14 @@ def forecast(forecast_id: int, predicted: float, issued_at: str) -> tuple:
 def test_a_batch_that_crashes_after_its_writes_is_repeated_without_harm(spark, awkward, monkeypatch, query, statement):
     crashed = []
 
-    def crashing_once(stream, output, process):
+    def crashing_once(stream, output, process, **options):
         def process_and_crash(batch, number):
             process(batch, number)
             if number in (1, 2) and number not in crashed:
                 crashed.append(number)
                 raise RuntimeError("stopped by the test")
 
-        return batches.each_batch(stream, output, process_and_crash)
+        return batches.each_batch(stream, output, process_and_crash, **options)
 
     def run_with_restart(replay, job):
         for _ in replay.deliveries():
@@ -135,6 +135,36 @@ def test_a_crowded_day_is_held_as_one_count_for_each_price_all_over_the_store(sp
     assert rows_of(closing.closed_medians(spark, output).read().select("n_tx", "median_price")) == [(3000, 14.5)]
 
 
+def test_a_batch_takes_one_pass_and_one_more_for_each_table_that_gains_rows(spark, tmp_path, output):
+    feed = Feed(spark, tmp_path / "feed")
+
+    def passes(row: tuple) -> int:
+        feed.send(row)
+        with noted_actions(feed.stream.sparkSession) as plans:
+            run_available(medians.daily_medians(feed.stream, output))
+        return len(plans)
+
+    feed.stream.sparkSession.conf.set(EMPTY_BATCHES, False)
+    passes(trade("a", "01 10:00", 1.0, "01 10:01"))
+    assert passes(trade("closing", "02 10:00", 2.0, "02 10:01")) == 1
+    assert passes(trade("b", "02 11:00", 3.0, "02 11:01")) == 2
+    assert passes(trade("late", "01 11:00", 4.0, "02 12:00")) == 2
+    assert rows_of(closing.closed_medians(spark, output).read().select("n_tx", "median_price")) == [(1, 1.0)]
+    assert rows_of(closing.late_trades(spark, output).read().select("tx_id")) == [("late",)]
+
+
+def test_a_batch_that_stops_between_its_work_and_its_commit_keeps_its_trades(spark, tmp_path, output):
+    feed = Feed(spark, tmp_path / "feed")
+    feed.send(trade("a", "01 10:00", 1.0, "01 10:01"))
+    with stop_at(batches.HeldRows, "empty_freed_parts", lambda *_: True):
+        run_available(medians.daily_medians(feed.stream, output))
+    assert batches.last_finished_batch(spark, output) == 0
+
+    feed.send(trade("b", "01 11:00", 2.0, "01 11:01"), trade("closing", "02 10:00", 9.0, "02 10:01"))
+    run_available(medians.daily_medians(feed.stream, output))
+    assert rows_of(closing.closed_medians(spark, output).read().select("n_tx", "median_price")) == [(2, 1.5)]
+
+
 def test_a_small_closed_day_is_one_file_however_many_tasks_hold_its_contracts(spark, tmp_path, output):
     feed = Feed(spark, tmp_path / "feed")
     times = [at(f"2024-01-0{day} 10:00") for day in (1, 2, 3)]

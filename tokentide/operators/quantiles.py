@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tokentide.functions.numeric import interpolated, neighbour_ranks
 from tokentide.operators.skew import POSITION, SLICE, by_group_size, materialize, sorted_slices
+from tokentide.session import max_group_rows
 
 Quantiles = Mapping[str, float]
 
@@ -60,15 +61,25 @@ def tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def tallied_quantiles(
-    tallies: DataFrame, keys: Sequence[str], value: str, quantiles: Quantiles, count: str = "n_tx"
+    tallies: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Quantiles,
+    count: str = "n_tx",
+    *,
+    n_tallies: int | None = None,
 ) -> DataFrame:
-    """Like `exact_quantiles`, from stored tallies. A group's size is then its number of different values."""
-    return by_group_size(
-        tallies,
-        keys,
-        small=lambda part: pick_quantiles(rank_in_groups(part, keys, value), keys, value, quantiles, count),
-        large=lambda part: spread_quantiles(part, keys, value, quantiles, count),
-    )
+    """Like `exact_quantiles`, from stored tallies. A group's size is then its number of different values.
+
+    If all `n_tallies` together are known to be too few for a large group, the groups are not counted.
+    """
+
+    def small(part: DataFrame) -> DataFrame:
+        return pick_quantiles(rank_in_groups(part, keys, value), keys, value, quantiles, count)
+
+    if n_tallies is not None and n_tallies <= max_group_rows(tallies.sparkSession):
+        return small(tallies)
+    return by_group_size(tallies, keys, small, lambda part: spread_quantiles(part, keys, value, quantiles, count))
 
 
 def spread_quantiles(

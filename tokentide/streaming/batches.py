@@ -56,18 +56,23 @@ def _adaptive_plans(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(ADAPTIVE, found)
 
 
-def each_batch(stream: DataFrame, output: str, process: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, output: str, process: Callable[[DataFrame, int], object], *, eager: bool = True
+) -> DataStreamWriter:
     """A writer that hands each micro-batch and its number to `process`, with its checkpoint below `output`.
 
     After a stop Spark repeats the unfinished batch under the same number. A job that appends
     therefore writes to the partition of that number, which the repetition replaces. A batch is read
     once, and when it has finished, its scratch space and the parts that it no longer holds are freed.
+    A `process` that opens with one pass over all rows needs no `eager` pass to cache them.
     """
 
     def run(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        with scratch_scope(), cached(batch), _adaptive_plans(spark):
-            if last_finished_batch(spark, output) != number:
+        # Even a batch whose work is done must be read, since only that updates Spark's state.
+        is_done = last_finished_batch(spark, output) == number
+        with scratch_scope(), cached(batch, eager or is_done), _adaptive_plans(spark):
+            if not is_done:
                 process(batch, number)
                 progress_folder(spark, output).write_json(FINISHED_FILE, number)
         HeldRows.empty_freed_parts(spark, output, number)

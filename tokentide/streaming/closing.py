@@ -86,6 +86,7 @@ def close_days(
 
     Trades that the state turned away, being published or delivered after their day closed, are set aside
     in `late_trades` for `fold_in_late_trades`. A batch's watermark is that reached by the batches before it.
+    One opening pass learns all that decides what to write; a batch with nothing to write takes no other.
     """
     spark = batch.sparkSession
     medians, late, progress = closed_medians(spark, output), late_trades(spark, output), progress_folder(spark, output)
@@ -93,19 +94,19 @@ def close_days(
     start = date(1970, 1, 1) + (-grace_seconds // SECONDS_PER_DAY) * ONE_DAY
     before = progress.read_json(f"open-days-{(number - 1) % 2}.json") if number else [str(start)] * 2
     closing = Closing(*map(date.fromisoformat, before), medians)
-    trades = batch.where(F.isnull(WEIGHT)).drop(WEIGHT)
+    too_late = F.isnull(WEIGHT) & (is_late(grace_seconds) | (F.col("day") < F.lit(closing.open_from)))
+    summary = batch.agg(utc_day("max(indexed_at)", grace_seconds), F.count_if(too_late), F.count(WEIGHT))
+    ((open_day, n_late, n_tallies),) = summary.collect()
 
     def emit() -> None:
-        if closing or not medians.exists():
-            tallies = batch.where(F.isnotnull(WEIGHT) & F.lit(bool(closing))).select(*CONTRACT_DAY, "price", WEIGHT)
-            closed = tallied_quantiles(tallies, CONTRACT_DAY, "price", MEDIAN)
+        if n_tallies or not medians.exists():
+            tallies = batch.where(F.isnotnull(WEIGHT) & F.lit(n_tallies > 0)).select(*CONTRACT_DAY, "price", WEIGHT)
+            closed = tallied_quantiles(tallies, CONTRACT_DAY, "price", MEDIAN, n_tallies=n_tallies)
             medians.replace(closed.selectExpr("*", "0L AS n_late", "median_price AS emitted_median"))
 
     def set_aside() -> None:
-        too_late = is_late(grace_seconds) | (F.col("day") < F.lit(closing.open_from))
-        open_day, n_late = trades.agg(utc_day("max(indexed_at)", grace_seconds), F.count_if(too_late)).first()
         if n_late or not late.exists():
-            late.put(trades.where(too_late), number)
+            late.put(batch.where(too_late).drop(WEIGHT), number)
         reached = max(closing.open_from, open_day or start)
         progress.write_json(f"open-days-{number % 2}.json", [str(closing.open_from), str(reached)])
 

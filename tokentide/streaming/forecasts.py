@@ -43,7 +43,7 @@ def next_day_forecasts(rows: DataFrame, network: Network | None, output: str) ->
         issued = score_with_pooled(history, network, first, closing.open_from).join(due, CONTRACT_DAY, "left_semi")
         forecasts.put(issued.drop("horizon"), number)
 
-    return each_batch(with_closed_days(rows), output, process)
+    return each_batch(with_closed_days(rows), output, process, eager=False)
 
 
 def retrained_forecasts(
@@ -67,7 +67,7 @@ def retrained_forecasts(
         with cached(_updated_networks(closing, store, training, update_epochs)) as fitted:
             store.save(fitted, closing.open_from, lambda: current.put(forecast_rows(fitted)))
 
-    return each_batch(with_closed_days(rows), output, process)
+    return each_batch(with_closed_days(rows), output, process, eager=False)
 
 
 def _updated_networks(closing: Closing, store: ModelStore, training: Training, update_epochs: int) -> DataFrame:
@@ -107,7 +107,7 @@ def forecast_errors(rows: DataFrame, log: DataFrame, output: str) -> DataStreamW
         errors = scored.where("actual IS NOT NULL").select(*FORECAST_KEY, "forecast_id", "predicted", "actual", "error")
         Table(spark, output, "forecast_errors", "target_day").replace(errors)
 
-    return each_batch(both, output, process)
+    return each_batch(both, output, process, eager=False)
 
 
 def alerts(rows: DataFrame, read_log: Callable[[], DataFrame], output: str, factor: float = 2.0) -> DataStreamWriter:
