@@ -45,6 +45,9 @@ PORTION_TERMS = 500_000
 FITTED = """bias double, shape_weights array<double>, lowest array<double>, highest array<double>,
     terms array<struct<term: string, weight: double, is_rare: boolean>>"""
 
+# So many leading bits of an example's draw name the band in which it is ranked.
+BAND_BITS = 8
+
 
 def describe(text: bytes) -> tuple[list[float], Counter[str]]:
     """A text's shape, and its terms: each word, and each word beginning with the number of words that have it."""
@@ -152,14 +155,25 @@ def _suspect_terms(examples: DataFrame, total: int, faulty: int) -> DataFrame:
     return counts.where(is_telling | (with_fault == seen)).select("term", "seen", is_telling.alias("is_telling"))
 
 
+def shuffled_within_classes(examples: DataFrame) -> DataFrame:
+    """Add each example's `place` from 1 in a shuffle of its class, and that class's `size`.
+
+    One class holds most examples, so they are ranked in bands of their draws, and only the bands' sizes meet.
+    """
+    drawn = examples.withColumn("draw", F.xxhash64("shape")).withColumn("band", F.shiftright("draw", 64 - BAND_BITS))
+    of_class = Window.partitionBy("is_faulty")
+    bands = drawn.groupBy("is_faulty", "band").count().withColumns({
+        "before": F.sum("count").over(of_class.orderBy("band")) - F.col("count"),
+        "size": F.sum("count").over(of_class),
+    })
+    place = F.col("before") + F.row_number().over(Window.partitionBy("is_faulty", "band").orderBy("draw", "id"))
+    return drawn.join(F.broadcast(bands), ["is_faulty", "band"]).select(*examples.columns, place.alias("place"), "size")
+
+
 def _fit_portions(examples: DataFrame, suspects: DataFrame, total: int) -> DataFrame:
     """One row of `FITTED` per portion. Each has its share of both classes; a class with too few texts is repeated."""
     portions = min(1 + (suspects.agg(F.sum("seen")).first()[0] or 0) // PORTION_TERMS, total)
-    of_class = Window.partitionBy("is_faulty")
-    numbered = examples.select("id", "is_faulty", "shape").withColumns({
-        "place": F.row_number().over(of_class.orderBy(F.xxhash64("shape"), "id")),
-        "size": F.count("*").over(of_class),
-    })
+    numbered = shuffled_within_classes(examples.select("id", "is_faulty", "shape"))
     turns = numbered.withColumn("turn", F.explode(F.expr(f"sequence(place, greatest(size, {portions}), size)")))
     dealt = turns.select((F.col("turn") % portions).alias("portion"), "id", "is_faulty", "shape")
     dealt = materialize(dealt, "portions")
