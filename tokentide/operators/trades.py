@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tokentide.functions.days import day_start, is_late, is_one_of, utc_day
+from tokentide.operators.screening import key_hashes, screen
 from tokentide.operators.skew import MAX_FILTER_VALUES, lookup_join, materialize
 
 CONTRACT = ["contract_id"]
@@ -41,9 +42,13 @@ def valid_trades(rows: DataFrame, allow_zero: bool = True) -> DataFrame:
     return (valid if allow_zero else valid.where("price > 0")).withColumn("day", utc_day("ts"))
 
 
-def clean_trades(rows: DataFrame, allow_zero: bool = True) -> DataFrame:
-    """Each valid trade once, in the layout of the stored history."""
-    return valid_trades(rows, allow_zero).select(*HISTORY_COLUMNS).distinct()
+def clean_trades(rows: DataFrame, allow_zero: bool = True, *, by_day: bool = False) -> DataFrame:
+    """Each valid trade once, in the layout of the stored history.
+
+    With `by_day`, the shuffle in which copies meet also leaves each task a few days, or a piece of a crowded one.
+    """
+    trades = valid_trades(rows, allow_zero).select(*HISTORY_COLUMNS)
+    return (trades.repartitionByRange("day", "tx_id") if by_day else trades).distinct()
 
 
 def history_before(trades: DataFrame, cutoff: date) -> DataFrame:
@@ -86,10 +91,11 @@ def select_contracts(trades: DataFrame, contracts: Iterable[str] | DataFrame) ->
 def stored_versions(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The stored trades whose `tx_id` also occurs among the arrivals.
 
-    Narrowing a large table this way first lets Spark broadcast the ids of a small delivery. Joining
-    the delivery to the table directly, as an outer or anti join, would shuffle the whole table.
+    Narrowing a large table this way first keeps most of it out of the shuffle, even if the ids are too many
+    to broadcast. Joining the delivery to the table directly, as an outer or anti join, would shuffle all of it.
     """
-    return stored.join(arrivals.select("tx_id").distinct(), "tx_id", "left_semi")
+    likely, _ = screen(stored, "tx_id", key_hashes(arrivals, "tx_id"))
+    return likely.join(arrivals.select("tx_id").distinct(), "tx_id", "left_semi")
 
 
 def busiest_contract(trades: DataFrame) -> str | None:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tokentide.functions.days import is_one_of
 from tokentide.operators.normalize import normalize_trades, parse_csv_lines, parse_json_messages
 from tokentide.operators.ordered import keep_last
+from tokentide.operators.screening import key_hashes, screen
 from tokentide.operators.skew import materialize
 from tokentide.operators.trades import HISTORY_COLUMNS, clean_trades, distinct_days, stored_versions
-from tokentide.session import cached, side_by_side
+from tokentide.session import cached, side_by_side, small_tasks
 from tokentide.sources.files import Folder
 from tokentide.sources.schemas import TRADE_FIELDS, TRADES
-from tokentide.sources.tables import Table
+from tokentide.sources.tables import DENSE_CODEC, Table
 
 
 def checked_load_name(load: str) -> str:
@@ -107,13 +108,15 @@ def ingest_json(messages: DataFrame, output: str, load: str) -> DataFrame:
 
 def history_table(spark: SparkSession, output: str) -> Table:
     """The trade history. `load` and `change` tell which export last changed a trade, and how."""
-    return Table(spark, output, "trade_history", "day")
+    return Table(spark, output, "trade_history", "day", DENSE_CODEC)
 
 
 def write_history(delivered: DataFrame, output: str) -> None:
     """Start the stored history from delivered trade rows."""
     untouched = {name: F.lit(None).cast("string") for name in ("load", "change")}
-    history_table(delivered.sparkSession, output).rebuild(clean_trades(delivered).withColumns(untouched))
+    trades = clean_trades(delivered, by_day=True).withColumns(untouched)
+    with small_tasks(delivered.sparkSession):
+        history_table(delivered.sparkSession, output).rebuild(trades, arranged=True)
 
 
 def merge_export(raw: DataFrame, columns: Mapping[str, str], output: str, load: str) -> DataFrame:
@@ -152,5 +155,8 @@ def _upsert_trades(history: Table, trades: DataFrame, load: str) -> None:
     with cached(differing) as changes:
         if days := distinct_days(changes.select(F.explode(F.array("day", "old_day")).alias("day"))):
             replaced = changes.where("change = 'updated'").select("tx_id")
-            kept = stored.where(is_one_of("day", days)).join(replaced, "tx_id", "left_anti")
-            history.rewrite(kept.unionByName(changes.drop("old_day")), covering=days)
+            at_stake, safe = screen(stored.where(is_one_of("day", days)), "tx_id", key_hashes(replaced, "tx_id"))
+            moved = at_stake.join(replaced, "tx_id", "left_anti").unionByName(changes.drop("old_day"))
+            # Safe trades go from file to file. A day thus gains a file with each merge, until one gathers them again.
+            merged = safe.unionByName(moved.hint("rebalance", "day"))
+            history.rewrite(merged, covering=days, arranged=history.is_compact(*days))

@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tokentide.session import side_by_side, small_tasks
+from tokentide.session import MEBIBYTE, input_bytes, side_by_side, small_tasks
 from tokentide.sources.files import Folder
 
 # Spark's readers skip names that start with an underscore.
 SCHEMA_FILE = "_schema.json"
 REWRITE_FILE = "_rewrite.json"
 
+# For tables that consist mostly of ids and addresses, which Spark's default codec hardly shrinks.
+DENSE_CODEC = "zstd"
+
+# Partitions are compact with up to so many files each, besides one for every so many bytes.
+SPARE_FILES = 4
+BYTES_PER_FILE = 16 * MEBIBYTE
+
 
 class Table:
     """The table `<output>/<name>`, divided by one column.
@@ -23,10 +30,13 @@ class Table:
     all its rows is left with a file of no rows, so any Parquet reader sees the same table.
     """
 
-    def __init__(self, spark: SparkSession, output: str, name: str, divided_by: str = "version"):
+    def __init__(
+        self, spark: SparkSession, output: str, name: str, divided_by: str = "version", codec: str | None = None
+    ):
         self.spark = spark
         self.folder = Folder(spark, f"{output}/{name}")
         self.divided_by = divided_by
+        self.codec = codec
 
     def exists(self) -> bool:
         """Whether a write has ever finished."""
@@ -45,17 +55,25 @@ class Table:
         """The rows of some partitions, without listing the others."""
         return self._read([f"{self.folder.path}/{name}" for name in self._existing(values)])
 
+    def is_compact(self, *values: object) -> bool:
+        """Whether some partitions lie in few files for their size."""
+        rows = self.get(*values)
+        return len(rows.inputFiles()) <= SPARE_FILES * len(values) + input_bytes(rows) // BYTES_PER_FILE
+
     def put(self, rows: DataFrame, value: object = "latest") -> None:
         """Make `rows`, even if there are none, the content of one partition. Needs no shuffle."""
         self._write(rows.withColumn(self.divided_by, F.lit(value)), [value])
 
-    def replace(self, rows: DataFrame, covering: Iterable[object] = ()) -> None:
-        """Replace the partitions that occur in `rows`, and empty any others among `covering`."""
-        self._write_balanced(rows, covering)
+    def replace(self, rows: DataFrame, covering: Iterable[object] = (), arranged: bool = False) -> None:
+        """Replace the partitions that occur in `rows`, and empty any others among `covering`.
+
+        Rows that are already `arranged`, each partition's in few tasks for its size, are not shuffled again.
+        """
+        (self._write if arranged else self._write_balanced)(rows, covering)
 
-    def rebuild(self, rows: DataFrame) -> None:
+    def rebuild(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Make `rows` all that the table holds."""
-        self.replace(rows, self.values())
+        self.replace(rows, self.values(), arranged=arranged)
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Add rows to their partitions, in subfolders by `batch`. Adding a batch again replaces it."""
@@ -65,25 +83,25 @@ class Table:
         """Leave some partitions without rows."""
         self._empty(self._existing(values))
 
-    def rewrite(self, rows: DataFrame, covering: Iterable[object] = ()) -> None:
+    def rewrite(self, rows: DataFrame, covering: Iterable[object] = (), *, arranged: bool = False) -> None:
         """Like `replace`, for rows that are computed from this same table.
 
         Those rows cannot be computed again once some partitions have been swapped, so they are
         staged first. A rewrite that stops halfway is finished by `recover`.
         """
         self._staged().put(rows)
-        self.folder.write_json(REWRITE_FILE, {"covering": [str(value) for value in covering]})
+        self.folder.write_json(REWRITE_FILE, {"covering": [str(value) for value in covering], "arranged": arranged})
         self.recover()
 
     def recover(self) -> bool:
         """Finish any staged rewrite, as must happen before reading for a new one. Tells if the table exists."""
         if unfinished := self.folder.read_json(REWRITE_FILE):
-            self.replace(self._staged().read().drop("stage"), unfinished["covering"])
+            self.replace(self._staged().read().drop("stage"), unfinished["covering"], unfinished.get("arranged", False))
             self.folder.write_json(REWRITE_FILE, None)
         return self.exists()
 
     def _staged(self) -> "Table":
-        return Table(self.spark, f"{self.folder.path}/_staged", "rows", "stage")
+        return Table(self.spark, f"{self.folder.path}/_staged", "rows", "stage", self.codec)
 
     def _existing(self, values: Iterable[object]) -> list[str]:
         """The folder names of those of the partitions that exist."""
@@ -109,7 +127,7 @@ class Table:
         # File names are unique to a write, so a partition that still has an old file got no new rows.
         old_files = {name: self.folder.any_file(name) for name in self._existing(covering)}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.divided_by, *subdivisions).parquet(self.folder.path)
+        writer.partitionBy(self.divided_by, *subdivisions).parquet(self.folder.path, compression=self.codec)
         schema = rows.schema.toNullable().jsonValue()
         if schema != self.folder.read_json(SCHEMA_FILE):
             self.folder.write_json(SCHEMA_FILE, schema)
