@@ -4,7 +4,6 @@ The rows arrive in several `loads`, and the job is stopped and resumed between t
 a live source instead, use `tokentide.streaming` directly.
 """
 
-import math
 from collections.abc import Callable
 from functools import partial
 
@@ -16,18 +15,16 @@ from tokentide.operators.stored_models import pooled_network
 from tokentide.operators.trades import CONTRACT_DAY
 from tokentide.operators.training import Training
 from tokentide.queries.common import load_forecast_log, load_trades, output_folder
-from tokentide.session import MEBIBYTE, input_bytes, shuffle_partitions
+from tokentide.session import input_bytes, shuffle_partitions
 from tokentide.sources.files import Folder
 from tokentide.sources.readers import read_table
 from tokentide.sources.tables import Table
 from tokentide.streaming import activity, forecasts, ingestion, medians
+from tokentide.streaming.batches import state_partitions
 from tokentide.streaming.closing import closed_medians
 from tokentide.streaming.correction import fold_in_late_trades
 from tokentide.streaming.replay import Replay, Source, run_available
 
-# Every partition of the state writes files in every batch, however little it holds.
-BYTES_PER_STATE_PARTITION = 2 * MEBIBYTE
-
 # The work on each batch starts from this many partitions, however few the state has.
 BATCH_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -52,8 +49,8 @@ def _stateful_session(spark: SparkSession, data_dir: str, table: str) -> SparkSe
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
         session.conf.set(key, value)
-    by_size = math.ceil(input_bytes(read_table(spark, data_dir, table)) / BYTES_PER_STATE_PARTITION)
-    session.conf.set("spark.sql.shuffle.partitions", min(1 + by_size, shuffle_partitions(spark)))
+    size = input_bytes(read_table(spark, data_dir, table))
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions(spark, size))
     session.conf.set(BATCH_PARTITIONS, spark.conf.get(BATCH_PARTITIONS, None) or shuffle_partitions(spark))
     return session
 

@@ -1,5 +1,6 @@
 """What the streaming jobs share: their micro-batch writer and the rows that one batch leaves for the next."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tokentide.functions.days import LONG_AGO, day_start, utc_day
-from tokentide.session import cached, scratch_scope
+from tokentide.session import MEBIBYTE, cached, scratch_scope, shuffle_partitions
 from tokentide.sources.files import Folder
 from tokentide.sources.tables import Table
 
@@ -22,6 +23,9 @@ STATE_ON_DISK = {
     "rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Every partition of the state writes files in every batch, however little it holds.
+BYTES_PER_STATE_PARTITION = 2 * MEBIBYTE
+
 ADAPTIVE = "spark.sql.adaptive.enabled"
 
 FINISHED_FILE = "finished.json"
@@ -33,6 +37,16 @@ def keep_state_on_disk(spark: SparkSession) -> None:
         spark.conf.set(f"spark.sql.streaming.stateStore.{name}", value)
 
 
+def state_partitions(spark: SparkSession, size: int) -> int:
+    """How many partitions suit the state of a stream over `size` bytes of files.
+
+    Each task of a batch sends back a metric for every partition of the state, so these reports grow with
+    the square of the partitions. Beyond one for each core, their number thus follows the root of the size.
+    """
+    pieces = 1 + math.ceil(size / BYTES_PER_STATE_PARTITION)
+    return min(pieces, max(spark.sparkContext.defaultParallelism, math.isqrt(pieces)), shuffle_partitions(spark))
+
+
 def progress_folder(spark: SparkSession, output: str) -> Folder:
     return Folder(spark, f"{output}/progress")
 

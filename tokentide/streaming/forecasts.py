@@ -103,7 +103,8 @@ def forecast_errors(rows: DataFrame, log: DataFrame, output: str) -> DataStreamW
         closing = close_days(trades, number, output, lambda: issued.add(arrived, number))
         overdue = arrived.where(F.col("target_day") < F.lit(closing.first))
         days = closing.days() + distinct_days(overdue, "target_day")
-        scored = attach_actuals(latest_forecasts(issued.get(*days)), closing.medians(days))
+        # The medians are about as many as the forecasts, so a broadcast would gather them all for little gain.
+        scored = attach_actuals(latest_forecasts(issued.get(*days)), closing.medians(days).hint("merge"))
         errors = scored.where("actual IS NOT NULL").select(*FORECAST_KEY, "forecast_id", "predicted", "actual", "error")
         Table(spark, output, "forecast_errors", "target_day").replace(errors)
 
