@@ -12,6 +12,7 @@ from tokentide.streaming.replay import Replay, run_available
 WITH_STATE = [
     streams.stream_forecast_errors,
     streams.stream_daily_median,
+    streams.stream_daily_price_range,
 ]
 
 
