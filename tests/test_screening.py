@@ -6,7 +6,8 @@ import pytest
 
 from tests.support import data_files, noted_actions, rows_of, settings, stop_at
 from tokentide.operators import screening
-from tokentide.plans import ingestion
+from tokentide.operators.ordered import keep_first
+from tokentide.plans import consolidation, ingestion
 from tokentide.session import few_rows
 from tokentide.sources import tables
 from tokentide.sources.schemas import RAW_TRADE_COLUMNS, TABLES
@@ -64,3 +65,21 @@ def test_a_merge_gathers_a_day_that_lies_in_many_small_files(spark, output):
     assert merge(spark, output, ("new", 1, 2)).count() == 901
     assert ingestion.history_table(spark, output).is_compact(date(1970, 1, 1))
     assert len(data_files(f"{output}/trade_history")) == 1
+
+
+def test_only_trades_with_several_candidates_are_ranked(spark, monkeypatch):
+    ranked = []
+
+    def counting(rows, *arguments):
+        ranked.append(rows.count())
+        return keep_first(rows, *arguments)
+
+    def candidates(rows, trust: int):
+        unused = ["timestamp(NULL) AS arrival", "0 AS place", "string(NULL) AS fault", "string(NULL) AS original"]
+        return rows.selectExpr("*", f"{trust} AS trust", *unused)
+
+    monkeypatch.setattr(consolidation, "keep_first", counting)
+    stored, corrected = trades(spark, 900).union(trades(spark, 20)), trades(spark, 10).replace(1.0, 2.0, "price")
+    winners = consolidation.winning_trades(candidates(stored, 2).union(candidates(corrected, 0)))
+    assert rows_of(winners.groupBy("disputed", "price").count()) == [(False, 1.0, 890), (True, 2.0, 10)]
+    assert 50 <= sum(ranked) < 55

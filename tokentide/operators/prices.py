@@ -34,9 +34,13 @@ DEVIATION = {"mad": 0.5}
 NORMAL_QUARTILE = 0.6745
 
 
-def daily_median(trades: DataFrame) -> DataFrame:
-    """`n_tx` and `median_price` per contract and trading day: the target of every forecast."""
-    return exact_quantiles(trades.select(*CONTRACT_DAY, "price", "tx_id"), CONTRACT_DAY, "price", MEDIAN)
+def daily_median(trades: DataFrame, *, has_copies: bool = True) -> DataFrame:
+    """`n_tx` and `median_price` per contract and trading day: the target of every forecast.
+
+    Trades that are known to occur once (`has_copies=False`) are shuffled without their ids.
+    """
+    prices = trades.select(*CONTRACT_DAY, "price", *(["tx_id"] if has_copies else []))
+    return exact_quantiles(prices, CONTRACT_DAY, "price", MEDIAN, has_copies=has_copies)
 
 
 def last_medians(daily: DataFrame) -> DataFrame:

@@ -14,6 +14,11 @@ def key_hashes(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(F.xxhash64(key).alias("_hash"))
 
 
+def repeated_hashes(rows: DataFrame, key: str) -> DataFrame:
+    """Those of the `key_hashes` that several rows have."""
+    return key_hashes(rows, key).groupBy("_hash").count().where("count > 1").drop("count")
+
+
 def screen(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be among the `wanted` hashes, and those whose key surely is not. Neither is shuffled.
 

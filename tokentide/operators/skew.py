@@ -30,10 +30,10 @@ MAX_FILTER_VALUES = 200
 SALTS_PER_PIECE = 8
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, codec: str | None = None) -> DataFrame:
     """Cut the lineage with a table in the shared scratch space, which outlives any executor."""
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
+    (rows.write.option("compression", codec) if codec else rows.write).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

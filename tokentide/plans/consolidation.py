@@ -10,11 +10,12 @@ from tokentide.functions.days import utc_day
 from tokentide.operators.normalize import normalize_trades, parse_csv_lines, parse_json_messages
 from tokentide.operators.ordered import keep_first
 from tokentide.operators.prices import daily_median
+from tokentide.operators.screening import repeated_hashes, screen
 from tokentide.operators.skew import materialize
 from tokentide.operators.trades import CONTRACT_DAY, first_fault
 from tokentide.session import scratch_scope, side_by_side
 from tokentide.sources.schemas import TRADE_FIELDS
-from tokentide.sources.tables import Table
+from tokentide.sources.tables import DENSE_CODEC, Table
 
 # The sources, the most trusted first.
 SOURCES = ("raw", "csv", "history", "feed")
@@ -60,20 +61,23 @@ def winning_trades(candidates: DataFrame) -> DataFrame:
     """Each trade once, wholly as its first valid candidate has it, and `disputed` if any gives another price."""
     disputed = (F.min("price") != F.max("price")).alias("disputed")
     valid = candidates.where("fault IS NULL").drop("fault", "original")
-    return keep_first(valid, ["tx_id"], PRECEDENCE, disputed).drop(*PRECEDENCE).withColumn("day", utc_day("ts"))
+    contested, unopposed = screen(valid, "tx_id", repeated_hashes(valid, "tx_id"))
+    chosen = keep_first(contested, ["tx_id"], PRECEDENCE, disputed)
+    winners = chosen.unionByName(unopposed.withColumn("disputed", F.lit(False)))
+    return winners.drop(*PRECEDENCE).withColumn("day", utc_day("ts"))
 
 
 def consolidate(candidates: DataFrame, output: str) -> DataFrame:
     """Rebuild `token_trades.parquet`, `rejected_source_rows` and `consolidated_medians` (returned).
 
     The history is named like an input table, so `output` serves as the input of any job on trades.
-    The sources are parsed once, and their rows meet in one shuffle by trade id.
+    The sources are parsed once, and only the rows that may share their trade id are shuffled by it.
     """
     spark = candidates.sparkSession
-    history = Table(spark, output, "token_trades.parquet", "day")
+    history = Table(spark, output, "token_trades.parquet", "day", DENSE_CODEC)
     medians = Table(spark, output, "consolidated_medians", "day")
     with scratch_scope():
-        checked = materialize(candidates, "candidates")
+        checked = materialize(candidates, "candidates", DENSE_CODEC)
         faulty = checked.where("fault IS NOT NULL").selectExpr("source", "fault AS reason", "original")
         side_by_side(
             spark,
@@ -82,6 +86,6 @@ def consolidate(candidates: DataFrame, output: str) -> DataFrame:
         )
     by_source = [F.count_if(F.col("source") == source).alias(f"n_{source}") for source in SOURCES]
     origins = history.read().groupBy(*CONTRACT_DAY).agg(*by_source, F.count_if("disputed").alias("n_disputed"))
-    days = daily_median(history.read()).join(origins, CONTRACT_DAY)
+    days = daily_median(history.read(), has_copies=False).join(origins, CONTRACT_DAY)
     medians.rebuild(days.select(*days.drop("median_price").columns, "median_price"))
     return medians.read()
