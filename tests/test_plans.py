@@ -14,6 +14,7 @@ from tokentide.operators.prices import daily_median
 from tokentide.operators.quantiles import slice_by_value
 from tokentide.operators.skew import SLICE, find_large_groups, lookup_join
 from tokentide.operators.tokens import token_median
+from tokentide.operators.trades import of_same_contracts
 from tokentide.queries.common import TODAY, load_daily, load_trades
 from tokentide.session import scratch_folder, scratch_scope, side_by_side
 from tokentide.sources.files import Folder
@@ -134,6 +135,16 @@ def test_a_crowded_key_is_joined_on_several_tasks(spark):
     assert max(total for _, total in tasks) < 6400 * 14 / 3
 
 
+def test_stored_rows_are_not_shuffled_to_find_the_contracts_of_a_large_batch(spark, capsys):
+    arrivals = spark.range(2_000_000).selectExpr("string(id % 300) AS contract_id")
+    stored = spark.range(4000).selectExpr("string(id % 400) AS contract_id", "id")
+    found = of_same_contracts(stored, arrivals)
+    plan = plan_of(found, capsys)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+    assert rows_of(found) == rows_of(stored.where("id % 400 < 300"))
+
+
 def test_tasks_that_fail_halfway_and_are_retried_change_nothing(spark, awkward, output):
     def fail_on_first_attempt(batches):
         yield from batches

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import by_hand
 from tests.support import assert_same_rows, at, data_files, noted_actions, rows_of, run_sql, stop_at, tiny_groups
+from tokentide.operators import screening
 from tokentide.operators.trades import valid_trades
 from tokentide.operators.training import Training
 from tokentide.queries import streams, streams_sql
@@ -223,6 +224,16 @@ def test_a_small_batch_neither_rewrites_nor_ranks_the_stored_tokens(spark, tmp_p
     assert rows_of(medians.current_tokens(stored).groupBy("price").count()) == [(2.0, 10), (3.0, 40), (1.0, 5950)]
 
 
+def test_a_large_batch_updates_only_its_own_contracts_even_if_all_pass_the_screen(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(screening, "SCREEN_WORDS", 1)
+    feed, ts = Feed(spark, tmp_path / "feed"), at("2024-01-01")
+    for contracts, price in ((400, 1.0), (300, 2.0)):
+        feed.send(*[(f"{price}-{n}", f"c{n}", str(price), ts, price, "ann", ts) for n in range(contracts)])
+        run_available(medians.token_medians(feed.stream, output))
+    updated = spark.read.parquet(f"{output}/token_medians").where("batch = 1").drop("batch")
+    assert_same_rows(updated, [(f"c{n}", 2, 1.5, 1, ts) for n in range(300)])
+
+
 def test_replayed_messages_are_known_without_reading_the_stored_trades(spark, tmp_path, output):
     feed = Feed(spark, tmp_path / "feed", "trade_messages")
 

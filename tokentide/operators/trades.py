@@ -76,9 +76,16 @@ def on_contract_days(trades: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def of_same_contracts(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The stored rows of the contracts among the `arrivals`. A few are named to the scan, which skips the others."""
+    """The stored rows of the contracts among the `arrivals`. A few are named to the scan, which skips the others.
+
+    Many are screened for, since a join would bring a busy contract's rows together in one task. Some other
+    contracts may then pass too, each with all its rows; callers drop those from their per-contract results.
+    """
     named = [contract for (contract,) in arrivals.select("contract_id").distinct().take(MAX_FILTER_VALUES + 1)]
-    return select_contracts(stored, named if len(named) <= MAX_FILTER_VALUES else arrivals)
+    if len(named) <= MAX_FILTER_VALUES:
+        return select_contracts(stored, named)
+    likely, _ = screen(stored, "contract_id", key_hashes(arrivals, "contract_id"))
+    return likely
 
 
 def select_contracts(trades: DataFrame, contracts: Iterable[str] | DataFrame) -> DataFrame:

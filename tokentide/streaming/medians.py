@@ -73,7 +73,9 @@ def token_medians(rows: DataFrame, output: str) -> DataStreamWriter:
 def _update_medians(tokens: HeldRows, sales: DataFrame, medians: Table, number: int) -> None:
     with cached(current_tokens(of_same_contracts(tokens.together_with(sales), sales))) as current:
         figures = [F.count_distinct("buyer").alias("n_owners"), F.max("ts").alias("last_ts")]
-        medians.put(token_median(current).join(current.groupBy("contract_id").agg(*figures), CONTRACT), number)
+        updated = token_median(current).join(current.groupBy("contract_id").agg(*figures), CONTRACT)
+        # Spark would move a semi join down to the tokens; an inner one stays at one row for each contract.
+        medians.put(updated.join(sales.select("contract_id").distinct(), CONTRACT), number)
 
 
 def _add_sales(tokens: HeldRows, sales: DataFrame) -> None:
