@@ -13,6 +13,7 @@ WITH_STATE = [
     streams.stream_forecast_errors,
     streams.stream_daily_median,
     streams.stream_daily_price_range,
+    streams.late_trade_correction,
 ]
 
 
