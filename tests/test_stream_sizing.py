@@ -14,6 +14,7 @@ WITH_STATE = [
     streams.stream_daily_median,
     streams.stream_daily_price_range,
     streams.late_trade_correction,
+    streams.stream_next_day_forecast,
 ]
 
 
