@@ -15,6 +15,7 @@ WITH_STATE = [
     streams.stream_daily_price_range,
     streams.late_trade_correction,
     streams.stream_next_day_forecast,
+    streams.stream_retrain_forecast,
 ]
 
 
