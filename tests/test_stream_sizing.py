@@ -6,7 +6,8 @@ from tests.support import noted_actions, rows_of, settings, stop_at
 from tests.test_streaming import Feed, forecast, trade
 from tokentide.queries import streams
 from tokentide.session import shuffle_partitions
-from tokentide.streaming import forecasts
+from tokentide.streaming import batches, forecasts, medians
+from tokentide.streaming.closing import closed_medians
 from tokentide.streaming.replay import Replay, run_available
 
 WITH_STATE = [
@@ -47,3 +48,30 @@ def test_scoring_forecasts_broadcasts_no_medians(spark, tmp_path, output):
         run_available(forecasts.forecast_errors(trades.stream, log.stream, output))
     assert "BroadcastExchange" not in "".join(plans)
     assert rows_of(spark.read.parquet(f"{output}/forecast_errors").select("forecast_id", "error")) == [(1, 1.0)]
+
+
+def tasks_and_passes(spark, tmp_path, output, monkeypatch, module, job) -> tuple[list[int], int]:
+    """For a load of many files: the tasks of each batch, and how many passes were made over batches in all."""
+    feed, tasks = Feed(spark, tmp_path / "feed"), []
+    feed.stream.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        on_time = [trade(str(price), "01 10:00", float(price), "01 10:01") for price in range(9)]
+        feed.send(*on_time, trade("late", "01 11:00", 50.0, "03 10:00"), trade("closing", "03 10:00", 1.0, "03 10:01"))
+
+    def counting_tasks(stream, output, process, **options):
+        def count_and_process(batch, number):
+            tasks.append(batch.rdd.getNumPartitions())
+            process(batch, number)
+
+        return batches.each_batch(stream, output, count_and_process, **options)
+
+    monkeypatch.setattr(module, "each_batch", counting_tasks)
+    with noted_actions(feed.stream.sparkSession) as plans:
+        run_available(job(feed.stream, output))
+    return tasks, sum("ExistingRDD" in plan for plan in plans)
+
+
+def test_closing_days_reports_on_the_state_once_and_in_few_tasks(spark, tmp_path, output, monkeypatch):
+    tasks, passes = tasks_and_passes(spark, tmp_path, output, monkeypatch, medians, medians.daily_medians)
+    assert (max(tasks), passes) == (4, len(tasks))
+    assert rows_of(closed_medians(spark, output).read().select("n_tx", "median_price")) == [(9, 4.0)]

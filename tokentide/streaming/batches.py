@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import date
 from itertools import count
 
@@ -47,6 +47,14 @@ def state_partitions(spark: SparkSession, size: int) -> int:
     return min(pieces, max(spark.sparkContext.defaultParallelism, math.isqrt(pieces)), shuffle_partitions(spark))
 
 
+def beside_state(rows: DataFrame) -> DataFrame:
+    """Rows that are to be united with the output of a stateful step, in no more tasks than that step has.
+
+    Their tasks report on every partition of the state too, so their number must not follow that of the files.
+    """
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+
 def progress_folder(spark: SparkSession, output: str) -> Folder:
     return Folder(spark, f"{output}/progress")
 
@@ -71,21 +79,29 @@ def _adaptive_plans(spark: SparkSession) -> Iterator[None]:
 
 
 def each_batch(
-    stream: DataFrame, output: str, process: Callable[[DataFrame, int], object], *, eager: bool = True
+    stream: DataFrame,
+    output: str,
+    process: Callable[[DataFrame, int], object],
+    *,
+    cache: bool = True,
+    eager: bool = True,
 ) -> DataStreamWriter:
     """A writer that hands each micro-batch and its number to `process`, with its checkpoint below `output`.
 
     After a stop Spark repeats the unfinished batch under the same number. A job that appends
     therefore writes to the partition of that number, which the repetition replaces. A batch is read
     once, and when it has finished, its scratch space and the parts that it no longer holds are freed.
-    A `process` that opens with one pass over all rows needs no `eager` pass to cache them.
+    A `process` that opens with one pass over all rows needs no `eager` pass to cache them, and one that
+    takes no other needs no `cache`. That suits a stream with state: each pass over its batch, even
+    from the cache, sends all the state's metrics back from every task.
     """
 
     def run(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         # Even a batch whose work is done must be read, since only that updates Spark's state.
         is_done = last_finished_batch(spark, output) == number
-        with scratch_scope(), cached(batch, eager or is_done), _adaptive_plans(spark):
+        held = cached(batch, eager or is_done) if cache or is_done else nullcontext()
+        with scratch_scope(), held, _adaptive_plans(spark):
             if not is_done:
                 process(batch, number)
                 progress_folder(spark, output).write_json(FINISHED_FILE, number)

@@ -9,15 +9,18 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tokentide.functions.days import GRACE_SECONDS, ONE_DAY, SECONDS_PER_DAY, is_late, utc_day
 from tokentide.operators.quantiles import MEDIAN, WEIGHT, tallied_quantiles, tally
+from tokentide.operators.skew import materialize
 from tokentide.operators.trades import CONTRACT_DAY, valid_trades
 from tokentide.session import side_by_side
 from tokentide.sources.tables import Table
-from tokentide.streaming.batches import keep_state_on_disk, progress_folder
+from tokentide.streaming.batches import beside_state, keep_state_on_disk, progress_folder
+
+EPOCH = date(1970, 1, 1)
 
 WATERMARK_SETTINGS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
@@ -46,7 +49,8 @@ def with_closed_days(rows: DataFrame, grace_seconds: int = GRACE_SECONDS) -> Dat
         .dropDuplicatesWithinWatermark(["tx_id"])
     )
     tallies = tally(counted, [*CONTRACT_DAY, "closes_at"], "price").drop("closes_at")
-    return trades.withWatermark("indexed_at", "0 seconds").unionByName(tallies, allowMissingColumns=True)
+    published = beside_state(trades.withWatermark("indexed_at", "0 seconds"))
+    return published.unionByName(tallies, allowMissingColumns=True)
 
 
 def closed_medians(spark: SparkSession, output: str) -> Table:
@@ -86,28 +90,37 @@ def close_days(
 
     Trades that the state turned away, being published or delivered after their day closed, are set aside
     in `late_trades` for `fold_in_late_trades`. A batch's watermark is that reached by the batches before it.
-    One opening pass learns all that decides what to write; a batch with nothing to write takes no other.
+    The only pass over the batch stores its tallies and late trades and learns all that decides what to write.
     """
     spark = batch.sparkSession
     medians, late, progress = closed_medians(spark, output), late_trades(spark, output), progress_folder(spark, output)
     # Spark's watermark starts at the first instant of 1970.
-    start = date(1970, 1, 1) + (-grace_seconds // SECONDS_PER_DAY) * ONE_DAY
+    start = EPOCH + (-grace_seconds // SECONDS_PER_DAY) * ONE_DAY
     before = progress.read_json(f"open-days-{(number - 1) % 2}.json") if number else [str(start)] * 2
     closing = Closing(*map(date.fromisoformat, before), medians)
     too_late = F.isnull(WEIGHT) & (is_late(grace_seconds) | (F.col("day") < F.lit(closing.open_from)))
-    summary = batch.agg(utc_day("max(indexed_at)", grace_seconds), F.count_if(too_late), F.count(WEIGHT))
-    ((open_day, n_late, n_tallies),) = summary.collect()
+    summary = Observation()
+    observed = batch.observe(
+        summary,
+        F.unix_date(utc_day("max(indexed_at)", grace_seconds)).alias("open_day"),
+        F.count_if(too_late).alias("n_late"),
+        F.count(WEIGHT).alias("n_tallies"),
+    )
+    kept = materialize(observed.where(too_late | F.isnotnull(WEIGHT)), "closing")
+    seen = summary.get
+    n_late, n_tallies = seen["n_late"], seen["n_tallies"]
+    open_day = start if seen["open_day"] is None else EPOCH + seen["open_day"] * ONE_DAY
 
     def emit() -> None:
         if n_tallies or not medians.exists():
-            tallies = batch.where(F.isnotnull(WEIGHT) & F.lit(n_tallies > 0)).select(*CONTRACT_DAY, "price", WEIGHT)
+            tallies = kept.where(F.isnotnull(WEIGHT) & F.lit(n_tallies > 0)).select(*CONTRACT_DAY, "price", WEIGHT)
             closed = tallied_quantiles(tallies, CONTRACT_DAY, "price", MEDIAN, n_tallies=n_tallies)
             medians.replace(closed.selectExpr("*", "0L AS n_late", "median_price AS emitted_median"))
 
     def set_aside() -> None:
         if n_late or not late.exists():
-            late.put(batch.where(too_late).drop(WEIGHT), number)
-        reached = max(closing.open_from, open_day or start)
+            late.put(kept.where(too_late).drop(WEIGHT), number)
+        reached = max(closing.open_from, open_day)
         progress.write_json(f"open-days-{number % 2}.json", [str(closing.open_from), str(reached)])
 
     side_by_side(spark, emit, set_aside, *meanwhile)

@@ -25,7 +25,7 @@ from tokentide.plans.daily_forecast import forecast_rows
 from tokentide.plans.model_store import ModelStore
 from tokentide.session import cached
 from tokentide.sources.tables import Table
-from tokentide.streaming.batches import each_batch
+from tokentide.streaming.batches import beside_state, each_batch
 from tokentide.streaming.closing import Closing, close_days, with_closed_days
 
 
@@ -43,7 +43,7 @@ def next_day_forecasts(rows: DataFrame, network: Network | None, output: str) ->
         issued = score_with_pooled(history, network, first, closing.open_from).join(due, CONTRACT_DAY, "left_semi")
         forecasts.put(issued.drop("horizon"), number)
 
-    return each_batch(with_closed_days(rows), output, process, eager=False)
+    return each_batch(with_closed_days(rows), output, process, cache=False)
 
 
 def retrained_forecasts(
@@ -67,7 +67,7 @@ def retrained_forecasts(
         with cached(_updated_networks(closing, store, training, update_epochs)) as fitted:
             store.save(fitted, closing.open_from, lambda: current.put(forecast_rows(fitted)))
 
-    return each_batch(with_closed_days(rows), output, process, eager=False)
+    return each_batch(with_closed_days(rows), output, process, cache=False)
 
 
 def _updated_networks(closing: Closing, store: ModelStore, training: Training, update_epochs: int) -> DataFrame:
@@ -93,7 +93,7 @@ def forecast_errors(rows: DataFrame, log: DataFrame, output: str) -> DataStreamW
     """
     in_time = log.where(is_usable() & (utc_day("issued_at") <= F.col("target_day")))
     closing_stream = with_closed_days(rows)
-    both = closing_stream.unionByName(in_time, allowMissingColumns=True)
+    both = closing_stream.unionByName(beside_state(in_time), allowMissingColumns=True)
 
     def process(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession

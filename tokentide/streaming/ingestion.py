@@ -9,7 +9,7 @@ from tokentide.operators.trades import HISTORY_COLUMNS
 from tokentide.plans.ingestion import checked_messages
 from tokentide.session import side_by_side
 from tokentide.sources.tables import Table
-from tokentide.streaming.batches import each_batch, keep_state_on_disk
+from tokentide.streaming.batches import beside_state, each_batch, keep_state_on_disk
 
 ARRIVAL_ORDER = ["received_at", "message_id"]
 
@@ -36,4 +36,4 @@ def ingest_messages(messages: DataFrame, output: str) -> DataStreamWriter:
             lambda: Table(spark, output, "rejected_messages", "batch").put(faulty, number),
         )
 
-    return each_batch(checked.unionByName(new_ids, allowMissingColumns=True), output, process)
+    return each_batch(beside_state(checked).unionByName(new_ids, allowMissingColumns=True), output, process)

@@ -20,7 +20,7 @@ from tokentide.streaming.closing import close_days, with_closed_days
 def daily_medians(rows: DataFrame, output: str, grace_seconds: int = GRACE_SECONDS) -> DataStreamWriter:
     """Append each contract's exact median to `closed_medians` once, when its day has closed."""
     process = partial(close_days, output=output, grace_seconds=grace_seconds)
-    return each_batch(with_closed_days(rows, grace_seconds), output, process, eager=False)
+    return each_batch(with_closed_days(rows, grace_seconds), output, process, cache=False)
 
 
 def intraday_medians(rows: DataFrame, output: str) -> DataStreamWriter:
