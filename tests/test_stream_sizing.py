@@ -4,10 +4,12 @@ import pytest
 
 from tests.support import noted_actions, rows_of, settings, stop_at
 from tests.test_streaming import Feed, forecast, trade
+from tokentide.operators.trades import valid_trades
 from tokentide.queries import streams
 from tokentide.session import shuffle_partitions
 from tokentide.streaming import batches, forecasts, medians
 from tokentide.streaming.closing import closed_medians
+from tokentide.streaming.correction import fold_in_late_trades
 from tokentide.streaming.replay import Replay, run_available
 
 WITH_STATE = [
@@ -75,3 +77,15 @@ def test_closing_days_reports_on_the_state_once_and_in_few_tasks(spark, tmp_path
     tasks, passes = tasks_and_passes(spark, tmp_path, output, monkeypatch, medians, medians.daily_medians)
     assert (max(tasks), passes) == (4, len(tasks))
     assert rows_of(closed_medians(spark, output).read().select("n_tx", "median_price")) == [(9, 4.0)]
+
+
+def test_a_correction_broadcasts_no_medians(spark, tmp_path, output):
+    feed = Feed(spark, tmp_path / "feed")
+    feed.send(trade("a", "01 10:00", 1.0, "01 10:01"), trade("late", "01 11:00", 3.0, "04 00:00"))
+    run_available(medians.daily_medians(feed.stream, output))
+    with noted_actions(spark) as plans:
+        fold_in_late_trades(valid_trades(spark.read.parquet(f"{tmp_path}/feed")), output)
+    on_medians = [plan for plan in plans if "closed_medians" in plan]
+    assert on_medians
+    assert "BroadcastExchange" not in "".join(on_medians)
+    assert rows_of(closed_medians(spark, output).read().select("n_tx", "n_late", "median_price")) == [(2, 1, 2.0)]

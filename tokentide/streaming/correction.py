@@ -38,8 +38,10 @@ def fold_in_late_trades(history: DataFrame, output: str, grace_seconds: int = GR
 
 def _replace_medians(medians: Table, recomputed: DataFrame, stored: DataFrame) -> None:
     before = stored.selectExpr(*CONTRACT_DAY, "n_tx AS n_stored", "n_tx - n_late AS n_emitted", "emitted_median")
-    grown = recomputed.join(before, CONTRACT_DAY, "left").where("n_tx > coalesce(n_stored, 0)")
+    # Spark would broadcast medians by the size of their files, which is a fraction of that of their rows.
+    grown = recomputed.join(before.hint("merge"), CONTRACT_DAY, "left").where("n_tx > coalesce(n_stored, 0)")
     corrected = grown.withColumn("n_late", F.expr("n_tx - coalesce(n_emitted, 0)")).select(*stored.columns)
     corrected = materialize(corrected, "corrected")
     if days := distinct_days(corrected):
-        medians.rewrite(corrected.unionByName(medians.get(*days).join(corrected, CONTRACT_DAY, "left_anti")))
+        unchanged = medians.get(*days).join(corrected.hint("merge"), CONTRACT_DAY, "left_anti")
+        medians.rewrite(corrected.unionByName(unchanged))
