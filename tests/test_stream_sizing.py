@@ -1,10 +1,14 @@
 """How the streams' tasks and reports grow with their input."""
 
+from datetime import date
+
 import pytest
 
 from tests.support import noted_actions, rows_of, settings, stop_at
 from tests.test_streaming import Feed, forecast, trade
+from tokentide.operators.scoring import Network
 from tokentide.operators.trades import valid_trades
+from tokentide.operators.training import Training
 from tokentide.queries import streams
 from tokentide.session import shuffle_partitions
 from tokentide.streaming import batches, forecasts, medians
@@ -89,3 +93,18 @@ def test_a_correction_broadcasts_no_medians(spark, tmp_path, output):
     assert on_medians
     assert "BroadcastExchange" not in "".join(on_medians)
     assert rows_of(closed_medians(spark, output).read().select("n_tx", "n_late", "median_price")) == [(2, 1, 2.0)]
+
+
+def daily_trades(first: int, last: int) -> list[tuple]:
+    return [trade(str(day), f"{day:02} 10:00", float(day), f"{day:02} 10:01") for day in range(first, last + 1)]
+
+
+def test_issuing_forecasts_broadcasts_no_closed_days(spark, tmp_path, output):
+    feed, shape = Feed(spark, tmp_path / "feed"), Training()
+    weights = shape.initial_weights()
+    network = Network(date(2024, 1, 8), shape.lookback, shape.hidden_units, shape.features, shape.scaling, weights)
+    feed.send(*daily_trades(1, 9), *daily_trades(11, 12))
+    with noted_actions(feed.stream.sparkSession) as plans:
+        run_available(forecasts.next_day_forecasts(feed.stream, network, output))
+    assert "BroadcastExchange" not in "".join(plans)
+    assert rows_of(spark.read.parquet(f"{output}/next_day_forecasts").selectExpr("day(day)")) == [(9,), (10,), (12,)]

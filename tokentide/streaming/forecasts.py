@@ -38,9 +38,11 @@ def next_day_forecasts(rows: DataFrame, network: Network | None, output: str) ->
         if not closing and forecasts.exists():
             return
         due = closing.medians(closing.days()).select("contract_id", (F.col("day") + 1).alias("day"))
-        history = closing.medians().join(due.select("contract_id"), CONTRACT, "left_semi")
+        # A row is due for each newly closed median, so a broadcast of them would grow with the batch.
+        history = closing.medians().join(due.select("contract_id").distinct().hint("merge"), CONTRACT, "left_semi")
         first = max(closing.first, network.cutoff if network else LONG_AGO) + ONE_DAY
-        issued = score_with_pooled(history, network, first, closing.open_from).join(due, CONTRACT_DAY, "left_semi")
+        scored = score_with_pooled(history, network, first, closing.open_from)
+        issued = scored.join(due.hint("merge"), CONTRACT_DAY, "left_semi")
         forecasts.put(issued.drop("horizon"), number)
 
     return each_batch(with_closed_days(rows), output, process, cache=False)
