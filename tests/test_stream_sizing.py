@@ -11,7 +11,7 @@ from tokentide.operators.trades import valid_trades
 from tokentide.operators.training import Training
 from tokentide.queries import streams
 from tokentide.session import shuffle_partitions
-from tokentide.streaming import batches, forecasts, medians
+from tokentide.streaming import activity, batches, forecasts, medians
 from tokentide.streaming.closing import closed_medians
 from tokentide.streaming.correction import fold_in_late_trades
 from tokentide.streaming.replay import Replay, run_available
@@ -108,3 +108,10 @@ def test_issuing_forecasts_broadcasts_no_closed_days(spark, tmp_path, output):
         run_available(forecasts.next_day_forecasts(feed.stream, network, output))
     assert "BroadcastExchange" not in "".join(plans)
     assert rows_of(spark.read.parquet(f"{output}/next_day_forecasts").selectExpr("day(day)")) == [(9,), (10,), (12,)]
+
+
+def test_price_ranges_report_on_the_state_once_and_in_few_tasks(spark, tmp_path, output, monkeypatch):
+    tasks, passes = tasks_and_passes(spark, tmp_path, output, monkeypatch, activity, activity.daily_price_ranges)
+    assert (max(tasks), passes) == (4, len(tasks))
+    assert rows_of(spark.read.parquet(f"{output}/price_ranges").select("n_tx", "max_price")) == [(9, 8.0)]
+    assert rows_of(spark.read.parquet(f"{output}/uncounted_trades").select("tx_id")) == [("late",)]

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tokentide.functions.days import GRACE_SECONDS, is_late, utc_day
+from tokentide.operators.skew import materialize
 from tokentide.operators.trades import valid_trades
 from tokentide.session import side_by_side
 from tokentide.sources.tables import Table
-from tokentide.streaming.batches import each_batch, keep_state_on_disk
+from tokentide.streaming.batches import beside_state, each_batch, keep_state_on_disk
 
 
 def _timing_fault(grace_seconds: int) -> Column:
@@ -49,8 +50,10 @@ def daily_price_ranges(rows: DataFrame, output: str, grace_seconds: int = GRACE_
     uncounted = valid_trades(rows).withColumn("reason", _timing_fault(grace_seconds)).where("reason IS NOT NULL")
 
     def process(batch: DataFrame, number: int) -> None:
+        stored = materialize(batch, "ranges")
+
         def write(name: str, condition: str, like: DataFrame) -> None:
-            Table(batch.sparkSession, output, name, "batch").put(batch.where(condition).select(*like.columns), number)
+            Table(batch.sparkSession, output, name, "batch").put(stored.where(condition).select(*like.columns), number)
 
         side_by_side(
             batch.sparkSession,
@@ -58,4 +61,5 @@ def daily_price_ranges(rows: DataFrame, output: str, grace_seconds: int = GRACE_
             lambda: write("uncounted_trades", "reason IS NOT NULL", uncounted),
         )
 
-    return each_batch(ranges.unionByName(uncounted, allowMissingColumns=True), output, process)
+    both = ranges.unionByName(beside_state(uncounted), allowMissingColumns=True)
+    return each_batch(both, output, process, cache=False)
