@@ -115,3 +115,14 @@ def test_price_ranges_report_on_the_state_once_and_in_few_tasks(spark, tmp_path,
     assert (max(tasks), passes) == (4, len(tasks))
     assert rows_of(spark.read.parquet(f"{output}/price_ranges").select("n_tx", "max_price")) == [(9, 8.0)]
     assert rows_of(spark.read.parquet(f"{output}/uncounted_trades").select("tx_id")) == [("late",)]
+
+
+def test_retraining_broadcasts_no_models(spark, tmp_path, output):
+    feed = Feed(spark, tmp_path / "feed")
+    with noted_actions(feed.stream.sparkSession) as plans:
+        for days in ((1, 10), (11, 12)):
+            feed.send(*daily_trades(*days))
+            run_available(forecasts.retrained_forecasts(feed.stream, output))
+    assert "BroadcastExchange" not in "".join(plans)
+    current = spark.read.parquet(f"{output}/current_forecasts")
+    assert rows_of(current.selectExpr("day(day)", "model", "n_train")) == [(12, "lstm", 4)]

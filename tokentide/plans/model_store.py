@@ -48,4 +48,4 @@ class ModelStore:
         by_feature = F.map_from_entries(F.collect_list(F.struct("feature", scaler)))
         in_input_order = F.array(*[by_feature[feature] for feature in features])
         scalers = self.scalers.get(cutoff).groupBy("contract_id").agg(in_input_order.alias("scalers"))
-        return self.models.get(cutoff).join(scalers, CONTRACT)
+        return self.models.get(cutoff).join(scalers.hint("merge"), CONTRACT)

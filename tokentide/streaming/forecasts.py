@@ -23,7 +23,7 @@ from tokentide.operators.trades import CONTRACT, CONTRACT_DAY, distinct_days, va
 from tokentide.operators.training import Training, fit_networks, train_networks
 from tokentide.plans.daily_forecast import forecast_rows
 from tokentide.plans.model_store import ModelStore
-from tokentide.session import cached
+from tokentide.session import busy_tasks, cached
 from tokentide.sources.tables import Table
 from tokentide.streaming.batches import beside_state, each_batch
 from tokentide.streaming.closing import Closing, close_days, with_closed_days
@@ -73,11 +73,14 @@ def retrained_forecasts(
 
 
 def _updated_networks(closing: Closing, store: ModelStore, training: Training, update_epochs: int) -> DataFrame:
-    series = series_before(closing.medians(), closing.open_from, training.features)
+    daily = closing.medians()
+    series = series_before(daily, closing.open_from, training.features)
     if not closing:
         return fit_networks(series, training)
     models = store.load(closing.first, training.features)
     stored = models.selectExpr("contract_id", "weights AS start_weights", "scalers AS old_scalers")
+    # Each model goes straight to the task that holds its series; a broadcast would gather all weights first.
+    stored = stored.repartition(busy_tasks(daily), "contract_id").hint("merge")
     is_new = F.isnull("start_weights")
     learns = is_new | traded_between(F.greatest(days_since_first(F.lit(closing.first)), F.lit(0)))
     resumed = fit_scalers(series, training.features, training.scaling).join(stored, CONTRACT, "left").withColumns({
