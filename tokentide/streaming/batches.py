stream_token_median: merge the stored tokens once in a batch

Symptom: Every batch read and merged the stored tokens three times, and cached its raw rows although it read them only once.
Evidence: The token table and the medians each ran the same merge, and writing the table dropped the medians' cache, which was then computed again; on 1.6 million trades, 1,315,062 stored rows were read where 438,354 were stored.
Fix: One merge feeds the medians first and the token table after them; last sales that meet no stored part are not aggregated again, and the raw batch is no longer cached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1513 -> 1206 s, shuffle 8.49 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 14.86 -> 11.29 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4482 -> 3366 s, shuffle 51.74 -> 32.74 GB, spill 0.00 -> 0.00 GB, read 98.27 -> 74.85 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1296 -> 1069 s, shuffle 7.65 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 13.90 -> 10.65 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -124,9 +124,9 @@ class HeldRows:
         before = self._progress.read_json(f"{(number - 1) % 2}.json") if number else {"parts": [], "note": None}
         self.parts, self.note = before["parts"], before["note"]
 
-    def together_with(self, arrived: DataFrame, skipping: int = 0) -> DataFrame:
-        """The batch's rows and the held ones, but for those of the oldest parts."""
-        parts = self.parts[skipping:]
+    def together_with(self, arrived: DataFrame, skipping: int = 0, up_to: int | None = None) -> DataFrame:
+        """The batch's rows and the held ones, `skipping` so many of the oldest parts or only `up_to` so many."""
+        parts = self.parts[skipping:up_to]
         return arrived.unionByName(self._table.get(*parts).drop("part")) if parts else arrived
 
     def hand_on(self, rows: DataFrame, keeping: int, note: object) -> None:

@@ -1,5 +1,6 @@
 """Streaming jobs that keep medians current."""
 
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -58,33 +59,46 @@ def token_medians(rows: DataFrame, output: str) -> DataStreamWriter:
     A batch adds its own last sales to `tokens` and reads only the contracts that it touches, which the
     sorted files let a scan find. It also merges earlier parts, but only those not much larger than what
     it writes anyway. Their number, and how often a sale is rewritten, thus grow only logarithmically.
+    The merged part also serves the medians, so no stored part is read twice.
     """
 
     def process(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         tokens = HeldRows(spark, output, "tokens", number)
         medians = Table(spark, output, "token_medians", "batch")
-        with cached(last_sales(valid_trades(batch), "buyer")) as new:
-            side_by_side(spark, lambda: _update_medians(tokens, new, medians, number), lambda: _add_sales(tokens, new))
+        with cached(last_sales(valid_trades(batch), "buyer"), eager=False) as new:
+            kept, size = _plan_merge(tokens, new.count())
+            with _one_per_token(tokens.together_with(new, skipping=len(kept)), len(kept) < len(tokens.parts)) as merged:
+                touched = of_same_contracts(tokens.together_with(merged, up_to=len(kept)), new)
+                with _one_per_token(touched, bool(kept)) as current:
+                    _update_medians(current, new, medians, number)
+                # A write to `tokens` drops every cache that was filled from that table, so it comes last.
+                tokens.hand_on(merged.repartitionByRange(*TOKEN).sortWithinPartitions(*TOKEN), len(kept), [*kept, size])
 
-    return each_batch(rows, output, process)
+    return each_batch(rows, output, process, cache=False)
 
 
-def _update_medians(tokens: HeldRows, sales: DataFrame, medians: Table, number: int) -> None:
-    with cached(current_tokens(of_same_contracts(tokens.together_with(sales), sales))) as current:
-        figures = [F.count_distinct("buyer").alias("n_owners"), F.max("ts").alias("last_ts")]
-        updated = token_median(current).join(current.groupBy("contract_id").agg(*figures), CONTRACT)
-        # Spark would move a semi join down to the tokens; an inner one stays at one row for each contract.
-        medians.put(updated.join(sales.select("contract_id").distinct(), CONTRACT), number)
+def _plan_merge(tokens: HeldRows, size: int) -> tuple[list[int], int]:
+    """The sizes of the parts that stay as they are, and that of the part which `size` new sales form with the others.
+
+    The note on the parts holds their sizes: how many sales have gone into each.
+    """
+    kept = list(tokens.note or [])
+    while kept and kept[-1] <= 2 * size:
+        size += kept.pop()
+    return kept, size
+
+
+def _one_per_token(sales: DataFrame, has_held_parts: bool) -> AbstractContextManager[DataFrame]:
+    """Each token's last sale, for several passes. Cached last sales to which no part was added are that already."""
+    return cached(current_tokens(sales), eager=False) if has_held_parts else nullcontext(sales)
 
 
-def _add_sales(tokens: HeldRows, sales: DataFrame) -> None:
-    """The note on the parts is how many sales have gone into each."""
-    sizes, size = list(tokens.note or []), sales.count()
-    while sizes and sizes[-1] <= 2 * size:
-        size += sizes.pop()
-    merged = current_tokens(tokens.together_with(sales, skipping=len(sizes)))
-    tokens.hand_on(merged.repartitionByRange(*TOKEN).sortWithinPartitions(*TOKEN), len(sizes), [*sizes, size])
+def _update_medians(current: DataFrame, sales: DataFrame, medians: Table, number: int) -> None:
+    figures = [F.count_distinct("buyer").alias("n_owners"), F.max("ts").alias("last_ts")]
+    updated = token_median(current).join(current.groupBy("contract_id").agg(*figures), CONTRACT)
+    # Spark would move a semi join down to the tokens; an inner one stays at one row for each contract.
+    medians.put(updated.join(sales.select("contract_id").distinct(), CONTRACT), number)
 
 
 def current_tokens(updates: DataFrame) -> DataFrame:
