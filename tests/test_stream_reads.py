@@ -3,10 +3,16 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from tests.support import at, rows_of
-from tests.test_streaming import Feed
+import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
+from tests.support import at, noted_actions, rows_of, tiny_groups
+from tests.test_streaming import Feed, forecast, trade
+from tokentide.operators import skew
 from tokentide.sources.tables import Table
-from tokentide.streaming import medians
+from tokentide.streaming import batches, forecasts, medians
+from tokentide.streaming.closing import closed_medians, late_trades
 from tokentide.streaming.replay import run_available
 
 
@@ -79,3 +85,44 @@ def test_token_medians_survive_nulls_copies_older_sales_and_a_batch_without_sale
         ("B", 1, 7.0, 1, at("2024-01-05")),
     ]
     assert medians.current_tokens(spark.read.parquet(f"{output}/tokens")).count() == 10
+
+
+def test_scoring_takes_one_pass_over_a_batch_and_survives_nulls_and_copies(spark, tmp_path, output):
+    trades, log = Feed(spark, tmp_path / "trades"), Feed(spark, tmp_path / "log", "forecast_log")
+    counted, late = trade("a", "01 10:00", 2.0, "01 10:01"), trade("late", "01 11:00", 9.0, "03 10:00")
+    trades.send(counted, counted, late, (None, *counted[1:]), ("b", None, *counted[2:]))
+    issued, later = forecast(1, 3.0, "01 08:00"), forecast(2, 7.0, "01 09:00")
+    unnamed = 3, *later[1:3], None, *later[4:]
+    log.send(issued, issued, (None, *later[1:]), (4, None, *later[2:]), forecast(5, None, "01 09:00"), unnamed)
+    with noted_actions(trades.stream.sparkSession) as plans:
+        run_available(forecasts.forecast_errors(trades.stream, log.stream, output))
+
+    errors = Table(spark, output, "forecast_errors").read()
+    assert rows_of(errors.select("model_name", "forecast_id", "error")) == [(None, 3, 5.0), ("desk", 1, 1.0)]
+    assert rows_of(Table(spark, output, "issued_forecasts").read().select("forecast_id")) == [(1,), (1,), (3,), (4,)]
+    assert rows_of(late_trades(spark, output).read().drop("day", "batch")) == [late]
+    assert sum("ExistingRDD" in plan for plan in plans) == batches.last_finished_batch(spark, output) + 1
+    assert "InMemoryTableScan" not in "".join(plans)
+
+
+@pytest.mark.parametrize(("contracts", "is_crowded"), [(20, False), (1, True)])
+def test_closed_days_are_counted_only_if_one_may_be_too_large_for_a_task(
+    spark, tmp_path, output, contracts, is_crowded
+):
+    feed, ts = Feed(spark, tmp_path / "feed"), at("2024-01-01")
+    day = [(str(number), f"c{number % contracts}", "1", ts, float(number), "ann", ts) for number in range(60)]
+    feed.send(*day, trade("closing", "03 10:00", 1.0, "03 10:01"))
+    with tiny_groups(feed.stream.sparkSession, rows=10), noted_actions(feed.stream.sparkSession) as plans:
+        run_available(medians.daily_medians(feed.stream, output))
+    closed = closed_medians(spark, output).read().select("contract_id", "median_price")
+    assert dict(rows_of(closed)) == {f"c{number}": number + (60 - contracts) / 2 for number in range(contracts)}
+    assert ("_pieces" in "".join(plans)) == ("/slices-" in "".join(plans)) == is_crowded
+
+
+@pytest.mark.parametrize(("n_rows", "crowd"), [(0, 0), (200_000, 1), (200_000, 300), (200_000, 40_000)])
+def test_the_bound_on_group_sizes_holds_among_more_groups_than_the_sketch_tracks(spark, n_rows, crowd):
+    # The crowd has a null key and comes first, so that all later groups can push it out of the sketch.
+    rows = spark.range(-n_rows, n_rows, 1, 4).selectExpr("id", f"if(id < {crowd}, NULL, id) AS key")
+    seen, bound = Observation(), skew.group_size_bound(["key"], F.col("id") >= 0)
+    rows.observe(seen, bound.alias("bound")).write.format("noop").mode("append").save()
+    assert crowd <= seen.get["bound"] <= crowd + n_rows / 100

stream_forecast_errors: learn all that a batch needs in one pass

Symptom: Every batch was cached whole and scanned three times, and the price tallies of its closed days were read and shuffled an extra time only to look for crowded days.
Evidence: On 1.6 million trades and 643,155 forecasts there were 12 scans of cached batches (544 MB read in all), and the counting passes read 1,332,981 rows in 12 stages without finding a crowded day.
Fix: The pass that closes days also stores the forecasts and bounds the size of the largest day, so no cache is needed and days are counted only if one may be too large for a task; the other streams that close days skip that count too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1689 -> 1397 s, shuffle 4.42 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 9.35 -> 3.50 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7434 -> 6793 s, shuffle 27.77 -> 25.07 GB, spill 0.00 -> 0.00 GB, read 62.89 -> 23.79 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1377 -> 1196 s, shuffle 3.97 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 8.98 -> 3.39 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -67,17 +67,17 @@ def tallied_quantiles(
     quantiles: Quantiles,
     count: str = "n_tx",
     *,
-    n_tallies: int | None = None,
+    size_bound: int | None = None,
 ) -> DataFrame:
     """Like `exact_quantiles`, from stored tallies. A group's size is then its number of different values.
 
-    If all `n_tallies` together are known to be too few for a large group, the groups are not counted.
+    If a `size_bound` that no group exceeds rules out large groups, the groups are not counted.
     """
 
     def small(part: DataFrame) -> DataFrame:
         return pick_quantiles(rank_in_groups(part, keys, value), keys, value, quantiles, count)
 
-    if n_tallies is not None and n_tallies <= max_group_rows(tallies.sparkSession):
+    if size_bound is not None and size_bound <= max_group_rows(tallies.sparkSession):
         return small(tallies)
     return by_group_size(tallies, keys, small, lambda part: spread_quantiles(part, keys, value, quantiles, count))
 

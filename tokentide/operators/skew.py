@@ -29,6 +29,9 @@ MAX_FILTER_VALUES = 200
 # Salts are hashed to tasks, so it takes several for each task to fill the tasks evenly.
 SALTS_PER_PIECE = 8
 
+# A sketch of the commonest groups tracks so many, which adds some tens of kilobytes to a task's report.
+SKETCHED_GROUPS = 1500
+
 
 def materialize(rows: DataFrame, label: str, codec: str | None = None) -> DataFrame:
     """Cut the lineage with a table in the shared scratch space, which outlives any executor."""
@@ -97,6 +100,19 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str], limit: int | None =
     return LargeGroups(keys, listed, F.lit(True))
 
 
+def group_size_bound(keys: Sequence[str], among: Column) -> Column:
+    """An aggregate that is at least the size of the largest group `among` some rows, and needs no shuffle.
+
+    Observed while rows are written, it can spare them the counting pass. Spark's sketch of the commonest items
+    may miss or undercount a group, but by less than 6 in `SKETCHED_GROUPS` of the rows, so that much is added.
+    """
+    group = F.when(among, F.xxhash64(*keys))
+    # One of the two commonest may be the null that stands for all other rows.
+    commonest = F.call_function("approx_top_k", group, F.lit(2), F.lit(SKETCHED_GROUPS))
+    sizes = F.filter(commonest, lambda entry: F.isnotnull(entry["item"]))["count"]
+    return F.coalesce(F.array_max(sizes), F.lit(0)) + F.ceil(6 * F.count(group) / SKETCHED_GROUPS)
+
+
 def by_group_size(
     rows: DataFrame, keys: Sequence[str], small: Route, large: Route, limit: int | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ is a few bytes and is hashed to a partition on its own, so a crowded day is spre
 When the watermark closes a day, its counts leave the state and their median is picked by rank.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tokentide.functions.days import GRACE_SECONDS, ONE_DAY, SECONDS_PER_DAY, is_late, utc_day
 from tokentide.operators.quantiles import MEDIAN, WEIGHT, tallied_quantiles, tally
-from tokentide.operators.skew import materialize
+from tokentide.operators.skew import group_size_bound, materialize
 from tokentide.operators.trades import CONTRACT_DAY, valid_trades
 from tokentide.session import side_by_side
 from tokentide.sources.tables import Table
@@ -64,11 +64,15 @@ def late_trades(spark: SparkSession, output: str) -> Table:
 
 @dataclass(frozen=True)
 class Closing:
-    """What a micro-batch did: it closed the days from `first` up to the day before `open_from`, if any."""
+    """What a micro-batch did: it closed the days from `first` up to the day before `open_from`, if any.
+
+    `others` are the rows that another stream added to the batch. They can be read until the batch ends.
+    """
 
     first: date
     open_from: date
     table: Table
+    others: DataFrame
 
     def __bool__(self) -> bool:
         return self.open_from > self.first
@@ -84,29 +88,32 @@ class Closing:
 
 
 def close_days(
-    batch: DataFrame, number: int, output: str, *meanwhile: Callable[[], object], grace_seconds: int = GRACE_SECONDS
+    batch: DataFrame, number: int, output: str, *, other_columns: Sequence[str] = (), grace_seconds: int = GRACE_SECONDS
 ) -> Closing:
     """Append the medians of the days that this batch of `with_closed_days` closes to `closed_medians`.
 
     Trades that the state turned away, being published or delivered after their day closed, are set aside
     in `late_trades` for `fold_in_late_trades`. A batch's watermark is that reached by the batches before it.
     The only pass over the batch stores its tallies and late trades and learns all that decides what to write.
+    It also stores the rows of any stream that was united with the trades and alone fills the `other_columns`.
     """
     spark = batch.sparkSession
     medians, late, progress = closed_medians(spark, output), late_trades(spark, output), progress_folder(spark, output)
     # Spark's watermark starts at the first instant of 1970.
     start = EPOCH + (-grace_seconds // SECONDS_PER_DAY) * ONE_DAY
     before = progress.read_json(f"open-days-{(number - 1) % 2}.json") if number else [str(start)] * 2
-    closing = Closing(*map(date.fromisoformat, before), medians)
-    too_late = F.isnull(WEIGHT) & (is_late(grace_seconds) | (F.col("day") < F.lit(closing.open_from)))
+    first, open_from = map(date.fromisoformat, before)
+    too_late = F.isnotnull("tx_id") & (is_late(grace_seconds) | (F.col("day") < F.lit(open_from)))
+    is_other = F.expr(" OR ".join(f"`{name}` IS NOT NULL" for name in other_columns) or "false")
     summary = Observation()
     observed = batch.observe(
         summary,
         F.unix_date(utc_day("max(indexed_at)", grace_seconds)).alias("open_day"),
         F.count_if(too_late).alias("n_late"),
         F.count(WEIGHT).alias("n_tallies"),
+        group_size_bound(CONTRACT_DAY, F.isnotnull(WEIGHT)).alias("size_bound"),
     )
-    kept = materialize(observed.where(too_late | F.isnotnull(WEIGHT)), "closing")
+    kept = materialize(observed.where(too_late | F.isnotnull(WEIGHT) | is_other), "closing")
     seen = summary.get
     n_late, n_tallies = seen["n_late"], seen["n_tallies"]
     open_day = start if seen["open_day"] is None else EPOCH + seen["open_day"] * ONE_DAY
@@ -114,14 +121,13 @@ def close_days(
     def emit() -> None:
         if n_tallies or not medians.exists():
             tallies = kept.where(F.isnotnull(WEIGHT) & F.lit(n_tallies > 0)).select(*CONTRACT_DAY, "price", WEIGHT)
-            closed = tallied_quantiles(tallies, CONTRACT_DAY, "price", MEDIAN, n_tallies=n_tallies)
+            closed = tallied_quantiles(tallies, CONTRACT_DAY, "price", MEDIAN, size_bound=seen["size_bound"])
             medians.replace(closed.selectExpr("*", "0L AS n_late", "median_price AS emitted_median"))
 
     def set_aside() -> None:
         if n_late or not late.exists():
-            late.put(kept.where(too_late).drop(WEIGHT), number)
-        reached = max(closing.open_from, open_day)
-        progress.write_json(f"open-days-{number % 2}.json", [str(closing.open_from), str(reached)])
+            late.put(kept.where(too_late).drop(WEIGHT, *other_columns), number)
+        progress.write_json(f"open-days-{number % 2}.json", [str(open_from), str(max(open_from, open_day))])
 
-    side_by_side(spark, emit, set_aside, *meanwhile)
-    return closing
+    side_by_side(spark, emit, set_aside)
+    return Closing(first, open_from, medians, kept.where(is_other))

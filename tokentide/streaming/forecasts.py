@@ -99,13 +99,14 @@ def forecast_errors(rows: DataFrame, log: DataFrame, output: str) -> DataStreamW
     in_time = log.where(is_usable() & (utc_day("issued_at") <= F.col("target_day")))
     closing_stream = with_closed_days(rows)
     both = closing_stream.unionByName(beside_state(in_time), allowMissingColumns=True)
+    only_in_log = [name for name in log.columns if name not in closing_stream.columns]
 
     def process(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        trades = batch.where("forecast_id IS NULL").select(*closing_stream.columns)
-        arrived = batch.where("forecast_id IS NOT NULL").select(*log.columns)
+        closing = close_days(batch, number, output, other_columns=only_in_log)
+        arrived = closing.others.where("forecast_id IS NOT NULL").select(*log.columns)
         issued = Table(spark, output, "issued_forecasts", "target_day")
-        closing = close_days(trades, number, output, lambda: issued.add(arrived, number))
+        issued.add(arrived, number)
         overdue = arrived.where(F.col("target_day") < F.lit(closing.first))
         days = closing.days() + distinct_days(overdue, "target_day")
         # The medians are about as many as the forecasts, so a broadcast would gather them all for little gain.
@@ -113,7 +114,7 @@ def forecast_errors(rows: DataFrame, log: DataFrame, output: str) -> DataStreamW
         errors = scored.where("actual IS NOT NULL").select(*FORECAST_KEY, "forecast_id", "predicted", "actual", "error")
         Table(spark, output, "forecast_errors", "target_day").replace(errors)
 
-    return each_batch(both, output, process, eager=False)
+    return each_batch(both, output, process, cache=False)
 
 
 def alerts(rows: DataFrame, read_log: Callable[[], DataFrame], output: str, factor: float = 2.0) -> DataStreamWriter:
