@@ -2,17 +2,20 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.support import at, noted_actions, rows_of, tiny_groups
+from tests.support import at, data_files, noted_actions, rows_of, stop_at, tiny_groups
 from tests.test_streaming import Feed, forecast, trade
 from tokentide.operators import skew
+from tokentide.operators.trades import valid_trades
 from tokentide.sources.tables import Table
 from tokentide.streaming import batches, forecasts, medians
 from tokentide.streaming.closing import closed_medians, late_trades
+from tokentide.streaming.correction import fold_in_late_trades
 from tokentide.streaming.replay import run_available
 
 
@@ -126,3 +129,40 @@ def test_the_bound_on_group_sizes_holds_among_more_groups_than_the_sketch_tracks
     seen, bound = Observation(), skew.group_size_bound(["key"], F.col("id") >= 0)
     rows.observe(seen, bound.alias("bound")).write.format("noop").mode("append").save()
     assert crowd <= seen.get["bound"] <= crowd + n_rows / 100
+
+
+def test_a_correction_reads_the_stored_medians_once_and_survives_nulls_copies_and_replays(spark, tmp_path, output):
+    feed, closed = Feed(spark, tmp_path / "feed"), closed_medians(spark, output)
+
+    def send(*rows: tuple) -> None:
+        feed.send(*rows)
+        run_available(medians.daily_medians(feed.stream, output))
+
+    def correct() -> tuple[int, set[str]]:
+        """How often the stored medians were scanned, and the days that were rewritten."""
+        before = data_files(closed.folder.path)
+        with noted_actions(spark) as plans:
+            fold_in_late_trades(valid_trades(spark.read.parquet(f"{tmp_path}/feed")), output)
+        scans = [line for line in "".join(plans).splitlines() if "/closed_medians/day=" in line]
+        return len(scans), {Path(file).parent.name for file in data_files(closed.folder.path) - before}
+
+    first, second = trade("a", "01 10:00", 1.0, "01 10:01"), trade("b", "02 10:00", 4.0, "02 10:01")
+    send(first, second, ("other", "B", *first[2:]), trade("closing", "04 10:00", 1.0, "04 10:01"))
+    assert correct() == (0, set())
+    late = trade("late", "01 11:00", 3.0, "04 11:00")
+    send(late, late, second, ("alone", "C", *late[2:]), (None, *late[1:]), ("nowhere", None, *late[2:]))
+    assert correct() == (1, {"day=2024-01-01"})
+    send(late, second)
+    assert correct() == (1, set())
+
+    send(late, trade("later", "02 11:00", 6.0, "04 12:00"))
+    with stop_at(Table, "replace", lambda *_: True):
+        correct()
+    assert correct() == (1, {"day=2024-01-02"})
+    found = closed.read().selectExpr("contract_id", "day(day)", "n_tx", "n_late", "emitted_median", "median_price")
+    assert rows_of(found) == [
+        ("A", 1, 2, 1, 1.0, 2.0),
+        ("A", 2, 2, 1, 4.0, 5.0),
+        ("B", 1, 1, 0, 1.0, 1.0),
+        ("C", 1, 1, 1, None, 3.0),
+    ]

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,20 +83,34 @@ class Table:
         """Leave some partitions without rows."""
         self._empty(self._existing(values))
 
-    def rewrite(self, rows: DataFrame, covering: Iterable[object] = (), *, arranged: bool = False) -> None:
+    def rewrite(
+        self, rows: DataFrame, covering: Iterable[object] = (), *, arranged: bool = False, changed: str | None = None
+    ) -> None:
         """Like `replace`, for rows that are computed from this same table.
 
         Those rows cannot be computed again once some partitions have been swapped, so they are
-        staged first. A rewrite that stops halfway is finished by `recover`.
+        staged first. A rewrite that stops halfway is finished by `recover`. If an extra column
+        tells which rows have `changed`, just the partitions with such a row are replaced, and none is emptied.
         """
-        self._staged().put(rows)
-        self.folder.write_json(REWRITE_FILE, {"covering": [str(value) for value in covering], "arranged": arranged})
+        if changed is None:
+            self._staged().put(rows)
+            record = {"covering": [str(value) for value in covering], "arranged": arranged}
+        else:
+            seen, values = Observation(), F.collect_set(F.when(F.col(changed), F.col(self.divided_by).cast("string")))
+            self._staged().put(rows.observe(seen, values.alias("values")).drop(changed))
+            record = {"covering": [], "arranged": arranged, "only": sorted(seen.get["values"])}
+            if not record["only"]:
+                return
+        self.folder.write_json(REWRITE_FILE, record)
         self.recover()
 
     def recover(self) -> bool:
         """Finish any staged rewrite, as must happen before reading for a new one. Tells if the table exists."""
         if unfinished := self.folder.read_json(REWRITE_FILE):
-            self.replace(self._staged().read().drop("stage"), unfinished["covering"], unfinished.get("arranged", False))
+            rows = self._staged().read().drop("stage")
+            if "only" in unfinished:
+                rows = rows.where(F.col(self.divided_by).cast("string").isin(unfinished["only"]))
+            self.replace(rows, unfinished["covering"], unfinished.get("arranged", False))
             self.folder.write_json(REWRITE_FILE, None)
         return self.exists()
 

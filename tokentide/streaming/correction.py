@@ -37,11 +37,12 @@ def fold_in_late_trades(history: DataFrame, output: str, grace_seconds: int = GR
 
 
 def _replace_medians(medians: Table, recomputed: DataFrame, stored: DataFrame) -> None:
-    before = stored.selectExpr(*CONTRACT_DAY, "n_tx AS n_stored", "n_tx - n_late AS n_emitted", "emitted_median")
-    # Spark would broadcast medians by the size of their files, which is a fraction of that of their rows.
-    grown = recomputed.join(before.hint("merge"), CONTRACT_DAY, "left").where("n_tx > coalesce(n_stored, 0)")
-    corrected = grown.withColumn("n_late", F.expr("n_tx - coalesce(n_emitted, 0)")).select(*stored.columns)
-    corrected = materialize(corrected, "corrected")
-    if days := distinct_days(corrected):
-        unchanged = medians.get(*days).join(corrected.hint("merge"), CONTRACT_DAY, "left_anti")
-        medians.rewrite(corrected.unionByName(unchanged))
+    """One join corrects the medians that have gained trades and carries along the others of their days."""
+    counted = recomputed.selectExpr(*CONTRACT_DAY, "n_tx AS n_all", "median_price AS median_of_all")
+    both = counted.join(stored, CONTRACT_DAY, "full").withColumn("has_grown", F.expr("n_all > coalesce(n_tx, 0)"))
+    corrected = both.withColumns({
+        "n_tx": F.expr("if(has_grown, n_all, n_tx)"),
+        "median_price": F.expr("if(has_grown, median_of_all, median_price)"),
+        "n_late": F.expr("if(has_grown, n_all - coalesce(n_tx - n_late, 0), n_late)"),
+    })
+    medians.rewrite(corrected.select(*stored.columns, "has_grown"), changed="has_grown")
